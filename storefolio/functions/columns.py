@@ -1,4 +1,8 @@
-"""General column helpers."""
+"""General column helpers.
+
+Every step of building a ``Column`` is a call into the JVM. Expressions with hundreds of steps are therefore written as
+SQL text, or built by functions that cache them, so that neither a job nor each batch of a stream pays for that again.
+"""
 
 from collections.abc import Callable
 
@@ -27,21 +31,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def tally(items: Column) -> Column:
-    """The distinct elements of an array, ascending, as structs of ``item`` and ``count``.
-
-    The runs of the sorted array are measured within the row, which needs no shuffle and suits long arrays too.
-    """
-
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1))
-
-        def run(start: Column, end: Column) -> Column:
-            return F.struct(F.get(ordered, start).alias("item"), (end - start).alias("count"))
-
-        return bind(
-            F.array_compact(ends),
-            lambda cuts: F.transform(cuts, lambda end, at: run(F.coalesce(F.get(cuts, at - 1), F.lit(0)), end)),
-        )
-
-    return bind(F.sort_array(items), runs)
+def sql_string(text: str) -> str:
+    """``text`` as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -3,36 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import ColumnOrName, once
+from storefolio.functions.columns import once, sql_string
 
 END_MARK = "end of JSON text"
 
 
-def with_json(frame: DataFrame, source: ColumnOrName, name: str) -> DataFrame:
-    """Add the variant column ``name``, parsed once per row; it is null unless all of ``source`` is valid JSON.
+def with_json(frame: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the variant column ``name``, parsed once per row; it is null unless all of column ``source`` is valid JSON.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element of an array
     that ends in a known mark shows whether it was one value and nothing else.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{END_MARK}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == END_MARK
-    value = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
+    framed = F.expr(f"""try_parse_json('[' || `{source}` || ',"{END_MARK}"]')""")
+    is_whole = f"try_variant_get(`{name}`, '$[1]', 'string') = '{END_MARK}'"
+    value = F.expr(f"CASE WHEN {is_whole} THEN try_variant_get(`{name}`, '$[0]', 'variant') END")
     return frame.withColumn(name, once(framed)).withColumn(name, value)
 
 
-def value_at(variant: ColumnOrName, *keys: str, as_type: str = "string") -> Column:
+def value_sql(variant: str, *keys: str, as_type: str = "string") -> str:
+    """``value_at`` as SQL text."""
+    path = "$" + "".join(f'["{key}"]' for key in keys)
+    return f"try_variant_get(`{variant}`, {sql_string(path)}, '{as_type}')"
+
+
+def value_at(variant: str, *keys: str, as_type: str = "string") -> Column:
     """The value below the case-sensitive ``keys``, or null if it is missing, JSON null or not of that type.
 
     As a string, a JSON string gives its content and any other value its compact JSON text.
     """
-    return F.try_variant_get(variant, "$" + "".join(f'["{key}"]' for key in keys), as_type)
+    return F.expr(value_sql(variant, *keys, as_type=as_type))
 
 
-def type_at(variant: ColumnOrName, *keys: str) -> Column:
-    """The type of the value below ``keys``, such as ``STRING`` or ``BIGINT``; ``VOID`` if it is null or missing."""
-    return F.coalesce(F.schema_of_variant(value_at(variant, *keys, as_type="variant")), F.lit("VOID"))
+def type_sql(variant: str, *keys: str) -> str:
+    """SQL for the type of the value below ``keys``, such as ``STRING`` or ``BIGINT``; ``VOID`` if null or missing."""
+    return f"coalesce(schema_of_variant({value_sql(variant, *keys, as_type='variant')}), 'VOID')"
 
 
-def is_object(variant: ColumnOrName) -> Column:
+def is_object(variant: str) -> Column:
     """Whether the value is a JSON object; false for null."""
     return value_at(variant, as_type="struct<>").isNotNull()

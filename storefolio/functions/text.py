@@ -1,6 +1,8 @@
 """Lines and tokens of document text."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,19 @@ def any_of_pattern(texts: Iterable[str]) -> str:
     return "(?:" + "|".join(literal_pattern(text) for text in texts) + ")"
 
 
+def skip_lines_until(start: str) -> str:
+    """A pattern that passes over whole lines up to one that begins with a match of ``start``.
+
+    It tries ``start`` once per line, which is several times faster than a search that tries it at every character.
+    """
+    return rf"(?:(?!{start}).*\n)*+"
+
+
+def further_lines_until(start: str) -> str:
+    """A pattern for the following lines, each with the LF before it, up to one that begins with a match of ``start``."""
+    return rf"(?:\n(?!{start}).*)*+"
+
+
 def tokens(text: ColumnOrName) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
@@ -36,9 +51,10 @@ def has_content(text: ColumnOrName) -> Column:
 
 def clean_lines(text: ColumnOrName) -> Column:
     """The text with each line trimmed of spaces, tabs and CR, and without blank lines."""
+    untidy = reduce(or_, (F.contains(text, F.lit(sign)) for sign in ("\r", "\t", " \n", "\n ", "\n\n")))
     # The look-behind tries a run of blanks only from its start, which keeps the search linear.
     padded_break = r"(?<![ \t\r])[ \t\r]*+\n[ \t\r\n]*+"
-    return F.btrim(F.regexp_replace(text, padded_break, "\n"), F.lit(BLANKS))
+    return F.btrim(F.when(untidy, F.regexp_replace(text, padded_break, "\n")).otherwise(as_column(text)), F.lit(BLANKS))
 
 
 def join_lines(lines: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +21,39 @@ Forms = Mapping[str, Form]
 Extractor = Callable[[DataFrame, Forms], DataFrame]
 
 
+def with_lines(documents: DataFrame) -> DataFrame:
+    """Add ``lines``, the form of ``text`` that fields are read from."""
+    return documents.withColumn("lines", once(clean_lines("text")))
+
+
 def extract_fields(documents: DataFrame, form: Form) -> DataFrame:
     """Replace ``text`` by one column per field of ``form``."""
     kept = [column for column in documents.columns if column != "text"]
-    return documents.withColumn("text", once(clean_lines("text"))).select(*kept, *form.read(F.col("text")))
+    return with_lines(documents).select(*kept, *form.columns)
 
 
 def form_extractor(documents: DataFrame, forms: Forms) -> DataFrame:
     """The default extractor: reads all types in one pass, without leaving the JVM."""
-    readable = F.col("extract_error").isNull()
-    values = {
-        f"values_{number}": F.when(readable & (F.col("doc_type") == doc_type), F.struct(*form.read(F.col("text"))))
-        for number, (doc_type, form) in enumerate(forms.items())
-    }
-    scores = (
-        F.when(F.isnotnull(name), F.to_json(F.struct(*form.score(F.col(name)))))
-        for name, form in zip(values, forms.values())
+    values, payloads, scores = zip(*(_form_expressions(*typed) for typed in forms.items()))
+    return with_lines(documents).select(*documents.columns, *values).select(
+        *documents.columns,
+        F.coalesce(*payloads).alias("extracted"),
+        F.coalesce(*scores).alias("scores"),
+        F.lit(FORM_READER_VERSION).alias("model_version"),
+    )
+
+
+@cache
+def _form_expressions(doc_type: str, form: Form) -> tuple[Column, Column, Column]:
+    """A struct of the values in the readable documents of one type, and its payload and scores as JSON."""
+    name = f"values of {doc_type}"
+    applies = F.isnull("extract_error") & (F.col("doc_type") == doc_type)
+    values = F.col(f"`{name}`")
+    return (
+        F.when(applies, F.struct(*form.columns)).alias(name),
+        F.to_json(values, {"ignoreNullFields": "false"}),
+        F.when(values.isNotNull(), F.to_json(F.struct(*form.scores(values)))),
     )
-    results = {
-        "extracted": F.coalesce(*(F.to_json(name, {"ignoreNullFields": "false"}) for name in values)),
-        "scores": F.coalesce(*scores),
-        "model_version": F.lit(FORM_READER_VERSION),
-    }
-    return documents.withColumn("text", once(clean_lines("text"))).withColumns(values).withColumns(results).drop(*values)
 
 
 def model_extractor(load_model: ModelLoader, model_version: str) -> Extractor:

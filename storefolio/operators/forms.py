@@ -6,11 +6,21 @@ and a missing or empty value is null.
 
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storefolio.functions.text import LINE_FLAGS, any_of_pattern, clean_lines, empty_to_null, join_lines, literal_pattern
+from storefolio.functions.text import (
+    BLANKS,
+    LINE_FLAGS,
+    any_of_pattern,
+    empty_to_null,
+    further_lines_until,
+    join_lines,
+    literal_pattern,
+    skip_lines_until,
+)
 
 # Scores grade a match; they are not probabilities.
 SURE, DOUBTFUL, MISSING = 1.0, 0.5, 0.0
@@ -42,7 +52,7 @@ class Labelled(Field):
     keep: str = ""
 
     def read(self, lines: Column, form: "Form") -> Column:
-        value = _after_label(lines, self.label)
+        value = _from_first_line(lines, literal_pattern(self.label + ":"), r"[ \t\r]*(.*)")
         return empty_to_null(F.regexp_extract(value, "(?s)" + self.keep, 1) if self.keep else value)
 
 
@@ -57,9 +67,11 @@ class Banner(Field):
     label: str = ""
 
     def read(self, lines: Column, form: "Form") -> Column:
-        line = F.regexp_extract(lines, f"{LINE_FLAGS}^{literal_pattern(self.start)}.*", 0)
-        pieces = clean_lines(F.replace(line, F.lit("|"), F.lit("\n")))
-        return empty_to_null(_after_label(pieces, self.label) if self.label else F.substring_index(pieces, "\n", 1))
+        piece = "[^|\\n]*"
+        label = r"[ \t\r]*" + literal_pattern(self.label + ":")
+        before = rf"(?:(?!{label}){piece}\|)*+{label}" if self.label else ""
+        value = _from_first_line(lines, f"(?={literal_pattern(self.start)})", f"{before}({piece})")
+        return empty_to_null(F.btrim(value, F.lit(BLANKS)))
 
 
 @dataclass(frozen=True)
@@ -70,8 +82,8 @@ class Section(Field):
 
     def read(self, lines: Column, form: "Form") -> Column:
         any_heading = any_of_pattern(field.heading for field in form.fields if isinstance(field, Section))
-        body = rf"{LINE_FLAGS}(?s)^{literal_pattern(self.heading)}$(.*?)(?:\n{any_heading}$|\z)"
-        return empty_to_null(join_lines(F.regexp_extract(lines, body, 1)))
+        body = f"({further_lines_until(any_heading + '$')})"
+        return empty_to_null(join_lines(_from_first_line(lines, literal_pattern(self.heading) + "$", body)))
 
 
 @dataclass(frozen=True)
@@ -101,8 +113,8 @@ class Mention(Field):
 class Blocks(Field):
     """A repeating block, as a struct of parallel arrays of equal length with nulls for gaps.
 
-    A block starts at a whole line matching ``head`` and runs to the next one. ``columns`` name the arrays for the
-    group of ``head``, for the block's text, and, given a ``tail_label``, for the text from that label on.
+    A block starts at a whole line matching the pattern ``head`` and runs to the next one. ``columns`` name the arrays
+    for what stands at ``{}`` in the head, for the block's text, and, given a ``tail_label``, for the text after it.
     """
 
     head: str
@@ -110,15 +122,19 @@ class Blocks(Field):
     tail_label: str = ""
 
     def read(self, lines: Column, form: "Form") -> Column:
-        head = f"{LINE_FLAGS}^{self.head}$"
-        bodies = F.filter(F.split(lines, head), lambda _, index: index > 0)
-        arrays = [F.transform(F.regexp_extract_all(lines, F.lit(head), 1), lambda value: empty_to_null(value))]
-        if self.tail_label:
-            tail = rf"\n{literal_pattern(self.tail_label)}:"
-            arrays += [_parts(bodies, rf"(?is)^(.*?)(?:{tail}|\z)"), _parts(bodies, f"(?is){tail}(.*)")]
-        else:
-            arrays.append(_parts(bodies, "(?s)(.*)"))
-        return F.struct(*(array.alias(name) for name, array in zip(self.columns, arrays, strict=True)))
+        head = self.head.format(".*") + "$"
+        tail = literal_pattern(self.tail_label + ":") if self.tail_label else "(?!)"
+        # Each match goes on where the last one ended. Its groups are the head's value, the text and the tail.
+        block = (
+            rf"{LINE_FLAGS}\G{skip_lines_until(head)}{self.head.format('(.*)')}$"
+            rf"({further_lines_until(f'{head}|{tail}')})(?:\n{tail}(.*{further_lines_until(head)}))?"
+        )
+
+        def array(group: int) -> Column:
+            found = F.regexp_extract_all(lines, F.lit(block), group)
+            return F.transform(found, lambda part: empty_to_null(part if group == 1 else join_lines(part)))
+
+        return F.struct(*(array(group).alias(name) for group, name in enumerate(self.columns, start=1)))
 
     def score(self, value: Column) -> Column:
         heads = value[self.columns[0]]
@@ -132,18 +148,16 @@ class Form:
 
     fields: tuple[Field, ...]
 
-    def read(self, lines: Column) -> list[Column]:
-        """One named column per field."""
-        return [field.read(lines, self).alias(field.name) for field in self.fields]
+    @cached_property
+    def columns(self) -> list[Column]:
+        """One named expression per field, over a column called ``lines``."""
+        return [field.read(F.col("lines"), self).alias(field.name) for field in self.fields]
 
-    def score(self, values: Column) -> list[Column]:
+    def scores(self, values: Column) -> list[Column]:
         """One named score per field of the struct ``values``."""
         return [field.score(values[field.name]).alias(field.name) for field in self.fields]
 
 
-def _after_label(lines: Column, label: str) -> Column:
-    return F.regexp_extract(lines, rf"{LINE_FLAGS}^{literal_pattern(label)}:[ \t\r]*(.*)", 1)
-
-
-def _parts(bodies: Column, pattern: str) -> Column:
-    return F.transform(bodies, lambda body: empty_to_null(join_lines(F.regexp_extract(body, pattern, 1))))
+def _from_first_line(lines: Column, start: str, rest: str) -> Column:
+    """The group of ``rest``, after the first line start that matches ``start``; empty if there is none."""
+    return F.regexp_extract(lines, rf"{LINE_FLAGS}\A{skip_lines_until(start)}{start}{rest}", 1)

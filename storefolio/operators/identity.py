@@ -18,15 +18,19 @@ def with_chunk_metadata(chunks: DataFrame) -> DataFrame:
     return with_json(chunks, "metadata", "parsed").withColumns(keys).drop("parsed")
 
 
-def identified_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks that name their document by a non-empty id, with ``file_id`` and ``full_name``."""
-    return with_chunk_metadata(chunks).where(F.col("file_id") != "")
+def chunked_documents(chunks: DataFrame) -> DataFrame:
+    """The non-empty ``file_id`` and the ``full_name`` in each distinct metadata text, with its greatest ``chunk_id``.
+
+    The chunks of a document repeat its metadata, so the text is grouped first and parsed once.
+    """
+    distinct = chunks.groupBy("metadata").agg(F.max("chunk_id").alias("chunk_id"))
+    return with_chunk_metadata(distinct).where(F.col("file_id") != "").drop("metadata")
 
 
 def document_identity(chunks: DataFrame, registry: DataFrame) -> DataFrame:
     """Each distinct id and name in the chunks, with the staged path of every registry id that starts with the id."""
     documents = checkpoint(
-        identified_chunks(chunks).select("file_id", paths.file_name("full_name").alias("file_name")).distinct()
+        chunked_documents(chunks).select("file_id", paths.file_name("full_name").alias("file_name")).distinct()
     )
     matches = prefix_join(documents, registry.select("doc_id").distinct(), "file_id", "doc_id")
     return matches.select("file_id", "file_name", paths.staged_path("doc_id").alias("staged_file_path")).distinct()
@@ -35,7 +39,7 @@ def document_identity(chunks: DataFrame, registry: DataFrame) -> DataFrame:
 def unclassified_documents(chunks: DataFrame, registry: DataFrame, classified: DataFrame) -> DataFrame:
     """One row per chunked and registered document without a classification, with its smallest name and registry id."""
     waiting = checkpoint(
-        identified_chunks(chunks)
+        chunked_documents(chunks)
         .groupBy("file_id")
         .agg(F.min(paths.file_name("full_name")).alias("file_name"))
         .join(classified.select("file_id").distinct(), "file_id", "left_anti")
@@ -70,4 +74,6 @@ def attach_waiting_files(waiting: DataFrame, staged: DataFrame) -> DataFrame:
     wanted = waiting.select(F.col("staged_file_path").alias("relative_path"))
     if fits_broadcast(wanted):
         staged = staged.join(F.broadcast(wanted), "relative_path", "left_semi")
+        # The list is tiny but the work on its texts is not, so it must not end up in one task.
+        waiting = waiting.repartition(waiting.sparkSession.sparkContext.defaultParallelism, "staged_file_path")
     return attach_files(waiting, staged)

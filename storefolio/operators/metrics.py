@@ -33,13 +33,19 @@ class Measure:
 
 @dataclass(frozen=True)
 class TableModel:
-    """What a structured table means: its key, its dimensions with their synonyms, its measures, and its value lists."""
+    """What a structured table means: its key, its dimensions with their synonyms, its measures, and its value lists.
+
+    For questions, ``nouns`` maps the words for the table's subject to the measure that they ask for, and
+    ``broader_values`` lists what a value stands for in everyday speech where that is more than itself.
+    """
 
     layout: Layout
     key: tuple[str, ...]
     dimensions: Mapping[str, tuple[str, ...]]
     measures: tuple[Measure, ...]
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    nouns: Mapping[str, str] = field(default_factory=dict)
+    broader_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def dimension(self, name: str) -> str:
         """The column that a name or synonym stands for."""

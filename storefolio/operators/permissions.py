@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storefolio.functions.paths import enclosing_folders
 from storefolio.functions.values import email_address
 from storefolio.operators.groups import direct_users, group_emails, nested_groups
-from storefolio.operators.identity import identified_chunks
+from storefolio.operators.identity import chunked_documents
 from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
@@ -48,7 +48,7 @@ def permission_audit(folders: DataFrame) -> DataFrame:
 def governed_documents(chunks: DataFrame, folders: DataFrame) -> DataFrame:
     """Each document's ``file_id`` and the ``governing_folder`` of its newest path, or null if there is none."""
     newest_path = F.max_by("full_name", F.when(F.isnotnull("full_name"), F.col("chunk_id")))
-    documents = identified_chunks(chunks).groupBy("file_id").agg(newest_path.alias("full_name"))
+    documents = chunked_documents(chunks).groupBy("file_id").agg(newest_path.alias("full_name"))
     candidates = _with_granting_ancestors(documents, F.col("full_name"), folders)
     return candidates.groupBy("file_id").agg(F.max("governing_folder").alias("governing_folder"))
 

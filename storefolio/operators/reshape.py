@@ -1,14 +1,14 @@
 """From raw extraction payloads to structured rows. Nothing here shuffles, so it serves batches and streams alike."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.jsontext import value_at, with_json
-from storefolio.functions.values import store_number
+from storefolio.functions.columns import sql_string
+from storefolio.functions.jsontext import value_at, value_sql, with_json
 
 
 @dataclass(frozen=True)
@@ -43,29 +43,45 @@ class Layout:
 
 def by_doc_type(choices: Iterable[tuple[str, Column]]) -> Column:
     """For each row, the value that is paired with its ``doc_type``; null for other types."""
-    return F.coalesce(*(F.when(F.col("doc_type") == doc_type, value) for doc_type, value in choices), F.lit(None))
+    branches = (F.when(F.expr(f"doc_type = {sql_string(doc_type)}"), value) for doc_type, value in choices)
+    return F.coalesce(*branches, F.lit(None))
+
+
+def _by_layout(layouts: Iterable[Layout], value: Callable[[Layout], str]) -> str:
+    """``by_doc_type`` for values in SQL text."""
+    branches = (f"WHEN {sql_string(layout.doc_type)} THEN {value(layout)}" for layout in layouts)
+    return f"CASE doc_type {' '.join(branches)} END"
 
 
 def table_name(layouts: Sequence[Layout]) -> Column:
     """The structured table that a stacked record belongs to."""
-    return by_doc_type((layout.doc_type, F.lit(layout.name)) for layout in layouts).alias("table_name")
+    return F.expr(_by_layout(layouts, lambda layout: sql_string(layout.name))).alias("table_name")
 
 
 def with_payload(raw: DataFrame, layouts: Sequence[Layout] | None = None) -> DataFrame:
     """Add the parsed ``payload``, keeping only the document types of ``layouts`` if they are given."""
-    wanted = raw if layouts is None else raw.where(F.col("doc_type").isin([layout.doc_type for layout in layouts]))
-    return with_json(wanted, "extracted", "payload")
+    if layouts is not None:
+        raw = raw.where(f"doc_type IN ({', '.join(sql_string(layout.doc_type) for layout in layouts)})")
+    return with_json(raw, "extracted", "payload")
+
+
+def _text_sql(key: str) -> str:
+    value = value_sql("payload", key)
+    return f"replace({value}, '#', '')" if key == "store_number" else value
+
+
+def _array_sql(name: str) -> str:
+    return value_sql("payload", "findings", name, as_type="array<string>")
 
 
 def payload_text(key: str) -> Column:
     """A payload value as text; the store loses its ``#``."""
-    value = value_at("payload", key)
-    return store_number(value) if key == "store_number" else value
+    return F.expr(_text_sql(key))
 
 
 def findings_array(name: str) -> Column:
     """One of the payload's findings arrays; null if it is missing or no array."""
-    return value_at("payload", "findings", name, as_type="array<string>")
+    return F.expr(_array_sql(name))
 
 
 def structured_records(raw: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -76,31 +92,32 @@ def structured_records(raw: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     fields = list(dict.fromkeys(column for layout in layouts for column in layout.fields))
     listed = list(dict.fromkeys(column for layout in layouts for column in layout.findings))
 
-    def header(column: str) -> Column:
+    def header(column: str) -> str:
         owners = (layout for layout in layouts if column in layout.fields)
-        return by_doc_type((layout.doc_type, payload_text(layout.key_of(column))) for layout in owners).alias(column)
+        return f"{_by_layout(owners, lambda layout: _text_sql(layout.key_of(column)))} AS `{column}`"
+
+    def array(column: str) -> str:
+        def elements(layout: Layout) -> str:
+            return _array_sql(layout.findings[column]) if column in layout.findings else "array(string(NULL))"
 
-    def array(column: str) -> Column:
-        unused = F.array(F.lit(None).cast("string"))
-        return by_doc_type(
-            (layout.doc_type, findings_array(layout.findings[column]) if column in layout.findings else unused)
-            for layout in layouts
-        ).alias(f"each_{column}")
+        return f"{_by_layout(layouts, elements)} AS `each {column}`"
+
+    def value(column: str) -> str:
+        sources = [f"`each {column}`"] * (column in listed) + [f"`{column}`"] * (column in fields)
+        return f"coalesce({', '.join(sources)}) AS `{column}`"
 
     copied = ["doc_type", "file_id", "file_name", "extract_ts"]
-    documents = with_payload(raw, layouts).select(*copied, *map(header, fields), *map(array, listed))
-    if not listed:
-        return documents
-    zipped = F.arrays_zip(*(f"each_{column}" for column in listed))
-    length = by_doc_type((layout.doc_type, _row_count(layout)) for layout in layouts)
-    rows = documents.select(*copied, *fields, F.inline(F.slice(zipped, 1, length)))
-    findings = {name: F.coalesce(f"each_{name}", name) if name in fields else F.col(f"each_{name}") for name in listed}
-    return rows.withColumns(findings).drop(*(f"each_{column}" for column in listed))
+    rows = with_payload(raw, layouts).selectExpr(*copied, *map(header, fields), *map(array, listed))
+    if listed:
+        zipped = f"arrays_zip({', '.join(f'`each {column}`' for column in listed)})"
+        findings = f"inline(slice({zipped}, 1, {_by_layout(layouts, _row_count_sql)}))"
+        rows = rows.selectExpr(*copied, *(f"`{column}`" for column in fields), findings)
+    return rows.selectExpr(*copied, *map(value, dict.fromkeys(fields + listed)))
 
 
-def _row_count(layout: Layout) -> Column:
-    sizes = [F.array_size(f"each_{column}") for column in layout.findings]
-    return F.array_min(F.array(*sizes)) if sizes else F.lit(1)
+def _row_count_sql(layout: Layout) -> str:
+    sizes = ", ".join(f"array_size(`each {column}`)" for column in layout.findings)
+    return f"array_min(array({sizes or 1}))"
 
 
 def structured_table(raw: DataFrame, layout: Layout) -> DataFrame:

@@ -135,7 +135,7 @@ def extraction_scores(spark: SparkSession, input_dir: str, reader: DocumentReade
 
 def extract_fields(spark: SparkSession, input_dir: str, form: Form = FOLLOW_UP_FORM) -> DataFrame:
     """Read the fields and sections of the caller's own schema from every staged file."""
-    return extract.extract_fields(Tables(spark, input_dir).read("staged_files").select("relative_path", "text"), form)
+    return extract.extract_fields(Tables(spark, input_dir).read_spread("staged_files").select("relative_path", "text"), form)
 
 
 def apply_model(
@@ -146,7 +146,7 @@ def apply_model(
     output_type: str = "string",
 ) -> DataFrame:
     """Run a Python model over every staged text into the table ``model_outputs``, which also keeps each error."""
-    scored = inference.apply_model(Tables(spark, input_dir).read("staged_files"), load_model, output_type, "text")
+    scored = inference.apply_model(Tables(spark, input_dir).read_spread("staged_files"), load_model, output_type, "text")
     outputs = scored.select("relative_path", "model_output", "model_error")
     written = Tables.for_output(spark, output_dir).replace("model_outputs", outputs)
     return written.select("relative_path", "model_output", F.isnotnull("model_error").alias("failed"))

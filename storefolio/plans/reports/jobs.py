@@ -34,7 +34,7 @@ def _records(spark: SparkSession, input_dir: str, *models: TableModel) -> DataFr
 
 def critical_stores_from_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Go from the raw text of the staged files to the stores with the most critical inspection findings."""
-    documents = DEFAULT_READER.classify(Tables(spark, input_dir).read("staged_files"))
+    documents = DEFAULT_READER.classify(Tables(spark, input_dir).read_spread("staged_files"))
     inspections = extract_fields(documents.where(F.col("doc_type") == INSPECTION), INSPECTION_FORM)
     severities = inspections.select(store_number("store_number").alias("store_number"), "findings.Severity")
     return reports.critical_findings_by_store(severities.select("store_number", F.explode("Severity").alias("severity")))

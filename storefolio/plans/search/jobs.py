@@ -1,6 +1,7 @@
 """Jobs that build the search indexes and answer the saved requests.
 
-A search job builds its index in ``output_dir``. With ``reuse_index`` it answers from the index that is already there.
+A search job answers from the index in ``index_dir``, which is the ``output_dir`` of an earlier build, and then reads
+nothing but the requests from ``input_dir``. Without one, it first writes the index that it needs to a work folder.
 """
 
 from dataclasses import replace
@@ -16,9 +17,12 @@ from storefolio.retail.tables import LAYOUTS
 from storefolio.search import nearest, ranking
 from storefolio.search.embedders import Embedder, hashed_counts
 from storefolio.search.index import IndexSpec, SearchIndex
+from storefolio.search.nearest import CellIndex
 from storefolio.search.requests import Service, parse_requests, valid_requests
 from storefolio.sources.tables import Tables
 
+VECTOR_INDEX_FOLDER = "vector_index"
+
 
 def validate_search_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the saved requests, and set the malformed ones aside in ``rejected_requests`` with a reason."""
@@ -33,93 +37,95 @@ def build_findings_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, spec: IndexSpec = FINDINGS_INDEX
 ) -> DataFrame:
     """Build the index of structured findings, and return its vocabulary."""
-    return _findings_index(spark, input_dir, output_dir, reuse_index=False, spec=spec).vocabulary()
+    tables = Tables.for_output(spark, output_dir).below(search.FINDINGS_INDEX_FOLDER)
+    return SearchIndex.build(_corpus(spark, input_dir), spec, tables).vocabulary()
 
 
-def keyword_search(spark: SparkSession, input_dir: str, output_dir: str | None = None, reuse_index: bool = False) -> DataFrame:
+def keyword_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank structured findings by keyword relevance, for each request with its own filter and limit."""
-    index = _findings_index(spark, input_dir, output_dir, reuse_index)
-    return ranking.keyword_search(index, _requests(spark, input_dir, FINDINGS_SERVICE))
+    requests = _requests(spark, input_dir, FINDINGS_SERVICE)
+    index = _findings_index(spark, input_dir, index_dir, replace(FINDINGS_INDEX, embedder=None), only_for=requests)
+    return ranking.keyword_search(index, requests)
 
 
 def findings_vector_search(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    reuse_index: bool = False,
-    embedder: Embedder = hashed_counts,
+    spark: SparkSession, input_dir: str, index_dir: str | None = None, embedder: Embedder = hashed_counts
 ) -> DataFrame:
-    """Rank structured findings by vector similarity, for each request with its own filter and limit."""
-    index = _findings_index(spark, input_dir, output_dir, reuse_index, replace(FINDINGS_INDEX, embedder=embedder))
+    """Rank structured findings by vector similarity. An index must have been built with the same ``embedder``."""
+    index = _findings_index(spark, input_dir, index_dir, replace(FINDINGS_INDEX, embedder=embedder, keywords=False))
     return ranking.vector_search(index, _requests(spark, input_dir, FINDINGS_SERVICE))
 
 
-def hybrid_search(spark: SparkSession, input_dir: str, output_dir: str | None = None, reuse_index: bool = False) -> DataFrame:
+def hybrid_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Rank structured findings by keywords and vectors together."""
-    index = _findings_index(spark, input_dir, output_dir, reuse_index)
+    index = _findings_index(spark, input_dir, index_dir, FINDINGS_INDEX)
     return ranking.hybrid_search(index, _requests(spark, input_dir, FINDINGS_SERVICE))
 
 
-def search_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None, reuse_index: bool = False) -> DataFrame:
+def search_responses(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Answer each findings request with one JSON response that holds just the columns it asked for."""
-    hits = hybrid_search(spark, input_dir, output_dir, reuse_index)
-    return ranking.search_responses(_requests(spark, input_dir, FINDINGS_SERVICE), hits, FINDINGS_INDEX)
+    requests = _requests(spark, input_dir, FINDINGS_SERVICE)
+    index = _findings_index(spark, input_dir, index_dir, FINDINGS_INDEX, only_for=requests)
+    return ranking.search_responses(requests, ranking.hybrid_search(index, requests), FINDINGS_INDEX)
 
 
 def build_chunk_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the permission-aware index of raw chunks, and list its entries."""
-    return _chunk_index(spark, input_dir, output_dir, reuse_index=False).listing()
+    tables = Tables.for_output(spark, output_dir).below(search.CHUNK_INDEX_FOLDER)
+    return SecureChunkIndex.build(Tables(spark, input_dir), tables).listing()
 
 
-def secure_chunk_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, reuse_index: bool = False
-) -> DataFrame:
+def secure_chunk_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search the raw chunks by keywords and vectors, returning only what each request's user may read."""
-    return _chunk_index(spark, input_dir, output_dir, reuse_index).search(_requests(spark, input_dir, CHUNKS_SERVICE))
+    requests = _requests(spark, input_dir, CHUNKS_SERVICE)
+    tables = Tables.for_output(spark, index_dir).below(search.CHUNK_INDEX_FOLDER)
+    if index_dir:
+        return SecureChunkIndex.load(tables).search(requests)
+    return SecureChunkIndex.build(Tables(spark, input_dir), tables, only_for=requests).search(requests)
 
 
 def chunk_vector_search(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the exact nearest chunks for each request's embedding. This is an administrator's search, without permissions."""
+    """Find the exact nearest chunks for each request's embedding: an administrator's search, without permissions."""
     hits = nearest.exact_neighbours(_chunk_vectors(spark, input_dir), _requests(spark, input_dir, CHUNKS_SERVICE))
     return hits.withColumnRenamed("entry_id", "chunk_id")
 
 
 def approx_chunk_search(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    reuse_index: bool = False,
-    probe_share: float = nearest.PROBE_SHARE,
+    spark: SparkSession, input_dir: str, index_dir: str | None = None, probe_share: float = nearest.PROBE_SHARE
 ) -> DataFrame:
     """Find near chunks for each request's embedding from a vector index, scoring about ``probe_share`` of them."""
-    tables = Tables.for_output(spark, output_dir).below("chunk_vectors")
-    index = nearest.CellIndex.load(tables) if reuse_index else nearest.CellIndex.build(_chunk_vectors(spark, input_dir), tables)
-    return index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE), probe_share).withColumnRenamed("entry_id", "chunk_id")
+    tables = Tables.for_output(spark, index_dir).below(VECTOR_INDEX_FOLDER)
+    index = CellIndex.load(tables) if index_dir else CellIndex.build(_chunk_vectors(spark, input_dir), tables)
+    hits = index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE), probe_share)
+    return hits.withColumnRenamed("entry_id", "chunk_id")
+
+
+def build_vector_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the index for approximate chunk search, and show how evenly its cells are filled."""
+    tables = Tables.for_output(spark, output_dir).below(VECTOR_INDEX_FOLDER)
+    return CellIndex.build(_chunk_vectors(spark, input_dir), tables).cells.select("cell", "size")
 
 
 def store_briefing(spark: SparkSession, input_dir: str, question: str = "refrigeration issues", passages: int = 3) -> DataFrame:
     """Tell what is going on at every store: all its measures, and the passages that best match a question."""
     source = Tables(spark, input_dir)
-    records = structured_records(source.read(EXTRACTED), LAYOUTS)
-    return search.store_briefing(records, source.read("docs_chunks"), question, passages)
+    records = structured_records(source.read_spread(EXTRACTED), LAYOUTS)
+    return search.store_briefing(records, source.read_spread("docs_chunks"), question, passages)
 
 
 def _requests(spark: SparkSession, input_dir: str, service: Service) -> DataFrame:
     return valid_requests(Tables(spark, input_dir).read("search_requests"), service)
 
 
-def _findings_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None, reuse_index: bool, spec: IndexSpec = FINDINGS_INDEX
-) -> SearchIndex:
-    tables = Tables.for_output(spark, output_dir).below(search.FINDINGS_INDEX_FOLDER)
-    if reuse_index:
-        return SearchIndex.load(spec, tables)
-    return SearchIndex.build(search.findings_corpus(Tables(spark, input_dir).read(EXTRACTED)), spec, tables)
+def _corpus(spark: SparkSession, input_dir: str) -> DataFrame:
+    return search.findings_corpus(Tables(spark, input_dir).read_spread(EXTRACTED))
 
 
-def _chunk_index(spark: SparkSession, input_dir: str, output_dir: str | None, reuse_index: bool) -> SecureChunkIndex:
-    tables = Tables.for_output(spark, output_dir).below(search.CHUNK_INDEX_FOLDER)
-    return SecureChunkIndex.load(tables) if reuse_index else SecureChunkIndex.build(Tables(spark, input_dir), tables)
+def _findings_index(
+    spark: SparkSession, input_dir: str, index_dir: str | None, spec: IndexSpec, only_for: DataFrame | None = None
+) -> SearchIndex:
+    tables = Tables.for_output(spark, index_dir).below(search.FINDINGS_INDEX_FOLDER)
+    return SearchIndex.load(spec, tables) if index_dir else SearchIndex.build(_corpus(spark, input_dir), spec, tables, only_for)
 
 
 def _chunk_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

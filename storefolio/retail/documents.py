@@ -58,7 +58,7 @@ INSPECTION_FORM = Form(
         Labelled("overall_result", "Result", description="The verdict: a score, or one of: PASS, CONDITIONAL PASS, FAIL"),
         Blocks(
             "findings",
-            head=r"Finding [0-9]+ -- \[(.*)\]",
+            head=r"Finding [0-9]+ -- \[{}\]",
             columns=("Severity", "Description", "Corrective Action"),
             tail_label="Corrective",
             **_one_of("Everything that was found, what is done about it, and its severity", FINDING_SEVERITIES),
@@ -105,7 +105,7 @@ PLANOGRAM_FORM = Form(
         Labelled("overall_compliance", "Compliance", description="The verdict, as a percentage", usual="^[0-9.]+%"),
         Blocks(
             "findings",
-            head=r"[0-9]+\. \[(.*)\]",
+            head=r"[0-9]+\. \[{}\]",
             columns=("Status", "Description"),
             **_one_of("Everything that was found on the shelves, and its status", SHELF_STATUSES),
         ),

@@ -42,9 +42,9 @@ class DocumentReader:
     ) -> DataFrame:
         """The extraction rows of the classified documents that ``extracted`` lacks: all in one pass, or one type."""
         waiting = identity.unextracted_documents(classified, extracted, self.forms)
-        if doc_type:
-            waiting = waiting.where(waiting["doc_type"] == doc_type)
-        return self.extract(identity.attach_waiting_files(waiting, staged))
+        forms = {doc_type: self.forms[doc_type]} if doc_type else self.forms
+        documents = identity.attach_waiting_files(waiting.where(waiting["doc_type"].isin(*forms)), staged)
+        return extract.extraction_rows(documents, forms, self.extractor)
 
 
 DEFAULT_READER = DocumentReader()

@@ -5,6 +5,7 @@ The values here are each table's key, its dimensions with the words that people
 
 from storefolio.operators.metrics import Measure, TableModel
 from storefolio.retail import documents, tables
+from storefolio.retail.reports import CRITICAL_SEVERITIES
 
 COMMON_DIMENSIONS = {
     "file_id": (),
@@ -31,6 +32,8 @@ INSPECTIONS = TableModel(
         Measure("inspection_count", ("number of inspections",), distinct="file_id"),
     ),
     domains={"severity": documents.FINDING_SEVERITIES},
+    nouns={"inspection": "inspection_count", "finding": "finding_count"},
+    broader_values={"Critical": CRITICAL_SEVERITIES},
 )
 
 ORDERS = TableModel(
@@ -58,6 +61,7 @@ ORDERS = TableModel(
         "category": documents.ORDER_CATEGORIES,
         "status": documents.ORDER_STATUSES,
     },
+    nouns=dict.fromkeys(("maintenance", "work order", "order", "repair"), "order_count"),
 )
 
 INCIDENTS = TableModel(
@@ -76,6 +80,7 @@ INCIDENTS = TableModel(
     },
     measures=(Measure("incident_count", ("number of incidents", "total incidents")),),
     domains={"severity": documents.INCIDENT_SEVERITIES},
+    nouns=dict.fromkeys(("incident", "accident"), "incident_count"),
 )
 
 PLANOGRAMS = TableModel(
@@ -97,6 +102,7 @@ PLANOGRAMS = TableModel(
         ),
     ),
     domains={"compliance_status": documents.SHELF_STATUSES},
+    nouns={**dict.fromkeys(("planogram", "shelf", "audit", "finding"), "finding_count"), "compliance": "non_compliant_count"},
 )
 
 MODELS = (INSPECTIONS, ORDERS, INCIDENTS, PLANOGRAMS)

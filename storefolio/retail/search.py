@@ -24,6 +24,7 @@ from storefolio.search.requests import Service
 from storefolio.session import run_together
 from storefolio.sources.tables import Tables
 
+LIBRARY_PREFIX = "store-"
 FINDINGS_INDEX_FOLDER = "findings_index"
 CHUNK_INDEX_FOLDER = "chunk_index"
 
@@ -52,7 +53,12 @@ def findings_corpus(raw: DataFrame) -> DataFrame:
 
 def library_of(store: ColumnOrName) -> Column:
     """The name of the library in which a store keeps its documents."""
-    return F.concat(F.lit("store-"), store)
+    return F.concat(F.lit(LIBRARY_PREFIX), store)
+
+
+def store_of(library: ColumnOrName) -> Column:
+    """The store that a library belongs to."""
+    return F.regexp_replace(library, "^" + LIBRARY_PREFIX, "")
 
 
 @dataclass(frozen=True)
@@ -66,9 +72,10 @@ class SecureChunkIndex:
     access: Access
 
     @classmethod
-    def build(cls, synced: Tables, tables: Tables) -> "SecureChunkIndex":
+    def build(cls, synced: Tables, tables: Tables, only_for: DataFrame | None = None) -> "SecureChunkIndex":
         """Index the chunks in ``synced`` and resolve access to them, in place of an earlier index in ``tables``."""
-        build_index = partial(SearchIndex.build, with_chunk_metadata(synced.read("docs_chunks")), CHUNK_INDEX, tables)
+        chunks = with_chunk_metadata(synced.read_spread("docs_chunks"))
+        build_index = partial(SearchIndex.build, chunks, CHUNK_INDEX, tables, only_for)
         return cls(*run_together(tables.spark, [build_index, lambda: Access.resolve(synced).save(tables)]))
 
     @classmethod

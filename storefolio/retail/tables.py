@@ -64,35 +64,30 @@ PLANOGRAM_FINDINGS = Layout(
 
 LAYOUTS = (INSPECTION_FINDINGS, MAINTENANCE_ORDERS, INCIDENT_REPORTS, PLANOGRAM_FINDINGS)
 
+# How the rows of each type appear in search, as SQL over their columns: the severity, and the text. Only the part after
+# the dash may be missing; any other null makes the text null.
+SEARCH_VIEW = {
+    INSPECTION: ("severity", "concat(finding_description, ' — ', ifnull(corrective_action, ''))"),
+    MAINTENANCE: ("priority", "concat(wo_number, ': ', problem_description, ' — ', ifnull(resolution, ''))"),
+    INCIDENT: ("severity", "concat(incident_type, ': ', description, ' — ', ifnull(root_cause, ''))"),
+    PLANOGRAM: ("compliance_status", "concat(department, ': ', finding_description)"),
+}
 
-def search_text() -> Column:
-    """The text by which a stacked record is found. Only the part after the dash may be missing."""
-
-    def titled(title: str, body: str) -> Column:
-        return F.concat(title, F.lit(": "), body)
 
-    def outcome(column: str) -> Column:
-        return F.concat(F.lit(" — "), F.coalesce(column, F.lit("")))
-
-    texts = {
-        INSPECTION: F.concat("finding_description", outcome("corrective_action")),
-        MAINTENANCE: F.concat(titled("wo_number", "problem_description"), outcome("resolution")),
-        INCIDENT: F.concat(titled("incident_type", "description"), outcome("root_cause")),
-        PLANOGRAM: titled("department", "finding_description"),
-    }
-    return by_doc_type(texts.items())
+def search_text() -> Column:
+    """The text by which a stacked record is found."""
+    return by_doc_type((doc_type, F.expr(text)) for doc_type, (_, text) in SEARCH_VIEW.items())
 
 
 def search_corpus(records: DataFrame) -> DataFrame:
     """One searchable row per stacked record of the four tables."""
-    severities = {INSPECTION: "severity", MAINTENANCE: "priority", INCIDENT: "severity", PLANOGRAM: "compliance_status"}
     return records.select(
         "store_number",
         "doc_type",
-        by_doc_type((doc_type, F.col(column)) for doc_type, column in severities.items()).alias("severity"),
+        by_doc_type((doc_type, F.expr(level)) for doc_type, (level, _) in SEARCH_VIEW.items()).alias("severity"),
         search_text().alias("search_text"),
         "file_name",
-        by_doc_type((layout.doc_type, F.col(layout.date)) for layout in LAYOUTS).alias("event_date"),
+        by_doc_type((layout.doc_type, F.expr(layout.date)) for layout in LAYOUTS).alias("event_date"),
     )
 
 

@@ -1,7 +1,7 @@
 """Text embedders.
 
-An embedder maps a text column to a vector column: dense as ``array<float>``, or sparse as an array of structs of
-an index and a value. The default hashes tokens (Weinberger et al., 2009), so it matches words and not meanings.
+An embedder maps a text column to a vector column: dense as ``array<float>``, or counts as an ``array<int>`` in which
+each element adds 1 at its index. The default hashes tokens (Weinberger et al., 2009), so it matches words and not meanings.
 """
 
 import hashlib
@@ -13,7 +13,6 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import tally
 from storefolio.functions.text import tokens
 from storefolio.operators.inference import ModelLoader, model_result
 
@@ -21,8 +20,8 @@ Embedder = Callable[[Column], Column]
 
 
 def hashed_counts(text: Column) -> Column:
-    """256 sparse counts: each token adds 1 at the first byte of its MD5 digest."""
-    return tally(F.transform(tokens(text), lambda token: F.conv(F.left(F.md5(token), F.lit(2)), 16, 10).cast("int")))
+    """256 counts: each token adds 1 at the first byte of its MD5 digest."""
+    return F.transform(tokens(text), lambda token: F.conv(F.left(F.md5(token), F.lit(2)), 16, 10).cast("int"))
 
 
 def model_embedder(load_model: ModelLoader) -> Embedder:

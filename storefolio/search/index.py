@@ -1,8 +1,8 @@
 """A search index as three Parquet tables.
 
 ``entries``     the distinct indexed rows, with their number of ``copies`` and their embedding
-``postings``    one row per entry and token, with the filter attributes; each file is sorted by token
-``statistics``  entries and occurrences per token, and over everything in a row with a null token
+``postings``    one row per entry and token, with the filter attributes; each file is sorted by ``token_key``
+``statistics``  entries and occurrences per token
 
 Postings are partitioned by entry and not by token, so a common word is no hot key and building them needs no shuffle.
 Rows are added in segments. Within one, ``entry_id`` rises in the order that breaks ties between hits, so candidates
@@ -11,21 +11,25 @@ can be cut down on their ids alone, before any text is fetched.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import once, tally
+from storefolio.functions.columns import once
 from storefolio.functions.text import tokens
 from storefolio.search.embedders import Embedder, hashed_counts
 from storefolio.sources.tables import Tables
 
+# Every entry holds this stand-in as often as it has tokens, so its statistics are the totals of the index.
+ANY_TOKEN = ""
+
 
 @dataclass(frozen=True)
 class IndexSpec:
     """What to index: the ``text`` column, the ``columns`` that hits return, and the ``attributes`` that filters use.
 
     ``key`` is an integer column that identifies a row and breaks ties. Without one, equal rows are separate entries
-    and ``columns`` break ties. Without an ``embedder``, rows and requests bring their own ``embedding``.
+    and ``columns`` break ties. Without an ``embedder``, vector search needs an ``embedding`` on rows and requests.
+    Without ``keywords``, the index serves vector search alone and has no postings.
     """
 
     text: str
@@ -33,6 +37,7 @@ class IndexSpec:
     attributes: tuple[str, ...] = ()
     key: str | None = None
     embedder: Embedder | None = hashed_counts
+    keywords: bool = True
 
     @property
     def tie_breakers(self) -> tuple[str, ...]:
@@ -50,11 +55,16 @@ class SearchIndex:
     statistics: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, spec: IndexSpec, tables: Tables) -> "SearchIndex":
-        """Index the ``rows`` that have text, in place of an earlier index."""
+    def build(cls, rows: DataFrame, spec: IndexSpec, tables: Tables, only_for: DataFrame | None = None) -> "SearchIndex":
+        """Index the ``rows`` that have text, in place of an earlier index.
+
+        An index that is ``only_for`` certain requests has postings for just the tokens of their ``query_text``. It
+        gives them the same hits and is much cheaper to write.
+        """
         entries = tables.replace("entries", _entries(rows, spec, segment=0))
-        postings = tables.replace("postings", _postings(entries, spec))
-        return cls(spec, entries, postings, tables.replace("statistics", _statistics(entries, postings)))
+        postings = _postings(entries, spec, only_for)
+        postings = tables.replace("postings", postings if spec.keywords else postings.where("false"))
+        return cls(spec, entries, postings, tables.replace("statistics", _statistics(postings)))
 
     @classmethod
     def load(cls, spec: IndexSpec, tables: Tables) -> "SearchIndex":
@@ -63,11 +73,16 @@ class SearchIndex:
 
     def vocabulary(self) -> DataFrame:
         """Each ``token`` with the number of entries that hold it and its occurrences in all."""
-        return _summed(self.statistics.where(F.isnotnull("token")), "token")
+        return _summed(self.statistics.where(F.col("token") != ANY_TOKEN), "token")
 
     def totals(self) -> DataFrame:
         """One row with the number of entries and of their tokens."""
-        return _summed(self.statistics.where(F.isnull("token")))
+        return _summed(self.statistics.where(F.col("token") == ANY_TOKEN))
+
+
+def token_key(token: Column) -> Column:
+    """The number by which postings are sorted and looked up; numbers sort much faster than strings."""
+    return F.hash(token)
 
 
 def add_segment(rows: DataFrame, spec: IndexSpec, tables: Tables, segment: int) -> None:
@@ -78,12 +93,12 @@ def add_segment(rows: DataFrame, spec: IndexSpec, tables: Tables, segment: int)
         return tables.read(name, part.schema).where(F.col("segment") == segment)
 
     entries = add("entries", _entries(rows, spec, segment))
-    add("statistics", _statistics(entries, add("postings", _postings(entries, spec))))
+    add("statistics", _statistics(add("postings", _postings(entries, spec))))
 
 
 def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
     stored = list(dict.fromkeys((*spec.tie_breakers, *spec.columns, *spec.attributes, spec.text)))
-    rows = rows.where(F.isnotnull(spec.text)).select(stored if spec.embedder else [*stored, "embedding"])
+    rows = rows.where(F.isnotnull(spec.text)).select(*stored, *({"embedding"} & set(rows.columns)))
     if spec.key:
         entries = rows.dropDuplicates([spec.key]).withColumns({"copies": F.lit(1).cast("bigint"), "entry_id": F.col(spec.key)})
     else:
@@ -95,22 +110,30 @@ def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
     return entries.withColumn("segment", F.lit(segment))
 
 
-def _postings(entries: DataFrame, spec: IndexSpec) -> DataFrame:
+def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None = None) -> DataFrame:
     shared = ["segment", "entry_id", "copies", *spec.attributes]
-    return (
-        entries.select(*shared, once(tokens(spec.text)).alias("tokens"))
-        .select(*shared, F.size("tokens").alias("token_count"), F.inline(tally(F.col("tokens"))).alias("token", "frequency"))
-        .sortWithinPartitions("token")
+    # Sorted, an entry's equal tokens form a run. The last of a run stands for it and measures it, without a shuffle.
+    frequency = """CASE WHEN place = 0 THEN size(tokens) - 1
+        WHEN token = get(tokens, place - 1) THEN int(place + 2 - array_position(tokens, token))
+        ELSE 1 END"""
+    postings = (
+        entries.select(*shared, once(F.sort_array(_indexed_tokens(spec.text))).alias("tokens"))
+        .selectExpr("*", "posexplode(tokens) AS (place, token)")
+        .where("NOT token <=> get(tokens, place + 1)")
+        .selectExpr("token", f"{frequency} AS frequency", "size(tokens) - 1 AS token_count", *shared)
     )
+    if only_for is not None:
+        postings = postings.join(only_for.select(F.explode(_indexed_tokens("query_text")).alias("token")).distinct(), "token")
+    return postings.withColumn("token_key", token_key(F.col("token"))).sortWithinPartitions("token_key")
 
 
-def _statistics(entries: DataFrame, postings: DataFrame) -> DataFrame:
-    counts = postings.select(
-        "segment", "token", F.col("copies").alias("entry_count"), (F.col("copies") * F.col("frequency")).alias("occurrences")
-    )
-    all_tokens = counts.withColumns({"token": F.lit(None), "entry_count": F.lit(0)})
-    all_entries = entries.select("segment", F.lit(None), "copies", F.lit(0))
-    return _summed(counts.union(all_tokens).union(all_entries), "segment", "token").sortWithinPartitions("token")
+def _indexed_tokens(text: str) -> Column:
+    return F.array_append(tokens(text), ANY_TOKEN)
+
+
+def _statistics(postings: DataFrame) -> DataFrame:
+    counts = postings.selectExpr("segment", "token", "copies AS entry_count", "copies * frequency AS occurrences")
+    return _summed(counts, "segment", "token")
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:

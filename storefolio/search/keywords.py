@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import tokens
-from storefolio.search.index import SearchIndex
+from storefolio.search.index import SearchIndex, token_key
 from storefolio.search.requests import RequestBatch
 
 # How quickly repeats of a token stop counting, and how much a long entry is discounted.
@@ -36,7 +36,7 @@ def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) ->
     totals = index.totals().select(F.struct("entry_count", "occurrences")).scalar()
     terms = batch.rows.select("request_id", "depth", F.explode("scopes").alias("scope"), F.explode(words).alias("token"))
     weighted_terms = (
-        batch.narrowed(index.vocabulary(), "token", words)
+        index.vocabulary()
         .join(batch.hinted(terms), "token")
         .select(
             *terms.columns,
@@ -44,10 +44,12 @@ def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) ->
             F.try_divide(totals["occurrences"], totals["entry_count"]).alias("mean_token_count"),
         )
     )
-    postings = scoped(batch.narrowed(index.postings, "token", words)).withColumn("scope", F.explode("scopes"))
+    postings = batch.narrowed(index.postings, "token_key", F.transform(words, token_key))
     weight = F.col("rarity") * prominence(F.col("frequency"), F.col("token_count"), F.col("mean_token_count"))
     return (
-        postings.join(batch.hinted(weighted_terms), ["token", "scope"])
+        scoped(postings)
+        .withColumn("scope", F.explode("scopes"))
+        .join(batch.hinted(weighted_terms), ["token", "scope"])
         .groupBy("request_id", "depth", "segment", "entry_id")
         .agg(F.sum(weight).alias("score"))
     )

@@ -6,13 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import once
-from storefolio.functions.jsontext import is_object, type_at, value_at, with_json
+from storefolio.functions.columns import once, sql_string
+from storefolio.functions.jsontext import type_sql, value_sql, with_json
 from storefolio.operators.joins import broadcast_limit, total_bytes
 from storefolio.session import checkpoint
 
 MAX_HITS = 1000
-MAX_PUSHED_VALUES = 2000
+MAX_PUSHED_VALUES = 200
 
 
 @dataclass(frozen=True)
@@ -31,42 +31,50 @@ class Service:
 
 def parse_requests(requests: DataFrame, services: Sequence[Service]) -> DataFrame:
     """Each request's parts, or the ``rejection`` that says why it is unusable, in which case the parts are null."""
-    body = F.col("body")
-    parts = with_json(requests, "body", "body").select(
-        "request_id",
-        "service_name",
-        "embedding",
-        is_object(body).alias("is_object"),
-        F.when(type_at(body, "query") == "STRING", value_at(body, "query")).alias("query_text"),
-        F.when(type_at(body, "limit") == "BIGINT", value_at(body, "limit", as_type="int")).alias("max_hits"),
-        F.array_distinct(value_at(body, "columns", as_type="array<string>")).alias("columns"),
-        type_at(body, "filter").alias("filter_shape"),
-        once(F.coalesce(*(_filter(body, service, name) for service in services for name in service.attributes))).alias("filter"),
+    offered = " ".join(
+        f"WHEN {sql_string(service.name)} THEN array({', '.join(map(sql_string, service.columns))})" for service in services
+    )
+    filters = " ".join(_filter_branch(service, attribute) for service in services for attribute in service.attributes)
+    parts = with_json(requests, "body", "body").selectExpr(
+        "*",
+        f"{value_sql('body', 'query')} AS query_text",
+        f"{value_sql('body', 'limit', as_type='int')} AS max_hits",
+        f"array_distinct({value_sql('body', 'columns', as_type='array<string>')}) AS columns",
+        f"CASE service_name {offered} END AS offered",
+        f"inline(array(CASE {filters} END)) AS (filter_attribute, filter_value)",
     )
-    offered = F.coalesce(*(F.when(F.col("service_name") == service.name, F.lit(list(service.columns))) for service in services))
     demands = {
-        "unknown service": offered.isNotNull(),
-        "body is not a JSON object": F.col("is_object"),
-        "query is not a string": F.isnotnull("query_text"),
-        f"limit is not an integer from 1 to {MAX_HITS}": F.col("max_hits").between(1, MAX_HITS),
-        "columns is not a non-empty list": F.array_size("columns") > 0,
-        "columns names one that the service lacks": F.array_size(F.array_except("columns", offered)) == 0,
-        "filter is not supported": (F.col("filter_shape") == "VOID") | F.isnotnull("filter"),
+        "unknown service": "offered IS NOT NULL",
+        "body is not a JSON object": f"{type_sql('body')} LIKE 'OBJECT%'",
+        "query is not a string": f"{type_sql('body', 'query')} = 'STRING'",
+        "limit is not an integer": f"{type_sql('body', 'limit')} = 'BIGINT'",
+        f"limit is not from 1 to {MAX_HITS}": f"max_hits >= 1 AND max_hits <= {MAX_HITS}",
+        "columns is not a non-empty list": "array_size(columns) > 0",
+        "columns names one that the service lacks": "array_size(array_except(columns, offered)) = 0",
+        "filter is not supported": f"filter_value IS NOT NULL OR {type_sql('body', 'filter')} = 'VOID'",
     }
-    rejection = F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in demands.items()))
-    checked = parts.select("*", "filter.*", once(rejection).alias("rejection"))
+    reasons = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in demands.items())
+    value = F.col("filter_value")
+    cleaned = (
+        F.when((F.col("service_name") == service.name) & (F.col("filter_attribute") == attribute), clean(value))
+        for service in services
+        for attribute, clean in service.cleaners.items()
+    )
+    checked = parts.withColumn("rejection", once(F.expr(f"CASE {reasons} END")))
     names = ("query_text", "max_hits", "columns", "filter_attribute", "filter_value")
-    usable = (F.when(F.isnull("rejection"), F.col(name)).alias(name) for name in names)
-    return checked.select("request_id", "service_name", "rejection", *usable, "embedding")
+    usable = (f"if(rejection IS NULL, {name}, NULL) AS {name}" for name in names)
+    return checked.withColumn("filter_value", F.coalesce(*cleaned, value)).selectExpr(
+        "request_id", "service_name", "rejection", *usable, "embedding"
+    )
 
 
-def _filter(body: Column, service: Service, attribute: str) -> Column:
+def _filter_branch(service: Service, attribute: str) -> str:
     """Attribute and value, if the filter is just the service's operator holding just this attribute and a string."""
-    shape = f"OBJECT<{service.operator}: OBJECT<{attribute}: STRING>>"
-    matches = (F.col("service_name") == service.name) & (F.replace(type_at(body, "filter"), F.lit("`")) == shape)
-    value = value_at(body, "filter", service.operator, attribute)
-    cleaned = service.cleaners[attribute](value) if attribute in service.cleaners else value
-    return F.when(matches & value.isNotNull(), F.struct(F.lit(attribute).alias("filter_attribute"), cleaned.alias("filter_value")))
+    shape = sql_string(f"OBJECT<{service.operator}: OBJECT<{attribute}: STRING>>")
+    return (
+        f"WHEN service_name = {sql_string(service.name)} AND replace({type_sql('body', 'filter')}, '`') = {shape} "
+        f"THEN struct({sql_string(attribute)}, {value_sql('body', 'filter', service.operator, attribute)})"
+    )
 
 
 def valid_requests(requests: DataFrame, service: Service) -> DataFrame:
@@ -102,8 +110,16 @@ class RequestBatch:
         return F.broadcast(derived) if self.is_small else derived
 
     def narrowed(self, table: DataFrame, column: str, wanted: Column) -> DataFrame:
-        """``table`` with a filter that the scan can use, if the requests' ``wanted`` arrays hold few enough values."""
+        """``table`` with a filter that lets the scan skip pages, if the requests' ``wanted`` arrays hold few numbers."""
         if not self.is_small:
             return table
-        values = {value for (values,) in self.rows.select(wanted).collect() for value in values or ()}
-        return table.where(F.col(column).isin(sorted(values))) if len(values) <= MAX_PUSHED_VALUES else table
+        numbers = sorted({number for (numbers,) in self.rows.select(wanted).collect() for number in numbers or ()})
+        return table.where(_equals_any(column, numbers)) if len(numbers) <= MAX_PUSHED_VALUES else table
+
+
+def _equals_any(column: str, numbers: list[int]) -> str:
+    """A balanced tree of equalities. Parquet checks each against every page, but a long ``IN`` list only by its range."""
+    if len(numbers) <= 1:
+        return f"{column} = {numbers[0]}" if numbers else "false"
+    middle = len(numbers) // 2
+    return f"({_equals_any(column, numbers[:middle])} OR {_equals_any(column, numbers[middle:])})"

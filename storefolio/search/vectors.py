@@ -24,14 +24,14 @@ SCORES_ARROW_SCHEMA = pa.schema(
 REQUEST_BLOCK_ROWS = 256
 ENTRY_BLOCK_ROWS = 20_000
 
-UNUSABLE, SPARSE = -1, 0
+UNUSABLE, COUNTS = -1, 0
 
 
 @dataclass(frozen=True)
 class UnitVectors:
-    """A column of dense or sparse vectors, scaled to length 1 and held as coordinates.
+    """A column of dense or count vectors, scaled to length 1 and held as coordinates.
 
-    Only vectors of equal ``shape`` can be compared. It is the number of elements of a dense vector, ``SPARSE``, or
+    Only vectors of equal ``shape`` can be compared. It is the number of elements of a dense vector, ``COUNTS``, or
     ``UNUSABLE`` for a vector that is null or zero, or holds a null or non-finite element.
     """
 
@@ -45,12 +45,13 @@ class UnitVectors:
         """Read an Arrow list array."""
         sizes = column.value_lengths().fill_null(0).to_numpy()
         rows = np.repeat(np.arange(len(column)), sizes)
-        elements = column.flatten()
-        if pa.types.is_struct(elements.type):
-            axes, elements, shapes = elements.field(0).to_numpy(), elements.field(1), SPARSE
+        elements = column.flatten().to_numpy(zero_copy_only=False)
+        if pa.types.is_integer(column.type.value_type):
+            cells, counts = np.unique(rows << 32 | elements.astype(np.uint32), return_counts=True)
+            rows, axes, values, shapes = cells >> 32, cells & 0xFFFFFFFF, counts.astype(np.float64), COUNTS
         else:
-            axes, shapes = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows], sizes
-        values = elements.to_numpy(zero_copy_only=False).astype(np.float64)
+            axes = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+            values, shapes = elements.astype(np.float64), sizes
         norms = np.sqrt(np.bincount(rows, values * values, len(column)))
         usable = np.isfinite(norms) & (norms > 0)
         kept = usable[rows]

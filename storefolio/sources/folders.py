@@ -28,6 +28,10 @@ class Location:
         """Whether a plain file is there."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._path)

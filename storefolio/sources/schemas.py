@@ -39,6 +39,7 @@ SCHEMAS = {
         "extract_error string, model_version string, extract_ts timestamp_ntz"
     ),
     "search_requests": "request_id bigint, service_name string, body string, embedding array<float>",
+    "questions": "question_id bigint, question string",
     "task_history": (
         "run_id bigint, task_name string, scheduled_time timestamp_ntz, completed_time timestamp_ntz, state string, "
         "error_code string, error_message string"

@@ -14,6 +14,9 @@ from storefolio.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
+# Spark does not cut a file into splits smaller than this.
+SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -59,6 +62,12 @@ class Tables:
         schema = schema or SCHEMAS.get(name)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Read a table for costly per-row work. One that is too small to give every core a split is dealt out first."""
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        is_small = len(rows.inputFiles()) < cores and Location(self.spark, self.path(name)).size() < cores * SPLIT_BYTES
+        return rows.repartition(cores) if is_small else rows
+
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without rows, of the given or declared schema."""
         return literal_rows(self.spark, [], schema or SCHEMAS[name])

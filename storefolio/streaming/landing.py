@@ -34,7 +34,9 @@ def incremental_classify(
         registry, staged = source.read("file_hashes"), source.read("staged_files")
         target.append(CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED)))
 
-    return [start_batches((arrivals or source.stream("docs_chunks")).select("metadata"), process, checkpoint_dir, interval)]
+    # A batch is read with all the columns of its stream, so text and embeddings are dropped before it starts.
+    narrow = (arrivals or source.stream("docs_chunks")).select("chunk_id", "metadata")
+    return [start_batches(narrow, process, checkpoint_dir, interval)]
 
 
 def incremental_extract(
