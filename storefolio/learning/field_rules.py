@@ -170,7 +170,7 @@ def _proposals(values: DataFrame) -> DataFrame:
         F.when(F.col("after") == "", "(.+)").otherwise(F.concat(F.lit("(.*?)"), next_word)),
     )
     shape = F.when(F.col("core").rlike(r"^\S*[0-9]\S*\z"), F.concat(F.lit("("), _generalised(F.col("core")), F.lit(")")))
-    patterns = [F.concat(F.lit(r"(?is)(?<!\S)"), opening, ending) for opening in openings for ending in endings]
+    patterns = [F.concat(F.lit("(?is)"), opening, ending) for opening in openings for ending in endings]
     return located.withColumn("pattern", F.explode(F.array(shape, *patterns))).dropna(subset="pattern")
 
 

@@ -47,7 +47,7 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
         .groupBy(*asked.columns, "table_name")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
         .withColumn("matches", _outermost(F.col("matches")))
-        .withColumn("evidence", F.aggregate("matches.evidence", F.lit(0), lambda total, part: total + part))
+        .withColumn("evidence", _evidence())
         .where(F.col("evidence") > 0)
     )
     precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
@@ -73,6 +73,19 @@ def _outermost(matches: Column) -> Column:
     return F.filter(matches, lambda inner: ~F.exists(matches, lambda outer: covers(outer, inner)))
 
 
+def _evidence() -> Column:
+    """Every word counts once, for the strongest match that covers it."""
+
+    def strongest(_: Column, at: Column) -> Column:
+        return F.array_max(F.filter("matches", lambda match: _covers(match, at))["evidence"])
+
+    return F.aggregate(F.array_compact(F.transform("words", strongest)), F.lit(0), lambda total, part: total + part)
+
+
+def _covers(match: Column, at: Column) -> Column:
+    return (match["start"] <= at) & (at < match["end"])
+
+
 def _of_role(role: str) -> Column:
     return F.filter("matches", lambda match: match["role"] == role)
 
@@ -99,7 +112,7 @@ def _topic() -> Column:
     """The words outside the vocabulary that follow a topic word, or stand right before a noun as in "theft incidents"."""
 
     def is_topic(word: Column, at: Column) -> Column:
-        is_known = F.exists("matches", lambda match: (match["start"] <= at) & (at < match["end"]))
+        is_known = F.exists("matches", lambda match: _covers(match, at))
         is_announced = F.arrays_overlap(F.slice("words", 1, at), F.lit(TOPIC_WORDS))
         is_attribute = F.array_contains(_of_role(TABLE)["start"], at + 1)
         return ~is_known & ~word.isin(FILLER_WORDS + GROUPING_WORDS + TOPIC_WORDS) & (is_announced | is_attribute)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import once
 from storefolio.operators.joins import broadcast_if_small
 from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import table_name
@@ -22,38 +21,47 @@ def with_request_key(requests: DataFrame) -> DataFrame:
 def measure_requests(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
     """The ``measure_value`` of each distinct ``request_key`` for each occurring list of ``dimension_values``.
 
-    A request meets only the rows that share its anchor, which is its store, else its first topic word, else just its
-    table. Joined rows are aggregated where they arise and are never shuffled.
+    A row's store, listed values and words are its tags, and a request needs one tag per column or topic word. It meets
+    only the rows that have its anchor: its store, else its first topic word, else just its table. Joined rows are
+    aggregated where they arise.
     """
-    anchor = F.coalesce(F.concat(F.lit("#"), "store_number"), F.get("topic", 0), F.lit(""))
-    distinct = requests.select("request_key", *REQUEST_PARTS, anchor.alias("anchor")).drop("store_number").distinct()
-    names = sorted({name for model in models for name in model.dimensions})
-    rows = records.withColumn("words", once(F.array_distinct(singular_words(F.coalesce(text, F.lit("")))))).select(
-        "*",
-        table_name([model.layout for model in models]),
-        F.explode(F.concat(F.array(F.lit(""), F.concat(F.lit("#"), "store_number")), "words")).alias("anchor"),
-    )
-
-    def value_of(name: Column) -> Column:
-        return F.elt(F.array_position(F.lit(names), name).cast("int"), *names)
+    certain = F.array_compact(F.concat(F.array(_tag(F.lit("store_number"), F.col("store_number"))), "topic"))
+    distinct = requests.select(
+        "request_key",
+        "table_name",
+        "measure_name",
+        "dimensions",
+        F.coalesce(F.get(certain, 0), F.lit("")).alias("anchor"),
+        F.concat(certain, F.transform("filters", lambda each: _tag(each["name"], each["value"]))).alias("wanted"),
+        (F.size(certain) + F.size(F.array_distinct("filters.name"))).alias("needed"),
+    ).distinct()
+    grouped_by = requests.select(F.explode("dimensions").alias("name")).agg(F.collect_set("name")).first()[0]
+    listed = sorted({"store_number", *(name for model in models for name in model.domains)})
+    words = F.array_distinct(singular_words(F.coalesce(text, F.lit(""))))
+    tags = F.concat(F.array(F.lit(""), *(_tag(F.lit(name), F.col(name)) for name in listed)), words)
+    values = F.create_map(*(part for name in grouped_by or listed for part in (F.lit(name), F.col(name))))
+    rows = records.select("*", table_name([model.layout for model in models]), tags.alias("tags"), values.alias("values"))
 
-    met = F.filter("filters", lambda condition: value_of(condition["name"]) == condition["value"])
-    passes = (F.size(F.array_except("filters.name", met["name"])) == 0) & (F.size(F.array_except("topic", "words")) == 0)
     measures = {measure.name: measure for model in models for measure in model.measures}
     value = sum(measure.aggregate(F.col("measure_name") == name) for name, measure in measures.items())
     return (
-        rows.join(broadcast_if_small(distinct), ["table_name", "anchor"])
-        .where(passes)
-        .groupBy("request_key", F.transform("dimensions", value_of).alias("dimension_values"))
+        rows.withColumn("anchor", F.explode_outer("tags"))
+        .join(broadcast_if_small(distinct), ["table_name", "anchor"])
+        .where("needed = 0 OR size(array_intersect(tags, wanted)) = needed")
+        .groupBy("request_key", F.transform("dimensions", lambda name: F.col("values")[name]).alias("dimension_values"))
         .agg(value.alias("measure_value"))
     )
 
 
+def _tag(name: Column, value: Column) -> Column:
+    return F.concat(name, F.lit(" = "), value)
+
+
 def condition_text() -> Column:
     """A request's store, filters and topic, as a person would check them."""
-    filters = F.transform("filters", lambda condition: F.concat_ws(" = ", condition["name"], condition["value"]))
+    filters = F.transform("filters", lambda condition: _tag(condition["name"], condition["value"]))
     topic = F.when(F.size("topic") > 0, F.concat_ws(" ", F.lit("text has"), "topic"))
-    return F.concat_ws("; ", F.concat(F.lit("store_number = "), "store_number"), filters, topic)
+    return F.concat_ws("; ", _tag(F.lit("store_number"), F.col("store_number")), filters, topic)
 
 
 def group_text() -> Column:

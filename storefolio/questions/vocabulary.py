@@ -18,7 +18,12 @@ EVIDENCE = {TABLE: 4, MEASURE: 3, VALUE: 2, DIMENSION: 1}
 
 def singular_words(text: ColumnOrName) -> Column:
     """The tokens of a text with regular English plurals made singular."""
-    return tokens(F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=[a-z]{2})ies\b", "y"), r"(?<=[a-z]{2}[a-rtv-z])s\b", ""))
+
+    def singular(word: Column) -> Column:
+        without_ending = F.regexp_replace(F.regexp_replace(word, "(?<=..)ies$", "y"), "(?<=..[^su])s$", "")
+        return F.when(word.endswith("s"), without_ending).otherwise(word)
+
+    return F.transform(tokens(text), singular)
 
 
 def vocabulary(spark: SparkSession, models: Sequence[TableModel]) -> DataFrame:

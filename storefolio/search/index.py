@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
 from storefolio.functions.text import tokens
+from storefolio.operators.joins import broadcast_if_small
 from storefolio.search.embedders import Embedder, hashed_counts
 from storefolio.sources.tables import Tables
 
@@ -123,7 +124,8 @@ def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None =
         .selectExpr("token", f"{frequency} AS frequency", "size(tokens) - 1 AS token_count", *shared)
     )
     if only_for is not None:
-        postings = postings.join(only_for.select(F.explode(_indexed_tokens("query_text")).alias("token")).distinct(), "token")
+        asked = only_for.select(F.explode(_indexed_tokens("query_text")).alias("token")).distinct()
+        postings = postings.join(broadcast_if_small(asked), "token")
     return postings.withColumn("token_key", token_key(F.col("token"))).sortWithinPartitions("token_key")
 
 

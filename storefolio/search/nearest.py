@@ -51,7 +51,7 @@ class CellIndex:
         """Index every usable vector, each ``entry_id`` once, in place of an earlier index."""
         centres = _train(vectors)
         placed = vectors.select(_nearest_cell(centres).alias("cell"), "entry_id", "embedding").dropna(subset="cell")
-        written = tables.replace("vectors", placed.dropDuplicates(["entry_id"]).sortWithinPartitions("cell"))
+        written = tables.replace("vectors", placed.dropDuplicates(["entry_id"]).orderBy("cell", "entry_id"))
         listed = [
             {"cell": length * MAX_CELLS + place, "centre": centre}
             for length, matrix in centres.items()

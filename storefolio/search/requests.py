@@ -12,7 +12,7 @@ from storefolio.operators.joins import broadcast_limit, total_bytes
 from storefolio.session import checkpoint
 
 MAX_HITS = 1000
-MAX_PUSHED_VALUES = 200
+MAX_PUSHED_VALUES = 5000
 
 
 @dataclass(frozen=True)
@@ -110,16 +110,10 @@ class RequestBatch:
         return F.broadcast(derived) if self.is_small else derived
 
     def narrowed(self, table: DataFrame, column: str, wanted: Column) -> DataFrame:
-        """``table`` with a filter that lets the scan skip pages, if the requests' ``wanted`` arrays hold few numbers."""
+        """``table`` with a filter that reaches the scan, if the requests' ``wanted`` arrays hold few enough numbers."""
         if not self.is_small:
             return table
         numbers = sorted({number for (numbers,) in self.rows.select(wanted).collect() for number in numbers or ()})
-        return table.where(_equals_any(column, numbers)) if len(numbers) <= MAX_PUSHED_VALUES else table
-
-
-def _equals_any(column: str, numbers: list[int]) -> str:
-    """A balanced tree of equalities. Parquet checks each against every page, but a long ``IN`` list only by its range."""
-    if len(numbers) <= 1:
-        return f"{column} = {numbers[0]}" if numbers else "false"
-    middle = len(numbers) // 2
-    return f"({_equals_any(column, numbers[:middle])} OR {_equals_any(column, numbers[middle:])})"
+        if len(numbers) > MAX_PUSHED_VALUES:
+            return table
+        return table.where(f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})")

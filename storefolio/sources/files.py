@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from storefolio.functions import paths
 from storefolio.sources.folders import Location
-from storefolio.sources.tables import FILES_PER_BATCH, arrival_options
+from storefolio.sources.tables import arrival_options
 
 DOCUMENT_EXTENSIONS = ("pdf", "xlsx")
+DOCUMENTS_PER_BATCH = 100_000
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Character, its code, and where in a path it has to be encoded. The percent sign is encoded first and decoded last.
 ENCODED_CHARACTERS = (
@@ -63,26 +67,50 @@ def write_files(files: DataFrame, path: str, root: str) -> None:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``relative_path`` and ``size_bytes`` of every file below ``root``. No file is opened."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = _load(spark, root)
     return found.select(_relative_path(spark, root).alias("relative_path"), F.col("length").alias("size_bytes"))
 
 
 def scan_files(spark: SparkSession, root: str, extensions: Sequence[str] = DOCUMENT_EXTENSIONS) -> DataFrame:
     """Name, folder, size, hash and ``content`` of the files below ``root`` that have one of ``extensions``."""
-    return _described(spark.read.format("binaryFile").options(**_tree_options(extensions)).load(root), root)
+    return _described(_load(spark, root, pathGlobFilter=_glob(extensions)), root)
 
 
 def watch_files(
-    spark: SparkSession, root: str, extensions: Sequence[str] = DOCUMENT_EXTENSIONS, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    root: str,
+    extensions: Sequence[str] = DOCUMENT_EXTENSIONS,
+    files_per_batch: int = DOCUMENTS_PER_BATCH,
 ) -> DataFrame:
-    """The rows of ``scan_files`` as a stream, with each path once."""
-    reader = spark.readStream.format("binaryFile").options(**_tree_options(extensions), **arrival_options(files_per_batch))
-    return _described(reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(root), root)
+    """The rows of ``scan_files`` as a stream, with each path once.
+
+    The stream lists the tree for as long as it runs, so it has a session of its own with settings for small files.
+    """
+    own = spark.newSession()
+    own.conf.set(LISTING_TASKS, _listing_tasks(spark))
+    own.conf.set("spark.sql.files.openCostInBytes", "128k")
+    reader = own.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**arrival_options(files_per_batch))
+    return _described(reader.load(root, recursiveFileLookup=True, pathGlobFilter=_glob(extensions)), root)
+
+
+def _load(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """Loading lists the tree, so the number of listing tasks is changed for just that moment."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, _listing_tasks(spark))
+    try:
+        return spark.read.format("binaryFile").load(root, recursiveFileLookup=True, **options)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
+def _listing_tasks(spark: SparkSession) -> int:
+    """By default Spark starts a task for every folder, which costs far more than listing it."""
+    return min(int(spark.conf.get(LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
 
 
-def _tree_options(extensions: Sequence[str]) -> dict[str, str]:
+def _glob(extensions: Sequence[str]) -> str:
     either_case = ("".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension) for extension in extensions)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": "*.{" + ",".join(either_case) + "}"}
+    return "*.{" + ",".join(either_case) + "}"
 
 
 def _described(found: DataFrame, root: str) -> DataFrame:

@@ -27,6 +27,17 @@ def _scheduled(writer: DataStreamWriter, checkpoint_dir: str, interval: str | No
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def upsert(tables: Tables, name: str, rows: DataFrame, version: int) -> None:
     """Make ``rows`` the current rows of their keys.
 
