@@ -113,6 +113,11 @@ def metric_query(spark: SparkSession, input_dir: str, requests: Sequence[MetricR
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), answers)
 
 
+def store_measures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put all seven declared measures of each store side by side."""
+    return _side_by_side(spark, input_dir, *MODELS)
+
+
 def inspection_to_maintenance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each store's inspection measures beside its work-order measures."""
     return _side_by_side(spark, input_dir, INSPECTIONS, ORDERS)

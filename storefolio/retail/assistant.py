@@ -42,16 +42,17 @@ def question_metrics(questions: DataFrame, records: DataFrame) -> DataFrame:
     """
     requests = checkpoint(measure.with_request_key(interpret_questions(questions, MODELS)))
     results = measure.measure_requests(requests, records, search_text(), MODELS)
-    answered = lookup(requests, results, "request_key").select(
+    read = questions.select("question_id", "question").join(requests, "question_id", "left")
+    return lookup(read, results, "request_key").select(
         "question_id",
+        "question",
         "table_name",
         "measure_name",
-        measure.condition_text().alias("conditions"),
+        F.when(F.isnotnull("request_key"), measure.condition_text()).alias("conditions"),
         F.array_join("dimensions", " | ").alias("dimensions"),
         measure.group_text().alias("dimension_values"),
-        F.zeroifnull("measure_value").alias("measure_value"),
+        F.when(F.isnotnull("request_key"), F.zeroifnull("measure_value")).alias("measure_value"),
     )
-    return questions.select("question_id", "question").join(answered, "question_id", "left")
 
 
 def answer_questions(questions: DataFrame, records: DataFrame, open_index: IndexOpener) -> DataFrame:
