@@ -35,7 +35,7 @@ def skip_lines_until(start: str) -> str:
 
 
 def further_lines_until(start: str) -> str:
-    """A pattern for the following lines, each with the LF before it, up to one that begins with a match of ``start``."""
+    """A pattern for the following lines, each with the LF before it, up to one whose start matches ``start``."""
     return rf"(?:\n(?!{start}).*)*+"
 
 

@@ -42,7 +42,10 @@ class ConceptModel:
         """An embedder: the weighted sum of the vectors of a text's words, which is zero if none is known."""
 
         def project(bags: pa.Array) -> pa.Array:
-            sums = [_sum_by(texts, values[:, None] * self.vectors[words], size) for size, texts, words, values in self._tf_idf(bags)]
+            sums = [
+                _sum_by(texts, values[:, None] * self.vectors[words], size)
+                for size, texts, words, values in self._tf_idf(bags)
+            ]
             return _as_lists(np.concatenate(sums).astype(np.float32))
 
         return F.arrow_udf(project, "array<float>")(_words(text))
@@ -61,7 +64,9 @@ class ConceptModel:
 
         partial = bags.mapInArrow(task_sum, "block bigint, sums array<double>")
         summed = partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        return summed.toArrow().sort_by("block")["sums"].combine_chunks().flatten().to_numpy().reshape(self.vectors.shape)
+        return (
+            summed.toArrow().sort_by("block")["sums"].combine_chunks().flatten().to_numpy().reshape(self.vectors.shape)
+        )
 
     def _tf_idf(self, bags: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For slices of the texts: their number, and the text, word and value of each cell of their unit rows."""

@@ -55,7 +55,9 @@ class FieldRules:
     @classmethod
     def fit(cls, examples: DataFrame, fields: Sequence[str]) -> "FieldRules":
         """Learn to read ``fields`` from examples of a ``text`` and its JSON ``label``."""
-        known = F.array(*(F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields))
+        known = F.array(
+            *(F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
+        )
         documents = with_json(with_lines(examples), "label", "label").select("lines", known.alias("known"))
         values = checkpoint(documents).select("lines", F.inline("known"))
 
@@ -114,9 +116,15 @@ def field_accuracy(predictions: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.struct(F.lit(name).alias("field"), value_at("label", name).alias("known"), F.col(name).alias("predicted"))
         for name in fields
     )
-    tested = with_json(predictions.where(F.col("data_split") == TEST), "label", "label").select(F.inline(F.array(*pairs)))
+    tested = with_json(predictions.where(F.col("data_split") == TEST), "label", "label").select(
+        F.inline(F.array(*pairs))
+    )
     is_right = F.col("predicted").eqNullSafe(F.col("known")).cast("int")
-    return tested.dropna(subset="known").groupBy("field").agg(F.count("*").alias("test_values"), F.avg(is_right).alias("accuracy"))
+    return (
+        tested.dropna(subset="known")
+        .groupBy("field")
+        .agg(F.count("*").alias("test_values"), F.avg(is_right).alias("accuracy"))
+    )
 
 
 def _answer_sql(pattern: str, prefix: str, is_upper: str) -> str:
@@ -163,13 +171,18 @@ def _proposals(values: DataFrame) -> DataFrame:
             F.substr("lines", F.col("start") + F.length("core")).alias("after"),
         )
     )
-    openings = (_generalised(F.reverse(F.regexp_extract("backwards", rf"^(?:\s*\S++){{0,{words}}}", 0))) for words in CONTEXT_WORDS)
+    openings = (
+        _generalised(F.reverse(F.regexp_extract("backwards", rf"^(?:\s*\S++){{0,{words}}}", 0)))
+        for words in CONTEXT_WORDS
+    )
     next_word = _generalised(F.regexp_extract("after", r"^\s*\S*\s?", 0))
     endings = (
         F.when(F.col("after").rlike(r"^(?:\n|\z)"), r"([^\n]+)"),
         F.when(F.col("after") == "", "(.+)").otherwise(F.concat(F.lit("(.*?)"), next_word)),
     )
-    shape = F.when(F.col("core").rlike(r"^\S*[0-9]\S*\z"), F.concat(F.lit("("), _generalised(F.col("core")), F.lit(")")))
+    shape = F.when(
+        F.col("core").rlike(r"^\S*[0-9]\S*\z"), F.concat(F.lit("("), _generalised(F.col("core")), F.lit(")"))
+    )
     patterns = [F.concat(F.lit("(?is)"), opening, ending) for opening in openings for ending in endings]
     return located.withColumn("pattern", F.explode(F.array(shape, *patterns))).dropna(subset="pattern")
 

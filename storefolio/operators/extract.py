@@ -64,7 +64,9 @@ def model_extractor(load_model: ModelLoader, model_version: str) -> Extractor:
     """
 
     def extract(documents: DataFrame, forms: Forms) -> DataFrame:
-        wanted = {doc_type: {field.name: field.description for field in form.fields} for doc_type, form in forms.items()}
+        wanted = {
+            doc_type: {field.name: field.description for field in form.fields} for doc_type, form in forms.items()
+        }
 
         def load() -> Callable[[str, str, str | None], list[str] | None]:
             model = load_model()

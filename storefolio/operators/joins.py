@@ -1,11 +1,12 @@
 """Joins that stay even when one key holds a large share of the rows, and broadcasts behind a size check."""
 
 import re
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefolio.session import checkpoint
+from storefolio.session import checkpoint, run_together
 
 PAIR_BLOCK_ROWS = 1000
 TILE = ("left_block", "right_block")
@@ -96,5 +97,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, block_rows: i
 
     Spark judges skew by input size and would leave the whole output of a hot key to one task; tiles spread it.
     """
-    left, right = tiles(left, right, key, block_rows, block_rows)
+    sides = run_together(left.sparkSession, [partial(checkpoint, left), partial(checkpoint, right)])
+    left, right = tiles(*sides, key, block_rows, block_rows)
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)

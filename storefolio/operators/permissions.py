@@ -21,7 +21,9 @@ from storefolio.sources.tables import Tables
 
 def _granting_folders(folders: DataFrame) -> DataFrame:
     return folders.where(F.isnotnull("granted_groups")).select(
-        F.col("folder_path").alias("governing_folder"), F.array_distinct(F.array_compact("granted_groups")).alias("groups")
+        F.col("folder_path")
+        .alias("governing_folder"), F.array_distinct(F.array_compact("granted_groups"))
+        .alias("groups")
     )
 
 
@@ -93,7 +95,10 @@ class Access:
         # The two costly relations are independent of each other and are used several times afterwards.
         documents, nesting = run_together(
             synced.spark,
-            [lambda: checkpoint(governed_documents(synced.read("docs_chunks"), folders)), partial(nested_groups, memberships)],
+            [
+                lambda: checkpoint(governed_documents(synced.read("docs_chunks"), folders)),
+                partial(nested_groups, memberships),
+            ],
         )
         members = group_emails(nesting, direct_users(memberships, synced.read("site_users")))
         return cls(documents, folder_grants(folders), members, direct_shares(synced.read("docs_perms")))
@@ -137,16 +142,22 @@ class Access:
         both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
         nobody = F.array().cast("array<string>")
         merged = F.sort_array(F.array_union("through_shares", "through_groups"))
-        return both.select("file_id", F.coalesce(merged, "through_groups", "through_shares", nobody).alias("user_emails"))
+        return both.select(
+            "file_id", F.coalesce(merged, "through_groups", "through_shares", nobody).alias("user_emails")
+        )
 
     def share_only_readers(self) -> DataFrame:
         """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
         shared = self.shares.join(self.documents, "file_id")
-        return shared.join(self.folder_readers(), ["governing_folder", "user_email"], "left_anti").drop("governing_folder")
+        return shared.join(self.folder_readers(), ["governing_folder", "user_email"], "left_anti").drop(
+            "governing_folder"
+        )
 
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
-        by_folder = self.folder_readers().groupBy("governing_folder").agg(F.count_distinct("user_email").alias("grouped"))
+        by_folder = (
+            self.folder_readers().groupBy("governing_folder").agg(F.count_distinct("user_email").alias("grouped"))
+        )
         by_share = self.share_only_readers().groupBy("file_id").agg(F.count("*").alias("shared"))
         both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
         return both.select("file_id", (F.zeroifnull("grouped") + F.zeroifnull("shared")).alias("reader_count"))

@@ -80,7 +80,9 @@ def key_violations(records: DataFrame, models: Sequence[TableModel], parts: Sequ
         F.exists("key", lambda part: part.isNull()).alias("has_null"),
     )
     counted = keys.groupBy(keys.columns).agg(F.count("*").alias("row_count"))
-    return counted.where((F.col("row_count") > 1) | F.col("has_null")).select("table_name", *parts, "row_count", "has_null")
+    return counted.where((F.col("row_count") > 1) | F.col("has_null")).select(
+        "table_name", *parts, "row_count", "has_null"
+    )
 
 
 def domain_violations(records: DataFrame, models: Sequence[TableModel]) -> DataFrame:
@@ -133,5 +135,8 @@ def approx_extraction_delay(classified: DataFrame, extracted: DataFrame) -> Data
     return (
         finished.join(started, "file_id")
         .groupBy("doc_type")
-        .agg(F.count("*").alias("docs"), *(quantiles[index].alias(f"p{level}_seconds") for index, level in enumerate(levels)))
+        .agg(
+            F.count("*").alias("docs"),
+            *(quantiles[index].alias(f"p{level}_seconds") for index, level in enumerate(levels)),
+        )
     )

@@ -34,7 +34,9 @@ class Layout:
     @property
     def schema(self) -> str:
         """The table's schema. Every extracted value is text, dates and costs too."""
-        return ", ".join(f"{column} {'timestamp_ntz' if column == 'extract_ts' else 'string'}" for column in self.columns)
+        return ", ".join(
+            f"{column} {'timestamp_ntz' if column == 'extract_ts' else 'string'}" for column in self.columns
+        )
 
     def key_of(self, column: str) -> str:
         """The payload key that fills a column."""

@@ -6,7 +6,8 @@ WITH RECURSIVE walks(group_name, path) AS (
     FROM walks w JOIN site_groups s ON s.group_name = path[-1]
     WHERE member_kind = 'group' AND NOT list_contains(path, member_name)
 )
-SELECT w.group_name, member_name AS login_name, nullif(lower(email), '') AS user_email, (min(len(path)) - 1)::INT AS depth
+SELECT w.group_name, member_name AS login_name, nullif(lower(email), '') AS user_email,
+    (min(len(path)) - 1)::INT AS depth
 FROM walks w JOIN site_groups s ON s.group_name = path[-1] LEFT JOIN site_users u ON u.login_name = member_name
 WHERE member_kind = 'user' AND member_name IS NOT NULL
 GROUP BY ALL

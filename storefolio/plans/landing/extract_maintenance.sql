@@ -8,7 +8,8 @@ SELECT file_id, failed, pieces[1] AS wo_number, store_number, store_location,
     nullif(trim(substr(list_filter(pieces, lambda p: p ILIKE 'status:%')[1], 8), e' \t\r'), '') AS status
 FROM waiting_texts
 LEFT JOIN (
-    SELECT relative_path, list_transform(string_split(arg_min(line, line_number), '|'), lambda p: trim(p, e' \t\r')) AS pieces
+    SELECT relative_path,
+        list_transform(string_split(arg_min(line, line_number), '|'), lambda p: trim(p, e' \t\r')) AS pieces
     FROM text_lines
     WHERE starts_with(folded, 'wo-')
     GROUP BY relative_path

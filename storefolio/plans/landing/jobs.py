@@ -48,9 +48,13 @@ def run_task_cycle(
     chunks, registry, staged = source.read("docs_chunks"), source.read("file_hashes"), source.read("staged_files")
     with logged_run(target, [CLASSIFY_TASK, *EXTRACT_TASKS]) as log:
         with log.running(CLASSIFY_TASK):
-            classified = target.append(CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED)))
+            classified = target.append(
+                CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED))
+            )
         with log.running(*EXTRACT_TASKS):
-            extracted = target.append(EXTRACTED, reader.new_extractions(target.read(CLASSIFIED), staged, target.read(EXTRACTED)))
+            extracted = target.append(
+                EXTRACTED, reader.new_extractions(target.read(CLASSIFIED), staged, target.read(EXTRACTED))
+            )
     return _rows_per_type(
         classified_added=classified,
         extracted_added=extracted,
@@ -61,14 +65,18 @@ def run_task_cycle(
 
 
 def _rows_per_type(**counted: DataFrame) -> DataFrame:
-    stacked = reduce(DataFrame.union, (rows.select("doc_type", F.lit(name).alias("count")) for name, rows in counted.items()))
+    stacked = reduce(
+        DataFrame.union, (rows.select("doc_type", F.lit(name).alias("count")) for name, rows in counted.items())
+    )
     return stacked.groupBy("doc_type").agg(*(F.count_if(F.col("count") == name).alias(name) for name in counted))
 
 
 def unclassified_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the synced documents that wait for classification."""
     source = Tables(spark, input_dir)
-    return identity.unclassified_documents(source.read("docs_chunks"), source.read("file_hashes"), source.read(CLASSIFIED))
+    return identity.unclassified_documents(
+        source.read("docs_chunks"), source.read("file_hashes"), source.read(CLASSIFIED)
+    )
 
 
 def classify_new_documents(
@@ -122,7 +130,9 @@ def _extract_waiting(
 ) -> DataFrame:
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     target.start_from(source, EXTRACTED)
-    rows = reader.new_extractions(source.read(CLASSIFIED), source.read("staged_files"), target.read(EXTRACTED), layout.doc_type)
+    rows = reader.new_extractions(
+        source.read(CLASSIFIED), source.read("staged_files"), target.read(EXTRACTED), layout.doc_type
+    )
     return extracted_values(target.append(EXTRACTED, rows), layout)
 
 
@@ -135,7 +145,9 @@ def extraction_scores(spark: SparkSession, input_dir: str, reader: DocumentReade
 
 def extract_fields(spark: SparkSession, input_dir: str, form: Form = FOLLOW_UP_FORM) -> DataFrame:
     """Read the fields and sections of the caller's own schema from every staged file."""
-    return extract.extract_fields(Tables(spark, input_dir).read_spread("staged_files").select("relative_path", "text"), form)
+    return extract.extract_fields(
+        Tables(spark, input_dir).read_spread("staged_files").select("relative_path", "text"), form
+    )
 
 
 def apply_model(
@@ -146,7 +158,9 @@ def apply_model(
     output_type: str = "string",
 ) -> DataFrame:
     """Run a Python model over every staged text into the table ``model_outputs``, which also keeps each error."""
-    scored = inference.apply_model(Tables(spark, input_dir).read_spread("staged_files"), load_model, output_type, "text")
+    scored = inference.apply_model(
+        Tables(spark, input_dir).read_spread("staged_files"), load_model, output_type, "text"
+    )
     outputs = scored.select("relative_path", "model_output", "model_error")
     written = Tables.for_output(spark, output_dir).replace("model_outputs", outputs)
     return written.select("relative_path", "model_output", F.isnotnull("model_error").alias("failed"))

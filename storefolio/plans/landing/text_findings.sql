@@ -4,7 +4,8 @@ SELECT relative_path, form,
     (row_number() OVER (PARTITION BY relative_path, form ORDER BY start) - 1)::INT AS finding_index,
     nullif(regexp_extract(arg_min(line, line_number), '\[(.*)\]', 1), '') AS level,
     string_agg(line, ' ' ORDER BY line_number) FILTER (line_number > start AND NOT is_action) AS finding_description,
-    nullif(trim(substr(string_agg(line, ' ' ORDER BY line_number) FILTER (is_action), 12), e' \t\r'), '') AS corrective_action
+    nullif(trim(substr(string_agg(line, ' ' ORDER BY line_number) FILTER (is_action), 12), e' \t\r'),
+        '') AS corrective_action
 FROM (
     SELECT *, bool_or(form = 'INSPECTION' AND starts_with(folded, 'corrective:'))
         OVER (PARTITION BY relative_path, form, start ORDER BY line_number) AS is_action

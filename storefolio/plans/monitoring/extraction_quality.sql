@@ -6,7 +6,8 @@ SELECT doc_type, model_version, count(*) AS row_count, count(extract_error) AS e
     coalesce(sum(list_max(lengths) - list_min(lengths)), 0)::BIGINT AS lost_findings
 FROM (
     SELECT *, list_transform(
-        CASE doc_type WHEN 'INSPECTION' THEN ['Severity', 'Description', 'Corrective Action'] WHEN 'PLANOGRAM' THEN ['Status', 'Description'] END,
+        CASE doc_type WHEN 'INSPECTION' THEN ['Severity', 'Description', 'Corrective Action']
+            WHEN 'PLANOGRAM' THEN ['Status', 'Description'] END,
         lambda member: coalesce(json_array_length(payload, '$.findings."' || member || '"'), 0)
     ) AS lengths
     FROM payloads

@@ -15,7 +15,9 @@ from storefolio.sources.tables import Tables
 def question_to_metrics(spark: SparkSession, input_dir: str, questions: DataFrame | None = None) -> DataFrame:
     """Translate analytical questions into metric requests over the structured tables, and run them."""
     source = Tables(spark, input_dir)
-    return assistant.question_metrics(questions or source.read("questions"), structured_records(source.read_spread(EXTRACTED), LAYOUTS))
+    return assistant.question_metrics(
+        questions or source.read("questions"), structured_records(source.read_spread(EXTRACTED), LAYOUTS)
+    )
 
 
 def agent_answers(

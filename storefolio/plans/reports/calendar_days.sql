@@ -5,5 +5,8 @@ SELECT DISTINCT date_text, coalesce(
         || 'November|December) [0-9]{1,2}, [0-9]{4}'), '%B %d, %Y'),
     try_strptime(regexp_extract(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}'), '%Y-%m-%d')
 )::DATE AS day
-FROM (SELECT unnest(payload ->> ['$.inspection_date', '$.date_opened', '$.incident_date', '$.audit_date']) AS date_text FROM payloads)
+FROM (
+    SELECT unnest(payload ->> ['$.inspection_date', '$.date_opened', '$.incident_date', '$.audit_date']) AS date_text
+    FROM payloads
+)
 WHERE year(day) > 0

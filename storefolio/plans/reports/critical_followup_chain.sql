@@ -15,7 +15,13 @@ SELECT c.store_number, c.file_id, c.day AS inspection_day, o.file_id AS order_fi
     i.file_id AS incident_file_id, i.day AS incident_day,
     f.file_id AS followup_file_id, f.day AS followup_day, NOT f.is_critical AS followup_clear
 FROM inspections c
-LEFT JOIN LATERAL (FROM emergencies WHERE store_number = c.store_number AND day >= c.day ORDER BY day, file_id LIMIT 1) o ON true
-LEFT JOIN LATERAL (FROM incidents WHERE store_number = c.store_number AND day >= o.day ORDER BY day, file_id LIMIT 1) i ON true
-LEFT JOIN LATERAL (FROM inspections WHERE store_number = c.store_number AND day > c.day ORDER BY day, file_id LIMIT 1) f ON true
+LEFT JOIN LATERAL (
+    FROM emergencies WHERE store_number = c.store_number AND day >= c.day ORDER BY day, file_id LIMIT 1
+) o ON true
+LEFT JOIN LATERAL (
+    FROM incidents WHERE store_number = c.store_number AND day >= o.day ORDER BY day, file_id LIMIT 1
+) i ON true
+LEFT JOIN LATERAL (
+    FROM inspections WHERE store_number = c.store_number AND day > c.day ORDER BY day, file_id LIMIT 1
+) f ON true
 WHERE c.is_critical

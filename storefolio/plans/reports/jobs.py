@@ -37,7 +37,9 @@ def critical_stores_from_text(spark: SparkSession, input_dir: str) -> DataFrame:
     documents = DEFAULT_READER.classify(Tables(spark, input_dir).read_spread("staged_files"))
     inspections = extract_fields(documents.where(F.col("doc_type") == INSPECTION), INSPECTION_FORM)
     severities = inspections.select(store_number("store_number").alias("store_number"), "findings.Severity")
-    return reports.critical_findings_by_store(severities.select("store_number", F.explode("Severity").alias("severity")))
+    return reports.critical_findings_by_store(
+        severities.select("store_number", F.explode("Severity").alias("severity"))
+    )
 
 
 def critical_findings_by_store(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def planogram_compliance(spark: SparkSession, input_dir: str) -> DataFrame:
 def critical_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each store's critical and major findings with its open work orders."""
     findings, orders = _records(spark, input_dir, INSPECTIONS), _records(spark, input_dir, ORDERS)
-    return reports.findings_with_open_orders(findings, orders, reports.CRITICAL_SEVERITIES).withColumn("status", F.lit("OPEN"))
+    return reports.findings_with_open_orders(findings, orders, reports.CRITICAL_SEVERITIES).withColumn(
+        "status", F.lit("OPEN")
+    )
 
 
 def violations_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,22 +96,30 @@ def findings_by_store_date(spark: SparkSession, input_dir: str) -> DataFrame:
 def orders_by_priority(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the work orders by the text of their priority, descending."""
     orders = _records(spark, input_dir, ORDERS)
-    return orders.select("wo_number", "store_number", "category", "priority", "status").orderBy(F.desc_nulls_last("priority"))
+    return orders.select("wo_number", "store_number", "category", "priority", "status").orderBy(
+        F.desc_nulls_last("priority")
+    )
 
 
 def incidents_by_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the incidents by the text of their severity."""
     incidents = _records(spark, input_dir, INCIDENTS)
-    return incidents.select("store_number", "incident_type", "severity", "incident_date").orderBy(F.asc_nulls_last("severity"))
+    return incidents.select("store_number", "incident_type", "severity", "incident_date").orderBy(
+        F.asc_nulls_last("severity")
+    )
 
 
-def metric_query(spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest] = OVERVIEW_REQUESTS) -> DataFrame:
+def metric_query(
+    spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest] = OVERVIEW_REQUESTS
+) -> DataFrame:
     """Compute measures by dimensions, named directly or by synonym, with one row per request, group and measure."""
 
     def answer(number: int, request: MetricRequest) -> DataFrame:
         model = metrics.find_table(request.table, MODELS)
         result = metrics.metric_query(_records(spark, input_dir, model), model, request)
-        return metrics.one_row_per_measure(result, len(request.dimensions)).select(F.lit(number).alias("request_number"), "*")
+        return metrics.one_row_per_measure(result, len(request.dimensions)).select(
+            F.lit(number).alias("request_number"), "*"
+        )
 
     answers = (answer(number, request) for number, request in enumerate(requests, start=1))
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), answers)

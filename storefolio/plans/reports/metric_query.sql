@@ -1,6 +1,7 @@
 -- The four overview requests, with one row per group and measure.
 -- uses: inspection_findings, maintenance_orders, incident_reports, planogram_findings
-SELECT request_number, dimension_1, dimension_2, unnest(map_keys(measures)) AS measure_name, unnest(map_values(measures)) AS measure_value
+SELECT request_number, dimension_1, dimension_2, unnest(map_keys(measures)) AS measure_name,
+    unnest(map_values(measures)) AS measure_value
 FROM (
     SELECT 1, inspection_type, severity, MAP {'finding_count': count(*), 'inspection_count': count(DISTINCT file_id)}
     FROM inspection_findings GROUP BY ALL

@@ -1,7 +1,10 @@
 -- All seven measures of every store, each over its own table.
 -- uses: inspection_findings, maintenance_orders, incident_reports, planogram_findings
 SELECT store_number, coalesce(COLUMNS('_count$'), 0)
-FROM (SELECT store_number, count(*) AS finding_count, count(DISTINCT file_id) AS inspection_count FROM inspection_findings GROUP BY ALL)
+FROM (
+    SELECT store_number, count(*) AS finding_count, count(DISTINCT file_id) AS inspection_count
+    FROM inspection_findings GROUP BY ALL
+)
 FULL JOIN (
     SELECT store_number, count(*) AS order_count, count(*) FILTER (status = 'OPEN') AS open_order_count
     FROM maintenance_orders GROUP BY ALL

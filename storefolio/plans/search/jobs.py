@@ -106,7 +106,9 @@ def build_vector_index(spark: SparkSession, input_dir: str, output_dir: str | No
     return CellIndex.build(_chunk_vectors(spark, input_dir), tables).cells.select("cell", "size")
 
 
-def store_briefing(spark: SparkSession, input_dir: str, question: str = "refrigeration issues", passages: int = 3) -> DataFrame:
+def store_briefing(
+    spark: SparkSession, input_dir: str, question: str = "refrigeration issues", passages: int = 3
+) -> DataFrame:
     """Tell what is going on at every store: all its measures, and the passages that best match a question."""
     source = Tables(spark, input_dir)
     records = structured_records(source.read_spread(EXTRACTED), LAYOUTS)
@@ -125,7 +127,11 @@ def _findings_index(
     spark: SparkSession, input_dir: str, index_dir: str | None, spec: IndexSpec, only_for: DataFrame | None = None
 ) -> SearchIndex:
     tables = Tables.for_output(spark, index_dir).below(search.FINDINGS_INDEX_FOLDER)
-    return SearchIndex.load(spec, tables) if index_dir else SearchIndex.build(_corpus(spark, input_dir), spec, tables, only_for)
+    return (
+        SearchIndex.load(spec, tables)
+        if index_dir
+        else SearchIndex.build(_corpus(spark, input_dir), spec, tables, only_for)
+    )
 
 
 def _chunk_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

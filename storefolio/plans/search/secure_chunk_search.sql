@@ -8,7 +8,8 @@ WITH allowed AS (
     SELECT 'vector' AS method, request_id, chunk_id, score FROM chunk_cosines
     UNION ALL
     SELECT 'keyword', request_id, chunk_id, sum(weight)
-    FROM (SELECT request_id, unnest(list_distinct(words)) AS token FROM usable_requests) JOIN chunk_token_weights USING (token)
+    FROM (SELECT request_id, unnest(list_distinct(words)) AS token FROM usable_requests)
+    JOIN chunk_token_weights USING (token)
     GROUP BY ALL
 ), fused AS (
     SELECT request_id, chunk_id, sum(1 / (60 + place)) AS score

@@ -13,9 +13,11 @@ FROM (
         json_extract(parsed, '$.filter.*.*')[1] AS wanted,
         coalesce(
             json_type(parsed, '$.query') = 'VARCHAR'
-            AND json_type(parsed, '$.limit') IN ('BIGINT', 'UBIGINT') AND try_cast(parsed ->> '$.limit' AS INT) BETWEEN 1 AND 1000
+            AND json_type(parsed, '$.limit') IN ('BIGINT', 'UBIGINT')
+                AND try_cast(parsed ->> '$.limit' AS INT) BETWEEN 1 AND 1000
             AND json_array_length(parsed, '$.columns') > 0
-            AND list_bool_and(list_transform(parsed ->> '$.columns[*]', lambda c: coalesce(list_contains(offered, c), false)))
+            AND list_bool_and(list_transform(parsed ->> '$.columns[*]',
+                lambda c: coalesce(list_contains(offered, c), false)))
             AND (coalesce(json_type(parsed, '$.filter'), 'NULL') = 'NULL' OR (
                 json_keys(parsed, '$.filter') = [filter_operator] AND len(json_extract(parsed, '$.filter.*.*')) = 1
                 AND list_contains(attributes, attribute) AND json_type(wanted) = 'VARCHAR'

@@ -46,7 +46,9 @@ def _write_table(spark: SparkSession, input_dir: str, output_dir: str | None, la
 
 def preview_table(spark: SparkSession, input_dir: str, table: str = "maintenance_orders", rows: int = 10) -> DataFrame:
     """Show any few rows of a structured table, to check that it is filled."""
-    return reshape.structured_table(Tables(spark, input_dir).read(EXTRACTED), find_table(table, MODELS).layout).limit(rows)
+    return reshape.structured_table(
+        Tables(spark, input_dir).read(EXTRACTED), find_table(table, MODELS).layout
+    ).limit(rows)
 
 
 def search_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,11 +71,18 @@ def rebuild_derived(
     """
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     chunks, registry, staged = source.read("docs_chunks"), source.read("file_hashes"), source.read("staged_files")
-    LOG.info("Rebuilding from %d ingested documents", with_chunk_metadata(chunks).select(F.count_distinct("file_id")).first()[0])
-    classified = target.replace(CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.empty(CLASSIFIED)))
+    LOG.info(
+        "Rebuilding from %d ingested documents",
+        with_chunk_metadata(chunks).select(F.count_distinct("file_id")).first()[0],
+    )
+    classified = target.replace(
+        CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.empty(CLASSIFIED))
+    )
     extracted = target.replace(EXTRACTED, reader.new_extractions(classified, staged, target.empty(EXTRACTED)))
     index_tables = target.below(search.FINDINGS_INDEX_FOLDER)
     write_index = partial(SearchIndex.build, search.findings_corpus(extracted), search.FINDINGS_INDEX, index_tables)
-    write_tables = (partial(target.replace, layout.name, reshape.structured_table(extracted, layout)) for layout in tables.LAYOUTS)
+    write_tables = (
+        partial(target.replace, layout.name, reshape.structured_table(extracted, layout)) for layout in tables.LAYOUTS
+    )
     run_together(spark, [write_index, *write_tables])
     return tables.document_outcomes(classified, extracted, tables.stored_records(target)).drop("file_name")

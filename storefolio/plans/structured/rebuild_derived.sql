@@ -2,7 +2,8 @@
 -- uses: synced_documents, text_types, text_fields, text_sections, text_findings
 SELECT file_id, form AS doc_type,
     CASE WHEN form <> 'UNKNOWN'
-        THEN nullif(regexp_extract(fields[if(form = 'PLANOGRAM', 'store', 'location')], '#([0-9]+)', 1), '') END AS store_number,
+        THEN nullif(regexp_extract(fields[if(form = 'PLANOGRAM', 'store', 'location')], '#([0-9]+)', 1), '')
+            END AS store_number,
     if(form IN ('MAINTENANCE', 'INCIDENT'), 1, coalesce(findings, 0)) AS derived_rows,
     coalesce(CASE
         WHEN form = 'INSPECTION' THEN described
@@ -18,5 +19,6 @@ FROM (
 LEFT JOIN text_fields USING (relative_path)
 LEFT JOIN text_sections USING (relative_path, form)
 LEFT JOIN (
-    SELECT relative_path, form, count(*) AS findings, count(finding_description) AS described FROM text_findings GROUP BY ALL
+    SELECT relative_path, form, count(*) AS findings, count(finding_description) AS described
+    FROM text_findings GROUP BY ALL
 ) USING (relative_path, form)

@@ -28,7 +28,9 @@ FILLER_WORDS = (
 def with_mentions(questions: DataFrame) -> DataFrame:
     """Add the ``words`` of each ``question``, and the ``store_number`` that it names, if any."""
     store = empty_to_null(F.regexp_extract("question", STORE_MENTION, 1))
-    return questions.withColumns({"store_number": store, "words": singular_words(F.regexp_replace("question", STORE_MENTION, " "))})
+    return questions.withColumns(
+        {"store_number": store, "words": singular_words(F.regexp_replace("question", STORE_MENTION, " "))}
+    )
 
 
 def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> DataFrame:
@@ -38,7 +40,9 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
     those on one column are alternatives), and the ``topic`` words that a row's text must all hold.
     """
     asked = with_mentions(questions).select("question_id", "store_number", "words")
-    phrases = vocabulary(questions.sparkSession, models).withColumns({"word": F.col("phrase")[0], "length": F.size("phrase")})
+    phrases = vocabulary(questions.sparkSession, models).withColumns(
+        {"word": F.col("phrase")[0], "length": F.size("phrase")}
+    )
     match = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "role", "name", "values", "evidence")
     readings = (
         asked.select("*", F.posexplode("words").alias("start", "word"))
@@ -51,7 +55,9 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
         .where(F.col("evidence") > 0)
     )
     precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
-    best = readings.groupBy(asked.columns).agg(F.min_by(F.struct("table_name", "matches"), F.struct(-F.col("evidence"), precedence)).alias("best"))
+    best = readings.groupBy(asked.columns).agg(
+        F.min_by(F.struct("table_name", "matches"), F.struct(-F.col("evidence"), precedence)).alias("best")
+    )
     return best.select(*asked.columns, "best.*").select(
         "question_id",
         "table_name",
@@ -93,7 +99,9 @@ def _of_role(role: str) -> Column:
 def _measure(models: Sequence[TableModel]) -> Column:
     """The measure that is named, else the one that counts the last noun, else the table's first."""
     firsts = (F.when(F.col("table_name") == model.layout.name, model.measures[0].name) for model in models)
-    return F.coalesce(F.get(_of_role(MEASURE), 0)["name"], F.try_element_at(_of_role(TABLE), F.lit(-1))["name"], *firsts)
+    return F.coalesce(
+        F.get(_of_role(MEASURE), 0)["name"], F.try_element_at(_of_role(TABLE), F.lit(-1))["name"], *firsts
+    )
 
 
 def _dimensions() -> Column:
@@ -109,7 +117,7 @@ def _filters() -> Column:
 
 
 def _topic() -> Column:
-    """The words outside the vocabulary that follow a topic word, or stand right before a noun as in "theft incidents"."""
+    """The unknown words that follow a topic word, or stand right before a noun as in "theft incidents"."""
 
     def is_topic(word: Column, at: Column) -> Column:
         is_known = F.exists("matches", lambda match: _covers(match, at))

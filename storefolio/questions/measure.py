@@ -40,7 +40,9 @@ def measure_requests(requests: DataFrame, records: DataFrame, text: Column, mode
     words = F.array_distinct(singular_words(F.coalesce(text, F.lit(""))))
     tags = F.concat(F.array(F.lit(""), *(_tag(F.lit(name), F.col(name)) for name in listed)), words)
     values = F.create_map(*(part for name in grouped_by or listed for part in (F.lit(name), F.col(name))))
-    rows = records.select("*", table_name([model.layout for model in models]), tags.alias("tags"), values.alias("values"))
+    rows = records.select(
+        "*", table_name([model.layout for model in models]), tags.alias("tags"), values.alias("values")
+    )
 
     measures = {measure.name: measure for model in models for measure in model.measures}
     value = sum(measure.aggregate(F.col("measure_name") == name) for name, measure in measures.items())

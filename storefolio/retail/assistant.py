@@ -61,7 +61,9 @@ def answer_questions(questions: DataFrame, records: DataFrame, open_index: Index
     is_overview = question.rlike(ASKS_FOR_OVERVIEW)
     asked = checkpoint(with_mentions(questions).withColumn("is_overview", is_overview))
     specific = interpret_questions(asked.where(question.rlike(ASKS_FOR_FIGURES) & ~is_overview), MODELS)
-    requests = checkpoint(measure.with_request_key(specific.unionByName(_overview_requests(asked.where("is_overview")))))
+    requests = checkpoint(
+        measure.with_request_key(specific.unionByName(_overview_requests(asked.where("is_overview"))))
+    )
 
     measured = requests.select("question_id", F.lit(True).alias("uses_metrics")).distinct()
     routed = asked.join(measured, "question_id", "left").withColumn(
@@ -70,12 +72,16 @@ def answer_questions(questions: DataFrame, records: DataFrame, open_index: Index
     tools = [partial(_figures, requests, records), partial(_passages, routed.where("uses_search"), open_index)]
     figures, passages = run_together(questions.sparkSession, tools)
     statements = figures.unionByName(passages)
-    gathered = statements.groupBy("question_id").agg(F.sort_array(F.collect_list(F.struct("place", "text", "stores"))).alias("said"))
+    gathered = statements.groupBy("question_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "text", "stores"))).alias("said")
+    )
     cited = F.array_distinct(F.array_compact(F.concat(F.array("store_number"), F.flatten("said.stores"))))
     return routed.join(gathered, "question_id", "left").select(
         "question_id",
         "question",
-        F.concat_ws(", ", F.when(F.col("uses_metrics"), "metrics"), F.when(F.col("uses_search"), "search")).alias("tools"),
+        F.concat_ws(
+            ", ", F.when(F.col("uses_metrics"), "metrics"), F.when(F.col("uses_search"), "search")
+        ).alias("tools"),
         F.coalesce(F.array_join(cited, ","), "store_number", F.lit("")).alias("store_numbers"),
         F.coalesce(F.array_join("said.text", "\n"), F.lit("No document matches.")).alias("answer"),
     )
@@ -110,17 +116,27 @@ def _figures(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
     def figure(leader: Column) -> Column:
-        group = F.zip_with("dimensions", leader["dimension_values"], lambda name, value: F.concat_ws(" ", name, F.coalesce(value, F.lit("unknown"))))
+        group = F.zip_with(
+            "dimensions",
+            leader["dimension_values"],
+            lambda name, value: F.concat_ws(" ", name, F.coalesce(value, F.lit("unknown"))),
+        )
         return F.concat_ws(" for ", leader["measure_value"], F.when(F.size(group) > 0, F.array_join(group, ", ")))
 
     store_at = (F.array_position("dimensions", "store_number") - 1).cast("int")
-    subject = F.concat_ws(" where ", F.concat_ws(" in ", "measure_name", "table_name"), F.nullif(measure.condition_text(), F.lit("")))
+    subject = F.concat_ws(
+        " where ", F.concat_ws(" in ", "measure_name", "table_name"), F.nullif(measure.condition_text(), F.lit(""))
+    )
     figures = F.coalesce(F.array_join(F.transform("leaders", figure), "; "), F.lit("0"))
     return lookup(requests, leaders, "request_key").select(
         "question_id",
         F.lit(0).alias("place"),
-        F.concat(F.when(F.size("dimensions") > 0, "Highest ").otherwise(""), subject, F.lit(": "), figures).alias("text"),
-        F.coalesce(F.transform("leaders.dimension_values", lambda values: F.get(values, store_at)), F.array()).alias("stores"),
+        F.concat(
+            F.when(F.size("dimensions") > 0, "Highest ").otherwise(""), subject, F.lit(": "), figures
+        ).alias("text"),
+        F.coalesce(
+            F.transform("leaders.dimension_values", lambda values: F.get(values, store_at)), F.array()
+        ).alias("stores"),
     )
 
 
@@ -136,7 +152,9 @@ def _passages(asked: DataFrame, open_index: IndexOpener) -> DataFrame:
         library_of("store_number").alias("filter_value"),
     )
     index = open_index(requests)
-    hits = keyword_search(replace(index, spec=replace(index.spec, columns=("library_name", "full_name", "chunk"))), requests)
+    hits = keyword_search(
+        replace(index, spec=replace(index.spec, columns=("library_name", "full_name", "chunk"))), requests
+    )
     source = F.concat_ws(", ", F.concat(F.lit("Store "), store_of("library_name")), "full_name")
     return hits.select(
         F.col("request_id").alias("question_id"),

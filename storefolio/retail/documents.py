@@ -55,7 +55,9 @@ INSPECTION_FORM = Form(
         Labelled("inspection_date", "Date", **_date("The date of the visit")),
         LineWith("inspection_type", "inspection", description="The title that names the kind of inspection"),
         Labelled("inspector_name", "Inspector", description="The person who made the visit and wrote the report"),
-        Labelled("overall_result", "Result", description="The verdict: a score, or one of: PASS, CONDITIONAL PASS, FAIL"),
+        Labelled(
+            "overall_result", "Result", description="The verdict: a score, or one of: PASS, CONDITIONAL PASS, FAIL"
+        ),
         Blocks(
             "findings",
             head=r"Finding [0-9]+ -- \[{}\]",

@@ -48,11 +48,8 @@ def store_timeline(raw: DataFrame) -> DataFrame:
 def repeat_incidents(incidents: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """The incidents whose type also occurred at their store on the same day or up to ``window_days`` before."""
     day_key = ["store_number", "incident_type", "incident_day"]
-    events = (
-        incidents.select("store_number", "incident_type", "file_id", once(calendar_day("incident_date")).alias("incident_day"))
-        .dropna()
-        .distinct()
-    )
+    dated = incidents.withColumn("incident_day", once(calendar_day("incident_date")))
+    events = checkpoint(dated.select("store_number", "incident_type", "file_id", "incident_day").dropna().distinct())
     recent = Window.partitionBy("store_number", "incident_type").orderBy(F.unix_date("incident_day"))
     others = F.sum("count").over(recent.rangeBetween(-window_days, 0)) - 1
     days = events.groupBy(day_key).count().select(*day_key, others.alias("recent_count"))

@@ -32,7 +32,9 @@ class DocumentReader:
         """The extraction rows of classified documents that have their file attached."""
         return extract.extraction_rows(documents, self.forms, self.extractor)
 
-    def new_classifications(self, chunks: DataFrame, registry: DataFrame, staged: DataFrame, classified: DataFrame) -> DataFrame:
+    def new_classifications(
+        self, chunks: DataFrame, registry: DataFrame, staged: DataFrame, classified: DataFrame
+    ) -> DataFrame:
         """The classification rows of the chunked documents that ``classified`` lacks."""
         waiting = identity.unclassified_documents(chunks, registry, classified)
         return classify.classification_rows(self.classify(identity.attach_waiting_files(waiting, staged)))

@@ -98,11 +98,16 @@ PLANOGRAMS = TableModel(
     measures=(
         Measure("finding_count", ("number of findings",), shared_name="planogram_finding_count"),
         Measure(
-            "non_compliant_count", ("violations", "non-compliant findings"), where=("compliance_status", "NON-COMPLIANT")
+            "non_compliant_count", ("violations", "non-compliant findings"), where=(
+                "compliance_status", "NON-COMPLIANT"
+            )
         ),
     ),
     domains={"compliance_status": documents.SHELF_STATUSES},
-    nouns={**dict.fromkeys(("planogram", "shelf", "audit", "finding"), "finding_count"), "compliance": "non_compliant_count"},
+    nouns={
+        **dict.fromkeys(("planogram", "shelf", "audit", "finding"), "finding_count"),
+        "compliance": "non_compliant_count",
+    },
 )
 
 MODELS = (INSPECTIONS, ORDERS, INCIDENTS, PLANOGRAMS)

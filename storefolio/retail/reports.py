@@ -68,7 +68,9 @@ def findings_with_open_orders(findings: DataFrame, orders: DataFrame, severities
 
     Both sides are made distinct first, so every pair that is produced is a result row and is never shuffled.
     """
-    serious = findings.where(F.col("severity").isin(*severities)).select("store_number", "severity", "finding_description")
+    serious = findings.where(F.col("severity").isin(*severities)).select(
+        "store_number", "severity", "finding_description"
+    )
     waiting = orders.where(_is_open()).select("store_number", "wo_number", "category")
     return many_to_many_join(serious.distinct(), waiting.distinct(), "store_number")
 
@@ -81,7 +83,9 @@ def document_severities(records: DataFrame) -> DataFrame:
 
 def store_risk_summary(records: DataFrame) -> DataFrame:
     """Each store's documents and how many of them are severe, riskiest first."""
-    documents = document_severities(records).groupBy("store_number", "file_id").agg(F.bool_or("is_severe").alias("severe"))
+    documents = (
+        document_severities(records).groupBy("store_number", "file_id").agg(F.bool_or("is_severe").alias("severe"))
+    )
     return (
         documents.groupBy("store_number")
         .agg(F.count("*").alias("total_docs"), F.count_if("severe").alias("high_severity_docs"))
@@ -130,7 +134,11 @@ def store_compliance_comparison(findings: DataFrame) -> DataFrame:
         audits.select("store_number", percentage("overall_compliance").alias("score"))
         .dropna()
         .groupBy("store_number")
-        .agg(F.count("*").alias("audits"), F.avg("score").alias("mean_compliance"), F.min("score").alias("worst_compliance"))
+        .agg(
+            F.count("*").alias("audits"),
+            F.avg("score").alias("mean_compliance"),
+            F.min("score").alias("worst_compliance"),
+        )
         .withColumn("level", F.round("mean_compliance", 6))
     )
     ordered = with_position(stores, ["level", "store_number"])

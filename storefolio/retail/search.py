@@ -41,7 +41,9 @@ CHUNK_INDEX = IndexSpec(
     embedder=None,
 )
 
-FINDINGS_SERVICE = Service("findings", FINDINGS_INDEX.columns, "@eq", FINDINGS_INDEX.attributes, {"store_number": store_number})
+FINDINGS_SERVICE = Service(
+    "findings", FINDINGS_INDEX.columns, "@eq", FINDINGS_INDEX.attributes, {"store_number": store_number}
+)
 CHUNKS_SERVICE = Service("chunks", ("full_name", "chunk"), "@contains", ("user_emails",), {"user_emails": F.lower})
 SERVICES = (FINDINGS_SERVICE, CHUNKS_SERVICE)
 
@@ -102,7 +104,10 @@ class SecureChunkIndex:
 def store_briefing(records: DataFrame, chunks: DataFrame, question: str, passages: int) -> DataFrame:
     """Every store's measures beside the passages from its library that best match ``question``."""
     best = best_passages(chunks, question, "library_name", passages)
-    columns = (F.max(F.when(F.col("hit_rank") == rank, F.col("chunk"))).alias(f"passage_{rank}") for rank in range(1, passages + 1))
+    columns = (
+        F.max(F.when(F.col("hit_rank") == rank, F.col("chunk"))).alias(f"passage_{rank}")
+        for rank in range(1, passages + 1)
+    )
     side_by_side = best.groupBy("library_name").agg(*columns)
     measures = store_measures(records, MODELS)
     return measures.join(side_by_side, library_of("store_number") == F.col("library_name"), "left").drop("library_name")

@@ -99,6 +99,8 @@ def stored_records(tables: Tables) -> DataFrame:
 def document_outcomes(classified: DataFrame, extracted: DataFrame, records: DataFrame) -> DataFrame:
     """For each classified document, its extracted store and how many structured and searchable rows it led to."""
     stores = with_payload(extracted).select("file_id", payload_text("store_number").alias("store_number"))
-    counts = records.groupBy("file_id").agg(F.count("*").alias("derived_rows"), F.count(search_text()).alias("searchable_rows"))
+    counts = records.groupBy("file_id").agg(
+        F.count("*").alias("derived_rows"), F.count(search_text()).alias("searchable_rows")
+    )
     documents = classified.select("file_id", "file_name", "doc_type")
     return documents.join(stores, "file_id", "left").join(counts, "file_id", "left").fillna(0)

@@ -1,7 +1,8 @@
 """Text embedders.
 
 An embedder maps a text column to a vector column: dense as ``array<float>``, or counts as an ``array<int>`` in which
-each element adds 1 at its index. The default hashes tokens (Weinberger et al., 2009), so it matches words and not meanings.
+each element adds 1 at its index. The default hashes tokens (Weinberger et al., 2009), so it matches words and
+not meanings.
 """
 
 import hashlib
@@ -44,7 +45,7 @@ def model_embedder(load_model: ModelLoader) -> Embedder:
 
 
 def load_hashing_model(max_length: int) -> Callable[[str | None], str]:
-    """``hashed_counts`` as a Python model that, like a hosted one, refuses some input. It returns ``index:count`` pairs."""
+    """``hashed_counts`` as a Python model that returns ``index:count`` pairs and refuses unusable or long texts."""
     find_tokens = re.compile(r"[^\W_]+").findall
     index_of = lru_cache(maxsize=1 << 16)(_index_of)
 

@@ -56,7 +56,9 @@ class SearchIndex:
     statistics: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, spec: IndexSpec, tables: Tables, only_for: DataFrame | None = None) -> "SearchIndex":
+    def build(
+        cls, rows: DataFrame, spec: IndexSpec, tables: Tables, only_for: DataFrame | None = None
+    ) -> "SearchIndex":
         """Index the ``rows`` that have text, in place of an earlier index.
 
         An index that is ``only_for`` certain requests has postings for just the tokens of their ``query_text``. It
@@ -101,11 +103,15 @@ def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
     stored = list(dict.fromkeys((*spec.tie_breakers, *spec.columns, *spec.attributes, spec.text)))
     rows = rows.where(F.isnotnull(spec.text)).select(*stored, *({"embedding"} & set(rows.columns)))
     if spec.key:
-        entries = rows.dropDuplicates([spec.key]).withColumns({"copies": F.lit(1).cast("bigint"), "entry_id": F.col(spec.key)})
+        entries = rows.dropDuplicates([spec.key]).withColumns(
+            {"copies": F.lit(1).cast("bigint"), "entry_id": F.col(spec.key)}
+        )
     else:
         distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
         # The rows are distinct and totally ordered, so a task that is run again gives them the same ids.
-        entries = distinct.orderBy(*map(F.asc_nulls_last, rows.columns)).withColumn("entry_id", F.monotonically_increasing_id())
+        entries = distinct.orderBy(*map(F.asc_nulls_last, rows.columns)).withColumn(
+            "entry_id", F.monotonically_increasing_id()
+        )
     if spec.embedder:
         entries = entries.withColumn("embedding", spec.embedder(F.col(spec.text)))
     return entries.withColumn("segment", F.lit(segment))
@@ -139,4 +145,6 @@ def _statistics(postings: DataFrame) -> DataFrame:
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("entry_count").alias("entry_count"), F.sum("occurrences").alias("occurrences"))
+    return counts.groupBy(*keys).agg(
+        F.sum("entry_count").alias("entry_count"), F.sum("occurrences").alias("occurrences")
+    )

@@ -34,7 +34,9 @@ def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) ->
     """
     words = F.array_distinct(tokens("query_text"))
     totals = index.totals().select(F.struct("entry_count", "occurrences")).scalar()
-    terms = batch.rows.select("request_id", "depth", F.explode("scopes").alias("scope"), F.explode(words).alias("token"))
+    terms = batch.rows.select(
+        "request_id", "depth", F.explode("scopes").alias("scope"), F.explode(words).alias("token")
+    )
     weighted_terms = (
         index.vocabulary()
         .join(batch.hinted(terms), "token")

@@ -30,7 +30,7 @@ Centres = dict[int, np.ndarray]
 
 
 def exact_neighbours(vectors: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's ``max_hits`` nearest of ``vectors`` (``entry_id``, ``embedding``), in one scan without a shuffle."""
+    """Each request's ``max_hits`` nearest of ``vectors`` (``entry_id``, ``embedding``), in one scan."""
     anywhere = F.array(F.lit(0))
     return _neighbours(vectors.withColumn("scopes", anywhere), _batch(requests, anywhere))
 
@@ -74,13 +74,17 @@ class CellIndex:
 
 
 def _batch(requests: DataFrame, scopes: Column) -> RequestBatch:
-    return RequestBatch.of(requests.select("request_id", F.col("max_hits").alias("depth"), "embedding", scopes.alias("scopes")))
+    return RequestBatch.of(
+        requests.select("request_id", F.col("max_hits").alias("depth"), "embedding", scopes.alias("scopes"))
+    )
 
 
 def _neighbours(vectors: DataFrame, batch: RequestBatch) -> DataFrame:
     scores = vector_scores(vectors.withColumn("segment", F.lit(0)), batch)
     best = shortlist(scores, batch.max_depth, "request_id")
-    return best.groupBy("request_id", "hit_rank").agg(F.max("score").alias("score"), F.max("entry_id").alias("entry_id"))
+    return best.groupBy("request_id", "hit_rank").agg(
+        F.max("score").alias("score"), F.max("entry_id").alias("entry_id")
+    )
 
 
 def _train(vectors: DataFrame) -> Centres:

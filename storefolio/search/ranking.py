@@ -61,7 +61,9 @@ def hybrid_search(
 def search_responses(requests: DataFrame, hits: DataFrame, spec: IndexSpec) -> DataFrame:
     """One JSON ``response`` per request, whose ``results`` hold just the ``columns`` that it asked for."""
     values = F.create_map(*(part for name in spec.columns for part in (F.lit(name), F.col(name).cast("string"))))
-    packed = hits.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("hit_rank", values))).alias("hits"))
+    packed = hits.groupBy("request_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("hit_rank", values))).alias("hits")
+    )
     ranks = F.coalesce(F.sort_array(F.map_keys("hits")), F.array().cast("array<int>"))
 
     def result(rank: Column) -> Column:
@@ -80,7 +82,9 @@ def _embedded(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 
 def _batch(requests: DataFrame, depth: Column) -> RequestBatch:
-    scope = F.when(F.isnull("filter_attribute"), EVERYTHING).otherwise(scope_of(F.col("filter_attribute"), F.col("filter_value")))
+    scope = F.when(F.isnull("filter_attribute"), EVERYTHING).otherwise(
+        scope_of(F.col("filter_attribute"), F.col("filter_value"))
+    )
     return RequestBatch.of(requests.withColumns({"depth": depth, "scopes": F.array(scope)}))
 
 

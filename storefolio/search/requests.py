@@ -32,7 +32,8 @@ class Service:
 def parse_requests(requests: DataFrame, services: Sequence[Service]) -> DataFrame:
     """Each request's parts, or the ``rejection`` that says why it is unusable, in which case the parts are null."""
     offered = " ".join(
-        f"WHEN {sql_string(service.name)} THEN array({', '.join(map(sql_string, service.columns))})" for service in services
+        f"WHEN {sql_string(service.name)} THEN array({', '.join(map(sql_string, service.columns))})"
+        for service in services
     )
     filters = " ".join(_filter_branch(service, attribute) for service in services for attribute in service.attributes)
     parts = with_json(requests, "body", "body").selectExpr(

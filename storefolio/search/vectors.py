@@ -17,7 +17,13 @@ from storefolio.search.scores import score_levels
 
 SCORES_SCHEMA = "request_id bigint, depth int, segment int, entry_id bigint, score double"
 SCORES_ARROW_SCHEMA = pa.schema(
-    {"request_id": pa.int64(), "depth": pa.int32(), "segment": pa.int32(), "entry_id": pa.int64(), "score": pa.float64()}
+    {
+        "request_id": pa.int64(),
+        "depth": pa.int32(),
+        "segment": pa.int32(),
+        "entry_id": pa.int64(),
+        "score": pa.float64(),
+    }
 )
 
 # One product covers at most this many requests and entries, which bounds a task's memory.
@@ -85,7 +91,9 @@ def vector_scores(entries: DataFrame, batch: RequestBatch) -> DataFrame:
     def per_scope(rows: DataFrame) -> DataFrame:
         return rows.withColumn("scope", F.explode("scopes")).withColumn("scopes", F.array("scope"))
 
-    asked, held = tiles(per_scope(requests), per_scope(entries), "scope", REQUEST_BLOCK_ROWS, ENTRY_BLOCK_ROWS)
+    # Repeats of an entry would all hash into one tile.
+    distinct = entries.dropDuplicates(["segment", "entry_id"])
+    asked, held = tiles(per_scope(requests), per_scope(distinct), "scope", REQUEST_BLOCK_ROWS, ENTRY_BLOCK_ROWS)
     tile_pairs = asked.groupBy("scope", *TILE).cogroup(held.groupBy("scope", *TILE))
     return tile_pairs.applyInArrow(lambda left, right: _Probe(left).best_of(right), SCORES_SCHEMA)
 

@@ -12,8 +12,10 @@ HEAD_END = re.compile(rb"\bstream\r?\n|\bendobj\b")
 DIRECT_LENGTH = re.compile(rb"/Length\s+(\d+)\b(?!\s+\d+\s+R)")
 LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
 PAGE_TOKEN = re.compile(
-    rb"(?P<literal>\()|<<|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*|/[^\s()<>\[\]/%]*|\bID\s.*?\sEI\b|(?P<operator>[A-Za-z'\"*]+)",
-    re.DOTALL,
+    rb"""(?P<literal>\() | <(?P<hex>[0-9A-Fa-f\s]*)>
+    | << | %[^\r\n]* | /[^\s()<>\[\]/%]* | \bID\s.*?\sEI\b  # skipped: dictionaries, comments, names, inline images
+    | (?P<operator>[A-Za-z'"*]+)""",
+    re.DOTALL | re.VERBOSE,
 )
 STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
 ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)

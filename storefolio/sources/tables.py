@@ -39,7 +39,7 @@ class Tables:
         return Tables(self.spark, f"{self.folder}/{subfolder}")
 
     def require_apart_from(self, source: "Tables") -> None:
-        """Fail if this is the folder of ``source``, however it is spelled; for jobs that leave their input untouched."""
+        """Fail if this is the folder of ``source``, however it is spelled."""
         if Location(self.spark, self.folder).qualified() == Location(self.spark, source.folder).qualified():
             raise ValueError(f"The output folder must differ from the input folder {source.folder}")
 
@@ -79,7 +79,9 @@ class Tables:
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read a declared table as a stream of the files that are added to it, oldest first."""
         # A stream cannot start from a plain file, but it can from a pattern that matches only that file.
-        path = f"{self.folder}/{{{name}.parquet}}" if Location(self.spark, self.path(name)).is_file() else self.path(name)
+        path = (
+            f"{self.folder}/{{{name}.parquet}}" if Location(self.spark, self.path(name)).is_file() else self.path(name)
+        )
         return self.spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(files_per_batch)).parquet(path)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

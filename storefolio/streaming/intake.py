@@ -69,7 +69,9 @@ def live_add(
             spark,
             [
                 land_extractions,
-                lambda: append("docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks")))),
+                lambda: append(
+                    "docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks")))
+                ),
                 lambda: append("staged_files", changes.stage_rows(documents)),
                 lambda: append("file_hashes", documents.select("doc_id", "sha256")),
                 lambda: append("decode_failures", changes.failure_rows(documents)),
@@ -84,5 +86,7 @@ def live_add(
 def added_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """What became of each file that ``live_add`` took in."""
     target = Tables(spark, output_dir)
-    outcomes = document_outcomes(target.read_or_empty(CLASSIFIED), target.read_or_empty(EXTRACTED), stored_records(target))
+    outcomes = document_outcomes(
+        target.read_or_empty(CLASSIFIED), target.read_or_empty(EXTRACTED), stored_records(target)
+    )
     return outcomes.drop("searchable_rows")

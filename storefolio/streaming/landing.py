@@ -54,14 +54,18 @@ def incremental_extract(
 
     def process(classified: DataFrame, _: int) -> None:
         with logged_run(target, EXTRACT_TASKS) as log, log.running(*EXTRACT_TASKS):
-            target.append(EXTRACTED, reader.new_extractions(classified, source.read("staged_files"), target.read(EXTRACTED)))
+            target.append(
+                EXTRACTED, reader.new_extractions(classified, source.read("staged_files"), target.read(EXTRACTED))
+            )
 
     return [start_batches(arrivals or source.stream(CLASSIFIED), process, checkpoint_dir, interval)]
 
 
 def added_classifications(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The documents that were classified since the output's table began as a copy of the input's."""
-    return _added(spark, input_dir, output_dir, CLASSIFIED).select("file_id", "staged_file_path", "doc_type", "classify_label")
+    return _added(spark, input_dir, output_dir, CLASSIFIED).select(
+        "file_id", "staged_file_path", "doc_type", "classify_label"
+    )
 
 
 def added_extractions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def refresh_tables(
     """
     raw, target = arrivals or Tables(spark, input_dir).stream(EXTRACTED), Tables(spark, output_dir)
     return [
-        start_appending(structured_table(raw, layout), target.path(layout.name), f"{checkpoint_dir}/{layout.name}", interval)
+        start_appending(
+            structured_table(raw, layout), target.path(layout.name), f"{checkpoint_dir}/{layout.name}", interval
+        )
         for layout in LAYOUTS
     ]
 
@@ -59,7 +61,11 @@ def refresh_search_index(
     """Keep the findings index current by adding each batch of extraction rows as a segment."""
     tables = Tables(spark, output_dir).below(FINDINGS_INDEX_FOLDER)
     corpus = findings_corpus(arrivals or Tables(spark, input_dir).stream(EXTRACTED))
-    return [start_batches(corpus, lambda rows, batch_id: add_segment(rows, spec, tables, batch_id), checkpoint_dir, interval)]
+    return [
+        start_batches(
+            corpus, lambda rows, batch_id: add_segment(rows, spec, tables, batch_id), checkpoint_dir, interval
+        )
+    ]
 
 
 def stream_store_risk(
@@ -104,8 +110,12 @@ def refresh_permissions(
     """
     source, target = Tables(spark, input_dir), Tables(spark, output_dir)
     folders, shares = source.read("library_folders"), permissions.direct_shares(source.read("docs_perms"))
-    target.append("access_documents", permissions.governed_documents(source.read("docs_chunks"), folders), once_for="start")
-    access = Access(target.read("access_documents"), permissions.folder_grants(folders), target.empty("access_members"), shares)
+    target.append(
+        "access_documents", permissions.governed_documents(source.read("docs_chunks"), folders), once_for="start"
+    )
+    access = Access(
+        target.read("access_documents"), permissions.folder_grants(folders), target.empty("access_members"), shares
+    )
     target.append(CURRENT_READERS, access.readers().withColumn("version", F.lit(-1).cast("bigint")), once_for="start")
 
     def process(added: DataFrame, batch_id: int) -> None:

@@ -71,12 +71,15 @@ TEXTS = {
     "crlf": ("INSPECTION", "\r\n \t" + INSPECTION.upper().replace("\n", " \r\n\r\n\t") + "\r\n"),
     "gaps": (
         "INSPECTION",
-        "incident inspection\nlocation: #x #9 --  Far -- Away\nDate:\nDate: later\nFinding 1 -- []\nFinding 2 -- [Major] no\n"
-        "finding 3 -- [a] [b]\ncorrective:\nCorrective: twice\nFinding 4 -- [Major]\nCorrective:\nFinding 5 -- [critical]",
+        "incident inspection\nlocation: #x #9 --  Far -- Away\nDate:\nDate: later\nFinding 1 -- []\n"
+        "Finding 2 -- [Major] no\nfinding 3 -- [a] [b]\ncorrective:\nCorrective: twice\nFinding 4 -- [Major]\n"
+        "Corrective:\nFinding 5 -- [critical]",
     ),
     "breaks": ("INSPECTION", "Inspection Location: #1\nInspector: A\rB\u0085C \nFinding 1 -- [Major]\n🧊 x"),
     "bars": ("MAINTENANCE", "worK order\nwo-1|status:|STATUS: x||priority:\tlow: now\nWO-2 | Status: y\nCost"),
-    "twice": ("MAINTENANCE", "Work Order\nCost\n$1\nCost\n$2\nResolution\nproblem description\nCosts rose\nResolution: no"),
+    "twice": (
+        "MAINTENANCE", "Work Order\nCost\n$1\nCost\n$2\nResolution\nproblem description\nCosts rose\nResolution: no"
+    ),
     "money": ("INCIDENT", "Incident\nSeverity: A\tB C\n$ 5 $1,23 $4\nCorrective Actions\nRoot Cause\nRoot Cause\nx"),
     "bare": ("PLANOGRAM", "planogram\nLocation: Store #1 -- X\n1.[A]\n12. [B]\n3. [ C ]\n4. []"),
     "long": ("INSPECTION", "filler 😀 line\n" * 9000 + INSPECTION + "\nFinding 3 -- [Major]\nagain" * 400),
@@ -84,7 +87,9 @@ TEXTS = {
     "empty": ("INCIDENT", ""),
     "null": ("PLANOGRAM", None),
     "notice": ("UNKNOWN", "STAFF NOTICE\nDate: today"),
-    **{f"size{size}": ("UNKNOWN", "é😀\r" * (size // 3) + "x" * (size % 3)) for size in (1, 200, 1000, 1001, 1800, 1801)},
+    **{
+        f"size{size}": ("UNKNOWN", "é😀\r" * (size // 3) + "x" * (size % 3)) for size in (1, 200, 1000, 1001, 1800, 1801)
+    },
 }
 
 
@@ -103,12 +108,20 @@ def order(store, day, priority="EMERGENCY", status="OPEN", cost="TBD", **more):
 
 
 def incident(store, day, kind="Slip", **more):
-    return {"store_number": store, "incident_date": day, "incident_type": kind, "severity": "HIGH", "description": "Fell"} | more
+    return {
+        "store_number": store, "incident_date": day, "incident_type": kind, "severity": "HIGH", "description": "Fell"
+    } | more
 
 
 def audit(store, score, *statuses):
     findings = {"Status": list(statuses), "Description": ["Empty run"] * len(statuses)}
-    return {"store_number": store, "audit_date": "2025-03-05", "department": "Tea", "overall_compliance": score, "findings": findings}
+    return {
+        "store_number": store,
+        "audit_date": "2025-03-05",
+        "department": "Tea",
+        "overall_compliance": score,
+        "findings": findings,
+    }
 
 
 EXTRACTIONS = [
@@ -117,10 +130,14 @@ EXTRACTIONS = [
     extracted("i2", "INSPECTION", inspection(7, "March 09, 2025", "critical", "Violation")),
     extracted("i3", "INSPECTION", inspection("7", "March 9, 20251", "Critical", "Major", Description=["?!"])),
     extracted("i4", "INSPECTION", inspection("7", "February 30, 2025", "Critical")),
-    extracted("i5", "INSPECTION", inspection("7", "march 5, 2025", "Major", Description='["text"]', Extra=[1, {"a": []}])),
+    extracted(
+        "i5", "INSPECTION", inspection("7", "march 5, 2025", "Major", Description='["text"]', Extra=[1, {"a": []}])
+    ),
     extracted("i6", "INSPECTION", inspection(None, " 2025-03-05", "Major")),
     extracted("i7", "INSPECTION", inspection("9", "2025-13-01")),
-    extracted("i8", "INSPECTION", {"store_number": "7", "inspection_date": "2024-02-29", "findings": [{"Severity": "x"}]}),
+    extracted(
+        "i8", "INSPECTION", {"store_number": "7", "inspection_date": "2024-02-29", "findings": [{"Severity": "x"}]}
+    ),
     extracted("m1", "MAINTENANCE", order("#7", "March 5, 2025", cost="$1,250.005 of which $3")),
     extracted("m1", "MAINTENANCE", order("#7", "March 5, 2025", cost="$1,250.005 of which $3")),
     extracted("m0", "MAINTENANCE", order("7", "2025-03-05", cost="$999,999,999,999.995", category=None)),
@@ -133,7 +150,9 @@ EXTRACTIONS = [
     extracted("m8", "MAINTENANCE", '{"store_number": "7"}]'),
     extracted("m9", "MAINTENANCE", "{'store_number': '7'}"),
     *(extracted("m10", "MAINTENANCE", text) for text in ("null", "[]", '"7"', "", "{}", '{"STORE_NUMBER": "7"}')),
-    extracted("n1", "INCIDENT", incident("7", "March 4, 2025, 25:00 PM", corrective_actions=["a", "🧊"], estimated_cost="$5")),
+    extracted(
+        "n1", "INCIDENT", incident("7", "March 4, 2025, 25:00 PM", corrective_actions=["a", "🧊"], estimated_cost="$5")
+    ),
     extracted("n2", "INCIDENT", incident("7", "April 3, 2025", root_cause=True)),
     extracted("n3", "INCIDENT", incident("7", "April 3, 2025", severity="high")),
     extracted("n4", "INCIDENT", incident("7", "April 4, 2025")),
@@ -142,7 +161,10 @@ EXTRACTIONS = [
     extracted("p1", "PLANOGRAM", audit("7", "87%", "NON-COMPLIANT", "NON-COMPLIANT", None)),
     extracted("p2", "PLANOGRAM", audit("8", 87, "COMPLIANT")),
     extracted("p3", "PLANOGRAM", audit("9", " 99.5% ", "non-compliant")),
-    *(extracted("p4", "PLANOGRAM", audit("9", score, "OBSERVATION")) for score in ("100.1%", "87 %", "5%\n", ".5", "100")),
+    *(
+        extracted("p4", "PLANOGRAM", audit("9", score, "OBSERVATION"))
+        for score in ("100.1%", "87 %", "5%\n", ".5", "100")
+    ),
     extracted("o1", "Inspection", inspection("7", "2025-01-01", "Critical")),
     extracted("", "UNKNOWN", None),
 ]
@@ -172,7 +194,10 @@ CHANGES = [
 ]
 
 CHUNKS = [
-    *(chunk(number, f"u{name}.", "store-7/a.pdf", f"refrigeration {name}") for number, name in enumerate(TEXTS, start=100)),
+    *(
+        chunk(number, f"u{name}.", "store-7/a.pdf", f"refrigeration {name}")
+        for number, name in enumerate(TEXTS, start=100)
+    ),
     *[chunk(1, "A1", "store-7/Inspections/a.pdf", "Refrigeration issues, issues", [1, 0])] * 2,
     chunk(2, "A1", "store-7/Inspections/Sealed/b.pdf", "issues", [2, 0]),
     chunk(3, "A1", None, "", [-1, 0]),
@@ -190,7 +215,9 @@ CHUNKS = [
 
 REQUESTS = [
     request(1, "findings", "LEAK leak café", 4),
-    request(2, "findings", "leak", 1000, {"@eq": {"store_number": "#7"}}, columns=["file_name", "severity", "file_name"]),
+    request(
+        2, "findings", "leak", 1000, {"@eq": {"store_number": "#7"}}, columns=["file_name", "severity", "file_name"]
+    ),
     request(3, "findings", "empty door", 2, {"@eq": {"severity": "Critical"}}),
     request(4, "findings", "?!"),
     request(5, "findings", "door", where={"@eq": {"store_number": " 8"}}, columns=["file_name", "severity"]),
@@ -200,7 +227,10 @@ REQUESTS = [
     request(12, "chunks", "leak", 3, None, [1, 1, 0]),
     request(13, "chunks", "pipe", 3, {"@contains": {"user_emails": "cy@stores.example"}}, [0, 0]),
     request(14, "chunks", "leak", 3, {"@contains": {"user_emails": ""}}, [1]),
-    *(request(20 + number, "findings", "leak", limit) for number, limit in enumerate([0, 1001, "5", 5.0, True, None, 2**40])),
+    *(
+        request(20 + number, "findings", "leak", limit)
+        for number, limit in enumerate([0, 1001, "5", 5.0, True, None, 2**40])
+    ),
     request(30, "findings", 7),
     request(31, "Findings", "leak"),
     request(32, "findings", "leak", columns=["search_text", None]),
@@ -279,6 +309,8 @@ TABLES = {
         ("", "ada@stores.example"),
     ],
     "task_history": [
-        (run, "TASK_CLASSIFY_DOCS", START + timedelta(minutes=run // 2), None, "SCHEDULED", None, None) for run in range(8)
+        (
+            run, "TASK_CLASSIFY_DOCS", START + timedelta(minutes=run // 2), None, "SCHEDULED", None, None
+        ) for run in range(8)
     ],
 }

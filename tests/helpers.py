@@ -54,7 +54,9 @@ def write_tables(folder, **tables):
 
 
 def change(change_id, file_id, path, content, minute=None, deleted=False):
-    return change_id, file_id, path, START + timedelta(minutes=change_id if minute is None else minute), deleted, content
+    return change_id, file_id, path, START + timedelta(
+        minutes=change_id if minute is None else minute
+    ), deleted, content
 
 
 def staged(path, text):
@@ -77,7 +79,9 @@ def extracted(file_id, doc_type, payload, error=None, name="a.pdf", path=None):
 
 def request(request_id, service, query, limit=5, where=None, embedding=None, columns=None):
     columns = columns or ["chunk" if service == "chunks" else "search_text"]
-    return request_id, service, json.dumps({"query": query, "columns": columns, "limit": limit, "filter": where}), embedding
+    return request_id, service, json.dumps(
+        {"query": query, "columns": columns, "limit": limit, "filter": where}
+    ), embedding
 
 
 def pdf_from_streams(*streams, compress=False):
@@ -95,14 +99,18 @@ def pdf_from_streams(*streams, compress=False):
 
 def pdf(text, compress=False):
     escaped = text.encode("cp1252").replace(b"\\", b"\\\\").replace(b"(", b"\\(").replace(b")", b"\\)")
-    return pdf_from_streams(b"\n".join(b"BT /F1 10 Tf (%b) Tj ET" % line for line in escaped.split(b"\n")), compress=compress)
+    return pdf_from_streams(
+        b"\n".join(b"BT /F1 10 Tf (%b) Tj ET" % line for line in escaped.split(b"\n")), compress=compress
+    )
 
 
 def xlsx(rows_xml, shared=()):
     """A workbook whose first sheet holds the given rows and is not the first file in the archive."""
     parts = {
-        "xl/workbook.xml": '<workbook xmlns="main" xmlns:r="links"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<all><one Id="a" Target="worksheets/sheet1.xml"/><one Id="b" Target="worksheets/sheet2.xml"/></all>',
+        "xl/workbook.xml": '<workbook xmlns:r="links"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": (
+            '<all><one Id="a" Target="worksheets/sheet1.xml"/><one Id="b" Target="worksheets/sheet2.xml"/></all>'
+        ),
         "xl/worksheets/sheet1.xml": "<worksheet><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="main"><sheetData>{rows_xml}</sheetData></worksheet>',
         "xl/sharedStrings.xml": "<sst>" + "".join(f"<si><t>{escape(text)}</t></si>" for text in shared) + "</sst>",

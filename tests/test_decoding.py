@@ -63,12 +63,16 @@ def test_each_bad_file_fails_alone_and_keeps_its_reason(spark, tmp_path):
     assert {row.file_id: (row.text, row.failed) for row in result.collect()} == {
         name: ("fine", False) if name == "good.PDF" else (None, True) for name in contents
     }
-    reasons = dict(Tables(spark, str(tmp_path / "out")).read("document_text").select("file_id", "decode_error").collect())
+    reasons = dict(
+        Tables(spark, str(tmp_path / "out")).read("document_text").select("file_id", "decode_error").collect()
+    )
     assert "cut short" in reasons["cut.pdf"] and "no text" in reasons["scan.pdf"] and "not a PDF" in reasons["page.pdf"]
 
 
 def test_a_decoder_can_be_replaced(spark, tmp_path):
-    folder = write_tables(tmp_path, library_changes=[change(1, "a", "a.xlsx", b"plain"), change(2, "b", "b.pdf", pdf("x"))])
+    folder = write_tables(
+        tmp_path, library_changes=[change(1, "a", "a.xlsx", b"plain"), change(2, "b", "b.pdf", pdf("x"))]
+    )
     result = document_text(spark, folder, decoders={"xlsx": bytes.decode})
     assert dict(result.select("file_id", "text").collect()) == {"a": "plain", "b": "x"}
 

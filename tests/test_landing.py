@@ -44,13 +44,20 @@ def test_a_cycle_heals_after_each_failure_and_logs_it(spark, input_dir, output):
         with pytest.raises(RuntimeError):
             jobs.run_task_cycle(spark, input_dir, output.folder, reader)
     assert bag(jobs.run_task_cycle(spark, input_dir, output.folder).collect()) == bag(
-        [("INSPECTION", 0, 1, 0, 1, 1), ("MAINTENANCE", 0, 1, 0, 1, 1), ("INCIDENT", 0, 2, 1, 2, 2), ("UNKNOWN", 0, 0, 0, 1, 0)]
+        [
+            ("INSPECTION", 0, 1, 0, 1, 1),
+            ("MAINTENANCE", 0, 1, 0, 1, 1),
+            ("INCIDENT", 0, 2, 1, 2, 2),
+            ("UNKNOWN", 0, 0, 0, 1, 0),
+        ]
     )
 
     history = sorted(output.read("task_history").collect())
     assert [row.run_id for row in history] == list(range(1, 16))
     assert [row.task_name for row in history] == [CLASSIFY_TASK, *EXTRACT_TASKS] * 3
-    assert [row.state for row in history] == ["FAILED", *["SKIPPED"] * 4, "SUCCEEDED", *["FAILED"] * 4, *["SUCCEEDED"] * 5]
+    assert [row.state for row in history] == [
+        "FAILED", *["SKIPPED"] * 4, "SUCCEEDED", *["FAILED"] * 4, *["SUCCEEDED"] * 5
+    ]
     assert (history[0].error_code, history[0].error_message) == ("RuntimeError", "the model is down")
 
 
@@ -107,7 +114,9 @@ def test_scores_tell_exactly_which_values_were_found(spark, awkward_dir):
             file_id = values.pop("file_id")
             if "finding_index" in values:
                 parts = ("severity", "compliance_status", "finding_description", "corrective_action")
-                values = {name.replace("finding_index", "findings"): values[name] for name in values if name not in parts}
+                values = {
+                    name.replace("finding_index", "findings"): values[name] for name in values if name not in parts
+                }
             if not values.pop("failed"):
                 expected |= {(file_id, name): value is not None for name, value in values.items()}
 
@@ -129,6 +138,8 @@ def test_a_rebuild_replaces_whatever_was_there(spark, input_dir, awkward_dir, ou
     with caplog.at_level(logging.INFO, "storefolio"):
         result = rebuild_derived(spark, input_dir, output.folder)
     assert "3 ingested documents" in caplog.text
-    assert sorted(result.collect()) == [("a", "INSPECTION", "7", 2, 2), ("b", "MAINTENANCE", "7", 1, 1), ("c", "UNKNOWN", None, 0, 0)]
+    assert sorted(result.collect()) == [
+        ("a", "INSPECTION", "7", 2, 2), ("b", "MAINTENANCE", "7", 1, 1), ("c", "UNKNOWN", None, 0, 0)
+    ]
     assert output.read("incident_reports").isEmpty()
     assert output.below("findings_index").read("entries").count() == 3

@@ -38,7 +38,12 @@ def test_learned_rules_reproduce_held_out_work_orders(spark, sample_dir, tmp_pat
     assert bag(row[:2] for row in rows) == bag(row[:2] for row in labelled)
 
     labels = {path: json.loads(label) for path, split, label in labelled if split == "test"}
-    known = [(row[key], labels[row.relative_path].get(key)) for row in rows if row.data_split == "test" for key in row.asDict()]
+    known = [
+        (row[key], labels[row.relative_path].get(key))
+        for row in rows
+        if row.data_split == "test"
+        for key in row.asDict()
+    ]
     assert np.mean([predicted == str(value) for predicted, value in known if value is not None]) >= 0.8
     assert Tables(spark, str(tmp_path)).read("field_accuracy").count() == 12
 
@@ -70,12 +75,18 @@ def test_words_that_keep_the_same_company_become_neighbours(spark, tmp_path):
     ]
     chance = random.Random(5)
     # The two names of a topic never occur in one text.
-    texts = [" ".join([chance.choice(names), *chance.sample(company, 3)]) for names, company in topics for _ in range(60)]
+    texts = [
+        " ".join([chance.choice(names), *chance.sample(company, 3)]) for names, company in topics for _ in range(60)
+    ]
     tables = Tables(spark, str(tmp_path))
-    save_concepts(fit_concepts(spark.createDataFrame([*texts, None, "12"], "string").toDF("text"), dimensions=3), tables)
+    save_concepts(
+        fit_concepts(spark.createDataFrame([*texts, None, "12"], "string").toDF("text"), dimensions=3), tables
+    )
 
     probes = spark.createDataFrame([*(name for names, _ in topics for name in names), "unheard", None], "string")
-    *known, unheard, missing = np.array([row[0] for row in probes.select(load_concepts(tables).embed(F.col("value"))).collect()])
+    *known, unheard, missing = np.array(
+        [row[0] for row in probes.select(load_concepts(tables).embed(F.col("value"))).collect()]
+    )
     units = known / np.linalg.norm(known, axis=1, keepdims=True)
     assert np.allclose(units @ units.T, np.kron(np.eye(3), np.ones((2, 2))), atol=0.05)
     assert not unheard.any() and not missing.any()
@@ -83,7 +94,9 @@ def test_words_that_keep_the_same_company_become_neighbours(spark, tmp_path):
 
 def test_free_form_values_agree_with_earlier_extractions(spark, sample_dir):
     labels = {path: json.loads(label) for path, _, label in run_sql(sample_dir, "work_order_labels")[1] if label}
-    found = {(row.relative_path, row.field_name): row.value for row in jobs.extract_free_form(spark, sample_dir).collect()}
+    found = {
+        (row.relative_path, row.field_name): row.value for row in jobs.extract_free_form(spark, sample_dir).collect()
+    }
     letters = {path for path, _ in found} & labels.keys()
     stated = [(found.get((path, key)), value) for path in letters for key, value in labels[path].items() if value]
     assert len(stated) >= 10
@@ -93,8 +106,8 @@ def test_free_form_values_agree_with_earlier_extractions(spark, sample_dir):
 def test_a_letter_is_split_into_findings(spark, tmp_path):
     # The letter and its writer are made up for the test.
     letter = (
-        "From Ada Birch\nDear team,\nI saw store 12 in Elmford, ZB on 2025-03-05 and my verdict is a conditional\npass. "
-        "Freezer held 44°F overnight. (critical) Stock thrown out.\nDusty shelf. (minor)"
+        "From Ada Birch\nDear team,\nI saw store 12 in Elmford, ZB on 2025-03-05 and my verdict is a conditional\n"
+        "pass. Freezer held 44°F overnight. (critical) Stock thrown out.\nDusty shelf. (minor)"
     )
     folder = write_tables(
         tmp_path,

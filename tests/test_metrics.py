@@ -35,7 +35,9 @@ def test_requests_may_differ_in_their_dimensions(spark, awkward_dir):
         MetricRequest("incident_reports", ["total incidents", "incident_count"], where={"store": "#7"}),
         MetricRequest("maintenance_orders", ["backlog"], ["trade"], where={"urgency": "low"}),
     ]
-    result = metric_query(spark, awkward_dir, requests).select("request_number", "dimension_1", "measure_name", "measure_value")
+    result = metric_query(spark, awkward_dir, requests).select(
+        "request_number", "dimension_1", "measure_name", "measure_value"
+    )
     assert sorted(result.collect()) == [(1, None, "incident_count", 5), (2, "Gas", "open_order_count", 1)]
 
 
@@ -49,7 +51,9 @@ def test_a_preview_shows_rows_of_its_table(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_small_document_counts_are_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert bag(monitoring.approx_document_counts(spark, folder).collect()) == bag(run_sql(folder, "exact_document_counts")[1])
+    assert bag(monitoring.approx_document_counts(spark, folder).collect()) == bag(
+        run_sql(folder, "exact_document_counts")[1]
+    )
 
 
 def test_large_document_counts_are_close_and_ignore_order_and_repeats(spark):
@@ -57,7 +61,9 @@ def test_large_document_counts_are_close_and_ignore_order_and_repeats(spark):
         "to_json(struct(id)) AS metadata", "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(id % 2) AS ingested_at"
     )
     once, twice = (
-        dict(approx_document_counts(rows).drop("chunk_rows").collect()) for rows in (chunks, chunks.union(chunks).repartition(7))
+        dict(approx_document_counts(rows).drop("chunk_rows").collect()) for rows in (
+            chunks, chunks.union(chunks).repartition(7)
+        )
     )
     assert once == twice
     assert sorted(once.values()) == pytest.approx([60_000, 60_000, 120_000], rel=0.05)

@@ -26,7 +26,9 @@ def test_prefix_join_equals_comparing_every_pair(spark):
         "prefix",
         "value",
     )
-    assert bag(joined.collect()) == bag((start, value) for start in prefixes for value in values if value.startswith(start))
+    assert bag(joined.collect()) == bag(
+        (start, value) for start in prefixes for value in values if value.startswith(start)
+    )
 
 
 def test_a_hot_key_is_cut_into_small_tiles_and_loses_no_pair(spark):
@@ -71,7 +73,9 @@ def test_positions_follow_the_order_across_partitions(spark, configure):
 @pytest.mark.parametrize(("size", "overlap"), [(1, 0), (5, 0), (5, 2), (5, 4)])
 def test_chunks_give_back_their_text(spark, size, overlap):
     texts = "a😀\n é\r" * 4
-    documents = spark.createDataFrame([(length, texts[:length]) for length in range(len(texts))], "length int, text string")
+    documents = spark.createDataFrame(
+        [(length, texts[:length]) for length in range(len(texts))], "length int, text string"
+    )
     rebuilt = {}
     for row in sorted(chunk_text(documents, size, overlap).collect()):
         assert row.chunk == texts[: row.length][row.start_offset : row.start_offset + size]

@@ -30,7 +30,9 @@ def test_prefix_range_and_next_event_joins_are_equi_joins(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["critical_findings_by_store", "store_risk_summary", "key_violations", "search_corpus"])
+@pytest.mark.parametrize(
+    "name", ["critical_findings_by_store", "store_risk_summary", "key_violations", "search_corpus"]
+)
 def test_payloads_are_read_and_parsed_once(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == plan.count("parseJson") == 1

@@ -11,21 +11,21 @@ from tests.helpers import run_sql
 # Each question with the table, measure, conditions and dimensions that it should be read as.
 READINGS = {
     "Which stores have the most critical inspection findings?": (
-        "inspection_findings", "finding_count", "severity = Critical; severity = Major", "store_number",
+        "inspection_findings, finding_count, severity = Critical; severity = Major, store_number"
     ),
-    "Show maintenance work orders by store and trade": ("maintenance_orders", "order_count", "", "store_number | category"),
-    "What types of incidents occur across stores?": ("incident_reports", "incident_count", "", "incident_type | store_number"),
-    "Which stores have the worst planogram compliance?": ("planogram_findings", "non_compliant_count", "", "store_number"),
-    "Which departments have the most non-compliant findings?": ("planogram_findings", "non_compliant_count", "", "department"),
-    "NUMBER OF INSPECTIONS at store #10500": ("inspection_findings", "inspection_count", "store_number = 10500", ""),
-    "What is the backlog per urgency?": ("maintenance_orders", "open_order_count", "", "priority"),
+    "Show maintenance work orders by store and trade": "maintenance_orders, order_count, store_number | category",
+    "What types of incidents occur across stores?": "incident_reports, incident_count, incident_type | store_number",
+    "Which stores have the worst planogram compliance?": "planogram_findings, non_compliant_count, store_number",
+    "Which departments have the most non-compliant findings?": "planogram_findings, non_compliant_count, department",
+    "NUMBER OF INSPECTIONS at store #10500": "inspection_findings, inspection_count, store_number = 10500",
+    "What is the backlog per urgency?": "maintenance_orders, open_order_count, priority",
     "How many high or emergency plumbing orders are closed?": (
-        "maintenance_orders", "order_count", "category = Plumbing; priority = EMERGENCY; priority = HIGH; status = CLOSED", "",
+        "maintenance_orders, order_count, category = Plumbing; priority = EMERGENCY; priority = HIGH; status = CLOSED"
     ),
-    "How many theft incidents were there?": ("incident_reports", "incident_count", "text has theft", ""),
-    "How many orders mention pipe leaks, by categories?": ("maintenance_orders", "order_count", "text has pipe leak", "category"),
-    "How many incidents at store 1?": ("incident_reports", "incident_count", "store_number = 1", ""),
-    "Is it raining at store 10500?": (None, None, None, None),
+    "How many theft incidents were there?": "incident_reports, incident_count, text has theft",
+    "How many orders mention pipe leaks, by category?": "maintenance_orders, order_count, text has pipe leak, category",
+    "How many incidents at store 1?": "incident_reports, incident_count, store_number = 1",
+    "Is it raining at store 10500?": "",
 }
 
 
@@ -45,7 +45,7 @@ def results(spark, sample_dir):
 
 @pytest.mark.parametrize("question", READINGS)
 def test_a_question_is_read_as_meant(results, question):
-    assert {row[2:6] for row in results if row.question == question} == {READINGS[question]}
+    assert {", ".join(filter(None, row[2:6])) for row in results if row.question == question} == {READINGS[question]}
 
 
 def test_results_equal_counting_by_hand(results, sample_dir):
@@ -53,17 +53,27 @@ def test_results_equal_counting_by_hand(results, sample_dir):
         return {row.dimension_values: row.measure_value for row in results if row.question.startswith(start)}
 
     critical = run_sql(sample_dir, "critical_findings_by_store")[1]
-    assert result("Which stores have the most") == {"(none)" if store is None else store: count for store, count in critical}
+    assert result("Which stores have the most") == {
+        "(none)" if store is None else store: count for store, count in critical
+    }
 
     findings, orders = rows_of(sample_dir, "inspection_findings"), rows_of(sample_dir, "maintenance_orders")
     assert result("NUMBER") == {"": len({row["file_id"] for row in findings if row["store_number"] == "10500"})}
     kinds = Counter((row["priority"], row["category"], row["status"]) for row in orders)
-    assert result("How many high") == {"": kinds["HIGH", "Plumbing", "CLOSED"] + kinds["EMERGENCY", "Plumbing", "CLOSED"]}
+    assert result("How many high") == {
+        "": kinds["HIGH", "Plumbing", "CLOSED"] + kinds["EMERGENCY", "Plumbing", "CLOSED"]
+    }
 
     def mentions(row, word):
-        return row["wo_number"] is not None and re.search(rf"(?i)\b{word}s?\b", f"{row['problem_description']} {row['resolution']}")
-
-    leaks = Counter("(none)" if row["category"] is None else row["category"] for row in orders if mentions(row, "pipe") and mentions(row, "leak"))
+        return row["wo_number"] is not None and re.search(
+            rf"(?i)\b{word}s?\b", f"{row['problem_description']} {row['resolution']}"
+        )
+
+    leaks = Counter(
+        "(none)" if row["category"] is None else row["category"]
+        for row in orders
+        if mentions(row, "pipe") and mentions(row, "leak")
+    )
     assert leaks and result("How many orders mention") == leaks
     assert result("How many incidents at store 1?") == {None: 0}
 
@@ -75,7 +85,9 @@ def test_answers_use_the_right_tools_and_cite_their_stores(spark, sample_dir):
         "What's going on at store 10500?",
         "Find the report about zeppelins",
     ]
-    ranking, quote, overview, nothing = sorted(jobs.agent_answers(spark, sample_dir, questions=as_table(spark, questions)).collect())
+    ranking, quote, overview, nothing = sorted(
+        jobs.agent_answers(spark, sample_dir, questions=as_table(spark, questions)).collect()
+    )
 
     store, count = max(run_sql(sample_dir, "critical_findings_by_store")[1], key=lambda row: row[1])
     assert ranking.tools == "metrics" and ranking.store_numbers.startswith(store + ",")

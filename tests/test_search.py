@@ -63,7 +63,9 @@ def test_rejected_requests_keep_their_reason(spark, awkward_dir, tmp_path):
     jobs.validate_search_requests(spark, awkward_dir, str(tmp_path))
     reasons = dict(Tables(spark, str(tmp_path)).read("rejected_requests").drop("service_name").collect())
     assert 1 not in reasons
-    assert [reasons[number].split()[0] for number in (20, 30, 31, 32, 34, 39)] == ["limit", "query", "unknown", "columns", "filter", "body"]
+    assert [reasons[number].split()[0] for number in (20, 30, 31, 32, 34, 39)] == [
+        "limit", "query", "unknown", "columns", "filter", "body"
+    ]
 
 
 def test_revoked_access_is_gone_after_a_rebuild(spark, awkward_dir, tmp_path):
@@ -83,7 +85,9 @@ def test_any_table_can_be_indexed_with_any_embedder(spark, tmp_path):
 
     spec = IndexSpec("note", columns=("note",), attributes=("team",), embedder=model_embedder(lambda: vowels))
     notes = [("banana", "x"), ("cocoa", "x"), ("cocoa", "y"), ("gym", "x"), (None, "x")]
-    index = SearchIndex.build(spark.createDataFrame(notes, "note string, team string"), spec, Tables(spark, str(tmp_path)))
+    index = SearchIndex.build(
+        spark.createDataFrame(notes, "note string, team string"), spec, Tables(spark, str(tmp_path))
+    )
     hits = ranking.vector_search(index, spark.createDataFrame([(1, "jam", 9, "team", "x")], REQUEST_COLUMNS))
     assert bag(hits.collect()) == bag([(1, 1, 1.0, "banana"), (1, 2, 5**-0.5, "cocoa")])
 
@@ -136,7 +140,9 @@ def test_a_vector_length_too_rare_to_be_trained_on_is_still_found(spark, tmp_pat
     entries = spark.range(40_000).selectExpr(
         "id AS entry_id", "CAST(if(id = 7, array(1, 2, 3), array(sin(id), cos(id))) AS array<float>) AS embedding"
     )
-    requests = spark.createDataFrame([(1, 3, [1.0, 2.0, 3.0])], "request_id bigint, max_hits int, embedding array<float>")
+    requests = spark.createDataFrame(
+        [(1, 3, [1.0, 2.0, 3.0])], "request_id bigint, max_hits int, embedding array<float>"
+    )
     index = CellIndex.build(entries, Tables(spark, str(tmp_path)))
     assert index.cells.where("size(centre) = 3").isEmpty()
     assert bag(index.neighbours(requests).collect()) == bag([(1, 1, 1.0, 7)])

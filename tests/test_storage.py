@@ -64,7 +64,9 @@ def test_require_names_what_is_missing(spark, tables):
 
 
 def test_every_name_and_byte_survives_a_folder_tree(spark, tmp_path):
-    names = ["a.pdf", "_x/.y/z:1.PDF", "%5F%25%.pdf", "a b/é+&#?[1]*{x}.xlsx", "k=v/n\nl.pdf", "a._COPYING_/b.pdf", "c.gz"]
+    names = [
+        "a.pdf", "_x/.y/z:1.PDF", "%5F%25%.pdf", "a b/é+&#?[1]*{x}.xlsx", "k=v/n\nl.pdf", "a._COPYING_/b.pdf", "c.gz"
+    ]
     root = tmp_path / "a root"
     rows = [(name, name.encode()) for name in [*names, "../escaped.pdf", "/rooted.pdf", "a/./b.pdf"]]
     for _ in range(2):

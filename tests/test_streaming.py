@@ -31,7 +31,7 @@ class Feed:
         return Tables(self.spark, str(self.root / "out"))
 
     def deliver(self, job, table, rows, stop_after_writing=None):
-        """With ``stop_after_writing``, the job first dies once a batch has appended to that table, and is started again."""
+        """With ``stop_after_writing``, the job dies once a batch has appended to that table, and starts again."""
         add_rows(self.root / "arrivals", table, rows)
         if stop_after_writing:
             append = Tables.append
@@ -60,15 +60,21 @@ def feed(spark, awkward_dir, tmp_path):
 def test_each_document_is_classified_once(spark, awkward_dir, feed):
     feed.deliver(landing.incremental_classify, "docs_chunks", awkward.CHUNKS[::2])
     feed.deliver(landing.incremental_classify, "docs_chunks", awkward.CHUNKS, stop_after_writing="doc_classify_raw")
-    assert_matches_sql(landing.added_classifications(spark, awkward_dir, feed.output.folder), awkward_dir, "added_classifications")
+    assert_matches_sql(
+        landing.added_classifications(spark, awkward_dir, feed.output.folder), awkward_dir, "added_classifications"
+    )
 
 
 def test_each_document_is_extracted_once_and_each_run_is_logged(spark, awkward_dir, feed):
     rows = awkward.TABLES["doc_classify_raw"]
     feed.deliver(landing.incremental_extract, "doc_classify_raw", rows[1:14])
     feed.deliver(landing.incremental_extract, "doc_classify_raw", rows, stop_after_writing="doc_extract_raw")
-    assert_matches_sql(landing.added_extractions(spark, awkward_dir, feed.output.folder), awkward_dir, "added_extractions")
-    assert [row.state for row in sorted(feed.output.read("task_history").collect())][::4] == ["SUCCEEDED", "FAILED", "SUCCEEDED"]
+    assert_matches_sql(
+        landing.added_extractions(spark, awkward_dir, feed.output.folder), awkward_dir, "added_extractions"
+    )
+    assert [row.state for row in sorted(feed.output.read("task_history").collect())][::4] == [
+        "SUCCEEDED", "FAILED", "SUCCEEDED"
+    ]
 
 
 def test_tables_catch_up_after_a_stop_between_their_writes(spark, awkward_dir, feed, monkeypatch):
@@ -83,7 +89,9 @@ def test_tables_catch_up_after_a_stop_between_their_writes(spark, awkward_dir, f
 
 def test_a_refreshed_index_answers_like_a_rebuilt_one(spark, awkward_dir, feed):
     feed.deliver(refresh.refresh_search_index, "doc_extract_raw", awkward.EXTRACTIONS[1::2])
-    feed.deliver(refresh.refresh_search_index, "doc_extract_raw", awkward.EXTRACTIONS[::2], stop_after_writing="postings")
+    feed.deliver(
+        refresh.refresh_search_index, "doc_extract_raw", awkward.EXTRACTIONS[::2], stop_after_writing="postings"
+    )
     index = SearchIndex.load(FINDINGS_INDEX, feed.output.below(FINDINGS_INDEX_FOLDER))
     assert_matches_sql(index.vocabulary(), awkward_dir, "build_findings_index")
     assert_matches_sql(hybrid_search(spark, awkward_dir, feed.output.folder), awkward_dir, "hybrid_search")

@@ -45,10 +45,14 @@ def test_changed_files_are_replaced_and_others_stay(spark, folders):
         "bad_bad.pdf": None,
     }
     chunks = sorted(written.read("docs_chunks").collect())
-    assert [(row.chunk_id, row.chunk) for row in chunks] == [(1, "stays"), (2, "nameless"), (3, "x" * 1000), (4, "x" * 201)]
+    assert [(row.chunk_id, row.chunk) for row in chunks] == [
+        (1, "stays"), (2, "nameless"), (3, "x" * 1000), (4, "x" * 201)
+    ]
     assert json.loads(chunks[-1].metadata) == {"id": "L_1", "fullName": "store-1/renamed.pdf"}
     assert chunks[-1].library_name == "store-1"
-    assert {row.doc_id for row in written.read("file_hashes").collect()} == {"L_1-renamed.pdf", "L_1_2-a.pdf", "bad-bad.pdf"}
+    assert {row.doc_id for row in written.read("file_hashes").collect()} == {
+        "L_1-renamed.pdf", "L_1_2-a.pdf", "bad-bad.pdf"
+    }
     assert [row.file_id for row in written.read("decode_failures").collect()] == ["bad"]
 
 
