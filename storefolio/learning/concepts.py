@@ -23,7 +23,7 @@ from storefolio.sources.tables import Tables
 VECTORS_TABLE = "word_vectors"
 
 DIMENSIONS = 48
-MAX_VOCABULARY = 1 << 15
+MAX_VOCABULARY = 1 << 15  # bounds the model, which is collected and sent to every task
 MIN_TEXTS_PER_WORD = 2
 PASSES = 3
 WORDS_PER_BLOCK = 256
@@ -64,9 +64,8 @@ class ConceptModel:
 
         partial = bags.mapInArrow(task_sum, "block bigint, sums array<double>")
         summed = partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        return (
-            summed.toArrow().sort_by("block")["sums"].combine_chunks().flatten().to_numpy().reshape(self.vectors.shape)
-        )
+        blocks = summed.toArrow().sort_by("block")["sums"].combine_chunks()
+        return blocks.flatten().to_numpy().reshape(self.vectors.shape)
 
     def _tf_idf(self, bags: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For slices of the texts: their number, and the text, word and value of each cell of their unit rows."""

@@ -62,8 +62,5 @@ def classify_documents(
 
 def classification_rows(classified: DataFrame) -> DataFrame:
     """Classified documents as rows of the classification table, stamped with the processing time."""
-    return classified.select(
-        "file_id", "file_name", "staged_file_path", "doc_type", "classify_label", F.localtimestamp().alias(
-            "classify_ts"
-        )
-    )
+    columns = ("file_id", "file_name", "staged_file_path", "doc_type", "classify_label")
+    return classified.select(*columns, F.localtimestamp().alias("classify_ts"))

@@ -36,9 +36,8 @@ def model_result(load_model: ModelLoader, output_type: str, *inputs: ColumnOrNam
 def apply_model(rows: DataFrame, load_model: ModelLoader, output_type: str, *inputs: ColumnOrName) -> DataFrame:
     """Add ``model_output`` and ``model_error`` from a classifier, extractor or embedder."""
     scored = rows.withColumn("result", model_result(load_model, output_type, *inputs))
-    return scored.withColumns(
-        {"model_output": F.col("result.output"), "model_error": F.col("result.error")}
-    ).drop("result")
+    parts = {"model_output": F.col("result.output"), "model_error": F.col("result.error")}
+    return scored.withColumns(parts).drop("result")
 
 
 def _attempt(model: Callable[..., Any], arguments) -> dict:

@@ -20,11 +20,8 @@ from storefolio.sources.tables import Tables
 
 
 def _granting_folders(folders: DataFrame) -> DataFrame:
-    return folders.where(F.isnotnull("granted_groups")).select(
-        F.col("folder_path")
-        .alias("governing_folder"), F.array_distinct(F.array_compact("granted_groups"))
-        .alias("groups")
-    )
+    groups = F.array_distinct(F.array_compact("granted_groups")).alias("groups")
+    return folders.where(F.isnotnull("granted_groups")).select(F.col("folder_path").alias("governing_folder"), groups)
 
 
 def _with_granting_ancestors(rows: DataFrame, path: Column, folders: DataFrame) -> DataFrame:
@@ -131,13 +128,14 @@ class Access:
         )
 
     def folder_readers(self) -> DataFrame:
-        """Each ``governing_folder`` and ``user_email``, once per group that admits the person."""
-        return self.grants.join(self.members, "group_name").select("governing_folder", "user_email")
+        """Each distinct ``governing_folder`` and ``user_email`` that one of its groups admits."""
+        return self.grants.join(self.members, "group_name").select("governing_folder", "user_email").distinct()
 
     def readers(self) -> DataFrame:
         """Each document's ``file_id`` and sorted, distinct ``user_emails``."""
         emails = F.sort_array(F.collect_set("user_email"))
-        by_folder = self.folder_readers().groupBy("governing_folder").agg(emails.alias("through_groups"))
+        admitted = self.grants.join(self.members, "group_name")
+        by_folder = admitted.groupBy("governing_folder").agg(emails.alias("through_groups"))
         by_share = self.shares.groupBy("file_id").agg(emails.alias("through_shares"))
         both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
         nobody = F.array().cast("array<string>")
@@ -149,15 +147,12 @@ class Access:
     def share_only_readers(self) -> DataFrame:
         """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
         shared = self.shares.join(self.documents, "file_id")
-        return shared.join(self.folder_readers(), ["governing_folder", "user_email"], "left_anti").drop(
-            "governing_folder"
-        )
+        unmatched = shared.join(self.folder_readers(), ["governing_folder", "user_email"], "left_anti")
+        return unmatched.drop("governing_folder")
 
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
-        by_folder = (
-            self.folder_readers().groupBy("governing_folder").agg(F.count_distinct("user_email").alias("grouped"))
-        )
+        by_folder = self.folder_readers().groupBy("governing_folder").agg(F.count("*").alias("grouped"))
         by_share = self.share_only_readers().groupBy("file_id").agg(F.count("*").alias("shared"))
         both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
         return both.select("file_id", (F.zeroifnull("grouped") + F.zeroifnull("shared")).alias("reader_count"))
@@ -165,7 +160,7 @@ class Access:
     def per_user(self, users: DataFrame) -> DataFrame:
         """For each address in the directory or with access: the documents it reads, and those only through a share."""
         sizes = self.documents.groupBy("governing_folder").agg(F.count("*").alias("grouped"))
-        grouped = lookup(self.folder_readers().distinct(), sizes, "governing_folder", "inner").drop("governing_folder")
+        grouped = lookup(self.folder_readers(), sizes, "governing_folder", "inner").drop("governing_folder")
         shared = self.share_only_readers().select("user_email", F.lit(True).alias("shared"))
         listed = users.select(email_address("email").alias("user_email"), F.lit(True).alias("listed")).dropna()
         routes = grouped.unionByName(shared, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions import paths
 from storefolio.functions.jsontext import is_object
-from storefolio.operators.identity import with_chunk_metadata
+from storefolio.operators.identity import chunked_documents, with_chunk_metadata
 from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import Layout, by_doc_type, findings_array, payload_text, table_name, with_payload
 
@@ -17,10 +17,15 @@ SKETCH_SIZE_LOG2 = 14
 PERCENTILE_ACCURACY = 10_000
 
 
+def chunked_document_count(chunks: DataFrame) -> DataFrame:
+    """One row with the exact number of distinct ids in the chunks' metadata."""
+    described = with_chunk_metadata(chunks.select("metadata").distinct())
+    return described.select(F.count_distinct("file_id").alias("chunked_docs"))
+
+
 def ingest_counts(staged: DataFrame, chunks: DataFrame, registry: DataFrame) -> DataFrame:
     """One row with the numbers of staged files, chunked documents and registry rows."""
-    chunked = with_chunk_metadata(chunks).select(F.count_distinct("file_id").alias("chunked_docs"))
-    return chunked.select(
+    return chunked_document_count(chunks).select(
         staged.select(F.count("*")).scalar().alias("stage_files"),
         "chunked_docs",
         registry.select(F.count("*")).scalar().alias("registry_rows"),
@@ -39,7 +44,7 @@ def reconcile_stages(
     located = registry.join(staged, paths.staged_path("doc_id") == F.col("relative_path"), "left")
     held = F.lit(True)
     sightings = [
-        with_chunk_metadata(chunks).select("file_id", held.alias("chunked")),
+        chunked_documents(chunks).select("file_id", held.alias("chunked")),
         located.select(
             paths.registry_owner("doc_id").alias("file_id"),
             held.alias("registered"),
@@ -80,9 +85,8 @@ def key_violations(records: DataFrame, models: Sequence[TableModel], parts: Sequ
         F.exists("key", lambda part: part.isNull()).alias("has_null"),
     )
     counted = keys.groupBy(keys.columns).agg(F.count("*").alias("row_count"))
-    return counted.where((F.col("row_count") > 1) | F.col("has_null")).select(
-        "table_name", *parts, "row_count", "has_null"
-    )
+    violations = counted.where("row_count > 1 OR has_null")
+    return violations.select("table_name", *parts, "row_count", "has_null")
 
 
 def domain_violations(records: DataFrame, models: Sequence[TableModel]) -> DataFrame:

@@ -36,10 +36,9 @@ def critical_stores_from_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Go from the raw text of the staged files to the stores with the most critical inspection findings."""
     documents = DEFAULT_READER.classify(Tables(spark, input_dir).read_spread("staged_files"))
     inspections = extract_fields(documents.where(F.col("doc_type") == INSPECTION), INSPECTION_FORM)
-    severities = inspections.select(store_number("store_number").alias("store_number"), "findings.Severity")
-    return reports.critical_findings_by_store(
-        severities.select("store_number", F.explode("Severity").alias("severity"))
-    )
+    store, severity = store_number("store_number"), F.explode("findings.Severity")
+    findings = inspections.select(store.alias("store_number"), severity.alias("severity"))
+    return reports.critical_findings_by_store(findings)
 
 
 def critical_findings_by_store(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,9 +64,8 @@ def planogram_compliance(spark: SparkSession, input_dir: str) -> DataFrame:
 def critical_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each store's critical and major findings with its open work orders."""
     findings, orders = _records(spark, input_dir, INSPECTIONS), _records(spark, input_dir, ORDERS)
-    return reports.findings_with_open_orders(findings, orders, reports.CRITICAL_SEVERITIES).withColumn(
-        "status", F.lit("OPEN")
-    )
+    pairs = reports.findings_with_open_orders(findings, orders, reports.CRITICAL_SEVERITIES)
+    return pairs.withColumn("status", F.lit("OPEN"))
 
 
 def violations_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,18 +93,14 @@ def findings_by_store_date(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def orders_by_priority(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the work orders by the text of their priority, descending."""
-    orders = _records(spark, input_dir, ORDERS)
-    return orders.select("wo_number", "store_number", "category", "priority", "status").orderBy(
-        F.desc_nulls_last("priority")
-    )
+    listing = _records(spark, input_dir, ORDERS).select("wo_number", "store_number", "category", "priority", "status")
+    return listing.orderBy(F.desc_nulls_last("priority"))
 
 
 def incidents_by_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the incidents by the text of their severity."""
-    incidents = _records(spark, input_dir, INCIDENTS)
-    return incidents.select("store_number", "incident_type", "severity", "incident_date").orderBy(
-        F.asc_nulls_last("severity")
-    )
+    listing = _records(spark, input_dir, INCIDENTS).select("store_number", "incident_type", "severity", "incident_date")
+    return listing.orderBy(F.asc_nulls_last("severity"))
 
 
 def metric_query(

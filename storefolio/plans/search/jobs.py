@@ -127,11 +127,9 @@ def _findings_index(
     spark: SparkSession, input_dir: str, index_dir: str | None, spec: IndexSpec, only_for: DataFrame | None = None
 ) -> SearchIndex:
     tables = Tables.for_output(spark, index_dir).below(search.FINDINGS_INDEX_FOLDER)
-    return (
-        SearchIndex.load(spec, tables)
-        if index_dir
-        else SearchIndex.build(_corpus(spark, input_dir), spec, tables, only_for)
-    )
+    if index_dir:
+        return SearchIndex.load(spec, tables)
+    return SearchIndex.build(_corpus(spark, input_dir), spec, tables, only_for)
 
 
 def _chunk_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefolio.operators import reshape
-from storefolio.operators.identity import with_chunk_metadata
 from storefolio.operators.metrics import find_table
+from storefolio.operators.quality import chunked_document_count
 from storefolio.retail import search, tables
 from storefolio.retail.landing import CLASSIFIED, DEFAULT_READER, EXTRACTED, DocumentReader
 from storefolio.retail.model import MODELS
@@ -46,9 +45,8 @@ def _write_table(spark: SparkSession, input_dir: str, output_dir: str | None, la
 
 def preview_table(spark: SparkSession, input_dir: str, table: str = "maintenance_orders", rows: int = 10) -> DataFrame:
     """Show any few rows of a structured table, to check that it is filled."""
-    return reshape.structured_table(
-        Tables(spark, input_dir).read(EXTRACTED), find_table(table, MODELS).layout
-    ).limit(rows)
+    layout = find_table(table, MODELS).layout
+    return reshape.structured_table(Tables(spark, input_dir).read(EXTRACTED), layout).limit(rows)
 
 
 def search_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,10 +69,7 @@ def rebuild_derived(
     """
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     chunks, registry, staged = source.read("docs_chunks"), source.read("file_hashes"), source.read("staged_files")
-    LOG.info(
-        "Rebuilding from %d ingested documents",
-        with_chunk_metadata(chunks).select(F.count_distinct("file_id")).first()[0],
-    )
+    LOG.info("Rebuilding from %d ingested documents", chunked_document_count(chunks).first()[0])
     classified = target.replace(
         CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.empty(CLASSIFIED))
     )

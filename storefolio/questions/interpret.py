@@ -9,37 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.text import empty_to_null
 from storefolio.operators.metrics import TableModel
 from storefolio.questions.vocabulary import DIMENSION, MEASURE, TABLE, VALUE, singular_words, vocabulary
 
-STORE_MENTION = r"(?i)(?:\b(?:store|branch) (?:number )?#? ?|#)([0-9]+)"
+# "store 7", "#7", and the further numbers of a list like "stores 7, 8 and 9".
+STORE_MENTION = r"(?i)(?:\b(?:stores?|branch(?:es)?) (?:number )?#? ?|#|\G(?<=[0-9]),? (?:and |or )?#?)([0-9]+)\b"
 
 # English words that announce a grouping or a topic, and words that mean nothing by themselves, all in the singular.
 GROUPING_WORDS = "by per each every across which what and".split()
 TOPIC_WORDS = "about mention mentioning involve involving concern concerning regarding".split()
 FILLER_WORDS = (
-    "a all an any are at be been branch compare count did do doe find for from give going had has have how in is it "
-    "list many me most number of on or our report say show store tell that the there thi to top total us was were with "
-    "worst"
+    "a all an any are at be been branch compare count did do does find for from give going had has have how in is it "
+    "list many me most number of on or our report say show store tell that the there this to top total us was were "
+    "with worst"
 ).split()
 
 
-def with_mentions(questions: DataFrame) -> DataFrame:
-    """Add the ``words`` of each ``question``, and the ``store_number`` that it names, if any."""
-    store = empty_to_null(F.regexp_extract("question", STORE_MENTION, 1))
-    return questions.withColumns(
-        {"store_number": store, "words": singular_words(F.regexp_replace("question", STORE_MENTION, " "))}
-    )
+def named_stores() -> Column:
+    """The distinct store numbers in the column ``question``."""
+    return F.array_distinct(F.regexp_extract_all(F.coalesce("question", F.lit("")), F.lit(STORE_MENTION), 1))
+
+
+def without_stores() -> Column:
+    """The column ``question`` without its mentions of stores."""
+    return F.regexp_replace("question", STORE_MENTION, " ")
 
 
 def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> DataFrame:
     """The metric request in each question that names a table, directly or through one of its phrases.
 
-    A request has ``table_name``, ``measure_name``, ``dimensions``, a ``store_number`` or null, ``filters`` (of which
-    those on one column are alternatives), and the ``topic`` words that a row's text must all hold.
+    A request has ``table_name``, ``measure_name``, ``dimensions``, the ``stores`` that it is limited to, ``filters``
+    (of which those on one column are alternatives), and the ``topic`` words that a row's text must all hold.
     """
-    asked = with_mentions(questions).select("question_id", "store_number", "words")
+    words = singular_words(without_stores())
+    asked = questions.select("question_id", named_stores().alias("stores"), words.alias("words"))
     phrases = vocabulary(questions.sparkSession, models).withColumns(
         {"word": F.col("phrase")[0], "length": F.size("phrase")}
     )
@@ -63,7 +66,7 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
         "table_name",
         _measure(models).alias("measure_name"),
         _dimensions().alias("dimensions"),
-        "store_number",
+        "stores",
         _filters().alias("filters"),
         _topic().alias("topic"),
     )
@@ -105,8 +108,10 @@ def _measure(models: Sequence[TableModel]) -> Column:
 
 
 def _dimensions() -> Column:
+    """The dimensions that follow a grouping word. Several named stores are kept apart too."""
     announced = F.filter(_of_role(DIMENSION), lambda match: F.get("words", match["start"] - 1).isin(GROUPING_WORDS))
-    return F.array_distinct(announced["name"])
+    compared = F.array(F.when(F.size("stores") > 1, "store_number"))
+    return F.array_distinct(F.array_compact(F.concat(compared, announced["name"])))
 
 
 def _filters() -> Column:

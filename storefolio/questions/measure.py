@@ -10,7 +10,7 @@ from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import table_name
 from storefolio.questions.vocabulary import singular_words
 
-REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "store_number", "filters", "topic")
+REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "stores", "filters", "topic")
 
 
 def with_request_key(requests: DataFrame) -> DataFrame:
@@ -22,18 +22,18 @@ def measure_requests(requests: DataFrame, records: DataFrame, text: Column, mode
     """The ``measure_value`` of each distinct ``request_key`` for each occurring list of ``dimension_values``.
 
     A row's store, listed values and words are its tags, and a request needs one tag per column or topic word. It meets
-    only the rows that have its anchor: its store, else its first topic word, else just its table. Joined rows are
-    aggregated where they arise.
+    only the rows that have its anchor: one of its stores, else its first topic word, else just its table. Joined rows
+    are aggregated where they arise.
     """
-    certain = F.array_compact(F.concat(F.array(_tag(F.lit("store_number"), F.col("store_number"))), "topic"))
+    anchors = F.when(F.size("stores") > 0, _store_tags()).otherwise(F.array(F.coalesce(F.get("topic", 0), F.lit(""))))
     distinct = requests.select(
         "request_key",
         "table_name",
         "measure_name",
         "dimensions",
-        F.coalesce(F.get(certain, 0), F.lit("")).alias("anchor"),
-        F.concat(certain, F.transform("filters", lambda each: _tag(each["name"], each["value"]))).alias("wanted"),
-        (F.size(certain) + F.size(F.array_distinct("filters.name"))).alias("needed"),
+        F.explode(anchors).alias("anchor"),
+        F.concat("topic", _filter_tags()).alias("wanted"),
+        (F.size("topic") + F.size(F.array_distinct("filters.name"))).alias("needed"),
     ).distinct()
     grouped_by = requests.select(F.explode("dimensions").alias("name")).agg(F.collect_set("name")).first()[0]
     listed = sorted({"store_number", *(name for model in models for name in model.domains)})
@@ -59,11 +59,18 @@ def _tag(name: Column, value: Column) -> Column:
     return F.concat(name, F.lit(" = "), value)
 
 
+def _store_tags() -> Column:
+    return F.transform("stores", lambda store: _tag(F.lit("store_number"), store))
+
+
+def _filter_tags() -> Column:
+    return F.transform("filters", lambda condition: _tag(condition["name"], condition["value"]))
+
+
 def condition_text() -> Column:
-    """A request's store, filters and topic, as a person would check them."""
-    filters = F.transform("filters", lambda condition: _tag(condition["name"], condition["value"]))
+    """A request's stores, filters and topic, as a person would check them."""
     topic = F.when(F.size("topic") > 0, F.concat_ws(" ", F.lit("text has"), "topic"))
-    return F.concat_ws("; ", _tag(F.lit("store_number"), F.col("store_number")), filters, topic)
+    return F.concat_ws("; ", _store_tags(), _filter_tags(), topic)
 
 
 def group_text() -> Column:

@@ -20,7 +20,7 @@ def singular_words(text: ColumnOrName) -> Column:
     """The tokens of a text with regular English plurals made singular."""
 
     def singular(word: Column) -> Column:
-        without_ending = F.regexp_replace(F.regexp_replace(word, "(?<=..)ies$", "y"), "(?<=..[^su])s$", "")
+        without_ending = F.regexp_replace(F.regexp_replace(word, "(?<=..)ies$", "y"), "(?<=..[^sui])(?<!^doe)s$", "")
         return F.when(word.endswith("s"), without_ending).otherwise(word)
 
     return F.transform(tokens(text), singular)

@@ -1,25 +1,28 @@
 """Answers to a table of questions about the stores, from metrics, from passages, or from both.
 
-Questions have a unique ``question_id`` and a ``question``. Answers are assembled from results and not generated, so
-every figure and passage in them is in the tables. Permissions are not applied.
+Questions have a unique ``question_id`` and a ``question``. Permissions are not applied.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.text import clean_lines, join_lines
 from storefolio.operators.joins import lookup
-from storefolio.questions import measure
-from storefolio.questions.interpret import FILLER_WORDS, STORE_MENTION, TOPIC_WORDS, interpret_questions, with_mentions
+from storefolio.questions import measure, statements
+from storefolio.questions.interpret import (
+    FILLER_WORDS,
+    GROUPING_WORDS,
+    TOPIC_WORDS,
+    interpret_questions,
+    named_stores,
+    without_stores,
+)
 from storefolio.retail.model import MODELS
 from storefolio.retail.search import library_of, store_of
 from storefolio.retail.tables import search_text
 from storefolio.search.index import SearchIndex
-from storefolio.search.ranking import keyword_search
+from storefolio.search.ranking import EVERYTHING, keyword_search, scope_of
 from storefolio.session import checkpoint, run_together
 
 # English wordings that ask for figures, for what a document says, and for the whole picture.
@@ -56,39 +59,38 @@ def question_metrics(questions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def answer_questions(questions: DataFrame, records: DataFrame, open_index: IndexOpener) -> DataFrame:
-    """One ``answer`` per question, with the ``tools`` that gave it and the ``store_numbers`` that it cites."""
+    """One ``answer`` per question, with the ``tools`` that gave it and the ``store_numbers`` that it cites.
+
+    An overview takes both tools. Otherwise metrics answer a question that asks for figures of a known table, and
+    search answers one that asks what was said, or that metrics cannot answer.
+    """
     question = F.coalesce("question", F.lit(""))
     is_overview = question.rlike(ASKS_FOR_OVERVIEW)
-    asked = checkpoint(with_mentions(questions).withColumn("is_overview", is_overview))
+    asked = checkpoint(questions.withColumns({"stores": named_stores(), "is_overview": is_overview}))
     specific = interpret_questions(asked.where(question.rlike(ASKS_FOR_FIGURES) & ~is_overview), MODELS)
-    requests = checkpoint(
-        measure.with_request_key(specific.unionByName(_overview_requests(asked.where("is_overview"))))
-    )
+    general = _overview_requests(asked.where(is_overview))
+    requests = checkpoint(measure.with_request_key(specific.unionByName(general)))
 
-    measured = requests.select("question_id", F.lit(True).alias("uses_metrics")).distinct()
-    routed = asked.join(measured, "question_id", "left").withColumn(
-        "uses_search", F.isnull("uses_metrics") | is_overview | question.rlike(ASKS_FOR_TEXT)
-    )
-    tools = [partial(_figures, requests, records), partial(_passages, routed.where("uses_search"), open_index)]
-    figures, passages = run_together(questions.sparkSession, tools)
-    statements = figures.unionByName(passages)
-    gathered = statements.groupBy("question_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "text", "stores"))).alias("said")
-    )
-    cited = F.array_distinct(F.array_compact(F.concat(F.array("store_number"), F.flatten("said.stores"))))
-    return routed.join(gathered, "question_id", "left").select(
-        "question_id",
-        "question",
-        F.concat_ws(
-            ", ", F.when(F.col("uses_metrics"), "metrics"), F.when(F.col("uses_search"), "search")
-        ).alias("tools"),
-        F.coalesce(F.array_join(cited, ","), "store_number", F.lit("")).alias("store_numbers"),
-        F.coalesce(F.array_join("said.text", "\n"), F.lit("No document matches.")).alias("answer"),
-    )
+    measured = requests.select("question_id", F.lit("metrics").alias("metrics")).distinct()
+    uses_search = F.isnull("metrics") | is_overview | question.rlike(ASKS_FOR_TEXT)
+    routed = asked.join(measured, "question_id", "left")
+
+    def figures() -> DataFrame:
+        results = measure.measure_requests(requests, records, search_text(), MODELS)
+        return statements.figure_statements(requests, results, CITATIONS)
+
+    def passages() -> DataFrame:
+        searches = _search_requests(routed.where(uses_search))
+        index = open_index(searches).returning("library_name", "full_name", "chunk")
+        return statements.passage_statements(keyword_search(index, searches), store_of("library_name"))
+
+    said = DataFrame.unionByName(*run_together(questions.sparkSession, [figures, passages]))
+    tools = F.concat_ws(", ", "metrics", F.when(uses_search, "search")).alias("tools")
+    return statements.with_answers(routed, said).select("question_id", "question", tools, "store_numbers", "answer")
 
 
 def _overview_requests(asked: DataFrame) -> DataFrame:
-    """Every measure of every table: for the store that is named, or else by store."""
+    """Every measure of every table: for the one store that is named, or else by store."""
     measures = (
         F.struct(F.lit(model.layout.name).alias("table_name"), F.lit(known.name).alias("measure_name"))
         for model in MODELS
@@ -97,68 +99,21 @@ def _overview_requests(asked: DataFrame) -> DataFrame:
     return asked.select(
         "question_id",
         F.inline(F.array(*measures)),
-        F.array_compact(F.array(F.when(F.isnull("store_number"), "store_number"))).alias("dimensions"),
-        "store_number",
+        F.array_compact(F.array(F.when(F.size("stores") != 1, "store_number"))).alias("dimensions"),
+        "stores",
         F.array().cast("array<struct<name: string, value: string>>").alias("filters"),
         F.array().cast("array<string>").alias("topic"),
     )
 
 
-def _figures(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """One statement per request: its value, or its largest groups."""
-    results = measure.measure_requests(requests, records, search_text(), MODELS)
-    largest = Window.partitionBy("request_key").orderBy(F.desc("measure_value"), "dimension_values")
-    leaders = (
-        results.withColumn("place", F.row_number().over(largest))
-        .where(F.col("place") <= CITATIONS)
-        .groupBy("request_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "dimension_values", "measure_value"))).alias("leaders"))
-    )
-
-    def figure(leader: Column) -> Column:
-        group = F.zip_with(
-            "dimensions",
-            leader["dimension_values"],
-            lambda name, value: F.concat_ws(" ", name, F.coalesce(value, F.lit("unknown"))),
-        )
-        return F.concat_ws(" for ", leader["measure_value"], F.when(F.size(group) > 0, F.array_join(group, ", ")))
-
-    store_at = (F.array_position("dimensions", "store_number") - 1).cast("int")
-    subject = F.concat_ws(
-        " where ", F.concat_ws(" in ", "measure_name", "table_name"), F.nullif(measure.condition_text(), F.lit(""))
-    )
-    figures = F.coalesce(F.array_join(F.transform("leaders", figure), "; "), F.lit("0"))
-    return lookup(requests, leaders, "request_key").select(
-        "question_id",
-        F.lit(0).alias("place"),
-        F.concat(
-            F.when(F.size("dimensions") > 0, "Highest ").otherwise(""), subject, F.lit(": "), figures
-        ).alias("text"),
-        F.coalesce(
-            F.transform("leaders.dimension_values", lambda values: F.get(values, store_at)), F.array()
-        ).alias("stores"),
-    )
-
-
-def _passages(asked: DataFrame, open_index: IndexOpener) -> DataFrame:
-    """One statement per passage, from the library of the store that is named or else from all."""
-    fillers = rf"(?i)\b(?:what|which|and|{'|'.join(FILLER_WORDS + TOPIC_WORDS)})s?\b"
-    keywords = F.regexp_replace(F.regexp_replace("question", STORE_MENTION, " "), fillers, " ")
-    requests = asked.select(
+def _search_requests(asked: DataFrame) -> DataFrame:
+    """Each question's telling words, to be looked for in the libraries of its stores, or else in all."""
+    fillers = rf"(?i)\b(?:{'|'.join(FILLER_WORDS + GROUPING_WORDS + TOPIC_WORDS)})(?:'?s)?\b"
+    keywords = F.regexp_replace(without_stores(), fillers, " ")
+    libraries = F.transform("stores", lambda store: scope_of(F.lit("library_name"), library_of(store)))
+    return asked.select(
         F.col("question_id").alias("request_id"),
         F.concat_ws(" ", keywords, F.when(F.col("is_overview"), OVERVIEW_QUERY)).alias("query_text"),
         F.lit(CITATIONS).alias("max_hits"),
-        F.when(F.isnotnull("store_number"), "library_name").alias("filter_attribute"),
-        library_of("store_number").alias("filter_value"),
-    )
-    index = open_index(requests)
-    hits = keyword_search(
-        replace(index, spec=replace(index.spec, columns=("library_name", "full_name", "chunk"))), requests
-    )
-    source = F.concat_ws(", ", F.concat(F.lit("Store "), store_of("library_name")), "full_name")
-    return hits.select(
-        F.col("request_id").alias("question_id"),
-        F.col("hit_rank").alias("place"),
-        F.format_string('%s: "%s"', source, join_lines(clean_lines("chunk"))).alias("text"),
-        F.array(store_of("library_name")).alias("stores"),
+        F.when(F.size("stores") > 0, libraries).otherwise(F.lit([EVERYTHING])).alias("scopes"),
     )

@@ -98,9 +98,9 @@ PLANOGRAMS = TableModel(
     measures=(
         Measure("finding_count", ("number of findings",), shared_name="planogram_finding_count"),
         Measure(
-            "non_compliant_count", ("violations", "non-compliant findings"), where=(
-                "compliance_status", "NON-COMPLIANT"
-            )
+            "non_compliant_count",
+            ("violations", "non-compliant findings"),
+            where=("compliance_status", "NON-COMPLIANT"),
         ),
     ),
     domains={"compliance_status": documents.SHELF_STATUSES},

@@ -9,7 +9,8 @@ Rows are added in segments. Within one, ``entry_id`` rises in the order that bre
 can be cut down on their ids alone, before any text is fetched.
 """
 
-from dataclasses import dataclass
+import secrets
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,9 @@ class SearchIndex:
         An index that is ``only_for`` certain requests has postings for just the tokens of their ``query_text``. It
         gives them the same hits and is much cheaper to write.
         """
-        entries = tables.replace("entries", _entries(rows, spec, segment=0))
+        # Streams number their segments from 0. A build takes a new negative number, so that if it is stopped halfway,
+        # the earlier postings cannot be mistaken for those of its entries.
+        entries = tables.replace("entries", _entries(rows, spec, segment=-1 - secrets.randbelow(1 << 30)))
         postings = _postings(entries, spec, only_for)
         postings = tables.replace("postings", postings if spec.keywords else postings.where("false"))
         return cls(spec, entries, postings, tables.replace("statistics", _statistics(postings)))
@@ -74,6 +77,10 @@ class SearchIndex:
         """Open an index that was written earlier."""
         return cls(spec, tables.read("entries"), tables.read("postings"), tables.read("statistics"))
 
+    def returning(self, *columns: str) -> "SearchIndex":
+        """An index that has a key, with hits that hold other stored ``columns``."""
+        return replace(self, spec=replace(self.spec, columns=columns))
+
     def vocabulary(self) -> DataFrame:
         """Each ``token`` with the number of entries that hold it and its occurrences in all."""
         return _summed(self.statistics.where(F.col("token") != ANY_TOKEN), "token")

@@ -20,9 +20,8 @@ def best_passages(chunks: DataFrame, question: str, group: str, count: int) -> D
     asked = literal_rows(chunks.sparkSession, [{"question": question}], "question string")
     words = asked.select(F.array_distinct(tokens("question"))).first()[0] or [""]
     frequencies = {
-        f"frequency_{number}": F.size("tokens") - F.size(
-            F.array_remove("tokens", word)
-        ) for number, word in enumerate(words)
+        f"frequency_{number}": F.size("tokens") - F.size(F.array_remove("tokens", word))
+        for number, word in enumerate(words)
     }
     matches = F.arrays_overlap("tokens", F.lit(words))
     measured = checkpoint(

@@ -1,4 +1,8 @@
-"""Answering requests from an index by keywords, by vectors, or by both."""
+"""Answering requests from an index by keywords, by vectors, or by both.
+
+A request has a ``request_id``, a ``query_text`` and ``max_hits``. Its filter is either ``filter_attribute`` and
+``filter_value``, both null for none, or ``scopes``: mutually exclusive alternatives made by ``scope_of``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,10 +86,11 @@ def _embedded(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 
 def _batch(requests: DataFrame, depth: Column) -> RequestBatch:
-    scope = F.when(F.isnull("filter_attribute"), EVERYTHING).otherwise(
-        scope_of(F.col("filter_attribute"), F.col("filter_value"))
-    )
-    return RequestBatch.of(requests.withColumns({"depth": depth, "scopes": F.array(scope)}))
+    if "scopes" not in requests.columns:
+        attribute, value = F.col("filter_attribute"), F.col("filter_value")
+        scope = F.when(attribute.isNull(), EVERYTHING).otherwise(scope_of(attribute, value))
+        requests = requests.withColumn("scopes", F.array(scope))
+    return RequestBatch.of(requests.withColumn("depth", depth))
 
 
 def _fetched(spec: IndexSpec) -> list[str]:

@@ -62,11 +62,15 @@ class Tables:
         schema = schema or SCHEMAS.get(name)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
+    def is_small(self, name: str) -> bool:
+        """Whether the table is too small to give every core a split of its own."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return not self.exists(name) or Location(self.spark, self.path(name)).size() < cores * SPLIT_BYTES
+
     def read_spread(self, name: str) -> DataFrame:
-        """Read a table for costly per-row work. One that is too small to give every core a split is dealt out first."""
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        is_small = len(rows.inputFiles()) < cores and Location(self.spark, self.path(name)).size() < cores * SPLIT_BYTES
-        return rows.repartition(cores) if is_small else rows
+        """Read a table for costly per-row work, dealing a small one out to all cores first."""
+        rows = self.read(name)
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if self.is_small(name) else rows
 
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without rows, of the given or declared schema."""
@@ -78,10 +82,10 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read a declared table as a stream of the files that are added to it, oldest first."""
-        # A stream cannot start from a plain file, but it can from a pattern that matches only that file.
-        path = (
-            f"{self.folder}/{{{name}.parquet}}" if Location(self.spark, self.path(name)).is_file() else self.path(name)
-        )
+        path = self.path(name)
+        if Location(self.spark, path).is_file():
+            # A stream cannot start from a plain file, but it can from a pattern that matches only that file.
+            path = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(files_per_batch)).parquet(path)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

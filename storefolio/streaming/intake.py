@@ -17,7 +17,7 @@ from storefolio.retail.tables import LAYOUTS, document_outcomes, stored_records
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.files import DOCUMENT_EXTENSIONS, watch_files
 from storefolio.sources.tables import Tables
-from storefolio.streaming.sinks import start_appending, start_batches
+from storefolio.streaming.sinks import landed_ids, start_appending, start_batches
 
 LIBRARY_FILES = "library_files"
 
@@ -55,34 +55,35 @@ def live_add(
     target.require_apart_from(source)
 
     def process(feed: DataFrame, batch_id: int) -> None:
-        append = partial(target.append, once_for=batch_id)
-        known = source.read(CLASSIFIED).union(target.read_or_empty(CLASSIFIED)).select("file_id").distinct()
+        known = landed_ids(source, CLASSIFIED, feed).union(landed_ids(target, CLASSIFIED, feed)).distinct()
         new_files = changes.first_versions(feed).join(known, "file_id", "left_anti")
-        documents = checkpoint(reader.classify(decode_files(new_files, decoders)))
-
-        def land_extractions() -> None:
-            extracted = checkpoint(reader.extract(documents.withColumn("file_found", F.lit(True))))
-            derived = (partial(append, layout.name, structured_table(extracted, layout)) for layout in LAYOUTS)
-            run_together(spark, [partial(append, EXTRACTED, extracted), *derived])
-
-        run_together(
-            spark,
-            [
-                land_extractions,
-                lambda: append(
-                    "docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks")))
-                ),
-                lambda: append("staged_files", changes.stage_rows(documents)),
-                lambda: append("file_hashes", documents.select("doc_id", "sha256")),
-                lambda: append("decode_failures", changes.failure_rows(documents)),
-            ],
-        )
-        # Classification makes a file known, so it lands last: until then a replay finds the same new files.
-        append(CLASSIFIED, classification_rows(documents))
+        _land(checkpoint(reader.classify(decode_files(new_files, decoders))), reader, target, batch_id)
 
     return [start_batches(arrivals or source.stream("library_changes"), process, checkpoint_dir, interval)]
 
 
+def _land(documents: DataFrame, reader: DocumentReader, target: Tables, batch_id: int) -> None:
+    """Append a batch of decoded and classified files to every table, each table once per batch."""
+    append = partial(target.append, once_for=batch_id)
+
+    def land_extractions() -> None:
+        extracted = checkpoint(reader.extract(documents.withColumn("file_found", F.lit(True))))
+        derived = (partial(append, layout.name, structured_table(extracted, layout)) for layout in LAYOUTS)
+        run_together(target.spark, [partial(append, EXTRACTED, extracted), *derived])
+
+    def land_chunks() -> None:
+        append("docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks"))))
+
+    plain = {
+        "staged_files": changes.stage_rows(documents),
+        "file_hashes": documents.select("doc_id", "sha256"),
+        "decode_failures": changes.failure_rows(documents),
+    }
+    run_together(target.spark, [land_extractions, land_chunks, *(partial(append, *table) for table in plain.items())])
+    # Classification makes a file known, so it lands last: until then a replay finds the same new files.
+    append(CLASSIFIED, classification_rows(documents))
+
+
 def added_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """What became of each file that ``live_add`` took in."""
     target = Tables(spark, output_dir)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storefolio.functions.jsontext import value_at
+from storefolio.operators.identity import chunked_documents
 from storefolio.operators.reshape import findings_array, with_payload
 from storefolio.operators.tasklog import logged_run
 from storefolio.retail.documents import EXTRACT_TASKS
 from storefolio.retail.landing import CLASSIFIED, DEFAULT_READER, EXTRACTED, DocumentReader
 from storefolio.sources.tables import Tables
-from storefolio.streaming.sinks import start_batches
+from storefolio.streaming.sinks import landed_ids, start_batches
 
 
 def incremental_classify(
@@ -32,7 +33,8 @@ def incremental_classify(
 
     def process(chunks: DataFrame, _: int) -> None:
         registry, staged = source.read("file_hashes"), source.read("staged_files")
-        target.append(CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED)))
+        done = landed_ids(target, CLASSIFIED, chunked_documents(chunks))
+        target.append(CLASSIFIED, reader.new_classifications(chunks, registry, staged, done))
 
     # A batch is read with all the columns of its stream, so text and embeddings are dropped before it starts.
     narrow = (arrivals or source.stream("docs_chunks")).select("chunk_id", "metadata")
@@ -54,9 +56,8 @@ def incremental_extract(
 
     def process(classified: DataFrame, _: int) -> None:
         with logged_run(target, EXTRACT_TASKS) as log, log.running(*EXTRACT_TASKS):
-            target.append(
-                EXTRACTED, reader.new_extractions(classified, source.read("staged_files"), target.read(EXTRACTED))
-            )
+            done = landed_ids(target, EXTRACTED, classified)
+            target.append(EXTRACTED, reader.new_extractions(classified, source.read("staged_files"), done))
 
     return [start_batches(arrivals or source.stream(CLASSIFIED), process, checkpoint_dir, interval)]
 

@@ -61,11 +61,11 @@ def refresh_search_index(
     """Keep the findings index current by adding each batch of extraction rows as a segment."""
     tables = Tables(spark, output_dir).below(FINDINGS_INDEX_FOLDER)
     corpus = findings_corpus(arrivals or Tables(spark, input_dir).stream(EXTRACTED))
-    return [
-        start_batches(
-            corpus, lambda rows, batch_id: add_segment(rows, spec, tables, batch_id), checkpoint_dir, interval
-        )
-    ]
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        add_segment(rows, spec, tables, segment=batch_id)
+
+    return [start_batches(corpus, process, checkpoint_dir, interval)]
 
 
 def stream_store_risk(
@@ -109,12 +109,14 @@ def refresh_permissions(
     changed group, or a group that holds one at any depth.
     """
     source, target = Tables(spark, input_dir), Tables(spark, output_dir)
-    folders, shares = source.read("library_folders"), permissions.direct_shares(source.read("docs_perms"))
-    target.append(
-        "access_documents", permissions.governed_documents(source.read("docs_chunks"), folders), once_for="start"
-    )
+    folders = source.read("library_folders")
+    documents = permissions.governed_documents(source.read("docs_chunks"), folders)
+    target.append("access_documents", documents, once_for="start")
     access = Access(
-        target.read("access_documents"), permissions.folder_grants(folders), target.empty("access_members"), shares
+        documents=target.read("access_documents"),
+        grants=permissions.folder_grants(folders),
+        members=target.empty("access_members"),
+        shares=permissions.direct_shares(source.read("docs_perms")),
     )
     target.append(CURRENT_READERS, access.readers().withColumn("version", F.lit(-1).cast("bigint")), once_for="start")
 

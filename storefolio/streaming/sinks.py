@@ -1,4 +1,4 @@
-"""Starting streams, and tables that are kept current by key."""
+"""Starting streams, and the tables that their batches write to."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storefolio.operators.joins import broadcast_if_small
 from storefolio.operators.ranking import last_per_key
 from storefolio.sources.tables import Tables
 
@@ -38,6 +39,17 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
+def landed_ids(tables: Tables, name: str, arrived: DataFrame) -> DataFrame:
+    """The ``file_id`` values of a landing table against which a batch of ``arrived`` rows has to be checked.
+
+    A large table is filtered by the batch's ids where it is read, so that no batch shuffles all that ever landed.
+    """
+    landed = tables.read_or_empty(name).select("file_id")
+    if tables.is_small(name):
+        return landed
+    return landed.join(broadcast_if_small(arrived.select("file_id").distinct()), "file_id", "left_semi")
+
+
 def upsert(tables: Tables, name: str, rows: DataFrame, version: int) -> None:
     """Make ``rows`` the current rows of their keys.
 

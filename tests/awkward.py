@@ -75,8 +75,8 @@ TEXTS = {
         "Finding 2 -- [Major] no\nfinding 3 -- [a] [b]\ncorrective:\nCorrective: twice\nFinding 4 -- [Major]\n"
         "Corrective:\nFinding 5 -- [critical]",
     ),
-    "breaks": ("INSPECTION", "Inspection Location: #1\nInspector: A\rB\u0085C \nFinding 1 -- [Major]\n🧊 x"),
-    "bars": ("MAINTENANCE", "worK order\nwo-1|status:|STATUS: x||priority:\tlow: now\nWO-2 | Status: y\nCost"),
+    "breaks": ("INSPECTION", "Inspection\u2028Location: #1\nInspector: A\rB\u0085C \nFinding 1 -- [Major]\n🧊\u2028x"),
+    "bars": ("MAINTENANCE", "wor\u212a order\nwo-1|status:|STATUS: x||priority:\tlow: now\nWO-2 | Status: y\nCost"),
     "twice": (
         "MAINTENANCE", "Work Order\nCost\n$1\nCost\n$2\nResolution\nproblem description\nCosts rose\nResolution: no"
     ),

@@ -25,6 +25,9 @@ READINGS = {
     "How many theft incidents were there?": "incident_reports, incident_count, text has theft",
     "How many orders mention pipe leaks, by category?": "maintenance_orders, order_count, text has pipe leak, category",
     "How many incidents at store 1?": "incident_reports, incident_count, store_number = 1",
+    "Count incidents at stores 1, 2 and #10500": (
+        "incident_reports, incident_count, store_number = 1; store_number = 2; store_number = 10500, store_number"
+    ),
     "Is it raining at store 10500?": "",
 }
 

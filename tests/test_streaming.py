@@ -57,7 +57,9 @@ def feed(spark, awkward_dir, tmp_path):
     return Feed(spark, awkward_dir, tmp_path)
 
 
-def test_each_document_is_classified_once(spark, awkward_dir, feed):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_each_document_is_classified_once_whatever_the_table_size(spark, awkward_dir, feed, monkeypatch, is_small):
+    monkeypatch.setattr(Tables, "is_small", lambda *_: is_small)
     feed.deliver(landing.incremental_classify, "docs_chunks", awkward.CHUNKS[::2])
     feed.deliver(landing.incremental_classify, "docs_chunks", awkward.CHUNKS, stop_after_writing="doc_classify_raw")
     assert_matches_sql(
