@@ -2,13 +2,14 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storefolio.session import work_folder
+from storefolio.session import run_together, work_folder
 from storefolio.sources.folders import Location
 from storefolio.sources.schemas import SCHEMAS
 
@@ -49,13 +50,15 @@ class Tables:
 
     def require(self, *names: str) -> None:
         """Fail early unless each table exists with its declared columns, which a read would fill with nulls."""
-        for name in names:
-            if not self.exists(name):
-                raise FileNotFoundError(f"Table {name} is missing from {self.folder}")
-            stored = self.spark.read.parquet(self.path(name)).columns
-            missing = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in stored]
-            if missing:
-                raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
+        run_together(self.spark, (partial(self._require, name) for name in names))
+
+    def _require(self, name: str) -> None:
+        if not self.exists(name):
+            raise FileNotFoundError(f"Table {name} is missing from {self.folder}")
+        stored = self.spark.read.parquet(self.path(name)).columns
+        missing = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in stored]
+        if missing:
+            raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given or declared schema; a table that has neither brings its own."""
@@ -67,10 +70,10 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         return not self.exists(name) or Location(self.spark, self.path(name)).size() < cores * SPLIT_BYTES
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Read a table for costly per-row work, dealing a small one out to all cores first."""
+    def read_spread(self, name: str, *keys: str) -> DataFrame:
+        """Read a table for costly per-row work. A small one is first dealt out to all cores, by ``keys`` if given."""
         rows = self.read(name)
-        return rows.repartition(self.spark.sparkContext.defaultParallelism) if self.is_small(name) else rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys) if self.is_small(name) else rows
 
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without rows, of the given or declared schema."""
