@@ -17,6 +17,7 @@ from storefolio.plans.questions import jobs as questions
 from storefolio.plans.reports import jobs as reports
 from storefolio.plans.search import jobs as search
 from storefolio.plans.structured import jobs as structured
+from storefolio.plans.views import sql
 from storefolio.session import build_session
 from storefolio.streaming.intake import live_add, stream_documents
 from storefolio.streaming.landing import incremental_classify, incremental_extract
@@ -40,6 +41,7 @@ OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
@@ -54,7 +56,7 @@ def all_jobs() -> dict[str, Callable]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     )
-    return {job.__name__: job for job in (*batch, *STREAMS)}
+    return {job.__name__: job for job in (*batch, sql, *STREAMS)}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.session import checkpoint
+from storefolio.session import checkpoint_spread
 from storefolio.sources.tables import Tables
 
 VECTORS_TABLE = "word_vectors"
@@ -26,6 +26,7 @@ DIMENSIONS = 48
 MAX_VOCABULARY = 1 << 15  # bounds the model, which is collected and sent to every task
 MIN_TEXTS_PER_WORD = 2
 PASSES = 3
+TASKS_PER_CORE = 4
 WORDS_PER_BLOCK = 256
 TEXTS_PER_PRODUCT = 1024
 
@@ -62,7 +63,9 @@ class ConceptModel:
             blocks = [total[first : first + WORDS_PER_BLOCK].ravel() for first in range(0, len(total), WORDS_PER_BLOCK)]
             yield pa.record_batch({"block": range(len(blocks)), "sums": blocks})
 
-        partial = bags.mapInArrow(task_sum, "block bigint, sums array<double>")
+        # Every task sends a whole matrix, so there are only a few tasks per core.
+        tasks = TASKS_PER_CORE * bags.sparkSession.sparkContext.defaultParallelism
+        partial = bags.coalesce(tasks).mapInArrow(task_sum, "block bigint, sums array<double>")
         summed = partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         blocks = summed.toArrow().sort_by("block")["sums"].combine_chunks()
         return blocks.flatten().to_numpy().reshape(self.vectors.shape)
@@ -81,7 +84,7 @@ class ConceptModel:
 
 def fit_concepts(texts: DataFrame, dimensions: int = DIMENSIONS) -> ConceptModel:
     """Learn from every distinct value of the column ``text``."""
-    bags = checkpoint(texts.select("text").dropna().distinct().select(_words(F.col("text")).alias("words")))
+    bags = checkpoint_spread(texts.select("text").dropna().distinct().select(_words(F.col("text")).alias("words")))
     common = (
         bags.select(F.explode("words").alias("word"))
         .groupBy("word")

@@ -17,7 +17,7 @@ from storefolio.functions.columns import once, sql_string
 from storefolio.functions.jsontext import is_object, value_at, with_json
 from storefolio.learning.splits import TEST, data_split
 from storefolio.operators.extract import with_lines
-from storefolio.session import checkpoint
+from storefolio.session import checkpoint_spread
 from storefolio.sources.tables import Tables, literal_rows
 
 RULES_TABLE = "field_rules"
@@ -59,7 +59,7 @@ class FieldRules:
             *(F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
         )
         documents = with_json(with_lines(examples), "label", "label").select("lines", known.alias("known"))
-        values = checkpoint(documents).select("lines", F.inline("known"))
+        values = checkpoint_spread(documents).select("lines", F.inline("known"))
 
         popularity = Window.partitionBy("field").orderBy(F.desc("count"), *RULE)
         candidates = (

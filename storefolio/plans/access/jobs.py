@@ -11,17 +11,17 @@ from storefolio.sources.tables import Tables
 def document_permissions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve folder grants, nested groups and direct shares into the addresses that may read each document.
 
-    Writes ``document_groups``, ``group_emails`` and ``document_readers`` in place of earlier ones, so that revoked
-    access is gone.
+    Writes each document's groups to ``docs_groups``, each group's addresses to ``perms_groups`` and each document's
+    list of readers to ``doc_group_perms``. All three replace earlier ones, so that revoked access is gone.
     """
     target = Tables.for_output(spark, output_dir)
     access = Access.resolve(Tables(spark, input_dir))
     readers, *_ = run_together(
         spark,
         [
-            lambda: target.replace("document_readers", access.readers()),
-            lambda: target.replace("document_groups", permissions.document_groups(access.documents, access.grants)),
-            lambda: target.replace("group_emails", access.members),
+            lambda: target.replace("doc_group_perms", access.readers()),
+            lambda: target.replace("docs_groups", permissions.document_groups(access.documents, access.grants)),
+            lambda: target.replace("perms_groups", access.members),
         ],
     )
     return permissions.reader_listing(readers)

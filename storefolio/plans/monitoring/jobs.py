@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefolio.operators import quality, tasklog
-from storefolio.operators.reshape import structured_records
 from storefolio.retail.documents import CLASSIFY_TASK
 from storefolio.retail.landing import CLASSIFIED, EXTRACTED
 from storefolio.retail.model import MODELS
-from storefolio.retail.tables import LAYOUTS
+from storefolio.retail.tables import LAYOUTS, read_records
 from storefolio.sources.tables import Tables
 
 
@@ -45,13 +44,13 @@ def extraction_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the values of the structured tables' declared keys that repeat or hold a null."""
-    records = structured_records(Tables(spark, input_dir).read(EXTRACTED), LAYOUTS)
+    records = read_records(Tables(spark, input_dir))
     return quality.key_violations(records, MODELS, parts=("file_id", "finding_level", "finding_description"))
 
 
 def domain_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the extracted values outside their declared lists, which exact filters would silently miss."""
-    return quality.domain_violations(structured_records(Tables(spark, input_dir).read(EXTRACTED), LAYOUTS), MODELS)
+    return quality.domain_violations(read_records(Tables(spark, input_dir)), MODELS)
 
 
 def approx_document_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that answer questions about the stores. Each derives the structured rows that it needs in one pass."""
+"""Jobs that answer questions about the stores.
+
+Each derives the structured rows that it needs from the extraction table, in one pass. A report over the structured
+tables also runs on a folder that holds only those, such as the one that ``refresh_tables`` keeps current.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,11 +15,11 @@ from storefolio.functions.values import store_number
 from storefolio.operators import metrics
 from storefolio.operators.extract import extract_fields
 from storefolio.operators.metrics import MetricRequest, TableModel
-from storefolio.operators.reshape import structured_records
 from storefolio.retail import history, reports
 from storefolio.retail.documents import INSPECTION, INSPECTION_FORM
 from storefolio.retail.landing import DEFAULT_READER, EXTRACTED
 from storefolio.retail.model import INCIDENTS, INSPECTIONS, MODELS, ORDERS, PLANOGRAMS
+from storefolio.retail.tables import read_records
 from storefolio.sources.tables import Tables
 
 BACKLOG_REPORT_DATE = date(2026, 2, 15)
@@ -29,7 +33,7 @@ OVERVIEW_REQUESTS = (
 
 
 def _records(spark: SparkSession, input_dir: str, *models: TableModel) -> DataFrame:
-    return structured_records(Tables(spark, input_dir).read(EXTRACTED), [model.layout for model in models])
+    return read_records(Tables(spark, input_dir), [model.layout for model in models])
 
 
 def critical_stores_from_text(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """The four structured tables, and the searchable text of their rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.operators.reshape import Layout, by_doc_type, payload_text, stack_tables, with_payload
+from storefolio.operators.reshape import (
+    Layout,
+    by_doc_type,
+    payload_text,
+    stack_tables,
+    structured_records,
+    with_payload,
+)
 from storefolio.retail.documents import INCIDENT, INSPECTION, MAINTENANCE, PLANOGRAM
+from storefolio.retail.landing import EXTRACTED
 from storefolio.sources.tables import Tables
 
 INSPECTION_FINDINGS = Layout(
@@ -91,9 +101,16 @@ def search_corpus(records: DataFrame) -> DataFrame:
     )
 
 
-def stored_records(tables: Tables) -> DataFrame:
-    """The four written tables of a folder, stacked."""
-    return stack_tables((layout, tables.read_or_empty(layout.name, layout.schema)) for layout in LAYOUTS)
+def stored_records(tables: Tables, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The written structured tables of a folder, stacked."""
+    return stack_tables((layout, tables.read_or_empty(layout.name, layout.schema)) for layout in layouts)
+
+
+def read_records(tables: Tables, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Stacked structured rows from a folder's extraction table or, if it holds only those, from the written tables."""
+    if not tables.exists(EXTRACTED) and all(tables.exists(layout.name) for layout in layouts):
+        return stored_records(tables, layouts)
+    return structured_records(tables.read(EXTRACTED), layouts)
 
 
 def document_outcomes(classified: DataFrame, extracted: DataFrame, records: DataFrame) -> DataFrame:

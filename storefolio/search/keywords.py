@@ -38,8 +38,9 @@ def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) ->
         "request_id", "depth", F.explode("scopes").alias("scope"), F.explode(words).alias("token")
     )
     weighted_terms = (
-        index.vocabulary()
-        .join(batch.hinted(terms), "token")
+        index.statistics.join(batch.hinted(terms), "token")
+        .groupBy(terms.columns)
+        .agg(F.sum("entry_count").alias("entry_count"))
         .select(
             *terms.columns,
             rarity(F.col("entry_count"), totals["entry_count"]).alias("rarity"),

@@ -91,7 +91,10 @@ def _train(vectors: DataFrame) -> Centres:
     """Centres per vector length. They are fitted to a bounded selection by hash, so the same input gives the same."""
     total = vectors.count()
     wanted = min(MAX_CELLS, math.isqrt(total) + 1) * TRAINING_ROWS_PER_CELL
-    selection = vectors.orderBy(F.xxhash64("entry_id")).limit(wanted).select("embedding").toArrow()
+    # Thinning first keeps every task from sending its own best rows to the one that picks among them.
+    drawn = vectors.withColumn("draw", F.abs(F.xxhash64("entry_id") / 2.0**63))
+    thinned = drawn.where(F.col("draw") * total <= 2 * wanted).dropDuplicates(["entry_id"])
+    selection = thinned.orderBy("draw", "entry_id").limit(wanted).select("embedding").toArrow()
     examples = UnitVectors.of(selection["embedding"].combine_chunks())
     return {length: _spherical_k_means(matrix) for length, _, matrix in _by_length(examples)}
 

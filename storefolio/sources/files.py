@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefolio.functions import paths
+from storefolio.session import temporary_settings
 from storefolio.sources.folders import Location
 from storefolio.sources.tables import arrival_options
 
@@ -95,12 +96,8 @@ def watch_files(
 
 def _load(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Loading lists the tree, so the number of listing tasks is changed for just that moment."""
-    before = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, _listing_tasks(spark))
-    try:
+    with temporary_settings(spark, {LISTING_TASKS: _listing_tasks(spark)}):
         return spark.read.format("binaryFile").load(root, recursiveFileLookup=True, **options)
-    finally:
-        spark.conf.set(LISTING_TASKS, before)
 
 
 def _listing_tasks(spark: SparkSession) -> int:

@@ -15,12 +15,20 @@ from storefolio.retail.reports import document_severities
 from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER, findings_corpus
 from storefolio.retail.tables import INCIDENT_REPORTS, INSPECTION_FINDINGS, LAYOUTS, stored_records
 from storefolio.search.index import IndexSpec, add_segment
+from storefolio.session import temporary_settings
 from storefolio.sources.tables import Tables
 from storefolio.streaming.sinks import current_rows, start_appending, start_batches, upsert
 
 STORE_RISK = "store_risk"
 CURRENT_READERS = "current_readers"
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def refresh_tables(
     spark: SparkSession,
@@ -75,11 +83,15 @@ def stream_store_risk(
     checkpoint_dir: str,
     interval: str | None = "5 minutes",
     arrivals: DataFrame | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep each store's risk summary current as inspections and incidents land.
 
     A stream cannot count distinct values, but it can drop repeats and count what is left. Every row says that its
     document exists, and a severe row also says that it is severe; each statement is counted the first time only.
+
+    Statements never expire, so they are kept in RocksDB and not on the heap. The first start fixes the number of
+    ``state_partitions``, by default to the session's shuffle partitions.
     """
     raw, target = arrivals or Tables(spark, input_dir).stream(EXTRACTED), Tables(spark, output_dir)
     rows = document_severities(structured_records(raw, [INSPECTION_FINDINGS, INCIDENT_REPORTS]))
@@ -87,7 +99,9 @@ def stream_store_risk(
     summary = statements.dropDuplicates().groupBy("store_number").agg(
         F.count_if(~F.col("is_severe")).alias("total_docs"), F.count_if("is_severe").alias("high_severity_docs")
     )
-    return [start_batches(summary, partial(upsert, target, STORE_RISK), checkpoint_dir, interval)]
+    partitioning = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with temporary_settings(spark, STATE_ON_DISK | partitioning):
+        return [start_batches(summary, partial(upsert, target, STORE_RISK), checkpoint_dir, interval)]
 
 
 def current_store_risk(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from storefolio.session import build_session
+from storefolio.session import build_session, temporary_settings
 from tests import awkward
 from tests.helpers import write_tables
 
@@ -40,13 +41,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

@@ -1,14 +1,16 @@
-"""The command line."""
+"""The command line, and SQL over the views."""
 
 from storefolio.cli import STREAMS, all_jobs, build_parser, main
+from storefolio.plans.views import sql
 from storefolio.streaming.refresh import current_store_risk
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_sql
 
 
 def test_every_job_has_a_command():
     parser = build_parser()
     for name, job in all_jobs().items():
-        assert parser.parse_args([name, "in", *(["out", "state"] if job in STREAMS else [])]).job is job
+        further = ["out", "state"] if job in STREAMS else ["SELECT 1"] if job is sql else []
+        assert parser.parse_args([name, "in", *further]).job is job
     assert parser.parse_args(["refresh_search_index", "in", "out", "state"]).interval == "1 hour"
 
 
@@ -20,3 +22,14 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
 def test_a_stream_can_catch_up_on_a_table_that_is_one_file(spark, sample_dir, tmp_path):
     main(["stream_store_risk", sample_dir, str(tmp_path / "out"), str(tmp_path / "state"), "--once"])
     assert_matches_sql(current_store_risk(spark, str(tmp_path / "out")), sample_dir, "store_risk_summary")
+
+
+def test_sql_reads_json_paths_and_structured_tables(spark, awkward_dir):
+    statement = """
+        SELECT (SELECT count(DISTINCT metadata:id::string) FROM docs_chunks),
+            (SELECT count(*) FROM MAINTENANCE_ORDERS),
+            (SELECT count(*) FROM search_corpus)
+    """
+    sizes = [len(run_sql(awkward_dir, name)[1]) for name in ("maintenance_orders", "search_corpus")]
+    ((_, documents, _),) = run_sql(awkward_dir, "ingest_counts")[1]
+    assert sql(spark, awkward_dir, statement).first() == (documents, *sizes)

@@ -9,7 +9,7 @@ from storefolio import plans
 from storefolio.cli import STREAMS, all_jobs
 from tests.helpers import bag, run_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if job not in STREAMS}
+JOBS = {name: job for name, job in all_jobs().items() if job not in STREAMS and name != "sql"}
 STATEMENTS = {path.stem for path in Path(plans.__file__).parent.glob("*/*.sql")}
 
 # The column by which each listing is ordered, and whether it descends. Nulls come last.

@@ -75,8 +75,8 @@ def test_revoked_access_is_gone_after_a_rebuild(spark, awkward_dir, tmp_path):
         jobs.build_chunk_index(spark, folder, output.folder)
         document_permissions(spark, folder, output.folder)
     assert jobs.secure_chunk_search(spark, awkward_dir, output.folder).isEmpty()
-    assert output.read("group_emails").isEmpty()
-    assert output.read("document_readers").where("size(user_emails) > 0").isEmpty()
+    assert output.read("perms_groups").isEmpty()
+    assert output.read("doc_group_perms").where("size(user_emails) > 0").isEmpty()
 
 
 def test_any_table_can_be_indexed_with_any_embedder(spark, tmp_path):

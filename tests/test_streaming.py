@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from storefolio.plans.reports.jobs import store_measures
 from storefolio.plans.search.jobs import hybrid_search
 from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER
 from storefolio.search.index import SearchIndex
@@ -87,6 +88,7 @@ def test_tables_catch_up_after_a_stop_between_their_writes(spark, awkward_dir, f
     for layout in refresh.LAYOUTS:
         assert_matches_sql(feed.output.read(layout.name), awkward_dir, layout.name)
     assert_matches_sql(refresh.rows_per_document(spark, feed.output.folder), awkward_dir, "rows_per_document")
+    assert_matches_sql(store_measures(spark, feed.output.folder), awkward_dir, "store_measures")
 
 
 def test_a_refreshed_index_answers_like_a_rebuilt_one(spark, awkward_dir, feed):
