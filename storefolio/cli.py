@@ -19,9 +19,9 @@ from storefolio.plans.search import jobs as search
 from storefolio.plans.structured import jobs as structured
 from storefolio.plans.views import sql
 from storefolio.session import build_session
+from storefolio.streaming import refresh
 from storefolio.streaming.intake import live_add, stream_documents
 from storefolio.streaming.landing import incremental_classify, incremental_extract
-from storefolio.streaming.refresh import refresh_permissions, refresh_search_index, refresh_tables, stream_store_risk
 from storefolio.streaming.sinks import await_all
 
 BATCH_MODULES = (ingest, landing, structured, reports, monitoring, access, search, learning, questions)
@@ -30,10 +30,11 @@ STREAMS = (
     live_add,
     incremental_classify,
     incremental_extract,
-    refresh_tables,
-    refresh_search_index,
-    refresh_permissions,
-    stream_store_risk,
+    refresh.refresh_tables,
+    refresh.refresh_search_index,
+    refresh.refresh_chunk_index,
+    refresh.refresh_permissions,
+    refresh.stream_store_risk,
 )
 
 # How a parameter of each type is read from the command line. Parameters of other types are for Python callers.

@@ -5,7 +5,6 @@ rules of each field are tried on all examples, and a decision list (Rivest, 1987
 No label, heading or layout is built in.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -55,36 +54,16 @@ class FieldRules:
     @classmethod
     def fit(cls, examples: DataFrame, fields: Sequence[str]) -> "FieldRules":
         """Learn to read ``fields`` from examples of a ``text`` and its JSON ``label``."""
-        known = F.array(
-            *(F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
-        )
-        documents = with_json(with_lines(examples), "label", "label").select("lines", known.alias("known"))
+        known = (F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
+        documents = with_json(with_lines(examples), "label", "label").select("lines", F.array(*known).alias("known"))
         values = checkpoint_spread(documents).select("lines", F.inline("known"))
-
-        popularity = Window.partitionBy("field").orderBy(F.desc("count"), *RULE)
-        candidates = (
-            _proposals(values)
-            .groupBy("field", *RULE)
-            .count()
-            .withColumn("place", F.row_number().over(popularity))
-            .where(F.col("place") <= RULES_TRIED_PER_FIELD)
-            .groupBy("field")
-            .agg(F.sort_array(F.collect_list(F.struct("place", *RULE))).alias("rules"))
-        )
-        # For each candidate: true if it reads the example's value, false if it reads another, null if it finds nothing.
-        answer = _answer_sql("rule.pattern", "rule.prefix", "rule.is_upper")
-        outcomes = F.expr(f"transform(rules, rule -> {answer} = coalesce(value, ''))").alias("outcomes")
-        tallies = values.join(F.broadcast(candidates), "field").groupBy("field", "rules", outcomes).count()
-        by_field = defaultdict(list)
-        for tally in tallies.orderBy(F.desc("count"), "field", "outcomes").limit(MAX_OUTCOME_PATTERNS).collect():
-            by_field[tally["field"]].append(tally)
-        return cls(
-            [
-                {"field": field, "precedence": precedence, **{part: rule[part] for part in RULE}}
-                for field in fields
-                for precedence, rule in enumerate(_decision_list(by_field[field]))
-            ]
-        )
+        tallies = _outcome_tallies(values, _candidates(values))
+        rules = [
+            {"field": field, "precedence": precedence, **{part: rule[part] for part in RULE}}
+            for field in fields
+            for precedence, rule in enumerate(_decision_list([tally for tally in tallies if tally["field"] == field]))
+        ]
+        return cls(rules)
 
     @classmethod
     def load(cls, tables: Tables) -> "FieldRules":
@@ -132,6 +111,28 @@ def _answer_sql(pattern: str, prefix: str, is_upper: str) -> str:
     return f"({prefix} || get(array_remove(array(if({is_upper}, upper({found}), {found})), ''), 0))"
 
 
+def _candidates(values: DataFrame) -> DataFrame:
+    """One row per field, with its most proposed ``rules``."""
+    popularity = Window.partitionBy("field").orderBy(F.desc("count"), *RULE)
+    return (
+        _proposals(values)
+        .groupBy("field", *RULE)
+        .count()
+        .withColumn("place", F.row_number().over(popularity))
+        .where(F.col("place") <= RULES_TRIED_PER_FIELD)
+        .groupBy("field")
+        .agg(F.sort_array(F.collect_list(F.struct("place", *RULE))).alias("rules"))
+    )
+
+
+def _outcome_tallies(values: DataFrame, candidates: DataFrame) -> list[Row]:
+    """How many examples have each list of ``outcomes``: per rule, true if right, false if wrong, null if silent."""
+    answer = _answer_sql("rule.pattern", "rule.prefix", "rule.is_upper")
+    outcomes = F.expr(f"transform(rules, rule -> {answer} = coalesce(value, ''))").alias("outcomes")
+    tallies = values.join(F.broadcast(candidates), "field").groupBy("field", "rules", outcomes).count()
+    return tallies.orderBy(F.desc("count"), "field", "outcomes").limit(MAX_OUTCOME_PATTERNS).collect()
+
+
 def _decision_list(tallies: list[Row]) -> Iterator[Row]:
     """Keep taking the rule that is most reliable on the examples that no earlier rule answers."""
 
@@ -183,7 +184,8 @@ def _proposals(values: DataFrame) -> DataFrame:
     shape = F.when(
         F.col("core").rlike(r"^\S*[0-9]\S*\z"), F.concat(F.lit("("), _generalised(F.col("core")), F.lit(")"))
     )
-    patterns = [F.concat(F.lit("(?is)"), opening, ending) for opening in openings for ending in endings]
+    flags = F.when(F.col("backwards") == "", r"(?is)\A").otherwise("(?is)")
+    patterns = [F.concat(flags, opening, ending) for opening in openings for ending in endings]
     return located.withColumn("pattern", F.explode(F.array(shape, *patterns))).dropna(subset="pattern")
 
 

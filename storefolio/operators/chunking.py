@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefolio.operators.inference import Embedder
 from storefolio.operators.ranking import with_position
 
 CHUNK_SIZE = 1000
@@ -27,10 +28,10 @@ def chunk_text(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
     )
 
 
-def chunk_rows(files: DataFrame, first_id: Column) -> DataFrame:
+def chunk_rows(files: DataFrame, first_id: Column, embedder: Embedder | None = None) -> DataFrame:
     """Decoded files as rows of the chunk table, numbered from ``first_id`` in file and text order.
 
-    Embeddings come from an outside model and are left null.
+    Embeddings are left null unless the ``embedder`` of the stored chunks is given.
     """
     passages = chunk_text(files.select("file_id", "full_name", "modified_at", "text"))
     return with_position(passages, ["file_id", "chunk_index"]).select(
@@ -40,7 +41,7 @@ def chunk_rows(files: DataFrame, first_id: Column) -> DataFrame:
         "chunk_index",
         "chunk",
         F.col("modified_at").alias("ingested_at"),
-        F.lit(None).cast("array<float>").alias("embedding"),
+        (embedder(F.col("chunk")) if embedder else F.lit(None)).cast("array<float>").alias("embedding"),
     )
 
 

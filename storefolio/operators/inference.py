@@ -13,6 +13,9 @@ from storefolio.functions.columns import ColumnOrName, as_column
 
 ModelLoader = Callable[[], Callable[..., Any]]
 
+# Maps a text column to a vector column.
+Embedder = Callable[[Column], Column]
+
 
 def model_result(load_model: ModelLoader, output_type: str, *inputs: ColumnOrName) -> Column:
     """A struct of the model's ``output`` for ``inputs`` and, if the call raised, its ``error``.

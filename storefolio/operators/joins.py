@@ -95,7 +95,7 @@ def tiles(left: DataFrame, right: DataFrame, key: str, left_rows: int, right_row
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
     """Inner join for sides of distinct rows whose output dwarfs its input.
 
-    Spark judges skew by input size and would leave the whole output of a hot key to one task; tiles spread it.
+    Spark measures skew by input size and would leave the whole output of a hot key to one task; tiles spread it.
     """
     sides = run_together(left.sparkSession, [partial(checkpoint, left), partial(checkpoint, right)])
     left, right = tiles(*sides, key, block_rows, block_rows)

@@ -9,13 +9,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefolio.operators.inference import Embedder
+from storefolio.operators.permissions import Access
 from storefolio.operators.reshape import structured_records
 from storefolio.retail import search
 from storefolio.retail.landing import EXTRACTED
 from storefolio.retail.search import CHUNKS_SERVICE, FINDINGS_INDEX, FINDINGS_SERVICE, SecureChunkIndex
 from storefolio.retail.tables import LAYOUTS
 from storefolio.search import nearest, ranking
-from storefolio.search.embedders import Embedder, hashed_counts
+from storefolio.search.embedders import hashed_counts
 from storefolio.search.index import IndexSpec, SearchIndex
 from storefolio.search.nearest import CellIndex
 from storefolio.search.requests import Service, parse_requests, valid_requests
@@ -75,6 +77,12 @@ def build_chunk_index(spark: SparkSession, input_dir: str, output_dir: str | Non
     return SecureChunkIndex.build(Tables(spark, input_dir), tables).listing()
 
 
+def update_chunk_access(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve anew who may read the documents of a chunk index, leaving its text alone, and count their readers."""
+    tables = Tables.for_output(spark, output_dir).below(search.CHUNK_INDEX_FOLDER)
+    return Access.resolve(Tables(spark, input_dir)).save(tables).reader_counts()
+
+
 def secure_chunk_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search the raw chunks by keywords and vectors, returning only what each request's user may read."""
     requests = _requests(spark, input_dir, CHUNKS_SERVICE)

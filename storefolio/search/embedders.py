@@ -17,9 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import tokens
-from storefolio.operators.inference import ModelLoader, model_result
-
-Embedder = Callable[[Column], Column]
+from storefolio.operators.inference import Embedder, ModelLoader, model_result
 
 
 def hashed_counts(text: Column) -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
 from storefolio.functions.text import tokens
+from storefolio.operators.inference import Embedder
 from storefolio.operators.joins import broadcast_if_small
-from storefolio.search.embedders import Embedder, hashed_counts
+from storefolio.search.embedders import hashed_counts
 from storefolio.sources.tables import Tables
 
 # Every entry holds this stand-in as often as it has tokens, so its statistics are the totals of the index.

@@ -11,6 +11,7 @@ from storefolio.operators import changes
 from storefolio.operators.chunking import chunk_rows, next_chunk_id
 from storefolio.operators.classify import classification_rows
 from storefolio.operators.decoding import Decoders, decode_files
+from storefolio.operators.inference import Embedder
 from storefolio.operators.reshape import structured_table
 from storefolio.retail.landing import CLASSIFIED, DEFAULT_READER, EXTRACTED, DocumentReader
 from storefolio.retail.tables import LAYOUTS, document_outcomes, stored_records
@@ -44,6 +45,7 @@ def live_add(
     arrivals: DataFrame | None = None,
     reader: DocumentReader = DEFAULT_READER,
     decoders: Decoders | None = None,
+    embedder: Embedder | None = None,
 ) -> list[StreamingQuery]:
     """Carry each new file of the change feed from its bytes to structured rows, with no manual step.
 
@@ -57,12 +59,14 @@ def live_add(
     def process(feed: DataFrame, batch_id: int) -> None:
         known = landed_ids(source, CLASSIFIED, feed).union(landed_ids(target, CLASSIFIED, feed)).distinct()
         new_files = changes.first_versions(feed).join(known, "file_id", "left_anti")
-        _land(checkpoint(reader.classify(decode_files(new_files, decoders))), reader, target, batch_id)
+        _land(checkpoint(reader.classify(decode_files(new_files, decoders))), reader, embedder, target, batch_id)
 
     return [start_batches(arrivals or source.stream("library_changes"), process, checkpoint_dir, interval)]
 
 
-def _land(documents: DataFrame, reader: DocumentReader, target: Tables, batch_id: int) -> None:
+def _land(
+    documents: DataFrame, reader: DocumentReader, embedder: Embedder | None, target: Tables, batch_id: int
+) -> None:
     """Append a batch of decoded and classified files to every table, each table once per batch."""
     append = partial(target.append, once_for=batch_id)
 
@@ -72,7 +76,7 @@ def _land(documents: DataFrame, reader: DocumentReader, target: Tables, batch_id
         run_together(target.spark, [partial(append, EXTRACTED, extracted), *derived])
 
     def land_chunks() -> None:
-        append("docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks"))))
+        append("docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks")), embedder))
 
     plain = {
         "staged_files": changes.stage_rows(documents),

@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storefolio.operators import groups, permissions
+from storefolio.operators.identity import with_chunk_metadata
 from storefolio.operators.permissions import Access
 from storefolio.operators.reshape import structured_records, structured_table, table_name
 from storefolio.retail.landing import EXTRACTED
 from storefolio.retail.reports import document_severities
-from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER, findings_corpus
+from storefolio.retail.search import (
+    CHUNK_INDEX,
+    CHUNK_INDEX_FOLDER,
+    FINDINGS_INDEX,
+    FINDINGS_INDEX_FOLDER,
+    findings_corpus,
+)
 from storefolio.retail.tables import INCIDENT_REPORTS, INSPECTION_FINDINGS, LAYOUTS, stored_records
 from storefolio.search.index import IndexSpec, add_segment
 from storefolio.session import temporary_settings
 from storefolio.sources.tables import Tables
-from storefolio.streaming.sinks import current_rows, start_appending, start_batches, upsert
+from storefolio.streaming.sinks import current_rows, landed_ids, start_appending, start_batches, upsert
 
 STORE_RISK = "store_risk"
 CURRENT_READERS = "current_readers"
@@ -76,6 +83,28 @@ def refresh_search_index(
     return [start_batches(corpus, process, checkpoint_dir, interval)]
 
 
+def refresh_chunk_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = "1 hour",
+    arrivals: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Keep the chunk index current by adding the chunks that it lacks as a segment.
+
+    Nobody finds the chunks of a new document until ``update_chunk_access`` has resolved its readers.
+    """
+    tables = Tables(spark, output_dir).below(CHUNK_INDEX_FOLDER)
+
+    def process(chunks: DataFrame, batch_id: int) -> None:
+        new = chunks.join(landed_ids(tables, "entries", chunks, "chunk_id"), "chunk_id", "left_anti")
+        add_segment(with_chunk_metadata(new), CHUNK_INDEX, tables, segment=batch_id)
+
+    chunks = arrivals or Tables(spark, input_dir).stream("docs_chunks")
+    return [start_batches(chunks, process, checkpoint_dir, interval)]
+
+
 def stream_store_risk(
     spark: SparkSession,
     input_dir: str,

@@ -39,15 +39,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def landed_ids(tables: Tables, name: str, arrived: DataFrame) -> DataFrame:
-    """The ``file_id`` values of a landing table against which a batch of ``arrived`` rows has to be checked.
+def landed_ids(tables: Tables, name: str, arrived: DataFrame, key: str = "file_id") -> DataFrame:
+    """The ``key`` values of a table against which a batch of ``arrived`` rows has to be checked.
 
     A large table is filtered by the batch's ids where it is read, so that no batch shuffles all that ever landed.
     """
-    landed = tables.read_or_empty(name).select("file_id")
-    if tables.is_small(name):
-        return landed
-    return landed.join(broadcast_if_small(arrived.select("file_id").distinct()), "file_id", "left_semi")
+    ids = arrived.select(key)
+    landed = tables.read_or_empty(name, ids.schema.toDDL())
+    return landed if tables.is_small(name) else landed.join(broadcast_if_small(ids.distinct()), key, "left_semi")
 
 
 def upsert(tables: Tables, name: str, rows: DataFrame, version: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from storefolio.plans.reports.jobs import store_measures
-from storefolio.plans.search.jobs import hybrid_search
+from storefolio.plans.search.jobs import hybrid_search, secure_chunk_search, update_chunk_access
 from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER
 from storefolio.search.index import SearchIndex
 from storefolio.sources.tables import Tables
@@ -101,6 +101,13 @@ def test_a_refreshed_index_answers_like_a_rebuilt_one(spark, awkward_dir, feed):
     assert_matches_sql(hybrid_search(spark, awkward_dir, feed.output.folder), awkward_dir, "hybrid_search")
 
 
+def test_a_refreshed_chunk_index_holds_each_chunk_once(spark, awkward_dir, feed):
+    feed.deliver(refresh.refresh_chunk_index, "docs_chunks", awkward.CHUNKS[::2])
+    feed.deliver(refresh.refresh_chunk_index, "docs_chunks", awkward.CHUNKS, stop_after_writing="entries")
+    update_chunk_access(spark, awkward_dir, feed.output.folder)
+    assert_matches_sql(secure_chunk_search(spark, awkward_dir, feed.output.folder), awkward_dir, "secure_chunk_search")
+
+
 def test_store_risk_counts_a_returning_file_once(spark, awkward_dir, feed):
     harmless_at_first = awkward.extracted("i1", "INSPECTION", awkward.inspection("7", None, "Minor"))
     feed.deliver(refresh.stream_store_risk, "doc_extract_raw", [harmless_at_first, *awkward.EXTRACTIONS[3::2]])

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from storefolio.plans.ingest.jobs import sync_library
+from storefolio.search.embedders import model_embedder
 from storefolio.sources.tables import Tables
 from tests.helpers import add_rows, bag, change, chunk, pdf, staged, write_tables
 
@@ -65,6 +66,13 @@ def test_applying_the_same_changes_again_changes_nothing(spark, folders):
         assert bag(first) == bag(second)
 
 
+def test_new_chunks_can_be_embedded(spark, folders):
+    embedder = model_embedder(lambda: lambda text: [len(text), 1])
+    sync_library(spark, str(folders / "in"), str(folders / "embedded"), embedder=embedder)
+    chunks = sorted(Tables(spark, str(folders / "embedded")).read("docs_chunks").collect())
+    assert [row.embedding for row in chunks] == [None, None, [1000, 1], [201, 1]]
+
+
 def test_the_input_folder_is_never_the_output(spark, folders):
     with pytest.raises(ValueError, match="must differ"):
         sync_library(spark, str(folders / "in"), f"file:{folders}/out/../in/")
