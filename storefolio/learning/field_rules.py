@@ -179,7 +179,8 @@ def _proposals(values: DataFrame) -> DataFrame:
     next_word = _generalised(F.regexp_extract("after", r"^\s*\S*\s?", 0))
     endings = (
         F.when(F.col("after").rlike(r"^(?:\n|\z)"), r"([^\n]+)"),
-        F.when(F.col("after") == "", "(.+)").otherwise(F.concat(F.lit("(.*?)"), next_word)),
+        # Optional, so that a missing end is looked for once and not again after every later opening.
+        F.when(F.col("after") == "", "(.+)").otherwise(F.format_string("(?:(.*?)%s)?", next_word)),
     )
     shape = F.when(
         F.col("core").rlike(r"^\S*[0-9]\S*\z"), F.concat(F.lit("("), _generalised(F.col("core")), F.lit(")"))

@@ -25,6 +25,8 @@ from storefolio.sources.tables import Tables
 # Every entry holds this stand-in as often as it has tokens, so its statistics are the totals of the index.
 ANY_TOKEN = ""
 
+LOOK_BACK_STEPS = (1, 8, 128, 4096)
+
 
 @dataclass(frozen=True)
 class IndexSpec:
@@ -128,13 +130,15 @@ def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
 def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None = None) -> DataFrame:
     shared = ["segment", "entry_id", "copies", *spec.attributes]
     # Sorted, an entry's equal tokens form a run. The last of a run stands for it and measures it, without a shuffle.
-    frequency = """CASE WHEN place = 0 THEN size(tokens) - 1
-        WHEN token = get(tokens, place - 1) THEN int(place + 2 - array_position(tokens, token))
-        ELSE 1 END"""
+    # It looks back only as far as the first step that leaves the run, which keeps the work linear in long texts.
+    steps = (f"WHEN NOT token <=> get(tokens, place - {step}) THEN {step}" for step in LOOK_BACK_STEPS)
+    frequency = """CASE WHEN place = 0 THEN size(tokens) - 1 WHEN reach = 1 THEN 1
+        ELSE int(reach + 1 - array_position(slice(tokens, place + 2 - reach, reach), token)) END"""
     postings = (
         entries.select(*shared, once(F.sort_array(_indexed_tokens(spec.text))).alias("tokens"))
         .selectExpr("*", "posexplode(tokens) AS (place, token)")
         .where("NOT token <=> get(tokens, place + 1)")
+        .selectExpr("*", f"least(CASE {' '.join(steps)} END, place + 1) AS reach")
         .selectExpr("token", f"{frequency} AS frequency", "size(tokens) - 1 AS token_count", *shared)
     )
     if only_for is not None:

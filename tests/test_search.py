@@ -92,6 +92,15 @@ def test_any_table_can_be_indexed_with_any_embedder(spark, tmp_path):
     assert bag(hits.collect()) == bag([(1, 1, 1.0, "banana"), (1, 2, 5**-0.5, "cocoa")])
 
 
+def test_frequencies_are_exact_for_runs_of_any_length(spark, tmp_path):
+    lengths = {f"w{length}": length for length in (1, 2, 7, 8, 9, 127, 128, 129, 4095, 4096, 4097, 20_000)}
+    text = " ".join(word for word, length in lengths.items() for _ in range(length))
+    rows = spark.createDataFrame([(text,)], "note string")
+    index = SearchIndex.build(rows, IndexSpec("note", ("note",)), Tables(spark, str(tmp_path)))
+    assert dict(index.vocabulary().drop("entry_count").collect()) == lengths
+    assert index.totals().first() == (1, sum(lengths.values()))
+
+
 def test_copies_are_stored_once_but_fill_as_many_places(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("if(id = 0, 'leak leak', 'a leak') AS note")
     index = SearchIndex.build(rows, IndexSpec("note", ("note",)), Tables(spark, str(tmp_path)))
