@@ -1,10 +1,16 @@
 """Who is in which group, directly and through groups inside groups."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefolio.functions.values import email_address
-from storefolio.session import checkpoint
+from storefolio.operators.joins import many_to_many_join
+from storefolio.session import checkpoint, run_together
+
+MAX_GROUPS_OF_A_COHORT = 64
 
 
 def direct_users(memberships: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,21 +55,49 @@ def with_outer_groups(groups: DataFrame, nesting: DataFrame) -> DataFrame:
     return outer.select("group_name").union(groups.select("group_name")).distinct()
 
 
-def reachable_users(nesting: DataFrame, direct: DataFrame) -> DataFrame:
-    """The ``direct`` users of each group and of the groups nested in it, once per route, with the route's ``depth``."""
-    inherited = nesting.join(direct.withColumnRenamed("group_name", "inner_group"), "inner_group").drop("inner_group")
-    return direct.withColumn("depth", F.lit(0)).unionByName(inherited)
-
-
 def nested_group_members(memberships: DataFrame, users: DataFrame) -> DataFrame:
     """Each group and user that it reaches, with the user's address and the least ``depth``."""
-    routes = reachable_users(nested_groups(memberships), direct_users(memberships, users))
-    return routes.groupBy("group_name", "login_name", "user_email").agg(F.min("depth").alias("depth"))
+    direct = direct_users(memberships, users)
+    inner = direct.withColumnRenamed("group_name", "inner_group")
+    inherited = many_to_many_join(nested_groups(memberships), inner, "inner_group").drop("inner_group")
+    routes = direct.withColumn("depth", F.lit(0)).unionByName(inherited)
+    return routes.groupBy(direct.columns).agg(F.min("depth").alias("depth"))
 
 
-def group_emails(nesting: DataFrame, direct: DataFrame) -> DataFrame:
-    """Each distinct ``group_name`` and ``user_email`` that it reaches."""
-    return reachable_users(nesting, direct.dropna(subset="user_email")).select("group_name", "user_email").distinct()
+@dataclass(frozen=True)
+class Cohorts:
+    """People, bundled by their direct groups.
+
+    Those who are in exactly the same groups can read the same, so a group of a million users that every other group
+    holds still takes one row per group.
+    """
+
+    nesting: DataFrame  # as from nested_groups
+    members: DataFrame  # group_name, cohort; with nested groups resolved
+    people: DataFrame  # user_email, cohort
+
+    @classmethod
+    def resolve(cls, memberships: DataFrame, users: DataFrame) -> "Cohorts":
+        """Bundle the users that have an address, and find the groups that reach each bundle."""
+        direct = direct_users(memberships, users).select("user_email", "group_name").dropna().distinct()
+        actions = [partial(nested_groups, memberships), partial(checkpoint, _cohort_of_each(direct))]
+        nesting, people = run_together(memberships.sparkSession, actions)
+        own = direct.join(people, "user_email").select("group_name", "cohort").distinct()
+        inherited = nesting.join(own.withColumnRenamed("group_name", "inner_group"), "inner_group")
+        return cls(nesting, own.union(inherited.select(own.columns)).distinct(), people)
+
+
+def _cohort_of_each(direct: DataFrame) -> DataFrame:
+    """Someone in very many groups is a cohort of one, so that no long list is ever built."""
+    place = F.row_number().over(Window.partitionBy("user_email").orderBy("group_name"))
+    groups = F.sort_array(F.collect_list("group_name"))
+    alone = F.when(F.count("*") > MAX_GROUPS_OF_A_COHORT, F.col("user_email"))
+    return (
+        direct.withColumn("place", place)
+        .where(F.col("place") <= MAX_GROUPS_OF_A_COHORT + 1)
+        .groupBy("user_email")
+        .agg(F.sha2(F.to_json(F.struct(groups, alone)), 256).alias("cohort"))
+    )
 
 
 def _members(memberships: DataFrame, kind: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Who may read which document.
 
 A folder's own grants replace inherited ones, so all documents under one governing folder have the same group
-readers. Readers are resolved once per folder and documents only point to it; documents are never multiplied by users.
+readers, just as all people of one cohort have the same rights. Access is resolved between folders and cohorts, and
+documents are multiplied by users only where a list of readers is the result.
 """
 
 from dataclasses import dataclass, fields, replace
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.paths import enclosing_folders
 from storefolio.functions.values import email_address
-from storefolio.operators.groups import direct_users, group_emails, nested_groups
+from storefolio.operators.groups import Cohorts
 from storefolio.operators.identity import chunked_documents
-from storefolio.operators.joins import lookup
+from storefolio.operators.joins import broadcast_if_small, lookup, many_to_many_join
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
 
@@ -78,27 +79,25 @@ def reader_listing(readers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Access:
-    """The four relations from which read access follows."""
+    """The relations from which read access follows."""
 
     documents: DataFrame  # file_id, governing_folder
     grants: DataFrame  # governing_folder, group_name
-    members: DataFrame  # group_name, user_email, with nested groups resolved
+    members: DataFrame  # group_name, cohort
+    people: DataFrame  # user_email, cohort
     shares: DataFrame  # file_id, user_email
 
     @classmethod
     def resolve(cls, synced: Tables) -> "Access":
         """Work out access from the synced chunks, folders, groups, users and shares."""
-        folders, memberships = synced.read("library_folders"), synced.read("site_groups")
-        # The two costly relations are independent of each other and are used several times afterwards.
-        documents, nesting = run_together(
-            synced.spark,
-            [
-                lambda: checkpoint(governed_documents(synced.read("docs_chunks"), folders)),
-                partial(nested_groups, memberships),
-            ],
-        )
-        members = group_emails(nesting, direct_users(memberships, synced.read("site_users")))
-        return cls(documents, folder_grants(folders), members, direct_shares(synced.read("docs_perms")))
+        folders = synced.read("library_folders")
+        actions = [
+            lambda: checkpoint(governed_documents(synced.read("docs_chunks"), folders)),
+            lambda: Cohorts.resolve(synced.read("site_groups"), synced.read("site_users")),
+        ]
+        documents, cohorts = run_together(synced.spark, actions)
+        shares = direct_shares(synced.read("docs_perms"))
+        return cls(documents, folder_grants(folders), cohorts.members, cohorts.people, shares)
 
     @classmethod
     def load(cls, tables: Tables) -> "Access":
@@ -110,58 +109,56 @@ class Access:
         writes = (partial(tables.replace, f"access_{part.name}", getattr(self, part.name)) for part in fields(self))
         return Access(*run_together(tables.spark, writes))
 
-    def only_for(self, people: DataFrame) -> "Access":
-        """The access of just the ``user_email`` values in ``people``."""
+    def only_for(self, users: DataFrame) -> "Access":
+        """The access of just the ``user_email`` values in ``users``."""
         return replace(
             self,
-            members=self.members.join(people, "user_email", "left_semi"),
-            shares=self.shares.join(people, "user_email", "left_semi"),
+            people=self.people.join(users, "user_email", "left_semi"),
+            shares=self.shares.join(users, "user_email", "left_semi"),
         )
 
     def granted_to(self, groups: DataFrame) -> "Access":
         """The whole access to just the documents whose folder admits a ``group_name`` in ``groups``."""
-        folders = self.grants.join(groups, "group_name", "left_semi").select("governing_folder")
+        admitting = self.grants.join(groups, "group_name", "left_semi")
+        folders = broadcast_if_small(admitting.select("governing_folder"))
         return replace(
             self,
             documents=self.documents.join(folders, "governing_folder", "left_semi"),
             grants=self.grants.join(folders, "governing_folder", "left_semi"),
         )
 
-    def folder_readers(self) -> DataFrame:
-        """Each distinct ``governing_folder`` and ``user_email`` that one of its groups admits."""
-        return self.grants.join(self.members, "group_name").select("governing_folder", "user_email").distinct()
+    def group_emails(self) -> DataFrame:
+        """Each ``group_name`` and ``user_email`` that it reaches."""
+        return many_to_many_join(self.members, self.people, "cohort").drop("cohort")
 
-    def readers(self) -> DataFrame:
-        """Each document's ``file_id`` and sorted, distinct ``user_emails``."""
-        emails = F.sort_array(F.collect_set("user_email"))
-        admitted = self.grants.join(self.members, "group_name")
-        by_folder = admitted.groupBy("governing_folder").agg(emails.alias("through_groups"))
-        by_share = self.shares.groupBy("file_id").agg(emails.alias("through_shares"))
-        both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
-        nobody = F.array().cast("array<string>")
-        merged = F.sort_array(F.array_union("through_shares", "through_groups"))
-        return both.select(
-            "file_id", F.coalesce(merged, "through_groups", "through_shares", nobody).alias("user_emails")
-        )
+    def readers(self, group_emails: DataFrame | None = None) -> DataFrame:
+        """Each document's ``file_id`` and sorted, distinct ``user_emails``.
 
-    def share_only_readers(self) -> DataFrame:
-        """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
-        shared = self.shares.join(self.documents, "file_id")
-        unmatched = shared.join(self.folder_readers(), ["governing_folder", "user_email"], "left_anti")
-        return unmatched.drop("governing_folder")
+        Pass the written ``group_emails`` where cohorts may be very large; otherwise a plain join finds them.
+        """
+        emails = F.sort_array(F.collect_set("user_email"))
+        admitted = self.grants.join(group_emails or self.members.join(self.people, "cohort"), "group_name")
+        by_folder = admitted.groupBy("governing_folder").agg(emails.alias("grouped"))
+        both = self._per_document(by_folder, self.shares.groupBy("file_id").agg(emails.alias("shared")))
+        merged, nobody = F.sort_array(F.array_union("grouped", "shared")), F.array().cast("array<string>")
+        return both.select("file_id", F.coalesce(merged, "grouped", "shared", nobody).alias("user_emails"))
 
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
-        by_folder = self.folder_readers().groupBy("governing_folder").agg(F.count("*").alias("grouped"))
-        by_share = self.share_only_readers().groupBy("file_id").agg(F.count("*").alias("shared"))
-        both = lookup(self.documents.join(by_share, "file_id", "left"), by_folder, "governing_folder")
-        return both.select("file_id", (F.zeroifnull("grouped") + F.zeroifnull("shared")).alias("reader_count"))
+        sizes = self.people.groupBy("cohort").count()
+        admitted = lookup(self._folder_cohorts(), sizes, "cohort", "inner")
+        by_folder = admitted.groupBy("governing_folder").agg(F.sum("count").alias("grouped"))
+        by_share = self._share_only_readers().groupBy("file_id").agg(F.count("*").alias("shared"))
+        reader_count = F.zeroifnull("grouped") + F.zeroifnull("shared")
+        return self._per_document(by_folder, by_share).select("file_id", reader_count.alias("reader_count"))
 
     def per_user(self, users: DataFrame) -> DataFrame:
         """For each address in the directory or with access: the documents it reads, and those only through a share."""
-        sizes = self.documents.groupBy("governing_folder").agg(F.count("*").alias("grouped"))
-        grouped = lookup(self.folder_readers(), sizes, "governing_folder", "inner").drop("governing_folder")
-        shared = self.share_only_readers().select("user_email", F.lit(True).alias("shared"))
+        sizes = self.documents.groupBy("governing_folder").count()
+        opened = lookup(self._folder_cohorts(), sizes, "governing_folder", "inner")
+        by_cohort = opened.groupBy("cohort").agg(F.sum("count").alias("grouped"))
+        grouped = lookup(self.people, by_cohort, "cohort", "inner")
+        shared = self._share_only_readers().select("user_email", F.lit(True).alias("shared"))
         listed = users.select(email_address("email").alias("user_email"), F.lit(True).alias("listed")).dropna()
         routes = grouped.unionByName(shared, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
         return routes.groupBy("user_email").agg(
@@ -169,3 +166,14 @@ class Access:
             (F.zeroifnull(F.sum("grouped")) + F.count("shared")).alias("readable_docs"),
             F.count("shared").alias("direct_only_docs"),
         )
+
+    def _folder_cohorts(self) -> DataFrame:
+        return self.grants.join(self.members, "group_name").select("governing_folder", "cohort").distinct()
+
+    def _share_only_readers(self) -> DataFrame:
+        """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
+        shared = self.shares.join(self.documents, "file_id").join(self.people, "user_email", "left")
+        return shared.join(self._folder_cohorts(), ["governing_folder", "cohort"], "left_anti")
+
+    def _per_document(self, by_folder: DataFrame, by_file: DataFrame) -> DataFrame:
+        return lookup(self.documents.join(by_file, "file_id", "left"), by_folder, "governing_folder")

@@ -16,14 +16,14 @@ def document_permissions(spark: SparkSession, input_dir: str, output_dir: str |
     """
     target = Tables.for_output(spark, output_dir)
     access = Access.resolve(Tables(spark, input_dir))
-    readers, *_ = run_together(
-        spark,
-        [
-            lambda: target.replace("doc_group_perms", access.readers()),
-            lambda: target.replace("docs_groups", permissions.document_groups(access.documents, access.grants)),
-            lambda: target.replace("perms_groups", access.members),
-        ],
-    )
+
+    def write_readers() -> DataFrame:
+        return target.replace("doc_group_perms", access.readers(target.replace("perms_groups", access.group_emails())))
+
+    def write_groups() -> DataFrame:
+        return target.replace("docs_groups", permissions.document_groups(access.documents, access.grants))
+
+    readers, _ = run_together(spark, [write_readers, write_groups])
     return permissions.reader_listing(readers)
 
 

@@ -16,7 +16,8 @@ SCHEMAS = {
     # Resolved access, as stored beside the chunk index.
     "access_documents": "file_id string, governing_folder string",
     "access_grants": "governing_folder string, group_name string",
-    "access_members": "group_name string, user_email string",
+    "access_members": "group_name string, cohort string",
+    "access_people": "user_email string, cohort string",
     "access_shares": "file_id string, user_email string",
     # The stage, the registry and the chunks of the synced files.
     "staged_files": "relative_path string, last_modified timestamp_ntz, text string",

@@ -159,16 +159,16 @@ def refresh_permissions(
         documents=target.read("access_documents"),
         grants=permissions.folder_grants(folders),
         members=target.empty("access_members"),
+        people=target.empty("access_people"),
         shares=permissions.direct_shares(source.read("docs_perms")),
     )
     target.append(CURRENT_READERS, access.readers().withColumn("version", F.lit(-1).cast("bigint")), once_for="start")
 
     def process(added: DataFrame, batch_id: int) -> None:
         target.append("seen_memberships", added, once_for=batch_id)
-        memberships = target.read("seen_memberships", added.schema)
-        nesting = groups.nested_groups(memberships)
-        members = groups.group_emails(nesting, groups.direct_users(memberships, source.read("site_users")))
-        affected = replace(access, members=members).granted_to(groups.with_outer_groups(added, nesting))
+        cohorts = groups.Cohorts.resolve(target.read("seen_memberships", added.schema), source.read("site_users"))
+        current = replace(access, members=cohorts.members, people=cohorts.people)
+        affected = current.granted_to(groups.with_outer_groups(added, cohorts.nesting))
         upsert(target, CURRENT_READERS, affected.readers(), batch_id)
 
     return [start_batches(arrivals or source.stream("site_groups"), process, checkpoint_dir, interval)]

@@ -289,6 +289,9 @@ TABLES = {
         *[("team", "user", login) for login in ("ada", "ada", "twin", "mute", "blank", "stranger", None)],
         ("team", "User", "cy"),
         ("hollow", None, None),
+        # Two users who share more groups than a cohort is made of, and differ only in the last.
+        *((f"club{number}", "user", login) for number in range(70) for login in ("keen", "keener")),
+        *(("team", "user", login) for login in ("keener", "pair1", "pair2")),
     ],
     "site_users": [
         ("ada", "Ada", "Ada@Stores.example"),
@@ -296,6 +299,7 @@ TABLES = {
         ("cy", "Cy", "cy@stores.example"),
         ("mute", "Mute", None),
         ("blank", "Blank", ""),
+        *((login, None, f"{login}@stores.example") for login in ("keen", "keener", "pair1", "pair2")),
         ("idle", "Idle", " Édith@stores.example"),
     ],
     "docs_perms": [

@@ -60,10 +60,12 @@ def test_rules_are_learned_for_a_layout_that_the_library_has_never_seen(spark, t
     fields, tables = ["code", "store", "town", "fault", "never"], Tables(spark, str(tmp_path))
     FieldRules.fit(spark.createDataFrame(examples, "text string, label string"), fields).save(tables)
 
-    new = spark.createDataFrame([example(12, "St. Goar", "Dach\nist\nundicht")[:1], ("",), (None,)], "text string")
+    never_ending = "Mangel\n" * 100_000
+    texts = [example(12, "St. Goar", "Dach\nist\nundicht")[0], never_ending, "", None]
+    new = spark.createDataFrame(texts, "string").toDF("text")
     assert FieldRules.load(tables).predict(new, fields).collect() == [
         ("A/12", "#5", "St. Goar", "Dach ist undicht", None),
-        *[(None,) * 5] * 2,
+        *[(None,) * 5] * 3,
     ]
 
 
