@@ -44,3 +44,8 @@ def percentage(text: ColumnOrName) -> Column:
     """The value of a text like ``87`` or ``87.5%``; null for anything else and above 100."""
     value = F.regexp_extract(text, r"^ *+([0-9]+(?:\.[0-9]+)?)%? *\z", 1).try_cast("double")
     return F.when(value <= 100, value)
+
+
+def processing_time() -> Column:
+    """The current time in UTC, without a zone, whatever the session's time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.columns import bind, once
 from storefolio.functions.text import LINE_FLAGS, any_of_pattern, literal_pattern
+from storefolio.functions.values import processing_time
 from storefolio.operators.inference import ModelLoader, model_result
 
 UNKNOWN = "UNKNOWN"
@@ -63,4 +64,4 @@ def classify_documents(
 def classification_rows(classified: DataFrame) -> DataFrame:
     """Classified documents as rows of the classification table, stamped with the processing time."""
     columns = ("file_id", "file_name", "staged_file_path", "doc_type", "classify_label")
-    return classified.select(*columns, F.localtimestamp().alias("classify_ts"))
+    return classified.select(*columns, processing_time().alias("classify_ts"))

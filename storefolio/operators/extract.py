@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
 from storefolio.functions.text import clean_lines, has_content
+from storefolio.functions.values import processing_time
 from storefolio.operators.forms import Form
 from storefolio.operators.inference import ModelLoader, apply_model
 
@@ -99,7 +100,7 @@ def extraction_rows(documents: DataFrame, forms: Forms, extractor: Extractor = f
         "scores",
         "extract_error",
         "model_version",
-        F.localtimestamp().alias("extract_ts"),
+        processing_time().alias("extract_ts"),
     )
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from storefolio.functions import paths
 from storefolio.functions.jsontext import value_at, with_json
-from storefolio.operators.joins import fits_broadcast, prefix_join, with_prefixes
+from storefolio.operators.joins import broadcast_limit, fits_broadcast, measured_bytes, prefix_join, with_prefixes
 from storefolio.operators.ranking import first_per_key
 from storefolio.session import checkpoint
 
+# About two hundred documents.
+PATH_BYTES_PER_TASK = 16 << 10
+
 
 def with_chunk_metadata(chunks: DataFrame) -> DataFrame:
     """Add ``file_id`` and ``full_name`` from each chunk's metadata; null where missing or unparsable."""
@@ -70,10 +73,12 @@ def attach_waiting_files(waiting: DataFrame, staged: DataFrame) -> DataFrame:
 
     If the list is small enough to broadcast, it filters the stage first, so the text of other files is not shuffled.
     """
-    waiting = checkpoint(waiting)
+    spark, waiting = waiting.sparkSession, checkpoint(waiting)
     wanted = waiting.select(F.col("staged_file_path").alias("relative_path"))
-    if fits_broadcast(wanted):
+    size = measured_bytes(wanted)
+    if size <= broadcast_limit(spark):
         staged = staged.join(F.broadcast(wanted), "relative_path", "left_semi")
         # The list is tiny but the work on its texts is not, so it must not end up in one task.
-        waiting = waiting.repartition(waiting.sparkSession.sparkContext.defaultParallelism, "staged_file_path")
+        tasks = min(spark.sparkContext.defaultParallelism, size // PATH_BYTES_PER_TASK + 1)
+        waiting = waiting.repartition(tasks, "staged_file_path")
     return attach_files(waiting, staged)

@@ -24,9 +24,14 @@ def total_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of ``frame``. This runs it, so pass a checkpointed frame."""
+    return frame.select(total_bytes()).first()[0]
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` against the session's broadcast threshold. This runs it, so pass a checkpointed frame."""
-    return frame.select(total_bytes()).first()[0] <= broadcast_limit(frame.sparkSession)
+    """Whether the measured size of ``frame`` is within the session's broadcast threshold."""
+    return measured_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

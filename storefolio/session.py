@@ -16,14 +16,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FOLDER_LOCK = threading.Lock()
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Text is costly per byte, so even a small shuffle is worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stream checkpoints in every batch, and runs the same generated code in each.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,11 +26,22 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to the cluster's own configuration.
+SQL_DEFAULTS = {
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text is costly per byte, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on a session made elsewhere."""
-    builder = SparkSession.builder.appName("storefolio").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("storefolio").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.sparkContext.getConf().get(key, value))
+    return spark
 
 
 @contextmanager

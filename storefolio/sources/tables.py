@@ -15,8 +15,9 @@ from storefolio.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
-# Spark does not cut a file into splits smaller than this.
+# Spark makes no split smaller than the first size, but compressed text is worth a task from the second.
 SPLIT_BYTES = 4 << 20
+SPREAD_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -65,15 +66,21 @@ class Tables:
         schema = schema or SCHEMAS.get(name)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
+    def size(self, name: str) -> int:
+        """The stored bytes of the table; 0 if it does not exist."""
+        location = Location(self.spark, self.path(name))
+        return location.size() if location.exists() else 0
+
     def is_small(self, name: str) -> bool:
         """Whether the table is too small to give every core a split of its own."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return not self.exists(name) or Location(self.spark, self.path(name)).size() < cores * SPLIT_BYTES
+        return self.size(name) < self.spark.sparkContext.defaultParallelism * SPLIT_BYTES
 
     def read_spread(self, name: str, *keys: str) -> DataFrame:
-        """Read a table for costly per-row work. A small one is first dealt out to all cores, by ``keys`` if given."""
-        rows = self.read(name)
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys) if self.is_small(name) else rows
+        """Read a table for costly per-row work. A small one is first dealt out to more cores, by ``keys`` if given."""
+        if not self.is_small(name):
+            return self.read(name)
+        tasks = min(self.spark.sparkContext.defaultParallelism, self.size(name) // SPREAD_BYTES)
+        return self.read(name).repartition(tasks, *keys) if tasks > 1 else self.read(name)
 
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without rows, of the given or declared schema."""
