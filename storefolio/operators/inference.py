@@ -1,6 +1,6 @@
 """Running a caller's Python model over a column, with each failure recorded on its own row."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -43,7 +43,7 @@ def apply_model(rows: DataFrame, load_model: ModelLoader, output_type: str, *inp
     return scored.withColumns(parts).drop("result")
 
 
-def _attempt(model: Callable[..., Any], arguments) -> dict:
+def _attempt(model: Callable[..., Any], arguments: Iterable) -> dict:
     try:
         return {"output": model(*arguments)}
     except Exception as error:

@@ -1,9 +1,9 @@
 """Picking and numbering rows without sending a whole table, or a whole group, through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.session import checkpoint
@@ -22,7 +22,7 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _pick(rows, key, order, F.max_by)
 
 
-def _pick(rows: DataFrame, key: str, order: Sequence[str], choose) -> DataFrame:
+def _pick(rows: DataFrame, key: str, order: Sequence[str], choose: Callable[[Column, Column], Column]) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column != key))
     picked = rows.groupBy(key).agg(choose(others, F.struct(*order)).alias("picked"))
     return picked.select(key, "picked.*").select(rows.columns)

@@ -98,13 +98,11 @@ def chunk_vector_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return hits.withColumnRenamed("entry_id", "chunk_id")
 
 
-def approx_chunk_search(
-    spark: SparkSession, input_dir: str, index_dir: str | None = None, probe_share: float = nearest.PROBE_SHARE
-) -> DataFrame:
-    """Find near chunks for each request's embedding from a vector index, scoring about ``probe_share`` of them."""
+def approx_chunk_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Find near chunks for each request's embedding from a vector index, scoring only those in its nearest cells."""
     tables = Tables.for_output(spark, index_dir).below(VECTOR_INDEX_FOLDER)
     index = CellIndex.load(tables) if index_dir else CellIndex.build(_chunk_vectors(spark, input_dir), tables)
-    hits = index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE), probe_share)
+    hits = index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE))
     return hits.withColumnRenamed("entry_id", "chunk_id")
 
 

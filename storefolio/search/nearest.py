@@ -1,10 +1,13 @@
 """Nearest neighbours among stored embeddings: exactly by a scan, or approximately from an inverted-file index.
 
 The index (Jégou, Douze and Schmid, 2011) sorts vectors into cells around k-means centres, and a request reads only
-the cells whose centres are closest to it.
+the cells whose centres are closest to it. How many it needs depends on how well the vectors cluster, so that is
+measured for each request: the index keeps a random sample of witnesses, and a request reads on until it has reached
+the cells of its nearest witnesses. Its true neighbours are nearer still, and so seldom lie further down.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +24,10 @@ MAX_CELLS = 4096
 TRAINING_ROWS_PER_CELL = 32
 TRAINING_PASSES = 8
 ASSIGNMENT_BLOCK_ROWS = 2048
+MAX_WITNESSES = 8192
+WITNESSES_TO_REACH = 20
 
-# A request reads cells until they hold this share of the vectors, and this many for each hit that it asks for.
-PROBE_SHARE = 0.1
-PROBED_PER_HIT = 8
+CELL_SCHEMA = "cell bigint, centre array<double>, witnesses array<array<double>>"
 
 Centres = dict[int, np.ndarray]
 
@@ -37,7 +40,7 @@ def exact_neighbours(vectors: DataFrame, requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` sorted by cell, and ``cells`` with the centre and size of each.
+    """``vectors`` sorted by cell, and ``cells`` with the centre, witnesses and size of each.
 
     Vectors of different lengths never share a cell: a cell's number is ``length * MAX_CELLS`` plus its place among
     the centres of that length.
@@ -49,26 +52,22 @@ class CellIndex:
     @classmethod
     def build(cls, vectors: DataFrame, tables: Tables) -> "CellIndex":
         """Index every usable vector, each ``entry_id`` once, in place of an earlier index."""
-        centres = _train(vectors)
+        examples, witnesses = _samples(vectors)
+        centres = {length: _spherical_k_means(matrix) for length, _, matrix in _by_length(examples)}
         placed = vectors.select(_nearest_cell(centres).alias("cell"), "entry_id", "embedding").dropna(subset="cell")
         written = tables.replace("vectors", placed.dropDuplicates(["entry_id"]).orderBy("cell", "entry_id"))
-        listed = [
-            {"cell": length * MAX_CELLS + place, "centre": centre}
-            for length, matrix in centres.items()
-            for place, centre in enumerate(matrix)
-        ]
         sizes = written.groupBy("cell").agg(F.count("*").alias("size"))
-        cells = literal_rows(tables.spark, listed, "cell bigint, centre array<double>").join(sizes, "cell", "left")
-        return cls(written, tables.replace("cells", cells.fillna(0, "size")))
+        cells = literal_rows(tables.spark, list(_cell_rows(centres, witnesses)), CELL_SCHEMA)
+        return cls(written, tables.replace("cells", cells.join(sizes, "cell", "left").fillna(0, "size").coalesce(1)))
 
     @classmethod
     def load(cls, tables: Tables) -> "CellIndex":
         """Open an index that was written earlier."""
         return cls(tables.read("vectors"), tables.read("cells"))
 
-    def neighbours(self, requests: DataFrame, probe_share: float = PROBE_SHARE) -> DataFrame:
+    def neighbours(self, requests: DataFrame) -> DataFrame:
         """As many hits as ``exact_neighbours`` gives, with true cosines, from the cells nearest to each request."""
-        batch = _batch(requests, _probed_cells(self.cells.toArrow().sort_by("cell"), probe_share))
+        batch = _batch(requests, _probed_cells(self.cells.toArrow().sort_by("cell")))
         probed = batch.narrowed(self.vectors, "cell", F.col("scopes"))
         return _neighbours(probed.withColumn("scopes", F.array("cell")), batch)
 
@@ -87,16 +86,25 @@ def _neighbours(vectors: DataFrame, batch: RequestBatch) -> DataFrame:
     )
 
 
-def _train(vectors: DataFrame) -> Centres:
-    """Centres per vector length. They are fitted to a bounded selection by hash, so the same input gives the same."""
+def _samples(vectors: DataFrame) -> tuple[UnitVectors, UnitVectors]:
+    """Bounded samples to fit the centres to and to serve as witnesses, drawn by hash so that they are repeatable."""
     total = vectors.count()
-    wanted = min(MAX_CELLS, math.isqrt(total) + 1) * TRAINING_ROWS_PER_CELL
+    examples = min(MAX_CELLS, math.isqrt(total) + 1) * TRAINING_ROWS_PER_CELL
+    wanted = examples + MAX_WITNESSES
     # Thinning first keeps every task from sending its own best rows to the one that picks among them.
     drawn = vectors.withColumn("draw", F.abs(F.xxhash64("entry_id") / 2.0**63))
     thinned = drawn.where(F.col("draw") * total <= 2 * wanted).dropDuplicates(["entry_id"])
-    selection = thinned.orderBy("draw", "entry_id").limit(wanted).select("embedding").toArrow()
-    examples = UnitVectors.of(selection["embedding"].combine_chunks())
-    return {length: _spherical_k_means(matrix) for length, _, matrix in _by_length(examples)}
+    sample = thinned.orderBy("draw", "entry_id").limit(wanted).toArrow()["embedding"].combine_chunks()
+    return UnitVectors.of(sample[:examples]), UnitVectors.of(sample[-MAX_WITNESSES:])
+
+
+def _cell_rows(centres: Centres, witnesses: UnitVectors) -> Iterator[dict]:
+    by_length = {length: matrix for length, _, matrix in _by_length(witnesses)}
+    for length, own_centres in centres.items():
+        own = by_length.get(length, np.empty((0, length)))
+        places = _nearest(own, own_centres)
+        for place, centre in enumerate(own_centres):
+            yield {"cell": length * MAX_CELLS + place, "centre": centre, "witnesses": list(own[places == place])}
 
 
 def _spherical_k_means(examples: np.ndarray) -> np.ndarray:
@@ -110,11 +118,12 @@ def _spherical_k_means(examples: np.ndarray) -> np.ndarray:
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(matrix, math.ceil(len(matrix) / ASSIGNMENT_BLOCK_ROWS))
+    blocks = np.array_split(matrix, len(matrix) // ASSIGNMENT_BLOCK_ROWS + 1)
     return np.concatenate([np.round(block @ centres.T, 9).argmax(axis=1) for block in blocks])
 
 
-def _by_length(vectors: UnitVectors):
+def _by_length(vectors: UnitVectors) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length among the usable vectors, with their row numbers and their matrix."""
     for length in np.unique(vectors.shapes[vectors.shapes != UNUSABLE]).tolist():
         rows = np.flatnonzero(vectors.shapes == length)
         yield length, rows, vectors.matrix(np.arange(length))[rows]
@@ -134,21 +143,33 @@ def _nearest_cell(centres: Centres) -> Column:
     return F.arrow_udf(assign, "bigint").asNondeterministic()("embedding")
 
 
-def _probed_cells(cells: pa.Table, probe_share: float) -> Column:
+def _probed_cells(cells: pa.Table) -> Column:
     """The cells that each request reads."""
-    numbers, sizes = cells["cell"].to_numpy(), cells["size"].to_numpy()
-    stored = cells["centre"].to_numpy()
 
     def probe(embeddings: pa.Array, max_hits: pa.Array) -> pa.Array:
         probed = [None] * len(embeddings)
         for length, rows, matrix in _by_length(UnitVectors.of(embeddings)):
-            own = np.flatnonzero(numbers // MAX_CELLS == length)
-            centres = np.reshape(stored[own].tolist(), (len(own), length))
-            for row, vector in zip(rows, matrix):
-                order = own[np.argsort(-(centres @ vector), kind="stable")]
-                needed = max(probe_share * sizes[own].sum(), PROBED_PER_HIT * max_hits[row].as_py())
-                nearest = order[: np.searchsorted(np.cumsum(sizes[order]), needed) + 1]
-                probed[row] = numbers[nearest].tolist() or [length * MAX_CELLS]
+            own = cells.filter(cells["cell"].to_numpy() // MAX_CELLS == length)
+            for row, nearest in zip(rows, _enough_cells(own, matrix, max_hits.to_numpy()[rows])):
+                probed[row] = nearest or [length * MAX_CELLS]
         return pa.array(probed, pa.list_(pa.int64()))
 
     return F.arrow_udf(probe, "array<bigint>")("embedding", "max_hits")
+
+
+def _enough_cells(cells: pa.Table, requests: np.ndarray, max_hits: np.ndarray) -> Iterator[list[int]]:
+    """For each request, its nearest cells up to the last that holds one of its nearest witnesses.
+
+    It reaches at least as many witnesses as it wants hits, so it always gets enough. With too few, it reads all cells.
+    """
+    numbers, held = cells["cell"].to_numpy(), cells["witnesses"].combine_chunks()
+    centres = cells["centre"].combine_chunks().flatten().to_numpy().reshape(-1, requests.shape[1])
+    witnesses = held.flatten().flatten().to_numpy().reshape(-1, requests.shape[1])
+    homes = held.value_parent_indices().to_numpy()
+    for vector, count in zip(requests, np.maximum(max_hits, WITNESSES_TO_REACH)):
+        if count >= len(witnesses):
+            yield numbers.tolist()
+        else:
+            closeness = centres @ vector
+            nearest = np.argpartition(-(witnesses @ vector), count)[:count]
+            yield numbers[closeness >= closeness[homes[nearest]].min()].tolist()

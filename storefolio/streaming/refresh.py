@@ -24,7 +24,14 @@ from storefolio.retail.tables import INCIDENT_REPORTS, INSPECTION_FINDINGS, LAYO
 from storefolio.search.index import IndexSpec, add_segment
 from storefolio.session import temporary_settings
 from storefolio.sources.tables import Tables
-from storefolio.streaming.sinks import current_rows, landed_ids, start_appending, start_batches, upsert
+from storefolio.streaming.sinks import (
+    current_rows,
+    first_occurrences,
+    landed_ids,
+    start_appending,
+    start_batches,
+    upsert,
+)
 
 STORE_RISK = "store_risk"
 CURRENT_READERS = "current_readers"
@@ -125,8 +132,10 @@ def stream_store_risk(
     raw, target = arrivals or Tables(spark, input_dir).stream(EXTRACTED), Tables(spark, output_dir)
     rows = document_severities(structured_records(raw, [INSPECTION_FINDINGS, INCIDENT_REPORTS]))
     statements = rows.withColumn("is_severe", F.explode(F.array_distinct(F.array(F.lit(False), "is_severe"))))
-    summary = statements.dropDuplicates().groupBy("store_number").agg(
-        F.count_if(~F.col("is_severe")).alias("total_docs"), F.count_if("is_severe").alias("high_severity_docs")
+    summary = (
+        first_occurrences(statements)
+        .groupBy("store_number")
+        .agg(F.count_if(~F.col("is_severe")).alias("total_docs"), F.count_if("is_severe").alias("high_severity_docs"))
     )
     partitioning = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     with temporary_settings(spark, STATE_ON_DISK | partitioning):

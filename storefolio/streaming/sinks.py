@@ -1,7 +1,8 @@
-"""Starting streams, and the tables that their batches write to."""
+"""Starting streams, telling what is new in them, and writing their batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -39,6 +40,20 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark shuffles every row to the state that knows it, so a flood of copies would hit one task. They are thinned out
+    where they are read.
+    """
+
+    def thin_out(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield from pa.table(part).group_by(part.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def landed_ids(tables: Tables, name: str, arrived: DataFrame, key: str = "file_id") -> DataFrame:
     """The ``key`` values of a table against which a batch of ``arrived`` rows has to be checked.
 

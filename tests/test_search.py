@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storefolio.plans.access.jobs import document_permissions
@@ -145,6 +146,16 @@ def test_approximate_hits_are_as_many_nearly_as_good_and_repeatable(spark, sampl
     assert bag(jobs.approx_chunk_search(spark, sample_dir).collect()) == bag(hits)
 
 
+def test_recall_holds_where_vectors_form_no_clusters(spark, tmp_path):
+    points = np.random.default_rng(6).standard_normal((30_040, 24), np.float32)
+    entries = spark.createDataFrame(pa.table({"entry_id": range(30_000), "embedding": list(points[40:])}))
+    asked = [(number, 10, vector) for number, vector in enumerate(points[:40].tolist())]
+    requests = spark.createDataFrame(asked, "request_id bigint, max_hits int, embedding array<float>")
+    found = CellIndex.build(entries, Tables(spark, str(tmp_path))).neighbours(requests)
+    exact = exact_neighbours(entries, requests)
+    assert found.join(exact, ["request_id", "entry_id"]).count() >= 0.9 * 400
+
+
 def test_a_vector_length_too_rare_to_be_trained_on_is_still_found(spark, tmp_path):
     entries = spark.range(40_000).selectExpr(
         "id AS entry_id", "CAST(if(id = 7, array(1, 2, 3), array(sin(id), cos(id))) AS array<float>) AS embedding"
