@@ -9,14 +9,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once, sql_string
 from storefolio.functions.jsontext import is_object, value_at, with_json
 from storefolio.learning.splits import TEST, data_split
 from storefolio.operators.extract import with_lines
-from storefolio.session import checkpoint_spread
+from storefolio.session import checkpoint, checkpoint_spread
 from storefolio.sources.tables import Tables, literal_rows
 
 RULES_TABLE = "field_rules"
@@ -25,7 +25,6 @@ RULE = ("pattern", "prefix", "is_upper")
 
 CONTEXT_WORDS = (1, 2)
 RULES_TRIED_PER_FIELD = 20
-MAX_OUTCOME_PATTERNS = 50_000
 MIN_RELIABILITY = 0.7
 
 
@@ -57,13 +56,7 @@ class FieldRules:
         known = (F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
         documents = with_json(with_lines(examples), "label", "label").select("lines", F.array(*known).alias("known"))
         values = checkpoint_spread(documents).select("lines", F.inline("known"))
-        tallies = _outcome_tallies(values, _candidates(values))
-        rules = [
-            {"field": field, "precedence": precedence, **{part: rule[part] for part in RULE}}
-            for field in fields
-            for precedence, rule in enumerate(_decision_list([tally for tally in tallies if tally["field"] == field]))
-        ]
-        return cls(rules)
+        return cls(list(_decision_lists(_outcome_tallies(values, _candidates(values)))))
 
     @classmethod
     def load(cls, tables: Tables) -> "FieldRules":
@@ -125,30 +118,33 @@ def _candidates(values: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_tallies(values: DataFrame, candidates: DataFrame) -> list[Row]:
-    """How many examples have each list of ``outcomes``: per rule, true if right, false if wrong, null if silent."""
+def _outcome_tallies(values: DataFrame, candidates: DataFrame) -> DataFrame:
+    """How many examples of each field have each list of ``outcomes``: the rules that answer, and whether rightly."""
     answer = _answer_sql("rule.pattern", "rule.prefix", "rule.is_upper")
-    outcomes = F.expr(f"transform(rules, rule -> {answer} = coalesce(value, ''))").alias("outcomes")
-    tallies = values.join(F.broadcast(candidates), "field").groupBy("field", "rules", outcomes).count()
-    return tallies.orderBy(F.desc("count"), "field", "outcomes").limit(MAX_OUTCOME_PATTERNS).collect()
-
-
-def _decision_list(tallies: list[Row]) -> Iterator[Row]:
-    """Keep taking the rule that is most reliable on the examples that no earlier rule answers."""
-
-    def reliability(rule: int) -> float:
-        # Laplace's estimate, by which a rule that was right a few times ranks below one that was right often.
-        answered = [tally for tally in tallies if tally["outcomes"][rule] is not None]
-        right = sum(tally["count"] for tally in answered if tally["outcomes"][rule])
-        return (right + 1) / (sum(tally["count"] for tally in answered) + 2)
-
-    while tallies:
-        rules = tallies[0]["rules"]
-        best = max(range(len(rules)), key=reliability)
-        if reliability(best) < MIN_RELIABILITY:
+    tried = f"transform(rules, rule -> named_struct('rule', rule, 'is_right', {answer} = coalesce(value, '')))"
+    outcomes = F.expr(f"filter({tried}, outcome -> outcome.is_right IS NOT NULL)").alias("outcomes")
+    return checkpoint(values.join(F.broadcast(candidates), "field").groupBy("field", outcomes).count())
+
+
+def _decision_lists(tallies: DataFrame) -> Iterator[dict]:
+    """For all fields at once, keep taking the most reliable rule on the examples that no earlier rule answers."""
+    # Laplace's estimate, by which a rule that was right a few times ranks below one that was right often.
+    reliability = F.expr("(sum(if(is_right, count, 0)) + 1) / (sum(count) + 2)").alias("reliability")
+    for precedence in range(RULES_TRIED_PER_FIELD):
+        reliable = (
+            tallies.select("field", "count", F.inline("outcomes"))
+            .groupBy("field", "rule")
+            .agg(reliability)
+            .where(F.col("reliability") >= MIN_RELIABILITY)
+            .collect()
+        )
+        taken = {row.field: row.rule for row in sorted(reliable, key=lambda row: (row.reliability, -row.rule.place))}
+        if not taken:
             return
-        yield rules[best]
-        tallies = [tally for tally in tallies if tally["outcomes"][best] is None]
+        for field, rule in taken.items():
+            yield {"field": field, "precedence": precedence, **{part: rule[part] for part in RULE}}
+        places = " ".join(f"WHEN {sql_string(field)} THEN {rule.place}" for field, rule in taken.items())
+        tallies = tallies.where(f"NOT array_contains(outcomes.rule.place, CASE field {places} END)")
 
 
 def _proposals(values: DataFrame) -> DataFrame:

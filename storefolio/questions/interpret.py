@@ -1,7 +1,8 @@
 """From questions to metric requests.
 
-Questions are joined to the vocabulary word by word. The table with the most evidence is the subject; its phrases give
-the measure, the dimensions and the filters. There is no grammar, so the reading is always returned with the answer.
+Questions are joined to the vocabulary word by word. Where several tables claim a noun, the one with the most evidence
+gets it; that table's phrases give the measure, the dimensions and the filters. There is no grammar, so the reading is
+always returned with the answer.
 """
 
 from collections.abc import Sequence
@@ -36,10 +37,11 @@ def without_stores() -> Column:
 
 
 def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> DataFrame:
-    """The metric request in each question that names a table, directly or through one of its phrases.
+    """One metric request per question and table that it names, directly or through one of the table's phrases.
 
     A request has ``table_name``, ``measure_name``, ``dimensions``, the ``stores`` that it is limited to, ``filters``
-    (of which those on one column are alternatives), and the ``topic`` words that a row's text must all hold.
+    (of which those on one column are alternatives), and the ``topic`` words that a row's text must all hold. The
+    requests of a question like "Which stores have findings and orders?" are ``joint``: it wants the groups in all.
     """
     words = singular_words(without_stores())
     asked = questions.select("question_id", named_stores().alias("stores"), words.alias("words"))
@@ -58,10 +60,9 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
         .where(F.col("evidence") > 0)
     )
     precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
-    best = readings.groupBy(asked.columns).agg(
-        F.min_by(F.struct("table_name", "matches"), F.struct(-F.col("evidence"), precedence)).alias("best")
-    )
-    return best.select(*asked.columns, "best.*").select(
+    reading = F.struct((-F.col("evidence")).alias("weakness"), precedence.alias("precedence"), "table_name", "matches")
+    ranked = readings.groupBy(asked.columns).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+    return ranked.select(*asked.columns, F.inline(F.filter("readings", _has_own_subject))).select(
         "question_id",
         "table_name",
         _measure(models).alias("measure_name"),
@@ -69,9 +70,20 @@ def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> D
         "stores",
         _filters().alias("filters"),
         _topic().alias("topic"),
+        (F.get("words", 0) == "which").alias("joint"),
     )
 
 
+def _has_own_subject(reading: Column, rank: Column) -> Column:
+    """Whether a reading is the best one, or names its table by a word that no better reading has used."""
+    used = F.flatten(F.slice("readings", 1, rank)["matches"])
+
+    def is_own(match: Column) -> Column:
+        return match["role"].isin(TABLE, MEASURE) & ~F.exists(used, lambda other: _covers(other, match["end"] - 1))
+
+    return (rank == 0) | F.exists(reading["matches"], is_own)
+
+
 def _outermost(matches: Column) -> Column:
     """The matches that no longer one covers: "non-compliant" is not also "compliant"."""
 

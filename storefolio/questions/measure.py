@@ -2,23 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefolio.operators.joins import broadcast_if_small
+from storefolio.operators.joins import broadcast_if_small, lookup
 from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import table_name
 from storefolio.questions.vocabulary import singular_words
+from storefolio.session import checkpoint
 
 REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "stores", "filters", "topic")
 
 
-def with_request_key(requests: DataFrame) -> DataFrame:
-    """Add ``request_key``, which questions share if they ask for the same thing."""
-    return requests.withColumn("request_key", F.md5(F.to_json(F.struct(*REQUEST_PARTS))))
+def measure_requests(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
+    """Each request once per group of its result, with ``dimension_values`` and ``measure_value``.
+
+    Joint requests keep only the groups that all of them count something for. Any other request that nothing matches
+    keeps one row, with 0. Equal requests are measured once.
+    """
+    request_key = F.md5(F.to_json(F.struct(*REQUEST_PARTS)))
+    siblings = Window.partitionBy("question_id", "dimensions")
+    keyed = checkpoint(requests.withColumns({"request_key": request_key, "siblings": F.count("*").over(siblings)}))
+    results = lookup(keyed, _measure_distinct(keyed, records, text, models), "request_key")
+    agreeing = F.count_if(F.col("measure_value") > 0).over(Window.partitionBy("question_id", "dimension_values"))
+    is_wanted = ~F.col("joint") | (F.col("siblings") == 1) | (agreeing >= F.col("siblings"))
+    return results.withColumn("is_wanted", is_wanted).where("is_wanted").fillna(0, "measure_value")
 
 
-def measure_requests(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
+def _measure_distinct(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
     """The ``measure_value`` of each distinct ``request_key`` for each occurring list of ``dimension_values``.
 
     A row's store, listed values and words are its tags, and a request needs one tag per column or topic word. It meets

@@ -8,29 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import clean_lines, empty_to_null, join_lines
-from storefolio.operators.joins import lookup
 from storefolio.questions.measure import condition_text
 
 
-def figure_statements(requests: DataFrame, results: DataFrame, count: int) -> DataFrame:
-    """One statement per metric request: its value, or its ``count`` largest groups."""
-    largest = Window.partitionBy("request_key").orderBy(F.desc("measure_value"), "dimension_values")
+def figure_statements(results: DataFrame, count: int) -> DataFrame:
+    """One statement per measured request: its value, or its ``count`` largest groups."""
+    request = ["question_id", "table_name", "measure_name"]
+    largest = Window.partitionBy(request).orderBy(F.desc("measure_value"), "dimension_values")
     leaders = (
         results.withColumn("place", F.row_number().over(largest))
         .where(F.col("place") <= count)
-        .groupBy("request_key")
+        .groupBy(*request, "dimensions", condition_text().alias("conditions"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "dimension_values", "measure_value"))).alias("leaders"))
     )
-    measured = F.concat_ws(" ", F.when(F.size("dimensions") > 0, "Highest"), "measure_name", F.lit("in"), "table_name")
-    subject = F.concat_ws(" where ", measured, empty_to_null(condition_text()))
-    figures = F.coalesce(F.array_join(F.transform("leaders", _figure), "; "), F.lit("0"))
+    measured = F.concat_ws(" ", F.when(F.size("leaders") > 1, "Highest"), "measure_name", F.lit("in"), "table_name")
+    subject = F.concat_ws(" where ", measured, empty_to_null("conditions"))
     store_at = (F.array_position("dimensions", "store_number") - 1).cast("int")
-    stores = F.transform("leaders.dimension_values", lambda values: F.get(values, store_at))
-    return lookup(requests, leaders, "request_key").select(
+    return leaders.select(
         "question_id",
         F.lit(0).alias("place"),
-        F.concat_ws(": ", subject, figures).alias("text"),
-        F.coalesce(stores, F.array()).alias("cited"),
+        F.concat_ws(": ", subject, F.array_join(F.transform("leaders", _figure), "; ")).alias("text"),
+        F.transform("leaders.dimension_values", lambda values: F.get(values, store_at)).alias("cited"),
     )
 
 

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.operators.joins import lookup
 from storefolio.questions import measure, statements
 from storefolio.questions.interpret import (
     FILLER_WORDS,
@@ -41,21 +40,18 @@ IndexOpener = Callable[[DataFrame], SearchIndex]
 def question_metrics(questions: DataFrame, records: DataFrame) -> DataFrame:
     """How each question was read, with one row per group of its result.
 
-    A question that names no table keeps one row of nulls, and one that nothing matches one row with 0.
+    A question without any result, such as one that names no table, keeps one row of nulls.
     """
-    requests = checkpoint(measure.with_request_key(interpret_questions(questions, MODELS)))
-    results = measure.measure_requests(requests, records, search_text(), MODELS)
-    read = questions.select("question_id", "question").join(requests, "question_id", "left")
-    return lookup(read, results, "request_key").select(
+    results = measure.measure_requests(interpret_questions(questions, MODELS), records, search_text(), MODELS).select(
         "question_id",
-        "question",
         "table_name",
         "measure_name",
-        F.when(F.isnotnull("request_key"), measure.condition_text()).alias("conditions"),
+        measure.condition_text().alias("conditions"),
         F.array_join("dimensions", " | ").alias("dimensions"),
         measure.group_text().alias("dimension_values"),
-        F.when(F.isnotnull("request_key"), F.zeroifnull("measure_value")).alias("measure_value"),
+        "measure_value",
     )
+    return questions.select("question_id", "question").join(results, "question_id", "left")
 
 
 def answer_questions(questions: DataFrame, records: DataFrame, open_index: IndexOpener) -> DataFrame:
@@ -69,7 +65,7 @@ def answer_questions(questions: DataFrame, records: DataFrame, open_index: Index
     asked = checkpoint(questions.withColumns({"stores": named_stores(), "is_overview": is_overview}))
     specific = interpret_questions(asked.where(question.rlike(ASKS_FOR_FIGURES) & ~is_overview), MODELS)
     general = _overview_requests(asked.where(is_overview))
-    requests = checkpoint(measure.with_request_key(specific.unionByName(general)))
+    requests = checkpoint(specific.unionByName(general))
 
     measured = requests.select("question_id", F.lit("metrics").alias("metrics")).distinct()
     uses_search = F.isnull("metrics") | is_overview | question.rlike(ASKS_FOR_TEXT)
@@ -77,7 +73,7 @@ def answer_questions(questions: DataFrame, records: DataFrame, open_index: Index
 
     def figures() -> DataFrame:
         results = measure.measure_requests(requests, records, search_text(), MODELS)
-        return statements.figure_statements(requests, results, CITATIONS)
+        return statements.figure_statements(results, CITATIONS)
 
     def passages() -> DataFrame:
         searches = _search_requests(routed.where(uses_search))
@@ -103,6 +99,7 @@ def _overview_requests(asked: DataFrame) -> DataFrame:
         "stores",
         F.array().cast("array<struct<name: string, value: string>>").alias("filters"),
         F.array().cast("array<string>").alias("topic"),
+        F.lit(False).alias("joint"),
     )
 
 

@@ -81,6 +81,23 @@ def test_results_equal_counting_by_hand(results, sample_dir):
     assert result("How many incidents at store 1?") == {None: 0}
 
 
+def test_a_question_across_tables_gives_the_stores_of_the_matching_report(spark, sample_dir):
+    questions = [
+        "Which stores have both critical findings and open maintenance orders?",
+        "How many incidents and work orders per store?",
+    ]
+    rows = jobs.question_to_metrics(spark, sample_dir, as_table(spark, questions)).collect()
+    stores = {row[0] for row in run_sql(sample_dir, "critical_with_open_orders")[1]}
+    for table in ("inspection_findings", "maintenance_orders"):
+        found = {row.dimension_values for row in rows if (row.question_id, row.table_name) == (0, table)}
+        assert found - {"(none)"} == stores
+
+    totals = Counter()
+    for row in rows:
+        totals[row.table_name] += row.measure_value * (row.question_id == 1)
+    assert +totals == {name: len(rows_of(sample_dir, name)) for name in ("incident_reports", "maintenance_orders")}
+
+
 def test_answers_use_the_right_tools_and_cite_their_stores(spark, sample_dir):
     questions = [
         "Which stores have the most critical inspection findings?",
