@@ -43,18 +43,17 @@ def run_task_cycle(
     stage, so they succeed or fail together; they are skipped if classification fails.
     """
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
-    source.require("docs_chunks", "file_hashes", "staged_files", CLASSIFIED, EXTRACTED, HISTORY)
-    run_together(spark, (partial(target.start_from, source, name) for name in (CLASSIFIED, EXTRACTED, HISTORY)))
+    copied = [CLASSIFIED, EXTRACTED, HISTORY]
+    source.require("docs_chunks", "file_hashes", "staged_files", *([] if target.exists(CLASSIFIED) else copied))
+    run_together(spark, (partial(target.start_from, source, name) for name in copied))
     chunks, registry, staged = source.read("docs_chunks"), source.read("file_hashes"), source.read("staged_files")
     with logged_run(target, [CLASSIFY_TASK, *EXTRACT_TASKS]) as log:
         with log.running(CLASSIFY_TASK):
-            classified = target.append(
-                CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED))
-            )
+            rows = reader.new_classifications(chunks, registry, staged, target.read(CLASSIFIED))
+            classified = target.append(CLASSIFIED, rows)
         with log.running(*EXTRACT_TASKS):
-            extracted = target.append(
-                EXTRACTED, reader.new_extractions(target.read(CLASSIFIED), staged, target.read(EXTRACTED))
-            )
+            rows = reader.new_extractions(target.read(CLASSIFIED), staged, target.read(EXTRACTED))
+            extracted = target.append(EXTRACTED, rows)
     return _rows_per_type(
         classified_added=classified,
         extracted_added=extracted,

@@ -62,17 +62,36 @@ def critical_followup_chain(records: DataFrame) -> DataFrame:
     ``records`` are the stacked inspection findings, work orders and incidents.
     """
     doc_type = F.col("doc_type")
-    documents = (
+    documents = checkpoint(
         records.where((doc_type != MAINTENANCE) | (F.col("priority") == "EMERGENCY"))
         .withColumn("day", once(calendar_day(F.coalesce("inspection_date", "date_opened", "incident_date"))))
         .dropna(subset=["store_number", "day"])
         .groupBy("store_number", "day", "doc_type", "file_id")
         .agg(F.bool_or((doc_type == INSPECTION) & F.col("severity").eqNullSafe("Critical")).alias("is_critical"))
     )
-    documents = checkpoint(documents)
+    return (
+        documents.where("is_critical")
+        .join(_outlook(documents), ["store_number", "day"])
+        .select(
+            "store_number",
+            "file_id",
+            F.col("day").alias("inspection_day"),
+            F.col("next.order.file_id").alias("order_file_id"),
+            F.col("next.order.day").alias("order_day"),
+            F.col("next.incident.file_id").alias("incident_file_id"),
+            F.col("next.incident.day").alias("incident_day"),
+            F.col("followup.file_id").alias("followup_file_id"),
+            F.col("followup.day").alias("followup_day"),
+            (~F.col("followup.is_critical")).alias("followup_clear"),
+        )
+    )
+
 
-    def first_of_day(wanted: str) -> Column:
-        return F.min(F.when(doc_type == wanted, F.struct("day", "file_id", "is_critical")))
+def _outlook(documents: DataFrame) -> DataFrame:
+    """For each store and day, the ``next`` order with the incident after it, and the ``followup`` inspection."""
+
+    def first_of_day(doc_type: str) -> Column:
+        return F.min(F.when(F.col("doc_type") == doc_type, F.struct("day", "file_id", "is_critical")))
 
     days = documents.groupBy("store_number", "day").agg(
         first_of_day(MAINTENANCE).alias("order"),
@@ -83,25 +102,9 @@ def critical_followup_chain(records: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("store_number").orderBy(F.desc("day"))
     from_today = backwards.rowsBetween(Window.unboundedPreceding, 0)
     from_tomorrow = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    outlook = days.withColumn("incident", F.min("incident").over(from_today)).select(
+    return days.withColumn("incident", F.min("incident").over(from_today)).select(
         "store_number",
         "day",
         F.min(F.when(F.isnotnull("order"), F.struct("order", "incident"))).over(from_today).alias("next"),
         F.min("inspection").over(from_tomorrow).alias("followup"),
     )
-    return (
-        documents.where("is_critical")
-        .join(outlook, ["store_number", "day"])
-        .select(
-            "store_number",
-            "file_id",
-            F.col("day").alias("inspection_day"),
-            F.col("next.order.file_id").alias("order_file_id"),
-            F.col("next.order.day").alias("order_day"),
-            F.col("next.incident.file_id").alias("incident_file_id"),
-            F.col("next.incident.day").alias("incident_day"),
-            F.col("followup.file_id").alias("followup_file_id"),
-            F.col("followup.day").alias("followup_day"),
-            (~F.col("followup.is_critical")).alias("followup_clear"),
-        )
-    )

@@ -120,8 +120,9 @@ class Tables:
         return self.spark.read.schema(rows.schema).parquet(*added)
 
     def start_from(self, source: "Tables", name: str) -> None:
-        """Begin the table as a copy of the one in ``source``; a table that has already begun is left as it is."""
-        if not self.exists(name) or Location(self.spark, self._pending_path(name, "copy")).exists():
+        """Begin the table as a copy of the one in ``source``, if any. One that has already begun is left as it is."""
+        may_need_copy = not self.exists(name) or Location(self.spark, self._pending_path(name, "copy")).exists()
+        if may_need_copy and source.exists(name):
             self.append(name, source.read(name), once_for="copy")
 
     def _pending_path(self, name: str, key: int | str) -> str:

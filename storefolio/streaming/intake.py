@@ -49,9 +49,9 @@ def live_add(
 ) -> list[StreamingQuery]:
     """Carry each new file of the change feed from its bytes to structured rows, with no manual step.
 
-    A file is new if neither folder has classified it, and only its first usable version counts. The output holds the
-    new files' registry, stage, chunk, landing and structured rows. An undecodable file lands as ``UNKNOWN``, with its
-    reason in ``decode_failures``.
+    A file is new if neither folder has classified it. Only its first usable version counts, so the feed must arrive in
+    the order of ``change_id``. The output holds the new files' registry, stage, chunk, landing and structured rows. An
+    undecodable file lands as ``UNKNOWN``, with its reason in ``decode_failures``.
     """
     source, target = Tables(spark, input_dir), Tables(spark, output_dir)
     target.require_apart_from(source)

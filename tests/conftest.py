@@ -16,8 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
+    # A task gets a second attempt, as on a cluster.
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

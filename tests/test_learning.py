@@ -13,7 +13,9 @@ from storefolio.learning.doc_types import predict_types
 from storefolio.learning.field_rules import FieldRules
 from storefolio.learning.free_form import extract_free_form
 from storefolio.operators.forms import Form, Labelled
+from storefolio.operators.reshape import structured_table
 from storefolio.plans.learning import jobs
+from storefolio.retail.tables import MAINTENANCE_ORDERS
 from storefolio.sources.tables import Tables
 from tests.awkward import INSPECTION, WORK_ORDER
 from tests.helpers import bag, classified, run_sql, staged, write_tables
@@ -94,6 +96,22 @@ def test_words_that_keep_the_same_company_become_neighbours(spark, tmp_path):
     assert not unheard.any() and not missing.any()
 
 
+def test_a_trade_finds_unseen_orders_that_never_name_it(spark, sample_dir):
+    trades = ["HVAC", "Plumbing", "Electrical", "Refrigeration"]
+    orders = structured_table(Tables(spark, sample_dir).read("doc_extract_raw"), MAINTENANCE_ORDERS)
+    is_held_out = F.sha2("file_id", 256) < "4"
+    training_text = F.concat_ws(" ", "problem_description", "category").alias("text")
+    model = fit_concepts(orders.where(~is_held_out).select(training_text))
+
+    unseen = orders.where(is_held_out & F.col("category").isin(trades))
+    paraphrases = unseen.where("NOT contains(lower(problem_description), lower(category))")
+    rows = paraphrases.select("category", model.embed(F.col("problem_description"))).collect()
+    names = spark.createDataFrame(trades, "string").select(model.embed(F.col("value"))).collect()
+    directions = np.array([vector / np.linalg.norm(vector) for (vector,) in names])
+    accuracy = np.mean([trades[np.argmax(directions @ vector)] == category for category, vector in rows])
+    assert len(rows) >= 50 and accuracy >= 0.8
+
+
 def test_free_form_values_agree_with_earlier_extractions(spark, sample_dir):
     labels = {path: json.loads(label) for path, _, label in run_sql(sample_dir, "work_order_labels")[1] if label}
     found = {
