@@ -5,11 +5,21 @@ SQL text, or built by functions that cache them, so that neither a job nor each
 """
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache a function that builds expressions. They live in the JVM, so each Spark context gets its own."""
+    cached = lru_cache(maxsize=128)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -2,12 +2,11 @@
 
 import json
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import once
+from storefolio.functions.columns import built_once, once
 from storefolio.functions.text import clean_lines, has_content
 from storefolio.functions.values import processing_time
 from storefolio.operators.forms import Form
@@ -30,7 +29,7 @@ def with_lines(documents: DataFrame) -> DataFrame:
 def extract_fields(documents: DataFrame, form: Form) -> DataFrame:
     """Replace ``text`` by one column per field of ``form``."""
     kept = [column for column in documents.columns if column != "text"]
-    return with_lines(documents).select(*kept, *form.columns)
+    return with_lines(documents).select(*kept, *form.columns())
 
 
 def form_extractor(documents: DataFrame, forms: Forms) -> DataFrame:
@@ -44,14 +43,14 @@ def form_extractor(documents: DataFrame, forms: Forms) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _form_expressions(doc_type: str, form: Form) -> tuple[Column, Column, Column]:
     """A struct of the values in the readable documents of one type, and its payload and scores as JSON."""
     name = f"values of {doc_type}"
     applies = F.isnull("extract_error") & (F.col("doc_type") == doc_type)
     values = F.col(f"`{name}`")
     return (
-        F.when(applies, F.struct(*form.columns)).alias(name),
+        F.when(applies, F.struct(*form.columns())).alias(name),
         F.to_json(values, {"ignoreNullFields": "false"}),
         F.when(values.isNotNull(), F.to_json(F.struct(*form.scores(values)))),
     )

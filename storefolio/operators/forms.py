@@ -6,11 +6,11 @@ and a missing or empty value is null.
 
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storefolio.functions.columns import built_once
 from storefolio.functions.text import (
     BLANKS,
     LINE_FLAGS,
@@ -122,11 +122,11 @@ class Blocks(Field):
     tail_label: str = ""
 
     def read(self, lines: Column, form: "Form") -> Column:
-        head = self.head.format(".*") + "$"
+        head, capturing_head = (self.head.replace("{}", value) + "$" for value in (".*", "(.*)"))
         tail = literal_pattern(self.tail_label + ":") if self.tail_label else "(?!)"
         # Each match goes on where the last one ended. Its groups are the head's value, the text and the tail.
         block = (
-            rf"{LINE_FLAGS}\G{skip_lines_until(head)}{self.head.format('(.*)')}$"
+            rf"{LINE_FLAGS}\G{skip_lines_until(head)}{capturing_head}"
             rf"({further_lines_until(f'{head}|{tail}')})(?:\n{tail}(.*{further_lines_until(head)}))?"
         )
 
@@ -148,7 +148,7 @@ class Form:
 
     fields: tuple[Field, ...]
 
-    @cached_property
+    @built_once
     def columns(self) -> list[Column]:
         """One named expression per field, over a column called ``lines``."""
         return [field.read(F.col("lines"), self).alias(field.name) for field in self.fields]

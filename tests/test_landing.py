@@ -7,7 +7,7 @@ import pytest
 
 from storefolio.operators.classify import Label, model_classifier
 from storefolio.operators.extract import model_extractor
-from storefolio.operators.forms import Form, Labelled, Section
+from storefolio.operators.forms import Blocks, Form, Labelled, Section
 from storefolio.plans.landing import jobs
 from storefolio.plans.structured.jobs import rebuild_derived
 from storefolio.retail.documents import CLASSIFY_TASK, EXTRACT_TASKS
@@ -106,6 +106,13 @@ def test_labels_and_headings_of_a_callers_schema_are_literal(spark, tmp_path):
     assert result.collect() == [("p", "2", "first second", "rest")]
 
 
+def test_a_callers_schema_can_have_its_own_repeating_block(spark, tmp_path):
+    text = "Step 01 (open)\nUnlock\nthe door\nNote: key 4\nStep 002 (no head)\nStep 03 (done)"
+    steps = Blocks("steps", r"Step [0-9]{2} \({}\)", ("state", "task", "note"), tail_label="Note")
+    result = jobs.extract_fields(spark, write_tables(tmp_path, staged_files=[staged("p", text)]), Form((steps,)))
+    assert result.first().steps == (["open", "done"], ["Unlock the door", None], ["key 4 Step 002 (no head)", None])
+
+
 def test_scores_tell_exactly_which_values_were_found(spark, awkward_dir):
     expected = {}
     for job in ("extract_inspections", "extract_maintenance", "extract_incidents", "extract_planograms"):
