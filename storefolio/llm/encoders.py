@@ -1,7 +1,7 @@
 """Encoding whole texts with a byte-level BPE library, which sees each distinct word only once per worker.
 
-The split pattern always starts a new match at a space that is followed by something else than white space. A text
-that is cut there encodes, piece by piece, to exactly the ids of the whole.
+Whatever surrounds them, the split pattern starts a new match where a run of letters ends and at the last white space
+before a word. A text that is cut at such places encodes, piece by piece, to exactly the ids of the whole.
 """
 
 import json
@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-SPACE = 0x20
+SPACE, LINE_FEED = 0x20, 0x0A
 
 # The first bytes, in UTF-8, of the control characters and of all white space.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -112,10 +112,15 @@ def _load_tokenizer(definition: str) -> Encoder:
 
 
 def _word_starts(text: Ragged) -> np.ndarray:
-    """Where texts may be cut: at their ends, and before a space that white space does not follow in the same text."""
-    is_cut = np.zeros(len(text.values) + 1, bool)
-    spaces = np.flatnonzero(text.values[:-1] == SPACE)
-    is_cut[spaces] = ~MAY_START_SPACE[text.values[spaces + 1]]
-    is_cut[text.offsets - 1] = False
+    """The ends of the texts, and the places where ASCII bytes alone show that a match of the split pattern starts."""
+    data = text.values
+    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text.offsets] = True
+    blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == LINE_FEED))
+    last_blanks = blanks[~(MAY_START_SPACE[data[blanks + 1]] | is_cut[blanks + 1])]
+    is_cut[last_blanks] = True
+    # A space belongs to the word after it, and a line feed is a match of its own.
+    is_cut[last_blanks[data[last_blanks] == LINE_FEED] + 1] = True
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     return np.flatnonzero(is_cut)
