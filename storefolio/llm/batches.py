@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,16 @@ class Ragged:
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 
+    def slice(self, start: int, stop: int) -> "Ragged":
+        """The lists from ``start`` up to ``stop``."""
+        offsets = self.offsets[start : stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The lists with the given numbers."""
+        lengths = self.offsets[numbers + 1] - self.offsets[numbers]
+        return Ragged(self.values[ranges(self.offsets[numbers], lengths)], offsets_of(lengths))
+
     def owners(self) -> np.ndarray:
         """For each value, the number of its list."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
@@ -72,8 +82,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of the texts, and each text as positions in that list."""
     pieces = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    encoded = pieces.values.dictionary_encode()
-    return encoded.dictionary, Ragged(encoded.indices.to_numpy()[is_word], offsets_of(is_word)[pieces.offsets])
+    encoded = pieces.values.filter(is_word).dictionary_encode()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets.to_numpy()])
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -6,17 +6,20 @@ pre-token as the ranks do. Nothing is trained.
 """
 
 import base64
+import codecs
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from storefolio.llm.batches import Ragged, per_worker, text_slices
+from storefolio.llm.batches import Ragged, per_worker
 from storefolio.llm.corpus import ids_and_texts
 from storefolio.llm.encoders import SPLIT_PATTERN, Encoder, byte_alphabet, read_tokenizer_file
 
@@ -56,18 +59,25 @@ def sentencepiece_encoder(spark: SparkSession, ranks_path: str | None = None) ->
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text, without special tokens.
+    """``doc_id``, ``n_tokens``, the ``ids`` of the whole text, and whether they decode to it again as ``is_lossless``.
 
-    Every row is encoded on its own, repeated rows and null ids too. A null text has no ids. Other columns are not read.
+    There are no special tokens. Every row is encoded on its own, repeated rows and null ids too. A null text has no
+    ids. Other columns are not read.
     """
     encoder = sentencepiece_encoder(docs.sparkSession, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            ids = encoder().encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_arrow(pa.int32())})
+        for batch, ids in encoder().encode_slices(batches):
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(ids.offsets),
+                    "ids": ids.to_arrow(pa.int32()),
+                    "is_lossless": pc.equal(encoder().decode(ids), batch["text"].cast(pa.large_binary())),
+                }
+            )
 
-    return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids array<int>, is_lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -91,8 +101,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     encoder = sentencepiece_encoder(docs.sparkSession, ranks_path)
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            ids = encoder().encode(batch["text"])
+        for batch, ids in encoder().encode_slices(batches):
             packed = pa.array([own.tobytes() for own in ids], pa.binary())
             decoded = encoder().decode(ids).cast(pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "packed_ids": packed, "decoded": decoded})
@@ -106,15 +115,13 @@ def _load_model(model: bytes) -> Encoder:
     ranks = {piece: rank for rank, piece in enumerate(pieces)}
     split, alphabet = regex.compile(SPLIT_PATTERN).findall, byte_alphabet()
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        matches = [split(word) for word in words]
-        pre_tokens = [match.encode().decode("latin-1").translate(alphabet) for match in chain.from_iterable(matches)]
-        merged = processor.encode(pre_tokens, num_threads=1)
+    def encode_text(text: str) -> Iterator[int]:
+        pre_tokens = [codecs.charmap_decode(match.encode(), "strict", alphabet)[0] for match in split(text)]
+        merged = zip(pre_tokens, processor.encode(pre_tokens, num_threads=1))
         # A pre-token that has a rank is one token, even if no sequence of merges leads to it.
-        lists = ([ranks[text]] if len(ids) > 1 and text in ranks else ids for text, ids in zip(pre_tokens, merged))
-        return [list(chain.from_iterable(islice(lists, len(own)))) for own in matches]
+        return chain.from_iterable([ranks[whole]] if len(ids) > 1 and whole in ranks else ids for whole, ids in merged)
 
-    return Encoder(encode_words, pieces)
+    return Encoder(encode_text, pieces)
 
 
 def _message(fields: dict[int, int | float | bytes]) -> bytes:

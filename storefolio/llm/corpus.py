@@ -36,8 +36,13 @@ def words(text: ColumnOrName) -> Column:
 
 
 def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
-    """Only what a Python task needs of each document: a 64-bit id and a text that is never null."""
-    return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), *others)
+    """Only what a Python task needs of each document: a 64-bit id, and a text of valid UTF-8 that is never null."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"), *others)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back. Unlike a checkpoint, the table tells Spark its size."""
+    return Tables.for_output(frame.sparkSession, None).replace("rows", frame)
 
 
 def with_total_before(rows: DataFrame, value: str, group: Sequence[str], stripe: str, order: Sequence[str]) -> DataFrame:

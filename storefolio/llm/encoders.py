@@ -1,4 +1,4 @@
-"""Encoding whole texts with a byte-level BPE library, which sees each distinct word only once per worker.
+"""Encoding whole texts with a byte-level BPE library, which sees each distinct word of a batch only once.
 
 Whatever surrounds them, the split pattern starts a new match where a run of letters ends and at the last white space
 before a word. A text that is cut at such places encodes, piece by piece, to exactly the ids of the whole.
@@ -6,7 +6,7 @@ before a word. A text that is cut at such places encodes, piece by piece, to exa
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from storefolio.llm.batches import Ragged, bytes_of, cut_bytes, offsets_of, per_worker
+from storefolio.llm.batches import SLICE_BYTES, Ragged, bytes_of, cut_bytes, offsets_of, per_worker, text_slices
 
 # The pattern whose matches byte-level BPE encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,10 +27,9 @@ SPACE, LINE_FEED = 0x20, 0x0A
 # The first bytes, in UTF-8, of the control characters and of all white space.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# A worker forgets its words when they take this much memory, counting what Python adds to each.
-CACHE_BYTES = 96 << 20
-ENTRY_BYTES = 140
-WORDS_PER_CALL = 4096
+# The more text is encoded together, the fewer of its words are distinct.
+BATCH_BYTES = 8 << 20
+WORDS_PER_TEXT = 256
 
 
 def byte_alphabet() -> str:
@@ -45,43 +44,51 @@ def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
 
 
 class Encoder:
-    """Turns texts into ids with ``encode_words``, and ids into bytes with the ``pieces`` in the byte alphabet."""
+    """Turns texts into ids with the library call ``encode_text``, and ids into bytes with their ``pieces``."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], pieces: Sequence[str]):
-        to_latin = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
-        self.token_bytes = pa.array([piece.translate(to_latin).encode("latin-1") for piece in pieces], pa.large_binary())
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
+    def __init__(self, encode_text: Callable[[str], Iterable[int]], pieces: Sequence[str]):
+        to_byte = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
+        self._encode_text = encode_text
+        self._tokens = pa.array([piece.translate(to_byte).encode("latin-1") for piece in pieces], pa.large_binary())
+        self._token_lengths = np.diff(bytes_of(self._tokens).offsets)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         text = bytes_of(texts)
         cuts = _word_starts(text)
         words = cut_bytes(text.values, cuts).dictionary_encode()
-        packed = bytes_of(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        packed = bytes_of(self._packed_ids(bytes_of(words.dictionary)).take(words.indices))
         offsets = packed.offsets[np.searchsorted(cuts, text.offsets)] // ID_TYPE.itemsize
         return Ragged(packed.values.view(ID_TYPE), offsets)
 
+    def encode_slices(
+        self, batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+    ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+        """The rows in slices of about ``limit`` bytes of ``text``, each with the ids of its texts."""
+        for batch in text_slices(batches, max(limit, BATCH_BYTES)):
+            ids, done = self.encode(batch["text"]), 0
+            for part in text_slices([batch], limit):
+                yield part, ids.slice(done, done + part.num_rows)
+                done += part.num_rows
+
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each list of ids."""
-        tokens = bytes_of(self.token_bytes.take(ids.values))
+        tokens = bytes_of(self._tokens.take(ids.values))
         return cut_bytes(tokens.values, tokens.offsets[ids.offsets])
 
-    def _packed_ids(self, words: Sequence[bytes]) -> pa.Array:
-        if self._held_bytes > CACHE_BYTES:
-            self._known, self._held_bytes = {}, 0
-        packed = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            lists = self._encode_words([word.decode(errors="replace") for word in words[places]])
-            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            ends = offsets_of(list(map(len, lists))) * ID_TYPE.itemsize
-            packed[places] = cut_bytes(ids.view(np.uint8), ends).to_numpy(zero_copy_only=False)
-            self._known.update(zip(words[places], packed[places]))
-            self._held_bytes += sum(map(len, words[places])) + ids.nbytes + ENTRY_BYTES * len(places)
-        return pa.array(packed, pa.large_binary())
+    def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
+        """Where each token starts in the bytes that the ids stand for, followed by where the last one ends."""
+        return offsets_of(self._token_lengths.take(ids))
+
+    def _packed_ids(self, words: Ragged) -> pa.Array:
+        """Each word's ids. Words that start with their space are strung together, which saves most library calls."""
+        starts = words.offsets[:-1]
+        second_bytes = words.values[np.minimum(starts + 1, words.offsets[1:] - 1)]
+        opens_text = (words.values[starts] != SPACE) | MAY_START_SPACE[second_bytes]
+        opens_text[::WORDS_PER_TEXT] = True
+        texts = cut_bytes(words.values, np.append(starts[opens_text], len(words.values))).to_pylist()
+        ids = np.fromiter(chain.from_iterable(self._encode_text(text.decode()) for text in texts), ID_TYPE)
+        return cut_bytes(ids.view(np.uint8), np.searchsorted(self.byte_offsets(ids), words.offsets) * ID_TYPE.itemsize)
 
 
 def tokenizers_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
@@ -104,11 +111,11 @@ def _load_tokenizer(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     size = tokenizer.get_vocab_size(with_added_tokens=False)
-    return Encoder(encode_words, [tokenizer.id_to_token(number) or "" for number in range(size)])
+    return Encoder(encode_text, [tokenizer.id_to_token(number) or "" for number in range(size)])
 
 
 def _word_starts(text: Ragged) -> np.ndarray:

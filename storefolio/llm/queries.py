@@ -1,16 +1,21 @@
 """Each operator applied to a whole corpus folder with its production settings, as a function of a session and folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefolio.llm.byte_bpe import round_trip
 from storefolio.llm.corpus import read_corpus_table
+from storefolio.llm.embedding_dedup import near_duplicates
 from storefolio.llm.encoders import ID_TYPE
+from storefolio.llm.jaccard import similar_groups
 from storefolio.llm.line_dedup import remove_repeated_lines
 from storefolio.llm.mixing import mixing_schedule
+from storefolio.llm.pii import KINDS, find_personal_data
 from storefolio.llm.quality import REPEATED_PHRASES, TOO_SHORT, apply_cascade, plan_cascade
+from storefolio.llm.shingles import Similarity
 from storefolio.llm.token_counts import SENTENCE_END, count_tokens
 from storefolio.llm.token_files import read_token_files, write_token_files
+from storefolio.llm.toxicity import fit_toxicity, score_toxicity
 from storefolio.session import work_folder
 
 END_ID = 2
@@ -35,6 +40,25 @@ def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing_schedule(read_corpus_table(spark, sf_dir, "documents")).drop("row_hash")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts and digest of the spans that the strict patterns find, and all its spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint")
+
+    strict = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(count(strict, kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(strict)).cast("bigint").alias("n_added"),
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -44,6 +68,24 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *BASE_MEASURES, base_failed.alias("base_failed"), "kept")
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and whether it leads its group."""
+    return near_duplicates(read_corpus_table(spark, sf_dir, "embeddings"), threshold=0.93)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest examples. The labels of a fifth of the documents are held out."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred before, and the numbers of the lines that went."""
     shortened = remove_repeated_lines(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -52,17 +94,11 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    return encoding_digests(round_trip(read_corpus_table(spark, sf_dir, "documents")))
-
-
-def encoding_digests(encoded: DataFrame, *others: str) -> DataFrame:
-    """The rows of ``round_trip`` as counts and SHA-256 digests, followed by the columns in ``others``."""
-    return encoded.select(
+    return round_trip(read_corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
         (F.length("packed_ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        *others,
     )
 
 
@@ -71,3 +107,8 @@ def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
     path = output_dir or work_folder(spark)
     write_token_files(read_corpus_table(spark, sf_dir, "documents"), path, END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share 90% of their three-word shingles."""
+    return similar_groups(read_corpus_table(spark, sf_dir, "documents"), Similarity(words=3, percent=90))

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.llm.batches import Ragged, bytes_of, offsets_of, ranges, text_slices
+from storefolio.llm.batches import Ragged, bytes_of, offsets_of, ranges
 from storefolio.llm.corpus import ids_and_texts, or_empty
-from storefolio.llm.encoders import Encoder, tokenizers_encoder
+from storefolio.llm.encoders import tokenizers_encoder
 
 # Patterns for what ends a section. The match is the last part of the section that it ends.
 LINE_END = r"\n"
@@ -28,7 +28,6 @@ COUNTS_SCHEMA = (
     "doc_id bigint, n_tokens bigint, n_crossing bigint, n_outside bigint, "
     "sections array<struct<name: string, start: bigint, end: bigint, n_tokens: double>>"
 )
-SLICE_BYTES = 1 << 20
 
 
 class BorderRule(StrEnum):
@@ -73,9 +72,10 @@ def count_tokens(
     rows = ids_and_texts(docs) if pattern else ids_and_texts(docs, sections.cast(SPANS_TYPE).alias("sections"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
+        for batch, ids in encoder().encode_slices(batches):
             spans = _sections_ending_in(pattern, batch["text"]) if pattern else batch["sections"]
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_attribute(encoder(), batch["text"], spans, rule)})
+            counts = _attribute(bytes_of(batch["text"]), ids, encoder().byte_offsets(ids.values), spans, rule)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **counts})
 
     return rows.mapInArrow(count, COUNTS_SCHEMA)
 
@@ -91,13 +91,10 @@ def _sections_ending_in(pattern: re.Pattern, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(columns, ["name", "start", "end"]))
 
 
-def _attribute(encoder: Encoder, texts: pa.Array, spans: pa.ListArray, rule: BorderRule) -> dict[str, pa.Array]:
+def _attribute(text: Ragged, ids: Ragged, byte_borders: np.ndarray, spans: pa.ListArray, rule: BorderRule) -> dict:
     """The counts of a batch, whose texts are laid end to end so that one interval join serves them all."""
-    ids, text = encoder.encode(texts), bytes_of(texts)
     characters_before = offsets_of(text.values & 0xC0 != 0x80)
-    byte_borders = offsets_of(pc.binary_length(encoder.token_bytes).to_numpy()[ids.values])
-    token_starts = characters_before.take(byte_borders[:-1] + 1, mode="clip") - 1
-    token_ends = characters_before.take(byte_borders[1:], mode="clip")
+    token_starts, token_ends = characters_before[byte_borders[:-1] + 1] - 1, characters_before[byte_borders[1:]]
 
     n_sections = pc.list_value_length(spans).fill_null(0).to_numpy()
     names, starts, ends = spans.flatten().flatten()

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefolio.llm.batches import cut_bytes, offsets_of, text_slices
+from storefolio.llm.batches import cut_bytes, offsets_of
 from storefolio.llm.corpus import ids_and_texts
 from storefolio.llm.encoders import ID_TYPE, tokenizers_encoder
 from storefolio.llm.grammar import Grammar, re_pair
@@ -52,8 +52,7 @@ def write_token_files(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_slices(batches, shard_bytes):
-            encoded = encoder().encode(batch["text"])
+        for batch, encoded in encoder().encode_slices(batches, shard_bytes):
             ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
             grammar = re_pair(ids)
             shard = {
