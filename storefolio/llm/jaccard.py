@@ -5,8 +5,8 @@ be full, so Spark first deals the documents into bounded tiles such that every s
 
 1. A document whose keys (see ``shingles``) are too seldom shared has no partner. Equal sets become one.
 2. Each of the rest joins the neighbourhood of the least document that has one of its rarer keys, its anchor.
-3. A first pass joins each document within one block of one neighbourhood. That connects most of any group of copies,
-   however large, in linear work.
+3. A first pass joins each document within two random blocks of one neighbourhood. That connects most of any group of
+   copies, however large, in linear work.
 4. A second pass covers every pair of every neighbourhood that is not yet connected, block against block.
 """
 
@@ -125,8 +125,9 @@ def _with_anchors(sets: DataFrame) -> DataFrame:
 def _first_tiles(anchored: DataFrame, block_size: Column) -> DataFrame:
     members = anchored.select("doc_id", "size_class", F.array_min("anchors").alias("anchor"))
     sized = lookup(members, members.groupBy(NEIGHBOURHOOD).count().where("count > 1"), NEIGHBOURHOOD, "inner")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / block_size))
-    return sized.select("doc_id", F.col("doc_id").alias("label"), F.xxhash64(*NEIGHBOURHOOD, block).alias("tile"))
+    blocks = (F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.ceil(F.col("count") / block_size)) for draw in range(2))
+    dealt = sized.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
+    return dealt.select("doc_id", F.col("doc_id").alias("label"), F.xxhash64(*NEIGHBOURHOOD, "block").alias("tile"))
 
 
 def _remaining_tiles(anchored: DataFrame, known: DataFrame, block_size: Column) -> DataFrame:

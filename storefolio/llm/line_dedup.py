@@ -63,7 +63,7 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
 
     "Before" means in a smaller ``doc_id`` or higher up in the same text, so the first occurrence of a line always
     stays. Lines end at LF, count from 0 and compare by a 64-bit hash, without white space at their ends. Blank lines
-    neither count towards a run nor break it, and go if they lie inside one.
+    neither count towards a run nor break it; they go with the line before them.
 
     Null texts, and rows with a null ``doc_id``, pass unchanged and match nothing. Rows equal in id and text are one
     document and get the same result; different texts under one id are ordered by their hash. An input column
@@ -83,21 +83,36 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     return joined.select(once(row).alias("row")).select("row.*")
 
 
-def keep_first_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
-    """``remove_repeated_lines`` with the columns of the input, and without the documents that lost all their words."""
-    shortened = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), least)
-    remaining = shortened.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
-    return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def keep_first_runs(docs: DataFrame, least: RunLength = RunLength(), length_column: str | None = None) -> DataFrame:
+    """``remove_repeated_lines`` with the columns of the input, and without the documents that lost all their words.
+
+    In a document that was shortened, ``length_column`` is set to its new number of characters.
+    """
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
+    is_shortened, row = F.size("removed_lines") > 0, F.col("others").withField("text", F.col("text"))
+    if length_column:
+        row = row.withField(length_column, F.when(is_shortened, F.length("text")).otherwise(row[length_column]))
+    remaining = remove_repeated_lines(packed, least).where(~is_shortened | F.col("text").rlike(WORD_PATTERN))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The lines that hold a word, each with its hash, its number in the text and its count of words."""
+    """The lines that hold a word: their hash, count of words and number, and that of the ``last`` blank line after."""
 
     def described(line: Column, number: Column) -> Column:
         line_hash = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.struct(line_hash.alias("hash"), number.alias("number"), F.size(words(line)).alias("n_words"))
+        return F.struct(line_hash.alias("hash"), F.size(words(line)).alias("n_words"), number.alias("number"))
+
+    def filled(all_lines: Column) -> Column:
+        def with_blanks(lines: Column) -> Column:
+            def extended(line: Column, place: Column) -> Column:
+                return line.withField("last", F.coalesce(F.get(lines, place + 1)["number"], F.size(all_lines)) - 1)
+
+            return F.transform(lines, extended)
+
+        return bind(F.filter(all_lines, lambda line: line["n_words"] > 0), with_blanks)
 
-    return F.filter(F.transform(F.split(text, "\n"), described), lambda line: line["n_words"] > 0)
+    return bind(F.transform(F.split(text, "\n"), described), filled)
 
 
 def _window_minima(lines: Column, least: RunLength) -> Column:
@@ -130,7 +145,7 @@ def _extensions(least: RunLength) -> Column:
     )
 
     def described(run: Column) -> Column:
-        first, last = F.array_min(run["number"]), F.array_max(run["number"])
+        first, last = F.array_min(run["number"]), F.array_max(run["last"])
         return F.struct(F.xxhash64(run["hash"]).alias("run_hash"), first.alias("first_line"), last.alias("last_line"))
 
     return F.transform(F.filter(runs, least.reached_by), described)

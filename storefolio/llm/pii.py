@@ -150,7 +150,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagg
     """
     usable = labelled.select("text", "spans").dropna(subset="text")
     rows = usable.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
-    spans = [[span for span in row.spans or [] if span and None not in span] for row in rows]
+    spans = [[span for span in row.spans or [] if span and None not in tuple(span)] for row in rows]
     kinds = tuple(sorted({span.kind for own in spans for span in own}))
     words = ShapedWords(pa.array([row.text for row in rows], pa.string()))
     tags = np.zeros(len(words.types), np.int64)

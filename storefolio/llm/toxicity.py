@@ -25,9 +25,9 @@ MAX_TERMS = 5000
 NEIGHBOURS = 15
 
 # Besides itself, a longer word counts as its stem of this many characters, which carries a label over to other forms.
-STEM_LENGTH = 5
-# The log-likelihood ratio that chance exceeds once in a thousand terms.
-LEAST_ASSOCIATION = 10.83
+STEM_LENGTH = 6
+# The log-likelihood ratio that chance exceeds for one term in 100,000, which is about how many are tried.
+LEAST_ASSOCIATION = 19.5
 # The share of toxic examples votes too, with this weight, and so decides for a text without near neighbours.
 PRIOR_WEIGHT = 0.5
 BATCH_BYTES = 4 << 20
