@@ -5,7 +5,6 @@ columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefolio.llm.byte_bpe import encode_documents
 from storefolio.llm.corpus import read_corpus_table
@@ -24,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the runs of lines that occurred before, and drop the documents of which nothing is left."""
-    return keep_first_runs(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return keep_first_runs(docs, length_column="n_chars")
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
