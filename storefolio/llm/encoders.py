@@ -1,4 +1,4 @@
-"""Encoding whole texts with a byte-level BPE library, which sees each distinct word of a batch only once.
+"""Encoding whole texts with a byte-level BPE library, which sees a word once per batch at most.
 
 Whatever surrounds them, the split pattern starts a new match where a run of letters ends and at the last white space
 before a word. A text that is cut at such places encodes, piece by piece, to exactly the ids of the whole.
@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -30,6 +31,8 @@ MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2,
 # The more text is encoded together, the fewer of its words are distinct.
 BATCH_BYTES = 8 << 20
 WORDS_PER_TEXT = 256
+# A worker remembers the words that it meets first, which are mostly the common ones, up to this size with their ids.
+MEMORY_BYTES = 32 << 20
 
 
 def byte_alphabet() -> str:
@@ -51,13 +54,14 @@ class Encoder:
         self._encode_text = encode_text
         self._tokens = pa.array([piece.translate(to_byte).encode("latin-1") for piece in pieces], pa.large_binary())
         self._token_lengths = np.diff(bytes_of(self._tokens).offsets)
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         text = bytes_of(texts)
         cuts = _word_starts(text)
         words = cut_bytes(text.values, cuts).dictionary_encode()
-        packed = bytes_of(self._packed_ids(bytes_of(words.dictionary)).take(words.indices))
+        packed = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
         offsets = packed.offsets[np.searchsorted(cuts, text.offsets)] // ID_TYPE.itemsize
         return Ragged(packed.values.view(ID_TYPE), offsets)
 
@@ -80,8 +84,21 @@ class Encoder:
         """Where each token starts in the bytes that the ids stand for, followed by where the last one ends."""
         return offsets_of(self._token_lengths.take(ids))
 
-    def _packed_ids(self, words: Ragged) -> pa.Array:
-        """Each word's ids. Words that start with their space are strung together, which saves most library calls."""
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new_words, known_ids = words.filter(is_new), self._known_ids.filter(places.is_valid())
+        new_ids = self._encode_words(bytes_of(new_words))
+        if self._known_words.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        order = np.argsort(np.append(places.drop_null(), np.flatnonzero(is_new)))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
+
+    def _encode_words(self, words: Ragged) -> pa.Array:
+        """Words that start with their space are strung together, which saves most library calls."""
         starts = words.offsets[:-1]
         second_bytes = words.values[np.minimum(starts + 1, words.offsets[1:] - 1)]
         opens_text = (words.values[starts] != SPACE) | MAY_START_SPACE[second_bytes]

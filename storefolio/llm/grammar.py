@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+
+from storefolio.llm.batches import ranges
 
 # A rule takes three numbers to store, so it pays from its fourth use.
 LEAST_USES = 4
@@ -54,14 +55,14 @@ def re_pair(ids: np.ndarray) -> Grammar:
     first_rule = int(sequence.max(initial=0)) + 1
     rules, lengths = np.empty((0, 2), np.int32), np.ones(first_rule, np.int32)
     while len(sequence) > 1:
-        pairs = pa.array(sequence[:-1].astype(np.int64) << 32 | sequence[1:]).dictionary_encode()
-        kinds = pairs.indices.to_numpy().astype(np.int64)
-        places = _winning_places(kinds)
-        is_rule = np.bincount(kinds[places], minlength=len(pairs.dictionary)) >= LEAST_USES
-        places = places[is_rule[kinds[places]]]
-        new_rules = np.column_stack(np.divmod(pairs.dictionary.to_numpy()[is_rule], 1 << 32)).astype(np.int32)
-        sequence[places] = (len(lengths) + np.cumsum(is_rule) - 1)[kinds[places]]
-        sequence = np.delete(sequence, places + 1)
+        pairs, ranks = _frequent_pairs(sequence, len(lengths))
+        places = _winning_places(ranks)
+        is_rule = np.bincount(ranks[places], minlength=len(pairs) + 1) >= LEAST_USES
+        places = places[is_rule[ranks[places]]]
+        sequence[places] = (len(lengths) + np.cumsum(is_rule) - 1)[ranks[places]]
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence, new_rules = sequence[np.flatnonzero(stays)], pairs[is_rule[1:]]
         rules = np.concatenate((rules, new_rules))
         lengths = np.concatenate((lengths, lengths[new_rules].sum(axis=1, dtype=np.int32)))
         if len(places) < LEAST_GAIN * len(sequence):
@@ -69,17 +70,37 @@ def re_pair(ids: np.ndarray) -> Grammar:
     return Grammar(first_rule, rules[:, 0], rules[:, 1], lengths[first_rule:], sequence)
 
 
-def _winning_places(kinds: np.ndarray) -> np.ndarray:
+def _frequent_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs, rarest first, and for each place the rank of its pair among them from 1, or 0."""
+    keys, places = _sorted_with_places(sequence[:-1] * np.int64(n_symbols) + sequence[1:], n_symbols**2)
+    reach = LEAST_USES - 1
+    goes_on = np.pad(keys[:-reach] == keys[reach:], 1)
+    starts, stops = np.flatnonzero(goes_on[:-1] != goes_on[1:]).reshape(-1, 2).T
+    order = np.argsort(stops - starts, kind="stable")
+    starts, counts = starts[order], (stops - starts)[order] + reach
+    ranks = np.zeros(len(keys), np.int32)
+    ranks[places[ranges(starts, counts)]] = np.repeat(np.arange(1, len(starts) + 1, dtype=np.int32), counts)
+    return np.column_stack(np.divmod(keys[starts], n_symbols)).astype(np.int32), ranks
+
+
+def _sorted_with_places(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a key and its place fit into one number, a plain sort finds both, several times faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    if bound.bit_length() + bits > 63:
+        places = np.argsort(keys)
+        return keys[places], places
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def _winning_places(ranks: np.ndarray) -> np.ndarray:
     """Places of pairs that do not overlap: those that outrank both neighbours, then the same among what is left."""
-    counts = np.bincount(kinds)
-    frequent = np.flatnonzero(counts >= LEAST_USES)
-    ranks = np.zeros(len(counts), np.int32)
-    ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = 2 * np.arange(1, len(frequent) + 1)
-    rank = np.pad(ranks[kinds], 1)
+    rank = np.pad(2 * ranks, 1)
     # Equal pairs overlap only in a run of one symbol, where every other one wins.
     rank[1::2] += rank[1::2] > 0
     inner, before, after = rank[1:-1], rank[:-2], rank[2:]
-    won = np.zeros(len(kinds), bool)
+    won = np.zeros(len(ranks), bool)
     for _ in range(3):
         loses = (inner <= before) | (inner <= after)
         won |= ~loses

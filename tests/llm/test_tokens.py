@@ -195,3 +195,9 @@ def test_empty_tables_stay_empty(spark, tmp_path):
     write_token_files(empty, str(tmp_path / "tokens"), end_id=2)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
     assert count_tokens(empty).collect() == decode_documents(encode_documents(empty)).collect() == []
+
+
+def test_a_shard_too_large_for_packed_sorting_is_compressed_alike():
+    ids = np.tile(np.array([1 << 23, 5, 6], "<u4"), 50_000)
+    grammar = re_pair(ids)
+    assert len(grammar.sequence) < 20 and (grammar.expand(0, len(ids)) == ids).all()
