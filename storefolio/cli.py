@@ -20,7 +20,8 @@ from storefolio.plans.structured import jobs as structured
 from storefolio.plans.views import sql
 from storefolio.session import build_session
 from storefolio.streaming import refresh
-from storefolio.streaming.intake import live_add, stream_documents
+from storefolio.streaming.access import follow_access_changes, refresh_permissions
+from storefolio.streaming.intake import folder_to_search, live_add, stream_documents
 from storefolio.streaming.landing import incremental_classify, incremental_extract
 from storefolio.streaming.sinks import await_all
 
@@ -28,13 +29,15 @@ BATCH_MODULES = (ingest, landing, structured, reports, monitoring, access, searc
 STREAMS = (
     stream_documents,
     live_add,
+    folder_to_search,
     incremental_classify,
     incremental_extract,
     refresh.refresh_tables,
     refresh.refresh_search_index,
     refresh.refresh_chunk_index,
-    refresh.refresh_permissions,
     refresh.stream_store_risk,
+    refresh_permissions,
+    follow_access_changes,
 )
 
 # How a parameter of each type is read from the command line. Parameters of other types are for Python callers.

@@ -13,7 +13,10 @@ def with_json(frame: DataFrame, source: str, name: str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element of an array
     that ends in a known mark shows whether it was one value and nothing else.
+
+    A key may repeat in valid JSON, and its last value counts. Spark takes that from a setting, which is switched on.
     """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.expr(f"""try_parse_json('[' || `{source}` || ',"{END_MARK}"]')""")
     is_whole = f"try_variant_get(`{name}`, '$[1]', 'string') = '{END_MARK}'"
     value = F.expr(f"CASE WHEN {is_whole} THEN try_variant_get(`{name}`, '$[0]', 'variant') END")

@@ -1,119 +1,78 @@
-"""Word vectors by latent semantic analysis (Deerwester et al., 1990).
+"""Word vectors by random indexing (Sahlgren, 2005), so that a text can be found by words that it does not hold.
 
-Words that keep the same company get similar vectors, so a text can be found by words that it does not hold. The
-leading directions of the TF-IDF matrix are found by subspace iteration (Halko, Martinsson and Tropp, 2011): a few
-passes over the texts, each of which sums a matrix whose size depends on the vocabulary and not on the corpus. No pairs
-of words or of texts are ever listed.
+Every word has a fixed sparse signature, taken from its hash, and a text's vector is the sum of the signatures of its
+words. A word's learned vector is the mean vector of the texts that it goes with, less the mean of all texts. Words
+that keep the same company so get similar vectors, and a word that goes with anything gets almost none.
+
+Learning is one pass and one aggregation. The vectors stay a table, with a row for every word however rare.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.session import checkpoint_spread
+from storefolio.functions.columns import once
+from storefolio.functions.vectors import as_lists, vector_sum
+from storefolio.search.index import IndexSpec
+from storefolio.session import checkpoint
 from storefolio.sources.tables import Tables
 
 VECTORS_TABLE = "word_vectors"
 
-DIMENSIONS = 48
-MAX_VOCABULARY = 1 << 15  # bounds the model, which is collected and sent to every task
-MIN_TEXTS_PER_WORD = 2
-PASSES = 3
-TASKS_PER_CORE = 4
-WORDS_PER_BLOCK = 256
-TEXTS_PER_PRODUCT = 1024
+# A signature is +1 or -1 at SPOTS of the dimensions.
+DIMENSIONS = 256
+SPOTS = 8
+PAIRS_PER_STEP = 8192
+
+# Every example holds this stand-in, so its vector is the mean of all texts.
+ANY_WORD = ""
+
+
+def signature_embedder(text: Column) -> Column:
+    """An embedder that needs no model: the sum of the signatures of a text's words, of length 1."""
+    return F.arrow_udf(_signature_lists, "array<float>")(_words(text))
 
 
 @dataclass(frozen=True)
 class ConceptModel:
-    """The known ``words``, with the inverse document frequency and the vector of each."""
-
-    words: pa.Array
-    weights: np.ndarray
-    vectors: np.ndarray
-
-    def embed(self, text: Column) -> Column:
-        """An embedder: the weighted sum of the vectors of a text's words, which is zero if none is known."""
-
-        def project(bags: pa.Array) -> pa.Array:
-            sums = [
-                _sum_by(texts, values[:, None] * self.vectors[words], size)
-                for size, texts, words, values in self._tf_idf(bags)
-            ]
-            return _as_lists(np.concatenate(sums).astype(np.float32))
-
-        return F.arrow_udf(project, "array<float>")(_words(text))
-
-    def multiplied(self, bags: DataFrame) -> np.ndarray:
-        """XᵀX times the vectors, where X has one TF-IDF row per text. Tasks' sums are added up by blocks of words."""
-
-        def task_sum(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(self.vectors)
-            for part in parts:
-                for size, texts, words, values in self._tf_idf(part["words"]):
-                    projected = _sum_by(texts, values[:, None] * self.vectors[words], size)
-                    total += _sum_by(words, values[:, None] * projected[texts], len(total))
-            blocks = [total[first : first + WORDS_PER_BLOCK].ravel() for first in range(0, len(total), WORDS_PER_BLOCK)]
-            yield pa.record_batch({"block": range(len(blocks)), "sums": blocks})
-
-        # Every task sends a whole matrix, so there are only a few tasks per core.
-        tasks = TASKS_PER_CORE * bags.sparkSession.sparkContext.defaultParallelism
-        partial = bags.coalesce(tasks).mapInArrow(task_sum, "block bigint, sums array<double>")
-        summed = partial.groupBy("block").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        blocks = summed.toArrow().sort_by("block")["sums"].combine_chunks()
-        return blocks.flatten().to_numpy().reshape(self.vectors.shape)
-
-    def _tf_idf(self, bags: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For slices of the texts: their number, and the text, word and value of each cell of their unit rows."""
-        known = pc.index_in(bags.flatten(), self.words).fill_null(-1).to_numpy()
-        all_texts = np.repeat(np.arange(len(bags)), bags.value_lengths().fill_null(0).to_numpy())[known >= 0]
-        all_words = known[known >= 0]
-        for first in range(0, len(bags), TEXTS_PER_PRODUCT):
-            cells = slice(*np.searchsorted(all_texts, [first, first + TEXTS_PER_PRODUCT]))
-            texts, words = all_texts[cells] - first, all_words[cells]
-            norms = np.sqrt(np.bincount(texts, self.weights[words] ** 2))
-            yield min(TEXTS_PER_PRODUCT, len(bags) - first), texts, words, self.weights[words] / norms[texts]
-
-
-def fit_concepts(texts: DataFrame, dimensions: int = DIMENSIONS) -> ConceptModel:
-    """Learn from every distinct value of the column ``text``."""
-    bags = checkpoint_spread(texts.select("text").dropna().distinct().select(_words(F.col("text")).alias("words")))
-    common = (
-        bags.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= MIN_TEXTS_PER_WORD)
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_VOCABULARY)
-        .toArrow()
-    )
-    weights = np.log1p(bags.count() / common["count"].to_numpy())
-    start = np.random.default_rng(0).standard_normal((len(weights), 2 * dimensions))
-    model = ConceptModel(common["word"].combine_chunks(), weights, start)
-    for _ in range(PASSES if len(weights) else 0):
-        directions = np.linalg.svd(model.multiplied(bags), full_matrices=False)[0]
-        model = replace(model, vectors=directions)
-    return replace(model, vectors=model.vectors[:, :dimensions])
-
-
-def load_concepts(tables: Tables) -> ConceptModel:
-    """Read what ``save_concepts`` wrote."""
-    stored = tables.read(VECTORS_TABLE).toArrow()
-    vectors = np.array(stored["vector"].to_pylist()) if len(stored) else np.zeros((0, DIMENSIONS))
-    return ConceptModel(stored["word"].combine_chunks(), stored["weight"].to_numpy(), vectors)
-
-
-def save_concepts(model: ConceptModel, tables: Tables) -> None:
-    """Write one row per word, in place of an earlier model."""
-    stored = pa.table({"word": model.words, "weight": model.weights, "vector": _as_lists(model.vectors)})
-    tables.replace(VECTORS_TABLE, tables.spark.createDataFrame(stored).coalesce(1))
+    """The learned ``vector`` of each ``word``."""
+
+    vectors: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, tables: Tables) -> "ConceptModel":
+        """Learn that the words of each distinct ``cue`` go with its ``text``, and save that over an earlier model."""
+        distinct = examples.select("cue", "text").dropna().distinct()
+        cue = F.array_append(_words(F.col("cue")), ANY_WORD)
+        bags = distinct.select(cue.alias("cue"), _words(F.col("text")).alias("words"))
+        partial = bags.mapInArrow(_sums_by_word, "word string, count bigint, sums array<float>")
+        totals = partial.groupBy("word").agg(F.sum("count").alias("count"), vector_sum("sums").alias("sums"))
+        mean = F.transform("sums", lambda total: total / F.col("count"))
+        means = checkpoint(totals.select("word", mean.alias("mean")))
+        overall = means.where(F.col("word") == ANY_WORD).select("mean").scalar()
+        words = means.where(F.col("word") != ANY_WORD).withColumn("overall", once(overall))
+        vector = F.zip_with("mean", "overall", lambda own, common: (own - common).cast("float")).alias("vector")
+        return cls(tables.replace(VECTORS_TABLE, words.select("word", vector)))
+
+    @classmethod
+    def load(cls, tables: Tables) -> "ConceptModel":
+        """Read what ``fit`` saved."""
+        return cls(tables.read(VECTORS_TABLE))
+
+    def embed_requests(self, requests: DataFrame) -> DataFrame:
+        """Set ``embedding`` to the sum of the vectors of the words of ``query_text``; null if none is known."""
+        words = requests.select("request_id", F.explode(_words(F.col("query_text"))).alias("word"))
+        sums = words.join(self.vectors, "word").groupBy("request_id").agg(vector_sum("vector").alias("embedding"))
+        return checkpoint(requests.drop("embedding").join(sums, "request_id", "left"))
+
+    def applied_to(self, spec: IndexSpec) -> IndexSpec:
+        """``spec`` with signatures for its entries and these vectors for its requests."""
+        return replace(spec, embedder=signature_embedder, embed_requests=self.embed_requests)
 
 
 def _words(text: Column) -> Column:
@@ -121,13 +80,31 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    order = np.argsort(groups, kind="stable")
-    present, starts = np.unique(groups[order], return_index=True)
-    sums = np.zeros((size, rows.shape[1]))
-    sums[present] = np.add.reduceat(rows[order], starts)
-    return sums
+def _signature_lists(bags: pa.Array) -> pa.Array:
+    return as_lists(_signature_sums(bags))
+
+
+def _signature_sums(bags: pa.Array) -> np.ndarray:
+    coded = bags.flatten().dictionary_encode()
+    digests = b"".join(hashlib.shake_128(word.encode()).digest(2 * SPOTS) for word in coded.dictionary.to_pylist())
+    draws = np.frombuffer(digests, "<i2").reshape(-1, SPOTS)[coded.indices.to_numpy()]
+    cells = _owners(bags)[:, None] * DIMENSIONS + draws % DIMENSIONS
+    signs = np.where(draws < 0, -1, 1)
+    sums = np.bincount(cells.ravel(), signs.ravel(), len(bags) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def _sums_by_word(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        vectors, coded = _signature_sums(part["words"]), part["cue"].flatten().dictionary_encode()
+        order = np.argsort(coded.indices.to_numpy(), kind="stable")
+        words, texts = coded.indices.to_numpy()[order], _owners(part["cue"])[order]
+        sums = np.zeros((len(coded.dictionary), DIMENSIONS), np.float32)
+        for start in range(0, len(words), PAIRS_PER_STEP):
+            present, firsts = np.unique(words[start : start + PAIRS_PER_STEP], return_index=True)
+            sums[present] += np.add.reduceat(vectors[texts[start : start + PAIRS_PER_STEP]], firsts)
+        yield pa.record_batch({"word": coded.dictionary, "count": np.bincount(words), "sums": as_lists(sums)})
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def _owners(bags: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(bags)), bags.value_lengths().fill_null(0).to_numpy())

@@ -2,7 +2,8 @@
 
 Each known value is located in its text and proposes rules: the words before it, and what ends it. The most proposed
 rules of each field are tried on all examples, and a decision list (Rivest, 1987) is chosen from the tallied outcomes.
-No label, heading or layout is built in.
+The examples that it leaves unanswered then propose again, until no reliable rule is left, so a rare layout gets its
+rules too. No label, heading or layout is built in.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,7 @@ from storefolio.functions.columns import once, sql_string
 from storefolio.functions.jsontext import is_object, value_at, with_json
 from storefolio.learning.splits import TEST, data_split
 from storefolio.operators.extract import with_lines
+from storefolio.operators.joins import broadcast_if_small
 from storefolio.session import checkpoint, checkpoint_spread
 from storefolio.sources.tables import Tables, literal_rows
 
@@ -24,8 +26,11 @@ RULES_SCHEMA = "field string, precedence int, pattern string, prefix string, is_
 RULE = ("pattern", "prefix", "is_upper")
 
 CONTEXT_WORDS = (1, 2)
-RULES_TRIED_PER_FIELD = 20
 MIN_RELIABILITY = 0.7
+# A rule that only one example proposes cannot reach that reliability by it.
+MIN_PROPOSALS = 2
+# How many rules per field are tried together at first. When none of them is reliable, twice as many are.
+RULES_PER_TRIAL = 20
 
 
 def labelled_documents(staged: DataFrame, classified: DataFrame, extracted: DataFrame, doc_type: str) -> DataFrame:
@@ -46,7 +51,7 @@ def labelled_documents(staged: DataFrame, classified: DataFrame, extracted: Data
 
 @dataclass(frozen=True)
 class FieldRules:
-    """Rules as dictionaries of the columns in ``RULES_SCHEMA``; at most ``RULES_TRIED_PER_FIELD`` per field."""
+    """Rules as dictionaries of the columns in ``RULES_SCHEMA``."""
 
     rules: list[dict]
 
@@ -56,7 +61,12 @@ class FieldRules:
         known = (F.struct(F.lit(name).alias("field"), value_at("label", name).alias("value")) for name in fields)
         documents = with_json(with_lines(examples), "label", "label").select("lines", F.array(*known).alias("known"))
         values = checkpoint_spread(documents).select("lines", F.inline("known"))
-        return cls(list(_decision_lists(_outcome_tallies(values, _candidates(values)))))
+        rules: list[dict] = []
+        while further := _reliable_rules(values):
+            rules += ({**rule, "precedence": precedence} for precedence, rule in enumerate(further, start=len(rules)))
+            answers = (F.when(F.col("field") == name, _first_answer(further, name)) for name in fields)
+            values = checkpoint(values.where(F.coalesce(*answers).isNull()))
+        return cls(rules)
 
     @classmethod
     def load(cls, tables: Tables) -> "FieldRules":
@@ -69,17 +79,9 @@ class FieldRules:
 
     def predict(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Replace ``text`` by one column per field, from the first of its rules that finds anything."""
-
-        def value(field: str) -> Column:
-            rules = sorted((rule for rule in self.rules if rule["field"] == field), key=itemgetter("precedence"))
-            answers = [
-                _answer_sql(sql_string(rule["pattern"]), sql_string(rule["prefix"]), str(rule["is_upper"]))
-                for rule in rules
-            ]
-            return F.expr(f"coalesce({', '.join([*answers, 'string(NULL)'])})").alias(field)
-
+        rules = sorted(self.rules, key=itemgetter("precedence"))
         kept = [column for column in documents.columns if column != "text"]
-        return with_lines(documents).select(*kept, *map(value, fields))
+        return with_lines(documents).select(*kept, *(_first_answer(rules, field).alias(field) for field in fields))
 
 
 def field_accuracy(predictions: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -104,18 +106,30 @@ def _answer_sql(pattern: str, prefix: str, is_upper: str) -> str:
     return f"({prefix} || get(array_remove(array(if({is_upper}, upper({found}), {found})), ''), 0))"
 
 
-def _candidates(values: DataFrame) -> DataFrame:
-    """One row per field, with its most proposed ``rules``."""
+def _first_answer(rules: Sequence[dict], field: str) -> Column:
+    answers = [
+        _answer_sql(sql_string(rule["pattern"]), sql_string(rule["prefix"]), str(rule["is_upper"]))
+        for rule in rules
+        if rule["field"] == field
+    ]
+    return F.expr(f"coalesce({', '.join([*answers, 'string(NULL)'])})")
+
+
+def _reliable_rules(values: DataFrame) -> list[dict]:
+    """Decision lists from the rules that ``values`` propose most often; empty only if no proposed rule is reliable."""
+    counts = _proposals(values).groupBy("field", *RULE).count()
+    proposed = checkpoint(counts.where(F.col("count") >= MIN_PROPOSALS))
+    most = proposed.groupBy("field").count().select(F.max("count")).first()[0] or 0
     popularity = Window.partitionBy("field").orderBy(F.desc("count"), *RULE)
-    return (
-        _proposals(values)
-        .groupBy("field", *RULE)
-        .count()
-        .withColumn("place", F.row_number().over(popularity))
-        .where(F.col("place") <= RULES_TRIED_PER_FIELD)
-        .groupBy("field")
-        .agg(F.sort_array(F.collect_list(F.struct("place", *RULE))).alias("rules"))
-    )
+    ranked = proposed.withColumn("place", F.row_number().over(popularity))
+    n_tried, n_wanted = 0, RULES_PER_TRIAL
+    while n_tried < most:
+        untried = ranked.where(F.col("place") <= n_wanted).where(F.col("place") > n_tried)
+        candidates = untried.groupBy("field").agg(F.sort_array(F.collect_list(F.struct("place", *RULE))).alias("rules"))
+        if rules := list(_decision_lists(_outcome_tallies(values, candidates))):
+            return rules
+        n_tried, n_wanted = n_wanted, 2 * n_wanted
+    return []
 
 
 def _outcome_tallies(values: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -123,14 +137,14 @@ def _outcome_tallies(values: DataFrame, candidates: DataFrame) -> DataFrame:
     answer = _answer_sql("rule.pattern", "rule.prefix", "rule.is_upper")
     tried = f"transform(rules, rule -> named_struct('rule', rule, 'is_right', {answer} = coalesce(value, '')))"
     outcomes = F.expr(f"filter({tried}, outcome -> outcome.is_right IS NOT NULL)").alias("outcomes")
-    return checkpoint(values.join(F.broadcast(candidates), "field").groupBy("field", outcomes).count())
+    return checkpoint(values.join(broadcast_if_small(candidates), "field").groupBy("field", outcomes).count())
 
 
 def _decision_lists(tallies: DataFrame) -> Iterator[dict]:
     """For all fields at once, keep taking the most reliable rule on the examples that no earlier rule answers."""
     # Laplace's estimate, by which a rule that was right a few times ranks below one that was right often.
     reliability = F.expr("(sum(if(is_right, count, 0)) + 1) / (sum(count) + 2)").alias("reliability")
-    for precedence in range(RULES_TRIED_PER_FIELD):
+    while True:
         reliable = (
             tallies.select("field", "count", F.inline("outcomes"))
             .groupBy("field", "rule")
@@ -142,7 +156,7 @@ def _decision_lists(tallies: DataFrame) -> Iterator[dict]:
         if not taken:
             return
         for field, rule in taken.items():
-            yield {"field": field, "precedence": precedence, **{part: rule[part] for part in RULE}}
+            yield {"field": field, **{part: rule[part] for part in RULE}}
         places = " ".join(f"WHEN {sql_string(field)} THEN {rule.place}" for field, rule in taken.items())
         tallies = tallies.where(f"NOT array_contains(outcomes.rule.place, CASE field {places} END)")
 

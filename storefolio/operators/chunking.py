@@ -1,14 +1,20 @@
 """Cutting text into overlapping passages."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.operators.inference import Embedder
 from storefolio.operators.ranking import with_position
+from storefolio.sources.tables import Tables
 
 CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
 
+# A table of the greatest chunk id before each sync, which keeps the ids of deleted chunks from being given out again.
+USED_IDS = "chunk_ids_used"
+
 
 def chunk_text(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Replace ``text`` by one row per passage, with ``chunk_index``, ``start_offset`` and ``chunk``.
@@ -28,23 +34,32 @@ def chunk_text(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
     )
 
 
-def chunk_rows(files: DataFrame, first_id: Column, embedder: Embedder | None = None) -> DataFrame:
-    """Decoded files as rows of the chunk table, numbered from ``first_id`` in file and text order.
-
-    Embeddings are left null unless the ``embedder`` of the stored chunks is given.
-    """
-    passages = chunk_text(files.select("file_id", "full_name", "modified_at", "text"))
-    return with_position(passages, ["file_id", "chunk_index"]).select(
-        (first_id + F.col("position")).alias("chunk_id"),
+def passage_rows(files: DataFrame) -> DataFrame:
+    """Decoded files as rows of the chunk table that still lack their ``chunk_id`` and ``embedding``."""
+    return chunk_text(files.select("file_id", "full_name", "modified_at", "text")).select(
         F.substring_index("full_name", "/", 1).alias("library_name"),
         F.to_json(F.struct(F.col("file_id").alias("id"), F.col("full_name").alias("fullName"))).alias("metadata"),
         "chunk_index",
         "chunk",
         F.col("modified_at").alias("ingested_at"),
+    )
+
+
+def chunk_rows(files: DataFrame, first_id: int, embedder: Embedder | None = None) -> DataFrame:
+    """Decoded files as rows of the chunk table, numbered from ``first_id`` in file and text order.
+
+    Embeddings are left null unless the ``embedder`` of the stored chunks is given.
+    """
+    passages = passage_rows(files)
+    return with_position(passages, ["metadata", "chunk_index"]).select(
+        (first_id + F.col("position")).alias("chunk_id"),
+        *passages.columns,
         (embedder(F.col("chunk")) if embedder else F.lit(None)).cast("array<float>").alias("embedding"),
     )
 
 
-def next_chunk_id(chunks: DataFrame) -> Column:
-    """The id after the greatest one in ``chunks``."""
-    return chunks.select(F.coalesce(F.max("chunk_id") + 1, F.lit(0))).scalar()
+def next_chunk_id(*folders: Tables) -> int:
+    """The id after all that the chunk tables of the folders hold or, by their ``chunk_ids_used``, have ever held."""
+    names = ("docs_chunks", USED_IDS)
+    ids = (tables.read_or_empty(name, "chunk_id bigint") for tables in folders for name in names)
+    return reduce(DataFrame.union, ids).select(F.coalesce(F.max("chunk_id") + 1, F.lit(0))).first()[0]

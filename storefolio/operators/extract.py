@@ -87,10 +87,11 @@ def model_extractor(load_model: ModelLoader, model_version: str) -> Extractor:
 def extraction_rows(documents: DataFrame, forms: Forms, extractor: Extractor = form_extractor) -> DataFrame:
     """One row of the extraction table per classified document that has a form.
 
-    A document whose file is missing or blank lands with an error and no payload, so it is not tried again.
+    A document whose file is missing or blank lands with an error and no payload, so it is not tried again. Each
+    task's rows are sorted by type, so that a reader of one type skips the pages of the others.
     """
     routed = documents.where(F.col("doc_type").isin(*forms)).withColumn("extract_error", _unreadable_reason())
-    return extractor(routed, forms).select(
+    return extractor(routed.sortWithinPartitions("doc_type"), forms).select(
         "file_id",
         "file_name",
         F.col("staged_file_path").alias("relative_path"),

@@ -1,13 +1,12 @@
 """Who is in which group, directly and through groups inside groups."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefolio.functions.values import email_address
-from storefolio.operators.joins import many_to_many_join
+from storefolio.operators.joins import broadcast_if_small, many_to_many_join, most_pairs, spread_join
 from storefolio.session import checkpoint, run_together
 
 MAX_GROUPS_OF_A_COHORT = 64
@@ -34,19 +33,51 @@ def nested_groups(memberships: DataFrame) -> DataFrame:
     of exactly that length, so only those are extended. Nesting of any depth takes logarithmically many passes, and
     cycles end by themselves because they make no path shorter.
     """
-    steps = _members(memberships, "group", "inner_group").withColumn("depth", F.lit(1))
-    reached = checkpoint(steps.where(F.col("group_name") != F.col("inner_group")))
+    return _closure(_members(memberships, "group", "inner_group"))
+
+
+def newly_nested(nesting: DataFrame, added: DataFrame) -> DataFrame:
+    """The ``group_name`` and ``inner_group`` pairs that the ``added`` memberships bring to a complete ``nesting``.
+
+    A new path is a known one followed by hops, each a new step and a known path. Only the hops are chained, so the
+    work follows what was added.
+    """
+    pair = ["group_name", "inner_group"]
+    known = nesting.select(pair)
+    steps = checkpoint(_members(added, "group", "inner_group"))
+    if steps.isEmpty():
+        return steps
+
+    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+        return many_to_many_join(first.toDF("group_name", "via"), second.toDF("via", "inner_group"), "via").select(pair)
+
+    def known_at(own_end: str, step_end: str) -> DataFrame:
+        ends = broadcast_if_small(steps.select(F.col(step_end).alias(own_end)))
+        return known.join(ends, own_end, "left_semi").select(pair)
+
+    chains = _closure(steps.union(followed_by(steps, known_at("group_name", "inner_group"))).distinct()).select(pair)
+    paths = chains.union(followed_by(known_at("inner_group", "group_name"), chains)).distinct()
+    return paths.where(F.col("group_name") != F.col("inner_group")).join(known, pair, "left_anti")
+
+
+def _closure(steps: DataFrame) -> DataFrame:
+    reached = checkpoint(steps.where(F.col("group_name") != F.col("inner_group")).withColumn("depth", F.lit(1)))
     reach = 1
-    while not (frontier := reached.where(F.col("depth") == reach)).isEmpty():
-        longer = (
-            frontier.select("group_name", F.col("inner_group").alias("via"))
-            .join(reached.withColumnRenamed("group_name", "via"), "via")
-            .where(F.col("group_name") != F.col("inner_group"))
-            .select("group_name", "inner_group", F.col("depth") + reach)
-        )
-        shortest = reached.union(longer).groupBy("group_name", "inner_group").agg(F.min("depth").alias("depth"))
-        reached, reach = checkpoint(shortest), reach * 2
-    return reached
+    while True:
+        frontier = reached.where(F.col("depth") == reach).select("group_name", F.col("inner_group").alias("via"))
+        onward = reached.withColumnRenamed("group_name", "via")
+        if not (pairs := most_pairs(frontier, onward, "via")):
+            return reached
+        longer = spread_join(frontier, onward, "via", pairs).where(F.col("group_name") != F.col("inner_group"))
+        paths = reached.union(longer.select("group_name", "inner_group", F.col("depth") + reach))
+        reached = checkpoint(paths.groupBy("group_name", "inner_group").agg(F.min("depth").alias("depth")))
+        reach *= 2
+
+
+def with_inner_groups(groups: DataFrame, nesting: DataFrame) -> DataFrame:
+    """Each distinct ``group_name`` in ``groups``, and every group that one of them holds."""
+    inner = nesting.join(groups, "group_name", "left_semi").select("inner_group")
+    return groups.select("group_name").union(inner).distinct()
 
 
 def with_outer_groups(groups: DataFrame, nesting: DataFrame) -> DataFrame:
@@ -77,14 +108,25 @@ class Cohorts:
     people: DataFrame  # user_email, cohort
 
     @classmethod
-    def resolve(cls, memberships: DataFrame, users: DataFrame) -> "Cohorts":
-        """Bundle the users that have an address, and find the groups that reach each bundle."""
+    def resolve(
+        cls, memberships: DataFrame, users: DataFrame, wanted: DataFrame, nesting: DataFrame | None = None
+    ) -> "Cohorts":
+        """Bundle the users that have an address, and find which of the ``wanted`` groups reach each bundle.
+
+        The ``nesting`` of the memberships is worked out unless it is given.
+        """
         direct = direct_users(memberships, users).select("user_email", "group_name").dropna().distinct()
-        actions = [partial(nested_groups, memberships), partial(checkpoint, _cohort_of_each(direct))]
-        nesting, people = run_together(memberships.sparkSession, actions)
-        own = direct.join(people, "user_email").select("group_name", "cohort").distinct()
-        inherited = nesting.join(own.withColumnRenamed("group_name", "inner_group"), "inner_group")
-        return cls(nesting, own.union(inherited.select(own.columns)).distinct(), people)
+
+        def bundle() -> tuple[DataFrame, DataFrame]:
+            people = checkpoint(_cohort_of_each(direct))
+            return people, checkpoint(direct.join(people, "user_email").select("group_name", "cohort").distinct())
+
+        steps = [lambda: nesting or nested_groups(memberships), bundle]
+        nesting, (people, own) = run_together(users.sparkSession, steps)
+        outer, inner = nesting.join(wanted, "group_name", "left_semi"), own.toDF("inner_group", "cohort")
+        inherited = spread_join(outer, inner, "inner_group", most_pairs(nesting, inner, "inner_group"))
+        members = own.join(wanted, "group_name", "left_semi").union(inherited.select(own.columns))
+        return cls(nesting, members.distinct(), people)
 
 
 def _cohort_of_each(direct: DataFrame) -> DataFrame:

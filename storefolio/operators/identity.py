@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from storefolio.functions import paths
 from storefolio.functions.jsontext import value_at, with_json
-from storefolio.operators.joins import broadcast_limit, fits_broadcast, measured_bytes, prefix_join, with_prefixes
+from storefolio.operators.joins import (
+    broadcast_limit,
+    fits_broadcast,
+    measured_bytes,
+    narrowed_to,
+    prefix_join,
+    with_prefixes,
+)
 from storefolio.operators.ranking import first_per_key
 from storefolio.session import checkpoint
 
@@ -47,7 +54,8 @@ def unclassified_documents(chunks: DataFrame, registry: DataFrame, classified: D
         .agg(F.min(paths.file_name("full_name")).alias("file_name"))
         .join(classified.select("file_id").distinct(), "file_id", "left_anti")
     )
-    starts = with_prefixes(registry.select("doc_id"), "doc_id", waiting, "file_id")
+    nearby = narrowed_to(registry.select("doc_id"), "doc_id", waiting.select("file_id"), as_prefixes=True)
+    starts = with_prefixes(nearby, "doc_id", waiting, "file_id")
     matches = starts.join(F.broadcast(waiting) if fits_broadcast(waiting) else waiting, "file_id")
     return matches.groupBy("file_id", "file_name").agg(paths.staged_path(F.min("doc_id")).alias("staged_file_path"))
 
@@ -72,12 +80,13 @@ def attach_waiting_files(waiting: DataFrame, staged: DataFrame) -> DataFrame:
     """``attach_files`` for a work list, which is usually tiny beside the stage.
 
     If the list is small enough to broadcast, it filters the stage first, so the text of other files is not shuffled.
+    The library writes the stage sorted by path, so for a short list most of it is not even read.
     """
     spark, waiting = waiting.sparkSession, checkpoint(waiting)
     wanted = waiting.select(F.col("staged_file_path").alias("relative_path"))
     size = measured_bytes(wanted)
     if size <= broadcast_limit(spark):
-        staged = staged.join(F.broadcast(wanted), "relative_path", "left_semi")
+        staged = narrowed_to(staged, "relative_path", wanted).join(F.broadcast(wanted), "relative_path", "left_semi")
         # The list is tiny but the work on its texts is not, so it must not end up in one task.
         tasks = min(spark.sparkContext.defaultParallelism, size // PATH_BYTES_PER_TASK + 1)
         waiting = waiting.repartition(tasks, "staged_file_path")

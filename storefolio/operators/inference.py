@@ -1,6 +1,8 @@
 """Running a caller's Python model over a column, with each failure recorded on its own row."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -17,19 +19,29 @@ ModelLoader = Callable[[], Callable[..., Any]]
 Embedder = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class BatchModel:
+    """A model that takes one list per input, of up to ``batch_rows`` rows, and returns as many outputs."""
+
+    predict: Callable[..., Sequence]
+    batch_rows: int = 256
+
+
 def model_result(load_model: ModelLoader, output_type: str, *inputs: ColumnOrName) -> Column:
     """A struct of the model's ``output`` for ``inputs`` and, if the call raised, its ``error``.
 
-    ``load_model`` runs once per task and returns a function of one row's inputs. A failure to load fails the task,
-    since it says nothing about any row.
+    ``load_model`` runs once per task and returns a function of one row's inputs, or a ``BatchModel``. A failure to
+    load fails the task, since it says nothing about any row.
     """
     result_type = DataType.fromDDL(f"struct<output: {output_type}, error: string>")
     arrow_type = to_arrow_type(result_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
+        loaded = load_model()
+        model = loaded if isinstance(loaded, BatchModel) else BatchModel(lambda *lists: list(map(loaded, *lists)), 1)
         for batch in batches:
-            yield _to_arrow([_attempt(model, row.values()) for row in batch.to_pylist()], arrow_type)
+            parts = batched((row.values() for row in batch.to_pylist()), model.batch_rows)
+            yield _to_arrow([result for rows in parts for result in _attempt(model, rows)], arrow_type)
 
     arguments = F.struct(*(as_column(value).alias(f"input_{number}") for number, value in enumerate(inputs)))
     # Marked non-deterministic so that a filter on the result never makes Spark call the model twice.
@@ -43,11 +55,15 @@ def apply_model(rows: DataFrame, load_model: ModelLoader, output_type: str, *inp
     return scored.withColumns(parts).drop("result")
 
 
-def _attempt(model: Callable[..., Any], arguments: Iterable) -> dict:
+def _attempt(model: BatchModel, rows: Sequence) -> list[dict]:
+    """Call the model; if that fails, halve the rows until those at fault are found."""
     try:
-        return {"output": model(*arguments)}
+        return [{"output": output} for _, output in zip(rows, model.predict(*map(list, zip(*rows))), strict=True)]
     except Exception as error:
-        return _failure(error)
+        if len(rows) == 1:
+            return [_failure(error)]
+    middle = len(rows) // 2
+    return _attempt(model, rows[:middle]) + _attempt(model, rows[middle:])
 
 
 def _failure(error: Exception) -> dict:

@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefolio.functions.columns import sql_string
 from storefolio.session import checkpoint, run_together
 
 PAIR_BLOCK_ROWS = 1000
+MAX_PUSHED_VALUES = 5000
+MAX_PUSHED_PREFIXES = 100
 TILE = ("left_block", "right_block")
 
 
@@ -43,6 +46,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(kept) if fits_broadcast(kept) else kept
 
 
+def narrowed_to(table: DataFrame, column: str, wanted: DataFrame, as_prefixes: bool = False) -> DataFrame:
+    """``table`` with at least the rows whose ``column`` is, or starts with, one of the strings in ``wanted``.
+
+    A short list becomes a filter that reaches the scan, which then skips the files and pages that hold none of them.
+    A long one would spare few, and leaves the table as it is.
+    """
+    most = MAX_PUSHED_PREFIXES if as_prefixes else MAX_PUSHED_VALUES
+    values = [sql_string(value) for (value,) in wanted.dropna().limit(most + 1).collect()]
+    if len(values) > most:
+        return table
+    if as_prefixes:
+        return table.where(" OR ".join([*(f"startswith({column}, {value})" for value in values), "false"]))
+    return table.where(f"{column} IN ({', '.join(values) or 'NULL'})")
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``summary`` that was aggregated on the same keys.
 
@@ -103,5 +121,21 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, block_rows: i
     Spark measures skew by input size and would leave the whole output of a hot key to one task; tiles spread it.
     """
     sides = run_together(left.sparkSession, [partial(checkpoint, left), partial(checkpoint, right)])
-    left, right = tiles(*sides, key, block_rows, block_rows)
+    return spread_join(*sides, key, most_pairs(*sides, key), block_rows)
+
+
+def most_pairs(left: DataFrame, right: DataFrame, key: str) -> int:
+    """The most rows that any one key gives in an inner join of the two sides."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    pairs = sides.groupBy(key).agg((F.count_if("is_left") * F.count_if(~F.col("is_left")).cast("double")).alias("n"))
+    return int(pairs.select(F.max("n")).first()[0] or 0)
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, key: str, pairs: int, block_rows: int = PAIR_BLOCK_ROWS
+) -> DataFrame:
+    """An inner join that is cut into tiles unless ``pairs``, the result of ``most_pairs``, fits into one."""
+    if pairs <= block_rows**2:
+        return left.join(right, key)
+    left, right = tiles(left, right, key, block_rows, block_rows)
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)

@@ -1,6 +1,6 @@
 """Declared measures and dimensions of the structured tables, and the aggregations over them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +31,23 @@ class Measure:
         return F.count_distinct(F.when(counted, F.col(self.distinct))) if self.distinct else F.count_if(counted)
 
 
+@dataclass(frozen=True)
+class Amount:
+    """The sum or the mean of the numbers that ``read`` finds in a text column. A document counts once."""
+
+    name: str
+    synonyms: tuple[str, ...]
+    column: str
+    read: Callable[[Column], Column]
+    is_mean: bool = False
+
+
 @dataclass(frozen=True)
 class TableModel:
     """What a structured table means: its key, its dimensions with their synonyms, its measures, and its value lists.
 
-    For questions, ``nouns`` maps the words for the table's subject to the measure that they ask for, and
-    ``broader_values`` lists what a value stands for in everyday speech where that is more than itself.
+    For questions, ``nouns`` maps the words for the table's subject to the measure that they ask for, ``amounts``
+    are measures that are no counts, and the stored values of ``open_domains`` can be named like listed ones.
     """
 
     layout: Layout
@@ -45,7 +56,8 @@ class TableModel:
     measures: tuple[Measure, ...]
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     nouns: Mapping[str, str] = field(default_factory=dict)
-    broader_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    amounts: tuple[Amount, ...] = ()
+    open_domains: tuple[str, ...] = ()
 
     def dimension(self, name: str) -> str:
         """The column that a name or synonym stands for."""
@@ -60,12 +72,12 @@ class TableModel:
 
 @dataclass(frozen=True)
 class MetricRequest:
-    """Measures by dimensions of one table, over the rows whose ``where`` dimensions have the given values."""
+    """Measures by dimensions of one table, over the rows whose ``where`` dimensions have (one of) the given values."""
 
     table: str
     measures: Sequence[str]
     dimensions: Sequence[str] = ()
-    where: Mapping[str, str] = field(default_factory=dict)
+    where: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
 
 def find_table(name: str, models: Sequence[TableModel]) -> TableModel:
@@ -86,9 +98,9 @@ def _resolve(name: str, synonyms: Mapping[str, Sequence[str]], kind: str) -> str
 
 def metric_query(table: DataFrame, model: TableModel, request: MetricRequest) -> DataFrame:
     """One row per occurring combination of the request's dimensions, with one column per measure."""
-    for name, value in request.where.items():
-        column = model.dimension(name)
-        table = table.where(F.col(column) == (store_number(F.lit(value)) if column == "store_number" else value))
+    for name, wanted in request.where.items():
+        column, values = model.dimension(name), map(F.lit, [wanted] if isinstance(wanted, str) else wanted)
+        table = table.where(F.col(column).isin(*(map(store_number, values) if column == "store_number" else values)))
     measures = dict.fromkeys(model.measure(name) for name in request.measures)
     dimensions = [model.dimension(name) for name in request.dimensions]
     return table.groupBy(*dimensions).agg(*(measure.aggregate().alias(measure.name) for measure in measures))

@@ -7,6 +7,7 @@ documents are multiplied by users only where a list of readers is the result.
 
 from dataclasses import dataclass, fields, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from storefolio.functions.paths import enclosing_folders
 from storefolio.functions.values import email_address
 from storefolio.operators.groups import Cohorts
 from storefolio.operators.identity import chunked_documents
-from storefolio.operators.joins import broadcast_if_small, lookup, many_to_many_join
+from storefolio.operators.joins import lookup, many_to_many_join
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
 
@@ -49,8 +50,13 @@ def governed_documents(chunks: DataFrame, folders: DataFrame) -> DataFrame:
     """Each document's ``file_id`` and the ``governing_folder`` of its newest path, or null if there is none."""
     newest_path = F.max_by("full_name", F.when(F.isnotnull("full_name"), F.col("chunk_id")))
     documents = chunked_documents(chunks).groupBy("file_id").agg(newest_path.alias("full_name"))
-    candidates = _with_granting_ancestors(documents, F.col("full_name"), folders)
-    return candidates.groupBy("file_id").agg(F.max("governing_folder").alias("governing_folder"))
+    return with_governing_folder(documents, "file_id", "full_name", folders)
+
+
+def with_governing_folder(rows: DataFrame, key: str, path: str, folders: DataFrame) -> DataFrame:
+    """Each ``key`` with the nearest folder around its ``path`` that has grants of its own, or null."""
+    candidates = _with_granting_ancestors(rows, F.col(path), folders)
+    return candidates.groupBy(key).agg(F.max("governing_folder").alias("governing_folder"))
 
 
 def folder_grants(folders: DataFrame) -> DataFrame:
@@ -77,8 +83,58 @@ def reader_listing(readers: DataFrame) -> DataFrame:
     )
 
 
+def chunk_folder() -> Column:
+    """The folder of a chunk's own ``full_name``, with its closing slash; null unless it has a ``file_id``."""
+    return F.when(F.col("file_id") != "", F.regexp_extract(F.coalesce("full_name", F.lit("")), "(?s)^.*/", 0))
+
+
+@dataclass(frozen=True)
+class _Relations:
+    """DataFrames that are stored side by side, each as the table ``access_<its name>``."""
+
+    @classmethod
+    def load(cls, tables: Tables) -> Self:
+        """Read what ``save`` wrote."""
+        return cls(*(tables.read(f"access_{part.name}") for part in fields(cls)))
+
+    def save(self, tables: Tables) -> Self:
+        """Write the relations in place of earlier ones, so that revoked access is gone, and return the written ones."""
+        writes = (partial(tables.replace, f"access_{part.name}", getattr(self, part.name)) for part in fields(self))
+        return type(self)(*run_together(tables.spark, writes))
+
+
 @dataclass(frozen=True)
-class Access:
+class Places(_Relations):
+    """Where chunks lie, so that access to them can be decided per folder instead of per document.
+
+    A document ``is_moved`` for a folder if it has chunks there although its newest path is governed otherwise.
+    """
+
+    places: DataFrame  # folder, governing_folder
+    placements: DataFrame  # file_id, folder, the document's governing_folder, is_moved
+
+    @classmethod
+    def resolve(cls, chunks: DataFrame, folders: DataFrame) -> "Places":
+        """Find the folders of the ``chunks``."""
+        return cls.of_paths(chunked_documents(chunks), folders)
+
+    @classmethod
+    def of_paths(cls, paths: DataFrame, folders: DataFrame) -> "Places":
+        """Find the folders of each ``file_id``, whose newest ``full_name`` is that with the greatest ``chunk_id``."""
+        recency = F.when(F.isnotnull("full_name"), F.col("chunk_id")).alias("recency")
+        paths = checkpoint(paths.select("file_id", chunk_folder().alias("folder"), recency))
+        places = with_governing_folder(paths.select("folder").distinct(), "folder", "folder", folders)
+        documents = lookup(paths, places, "folder").groupBy("file_id").agg(
+            F.max_by("governing_folder", "recency").alias("governing_folder"),
+            F.collect_set(F.struct("folder", F.col("governing_folder").alias("own"))).alias("folders"),
+        )
+        is_moved = ~F.col("own").eqNullSafe(F.col("governing_folder"))
+        placed = documents.select("*", F.inline("folders"))
+        return cls(places, placed.select("file_id", "folder", "governing_folder", is_moved.alias("is_moved")))
+
+
+@dataclass(frozen=True)
+class Access(_Relations):
     """The relations from which read access follows."""
 
     documents: DataFrame  # file_id, governing_folder
@@ -88,26 +144,16 @@ class Access:
     shares: DataFrame  # file_id, user_email
 
     @classmethod
-    def resolve(cls, synced: Tables) -> "Access":
-        """Work out access from the synced chunks, folders, groups, users and shares."""
+    def resolve(cls, synced: Tables, chunks: DataFrame | None = None) -> "Access":
+        """Work out access from the synced folders, groups, users and shares, to the given or the synced chunks."""
         folders = synced.read("library_folders")
+        grants = folder_grants(folders)
         actions = [
-            lambda: checkpoint(governed_documents(synced.read("docs_chunks"), folders)),
-            lambda: Cohorts.resolve(synced.read("site_groups"), synced.read("site_users")),
+            lambda: checkpoint(governed_documents(chunks or synced.read("docs_chunks"), folders)),
+            lambda: Cohorts.resolve(synced.read("site_groups"), synced.read("site_users"), grants),
         ]
         documents, cohorts = run_together(synced.spark, actions)
-        shares = direct_shares(synced.read("docs_perms"))
-        return cls(documents, folder_grants(folders), cohorts.members, cohorts.people, shares)
-
-    @classmethod
-    def load(cls, tables: Tables) -> "Access":
-        """Read what ``save`` wrote."""
-        return cls(*(tables.read(f"access_{part.name}") for part in fields(cls)))
-
-    def save(self, tables: Tables) -> "Access":
-        """Write the relations in place of earlier ones, so that revoked access is gone, and return the written ones."""
-        writes = (partial(tables.replace, f"access_{part.name}", getattr(self, part.name)) for part in fields(self))
-        return Access(*run_together(tables.spark, writes))
+        return cls(documents, grants, cohorts.members, cohorts.people, direct_shares(synced.read("docs_perms")))
 
     def only_for(self, users: DataFrame) -> "Access":
         """The access of just the ``user_email`` values in ``users``."""
@@ -117,31 +163,30 @@ class Access:
             shares=self.shares.join(users, "user_email", "left_semi"),
         )
 
-    def granted_to(self, groups: DataFrame) -> "Access":
-        """The whole access to just the documents whose folder admits a ``group_name`` in ``groups``."""
-        admitting = self.grants.join(groups, "group_name", "left_semi")
-        folders = broadcast_if_small(admitting.select("governing_folder"))
-        return replace(
-            self,
-            documents=self.documents.join(folders, "governing_folder", "left_semi"),
-            grants=self.grants.join(folders, "governing_folder", "left_semi"),
-        )
+    def only_to(self, documents: DataFrame) -> "Access":
+        """The whole access to just the given governed ``documents``."""
+        grants = self.grants.join(documents.select("governing_folder").distinct(), "governing_folder", "left_semi")
+        members = self.members.join(grants, "group_name", "left_semi")
+        return Access(documents, grants, members, self.people, self.shares.join(documents, "file_id", "left_semi"))
 
     def group_emails(self) -> DataFrame:
         """Each ``group_name`` and ``user_email`` that it reaches."""
         return many_to_many_join(self.members, self.people, "cohort").drop("cohort")
 
     def readers(self, group_emails: DataFrame | None = None) -> DataFrame:
-        """Each document's ``file_id`` and sorted, distinct ``user_emails``.
+        """Each document's ``file_id`` and sorted, distinct ``user_emails``; ``group_emails`` may be known already."""
+        return self._with_readers(self.documents, self._folder_readers(group_emails)).select("file_id", "user_emails")
+
+    def audiences(self, places: "Places") -> DataFrame:
+        """The ``user_emails`` that may read the chunks in each ``folder``, in the rows whose ``file_id`` is null.
 
-        Pass the written ``group_emails`` where cohorts may be very large; otherwise a plain join finds them.
+        The other rows are the exceptions, and hold for that document's chunks in the folder.
         """
-        emails = F.sort_array(F.collect_set("user_email"))
-        admitted = self.grants.join(group_emails or self.members.join(self.people, "cohort"), "group_name")
-        by_folder = admitted.groupBy("governing_folder").agg(emails.alias("grouped"))
-        both = self._per_document(by_folder, self.shares.groupBy("file_id").agg(emails.alias("shared")))
-        merged, nobody = F.sort_array(F.array_union("grouped", "shared")), F.array().cast("array<string>")
-        return both.select("file_id", F.coalesce(merged, "grouped", "shared", nobody).alias("user_emails"))
+        moved = places.placements.where("is_moved")
+        shared = places.placements.where("NOT is_moved").join(self.shares, "file_id", "left_semi")
+        rows = places.places.unionByName(moved.unionByName(shared), allowMissingColumns=True)
+        read = self._with_readers(rows, self._folder_readers(None))
+        return read.where(F.col("is_moved") | (F.size("user_emails") > 0)).select("folder", "file_id", "user_emails")
 
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
@@ -167,6 +212,16 @@ class Access:
             F.count("shared").alias("direct_only_docs"),
         )
 
+    def _folder_readers(self, group_emails: DataFrame | None) -> DataFrame:
+        admitted = self.grants.join(group_emails or self.group_emails(), "group_name")
+        return admitted.groupBy("governing_folder").agg(F.sort_array(F.collect_set("user_email")).alias("grouped"))
+
+    def _with_readers(self, rows: DataFrame, by_folder: DataFrame) -> DataFrame:
+        by_file = self.shares.groupBy("file_id").agg(F.sort_array(F.collect_set("user_email")).alias("shared"))
+        merged, nobody = F.sort_array(F.array_union("grouped", "shared")), F.array().cast("array<string>")
+        both = replace(self, documents=rows)._per_document(by_folder, by_file)
+        return both.withColumn("user_emails", F.coalesce(merged, "grouped", "shared", nobody))
+
     def _folder_cohorts(self) -> DataFrame:
         return self.grants.join(self.members, "group_name").select("governing_folder", "cohort").distinct()
 

@@ -43,3 +43,8 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "range")
     return ranges.withColumn("position", F.col("position") + offset).drop("range")
+
+
+def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` sorted by ``order``. A sort cannot split equal keys between tasks, so a hash of the row breaks ties."""
+    return rows.orderBy(*order, F.xxhash64(*rows.columns))

@@ -2,38 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefolio.operators.identity import with_chunk_metadata
 from storefolio.operators.reshape import structured_records
-from storefolio.retail import assistant
+from storefolio.retail.assistant import PASSAGES_PER_QUESTION, Assistant
 from storefolio.retail.landing import EXTRACTED
-from storefolio.retail.search import CHUNK_INDEX, CHUNK_INDEX_FOLDER
+from storefolio.retail.search import CHUNK_INDEX_FOLDER, SecureChunkIndex
 from storefolio.retail.tables import LAYOUTS
-from storefolio.search.index import SearchIndex
 from storefolio.sources.tables import Tables
 
 
 def question_to_metrics(spark: SparkSession, input_dir: str, questions: DataFrame | None = None) -> DataFrame:
-    """Translate analytical questions into metric requests over the structured tables, and run them."""
-    source = Tables(spark, input_dir)
-    return assistant.question_metrics(
-        questions or source.read("questions"), structured_records(source.read_spread(EXTRACTED), LAYOUTS)
-    )
+    """Translate analytical questions into metric requests over the structured tables, and run them.
+
+    A question can name stores, a town, a month or year and listed values, negate them, and group by any dimension.
+    Its reading is returned with its figures. If a word of it cannot be placed, it gets that word and no figure.
+    """
+    return _assistant(spark, input_dir, questions).figures()
+
+
+def question_to_records(spark: SparkSession, input_dir: str, questions: DataFrame | None = None) -> DataFrame:
+    """Answer the verified questions with their reports, and questions that ask for a list with the rows themselves.
+
+    Each row of an answer is one ``record``, its values as text between bars. Nothing is cut, and other questions
+    give no rows.
+    """
+    return _assistant(spark, input_dir, questions).listed_records()
 
 
 def agent_answers(
-    spark: SparkSession, input_dir: str, index_dir: str | None = None, questions: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    index_dir: str | None = None,
+    questions: DataFrame | None = None,
+    passages: int = PASSAGES_PER_QUESTION,
 ) -> DataFrame:
-    """Answer questions about the stores from metrics, passages or both, citing store numbers.
+    """Answer questions about the stores with reports, rows, figures or passages, one line per row, citing stores.
 
-    Passages come from the chunk index in ``index_dir``, or else from one that is written for these questions.
+    Passages are found by hybrid search among the documents that the asker may read, in the chunk index in
+    ``index_dir`` or else in one that is written for these questions.
     """
-    source, tables = Tables(spark, input_dir), Tables.for_output(spark, index_dir).below(CHUNK_INDEX_FOLDER)
+    tables = Tables.for_output(spark, index_dir).below(CHUNK_INDEX_FOLDER)
 
-    def open_index(requests: DataFrame) -> SearchIndex:
+    def open_index(requests: DataFrame) -> SecureChunkIndex:
         if index_dir:
-            return SearchIndex.load(CHUNK_INDEX, tables)
-        chunks = with_chunk_metadata(source.read_spread("docs_chunks").drop("embedding"))
-        return SearchIndex.build(chunks, CHUNK_INDEX, tables, only_for=requests)
+            return SecureChunkIndex.load(tables)
+        return SecureChunkIndex.build(Tables(spark, input_dir), tables, only_for=requests)
+
+    return _assistant(spark, input_dir, questions).answers(open_index, passages)
 
-    records = structured_records(source.read_spread(EXTRACTED), LAYOUTS)
-    return assistant.answer_questions(questions or source.read("questions"), records, open_index)
+
+def _assistant(spark: SparkSession, input_dir: str, questions: DataFrame | None) -> Assistant:
+    source = Tables(spark, input_dir)
+    asked = source.empty("questions").unionByName(questions, True) if questions else source.read("questions")
+    return Assistant.of(asked, structured_records(source.read_spread(EXTRACTED), LAYOUTS))

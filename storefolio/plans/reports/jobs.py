@@ -15,6 +15,7 @@ from storefolio.functions.values import store_number
 from storefolio.operators import metrics
 from storefolio.operators.extract import extract_fields
 from storefolio.operators.metrics import MetricRequest, TableModel
+from storefolio.operators.ranking import sorted_evenly
 from storefolio.retail import history, reports
 from storefolio.retail.documents import INSPECTION, INSPECTION_FORM
 from storefolio.retail.landing import DEFAULT_READER, EXTRACTED
@@ -68,8 +69,7 @@ def planogram_compliance(spark: SparkSession, input_dir: str) -> DataFrame:
 def critical_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each store's critical and major findings with its open work orders."""
     findings, orders = _records(spark, input_dir, INSPECTIONS), _records(spark, input_dir, ORDERS)
-    pairs = reports.findings_with_open_orders(findings, orders, reports.CRITICAL_SEVERITIES)
-    return pairs.withColumn("status", F.lit("OPEN"))
+    return reports.critical_with_open_orders(findings, orders)
 
 
 def violations_with_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,19 +92,19 @@ def findings_by_store_date(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the inspection findings by store and date. Dates compare as text, so April precedes March."""
     findings = _records(spark, input_dir, INSPECTIONS)
     listing = findings.select("store_number", "inspection_date", "severity", "finding_description")
-    return listing.orderBy(F.asc_nulls_last("store_number"), F.asc_nulls_last("inspection_date"))
+    return sorted_evenly(listing, F.asc_nulls_last("store_number"), F.asc_nulls_last("inspection_date"))
 
 
 def orders_by_priority(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the work orders by the text of their priority, descending."""
     listing = _records(spark, input_dir, ORDERS).select("wo_number", "store_number", "category", "priority", "status")
-    return listing.orderBy(F.desc_nulls_last("priority"))
+    return sorted_evenly(listing, F.desc_nulls_last("priority"))
 
 
 def incidents_by_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the incidents by the text of their severity."""
     listing = _records(spark, input_dir, INCIDENTS).select("store_number", "incident_type", "severity", "incident_date")
-    return listing.orderBy(F.asc_nulls_last("severity"))
+    return sorted_evenly(listing, F.asc_nulls_last("severity"))
 
 
 def metric_query(

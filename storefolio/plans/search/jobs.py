@@ -9,10 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefolio.learning.concepts import ConceptModel
 from storefolio.operators.inference import Embedder
-from storefolio.operators.permissions import Access
 from storefolio.operators.reshape import structured_records
-from storefolio.retail import search
+from storefolio.retail import derived, search
 from storefolio.retail.landing import EXTRACTED
 from storefolio.retail.search import CHUNKS_SERVICE, FINDINGS_INDEX, FINDINGS_SERVICE, SecureChunkIndex
 from storefolio.retail.tables import LAYOUTS
@@ -20,6 +20,7 @@ from storefolio.search import nearest, ranking
 from storefolio.search.embedders import hashed_counts
 from storefolio.search.index import IndexSpec, SearchIndex
 from storefolio.search.nearest import CellIndex
+from storefolio.search.passages import best_indexed_passages, best_passages
 from storefolio.search.requests import Service, parse_requests, valid_requests
 from storefolio.sources.tables import Tables
 
@@ -39,8 +40,7 @@ def build_findings_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, spec: IndexSpec = FINDINGS_INDEX
 ) -> DataFrame:
     """Build the index of structured findings, and return its vocabulary."""
-    tables = Tables.for_output(spark, output_dir).below(search.FINDINGS_INDEX_FOLDER)
-    return SearchIndex.build(_corpus(spark, input_dir), spec, tables).vocabulary()
+    return derived.build_index(Tables(spark, input_dir), Tables.for_output(spark, output_dir), spec).vocabulary()
 
 
 def keyword_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -58,9 +58,22 @@ def findings_vector_search(
     return ranking.vector_search(index, _requests(spark, input_dir, FINDINGS_SERVICE))
 
 
-def hybrid_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Rank structured findings by keywords and vectors together."""
-    index = _findings_index(spark, input_dir, index_dir, FINDINGS_INDEX)
+def hybrid_search(
+    spark: SparkSession,
+    input_dir: str,
+    index_dir: str | None = None,
+    embedder: Embedder = hashed_counts,
+    concepts_dir: str | None = None,
+) -> DataFrame:
+    """Rank structured findings by keywords and vectors together.
+
+    The default vectors match words. For meanings, pass a model's ``embedder``, or as ``concepts_dir`` the output of
+    ``learned_concept_search``, which can be the ``index_dir`` too. An index must have been built with the same vectors.
+    """
+    spec = replace(FINDINGS_INDEX, embedder=embedder)
+    if concepts_dir:
+        spec = ConceptModel.load(Tables(spark, concepts_dir)).applied_to(spec)
+    index = _findings_index(spark, input_dir, index_dir, spec)
     return ranking.hybrid_search(index, _requests(spark, input_dir, FINDINGS_SERVICE))
 
 
@@ -77,10 +90,16 @@ def build_chunk_index(spark: SparkSession, input_dir: str, output_dir: str | Non
     return SecureChunkIndex.build(Tables(spark, input_dir), tables).listing()
 
 
-def update_chunk_access(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Resolve anew who may read the documents of a chunk index, leaving its text alone, and count their readers."""
+def update_chunk_access(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, chunks_dir: str | None = None
+) -> DataFrame:
+    """Resolve anew who may read the documents of a chunk index, leaving its text alone, and count their readers.
+
+    ``chunks_dir`` is the folder of the indexed chunks if that is not the input, as after ``folder_to_search``.
+    """
     tables = Tables.for_output(spark, output_dir).below(search.CHUNK_INDEX_FOLDER)
-    return Access.resolve(Tables(spark, input_dir)).save(tables).reader_counts()
+    chunks = Tables(spark, chunks_dir or input_dir).read("docs_chunks")
+    return search.save_chunk_access(Tables(spark, input_dir), chunks, tables)[0].reader_counts()
 
 
 def secure_chunk_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -98,11 +117,16 @@ def chunk_vector_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return hits.withColumnRenamed("entry_id", "chunk_id")
 
 
-def approx_chunk_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Find near chunks for each request's embedding from a vector index, scoring only those in its nearest cells."""
+def approx_chunk_search(
+    spark: SparkSession, input_dir: str, index_dir: str | None = None, probes: int = nearest.PROBES
+) -> DataFrame:
+    """Find near chunks for each request's embedding from a vector index, scoring only those in its nearest cells.
+
+    A request reads ``probes`` cells, and then twice as many for as long as that improves its hits.
+    """
     tables = Tables.for_output(spark, index_dir).below(VECTOR_INDEX_FOLDER)
     index = CellIndex.load(tables) if index_dir else CellIndex.build(_chunk_vectors(spark, input_dir), tables)
-    hits = index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE))
+    hits = index.neighbours(_requests(spark, input_dir, CHUNKS_SERVICE), probes)
     return hits.withColumnRenamed("entry_id", "chunk_id")
 
 
@@ -113,12 +137,23 @@ def build_vector_index(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def store_briefing(
-    spark: SparkSession, input_dir: str, question: str = "refrigeration issues", passages: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    question: str = "refrigeration issues",
+    passages: int = 3,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """Tell what is going on at every store: all its measures, and the passages that best match a question."""
+    """Tell what is going on at every store: all its measures, and the passages that best match a question.
+
+    With the chunk index in ``index_dir`` only the question's postings are read; without one, every chunk is.
+    """
     source = Tables(spark, input_dir)
-    records = structured_records(source.read_spread(EXTRACTED), LAYOUTS)
-    return search.store_briefing(records, source.read_spread("docs_chunks"), question, passages)
+    if index_dir:
+        index = SearchIndex.load(search.CHUNK_INDEX, Tables(spark, index_dir).below(search.CHUNK_INDEX_FOLDER))
+        best = best_indexed_passages(index, question, "library_name", passages)
+    else:
+        best = best_passages(source.read_spread("docs_chunks"), question, "library_name", passages)
+    return search.store_briefing(structured_records(source.read_spread(EXTRACTED), LAYOUTS), best, passages)
 
 
 def _requests(spark: SparkSession, input_dir: str, service: Service) -> DataFrame:

@@ -4,15 +4,20 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storefolio.operators import reshape
+from storefolio.operators import changes, reshape
+from storefolio.operators.classify import classification_rows
+from storefolio.operators.decoding import Decoders
+from storefolio.operators.inference import Embedder
+from storefolio.operators.joins import broadcast_if_small
 from storefolio.operators.metrics import find_table
 from storefolio.operators.quality import chunked_document_count
-from storefolio.retail import search, tables
+from storefolio.operators.sync import Sync
+from storefolio.retail import derived, search, tables
 from storefolio.retail.landing import CLASSIFIED, DEFAULT_READER, EXTRACTED, DocumentReader
 from storefolio.retail.model import MODELS
-from storefolio.search.index import SearchIndex
-from storefolio.session import run_together
+from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
 
 LOG = logging.getLogger(__name__)
@@ -39,8 +44,10 @@ def planogram_findings(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def _write_table(spark: SparkSession, input_dir: str, output_dir: str | None, layout: reshape.Layout) -> DataFrame:
-    rows = reshape.structured_table(Tables(spark, input_dir).read(EXTRACTED), layout)
-    return Tables.for_output(spark, output_dir).replace(layout.name, rows)
+    source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
+    if output_dir:
+        return derived.build_table(source, target, layout)
+    return target.replace(layout.name, reshape.structured_table(source.read(EXTRACTED), layout))
 
 
 def preview_table(spark: SparkSession, input_dir: str, table: str = "maintenance_orders", rows: int = 10) -> DataFrame:
@@ -65,7 +72,8 @@ def rebuild_derived(
     """Recompute the landing tables, the structured tables and the findings index from the synced data.
 
     This is how failed, edited or misread documents are processed again. Returns what became of each document.
-    Nothing in ``output_dir`` is read before it is replaced, so a stopped run is simply started again.
+    Nothing in ``output_dir`` is read before it is replaced, so a stopped run is simply started again. Streams that
+    keep this folder current must be stopped for it, and then go on from the rebuilt tables.
     """
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     chunks, registry, staged = source.read("docs_chunks"), source.read("file_hashes"), source.read("staged_files")
@@ -74,10 +82,37 @@ def rebuild_derived(
         CLASSIFIED, reader.new_classifications(chunks, registry, staged, target.empty(CLASSIFIED))
     )
     extracted = target.replace(EXTRACTED, reader.new_extractions(classified, staged, target.empty(EXTRACTED)))
-    index_tables = target.below(search.FINDINGS_INDEX_FOLDER)
-    write_index = partial(SearchIndex.build, search.findings_corpus(extracted), search.FINDINGS_INDEX, index_tables)
-    write_tables = (
-        partial(target.replace, layout.name, reshape.structured_table(extracted, layout)) for layout in tables.LAYOUTS
-    )
-    run_together(spark, [write_index, *write_tables])
+    derived.build_all(target)
     return tables.document_outcomes(classified, extracted, tables.stored_records(target)).drop("file_name")
+
+
+def propagate_library_changes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    reader: DocumentReader = DEFAULT_READER,
+    decoders: Decoders | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Sync the library and carry its edits, renames and deletions into copies of everything derived from it.
+
+    A file is touched unless its name and content are as registered. It loses its landing rows and, if it is still
+    there, is classified and extracted anew; no other file is read. Returns for each file that has or had a landing
+    row what was done, and its type, structured rows and open orders afterwards. A stopped run is started again.
+    """
+    source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
+    target.require_apart_from(source)
+    sync = Sync.of(source, decoders)
+    touched = broadcast_if_small(changes.touched_files(sync.changed_ids, source.read("file_hashes"), sync.decoded))
+    documents = checkpoint(reader.classify(sync.decoded.join(touched, "file_id", "left_semi")))
+
+    def land(name: str, rows: DataFrame) -> DataFrame:
+        return target.replace(name, rows.unionByName(source.read(name).join(touched, "file_id", "left_anti")))
+
+    def derive() -> None:
+        land(EXTRACTED, reader.extract(documents.withColumn("file_found", F.lit(True))))
+        derived.build_all(target)
+
+    classify = partial(land, CLASSIFIED, classification_rows(documents))
+    run_together(spark, [partial(sync.write, target, embedder), classify, derive])
+    return derived.change_outcomes(source, target, touched)

@@ -1,8 +1,8 @@
-"""From questions to metric requests.
+"""From questions to requests for figures or rows.
 
 Questions are joined to the vocabulary word by word. Where several tables claim a noun, the one with the most evidence
-gets it; that table's phrases give the measure, the dimensions and the filters. There is no grammar, so the reading is
-always returned with the answer.
+gets it; that table's phrases give the measure, the dimensions and the conditions. There is no grammar. Instead, every
+word must be accounted for: one that is not is reported as unread, and its question must get no figure.
 """
 
 from collections.abc import Sequence
@@ -10,73 +10,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefolio.functions.columns import once
+from storefolio.operators.joins import broadcast_if_small
 from storefolio.operators.metrics import TableModel
-from storefolio.questions.vocabulary import DIMENSION, MEASURE, TABLE, VALUE, singular_words, vocabulary
+from storefolio.questions import wording
+from storefolio.questions.vocabulary import DIMENSION, MANNER, MEASURE, MONTH, TABLE, TOPIC, VALUE, vocabulary
 
-# "store 7", "#7", and the further numbers of a list like "stores 7, 8 and 9".
-STORE_MENTION = r"(?i)(?:\b(?:stores?|branch(?:es)?) (?:number )?#? ?|#|\G(?<=[0-9]),? (?:and |or )?#?)([0-9]+)\b"
+SHAPING_WORDS = [*wording.FILLER_WORDS, *wording.GROUPING_WORDS, *wording.LISTING_WORDS, *wording.FIGURE_WORDS]
 
-# English words that announce a grouping or a topic, and words that mean nothing by themselves, all in the singular.
-GROUPING_WORDS = "by per each every across which what and".split()
-TOPIC_WORDS = "about mention mentioning involve involving concern concerning regarding".split()
-FILLER_WORDS = (
-    "a all an any are at be been branch compare count did do does find for from give going had has have how in is it "
-    "list many me most number of on or our report say show store tell that the there this to top total us was were "
-    "with worst"
-).split()
 
+def interpret_questions(asked: DataFrame, records: DataFrame, models: Sequence[TableModel]) -> DataFrame:
+    """Add ``requests`` and ``unread`` to questions that have a unique ``question_id`` and their ``words``.
 
-def named_stores() -> Column:
-    """The distinct store numbers in the column ``question``."""
-    return F.array_distinct(F.regexp_extract_all(F.coalesce("question", F.lit("")), F.lit(STORE_MENTION), 1))
-
-
-def without_stores() -> Column:
-    """The column ``question`` without its mentions of stores."""
-    return F.regexp_replace("question", STORE_MENTION, " ")
-
-
-def interpret_questions(questions: DataFrame, models: Sequence[TableModel]) -> DataFrame:
-    """One metric request per question and table that it names, directly or through one of the table's phrases.
-
-    A request has ``table_name``, ``measure_name``, ``dimensions``, the ``stores`` that it is limited to, ``filters``
-    (of which those on one column are alternatives), and the ``topic`` words that a row's text must all hold. The
-    requests of a question like "Which stores have findings and orders?" are ``joint``: it wants the groups in all.
+    There is a request for each table that a question names, directly or through one of the table's phrases. It has
+    ``table_name``, ``measure_name``, ``dimensions``, ``conditions`` (name, values, is_negated) that must all hold, and
+    the ``topic`` words that a row's text must all hold.
     """
-    words = singular_words(without_stores())
-    asked = questions.select("question_id", named_stores().alias("stores"), words.alias("words"))
-    phrases = vocabulary(questions.sparkSession, models).withColumns(
-        {"word": F.col("phrase")[0], "length": F.size("phrase")}
-    )
-    match = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "role", "name", "values", "evidence")
+    phrases = vocabulary(records, models).withColumns({"word": F.col("phrase")[0], "length": F.size("phrase")})
+    match = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "role", "name", "value", "evidence")
+    precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
     readings = (
-        asked.select("*", F.posexplode("words").alias("start", "word"))
-        .join(F.broadcast(phrases), "word")
+        asked.select("question_id", "words", F.posexplode("words").alias("start", "word"))
+        .join(broadcast_if_small(phrases), "word")
         .where(F.slice("words", F.col("start") + 1, F.col("length")) == F.col("phrase"))
-        .groupBy(*asked.columns, "table_name")
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
-        .withColumn("matches", _outermost(F.col("matches")))
-        .withColumn("evidence", _evidence())
-        .where(F.col("evidence") > 0)
-    )
-    precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
-    reading = F.struct((-F.col("evidence")).alias("weakness"), precedence.alias("precedence"), "table_name", "matches")
-    ranked = readings.groupBy(asked.columns).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
-    return ranked.select(*asked.columns, F.inline(F.filter("readings", _has_own_subject))).select(
-        "question_id",
-        "table_name",
-        _measure(models).alias("measure_name"),
-        _dimensions().alias("dimensions"),
-        "stores",
-        _filters().alias("filters"),
-        _topic().alias("topic"),
-        (F.get("words", 0) == "which").alias("joint"),
+        .groupBy("question_id", "words", "table_name")
+        .agg(F.collect_set(match).alias("matches"))
+        .withColumn("matches", once(F.sort_array(F.concat(_outermost(F.col("matches")), _stores_and_periods()))))
+        .withColumn("negations", once(_negations()))
+        .withColumn("request", once(_request(models)))
+        .select(
+            "question_id",
+            (-_evidence()).alias("weakness"),
+            precedence.alias("precedence"),
+            "matches",
+            "request",
+            _read_places(models).alias("read"),
+        )
     )
+    reading = F.when(F.col("weakness") < 0, F.struct(readings.columns[1:]))
+    ranked = readings.groupBy("question_id").agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+    chosen = ranked.select("question_id", F.filter("readings", _has_own_subject).alias("readings"))
+
+    def is_unread(word: Column, at: Column) -> Column:
+        is_read = F.coalesce(F.array_contains(F.flatten("readings.read"), at), F.lit(False))
+        return ~is_read & ~word.isin(SHAPING_WORDS) & wording.number_after("(?:top|store)", word).isNull()
+
+    results = {"requests": F.col("readings.request"), "unread": F.array_distinct(F.filter("words", is_unread))}
+    return asked.join(chosen, "question_id", "left").withColumns(results).drop("readings")
 
 
 def _has_own_subject(reading: Column, rank: Column) -> Column:
     """Whether a reading is the best one, or names its table by a word that no better reading has used."""
-    used = F.flatten(F.slice("readings", 1, rank)["matches"])
+    used = F.filter(F.flatten(F.slice("readings", 1, rank)["matches"]), lambda match: match["role"] != TOPIC)
 
     def is_own(match: Column) -> Column:
         return match["role"].isin(TABLE, MEASURE) & ~F.exists(used, lambda other: _covers(other, match["end"] - 1))
@@ -85,15 +70,27 @@ def _has_own_subject(reading: Column, rank: Column) -> Column:
 
 
 def _outermost(matches: Column) -> Column:
-    """The matches that no longer one covers: "non-compliant" is not also "compliant"."""
+    """The matches that no longer one covers: "non-compliant" is not also "compliant". A topic yields to any other."""
 
     def covers(outer: Column, inner: Column) -> Column:
         is_longer = outer["end"] - outer["start"] > inner["end"] - inner["start"]
-        return is_longer & (outer["start"] <= inner["start"]) & (outer["end"] >= inner["end"])
+        is_stronger = is_longer | ((inner["role"] == TOPIC) & (outer["role"] != TOPIC))
+        return is_stronger & (outer["start"] <= inner["start"]) & (outer["end"] >= inner["end"])
 
     return F.filter(matches, lambda inner: ~F.exists(matches, lambda outer: covers(outer, inner)))
 
 
+def _stores_and_periods() -> Column:
+    def literal(word: Column, at: Column) -> Column:
+        store = wording.number_after("store", word)
+        period = F.when(F.get("words", at - 1).isin(wording.DATE_PREPOSITIONS), wording.period_of(word))
+        name, value = F.when(store.isNull(), MONTH).otherwise("store_number"), F.coalesce(store, period)
+        parts = {"start": at, "end": at + 1, "role": F.lit(VALUE), "name": name, "value": value, "evidence": F.lit(0)}
+        return F.struct(*(part.alias(field) for field, part in parts.items()))
+
+    return F.filter(F.transform("words", literal), lambda match: match["value"].isNotNull())
+
+
 def _evidence() -> Column:
     """Every word counts once, for the strongest match that covers it."""
 
@@ -111,35 +108,82 @@ def _of_role(role: str) -> Column:
     return F.filter("matches", lambda match: match["role"] == role)
 
 
-def _measure(models: Sequence[TableModel]) -> Column:
-    """The measure that is named, else the one that counts the last noun, else the table's first."""
+def _negations() -> Column:
+    """Each negation that leads straight to a value, with that value's column; it covers the column's later values."""
+
+    def negation(word: Column, at: Column) -> Column:
+        def is_next(match: Column) -> Column:
+            between = F.slice("words", at + 2, F.greatest(match["start"] - at - 1, F.lit(0)))
+            return (match["start"] > at) & F.forall(between, lambda other: other.isin(wording.NEGATION_BRIDGES))
+
+        name = F.when(word.isin(wording.NEGATION_WORDS), F.get(F.filter(_of_role(VALUE), is_next), 0)["name"])
+        return F.struct(at.alias("at"), name.alias("name"))
+
+    return F.filter(F.transform("words", negation), lambda found: found["name"].isNotNull())
+
+
+def _request(models: Sequence[TableModel]) -> Column:
+    """The measure is the one that is named, else the one that counts the last noun, else the table's first."""
     firsts = (F.when(F.col("table_name") == model.layout.name, model.measures[0].name) for model in models)
-    return F.coalesce(
-        F.get(_of_role(MEASURE), 0)["name"], F.try_element_at(_of_role(TABLE), F.lit(-1))["name"], *firsts
+    named, counted = F.get(_of_role(MEASURE), 0), F.try_element_at(_of_role(TABLE), F.lit(-1))
+    return F.struct(
+        "table_name",
+        F.coalesce(named["name"], counted["name"], *firsts).alias("measure_name"),
+        F.array_distinct(F.filter(_of_role(DIMENSION), _is_announced)["name"]).alias("dimensions"),
+        _conditions().alias("conditions"),
+        F.array_distinct(F.filter("words", _is_topic)).alias("topic"),
     )
 
 
-def _dimensions() -> Column:
-    """The dimensions that follow a grouping word. Several named stores are kept apart too."""
-    announced = F.filter(_of_role(DIMENSION), lambda match: F.get("words", match["start"] - 1).isin(GROUPING_WORDS))
-    compared = F.array(F.when(F.size("stores") > 1, "store_number"))
-    return F.array_distinct(F.array_compact(F.concat(compared, announced["name"])))
+def _is_announced(dimension: Column) -> Column:
+    """Whether it follows a grouping word, or an "and" after one. In "which findings" a noun is the subject instead."""
+    before, earlier = F.get("words", dimension["start"] - 1), F.slice("words", 1, dimension["start"])
+    goes_on = (before == "and") & F.exists(earlier, lambda word: word.isin(wording.GROUPING_WORDS))
+    is_subject = F.exists(_of_role(TABLE), lambda noun: noun["end"] == dimension["end"])
+    return before.isin("by", "per", "each") | ((before.isin(wording.GROUPING_WORDS) | goes_on) & ~is_subject)
+
+
+def _conditions() -> Column:
+    """The values of one column are alternatives, whether wanted or negated."""
+
+    def kind(match: Column) -> Column:
+        is_negated = F.exists("negations", lambda no: (no["name"] == match["name"]) & (no["at"] < match["start"]))
+        return F.struct(match["name"].alias("name"), is_negated.alias("is_negated"))
+
+    def with_values(wanted: Column) -> Column:
+        values = F.filter(_of_role(VALUE), lambda match: kind(match) == wanted)["value"]
+        return wanted.withField("values", F.sort_array(F.array_distinct(values)))
+
+    return F.transform(F.sort_array(F.array_distinct(F.transform(_of_role(VALUE), kind))), with_values)
 
 
-def _filters() -> Column:
-    def conditions(match: Column) -> Column:
-        return F.transform(match["values"], lambda value: F.struct(match["name"].alias("name"), value.alias("value")))
+def _is_topic(word: Column, at: Column) -> Column:
+    """Whether it is an unknown word after a topic word, or a word of a type before a noun, as in "theft incidents"."""
+    is_known = F.exists("matches", lambda match: _covers(match, at) & (match["role"] != TOPIC))
+    is_announced = F.exists(F.slice("words", 1, at), lambda other: other.isin(wording.TOPIC_WORDS))
+    is_type = F.array_contains(_of_role(TOPIC)["start"], at) & F.array_contains(_of_role(TABLE)["start"], at + 1)
+    is_plain = ~word.isin(*SHAPING_WORDS, *wording.TOPIC_WORDS, *wording.NEGATION_WORDS)
+    return ~is_known & is_plain & (is_announced | is_type)
 
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(_of_role(VALUE), conditions))))
 
+def _read_places(models: Sequence[TableModel]) -> Column:
+    """The places of the words that the request accounts for."""
+    request, dates = F.col("request"), [model.layout.date for model in models]
 
-def _topic() -> Column:
-    """The unknown words that follow a topic word, or stand right before a noun as in "theft incidents"."""
+    def is_used(match: Column) -> Column:
+        name, conditioned = match["name"], request["conditions"]["name"]
+        is_column_used = F.array_contains(F.concat(request["dimensions"], conditioned), name)
+        is_date_used = name.isin(dates) & F.array_contains(conditioned, MONTH)
+        return (
+            F.when(match["role"] == DIMENSION, is_column_used | is_date_used)
+            .when(match["role"].isin(MEASURE, MANNER), name == request["measure_name"])
+            .otherwise(match["role"] != TOPIC)
+        )
 
-    def is_topic(word: Column, at: Column) -> Column:
-        is_known = F.exists("matches", lambda match: _covers(match, at))
-        is_announced = F.arrays_overlap(F.slice("words", 1, at), F.lit(TOPIC_WORDS))
-        is_attribute = F.array_contains(_of_role(TABLE)["start"], at + 1)
-        return ~is_known & ~word.isin(FILLER_WORDS + GROUPING_WORDS + TOPIC_WORDS) & (is_announced | is_attribute)
+    def place_if_read(word: Column, at: Column) -> Column:
+        is_matched = F.exists("matches", lambda match: _covers(match, at) & is_used(match))
+        announces = word.isin(wording.TOPIC_WORDS) & (F.size(request["topic"]) > 0)
+        is_topic = F.array_contains(request["topic"], word) | announces
+        return F.when(is_matched | is_topic | F.array_contains("negations.at", at), at)
 
-    return F.array_distinct(F.filter("words", is_topic))
+    return F.array_compact(F.transform("words", place_if_read))

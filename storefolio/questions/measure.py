@@ -1,89 +1,141 @@
-"""Running a table of metric requests in one pass over the structured rows."""
+"""Running a table of requests, for figures or for rows, in one pass over the structured rows.
+
+A request is anchored on the values of one of its conditions, and meets only rows that have one of them. For figures
+the rows are first summed up into cells, once for all requests that look at the same columns under the same anchor. So
+a row is never repeated per question, not even for questions about the whole chain.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefolio.functions.columns import once
 from storefolio.operators.joins import broadcast_if_small, lookup
 from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import table_name
-from storefolio.questions.vocabulary import singular_words
+from storefolio.questions.vocabulary import MONTH, TOWN, column_named
+from storefolio.questions.wording import singular_words
 from storefolio.session import checkpoint
 
-REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "stores", "filters", "topic")
+REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "conditions", "topic")
+CUT = ["table_name", "anchor", "topic", "columns"]
 
 
 def measure_requests(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
     """Each request once per group of its result, with ``dimension_values`` and ``measure_value``.
 
-    Joint requests keep only the groups that all of them count something for. Any other request that nothing matches
-    keeps one row, with 0. Equal requests are measured once.
+    A request that nothing matches keeps one row, with 0 or, for a mean, null. Equal requests are measured once.
     """
-    request_key = F.md5(F.to_json(F.struct(*REQUEST_PARTS)))
-    siblings = Window.partitionBy("question_id", "dimensions")
-    keyed = checkpoint(requests.withColumns({"request_key": request_key, "siblings": F.count("*").over(siblings)}))
-    results = lookup(keyed, _measure_distinct(keyed, records, text, models), "request_key")
-    agreeing = F.count_if(F.col("measure_value") > 0).over(Window.partitionBy("question_id", "dimension_values"))
-    is_wanted = ~F.col("joint") | (F.col("siblings") == 1) | (agreeing >= F.col("siblings"))
-    return results.withColumn("is_wanted", is_wanted).where("is_wanted").fillna(0, "measure_value")
+    keyed = checkpoint(_keyed(requests))
+    needs, aggregates = zip(*(part for model in models for part in _measure_parts(model)))
+    columns = F.sort_array(F.array_distinct(F.concat("dimensions", "conditions.name", F.coalesce(*needs))))
+    distinct = checkpoint(_anchored(keyed).withColumn("columns", columns))
+    rows = _rows_under(distinct.select(CUT).distinct(), records, text, models)
+    cells = rows.groupBy(*CUT, F.transform("columns", _value_of).alias("values")).count()
+    results = (
+        lookup(distinct, cells, CUT, "inner")
+        .withColumn("values", F.map_from_arrays("columns", "values"))
+        .where(_meets_conditions())
+        .groupBy("request_key", F.transform("dimensions", _value_of).alias("dimension_values"))
+        .agg(F.coalesce(*aggregates).alias("measure_value"))
+    )
+    means = [amount.name for model in models for amount in model.amounts if amount.is_mean]
+    is_mean = F.col("measure_name").isin(means)
+    measured = lookup(keyed, results, "request_key").drop("request_key")
+    return measured.withColumn("measure_value", F.coalesce("measure_value", F.when(~is_mean, 0.0)))
+
+
+def matching_rows(
+    requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel], *kept: Column
+) -> DataFrame:
+    """Each request once per row that it would count, with the ``kept`` expressions over that row."""
+    narrowed = [measure for model in models for measure in model.measures if measure.where]
+    implied = (
+        F.when(F.col("measure_name") == measure.name, F.struct(F.lit(name), F.lit(False), F.lit([value])))
+        for measure in narrowed
+        for name, value in [measure.where]
+    )
+    conditions = F.array_compact(F.array(*implied)).cast(requests.schema["conditions"].dataType.simpleString())
+    keyed = checkpoint(_keyed(requests.withColumn("conditions", F.concat("conditions", conditions))))
+    distinct = _anchored(keyed).withColumn("columns", F.col("conditions.name"))
+    rows = _rows_under(distinct, records, text, models).where(_meets_conditions()).select("request_key", *kept)
+    return rows.join(keyed, "request_key").drop("request_key")
 
 
-def _measure_distinct(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
-    """The ``measure_value`` of each distinct ``request_key`` for each occurring list of ``dimension_values``.
+def condition_text() -> Column:
+    """A request's conditions and topic, as a person would check them."""
 
-    A row's store, listed values and words are its tags, and a request needs one tag per column or topic word. It meets
-    only the rows that have its anchor: one of its stores, else its first topic word, else just its table. Joined rows
-    are aggregated where they arise.
-    """
-    anchors = F.when(F.size("stores") > 0, _store_tags()).otherwise(F.array(F.coalesce(F.get("topic", 0), F.lit(""))))
-    distinct = requests.select(
-        "request_key",
-        "table_name",
-        "measure_name",
-        "dimensions",
-        F.explode(anchors).alias("anchor"),
-        F.concat("topic", _filter_tags()).alias("wanted"),
-        (F.size("topic") + F.size(F.array_distinct("filters.name"))).alias("needed"),
-    ).distinct()
-    grouped_by = requests.select(F.explode("dimensions").alias("name")).agg(F.collect_set("name")).first()[0]
-    listed = sorted({"store_number", *(name for model in models for name in model.domains)})
-    words = F.array_distinct(singular_words(F.coalesce(text, F.lit(""))))
-    tags = F.concat(F.array(F.lit(""), *(_tag(F.lit(name), F.col(name)) for name in listed)), words)
-    values = F.create_map(*(part for name in grouped_by or listed for part in (F.lit(name), F.col(name))))
-    rows = records.select(
-        "*", table_name([model.layout for model in models]), tags.alias("tags"), values.alias("values")
-    )
+    def stated(condition: Column) -> Column:
+        relation = F.when(condition["is_negated"], "is not").otherwise("is")
+        return F.concat_ws(" ", condition["name"], relation, F.array_join(condition["values"], " or "))
 
-    measures = {measure.name: measure for model in models for measure in model.measures}
-    value = sum(measure.aggregate(F.col("measure_name") == name) for name, measure in measures.items())
-    return (
-        rows.withColumn("anchor", F.explode_outer("tags"))
-        .join(broadcast_if_small(distinct), ["table_name", "anchor"])
-        .where("needed = 0 OR size(array_intersect(tags, wanted)) = needed")
-        .groupBy("request_key", F.transform("dimensions", lambda name: F.col("values")[name]).alias("dimension_values"))
-        .agg(value.alias("measure_value"))
-    )
+    topic = F.when(F.size("topic") > 0, F.concat_ws(" ", F.lit("text has"), "topic"))
+    return F.concat_ws("; ", F.transform("conditions", stated), topic)
 
 
-def _tag(name: Column, value: Column) -> Column:
-    return F.concat(name, F.lit(" = "), value)
+def _keyed(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("request_key", F.md5(F.to_json(F.struct(*REQUEST_PARTS))))
 
 
-def _store_tags() -> Column:
-    return F.transform("stores", lambda store: _tag(F.lit("store_number"), store))
+def _anchored(keyed: DataFrame) -> DataFrame:
+    """Each distinct request once per value of its anchor: a place if it names one, else any wanted value, else none."""
+    wanted = F.filter("conditions", lambda condition: ~condition["is_negated"] & (condition["name"] != MONTH))
+    best = F.get(F.concat(F.filter(wanted, lambda condition: condition["name"].isin("store_number", TOWN)), wanted), 0)
+    anchors = F.coalesce(F.transform(best["values"], lambda value: _tag(best["name"], value)), F.lit([""]))
+    return keyed.select("request_key", *REQUEST_PARTS, F.explode(anchors).alias("anchor")).distinct()
 
 
-def _filter_tags() -> Column:
-    return F.transform("filters", lambda condition: _tag(condition["name"], condition["value"]))
+def _rows_under(cuts: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
+    """Each cut beside the rows that have its table, anchor and topic, with the map ``values`` of their columns."""
+    cuts = broadcast_if_small(cuts)
+    used = cuts.select("topic", F.explode_outer("columns").alias("name"))
+    names, has_topics = used.select(F.collect_set("name"), F.bool_or(F.size("topic") > 0)).first()
+    names = sorted({"store_number", *names})
+    values = F.create_map(*(part for name in names for part in (F.lit(name), column_named(name, models))))
+    tags = F.array_compact(F.array(F.lit(""), *(_tag(F.lit(name), _value_of(F.lit(name))) for name in names)))
+    rows = records.select("*", table_name([model.layout for model in models]), once(values).alias("values"))
+    joined = rows.withColumn("anchor", F.explode(tags)).join(cuts, ["table_name", "anchor"])
+    lacks = F.size(F.array_except("topic", singular_words(F.coalesce(text, F.lit("")))))
+    return joined.where(F.when(F.size("topic") > 0, lacks == 0).otherwise(True)) if has_topics else joined
 
 
-def condition_text() -> Column:
-    """A request's stores, filters and topic, as a person would check them."""
-    topic = F.when(F.size("topic") > 0, F.concat_ws(" ", F.lit("text has"), "topic"))
-    return F.concat_ws("; ", _store_tags(), _filter_tags(), topic)
+def _measure_parts(model: TableModel) -> list[tuple[Column, Column]]:
+    """For each measure, the columns that it needs and its aggregate over cells; both are null for other requests."""
+
+    def part(name: str, needed: list[str]) -> tuple[Column, Column]:
+        is_asked = (F.col("table_name") == model.layout.name) & (F.col("measure_name") == name)
+        return is_asked, F.when(is_asked, F.lit(needed).cast("array<string>"))
+
+    parts = []
+    for measure in model.measures:
+        is_asked, needed = part(measure.name, [name for name in (measure.distinct, *(measure.where or ())[:1]) if name])
+        if measure.where:
+            is_asked &= _value_of(F.lit(measure.where[0])) == measure.where[1]
+        counted = F.when(is_asked, _value_of(F.lit(measure.distinct)) if measure.distinct else F.col("count"))
+        parts.append((needed, F.nullifzero(F.count_distinct(counted)) if measure.distinct else F.sum(counted)))
+    for amount in model.amounts:
+        is_asked, needed = part(amount.name, ["file_id", "store_number", amount.column])
+        number = F.when(is_asked, amount.read(_value_of(F.lit(amount.column))))
+        parts.append((needed, F.round(F.avg(number), 6) if amount.is_mean else F.sum(number)))
+    return [(needed, aggregate.cast("double")) for needed, aggregate in parts]
+
+
+def _meets_conditions() -> Column:
+    """A missing value meets no condition, negated or not. A month also meets a condition on its year."""
+
+    def holds(condition: Column) -> Column:
+        value = _value_of(condition["name"])
+        year = F.when(condition["name"] == MONTH, F.left(value, F.lit(4))).otherwise(value)
+        is_listed = F.array_contains(condition["values"], value) | F.array_contains(condition["values"], year)
+        return is_listed != condition["is_negated"]
 
+    return F.forall("conditions", holds)
 
-def group_text() -> Column:
-    """A result row's dimension values."""
-    return F.array_join("dimension_values", " | ", "(none)")
+
+def _value_of(name: Column) -> Column:
+    return F.col("values")[name]
+
+
+def _tag(name: Column, value: Column) -> Column:
+    return F.concat(name, F.lit(" = "), value)

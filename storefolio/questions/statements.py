@@ -1,61 +1,30 @@
-"""Putting results into words.
+"""Putting results into words. Nothing is generated, so every figure and passage in an answer is in the tables."""
 
-A statement has a ``question_id``, its ``place`` in the answer, its ``text`` and the ``cited`` stores. Nothing is
-generated, so every figure and passage in an answer is in the tables.
-"""
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import clean_lines, empty_to_null, join_lines
-from storefolio.questions.measure import condition_text
-
-
-def figure_statements(results: DataFrame, count: int) -> DataFrame:
-    """One statement per measured request: its value, or its ``count`` largest groups."""
-    request = ["question_id", "table_name", "measure_name"]
-    largest = Window.partitionBy(request).orderBy(F.desc("measure_value"), "dimension_values")
-    leaders = (
-        results.withColumn("place", F.row_number().over(largest))
-        .where(F.col("place") <= count)
-        .groupBy(*request, "dimensions", condition_text().alias("conditions"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "dimension_values", "measure_value"))).alias("leaders"))
-    )
-    measured = F.concat_ws(" ", F.when(F.size("leaders") > 1, "Highest"), "measure_name", F.lit("in"), "table_name")
-    subject = F.concat_ws(" where ", measured, empty_to_null("conditions"))
-    store_at = (F.array_position("dimensions", "store_number") - 1).cast("int")
-    return leaders.select(
-        "question_id",
-        F.lit(0).alias("place"),
-        F.concat_ws(": ", subject, F.array_join(F.transform("leaders", _figure), "; ")).alias("text"),
-        F.transform("leaders.dimension_values", lambda values: F.get(values, store_at)).alias("cited"),
-    )
-
-
-def _figure(leader: Column) -> Column:
+
+
+def record_text(columns: Iterable[str]) -> Column:
+    """A row's values between bars, with nothing for null."""
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in columns)), " | ", "")
+
+
+def figure_text() -> Column:
+    """A figure with what it measures: its ``measure_name``, ``conditions``, ``dimensions`` and their values."""
+
     def named(name: Column, value: Column) -> Column:
         return F.concat_ws(" ", name, F.coalesce(value, F.lit("unknown")))
 
-    group = F.array_join(F.zip_with("dimensions", leader["dimension_values"], named), ", ")
-    return F.concat_ws(" for ", leader["measure_value"], empty_to_null(group))
-
-
-def passage_statements(hits: DataFrame, store: Column) -> DataFrame:
-    """One statement per chunk that was found, which quotes it and names its ``store`` and its file."""
-    source = F.concat_ws(", ", F.concat(F.lit("Store "), store), "full_name")
-    return hits.select(
-        F.col("request_id").alias("question_id"),
-        F.col("hit_rank").alias("place"),
-        F.format_string('%s: "%s"', source, join_lines(clean_lines("chunk"))).alias("text"),
-        F.array(store).alias("cited"),
-    )
-
-
-def with_answers(questions: DataFrame, statements: DataFrame) -> DataFrame:
-    """Add each question's ``answer``, and as ``store_numbers`` its own ``stores`` and those that the answer cites."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text", "cited")))
-    said = statements.groupBy("question_id").agg(in_order.alias("said"))
-    stores = F.coalesce(F.array_union("stores", F.flatten("said.cited")), "stores")
-    answer = F.coalesce(F.array_join("said.text", "\n"), F.lit("No document matches."))
-    answered = questions.join(said, "question_id", "left")
-    return answered.withColumns({"store_numbers": F.array_join(stores, ","), "answer": answer}).drop("said")
+    subject = F.concat_ws(" where ", "measure_name", empty_to_null("conditions"))
+    group = empty_to_null(F.array_join(F.zip_with("dimensions", "dimension_values", named), ", "))
+    number = F.regexp_replace(F.col("measure_value").cast("decimal(38,2)").cast("string"), r"\.00$", "")
+    return F.concat_ws(": ", F.concat_ws(" for ", subject, group), F.coalesce(number, F.lit("none")))
+
+
+def passage_text() -> Column:
+    """A ``chunk`` in quotation marks, on one line."""
+    return F.format_string('"%s"', join_lines(clean_lines("chunk")))

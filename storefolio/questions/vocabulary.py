@@ -5,53 +5,84 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import ColumnOrName
-from storefolio.functions.text import tokens
+from storefolio.functions.values import calendar_day
 from storefolio.operators.metrics import TableModel
+from storefolio.operators.reshape import by_doc_type
+from storefolio.questions.wording import FILLER_WORDS, MEAN_WORDS, singular_words
 from storefolio.sources.tables import literal_rows
 
-TABLE, MEASURE, DIMENSION, VALUE = "table", "measure", "dimension", "value"
+TABLE, MEASURE, MANNER, DIMENSION, VALUE, TOPIC = "table", "measure", "manner", "dimension", "value", "topic"
 
 # How strongly a phrase of each role points to its table.
-EVIDENCE = {TABLE: 4, MEASURE: 3, VALUE: 2, DIMENSION: 1}
+EVIDENCE = {TABLE: 4, MEASURE: 3, VALUE: 2, DIMENSION: 1, MANNER: 0}
 
+# Columns that every table has for questions: the town of its store's location, and the month of its date.
+TOWN, MONTH = "town", "month"
 
-def singular_words(text: ColumnOrName) -> Column:
-    """The tokens of a text with regular English plurals made singular."""
+PHRASE_SCHEMA = "phrase string, table_name string, role string, name string, value string, evidence int"
 
-    def singular(word: Column) -> Column:
-        without_ending = F.regexp_replace(F.regexp_replace(word, "(?<=..)ies$", "y"), "(?<=..[^sui])(?<!^doe)s$", "")
-        return F.when(word.endswith("s"), without_ending).otherwise(word)
 
-    return F.transform(tokens(text), singular)
+def column_named(name: str, models: Sequence[TableModel]) -> Column:
+    """A column of the stacked structured rows, or their ``TOWN`` or ``MONTH``."""
+    if name == MONTH:
+        date = by_doc_type((model.layout.doc_type, F.col(model.layout.date)) for model in models)
+        return F.left(calendar_day(date).cast("string"), F.lit(7))
+    return F.substring_index("store_location", ",", 1) if name == TOWN else F.col(name)
 
 
-def vocabulary(spark: SparkSession, models: Sequence[TableModel]) -> DataFrame:
-    """One row per ``phrase`` and meaning that it has in a table. Its size depends on the models alone."""
+def vocabulary(records: DataFrame, models: Sequence[TableModel]) -> DataFrame:
+    """One row per ``phrase`` and meaning that it has in a table, by the models or by the values in the ``records``."""
+    return _declared(records.sparkSession, models).unionByName(_stored(records, models))
+
+
+def _declared(spark: SparkSession, models: Sequence[TableModel]) -> DataFrame:
     rows = [
         {
             "phrase": phrase.replace("_", " "),
             "table_name": model.layout.name,
             "role": role,
             "name": name,
-            "values": values,
-            "evidence": 0 if all(name in other.dimensions for other in models) else EVIDENCE[role],
+            "value": phrase if role == VALUE else None,
+            "evidence": 0 if all(name in (*other.dimensions, TOWN, MONTH) for other in models) else EVIDENCE[role],
         }
         for model in models
-        for role, name, values, phrases in _meanings(model)
+        for role, name, phrases in _meanings(model)
         for phrase in phrases
     ]
-    schema = "phrase string, table_name string, role string, name string, values array<string>, evidence int"
-    return literal_rows(spark, rows, schema).withColumn("phrase", singular_words("phrase"))
+    return literal_rows(spark, rows, PHRASE_SCHEMA).withColumn("phrase", singular_words("phrase"))
 
 
-def _meanings(model: TableModel) -> Iterator[tuple[str, str, Sequence[str], Sequence[str]]]:
+def _meanings(model: TableModel) -> Iterator[tuple[str, str, Sequence[str]]]:
     for noun, measure in model.nouns.items():
-        yield TABLE, measure, (), (noun,)
-    for measure in model.measures:
-        yield MEASURE, measure.name, (), (measure.name, *measure.synonyms)
-    for name, synonyms in model.dimensions.items():
-        yield DIMENSION, name, (), (name, *synonyms)
+        yield TABLE, measure, (noun,)
+    for measure in (*model.measures, *model.amounts):
+        # "Number of inspections" would swallow the start of "number of inspection findings"; the nouns tell them apart.
+        synonyms = (synonym for synonym in measure.synonyms if not synonym.startswith(("number of ", "total ")))
+        yield MEASURE, measure.name, (measure.name, *synonyms)
+    for amount in model.amounts:
+        yield MANNER, amount.name, MEAN_WORDS if amount.is_mean else ()
+    for name, synonyms in {**model.dimensions, TOWN: (), MONTH: ()}.items():
+        yield DIMENSION, name, (name, *synonyms)
     for name, values in model.domains.items():
-        for value in values:
-            yield VALUE, name, model.broader_values.get(value, (value,)), (value,)
+        yield VALUE, name, values
+
+
+def _stored(records: DataFrame, models: Sequence[TableModel]) -> DataFrame:
+    """Towns and the values of open domains, in their commonest spelling, and the words of types as topics."""
+    tables = {TOWN: [model.layout.name for model in models]}
+    for model in models:
+        for name in (*model.open_domains, *(name for name in model.dimensions if name.endswith("_type"))):
+            tables.setdefault(name, []).append(model.layout.name)
+    values = (F.struct(F.lit(name).alias("name"), column_named(name, models).alias("value")) for name in tables)
+    counts = records.select(F.inline(F.array(*values))).dropna().groupBy("name", "value").count()
+    is_type, words = F.col("name").endswith("_type"), singular_words("value")
+    phrases = F.when(is_type, F.transform(words, lambda word: F.array(word))).otherwise(F.array(words))
+    owners = F.coalesce(*(F.when(F.col("name") == name, F.lit(own)) for name, own in tables.items()))
+    return (
+        counts.withColumn("phrase", F.explode(phrases))
+        .where(F.exists("phrase", lambda word: ~word.isin(FILLER_WORDS)))
+        .groupBy("name", "phrase")
+        .agg(F.max_by("value", F.struct("count", "value")).alias("value"))
+        .withColumns({"role": F.when(is_type, TOPIC).otherwise(VALUE), "evidence": F.lit(0)})
+        .withColumn("table_name", F.explode(owners))
+    )

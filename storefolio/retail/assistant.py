@@ -1,116 +1,226 @@
-"""Answers to a table of questions about the stores, from metrics, from passages, or from both.
-
-Questions have a unique ``question_id`` and a ``question``. Permissions are not applied.
-"""
+"""Answers to a table of questions about the stores: named reports, rows, figures and passages."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefolio.questions import measure, statements
-from storefolio.questions.interpret import (
-    FILLER_WORDS,
-    GROUPING_WORDS,
-    TOPIC_WORDS,
-    interpret_questions,
-    named_stores,
-    without_stores,
-)
-from storefolio.retail.model import MODELS
-from storefolio.retail.search import library_of, store_of
-from storefolio.retail.tables import search_text
-from storefolio.search.index import SearchIndex
-from storefolio.search.ranking import EVERYTHING, keyword_search, scope_of
-from storefolio.session import checkpoint, run_together
-
-# English wordings that ask for figures, for what a document says, and for the whole picture.
-ASKS_FOR_FIGURES = r"(?i)\b(?:how many|number of|count|total|most|worst|compare|show|list|which|by|per|across)\b"
-ASKS_FOR_TEXT = r"(?i)\b(?:what did|say|said|says|find|quote|describe)\b"
-ASKS_FOR_OVERVIEW = r"(?i)\b(?:going on|overview|summary|brief me|briefing)\b"
-
-# What an overview looks for in the documents.
+from storefolio.functions.columns import once
+from storefolio.functions.text import empty_to_null, tokens
+from storefolio.operators.joins import broadcast_if_small
+from storefolio.operators.reshape import by_doc_type
+from storefolio.questions import measure, statements, wording
+from storefolio.questions.interpret import SHAPING_WORDS, interpret_questions
+from storefolio.questions.verified import report_asked_by
+from storefolio.retail.model import MODELS, VERIFIED_QUESTIONS
+from storefolio.retail.search import SecureChunkIndex, library_of, store_of
+from storefolio.retail.tables import LAYOUTS, search_text
+from storefolio.session import checkpoint, checkpoint_spread, run_together
+
+# What a question can ask for.
+REPORT, ROWS, FIGURE, OVERVIEW, PASSAGES, UNCLEAR = "report", "rows", "figure", "overview", "passages", "unclear"
+
+# What an overview looks for in the documents, and the words that only say where to look.
 OVERVIEW_QUERY = "critical major emergency high"
-CITATIONS = 3
+SOURCE_WORDS = "report reports document documents audits inspector auditor mentions".split()
+PASSAGES_PER_QUESTION = 3
 
 # Gives a chunk index that can answer the search requests it is called with.
-IndexOpener = Callable[[DataFrame], SearchIndex]
-
-
-def question_metrics(questions: DataFrame, records: DataFrame) -> DataFrame:
-    """How each question was read, with one row per group of its result.
-
-    A question without any result, such as one that names no table, keeps one row of nulls.
-    """
-    results = measure.measure_requests(interpret_questions(questions, MODELS), records, search_text(), MODELS).select(
-        "question_id",
-        "table_name",
-        "measure_name",
-        measure.condition_text().alias("conditions"),
-        F.array_join("dimensions", " | ").alias("dimensions"),
-        measure.group_text().alias("dimension_values"),
-        "measure_value",
-    )
-    return questions.select("question_id", "question").join(results, "question_id", "left")
-
-
-def answer_questions(questions: DataFrame, records: DataFrame, open_index: IndexOpener) -> DataFrame:
-    """One ``answer`` per question, with the ``tools`` that gave it and the ``store_numbers`` that it cites.
-
-    An overview takes both tools. Otherwise metrics answer a question that asks for figures of a known table, and
-    search answers one that asks what was said, or that metrics cannot answer.
-    """
-    question = F.coalesce("question", F.lit(""))
-    is_overview = question.rlike(ASKS_FOR_OVERVIEW)
-    asked = checkpoint(questions.withColumns({"stores": named_stores(), "is_overview": is_overview}))
-    specific = interpret_questions(asked.where(question.rlike(ASKS_FOR_FIGURES) & ~is_overview), MODELS)
-    general = _overview_requests(asked.where(is_overview))
-    requests = checkpoint(specific.unionByName(general))
-
-    measured = requests.select("question_id", F.lit("metrics").alias("metrics")).distinct()
-    uses_search = F.isnull("metrics") | is_overview | question.rlike(ASKS_FOR_TEXT)
-    routed = asked.join(measured, "question_id", "left")
-
-    def figures() -> DataFrame:
-        results = measure.measure_requests(requests, records, search_text(), MODELS)
-        return statements.figure_statements(results, CITATIONS)
-
-    def passages() -> DataFrame:
-        searches = _search_requests(routed.where(uses_search))
-        index = open_index(searches).returning("library_name", "full_name", "chunk")
-        return statements.passage_statements(keyword_search(index, searches), store_of("library_name"))
-
-    said = DataFrame.unionByName(*run_together(questions.sparkSession, [figures, passages]))
-    tools = F.concat_ws(", ", "metrics", F.when(uses_search, "search")).alias("tools")
-    return statements.with_answers(routed, said).select("question_id", "question", tools, "store_numbers", "answer")
-
-
-def _overview_requests(asked: DataFrame) -> DataFrame:
-    """Every measure of every table: for the one store that is named, or else by store."""
-    measures = (
-        F.struct(F.lit(model.layout.name).alias("table_name"), F.lit(known.name).alias("measure_name"))
-        for model in MODELS
-        for known in model.measures
+IndexOpener = Callable[[DataFrame], SecureChunkIndex]
+
+
+@dataclass(frozen=True)
+class Assistant:
+    """Questions as they were ``read``, each with its ``kind``, and the stacked ``records`` that they are about."""
+
+    read: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of(cls, questions: DataFrame, records: DataFrame) -> "Assistant":
+        """Read questions that have a unique ``question_id`` and a ``question``."""
+        asked = checkpoint_spread(questions).withColumn("words", once(wording.question_words("question")))
+        asked, records = run_together(records.sparkSession, [partial(checkpoint, asked), partial(checkpoint, records)])
+        read = interpret_questions(asked, records, MODELS).withColumns(
+            {
+                "report_name": report_asked_by(F.col("words"), VERIFIED_QUESTIONS),
+                "stores": wording.numbers_after("store", "words"),
+            }
+        )
+        return cls(checkpoint(read.withColumn("kind", _kind())), records)
+
+    def figures(self) -> DataFrame:
+        """How each question was read, with a row for every group and measure of its result.
+
+        A question for rows gets their number. One that gives no figure keeps a single row, which for an unclear
+        question lists the ``unread_words``.
+        """
+        results = _stacked(*run_together(self.read.sparkSession, [self._report_figures, partial(self._measured, ROWS)]))
+        unread = F.when(F.col("kind") == UNCLEAR, F.array_join("unread", " ")).alias("unread_words")
+        return self.read.join(results, "question_id", "left").select(
+            "question_id",
+            "question",
+            "kind",
+            "source_name",
+            "measure_name",
+            "conditions",
+            F.array_join("dimensions", " | ").alias("dimensions"),
+            F.array_join("dimension_values", " | ", "(none)").alias("dimension_values"),
+            "measure_value",
+            unread,
+        )
+
+    def listed_records(self) -> DataFrame:
+        """For each verified question all rows of its report, and for each question for rows all that pass."""
+        record = by_doc_type((layout.doc_type, statements.record_text(layout.columns[:-1])) for layout in LAYOUTS)
+        requests = self._of_kind(ROWS).select("question_id", F.inline("requests"))
+
+        def rows() -> DataFrame:
+            kept = F.col("store_number"), record.alias("record")
+            found = measure.matching_rows(requests, self.records, search_text(), MODELS, *kept)
+            return found.withColumnRenamed("table_name", "source_name")
+
+        both = _stacked(*run_together(self.read.sparkSession, [rows, self._report_rows]))
+        return both.select("question_id", "source_name", "store_number", "record")
+
+    def answers(self, open_index: IndexOpener, passages: int = PASSAGES_PER_QUESTION) -> DataFrame:
+        """One row per line of each answer, with the ``tool`` and source that gave it and the store that it is about.
+
+        Passages come only from documents that the question's ``user_email`` may read, by keywords and by its
+        ``embedding``. Figures and rows are not limited by permissions.
+        """
+
+        def figures() -> DataFrame:
+            store = F.get("dimension_values", (F.array_position("dimensions", "store_number") - 1).cast("int"))
+            return _lines(self._measured(), "metrics", statements.figure_text(), F.coalesce(store, "only_store"))
+
+        def records() -> DataFrame:
+            return _lines(self.listed_records(), "records", F.col("record"), F.col("store_number"))
+
+        def quotes() -> DataFrame:
+            requests = checkpoint(_search_requests(self._of_kind(PASSAGES, OVERVIEW), passages))
+            hits = open_index(requests).search(requests).withColumnRenamed("request_id", "question_id")
+            store = store_of(F.substring_index("full_name", "/", 1))
+            cited = hits.withColumn("source_name", F.col("full_name"))
+            return _lines(cited, "search", statements.passage_text(), store)
+
+        said = _stacked(*run_together(self.read.sparkSession, [figures, records, quotes]))
+        puzzled = F.concat_ws(": ", F.lit("Not understood"), empty_to_null(F.array_join("unread", " ")))
+        answer = F.coalesce("answer", F.when(F.col("kind") == UNCLEAR, puzzled).otherwise("Nothing found"))
+        return self.read.join(said, "question_id", "left").select(
+            "question_id", "question", "tool", "source_name", "store_number", answer.alias("answer")
+        )
+
+    def _of_kind(self, *kinds: str) -> DataFrame:
+        return self.read.where(F.col("kind").isin(*kinds))
+
+    def _report_rows(self) -> DataFrame:
+        """Each verified question beside each row of its report. A report that nobody asks for is not computed."""
+        asked = self._of_kind(REPORT).select("question_id", F.col("report_name").alias("source_name"))
+        wanted = asked.select(F.collect_set("source_name")).first()[0]
+        reports = []
+        for verified in VERIFIED_QUESTIONS:
+            if verified.name in wanted or not reports:
+                report = verified.answer(self.records if verified.name in wanted else self.records.limit(0))
+                keys = [name for name in report.columns if name not in verified.measures]
+                figures = (part for name in verified.measures for part in (F.lit(name), F.col(name)))
+                described = {
+                    "source_name": F.lit(verified.name),
+                    "store_number": F.col("store_number"),
+                    "record": statements.record_text(report.columns),
+                    "dimensions": F.lit(keys),
+                    "dimension_values": F.array(*keys),
+                    "figures": F.create_map(*figures).cast("map<string, double>"),
+                }
+                reports.append(report.select(*(value.alias(name) for name, value in described.items())))
+        return _stacked(*reports).join(broadcast_if_small(asked), "source_name")
+
+    def _report_figures(self) -> DataFrame:
+        return self._report_rows().select("*", F.explode_outer("figures").alias("measure_name", "measure_value"))
+
+    def _measured(self, *further_kinds: str) -> DataFrame:
+        """The figures of the questions for figures and overviews, and of any ``further_kinds``.
+
+        Stores that are named but not "together" are kept apart. "Which stores have findings and orders?" keeps the
+        groups that all its requests count something for, and "top 3" the largest; nothing else is cut.
+        """
+        is_compared = (F.size("stores") > 1) & ~F.array_contains("words", "together")
+        context = {
+            "only_store": F.when(F.size("stores") == 1, F.col("stores")[0]),
+            "by_store": is_compared | ((F.col("kind") == OVERVIEW) & (F.size("stores") == 0)),
+            "n_joint": F.when(F.get("words", 0) == "which", F.size("requests")).otherwise(1),
+            "top": F.get(wording.numbers_after("top", "words"), 0).try_cast("bigint"),
+        }
+        asked = self._of_kind(FIGURE, OVERVIEW, *further_kinds).withColumns(context)
+        overview = _overview_requests().cast(asked.schema["requests"].dataType.simpleString())
+        wanted = F.when(F.col("kind") == OVERVIEW, overview).otherwise(F.col("requests"))
+        dimensions = F.array_union(F.array_compact(F.array(F.when(F.col("by_store"), "store_number"))), "dimensions")
+        requests = asked.select("question_id", *context, F.inline(wanted)).withColumn("dimensions", dimensions)
+        results = checkpoint(measure.measure_requests(requests, self.records, search_text(), MODELS))
+
+        is_cut = F.coalesce((F.col("n_joint") > 1) | F.isnotnull("top"), F.lit(False))
+        largest = Window.partitionBy("question_id", "table_name", "measure_name")
+        place = F.row_number().over(largest.orderBy(F.desc("measure_value"), "dimension_values"))
+        agreeing = F.count_if(F.col("measure_value") > 0).over(Window.partitionBy("question_id", "dimension_values"))
+        is_kept = ((F.col("n_joint") == 1) | (agreeing >= F.col("n_joint"))) & (place <= F.coalesce("top", place))
+        cut = results.where(is_cut).withColumn("is_kept", is_kept).where("is_kept").drop("is_kept")
+        described = {"source_name": F.col("table_name"), "conditions": measure.condition_text()}
+        return results.where(~is_cut).union(cut).withColumns(described)
+
+
+def _kind() -> Column:
+    def has_any(words: list[str]) -> Column:
+        return F.exists("words", lambda word: word.isin(words))
+
+    first, amounts = F.get("requests", 0), [amount.name for model in MODELS for amount in model.amounts]
+    is_understood = (F.size("requests") > 0) & (F.size("unread") == 0)
+    is_grouped = F.size(first["dimensions"]) > 0
+    wants_figure = has_any(wording.FIGURE_WORDS) | first["measure_name"].isin(amounts) | is_grouped
+    wants_rows = (has_any(wording.LISTING_WORDS) | (F.get("words", 0) == "which")) & (F.size("requests") == 1)
+    return (
+        F.when(F.isnotnull("report_name"), REPORT)
+        .when(is_understood, F.when(wants_rows & ~wants_figure, ROWS).otherwise(FIGURE))
+        .when(F.array_join("words", " ").rlike(wording.OVERVIEW_PATTERN), OVERVIEW)
+        .when(has_any(wording.QUOTING_WORDS), PASSAGES)
+        .otherwise(UNCLEAR)
     )
-    return asked.select(
-        "question_id",
-        F.inline(F.array(*measures)),
-        F.array_compact(F.array(F.when(F.size("stores") != 1, "store_number"))).alias("dimensions"),
-        "stores",
-        F.array().cast("array<struct<name: string, value: string>>").alias("filters"),
-        F.array().cast("array<string>").alias("topic"),
-        F.lit(False).alias("joint"),
+
+
+def _overview_requests() -> Column:
+    """Every count of every table, for the question's stores."""
+    at_stores = F.when(F.size("stores") > 0, F.struct(F.lit("store_number"), F.lit(False), "stores"))
+    conditions = F.array_compact(F.array(at_stores))
+    return F.array(
+        *(
+            F.struct(F.lit(model.layout.name), F.lit(known.name), F.array(), conditions, F.array())
+            for model in MODELS
+            for known in model.measures
+        )
     )
 
 
-def _search_requests(asked: DataFrame) -> DataFrame:
+def _search_requests(asked: DataFrame, passages: int) -> DataFrame:
     """Each question's telling words, to be looked for in the libraries of its stores, or else in all."""
-    fillers = rf"(?i)\b(?:{'|'.join(FILLER_WORDS + GROUPING_WORDS + TOPIC_WORDS)})(?:'?s)?\b"
-    keywords = F.regexp_replace(without_stores(), fillers, " ")
-    libraries = F.transform("stores", lambda store: scope_of(F.lit("library_name"), library_of(store)))
+    plain = [*SHAPING_WORDS, *wording.TOPIC_WORDS, *wording.QUOTING_WORDS, *SOURCE_WORDS]
+    without_stores = F.regexp_replace(F.regexp_replace("question", r"\s+", " "), wording.STORE_MENTION, " ")
+    keywords = F.array_join(F.filter(tokens(without_stores), lambda word: ~word.isin(plain)), " ")
     return asked.select(
         F.col("question_id").alias("request_id"),
-        F.concat_ws(" ", keywords, F.when(F.col("is_overview"), OVERVIEW_QUERY)).alias("query_text"),
-        F.lit(CITATIONS).alias("max_hits"),
-        F.when(F.size("stores") > 0, libraries).otherwise(F.lit([EVERYTHING])).alias("scopes"),
+        F.when(F.col("kind") == OVERVIEW, OVERVIEW_QUERY).otherwise(keywords).alias("query_text"),
+        F.lit(passages).alias("max_hits"),
+        F.lower("user_email").alias("filter_value"),
+        F.transform("stores", library_of).alias("libraries"),
+        "embedding",
     )
+
+
+def _lines(rows: DataFrame, tool: str, answer: Column, store: Column) -> DataFrame:
+    return rows.select(
+        "question_id", F.lit(tool).alias("tool"), "source_name", store.alias("store_number"), answer.alias("answer")
+    )
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

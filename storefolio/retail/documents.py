@@ -44,7 +44,7 @@ def _date(description: str) -> dict[str, str]:
 def _store(label: str) -> tuple[Labelled, Labelled]:
     """Both halves of a value like ``Store #20013 -- Town, ST``."""
     return (
-        Labelled("store_number", label, keep="(#[0-9]+)", description="The number of the store or branch"),
+        Labelled("store_number", label, keep="(#[0-9]+)", description="The number of the store, shop or branch"),
         Labelled("store_location", label, keep=" -- (.*)", description="The town and state that the store is in"),
     )
 

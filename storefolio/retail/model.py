@@ -1,11 +1,13 @@
 """The semantic model of the four structured tables.
 
-The values here are each table's key, its dimensions with the words that people use for them, and its measures.
+The values here are each table's key, its dimensions with the words that people use for them, and its measures;
+and the questions whose answer is a named report.
 """
 
-from storefolio.operators.metrics import Measure, TableModel
-from storefolio.retail import documents, tables
-from storefolio.retail.reports import CRITICAL_SEVERITIES
+from storefolio.functions.values import dollar_amount, percentage
+from storefolio.operators.metrics import Amount, Measure, TableModel
+from storefolio.questions.verified import VerifiedQuestion
+from storefolio.retail import documents, reports, tables
 
 COMMON_DIMENSIONS = {
     "file_id": (),
@@ -33,7 +35,6 @@ INSPECTIONS = TableModel(
     ),
     domains={"severity": documents.FINDING_SEVERITIES},
     nouns={"inspection": "inspection_count", "finding": "finding_count"},
-    broader_values={"Critical": CRITICAL_SEVERITIES},
 )
 
 ORDERS = TableModel(
@@ -62,6 +63,7 @@ ORDERS = TableModel(
         "status": documents.ORDER_STATUSES,
     },
     nouns=dict.fromkeys(("maintenance", "work order", "order", "repair"), "order_count"),
+    amounts=(Amount("repair_cost", ("cost", "spending"), "cost", dollar_amount),),
 )
 
 INCIDENTS = TableModel(
@@ -81,6 +83,7 @@ INCIDENTS = TableModel(
     measures=(Measure("incident_count", ("number of incidents", "total incidents")),),
     domains={"severity": documents.INCIDENT_SEVERITIES},
     nouns=dict.fromkeys(("incident", "accident"), "incident_count"),
+    amounts=(Amount("incident_cost", ("estimated cost", "cost", "loss"), "estimated_cost", dollar_amount),),
 )
 
 PLANOGRAMS = TableModel(
@@ -106,8 +109,52 @@ PLANOGRAMS = TableModel(
     domains={"compliance_status": documents.SHELF_STATUSES},
     nouns={
         **dict.fromkeys(("planogram", "shelf", "audit", "finding"), "finding_count"),
-        "compliance": "non_compliant_count",
+        "compliance": "mean_compliance",
     },
+    amounts=(
+        Amount("mean_compliance", ("compliance rate", "compliance score"), "overall_compliance", percentage, True),
+    ),
+    open_domains=("department",),
 )
 
 MODELS = (INSPECTIONS, ORDERS, INCIDENTS, PLANOGRAMS)
+
+VERIFIED_QUESTIONS = (
+    VerifiedQuestion(
+        reports.critical_findings_by_store,
+        reads=((INSPECTIONS,),),
+        needs="store most|lead|top|highest|rank critical finding",
+        allows="inspection number",
+        measures=("critical_findings",),
+    ),
+    VerifiedQuestion(
+        reports.maintenance_by_store_category,
+        reads=((ORDERS,),),
+        needs="order store category|trade",
+        allows="maintenance work",
+        measures=("orders",),
+    ),
+    VerifiedQuestion(
+        reports.incident_types, reads=((INCIDENTS,),), needs="type|kind|sort incident store", measures=("incidents",)
+    ),
+    VerifiedQuestion(
+        reports.planogram_compliance,
+        reads=((PLANOGRAMS,),),
+        needs="store worst|poorest|lowest compliance",
+        allows="planogram shelf",
+        measures=("non_compliant",),
+    ),
+    VerifiedQuestion(
+        reports.critical_with_open_orders,
+        reads=((INSPECTIONS,), (ORDERS,)),
+        needs="store critical finding open order",
+        allows="inspection maintenance work",
+    ),
+    VerifiedQuestion(
+        reports.store_risk_summary,
+        reads=((INSPECTIONS, INCIDENTS),),
+        needs="risk store",
+        allows="summary summarise summarize overview",
+        measures=("total_docs", "high_severity_docs"),
+    ),
+)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.values import calendar_day, dollar_amount, percentage
 from storefolio.operators.joins import lookup, many_to_many_join
-from storefolio.operators.ranking import with_position
+from storefolio.operators.ranking import sorted_evenly, with_position
 from storefolio.retail.documents import INCIDENT, MAINTENANCE
 
 # What counts as serious differs from report to report.
@@ -27,33 +27,27 @@ def _is_non_compliant() -> Column:
 
 def critical_findings_by_store(findings: DataFrame) -> DataFrame:
     """The number of critical or major findings of each store that has any, largest first."""
-    return (
-        findings.where(F.col("severity").isin(*CRITICAL_SEVERITIES))
-        .groupBy("store_number")
-        .agg(F.count("*").alias("critical_findings"))
-        .orderBy(F.desc("critical_findings"))
-    )
+    critical = findings.where(F.col("severity").isin(*CRITICAL_SEVERITIES))
+    counts = critical.groupBy("store_number").agg(F.count("*").alias("critical_findings"))
+    return sorted_evenly(counts, F.desc("critical_findings"))
 
 
 def maintenance_by_store_category(orders: DataFrame) -> DataFrame:
     """Work orders per store, category, priority and status, by store."""
     counts = orders.groupBy("store_number", "category", "priority", "status").agg(F.count("*").alias("orders"))
-    return counts.orderBy(F.asc_nulls_last("store_number"))
+    return sorted_evenly(counts, F.asc_nulls_last("store_number"))
 
 
 def incident_types(incidents: DataFrame) -> DataFrame:
     """Incidents per store, type and severity, largest first."""
     counts = incidents.groupBy("store_number", "incident_type", "severity").agg(F.count("*").alias("incidents"))
-    return counts.orderBy(F.desc("incidents"))
+    return sorted_evenly(counts, F.desc("incidents"))
 
 
 def planogram_compliance(findings: DataFrame) -> DataFrame:
     """Non-compliant findings per store, department and audit score, largest first; groups without any stay."""
-    return (
-        findings.groupBy("store_number", "department", "overall_compliance")
-        .agg(F.count_if(_is_non_compliant()).alias("non_compliant"))
-        .orderBy(F.desc("non_compliant"))
-    )
+    audits = findings.groupBy("store_number", "department", "overall_compliance")
+    return sorted_evenly(audits.agg(F.count_if(_is_non_compliant()).alias("non_compliant")), F.desc("non_compliant"))
 
 
 def non_compliant_findings(findings: DataFrame) -> DataFrame:
@@ -75,6 +69,11 @@ def findings_with_open_orders(findings: DataFrame, orders: DataFrame, severities
     return many_to_many_join(serious.distinct(), waiting.distinct(), "store_number")
 
 
+def critical_with_open_orders(findings: DataFrame, orders: DataFrame) -> DataFrame:
+    """``findings_with_open_orders`` for the critical and major findings, with the orders' status."""
+    return findings_with_open_orders(findings, orders, CRITICAL_SEVERITIES).withColumn("status", F.lit("OPEN"))
+
+
 def document_severities(records: DataFrame) -> DataFrame:
     """Store, file id and whether the row is severe, for stacked inspection findings and incidents."""
     is_severe = F.coalesce(F.col("severity").isin(*RISK_SEVERITIES), F.lit(False))
@@ -86,11 +85,8 @@ def store_risk_summary(records: DataFrame) -> DataFrame:
     documents = (
         document_severities(records).groupBy("store_number", "file_id").agg(F.bool_or("is_severe").alias("severe"))
     )
-    return (
-        documents.groupBy("store_number")
-        .agg(F.count("*").alias("total_docs"), F.count_if("severe").alias("high_severity_docs"))
-        .orderBy(F.desc("high_severity_docs"))
-    )
+    totals = F.count("*").alias("total_docs"), F.count_if("severe").alias("high_severity_docs")
+    return sorted_evenly(documents.groupBy("store_number").agg(*totals), F.desc("high_severity_docs"))
 
 
 def open_order_backlog(orders: DataFrame, report_date: date) -> DataFrame:

@@ -11,17 +11,16 @@ from storefolio.functions.columns import ColumnOrName
 from storefolio.functions.text import tokens
 from storefolio.functions.values import store_number
 from storefolio.operators.identity import with_chunk_metadata
-from storefolio.operators.joins import broadcast_if_small, lookup
+from storefolio.operators.joins import broadcast_limit, lookup, total_bytes
 from storefolio.operators.metrics import store_measures
-from storefolio.operators.permissions import Access
+from storefolio.operators.permissions import Access, Places, chunk_folder
 from storefolio.operators.reshape import structured_records
 from storefolio.retail.model import MODELS
 from storefolio.retail.tables import LAYOUTS, search_corpus
 from storefolio.search.index import IndexSpec, SearchIndex
-from storefolio.search.passages import best_passages
-from storefolio.search.ranking import hybrid_search, scope_of
+from storefolio.search.ranking import hybrid_search
 from storefolio.search.requests import Service
-from storefolio.session import run_together
+from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
 
 LIBRARY_PREFIX = "store-"
@@ -36,10 +35,12 @@ FINDINGS_INDEX = IndexSpec(
 CHUNK_INDEX = IndexSpec(
     text="chunk",
     columns=("chunk_id", "full_name", "chunk"),
-    attributes=("file_id", "library_name"),
+    attributes=("file_id", "library_name", "folder"),
     key="chunk_id",
     embedder=None,
 )
+# For chunks that no outside model has embedded, and whose ids depend on the order in which their files arrived.
+TEXT_CHUNK_INDEX = IndexSpec("chunk", ("full_name", "chunk_index", "chunk"), CHUNK_INDEX.attributes)
 
 FINDINGS_SERVICE = Service(
     "findings", FINDINGS_INDEX.columns, "@eq", FINDINGS_INDEX.attributes, {"store_number": store_number}
@@ -63,6 +64,18 @@ def store_of(library: ColumnOrName) -> Column:
     return F.regexp_replace(library, "^" + LIBRARY_PREFIX, "")
 
 
+def indexable_chunks(chunks: DataFrame) -> DataFrame:
+    """Rows of the chunk table with the ``file_id``, ``full_name`` and ``folder`` that their index needs."""
+    return with_chunk_metadata(chunks).withColumn("folder", chunk_folder())
+
+
+def save_chunk_access(synced: Tables, chunks: DataFrame, tables: Tables) -> tuple[Access, Places]:
+    """Resolve who may read ``chunks`` by the grants and groups in ``synced``, and store that beside an index."""
+    folders = synced.read("library_folders")
+    steps = [lambda: Access.resolve(synced, chunks).save(tables), lambda: Places.resolve(chunks, folders).save(tables)]
+    return tuple(run_together(tables.spark, steps))
+
+
 @dataclass(frozen=True)
 class SecureChunkIndex:
     """The index of raw chunks, and who may read their documents.
@@ -72,18 +85,22 @@ class SecureChunkIndex:
 
     index: SearchIndex
     access: Access
+    places: Places
 
     @classmethod
     def build(cls, synced: Tables, tables: Tables, only_for: DataFrame | None = None) -> "SecureChunkIndex":
         """Index the chunks in ``synced`` and resolve access to them, in place of an earlier index in ``tables``."""
-        chunks = with_chunk_metadata(synced.read_spread("docs_chunks"))
-        build_index = partial(SearchIndex.build, chunks, CHUNK_INDEX, tables, only_for)
-        return cls(*run_together(tables.spark, [build_index, lambda: Access.resolve(synced).save(tables)]))
+        rows = indexable_chunks(synced.read_spread("docs_chunks"))
+        build_index = partial(SearchIndex.build, rows, CHUNK_INDEX, tables, only_for)
+        resolve_access = partial(save_chunk_access, synced, synced.read("docs_chunks"), tables)
+        index, (access, places) = run_together(tables.spark, [build_index, resolve_access])
+        return cls(index, access, places)
 
     @classmethod
     def load(cls, tables: Tables) -> "SecureChunkIndex":
-        """Open an index that was written earlier."""
-        return cls(SearchIndex.load(CHUNK_INDEX, tables), Access.load(tables))
+        """Open an index of either kind that was written earlier."""
+        spec = CHUNK_INDEX if CHUNK_INDEX.key in tables.read("entries").columns else TEXT_CHUNK_INDEX
+        return cls(SearchIndex.load(spec, tables), Access.load(tables), Places.load(tables))
 
     def listing(self) -> DataFrame:
         """Each indexed chunk with its document, its number of tokens and its number of readers."""
@@ -93,17 +110,59 @@ class SecureChunkIndex:
         return counted.select(*entries.columns, F.zeroifnull("reader_count").alias("reader_count"))
 
     def search(self, requests: DataFrame) -> DataFrame:
-        """Hybrid search among the chunks that each request's user may read. A request without a user sees nothing."""
+        """Hybrid search among the chunks that the user in each request's ``filter_value`` may read.
+
+        A request without a user sees nothing, and one with a non-empty array ``libraries`` only those libraries.
+        Each chunk is labelled, by its folder, with the one set of askers that may read it, and a request looks in the
+        sets that hold its user. So nothing is repeated per asker, and no row is made per readable document.
+        """
         askers = requests.select(F.col("filter_value").alias("user_email"))
-        readers = self.access.only_for(askers).readers().where(F.size("user_emails") > 0)
-        scopes = F.transform("user_emails", lambda email: scope_of(F.lit("user_emails"), email))
-        allowed = broadcast_if_small(readers.select("file_id", scopes.alias("scopes")))
-        return hybrid_search(self.index, requests, lambda rows: rows.join(allowed, "file_id"), cosine_above=-math.inf)
+        audiences = self.access.only_for(askers).audiences(self.places)
+        audiences = checkpoint(audiences.withColumn("audience", F.sha2(F.to_json("user_emails"), 224)))
+        labels = audiences.select("folder", "file_id", "audience")
+        by_library = "libraries" in requests.columns
+        steps = [partial(_with_scopes, requests, audiences, by_library), labels.select(total_bytes()).first]
+        scoped_requests, (size,) = run_together(requests.sparkSession, steps)
+        hinted = F.broadcast if size <= broadcast_limit(requests.sparkSession) else lambda frame: frame
+        usual = hinted(labels.where(F.isnull("file_id")).select("folder", F.col("audience").alias("usual")))
+        exceptions = hinted(labels.where(F.isnotnull("file_id")))
+
+        def scoped(rows: DataFrame) -> DataFrame:
+            labelled = rows.join(usual, "folder", "left").join(exceptions, ["folder", "file_id"], "left")
+            readable = labelled.withColumn("audience", F.coalesce("audience", "usual")).dropna(subset="audience")
+            scopes = F.array_distinct(F.array(*map(_scope, _libraries_of_folder(by_library))))
+            return readable.withColumn("scopes", scopes)
+
+        # Hashed counts are never negative, and a cosine of 0 means that no token is shared.
+        return hybrid_search(self.index, scoped_requests, scoped, 0.0 if self.index.spec.embedder else -math.inf)
+
+
+def _libraries_of_folder(by_library: bool) -> list[Column]:
+    """The empty string for a search of all libraries, and the folder's own library if requests can name one."""
+    return [F.lit(""), F.substring_index("folder", "/", 1)] if by_library else [F.lit("")]
+
+
+def _scope(library: Column) -> Column:
+    return F.concat("audience", library)
+
+
+def _with_scopes(requests: DataFrame, audiences: DataFrame, by_library: bool) -> DataFrame:
+    library = F.explode(F.array(*_libraries_of_folder(by_library))).alias("library")
+    distinct = audiences.select("audience", "user_emails", library).distinct()
+    rights = distinct.select(F.explode("user_emails").alias("filter_value"), "library", "audience")
+    open_to = rights.groupBy("filter_value", "library").agg(F.collect_list(_scope(F.col("library"))).alias("scopes"))
+    wanted = F.when(F.size("libraries") > 0, F.col("libraries")).otherwise(F.lit([""])) if by_library else F.lit([""])
+    scopes = (
+        requests.select("request_id", "filter_value", F.explode(wanted).alias("library"))
+        .join(open_to, ["filter_value", "library"])
+        .groupBy("request_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("scopes"))).alias("scopes"))
+    )
+    return checkpoint(requests.join(scopes, "request_id"))
 
 
-def store_briefing(records: DataFrame, chunks: DataFrame, question: str, passages: int) -> DataFrame:
-    """Every store's measures beside the passages from its library that best match ``question``."""
-    best = best_passages(chunks, question, "library_name", passages)
+def store_briefing(records: DataFrame, best: DataFrame, passages: int) -> DataFrame:
+    """Every store's measures beside the ``best`` passages of its library, which are ranked from 1 to ``passages``."""
     columns = (
         F.max(F.when(F.col("hit_rank") == rank, F.col("chunk"))).alias(f"passage_{rank}")
         for rank in range(1, passages + 1)

@@ -10,6 +10,7 @@ can be cut down on their ids alone, before any text is fetched.
 """
 
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ class IndexSpec:
 
     ``key`` is an integer column that identifies a row and breaks ties. Without one, equal rows are separate entries
     and ``columns`` break ties. Without an ``embedder``, vector search needs an ``embedding`` on rows and requests.
+    ``embed_requests`` adds the ``embedding`` to requests where that is not the ``embedder``'s of their text.
     Without ``keywords``, the index serves vector search alone and has no postings.
     """
 
@@ -42,6 +44,7 @@ class IndexSpec:
     attributes: tuple[str, ...] = ()
     key: str | None = None
     embedder: Embedder | None = hashed_counts
+    embed_requests: Callable[[DataFrame], DataFrame] | None = None
     keywords: bool = True
 
     @property
@@ -66,11 +69,13 @@ class SearchIndex:
         """Index the ``rows`` that have text, in place of an earlier index.
 
         An index that is ``only_for`` certain requests has postings for just the tokens of their ``query_text``. It
-        gives them the same hits and is much cheaper to write.
+        gives them the same hits and is much cheaper to write, but cannot be opened again.
         """
         # Streams number their segments from 0. A build takes a new negative number, so that if it is stopped halfway,
         # the earlier postings cannot be mistaken for those of its entries.
         entries = tables.replace("entries", _entries(rows, spec, segment=-1 - secrets.randbelow(1 << 30)))
+        if only_for is not None:
+            tables.add_mark("entries", "partial", "postings")
         postings = _postings(entries, spec, only_for)
         postings = tables.replace("postings", postings if spec.keywords else postings.where("false"))
         return cls(spec, entries, postings, tables.replace("statistics", _statistics(postings)))
@@ -78,6 +83,8 @@ class SearchIndex:
     @classmethod
     def load(cls, spec: IndexSpec, tables: Tables) -> "SearchIndex":
         """Open an index that was written earlier."""
+        if tables.mark("entries", "partial"):
+            raise ValueError(f"The index in {tables.folder} was built only for certain requests")
         return cls(spec, tables.read("entries"), tables.read("postings"), tables.read("statistics"))
 
     def returning(self, *columns: str) -> "SearchIndex":

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import tokens
+from storefolio.operators.joins import fits_broadcast
 from storefolio.search.index import SearchIndex, token_key
 from storefolio.search.requests import RequestBatch
 
@@ -27,18 +28,21 @@ def prominence(frequency: Column, token_count: Column, mean_token_count: Column)
     return (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * token_count / mean_token_count))
 
 
-def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) -> DataFrame:
+def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping, *attributes: str) -> DataFrame:
     """The score of each request and each entry in its scope that shares a token with its ``query_text``.
 
-    Statistics cover the whole index, so a filter changes which entries are scored but not their scores.
+    Statistics cover the whole index, so a filter changes which entries are scored but not their scores. The named
+    ``attributes`` of the entries are kept.
     """
     words = F.array_distinct(tokens("query_text"))
     totals = index.totals().select(F.struct("entry_count", "occurrences")).scalar()
     terms = batch.rows.select(
         "request_id", "depth", F.explode("scopes").alias("scope"), F.explode(words).alias("token")
     )
+    # A request has a term for each of its words in each of its scopes, so few requests can make many terms.
+    hinted = F.broadcast if batch.is_small and fits_broadcast(terms) else lambda frame: frame.hint("rebalance")
     weighted_terms = (
-        index.statistics.join(batch.hinted(terms), "token")
+        index.statistics.join(hinted(terms), "token")
         .groupBy(terms.columns)
         .agg(F.sum("entry_count").alias("entry_count"))
         .select(
@@ -52,7 +56,7 @@ def keyword_scores(index: SearchIndex, batch: RequestBatch, scoped: Scoping) ->
     return (
         scoped(postings)
         .withColumn("scope", F.explode("scopes"))
-        .join(batch.hinted(weighted_terms), ["token", "scope"])
-        .groupBy("request_id", "depth", "segment", "entry_id")
+        .join(hinted(weighted_terms), ["token", "scope"])
+        .groupBy("request_id", "depth", "segment", "entry_id", *attributes)
         .agg(F.sum(weight).alias("score"))
     )

@@ -1,9 +1,8 @@
 """Nearest neighbours among stored embeddings: exactly by a scan, or approximately from an inverted-file index.
 
-The index (Jégou, Douze and Schmid, 2011) sorts vectors into cells around k-means centres, and a request reads only
-the cells whose centres are closest to it. How many it needs depends on how well the vectors cluster, so that is
-measured for each request: the index keeps a random sample of witnesses, and a request reads on until it has reached
-the cells of its nearest witnesses. Its true neighbours are nearer still, and so seldom lie further down.
+The index (Jégou, Douze and Schmid, 2011) sorts ``n`` vectors into about ``sqrt(n)`` cells around k-means centres, which
+are fitted in distributed passes over all of them. A request reads only the cells whose centres are closest to it. How
+many it needs depends on how well the vectors cluster, so it doubles them for as long as that improves its hits.
 """
 
 import math
@@ -15,36 +14,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefolio.functions.vectors import as_lists, vector_sum
 from storefolio.search.requests import RequestBatch
 from storefolio.search.scores import shortlist
 from storefolio.search.vectors import UNUSABLE, UnitVectors, vector_scores
-from storefolio.sources.tables import Tables, literal_rows
+from storefolio.session import checkpoint
+from storefolio.sources.tables import Tables
 
-MAX_CELLS = 4096
-TRAINING_ROWS_PER_CELL = 32
-TRAINING_PASSES = 8
-ASSIGNMENT_BLOCK_ROWS = 2048
-MAX_WITNESSES = 8192
-WITNESSES_TO_REACH = 20
+PROBES = 8
+TRAINING_PASSES = 4
+COSINES_PER_PRODUCT = 1 << 22
 
-CELL_SCHEMA = "cell bigint, centre array<double>, witnesses array<array<double>>"
+# Vectors are summed as whole multiples of this unit, so that the order of a sum never changes a centre.
+SUM_UNIT = 2.0**-16
 
-Centres = dict[int, np.ndarray]
+# For each length of vector, the numbers of its cells and their centres.
+Centres = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def exact_neighbours(vectors: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's ``max_hits`` nearest of ``vectors`` (``entry_id``, ``embedding``), in one scan."""
     anywhere = F.array(F.lit(0))
-    return _neighbours(vectors.withColumn("scopes", anywhere), _batch(requests, anywhere))
+    batch = _batch(requests, anywhere)
+    return _hits(shortlist(_scores(vectors, anywhere, batch), batch.max_depth, "request_id"))
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` sorted by cell, and ``cells`` with the centre, witnesses and size of each.
-
-    Vectors of different lengths never share a cell: a cell's number is ``length * MAX_CELLS`` plus its place among
-    the centres of that length.
-    """
+    """``vectors`` sorted by cell, and ``cells`` with the centre and size of each. A cell has vectors of one length."""
 
     vectors: DataFrame
     cells: DataFrame
@@ -52,24 +49,38 @@ class CellIndex:
     @classmethod
     def build(cls, vectors: DataFrame, tables: Tables) -> "CellIndex":
         """Index every usable vector, each ``entry_id`` once, in place of an earlier index."""
-        examples, witnesses = _samples(vectors)
-        centres = {length: _spherical_k_means(matrix) for length, _, matrix in _by_length(examples)}
-        placed = vectors.select(_nearest_cell(centres).alias("cell"), "entry_id", "embedding").dropna(subset="cell")
-        written = tables.replace("vectors", placed.dropDuplicates(["entry_id"]).orderBy("cell", "entry_id"))
+        is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+        usable = vectors.where(is_finite & F.exists("embedding", lambda value: value != 0))
+        distinct = checkpoint(usable.dropDuplicates(["entry_id"]))
+        cells = _seeds(distinct)
+        for _ in range(TRAINING_PASSES):
+            cells = checkpoint(_moved_to_means(distinct, _centres(cells)))
+        placed = distinct.select(_ranked_cells(_centres(cells), 0, 1)[0].alias("cell"), "entry_id", "embedding")
+        written = tables.replace("vectors", placed.orderBy("cell", "entry_id"))
         sizes = written.groupBy("cell").agg(F.count("*").alias("size"))
-        cells = literal_rows(tables.spark, list(_cell_rows(centres, witnesses)), CELL_SCHEMA)
-        return cls(written, tables.replace("cells", cells.join(sizes, "cell", "left").fillna(0, "size").coalesce(1)))
+        return cls(written, tables.replace("cells", cells.join(sizes, "cell")))
 
     @classmethod
     def load(cls, tables: Tables) -> "CellIndex":
         """Open an index that was written earlier."""
         return cls(tables.read("vectors"), tables.read("cells"))
 
-    def neighbours(self, requests: DataFrame) -> DataFrame:
-        """As many hits as ``exact_neighbours`` gives, with true cosines, from the cells nearest to each request."""
-        batch = _batch(requests, _probed_cells(self.cells.toArrow().sort_by("cell")))
-        probed = batch.narrowed(self.vectors, "cell", F.col("scopes"))
-        return _neighbours(probed.withColumn("scopes", F.array("cell")), batch)
+    def neighbours(self, requests: DataFrame, probes: int = PROBES) -> DataFrame:
+        """As many hits as ``exact_neighbours`` gives, with true cosines, starting from ``probes`` cells per request."""
+        if probes < 1:
+            raise ValueError("A request must probe at least one cell")
+        centres, waiting = _centres(self.cells), checkpoint(requests.select("request_id", "max_hits", "embedding"))
+        best, n_read, max_depth = None, 0, 1
+        while True:
+            batch = _batch(waiting, _ranked_cells(centres, n_read, probes))
+            scores = _scores(batch.narrowed(self.vectors, "cell", F.col("scopes")), F.array("cell"), batch)
+            scores, max_depth = scores.withColumn("probes", F.lit(probes)), max(max_depth, batch.max_depth)
+            candidates = scores.union(best.drop("hit_rank")) if best else scores
+            best = checkpoint(shortlist(candidates, max_depth, "request_id"))
+            improved = best.where(F.col("probes") == probes)
+            if improved.isEmpty():
+                return _hits(best)
+            waiting, n_read, probes = checkpoint(waiting.join(improved, "request_id", "left_semi")), probes, 2 * probes
 
 
 def _batch(requests: DataFrame, scopes: Column) -> RequestBatch:
@@ -78,98 +89,72 @@ def _batch(requests: DataFrame, scopes: Column) -> RequestBatch:
     )
 
 
-def _neighbours(vectors: DataFrame, batch: RequestBatch) -> DataFrame:
-    scores = vector_scores(vectors.withColumn("segment", F.lit(0)), batch)
-    best = shortlist(scores, batch.max_depth, "request_id")
-    return best.groupBy("request_id", "hit_rank").agg(
-        F.max("score").alias("score"), F.max("entry_id").alias("entry_id")
-    )
+def _scores(vectors: DataFrame, scopes: Column, batch: RequestBatch) -> DataFrame:
+    return vector_scores(vectors.withColumns({"segment": F.lit(0), "scopes": scopes}), batch)
 
 
-def _samples(vectors: DataFrame) -> tuple[UnitVectors, UnitVectors]:
-    """Bounded samples to fit the centres to and to serve as witnesses, drawn by hash so that they are repeatable."""
-    total = vectors.count()
-    examples = min(MAX_CELLS, math.isqrt(total) + 1) * TRAINING_ROWS_PER_CELL
-    wanted = examples + MAX_WITNESSES
-    # Thinning first keeps every task from sending its own best rows to the one that picks among them.
-    drawn = vectors.withColumn("draw", F.abs(F.xxhash64("entry_id") / 2.0**63))
-    thinned = drawn.where(F.col("draw") * total <= 2 * wanted).dropDuplicates(["entry_id"])
-    sample = thinned.orderBy("draw", "entry_id").limit(wanted).toArrow()["embedding"].combine_chunks()
-    return UnitVectors.of(sample[:examples]), UnitVectors.of(sample[-MAX_WITNESSES:])
+def _hits(best: DataFrame) -> DataFrame:
+    ranks = best.groupBy("request_id", "hit_rank")
+    return ranks.agg(F.max("score").alias("score"), F.max("entry_id").alias("entry_id"))
 
 
-def _cell_rows(centres: Centres, witnesses: UnitVectors) -> Iterator[dict]:
-    by_length = {length: matrix for length, _, matrix in _by_length(witnesses)}
-    for length, own_centres in centres.items():
-        own = by_length.get(length, np.empty((0, length)))
-        places = _nearest(own, own_centres)
-        for place, centre in enumerate(own_centres):
-            yield {"cell": length * MAX_CELLS + place, "centre": centre, "witnesses": list(own[places == place])}
+def _seeds(vectors: DataFrame) -> DataFrame:
+    """First centres: the vectors of each length are hashed into the square root of their number, and one stays."""
+    sized = vectors.withColumn("length", F.size("embedding").cast("bigint"))
+    # There is at most one row for each element of the longest vector.
+    counts = F.broadcast(sized.groupBy("length").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_cells")))
+    cell = F.shiftleft("length", 32) + F.pmod(F.xxhash64("entry_id"), "n_cells")
+    chosen = F.min_by("embedding", F.xxhash64("entry_id")).alias("centre")
+    return sized.join(counts, "length").groupBy(cell.alias("cell")).agg(chosen)
 
 
-def _spherical_k_means(examples: np.ndarray) -> np.ndarray:
-    centres = examples[::TRAINING_ROWS_PER_CELL].copy()
-    for _ in range(TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(examples, centres), examples)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centres, where=norms > 0)
-    return centres
+def _centres(cells: DataFrame) -> Centres:
+    table = cells.select("cell", "centre").toArrow().sort_by("cell")
+    numbers = table["cell"].to_numpy()
+    return {length: (numbers[rows], matrix) for length, rows, matrix in _by_length(table["centre"].combine_chunks())}
 
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(matrix, len(matrix) // ASSIGNMENT_BLOCK_ROWS + 1)
-    return np.concatenate([np.round(block @ centres.T, 9).argmax(axis=1) for block in blocks])
+def _moved_to_means(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """One pass of spherical k-means: each task sums its vectors by their nearest centre."""
 
+    def task_sums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {length: np.zeros_like(matrix) for length, (_, matrix) in centres.items()}
+        for part in parts:
+            for length, _, matrix in _by_length(part["embedding"]):
+                np.add.at(sums[length], _ranking(matrix, centres[length][1], 0, 1)[:, 0], np.rint(matrix / SUM_UNIT))
+        for length, own in sums.items():
+            yield pa.record_batch({"cell": centres[length][0][own.any(1)], "centre": as_lists(own[own.any(1)])})
 
-def _by_length(vectors: UnitVectors) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each length among the usable vectors, with their row numbers and their matrix."""
-    for length in np.unique(vectors.shapes[vectors.shapes != UNUSABLE]).tolist():
-        rows = np.flatnonzero(vectors.shapes == length)
-        yield length, rows, vectors.matrix(np.arange(length))[rows]
+    sums = vectors.select("embedding").mapInArrow(task_sums, "cell bigint, centre array<double>")
+    return sums.groupBy("cell").agg(vector_sum("centre").alias("centre"))
 
 
-def _nearest_cell(centres: Centres) -> Column:
-    """The cell of each ``embedding``. A length too rare to have centres has a single cell."""
+def _ranked_cells(centres: Centres, start: int, stop: int) -> Column:
+    """For each ``embedding``, the cells whose centres rank from ``start`` up to ``stop`` by closeness."""
 
-    def assign(embeddings: pa.Array) -> pa.Array:
-        vectors = UnitVectors.of(embeddings)
-        cells = vectors.shapes.astype(np.int64) * MAX_CELLS
-        for length, rows, matrix in _by_length(vectors):
+    def rank(embeddings: pa.Array) -> pa.Array:
+        ranked = [[]] * len(embeddings)
+        for length, rows, matrix in _by_length(embeddings):
             if length in centres:
-                cells[rows] += _nearest(matrix, centres[length])
-        return pa.array(cells, mask=vectors.shapes == UNUSABLE)
-
-    return F.arrow_udf(assign, "bigint").asNondeterministic()("embedding")
-
-
-def _probed_cells(cells: pa.Table) -> Column:
-    """The cells that each request reads."""
-
-    def probe(embeddings: pa.Array, max_hits: pa.Array) -> pa.Array:
-        probed = [None] * len(embeddings)
-        for length, rows, matrix in _by_length(UnitVectors.of(embeddings)):
-            own = cells.filter(cells["cell"].to_numpy() // MAX_CELLS == length)
-            for row, nearest in zip(rows, _enough_cells(own, matrix, max_hits.to_numpy()[rows])):
-                probed[row] = nearest or [length * MAX_CELLS]
-        return pa.array(probed, pa.list_(pa.int64()))
-
-    return F.arrow_udf(probe, "array<bigint>")("embedding", "max_hits")
-
-
-def _enough_cells(cells: pa.Table, requests: np.ndarray, max_hits: np.ndarray) -> Iterator[list[int]]:
-    """For each request, its nearest cells up to the last that holds one of its nearest witnesses.
-
-    It reaches at least as many witnesses as it wants hits, so it always gets enough. With too few, it reads all cells.
-    """
-    numbers, held = cells["cell"].to_numpy(), cells["witnesses"].combine_chunks()
-    centres = cells["centre"].combine_chunks().flatten().to_numpy().reshape(-1, requests.shape[1])
-    witnesses = held.flatten().flatten().to_numpy().reshape(-1, requests.shape[1])
-    homes = held.value_parent_indices().to_numpy()
-    for vector, count in zip(requests, np.maximum(max_hits, WITNESSES_TO_REACH)):
-        if count >= len(witnesses):
-            yield numbers.tolist()
-        else:
-            closeness = centres @ vector
-            nearest = np.argpartition(-(witnesses @ vector), count)[:count]
-            yield numbers[closeness >= closeness[homes[nearest]].min()].tolist()
+                for row, cells in zip(rows, centres[length][0][_ranking(matrix, centres[length][1], start, stop)]):
+                    ranked[row] = cells
+        return pa.array(ranked, pa.list_(pa.int64()))
+
+    return F.arrow_udf(rank, "array<bigint>")("embedding")
+
+
+def _ranking(matrix: np.ndarray, centres: np.ndarray, start: int, stop: int) -> np.ndarray:
+    def places(block: np.ndarray) -> np.ndarray:
+        distances = -np.round(block @ centres.T, 9)
+        return distances.argmin(1, keepdims=True) if stop == 1 else distances.argsort(kind="stable")[:, start:stop]
+
+    n_blocks = len(matrix) * len(centres) // COSINES_PER_PRODUCT + 1
+    return np.concatenate([places(block) for block in np.array_split(matrix, n_blocks)])
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length among the usable vectors, with their row numbers and their matrix."""
+    vectors = UnitVectors.of(embeddings)
+    for length in np.unique(vectors.shapes[vectors.shapes != UNUSABLE]).tolist():
+        rows = np.flatnonzero(vectors.shapes == length)
+        yield length, rows, vectors.matrix(np.arange(length))[rows]

@@ -1,16 +1,30 @@
-"""The best passages of every group for one question, straight from the chunks and without an index."""
+"""The best passages of every group for one question, from an index or straight from the chunks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
 from storefolio.functions.text import tokens
-from storefolio.search.keywords import prominence, rarity
+from storefolio.operators.joins import broadcast_if_small
+from storefolio.search.index import SearchIndex
+from storefolio.search.keywords import keyword_scores, prominence, rarity
+from storefolio.search.requests import RequestBatch
 from storefolio.search.scores import shortlist
 from storefolio.session import checkpoint
 from storefolio.sources.tables import literal_rows
 
 
+def best_indexed_passages(index: SearchIndex, question: str, group: str, count: int) -> DataFrame:
+    """``best_passages`` from a keyed index with the attribute ``group``. Only the question's postings are read."""
+    request = {"request_id": 0, "query_text": question, "depth": count, "scopes": [0]}
+    schema = "request_id bigint, query_text string, depth int, scopes array<int>"
+    batch = RequestBatch.of(literal_rows(index.entries.sparkSession, [request], schema))
+    scores = keyword_scores(index, batch, lambda rows: rows.withColumn("scopes", F.lit([0])), group)
+    best = broadcast_if_small(shortlist(scores, count, group))
+    texts = index.entries.select("segment", "entry_id", index.spec.text)
+    return texts.join(best, ["segment", "entry_id"]).select(group, "hit_rank", "score", index.spec.text)
+
+
 def best_passages(chunks: DataFrame, question: str, group: str, count: int) -> DataFrame:
     """For each value of ``group``, its ``count`` best chunks by BM25, with ``hit_rank`` and ``score``.
 

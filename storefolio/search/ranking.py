@@ -81,6 +81,8 @@ def search_responses(requests: DataFrame, hits: DataFrame, spec: IndexSpec) -> D
 
 
 def _embedded(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    if index.spec.embed_requests:
+        return index.spec.embed_requests(requests)
     embedder = index.spec.embedder
     return requests.withColumn("embedding", embedder(F.col("query_text"))) if embedder else requests
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once, sql_string
 from storefolio.functions.jsontext import type_sql, value_sql, with_json
-from storefolio.operators.joins import broadcast_limit, total_bytes
+from storefolio.operators.joins import MAX_PUSHED_VALUES, broadcast_limit, total_bytes
 from storefolio.session import checkpoint
 
 MAX_HITS = 1000
-MAX_PUSHED_VALUES = 5000
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         given = self._make_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -36,14 +39,20 @@ class Location:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._path)
 
+    def names_starting_with(self, prefix: str) -> list[str]:
+        """The names in this folder that start with ``prefix``, which must hold no wildcard; none if it is missing."""
+        found = self._system.listStatus(self._path, self._make_filter(f"{prefix}*")) if self.exists() else []
+        return [status.getPath().getName() for status in found]
+
     def move_parts_to(self, folder: "Location") -> list[str]:
         """Move the data files that Spark wrote here into ``folder`` and return their new paths."""
-        moved = []
-        for status in self._system.listStatus(self._path):
-            source = status.getPath()
-            if source.getName().startswith("part-"):
-                target = self._make_path(folder._path, source.getName())
-                if not self._system.rename(source, target):
-                    raise OSError(f"Could not move {source.toString()} to {target.toString()}")
-                moved.append(target.toString())
-        return moved
+
+        def move(name: str) -> str:
+            source, target = self._make_path(self._path, name), self._make_path(folder._path, name)
+            if not self._system.rename(source, target):
+                raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+            return target.toString()
+
+        # On an object store each rename is a copy, so they overlap.
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(move, self.names_starting_with("part-")))

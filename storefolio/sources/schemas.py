@@ -19,6 +19,14 @@ SCHEMAS = {
     "access_members": "group_name string, cohort string",
     "access_people": "user_email string, cohort string",
     "access_shares": "file_id string, user_email string",
+    "access_places": "folder string, governing_folder string",
+    "access_placements": "file_id string, folder string, governing_folder string, is_moved boolean",
+    # Access that is taken away: a share (file_id, user_email), a membership (group_name, member_kind, member_name)
+    # or a folder's grant (folder_path, group_name). The other columns are null.
+    "access_revocations": (
+        "file_id string, user_email string, folder_path string, group_name string, member_kind string, "
+        "member_name string"
+    ),
     # The stage, the registry and the chunks of the synced files.
     "staged_files": "relative_path string, last_modified timestamp_ntz, text string",
     "file_hashes": "doc_id string, sha256 string",
@@ -40,12 +48,20 @@ SCHEMAS = {
         "extract_error string, model_version string, extract_ts timestamp_ntz"
     ),
     "search_requests": "request_id bigint, service_name string, body string, embedding array<float>",
-    "questions": "question_id bigint, question string",
+    "questions": "question_id bigint, question string, user_email string, embedding array<float>",
+    # Searches in a layperson's words, with the sentences that earlier searchers found helpful.
+    "concept_requests": "request_id bigint, query string, store_number string, helpful_excerpts array<string>",
+    # Reports that came as letters, and the values that clerks keyed in from mailed or staged ones.
+    "mailed_letters": "letter_id bigint, doc_type string, text string",
+    "letter_reviews": (
+        "review_id bigint, letter_id bigint, relative_path string, field_name string, finding_index int, value string"
+    ),
     "task_history": (
         "run_id bigint, task_name string, scheduled_time timestamp_ntz, completed_time timestamp_ntz, state string, "
         "error_code string, error_message string"
     ),
-    # Tables that streams keep current; of the rows of one key, that with the greatest version holds.
-    "current_readers": "file_id string, user_emails array<string>, version bigint",
-    "store_risk": "store_number string, total_docs bigint, high_severity_docs bigint, version bigint",
+    # Tables that streams keep current, with one row for each value of their first column.
+    "current_readers": "file_id string, user_emails array<string>",
+    "current_documents": "file_id string, governing_folder string",
+    "store_risk": "store_number string, total_docs bigint, high_severity_docs bigint",
 }

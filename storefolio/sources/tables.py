@@ -15,6 +15,9 @@ from storefolio.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
+# The column by which the files of a keyed table are put into folders. It is no part of the table's rows.
+BUCKET = "bucket"
+
 # Spark makes no split smaller than the first size, but compressed text is worth a task from the second.
 SPLIT_BYTES = 4 << 20
 SPREAD_BYTES = 128 << 10
@@ -40,9 +43,13 @@ class Tables:
         """The tables of a subfolder."""
         return Tables(self.spark, f"{self.folder}/{subfolder}")
 
+    def is_same_as(self, other: "Tables") -> bool:
+        """Whether this is the folder of ``other``, however it is spelled."""
+        return Location(self.spark, self.folder).qualified() == Location(self.spark, other.folder).qualified()
+
     def require_apart_from(self, source: "Tables") -> None:
-        """Fail if this is the folder of ``source``, however it is spelled."""
-        if Location(self.spark, self.folder).qualified() == Location(self.spark, source.folder).qualified():
+        """Fail if this is the folder of ``source``."""
+        if self.is_same_as(source):
             raise ValueError(f"The output folder must differ from the input folder {source.folder}")
 
     def exists(self, name: str) -> bool:
@@ -64,7 +71,7 @@ class Tables:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given or declared schema; a table that has neither brings its own."""
         schema = schema or SCHEMAS.get(name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name)).drop(BUCKET)
 
     def size(self, name: str) -> int:
         """The stored bytes of the table; 0 if it does not exist."""
@@ -77,10 +84,12 @@ class Tables:
 
     def read_spread(self, name: str, *keys: str) -> DataFrame:
         """Read a table for costly per-row work. A small one is first dealt out to more cores, by ``keys`` if given."""
-        if not self.is_small(name):
-            return self.read(name)
+        return self.spread(name, self.read(name), *keys)
+
+    def spread(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
+        """``read_spread`` for the ``rows`` of a table that has been opened already."""
         tasks = min(self.spark.sparkContext.defaultParallelism, self.size(name) // SPREAD_BYTES)
-        return self.read(name).repartition(tasks, *keys) if tasks > 1 else self.read(name)
+        return rows.repartition(tasks, *keys) if tasks > 1 and self.is_small(name) else rows
 
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without rows, of the given or declared schema."""
@@ -96,13 +105,25 @@ class Tables:
         if Location(self.spark, path).is_file():
             # A stream cannot start from a plain file, but it can from a pattern that matches only that file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(files_per_batch)).parquet(path)
+        # The rows of a bucket that was rewritten before it could be read come again in its new files.
+        options = {**arrival_options(files_per_batch), "ignoreMissingFiles": self.mark(name, "buckets") is not None}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path).drop(BUCKET)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table, in place of an earlier one, and return the written table."""
         rows.write.mode("overwrite").parquet(self.path(name))
+        self.add_mark(name, "version", uuid.uuid4().hex)
         return self.read(name, rows.schema)
 
+    def mark(self, name: str, kind: str) -> str | None:
+        """The value of the table's mark of this kind, if it has one. Marks go when a table is replaced."""
+        names = Location(self.spark, self.path(name)).names_starting_with(f"_{kind}-")
+        return names[0].removeprefix(f"_{kind}-") if names else None
+
+    def add_mark(self, name: str, kind: str, value: int | str) -> None:
+        """Leave a mark in the table, as a hidden empty folder."""
+        Location(self.spark, f"{self.path(name)}/_{kind}-{value}").make_folder()
+
     def append(self, name: str, rows: DataFrame, once_for: int | str | None = None) -> DataFrame:
         """Add ``rows`` to the table and return the rows that this call added.
 
@@ -112,6 +133,8 @@ class Tables:
         ``once_for`` names the unit of work, usually a streaming batch. Its hidden folder stays as a receipt, so
         repeating the call only finishes an interrupted move and never adds the rows again.
         """
+        if self.mark(name, "buckets"):
+            raise ValueError(f"Table {name} in {self.folder} is kept by key and cannot be appended to")
         pending = self._pending_path(name, uuid.uuid4().hex if once_for is None else once_for)
         if not Location(self.spark, f"{pending}/_written").exists():
             rows.write.mode("overwrite").parquet(pending)

@@ -1,6 +1,6 @@
 """Streams that take in new files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storefolio.operators import changes
-from storefolio.operators.chunking import chunk_rows, next_chunk_id
+from storefolio.operators.chunking import chunk_rows, next_chunk_id, passage_rows
 from storefolio.operators.classify import classification_rows
 from storefolio.operators.decoding import Decoders, decode_files
 from storefolio.operators.inference import Embedder
+from storefolio.operators.permissions import Access, Places
 from storefolio.operators.reshape import structured_table
+from storefolio.retail import search
 from storefolio.retail.landing import CLASSIFIED, DEFAULT_READER, EXTRACTED, DocumentReader
 from storefolio.retail.tables import LAYOUTS, document_outcomes, stored_records
+from storefolio.search.index import SearchIndex, add_segment
+from storefolio.search.ranking import hybrid_search
+from storefolio.search.requests import valid_requests
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.files import DOCUMENT_EXTENSIONS, watch_files
 from storefolio.sources.tables import Tables
@@ -59,31 +64,115 @@ def live_add(
     def process(feed: DataFrame, batch_id: int) -> None:
         known = landed_ids(source, CLASSIFIED, feed).union(landed_ids(target, CLASSIFIED, feed)).distinct()
         new_files = changes.first_versions(feed).join(known, "file_id", "left_anti")
-        _land(checkpoint(reader.classify(decode_files(new_files, decoders))), reader, embedder, target, batch_id)
+        documents = checkpoint(reader.classify(decode_files(new_files, decoders)))
+        _land(documents, partial(_extractions, documents, reader), embedder, [source, target], batch_id)
 
     return [start_batches(arrivals or source.stream("library_changes"), process, checkpoint_dir, interval)]
 
 
+def folder_to_search(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = "2 minutes",
+    access_dir: str | None = None,
+    file_ids: DataFrame | None = None,
+    reader: DocumentReader = DEFAULT_READER,
+    decoders: Decoders | None = None,
+) -> list[StreamingQuery]:
+    """Carry each file dropped into the folder tree ``input_dir`` into every table and both search indexes.
+
+    Once its batch has ended, ``hybrid_search`` and ``secure_chunk_search`` find a file with ``output_dir`` as their
+    index. Its readers, which are also listed in ``document_readers``, follow the folders, groups, users and shares in
+    ``access_dir`` (by default the output). These are read again at each start, and by ``update_chunk_access``.
+
+    ``file_ids`` gives the library's ``file_id`` for a ``full_name``; any other file gets the SHA-256 of its path.
+    """
+    target, granted = Tables(spark, output_dir), Tables(spark, access_dir or output_dir)
+    findings, chunks = target.below(search.FINDINGS_INDEX_FOLDER), target.below(search.CHUNK_INDEX_FOLDER)
+
+    def index(documents: DataFrame, extracted: DataFrame, segment: int) -> None:
+        passages = search.indexable_chunks(passage_rows(documents))
+        steps = [
+            partial(add_segment, search.findings_corpus(extracted), search.FINDINGS_INDEX, findings, segment),
+            partial(add_segment, passages, search.TEXT_CHUNK_INDEX, chunks, segment),
+        ]
+        run_together(spark, steps)
+
+    def admit(documents: DataFrame, batch_id: int) -> None:
+        new = Places.of_paths(documents.withColumn("chunk_id", F.lit(0)), granted.read("library_folders"))
+        placements = checkpoint(new.placements)
+        governed = placements.select("file_id", "governing_folder")
+        added = {
+            "access_places": new.places.join(chunks.read("access_places"), "folder", "left_anti"),
+            "access_placements": placements.join(landed_ids(chunks, "access_placements", governed), "file_id", "anti"),
+            "access_documents": governed.join(landed_ids(chunks, "access_documents", governed), "file_id", "anti"),
+        }
+        run_together(spark, (partial(chunks.append, *table) for table in added.items()))
+        target.append("document_readers", Access.load(chunks).only_to(governed).readers(), once_for=batch_id)
+
+    def process(files: DataFrame, batch_id: int) -> None:
+        decoded = checkpoint(decode_files(files, decoders))
+        documents = checkpoint(reader.classify(changes.as_documents(decoded, file_ids)))
+        extracted = _extractions(documents, reader)
+        land = partial(_land, documents, lambda: extracted, None, [target], batch_id)
+        run_together(spark, [land, partial(index, documents, extracted, batch_id), partial(admit, documents, batch_id)])
+
+    # An empty first segment lets both indexes be searched before any file has come.
+    no_files = target.empty("documents", "file_id string, full_name string, modified_at timestamp_ntz, text string")
+    resolve_access = partial(search.save_chunk_access, granted, target.read_or_empty("docs_chunks"), chunks)
+    run_together(spark, [resolve_access, partial(index, no_files, target.empty(EXTRACTED), -1)])
+    return [start_batches(watch_files(spark, input_dir), process, checkpoint_dir, interval)]
+
+
+def answers_from_indexes(spark: SparkSession, output_dir: str, requests: DataFrame) -> DataFrame:
+    """The hits of the valid ``requests`` to both indexes of ``folder_to_search``, each with its file and its text."""
+    target, columns = Tables(spark, output_dir), ["request_id", "hit_rank", "score"]
+
+    def findings() -> DataFrame:
+        index = SearchIndex.load(search.FINDINGS_INDEX, target.below(search.FINDINGS_INDEX_FOLDER))
+        hits = hybrid_search(index, valid_requests(requests, search.FINDINGS_SERVICE))
+        return hits.select(*columns, "file_name", "search_text")
+
+    def chunks() -> DataFrame:
+        index = search.SecureChunkIndex.load(target.below(search.CHUNK_INDEX_FOLDER))
+        return index.search(valid_requests(requests, search.CHUNKS_SERVICE)).select(*columns, "full_name", "chunk")
+
+    return DataFrame.union(*run_together(spark, [findings, chunks])).toDF(*columns, "source_name", "hit_text")
+
+
+def _extractions(documents: DataFrame, reader: DocumentReader) -> DataFrame:
+    return checkpoint(reader.extract(documents.withColumn("file_found", F.lit(True))))
+
+
 def _land(
-    documents: DataFrame, reader: DocumentReader, embedder: Embedder | None, target: Tables, batch_id: int
+    documents: DataFrame,
+    extract: Callable[[], DataFrame],
+    embedder: Embedder | None,
+    folders: Sequence[Tables],
+    batch_id: int,
 ) -> None:
-    """Append a batch of decoded and classified files to every table, each table once per batch."""
-    append = partial(target.append, once_for=batch_id)
+    """Append a batch of decoded and classified files to every table of the last of ``folders``, once per batch.
+
+    Chunks are numbered above those of all the folders.
+    """
+    spark, append = documents.sparkSession, partial(folders[-1].append, once_for=batch_id)
 
     def land_extractions() -> None:
-        extracted = checkpoint(reader.extract(documents.withColumn("file_found", F.lit(True))))
+        extracted = extract()
         derived = (partial(append, layout.name, structured_table(extracted, layout)) for layout in LAYOUTS)
-        run_together(target.spark, [partial(append, EXTRACTED, extracted), *derived])
+        run_together(spark, [partial(append, EXTRACTED, extracted), *derived])
 
     def land_chunks() -> None:
-        append("docs_chunks", chunk_rows(documents, next_chunk_id(target.read_or_empty("docs_chunks")), embedder))
+        append("docs_chunks", chunk_rows(documents, next_chunk_id(*folders), embedder))
 
     plain = {
         "staged_files": changes.stage_rows(documents),
-        "file_hashes": documents.select("doc_id", "sha256"),
+        "file_hashes": documents.select("doc_id", "sha256").sortWithinPartitions("doc_id"),
         "decode_failures": changes.failure_rows(documents),
     }
-    run_together(target.spark, [land_extractions, land_chunks, *(partial(append, *table) for table in plain.items())])
+    run_together(spark, [land_extractions, land_chunks, *(partial(append, *table) for table in plain.items())])
     # Classification makes a file known, so it lands last: until then a replay finds the same new files.
     append(CLASSIFIED, classification_rows(documents))
 

@@ -1,40 +1,25 @@
 """Streams that keep derived tables current."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storefolio.operators import groups, permissions
-from storefolio.operators.identity import with_chunk_metadata
-from storefolio.operators.permissions import Access
-from storefolio.operators.reshape import structured_records, structured_table, table_name
+from storefolio.operators.reshape import Layout, structured_records, structured_table, table_name
+from storefolio.retail.derived import index_derivation, table_derivation
 from storefolio.retail.landing import EXTRACTED
 from storefolio.retail.reports import document_severities
-from storefolio.retail.search import (
-    CHUNK_INDEX,
-    CHUNK_INDEX_FOLDER,
-    FINDINGS_INDEX,
-    FINDINGS_INDEX_FOLDER,
-    findings_corpus,
-)
+from storefolio.retail.search import CHUNK_INDEX, CHUNK_INDEX_FOLDER, FINDINGS_INDEX, findings_corpus, indexable_chunks
 from storefolio.retail.tables import INCIDENT_REPORTS, INSPECTION_FINDINGS, LAYOUTS, stored_records
-from storefolio.search.index import IndexSpec, add_segment
-from storefolio.session import temporary_settings
+from storefolio.search.index import IndexSpec, SearchIndex, add_segment
+from storefolio.session import checkpoint, run_together, temporary_settings
+from storefolio.sources.keyed import KeyedTable
+from storefolio.sources.lineage import Derivation
 from storefolio.sources.tables import Tables
-from storefolio.streaming.sinks import (
-    current_rows,
-    first_occurrences,
-    landed_ids,
-    start_appending,
-    start_batches,
-    upsert,
-)
+from storefolio.streaming.sinks import first_occurrences, landed_ids, start_batches
 
 STORE_RISK = "store_risk"
-CURRENT_READERS = "current_readers"
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,15 +39,21 @@ def refresh_tables(
 ) -> list[StreamingQuery]:
     """Keep the four structured tables current while extraction rows arrive.
 
-    Each table has its own query and checkpoint, so a stop between two tables' writes needs no repair.
+    Each table has its own query and checkpoint, so a stop between two tables' writes needs no repair. A table that a
+    batch job has built since the last run gets only the rows that the build did not cover.
     """
-    raw, target = arrivals or Tables(spark, input_dir).stream(EXTRACTED), Tables(spark, output_dir)
-    return [
-        start_appending(
-            structured_table(raw, layout), target.path(layout.name), f"{checkpoint_dir}/{layout.name}", interval
-        )
-        for layout in LAYOUTS
-    ]
+    source, target = Tables(spark, input_dir), Tables(spark, output_dir)
+
+    def start(layout: Layout) -> StreamingQuery:
+        def process(rows: DataFrame, batch_id: int) -> None:
+            target.append(layout.name, rows, once_for=batch_id)
+
+        empty = partial(target.replace, layout.name, target.empty(layout.name, layout.schema))
+        derivation = table_derivation(source, target, layout)
+        raw, folder = derivation.resume(f"{checkpoint_dir}/{layout.name}", arrivals, empty)
+        return start_batches(structured_table(raw, layout), process, folder, interval)
+
+    return run_together(spark, (partial(start, layout) for layout in LAYOUTS))
 
 
 def rows_per_document(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -80,14 +71,19 @@ def refresh_search_index(
     arrivals: DataFrame | None = None,
     spec: IndexSpec = FINDINGS_INDEX,
 ) -> list[StreamingQuery]:
-    """Keep the findings index current by adding each batch of extraction rows as a segment."""
-    tables = Tables(spark, output_dir).below(FINDINGS_INDEX_FOLDER)
-    corpus = findings_corpus(arrivals or Tables(spark, input_dir).stream(EXTRACTED))
+    """Keep the findings index current by adding each batch of extraction rows as a segment.
+
+    An index that a batch job has built since the last run gets only the rows that the build did not cover.
+    """
+    source = Tables(spark, input_dir)
+    derivation = index_derivation(source, Tables(spark, output_dir))
+    empty = partial(SearchIndex.build, findings_corpus(source.empty(EXTRACTED)), spec, derivation.target)
+    raw, folder = derivation.resume(checkpoint_dir, arrivals, empty)
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        add_segment(rows, spec, tables, segment=batch_id)
+        add_segment(rows, spec, derivation.target, segment=batch_id)
 
-    return [start_batches(corpus, process, checkpoint_dir, interval)]
+    return [start_batches(findings_corpus(raw), process, folder, interval)]
 
 
 def refresh_chunk_index(
@@ -100,13 +96,14 @@ def refresh_chunk_index(
 ) -> list[StreamingQuery]:
     """Keep the chunk index current by adding the chunks that it lacks as a segment.
 
-    Nobody finds the chunks of a new document until ``update_chunk_access`` has resolved its readers.
+    Who may read a folder finds its new chunks at once. New folders, direct shares of new documents and moves take
+    effect with the next ``update_chunk_access``.
     """
     tables = Tables(spark, output_dir).below(CHUNK_INDEX_FOLDER)
 
     def process(chunks: DataFrame, batch_id: int) -> None:
         new = chunks.join(landed_ids(tables, "entries", chunks, "chunk_id"), "chunk_id", "left_anti")
-        add_segment(with_chunk_metadata(new), CHUNK_INDEX, tables, segment=batch_id)
+        add_segment(indexable_chunks(new), CHUNK_INDEX, tables, segment=batch_id)
 
     chunks = arrivals or Tables(spark, input_dir).stream("docs_chunks")
     return [start_batches(chunks, process, checkpoint_dir, interval)]
@@ -127,9 +124,13 @@ def stream_store_risk(
     document exists, and a severe row also says that it is severe; each statement is counted the first time only.
 
     Statements never expire, so they are kept in RocksDB and not on the heap. The first start fixes the number of
-    ``state_partitions``, by default to the session's shuffle partitions.
+    ``state_partitions``, by default to the session's shuffle partitions. After the extraction table has been rebuilt,
+    the summary starts again.
     """
-    raw, target = arrivals or Tables(spark, input_dir).stream(EXTRACTED), Tables(spark, output_dir)
+    target = Tables(spark, output_dir)
+    risks = KeyedTable(target, STORE_RISK, F.col("store_number"))
+    derivation = Derivation(Tables(spark, input_dir), EXTRACTED, target, STORE_RISK)
+    raw, folder = derivation.resume(checkpoint_dir, arrivals, partial(risks.replace, target.empty(STORE_RISK)))
     rows = document_severities(structured_records(raw, [INSPECTION_FINDINGS, INCIDENT_REPORTS]))
     statements = rows.withColumn("is_severe", F.explode(F.array_distinct(F.array(F.lit(False), "is_severe"))))
     summary = (
@@ -139,50 +140,9 @@ def stream_store_risk(
     )
     partitioning = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     with temporary_settings(spark, STATE_ON_DISK | partitioning):
-        return [start_batches(summary, partial(upsert, target, STORE_RISK), checkpoint_dir, interval)]
+        return [start_batches(summary, lambda changed, _: risks.upsert(checkpoint(changed)), folder, interval)]
 
 
 def current_store_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     """The summary that ``stream_store_risk`` maintains."""
-    return current_rows(Tables(spark, output_dir), STORE_RISK, "store_number")
-
-
-def refresh_permissions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    interval: str | None = "5 minutes",
-    arrivals: DataFrame | None = None,
-) -> list[StreamingQuery]:
-    """Keep each document's readers current while group memberships are added.
-
-    Every document starts with its direct shares. A batch then rewrites only the documents whose folder admits a
-    changed group, or a group that holds one at any depth.
-    """
-    source, target = Tables(spark, input_dir), Tables(spark, output_dir)
-    folders = source.read("library_folders")
-    documents = permissions.governed_documents(source.read("docs_chunks"), folders)
-    target.append("access_documents", documents, once_for="start")
-    access = Access(
-        documents=target.read("access_documents"),
-        grants=permissions.folder_grants(folders),
-        members=target.empty("access_members"),
-        people=target.empty("access_people"),
-        shares=permissions.direct_shares(source.read("docs_perms")),
-    )
-    target.append(CURRENT_READERS, access.readers().withColumn("version", F.lit(-1).cast("bigint")), once_for="start")
-
-    def process(added: DataFrame, batch_id: int) -> None:
-        target.append("seen_memberships", added, once_for=batch_id)
-        cohorts = groups.Cohorts.resolve(target.read("seen_memberships", added.schema), source.read("site_users"))
-        current = replace(access, members=cohorts.members, people=cohorts.people)
-        affected = current.granted_to(groups.with_outer_groups(added, cohorts.nesting))
-        upsert(target, CURRENT_READERS, affected.readers(), batch_id)
-
-    return [start_batches(arrivals or source.stream("site_groups"), process, checkpoint_dir, interval)]
-
-
-def current_readers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The readers that ``refresh_permissions`` maintains."""
-    return permissions.reader_listing(current_rows(Tables(spark, output_dir), CURRENT_READERS, "file_id"))
+    return Tables(spark, output_dir).read(STORE_RISK)

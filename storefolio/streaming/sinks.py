@@ -4,11 +4,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storefolio.operators.joins import broadcast_if_small
-from storefolio.operators.ranking import last_per_key
 from storefolio.sources.tables import Tables
 
 
@@ -62,17 +60,3 @@ def landed_ids(tables: Tables, name: str, arrived: DataFrame, key: str = "file_i
     ids = arrived.select(key)
     landed = tables.read_or_empty(name, ids.schema.toDDL())
     return landed if tables.is_small(name) else landed.join(broadcast_if_small(ids.distinct()), key, "left_semi")
-
-
-def upsert(tables: Tables, name: str, rows: DataFrame, version: int) -> None:
-    """Make ``rows`` the current rows of their keys.
-
-    They are added under a higher version and no stored file is rewritten, so the cost follows the change and not the
-    table, and a replayed batch only states the same values again.
-    """
-    tables.append(name, rows.withColumn("version", F.lit(version).cast("bigint")))
-
-
-def current_rows(tables: Tables, name: str, key: str) -> DataFrame:
-    """The current row of each key in a table that ``upsert`` maintains."""
-    return last_per_key(tables.read_or_empty(name), key, ["version"]).drop("version")

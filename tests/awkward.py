@@ -148,6 +148,7 @@ EXTRACTIONS = [
     extracted("m6", "MAINTENANCE", '{"store_number": "7", "status": "OP'),
     extracted("m7", "MAINTENANCE", '{"store_number": "7"} and more'),
     extracted("m8", "MAINTENANCE", '{"store_number": "7"}]'),
+    extracted("m11", "MAINTENANCE", '{"note": 1, "store_number": "7", "note": 2, "status": "OPEN"}'),
     extracted("m9", "MAINTENANCE", "{'store_number': '7'}"),
     *(extracted("m10", "MAINTENANCE", text) for text in ("null", "[]", '"7"', "", "{}", '{"STORE_NUMBER": "7"}')),
     extracted(
@@ -249,7 +250,20 @@ TABLES = {
     "docs_chunks": CHUNKS,
     "doc_extract_raw": EXTRACTIONS,
     "search_requests": REQUESTS,
-    "questions": [(1, "What is going on at store #7?"), (2, None), (3, ""), (4, "How many incidents by store?")],
+    "questions": [
+        (1, "What is going on at store #7?", "ADA@stores.example", [1, 0]),
+        (2, None, None, None),
+        (3, "", "", []),
+        (4, "How many incidents by store?", None, None),
+        (5, "List the open orders", None, None),
+        (6, "Show the top 99999999999999999999 stores not not outside in 0000 #", None, [math.nan]),
+    ],
+    "concept_requests": [(1, "DRIPS", None, ["Leak by the door.", None]), (2, "drips", "#7", None), (3, None, "", [])],
+    "mailed_letters": [
+        (1, "INCIDENT", "A shopper fell at branch 8.\r\n\r\n" + "Wet floor. (\\E [ %s) " * 3000),
+        *[(2, None, "No type."), (3, "UNKNOWN", "A notice."), (4, "INSPECTION", None), (5, "PLANOGRAM", "?")],
+    ],
+    "letter_reviews": [(1, 1, None, "store_number", None, "#8"), (2, None, None, "severity", 0, None)] * 2,
     "staged_files": [
         staged(f"{file_id}_a.pdf", text) for name, (_, text) in TEXTS.items() for file_id in (name, f"u{name}.")
     ],

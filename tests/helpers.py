@@ -22,7 +22,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 INPUT_TABLES = (
     "library_changes library_folders site_groups site_users docs_perms staged_files file_hashes docs_chunks "
-    "doc_classify_raw doc_extract_raw search_requests questions task_history"
+    "doc_classify_raw doc_extract_raw search_requests questions concept_requests mailed_letters letter_reviews "
+    "task_history"
 ).split()
 
 ARROW_TYPES = {
@@ -122,11 +123,19 @@ def xlsx(rows_xml, shared=()):
     return content.getvalue()
 
 
+def database_of(folder):
+    """A DuckDB connection with a view of each table in a folder."""
+    database = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        files = [*table.glob("*.parquet"), *table.glob("bucket=*/*.parquet")] if table.is_dir() else [table]
+        if files:
+            database.read_parquet(list(map(str, files)), hive_partitioning=False).create_view(table.stem)
+    return database
+
+
 def run_sql(folder, name):
     """The column names and rows of one of the library's SQL statements over the tables in a folder."""
-    with duckdb.connect() as database:
-        for table in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+    with database_of(folder) as database:
         result = database.execute(sql_for(name))
         return [column[0] for column in result.description], result.fetchall()
 

@@ -1,12 +1,19 @@
-"""From an empty start to a report, the way a team would chain the jobs."""
+"""From an empty start to reports and search hits, the way a team would chain the jobs."""
 
 from storefolio.plans.ingest.jobs import sync_library
 from storefolio.plans.landing.jobs import run_task_cycle
 from storefolio.plans.monitoring.jobs import latest_runs
 from storefolio.plans.reports.jobs import critical_with_open_orders
+from storefolio.plans.search.jobs import hybrid_search, secure_chunk_search, update_chunk_access
 from storefolio.plans.structured.jobs import rebuild_derived
-from tests.awkward import INSPECTION, WORK_ORDER
-from tests.helpers import add_rows, change, pdf, write_tables
+from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER
+from storefolio.retail.tables import LAYOUTS
+from storefolio.search.index import SearchIndex
+from storefolio.sources.tables import Tables
+from storefolio.streaming import intake, refresh
+from storefolio.streaming.sinks import await_all
+from tests.awkward import AUDIT, INCIDENT, INSPECTION, WORK_ORDER
+from tests.helpers import add_rows, assert_matches_sql, change, pdf, request, write_tables
 
 
 def test_two_uploads_meet_in_a_report(spark, tmp_path):
@@ -23,3 +30,71 @@ def test_two_uploads_meet_in_a_report(spark, tmp_path):
         ("7", "Critical", "Freezer held 40°F overnight.", "WO-100", "Refrigeration", "OPEN")
     ]
     assert [run.state for run in latest_runs(spark, landed).collect()] == ["SUCCEEDED"]
+
+
+def test_batch_jobs_and_streams_take_turns_in_one_folder(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path / "stores"))
+    folder = tables.folder
+
+    def upload(number, text):
+        add_rows(folder, "library_changes", [change(number, f"f{number}", f"store-7/{number}.pdf", pdf(text))])
+        sync_library(spark, folder, folder)
+
+    def refresh_and_compare_with_a_fresh_run(n_documents):
+        jobs = (refresh.refresh_tables, refresh.refresh_search_index, refresh.stream_store_risk)
+        await_all([query for job in jobs for query in job(spark, folder, folder, str(tmp_path / job.__name__), None)])
+        assert tables.read("doc_extract_raw").count() == n_documents
+        for layout in LAYOUTS:
+            assert_matches_sql(tables.read(layout.name), folder, layout.name)
+        index = SearchIndex.load(FINDINGS_INDEX, tables.below(FINDINGS_INDEX_FOLDER))
+        assert_matches_sql(index.vocabulary(), folder, "build_findings_index")
+        assert_matches_sql(refresh.current_store_risk(spark, folder), folder, "store_risk_summary")
+
+    first = change(0, "f0", "store-7/0.pdf", pdf(INSPECTION))
+    sync_library(spark, write_tables(tmp_path / "start", library_changes=[first]), folder)
+    rebuild_derived(spark, folder, folder)
+    refresh_and_compare_with_a_fresh_run(1)
+    upload(1, WORK_ORDER)
+    run_task_cycle(spark, folder, folder)
+    refresh_and_compare_with_a_fresh_run(2)
+    upload(2, INCIDENT)
+    rebuild_derived(spark, folder, folder)
+    upload(3, AUDIT)
+    run_task_cycle(spark, folder, folder)
+    refresh_and_compare_with_a_fresh_run(4)
+    assert tables.read("docs_chunks").select("chunk_id").distinct().count() == 4
+
+
+def test_a_dropped_file_is_found_by_those_who_may_read_it_until_they_may_not(spark, tmp_path):
+    # The people are made up for the test.
+    rights = {
+        "library_folders": [("store-7", ["team"]), ("store-8", [])],
+        "site_users": [("ada", "Ada", "ada@stores.example")],
+        "search_requests": [
+            request(1, "findings", "compressor"),
+            request(2, "chunks", "compressor", where={"@contains": {"user_emails": "ada@stores.example"}}),
+            request(3, "chunks", "compressor", where={"@contains": {"user_emails": "cy@stores.example"}}),
+        ],
+    }
+    granted = write_tables(tmp_path / "granted", **rights, site_groups=[("team", "user", "ada")])
+    library, output = tmp_path / "library", Tables(spark, str(tmp_path / "out"))
+
+    def drop(files):
+        for name, content in files.items():
+            (library / name).parent.mkdir(parents=True, exist_ok=True)
+            (library / name).write_bytes(content)
+        await_all(intake.folder_to_search(spark, str(library), output.folder, str(tmp_path / "state"), None, granted))
+
+    def found(job, column):
+        return {(row.request_id, row[column]) for row in job(spark, granted, output.folder).collect()}
+
+    drop({"store-8/shelf.pdf": pdf(AUDIT), "store-7/torn.pdf": b"not a PDF, made up for the test"})
+    assert found(hybrid_search, "file_name") == found(secure_chunk_search, "full_name") == set()
+    drop({"store-7/Repairs/ours.pdf": pdf(WORK_ORDER), "store-8/theirs.pdf": pdf(WORK_ORDER)})
+    assert found(hybrid_search, "file_name") == {(1, "ours.pdf"), (1, "theirs.pdf")}
+    assert found(secure_chunk_search, "full_name") == {(2, "store-7/Repairs/ours.pdf")}
+    assert sorted(len(row.user_emails) for row in output.read("document_readers").collect()) == [0, 0, 1, 1]
+    assert [output.read(name).count() for name in ("decode_failures", "maintenance_orders")] == [1, 2]
+
+    update_chunk_access(spark, write_tables(tmp_path / "revoked", **rights), output.folder, chunks_dir=output.folder)
+    assert found(secure_chunk_search, "full_name") == set()

@@ -47,7 +47,7 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_with_questions_dir"])
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_dir"])
 def test_job(request, results, tables, name):
     columns, rows = results[name, tables].result()
     if name in STATEMENTS:
@@ -60,11 +60,3 @@ def test_job(request, results, tables, name):
         keys, descending = ORDERS[name]
         values = [[((row[key] is None) != descending, row[key]) for key in keys] for row in rows]
         assert values == sorted(values, reverse=descending)
-
-
-@pytest.fixture(scope="module")
-def sample_with_questions_dir(tmp_path_factory, sample_dir, awkward_dir):
-    folder = tmp_path_factory.mktemp("sample")
-    for table in [*Path(sample_dir).glob("*.parquet"), Path(awkward_dir, "questions.parquet")]:
-        (folder / table.name).symlink_to(table)
-    return str(folder)

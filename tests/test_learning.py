@@ -2,23 +2,38 @@
 
 import json
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from storefolio.learning.concepts import fit_concepts, load_concepts, save_concepts
+from storefolio.learning.concepts import ConceptModel, signature_embedder
 from storefolio.learning.doc_types import predict_types
 from storefolio.learning.field_rules import FieldRules
 from storefolio.learning.free_form import extract_free_form
+from storefolio.learning.prose import part_names
 from storefolio.operators.forms import Form, Labelled
 from storefolio.operators.reshape import structured_table
 from storefolio.plans.learning import jobs
+from storefolio.plans.search.jobs import hybrid_search
+from storefolio.retail.documents import FORMS
 from storefolio.retail.tables import MAINTENANCE_ORDERS
 from storefolio.sources.tables import Tables
-from tests.awkward import INSPECTION, WORK_ORDER
-from tests.helpers import bag, classified, run_sql, staged, write_tables
+from tests.awkward import AUDIT, INSPECTION, WORK_ORDER, order
+from tests.helpers import add_rows, bag, classified, extracted, request, run_sql, staged, write_tables
+
+
+def invented_word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
+
+
+def embedded(model, texts):
+    schema = "request_id bigint, query_text string"
+    requests = model.vectors.sparkSession.createDataFrame(list(enumerate(texts)), schema)
+    return [row.embedding for row in sorted(model.embed_requests(requests).collect())]
 
 
 def test_the_type_classifier_is_accurate_and_can_be_loaded(spark, sample_dir, tmp_path):
@@ -83,31 +98,68 @@ def test_words_that_keep_the_same_company_become_neighbours(spark, tmp_path):
         " ".join([chance.choice(names), *chance.sample(company, 3)]) for names, company in topics for _ in range(60)
     ]
     tables = Tables(spark, str(tmp_path))
-    save_concepts(
-        fit_concepts(spark.createDataFrame([*texts, None, "12"], "string").toDF("text"), dimensions=3), tables
-    )
+    examples = spark.createDataFrame([*texts, None, "12"], "string").selectExpr("value AS cue", "value AS text")
+    ConceptModel.fit(examples, tables)
 
-    probes = spark.createDataFrame([*(name for names, _ in topics for name in names), "unheard", None], "string")
-    *known, unheard, missing = np.array(
-        [row[0] for row in probes.select(load_concepts(tables).embed(F.col("value"))).collect()]
-    )
+    probes = [*(name for names, _ in topics for name in names), "unheard", None]
+    *known, unheard, missing = embedded(ConceptModel.load(tables), probes)
     units = known / np.linalg.norm(known, axis=1, keepdims=True)
-    assert np.allclose(units @ units.T, np.kron(np.eye(3), np.ones((2, 2))), atol=0.05)
-    assert not unheard.any() and not missing.any()
+    cosines, is_same_topic = units @ units.T, np.kron(np.eye(3), np.ones((2, 2))) > 0
+    assert cosines[is_same_topic].min() > 0.4 and cosines[~is_same_topic].max() < 0
+    assert unheard is None and missing is None
+
+
+def test_a_rare_word_is_found_in_a_large_vocabulary(spark, tmp_path):
+    texts = [" ".join(map(invented_word, range(first, first + 10))) for first in range(0, 45_000, 10)]
+    rows = [extracted("f", "MAINTENANCE", order("7", None, description=text)) for text in [*texts, "rodent vermin"]]
+    asked = [(1, "vermin", None, None), (2, invented_word(44_444), "#7", None)]
+    folder = write_tables(tmp_path, doc_extract_raw=rows, concept_requests=asked)
+    hits = jobs.learned_concept_search(spark, folder, max_hits=1).collect()
+    assert len(hits) == 2 and all(row.query_text in row.search_text for row in hits)
+
+
+def test_held_out_concept_requests_find_what_was_marked_as_helpful(spark, sample_dir, tmp_path):
+    asked = Tables(spark, sample_dir).read("concept_requests").collect()
+    held_out = {row.request_id: row.helpful_excerpts for row in asked[::5] if row.helpful_excerpts}
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    add_rows(folder, "concept_requests", [(*row[:3], None if row.request_id in held_out else row[3]) for row in asked])
+    add_rows(folder, "search_requests", [request(1, "findings", "vermin infestation")])
+    (folder / "doc_extract_raw.parquet").symlink_to(Path(sample_dir, "doc_extract_raw.parquet"))
+
+    def is_worded_like(excerpt, text):
+        words = set(re.findall(r"\b[a-z]+\b", excerpt or ""))
+        return len(words & set(re.findall(r"\b[a-z]+\b", text))) > 0.7 * len(words)
 
+    all_hits = jobs.learned_concept_search(spark, str(folder), output).collect()
+    hits = [row for row in all_hits if row.request_id in held_out]
+    helpful = [any(is_worded_like(excerpt, row.search_text) for excerpt in held_out[row.request_id]) for row in hits]
+    assert len(hits) > 300 and np.mean(helpful) > 0.75 and np.mean([row.shared_tokens == 0 for row in hits]) > 0.8
+    fused = hybrid_search(spark, str(folder), index_dir=output, concepts_dir=output).collect()
+    assert len(fused) == 5 and all(re.search("rodent|Fly lamp", row.search_text) for row in fused)
 
-def test_a_trade_finds_unseen_orders_that_never_name_it(spark, sample_dir):
+
+def test_rules_are_learned_for_many_layouts(spark):
+    def example(number):
+        text = f"Note\n{invented_word(number % 32)}: {invented_word(1000 + number)}\n{invented_word(100 + number % 32)}"
+        return text, json.dumps({"town": invented_word(1000 + number)})
+
+    examples = spark.createDataFrame(map(example, range(320)), "text string, label string")
+    held_out = spark.createDataFrame(map(example, range(320, 384)), "text string, label string")
+    predictions = FieldRules.fit(examples, ["town"]).predict(held_out, ["town"]).collect()
+    assert [row.town for row in predictions] == [json.loads(row.label)["town"] for row in predictions]
+
+
+def test_a_trade_finds_unseen_orders_that_never_name_it(spark, sample_dir, tmp_path):
     trades = ["HVAC", "Plumbing", "Electrical", "Refrigeration"]
     orders = structured_table(Tables(spark, sample_dir).read("doc_extract_raw"), MAINTENANCE_ORDERS)
     is_held_out = F.sha2("file_id", 256) < "4"
-    training_text = F.concat_ws(" ", "problem_description", "category").alias("text")
-    model = fit_concepts(orders.where(~is_held_out).select(training_text))
+    examples = orders.where(~is_held_out).selectExpr("category AS cue", "problem_description AS text")
+    model = ConceptModel.fit(examples, Tables(spark, str(tmp_path)))
 
     unseen = orders.where(is_held_out & F.col("category").isin(trades))
     paraphrases = unseen.where("NOT contains(lower(problem_description), lower(category))")
-    rows = paraphrases.select("category", model.embed(F.col("problem_description"))).collect()
-    names = spark.createDataFrame(trades, "string").select(model.embed(F.col("value"))).collect()
-    directions = np.array([vector / np.linalg.norm(vector) for (vector,) in names])
+    rows = paraphrases.select("category", signature_embedder(F.col("problem_description"))).collect()
+    directions = np.array([vector / np.linalg.norm(vector) for vector in embedded(model, trades)])
     accuracy = np.mean([trades[np.argmax(directions @ vector)] == category for category, vector in rows])
     assert len(rows) >= 50 and accuracy >= 0.8
 
@@ -115,7 +167,7 @@ def test_a_trade_finds_unseen_orders_that_never_name_it(spark, sample_dir):
 def test_free_form_values_agree_with_earlier_extractions(spark, sample_dir):
     labels = {path: json.loads(label) for path, _, label in run_sql(sample_dir, "work_order_labels")[1] if label}
     found = {
-        (row.relative_path, row.field_name): row.value for row in jobs.extract_free_form(spark, sample_dir).collect()
+        (row.document, row.field_name): row.value for row in jobs.extract_free_form(spark, sample_dir).collect()
     }
     letters = {path for path, _ in found} & labels.keys()
     stated = [(found.get((path, key)), value) for path in letters for key, value in labels[path].items() if value]
@@ -157,6 +209,39 @@ def test_descriptions_alone_decide_which_mention_a_field_gets(spark):
         Labelled("third", "C", description="How they were shipped, one of: Road, Rail"),
     )
     text = "The rail strike is over. They arrived on May 9, 2025, shipped by road. We had ordered on 2025-05-01."
-    documents = spark.createDataFrame([("p", "NOTE", text)], "relative_path string, doc_type string, text string")
+    documents = spark.createDataFrame([("p", "NOTE", text)], "document string, doc_type string, text string")
     found = extract_free_form(documents, {"NOTE": Form(fields)}).select("field_name", "value")
     assert dict(found.collect()) == {"first": "2025-05-01", "second": "May 9, 2025", "third": "Road"}
+
+
+def test_every_field_of_every_type_is_read_from_held_out_letters(spark, sample_dir, tmp_path):
+    jobs.extract_free_form(spark, sample_dir, str(tmp_path))
+    rows = Tables(spark, str(tmp_path)).read("free_form_accuracy").collect()
+    for doc_type, form in FORMS.items():
+        own = [row for row in rows if row.doc_type == doc_type]
+        assert {row.field_name for row in own if row.accuracy >= 0.7} == {n for f in form.fields for n in part_names(f)}
+        assert np.average([row.accuracy for row in own], weights=[row.test_values for row in own]) >= 0.9
+
+
+def test_header_lines_and_unbracketed_grades_are_read_and_a_mislabelled_form_gives_nothing(spark):
+    # The letters are made up for the test.
+    problem = "the freezer held 44°F."
+    texts = [
+        ("form", "INSPECTION", INSPECTION),
+        ("audit", "PLANOGRAM", AUDIT),
+        ("other audit", "PLANOGRAM", AUDIT),
+        ("mislabelled", "INCIDENT", WORK_ORDER + "\nFixed by Acme Engineering for $5."),
+        ("visit", "INSPECTION", f"Date: 2025-03-05\nLocation: Elmford, ZB\n\nOne critical problem: {problem}"),
+        ("walk", "PLANOGRAM", "Date: 2025-03-06\nLocation: Store #9 -- Oakmere, XN\n\nWe looked at the tea shelves."),
+    ]
+    found = extract_free_form(spark.createDataFrame(texts, "document string, doc_type string, text string"), FORMS)
+    assert {(row.document, row.field_name): row.value for row in found.collect()} == {
+        ("visit", "inspection_date"): "2025-03-05",
+        ("visit", "store_location"): "Elmford, ZB",
+        ("visit", "findings.Severity"): "Critical",
+        ("visit", "findings.Description"): problem,
+        ("walk", "audit_date"): "2025-03-06",
+        ("walk", "store_number"): "#9",
+        ("walk", "store_location"): "Oakmere, XN",
+        ("walk", "department"): "Tea",
+    }

@@ -41,6 +41,14 @@ def test_requests_may_differ_in_their_dimensions(spark, awkward_dir):
     assert sorted(result.collect()) == [(1, None, "incident_count", 5), (2, "Gas", "open_order_count", 1)]
 
 
+def test_a_filter_can_list_several_values(spark, awkward_dir):
+    where = {"level": ["Critical", "Major"], "store": ["#7", "9"]}
+    request = MetricRequest("inspection_findings", ["finding_count"], ["store"], where)
+    result = metric_query(spark, awkward_dir, [request])
+    expected = [row for row in run_sql(awkward_dir, "critical_findings_by_store")[1] if row[0] in ("7", "9")]
+    assert expected and bag(result.select("dimension_1", "measure_value").collect()) == bag(expected)
+
+
 def test_a_preview_shows_rows_of_its_table(spark, sample_dir):
     shown = preview_table(spark, sample_dir, "incident_reports", 7).collect()
     assert len(shown) == 7 and bag(shown) <= bag(run_sql(sample_dir, "incident_reports")[1])

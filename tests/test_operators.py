@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storefolio.functions.columns import sql_string
 from storefolio.operators.chunking import chunk_text
 from storefolio.operators.groups import nested_groups
-from storefolio.operators.inference import apply_model
+from storefolio.operators.inference import BatchModel, apply_model
 from storefolio.operators.joins import TILE, broadcast_if_small, lookup, many_to_many_join, prefix_join, tiles
 from storefolio.operators.ranking import with_position
 from tests.helpers import NO_BROADCASTS, bag, final_plan
@@ -136,3 +136,15 @@ def test_positions_survive_tasks_that_fail_once(spark):
 def test_sql_strings_keep_every_character(spark):
     text = "it's \\ \\n ${spark.app.name} \" %_ é\n"
     assert spark.sql("SELECT 1").selectExpr(sql_string(text)).first()[0] == text
+
+
+def test_a_batch_model_is_called_on_single_rows_only_around_a_failure(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def predict(numbers):
+        calls.add(1)
+        return [12 // (number - 700) for number in numbers]
+
+    rows = apply_model(spark.range(1024, numPartitions=1), lambda: BatchModel(predict), "int", "id").collect()
+    assert [row.model_output for row in rows] == [None if n == 700 else 12 // (n - 700) for n in range(1024)]
+    assert rows[700].model_error.startswith("ZeroDivisionError") and calls.value == 4 + 2 * 8

@@ -1,11 +1,28 @@
 """The properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefolio.cli import all_jobs
-from tests.helpers import NO_BROADCASTS, final_plan
+from storefolio.operators.identity import attach_waiting_files
+from storefolio.search import ranking
+from storefolio.sources.tables import Tables
+from tests.awkward import audit, incident, order
+from tests.helpers import (
+    NO_BROADCASTS,
+    add_rows,
+    assert_matches_sql,
+    chunk,
+    extracted,
+    final_plan,
+    request,
+    staged,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -46,3 +63,44 @@ def test_text_is_classified_and_extracted_without_python(plan_of):
 
 def test_candidates_are_cut_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("store_briefing"))
+
+
+@pytest.mark.parametrize(
+    "name", ["orders_by_priority", "incidents_by_severity", "incident_types", "planogram_compliance"]
+)
+def test_a_sort_on_one_dominant_value_fills_its_partitions_evenly(spark, tmp_path, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    payloads = {"MAINTENANCE": partial(order, day=None), "INCIDENT": partial(incident, day=None)}
+    payloads["PLANOGRAM"] = lambda store: audit(store, "87%", "COMPLIANT")
+    rows = [extracted("f", doc_type, make(str(store))) for doc_type, make in payloads.items() for store in range(2000)]
+    result = all_jobs()[name](spark, write_tables(tmp_path, doc_extract_raw=rows))
+    sizes = Counter(row[0] for row in result.select(F.spark_partition_id()).collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 2 * 2000 / 8
+
+
+def test_a_short_work_list_reads_a_small_share_of_the_stage(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for number in range(20):
+        add_rows(tmp_path, "staged_files", [staged(f"{number:02}{more:02}_a.pdf", "text") for more in range(50)])
+    waiting = spark.createDataFrame([("0707_a.pdf",)], "staged_file_path string")
+    attached = attach_waiting_files(waiting, Tables(spark, str(tmp_path)).read("staged_files"))
+    assert [row.text for row in attached.collect()] == ["text"]
+    leaves = attached._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+
+def test_embeddings_are_not_shuffled_for_a_user_who_may_read_everything(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    folder = write_tables(
+        tmp_path,
+        docs_chunks=[chunk(n, f"f{n}", f"store-{n % 5}/{n}.pdf", "leak", [n, 1]) for n in range(3000)],
+        library_folders=[(f"store-{number}", ["office"]) for number in range(5)],
+        site_groups=[("office", "user", "ada")],
+        site_users=[("ada", "Ada", "ada@stores.example")],
+        search_requests=[request(1, "chunks", "leak", 5, {"@contains": {"user_emails": "ada@stores.example"}}, [1, 1])],
+    )
+    scored, vector_scores = [], ranking.vector_scores
+    monkeypatch.setattr(ranking, "vector_scores", lambda rows, batch: scored.append(rows) or vector_scores(rows, batch))
+    assert_matches_sql(all_jobs()["secure_chunk_search"](spark, folder), folder, "secure_chunk_search")
+    assert "Exchange hashpartitioning" not in final_plan(scored[0])

@@ -1,4 +1,4 @@
-"""Plain-language questions, which are made up for the tests, against figures that are computed independently."""
+"""Plain-language questions, which are made up for the tests, against results that are computed independently."""
 
 import re
 from collections import Counter
@@ -6,29 +6,58 @@ from collections import Counter
 import pytest
 
 from storefolio.plans.questions import jobs
-from tests.helpers import run_sql
+from tests.helpers import NO_BROADCASTS, bag, run_sql
 
 # Each question with the table, measure, conditions and dimensions that it should be read as.
 READINGS = {
-    "Which stores have the most critical inspection findings?": (
-        "inspection_findings, finding_count, severity = Critical; severity = Major, store_number"
-    ),
-    "Show maintenance work orders by store and trade": "maintenance_orders, order_count, store_number | category",
-    "What types of incidents occur across stores?": "incident_reports, incident_count, incident_type | store_number",
-    "Which stores have the worst planogram compliance?": "planogram_findings, non_compliant_count, store_number",
     "Which departments have the most non-compliant findings?": "planogram_findings, non_compliant_count, department",
-    "NUMBER OF INSPECTIONS at store #10500": "inspection_findings, inspection_count, store_number = 10500",
+    "NUMBER OF INSPECTIONS at store #10500": "inspection_findings, inspection_count, store_number is 10500",
+    "Number of inspection findings not rated minor": "inspection_findings, finding_count, severity is not Minor",
     "What is the backlog per urgency?": "maintenance_orders, open_order_count, priority",
     "How many high or emergency plumbing orders are closed?": (
-        "maintenance_orders, order_count, category = Plumbing; priority = EMERGENCY; priority = HIGH; status = CLOSED"
+        "maintenance_orders, order_count, category is Plumbing; priority is EMERGENCY or HIGH; status is CLOSED"
+    ),
+    "How many work orders are not closed?": "maintenance_orders, order_count, status is not CLOSED",
+    "Count orders whose urgency is neither low nor medium, by trade and status": (
+        "maintenance_orders, order_count, priority is not LOW or MEDIUM, category | status"
     ),
+    "How many incidents happened in March 2025?": "incident_reports, incident_count, month is 2025-03",
+    "Incidents in galdrustead during 2025": "incident_reports, incident_count, month is 2025; town is Galdrustead",
+    "Shelf findings outside the Skin Care department": "planogram_findings, finding_count, department is not Skin Care",
+    "What is the total repair cost by store?": "maintenance_orders, repair_cost, store_number",
+    "What is the average compliance rate by store?": "planogram_findings, mean_compliance, store_number",
+    "Compare compliance across stores": "planogram_findings, mean_compliance, store_number",
     "How many theft incidents were there?": "incident_reports, incident_count, text has theft",
     "How many orders mention pipe leaks, by category?": "maintenance_orders, order_count, text has pipe leak, category",
-    "How many incidents at store 1?": "incident_reports, incident_count, store_number = 1",
+    "How many incidents at store 1?": "incident_reports, incident_count, store_number is 1",
+    "How many incidents outside store 1?": "incident_reports, incident_count, store_number is not 1",
     "Count incidents at stores 1, 2 and #10500": (
-        "incident_reports, incident_count, store_number = 1; store_number = 2; store_number = 10500, store_number"
+        "incident_reports, incident_count, store_number is 1 or 10500 or 2, store_number"
     ),
-    "Is it raining at store 10500?": "",
+    "Count incidents at stores 1 and 2 together": "incident_reports, incident_count, store_number is 1 or 2",
+    "Top 2 incident counts by store": "incident_reports, incident_count, store_number",
+}
+
+# Questions that no figure answers, with the words that are not understood.
+UNCLEAR = {
+    "Which stores have no incidents?": "no",
+    "Which stores do not have critical findings?": "not",
+    "How many incidents happened in Denver?": "denver",
+    "How many incidents since March 2025?": "since march2025",
+    "What is the median repair cost?": "median",
+    "What is the average repair cost?": "average",
+    "How many serious incidents were there?": "serious",
+    "Count the inspections by shoe size": "shoe",
+    "Is it raining at store 10500?": "raining",
+}
+
+REPORTS = {
+    "Which stores have the most critical inspection findings?": "critical_findings_by_store",
+    "Show the work orders per store and trade": "maintenance_by_store_category",
+    "What kinds of incidents are happening across our stores?": "incident_types",
+    "At which stores is planogram compliance worst?": "planogram_compliance",
+    "Which stores have both critical findings and open maintenance orders?": "critical_with_open_orders",
+    "A risk summary by store, please": "store_risk_summary",
 }
 
 
@@ -41,20 +70,32 @@ def rows_of(folder, name):
     return [dict(zip(columns, row)) for row in rows]
 
 
+def as_record(row):
+    return " | ".join("" if value is None else str(value) for name, value in row.items() if name != "extract_ts")
+
+
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    return jobs.question_to_metrics(spark, sample_dir, as_table(spark, READINGS)).collect()
+    return jobs.question_to_metrics(spark, sample_dir, as_table(spark, [*READINGS, *UNCLEAR, *REPORTS])).collect()
+
+
+@pytest.fixture
+def result(results):
+    return lambda start: {row.dimension_values: row.measure_value for row in results if row.question.startswith(start)}
 
 
 @pytest.mark.parametrize("question", READINGS)
 def test_a_question_is_read_as_meant(results, question):
-    assert {", ".join(filter(None, row[2:6])) for row in results if row.question == question} == {READINGS[question]}
+    assert {", ".join(filter(None, row[3:7])) for row in results if row.question == question} == {READINGS[question]}
+
 
+@pytest.mark.parametrize("question", UNCLEAR)
+def test_a_question_with_an_unread_word_gets_no_figure(results, question):
+    rows = [(row.kind, row.measure_value, row.unread_words) for row in results if row.question == question]
+    assert rows == [("unclear", None, UNCLEAR[question])]
 
-def test_results_equal_counting_by_hand(results, sample_dir):
-    def result(start):
-        return {row.dimension_values: row.measure_value for row in results if row.question.startswith(start)}
 
+def test_counts_equal_counting_by_hand(result, sample_dir):
     critical = run_sql(sample_dir, "critical_findings_by_store")[1]
     assert result("Which stores have the most") == {
         "(none)" if store is None else store: count for store, count in critical
@@ -66,6 +107,10 @@ def test_results_equal_counting_by_hand(results, sample_dir):
     assert result("How many high") == {
         "": kinds["HIGH", "Plumbing", "CLOSED"] + kinds["EMERGENCY", "Plumbing", "CLOSED"]
     }
+    assert result("How many work orders are not") == {"": sum(row["status"] not in ("CLOSED", None) for row in orders)}
+    dates = [row["incident_date"] or "" for row in rows_of(sample_dir, "incident_reports")]
+    in_march = sum(bool(re.match(r"March \d+, 2025|2025-03", date)) for date in dates)
+    assert in_march and result("How many incidents happened in March") == {"": in_march}
 
     def mentions(row, word):
         return row["wo_number"] is not None and re.search(
@@ -79,47 +124,96 @@ def test_results_equal_counting_by_hand(results, sample_dir):
     )
     assert leaks and result("How many orders mention") == leaks
     assert result("How many incidents at store 1?") == {None: 0}
+    per_store = Counter(row["store_number"] for row in rows_of(sample_dir, "incident_reports"))
+    assert sorted(result("Top 2").values()) == sorted(per_store.values())[-2:]
 
 
-def test_a_question_across_tables_gives_the_stores_of_the_matching_report(spark, sample_dir):
-    questions = [
-        "Which stores have both critical findings and open maintenance orders?",
-        "How many incidents and work orders per store?",
-    ]
+def test_amounts_equal_those_of_the_reports(result, sample_dir):
+    for start, report, column in (
+        ("What is the total repair", "store_costs", "repair_cost"),
+        ("What is the average compliance", "store_compliance_comparison", "mean_compliance"),
+    ):
+        stores = (row for row in rows_of(sample_dir, report) if row["store_number"] is not None and row[column])
+        expected = {row["store_number"]: float(row[column]) for row in stores}
+        found = {store: value for store, value in result(start).items() if store != "(none)" and value}
+        assert found == pytest.approx(expected)
+
+
+def test_a_question_across_tables_gives_the_stores_that_have_both(spark, sample_dir):
+    questions = ["Which stores have incidents and open orders?", "How many incidents and work orders per store?"]
     rows = jobs.question_to_metrics(spark, sample_dir, as_table(spark, questions)).collect()
-    stores = {row[0] for row in run_sql(sample_dir, "critical_with_open_orders")[1]}
-    for table in ("inspection_findings", "maintenance_orders"):
-        found = {row.dimension_values for row in rows if (row.question_id, row.table_name) == (0, table)}
+    measures = rows_of(sample_dir, "store_measures")
+    stores = {row["store_number"] for row in measures if row["incident_count"] and row["open_order_count"]}
+    for table in ("incident_reports", "maintenance_orders"):
+        found = {row.dimension_values for row in rows if (row.question_id, row.source_name) == (0, table)}
         assert found - {"(none)"} == stores
 
     totals = Counter()
     for row in rows:
-        totals[row.table_name] += row.measure_value * (row.question_id == 1)
+        totals[row.source_name] += row.measure_value * (row.question_id == 1)
     assert +totals == {name: len(rows_of(sample_dir, name)) for name in ("incident_reports", "maintenance_orders")}
 
 
-def test_answers_use_the_right_tools_and_cite_their_stores(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_verified_questions_get_their_whole_reports_and_lists_their_rows(spark, request, configure, tables):
+    configure(NO_BROADCASTS if tables == "awkward_dir" else {})
+    folder = request.getfixturevalue(tables)
+    lists = {
+        "Show me open maintenance orders": ("maintenance_orders", lambda row: row["status"] == "OPEN"),
+        "List the backlog": ("maintenance_orders", lambda row: row["status"] == "OPEN"),
+        "list all incidents": ("incident_reports", lambda row: True),
+        "Please list the inspection findings not rated Minor across stores #7 and 10500 together.": (
+            "inspection_findings",
+            lambda row: row["store_number"] in ("7", "10500") and row["severity"] not in ("Minor", None),
+        ),
+    }
+    answers = [*((name, lambda row: True) for name in REPORTS.values()), *lists.values()]
+    others = ["How many incidents?", "A risk summary for store 7", "List the incidents in Denver", None]
+    expected = [
+        (number, name, row["store_number"], as_record(row))
+        for number, (name, passes) in enumerate(answers)
+        for row in filter(passes, rows_of(folder, name))
+    ]
+    found = jobs.question_to_records(spark, folder, as_table(spark, [*REPORTS, *lists, *others]))
+    assert bag(found.collect()) == bag(expected)
+
+
+def test_answers_use_the_right_tools_and_quote_only_what_the_asker_may_read(spark, sample_dir):
+    rights = Counter(row["user_email"] for row in rows_of(sample_dir, "read_rights"))
     questions = [
-        "Which stores have the most critical inspection findings?",
-        "What did the inspector say about refrigeration at store #10500?",
+        "How many incidents per store?",
+        "What did the inspector find about refrigeration at store #10500?",
         "What's going on at store 10500?",
         "Find the report about zeppelins",
+        "Tell me a joke",
     ]
-    ranking, quote, overview, nothing = sorted(
-        jobs.agent_answers(spark, sample_dir, questions=as_table(spark, questions)).collect()
+    rows = [(number, question, rights.most_common(1)[0][0].upper()) for number, question in enumerate(questions)]
+    asked = spark.createDataFrame(
+        [*rows, (5, questions[1], None), (6, questions[1], "stranger@stores.example")],
+        "question_id bigint, question string, user_email string",
     )
-
-    store, count = max(run_sql(sample_dir, "critical_findings_by_store")[1], key=lambda row: row[1])
-    assert ranking.tools == "metrics" and ranking.store_numbers.startswith(store + ",")
-    assert f"{count} for store_number {store}" in ranking.answer
-
-    assert (quote.tools, quote.store_numbers) == ("search", "10500")
-    assert [line[:11] for line in quote.answer.split("\n")] == ["Store 10500"] * 3
-    assert all("refrigeration" in line.lower() for line in quote.answer.split("\n"))
-
+    lines = jobs.agent_answers(spark, sample_dir, questions=asked).collect()
+    per_store, quotes, overview, *others = ([row for row in lines if row.question_id == number] for number in range(7))
+
+    incidents = Counter(row["store_number"] for row in rows_of(sample_dir, "incident_reports"))
+    assert {row.store_number: int(row.answer.rpartition(": ")[2]) for row in per_store} == incidents
+    assert [(row.tool, row.store_number, "refrigeration" in row.answer.lower()) for row in quotes] == [
+        ("search", "10500", True)
+    ] * 3
     measures = next(row for row in rows_of(sample_dir, "store_measures") if row["store_number"] == "10500")
-    assert (overview.tools, overview.store_numbers) == ("metrics, search", "10500")
-    figures = [int(line.rpartition(": ")[2]) for line in overview.answer.split("\n")[:7]]
+    figures = [int(row.answer.rpartition(": ")[2]) for row in overview if row.tool == "metrics"]
     assert sorted(figures) == sorted(value for name, value in measures.items() if name != "store_number")
-
-    assert (nothing.store_numbers, nothing.answer) == ("", "No document matches.")
+    assert Counter(row.tool for row in overview) == {"metrics": 7, "search": 3}
+    assert {row.store_number for row in overview} == {"10500"}
+    assert [row.answer for (row,) in others] == ["Nothing found", "Not understood: joke", *["Nothing found"] * 2]
+
+
+def test_no_sample_answer_quotes_a_document_that_its_asker_may_not_read(spark, sample_dir):
+    askers = spark.read.parquet(f"{sample_dir}/questions.parquet").select("question_id", "user_email")
+    quotes = jobs.agent_answers(spark, sample_dir).where("tool = 'search'").join(askers, "question_id").collect()
+    paths = {}
+    for row in rows_of(sample_dir, "described_chunks"):
+        paths.setdefault(row["file_id"], set()).add(row["full_name"])
+    rights = rows_of(sample_dir, "read_rights")
+    allowed = {(row["user_email"], path) for row in rights for path in paths[row["file_id"]]}
+    assert len(quotes) > 100 and {(row.user_email.lower(), row.source_name) for row in quotes} <= allowed

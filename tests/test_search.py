@@ -5,16 +5,19 @@ import json
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from storefolio.plans.access.jobs import document_permissions
 from storefolio.plans.search import jobs
 from storefolio.search import ranking, vectors
 from storefolio.search.embedders import model_embedder
 from storefolio.search.index import IndexSpec, SearchIndex
+from storefolio.search.keywords import keyword_scores
 from storefolio.search.nearest import CellIndex, exact_neighbours
+from storefolio.search.requests import RequestBatch
 from storefolio.sources.tables import Tables
 from tests import awkward
-from tests.helpers import NO_BROADCASTS, assert_matches_sql, bag, run_sql, write_tables
+from tests.helpers import NO_BROADCASTS, assert_matches_sql, bag, request, run_sql, write_tables
 
 REQUEST_COLUMNS = "request_id bigint, query_text string, max_hits int, filter_attribute string, filter_value string"
 
@@ -156,7 +159,7 @@ def test_recall_holds_where_vectors_form_no_clusters(spark, tmp_path):
     assert found.join(exact, ["request_id", "entry_id"]).count() >= 0.9 * 400
 
 
-def test_a_vector_length_too_rare_to_be_trained_on_is_still_found(spark, tmp_path):
+def test_the_cells_follow_the_number_of_vectors_of_each_length(spark, tmp_path):
     entries = spark.range(40_000).selectExpr(
         "id AS entry_id", "CAST(if(id = 7, array(1, 2, 3), array(sin(id), cos(id))) AS array<float>) AS embedding"
     )
@@ -164,5 +167,48 @@ def test_a_vector_length_too_rare_to_be_trained_on_is_still_found(spark, tmp_pat
         [(1, 3, [1.0, 2.0, 3.0])], "request_id bigint, max_hits int, embedding array<float>"
     )
     index = CellIndex.build(entries, Tables(spark, str(tmp_path)))
-    assert index.cells.where("size(centre) = 3").isEmpty()
+    cells = dict(index.cells.groupBy(F.size("centre")).count().collect())
+    assert cells[3] == 1 and 150 < cells[2] <= 200
     assert bag(index.neighbours(requests).collect()) == bag([(1, 1, 1.0, 7)])
+
+
+def test_the_vector_index_holds_every_usable_chunk_once_in_even_cells(spark, sample_dir):
+    sizes = [row["size"] for row in jobs.build_vector_index(spark, sample_dir).collect()]
+    chunks = Tables(spark, sample_dir).read("docs_chunks").collect()
+    usable = {row.chunk_id for row in chunks if row.chunk is not None and any(row.embedding or ())}
+    assert sum(sizes) == len(usable) and len(sizes) > 0.8 * len(usable) ** 0.5 and max(sizes) < 5 * np.mean(sizes)
+
+
+def test_probing_every_cell_is_exact(spark, sample_dir):
+    assert_matches_sql(jobs.approx_chunk_search(spark, sample_dir, probes=10_000), sample_dir, "chunk_vector_search")
+
+
+def test_a_briefing_from_the_index_equals_one_from_the_chunks(spark, awkward_dir, index_dir):
+    assert_matches_sql(jobs.store_briefing(spark, awkward_dir, index_dir=index_dir), awkward_dir, "store_briefing")
+
+
+def test_hybrid_search_finds_by_meaning_with_another_embedder(spark, tmp_path):
+    embedder = model_embedder(lambda: lambda text: [float("Fell" in text or "tumble" in text)])
+    asked = [request(1, "findings", "tumble", 3)]
+    folder = write_tables(tmp_path, doc_extract_raw=awkward.EXTRACTIONS, search_requests=asked)
+    assert [row.doc_type for row in jobs.hybrid_search(spark, folder, embedder=embedder).collect()] == ["INCIDENT"] * 3
+
+
+def test_an_index_for_certain_requests_cannot_be_opened(spark, tmp_path):
+    spec, tables = IndexSpec("note", ("note",)), Tables(spark, str(tmp_path))
+    SearchIndex.build(spark.sql("SELECT 'a b' AS note"), spec, tables, only_for=spark.sql("SELECT 'a' AS query_text"))
+    with pytest.raises(ValueError, match="only for certain requests"):
+        SearchIndex.load(spec, tables)
+
+
+def test_the_terms_of_a_small_batch_are_broadcast_only_if_they_are_small_too(spark, tmp_path, configure):
+    rows = spark.sql("SELECT 'w1' AS note")
+    index = SearchIndex.build(rows, IndexSpec("note", ("note",)), Tables(spark, str(tmp_path)))
+    schema = "request_id bigint, query_text string, depth int, scopes array<string>"
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    for size, is_hinted in ((2, True), (100, False)):
+        names = [f"w{number}" for number in range(size)]
+        row = [(1, " ".join(names), 5, names)]
+        batch = RequestBatch.of(spark.createDataFrame(row, schema))
+        scores = keyword_scores(index, batch, ranking.attribute_scopes(index.spec))
+        assert batch.is_small and ("broadcast" in scores._jdf.queryExecution().analyzed().toString()) == is_hinted

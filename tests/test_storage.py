@@ -4,12 +4,14 @@ import shutil
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefolio.session import shared_folder, work_folder
 from storefolio.sources import files
 from storefolio.sources.folders import Location
+from storefolio.sources.keyed import KeyedTable
 from storefolio.sources.tables import Tables
-from tests.helpers import add_rows, final_plan
+from tests.helpers import add_rows, bag, final_plan
 
 
 @pytest.fixture
@@ -92,3 +94,20 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_an_upsert_replaces_removes_and_can_be_repeated(spark, tables):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "doc_id string, sha256 string")
+
+    table = KeyedTable(tables, "file_hashes", F.col("doc_id"))
+    table.replace(rows(("a", "1"), ("a", "2"), ("b", "3"), ("c", "4"), (None, "5")))
+    for _ in range(2):
+        table.upsert(rows(("a", "6"), (None, "7"), ("d", "8")))
+    table.upsert(rows(), rows(("b", None)).select("doc_id"))
+
+    current = [("a", "6"), ("c", "4"), ("d", "8"), (None, "7")]
+    assert bag(spark.read.parquet(tables.path("file_hashes")).drop("bucket").collect()) == bag(current)
+    assert table.rows_of(rows(("c", None)).select("doc_id")).collect() == [("c", "4")]
+    with pytest.raises(ValueError, match="kept by key"):
+        tables.append("file_hashes", rows())

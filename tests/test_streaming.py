@@ -8,15 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from storefolio.operators import groups
 from storefolio.plans.reports.jobs import store_measures
-from storefolio.plans.search.jobs import hybrid_search, secure_chunk_search, update_chunk_access
+from storefolio.plans.search.jobs import build_findings_index, hybrid_search, secure_chunk_search, update_chunk_access
+from storefolio.plans.structured.jobs import maintenance_orders
 from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER
 from storefolio.search.index import SearchIndex
+from storefolio.sources.keyed import KeyedTable
 from storefolio.sources.tables import Tables
-from storefolio.streaming import intake, landing, refresh
+from storefolio.streaming import access, intake, landing, refresh
 from storefolio.streaming.sinks import await_all
 from tests import awkward
-from tests.helpers import add_rows, assert_matches_sql, bag, change, pdf
+from tests.helpers import add_rows, assert_matches_sql, bag, change, chunk, pdf, run_sql, write_tables
 
 
 @dataclass
@@ -32,10 +35,15 @@ class Feed:
         return Tables(self.spark, str(self.root / "out"))
 
     def deliver(self, job, table, rows, stop_after_writing=None):
-        """With ``stop_after_writing``, the job dies once a batch has appended to that table, and starts again."""
+        """With ``stop_after_writing``, the job dies once a batch has written to that table, and starts again."""
         add_rows(self.root / "arrivals", table, rows)
         if stop_after_writing:
-            append = Tables.append
+            append, upsert = Tables.append, KeyedTable.upsert
+
+            def upsert_and_die(keyed, *arguments):
+                upsert(keyed, *arguments)
+                if keyed.name == stop_after_writing:
+                    raise OSError("stopped on purpose")
 
             def append_and_die(tables, name, *arguments, **options):
                 added = append(tables, name, *arguments, **options)
@@ -45,6 +53,7 @@ class Feed:
 
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
                 patch.setattr(Tables, "append", append_and_die)
+                patch.setattr(KeyedTable, "upsert", upsert_and_die)
                 self.catch_up(job, table)
         self.catch_up(job, table)
 
@@ -112,18 +121,21 @@ def test_store_risk_counts_a_returning_file_once(spark, awkward_dir, feed):
     harmless_at_first = awkward.extracted("i1", "INSPECTION", awkward.inspection("7", None, "Minor"))
     feed.deliver(refresh.stream_store_risk, "doc_extract_raw", [harmless_at_first, *awkward.EXTRACTIONS[3::2]])
     feed.deliver(refresh.stream_store_risk, "doc_extract_raw", awkward.EXTRACTIONS, stop_after_writing="store_risk")
+    files = set(feed.output.read("store_risk").inputFiles())
     feed.deliver(refresh.stream_store_risk, "doc_extract_raw", awkward.EXTRACTIONS)
     assert_matches_sql(refresh.current_store_risk(spark, feed.output.folder), awkward_dir, "store_risk_summary")
-    assert feed.output.read("store_risk").where("version = 2").isEmpty()
+    plainly_read = spark.read.parquet(feed.output.path("store_risk")).drop("bucket")
+    assert_matches_sql(plainly_read, awkward_dir, "store_risk_summary")
+    assert set(feed.output.read("store_risk").inputFiles()) == files
 
 
 @pytest.mark.parametrize("first_kind", ["user", "group"])
 def test_readers_do_not_depend_on_the_order_of_memberships(spark, awkward_dir, feed, first_kind):
     rows = awkward.TABLES["site_groups"]
-    feed.deliver(refresh.refresh_permissions, "site_groups", [row for row in rows if row[1] == first_kind])
+    feed.deliver(access.refresh_permissions, "site_groups", [row for row in rows if row[1] == first_kind])
     later = [row for row in rows if row[1] != first_kind]
-    feed.deliver(refresh.refresh_permissions, "site_groups", later, stop_after_writing="seen_memberships")
-    assert_matches_sql(refresh.current_readers(spark, feed.output.folder), awkward_dir, "document_permissions")
+    feed.deliver(access.refresh_permissions, "site_groups", later, stop_after_writing="seen_memberships")
+    assert_matches_sql(access.current_readers(spark, feed.output.folder), awkward_dir, "document_permissions")
 
 
 def test_new_files_reach_every_table_once(spark, feed):
@@ -156,7 +168,8 @@ def test_new_files_reach_every_table_once(spark, feed):
     )
     sizes = {"file_hashes": 5, "staged_files": 5, "doc_extract_raw": 4, "decode_failures": 1}
     assert {name: feed.output.read(name).count() for name in sizes} == sizes
-    assert sorted(row.chunk_id for row in feed.output.read("docs_chunks").collect()) == [0, 1, 2, 3]
+    first_id = max(row[0] for row in awkward.CHUNKS) + 1
+    assert sorted(row.chunk_id for row in feed.output.read("docs_chunks").collect()) == [first_id + n for n in range(4)]
 
 
 def test_files_added_while_stopped_are_picked_up_however_old(spark, tmp_path):
@@ -172,3 +185,83 @@ def test_files_added_while_stopped_are_picked_up_however_old(spark, tmp_path):
     add_and_catch_up("photo.jpg", 1_800_000_000)
     landed = Tables(spark, str(tmp_path / "out")).read(intake.LIBRARY_FILES).select("folder", "content")
     assert sorted(landed.collect()) == [("", b"a b.pdf"), ("new/folder", b"new/folder/old.XLSX")]
+
+
+def test_streams_go_on_from_a_build_of_their_own_input_and_drop_any_other(spark, sample_dir, awkward_dir, tmp_path):
+    source = write_tables(tmp_path / "in", doc_extract_raw=awkward.EXTRACTIONS[::2])
+    for built_from, is_kept in ((source, True), (sample_dir, False)):
+        output = Tables(spark, str(tmp_path / "out"))
+        build_findings_index(spark, built_from, output.folder)
+        built = set(maintenance_orders(spark, built_from, output.folder).inputFiles())
+        if is_kept:
+            add_rows(source, "doc_extract_raw", awkward.EXTRACTIONS[1::2])
+        for job in (refresh.refresh_search_index, refresh.refresh_tables):
+            await_all(job(spark, source, output.folder, str(tmp_path / job.__name__), None))
+
+        index = SearchIndex.load(FINDINGS_INDEX, output.below(FINDINGS_INDEX_FOLDER))
+        assert_matches_sql(index.vocabulary(), awkward_dir, "build_findings_index")
+        assert_matches_sql(output.read("maintenance_orders"), awkward_dir, "maintenance_orders")
+        assert (built < set(output.read("maintenance_orders").inputFiles())) == is_kept
+        assert index.entries.where("segment < 0").isEmpty() != is_kept
+
+
+def test_a_new_membership_chains_only_its_own_hops(spark, awkward_dir, feed, monkeypatch):
+    rows = awkward.TABLES["site_groups"]
+    user, nested = ("ring10", "user", "ada"), ("ring4", "group", "vanished")
+    feed.deliver(access.refresh_permissions, "site_groups", [row for row in rows[::2] if row not in (user, nested)])
+    feed.deliver(access.refresh_permissions, "site_groups", [row for row in rows[1::2] if row not in (user, nested)])
+    chained, closure = [], groups._closure
+    monkeypatch.setattr(groups, "_closure", lambda steps: chained.append(steps.count()) or closure(steps))
+    feed.deliver(access.refresh_permissions, "site_groups", [user], stop_after_writing="current_readers")
+    feed.deliver(access.refresh_permissions, "site_groups", [nested])
+
+    assert chained == [1]
+    assert_matches_sql(access.current_readers(spark, feed.output.folder), awkward_dir, "document_permissions")
+    whole = groups.nested_groups(Tables(spark, awkward_dir).read("site_groups")).drop("depth")
+    assert bag(feed.output.read(access.NESTING).collect()) == bag(whole.collect())
+
+
+def test_readers_follow_revocations_moves_and_deletions(spark, awkward_dir, feed, tmp_path):
+    def follow(*arguments):
+        watched = Tables(spark, str(tmp_path / "arrivals"))
+        return access.follow_access_changes(*arguments, watched.stream(access.REVOCATIONS))
+
+    memberships = [("ring1", "group", "ring2"), ("team", "user", "ada")]
+    revocations = [
+        ("A1", "Guest@Trades.example", None, None, None, None),
+        (None, None, "store-7/Inspections", "vanished", None, None),
+        *((None, None, None, *membership) for membership in memberships),
+    ]
+    changes = [
+        change(1, "B", "store-7/Inspections/Sealed/d.pdf", b"x"),
+        change(2, "B", "store-7/d.pdf", b"x"),
+        change(3, "plain1", "store-7/a.pdf", None, deleted=True),
+        change(4, "gone", "store-7/Inspections/new.pdf", b"x"),
+        change(5, "brief", "store-7/brief.pdf", b"x"),
+    ]
+    add_rows(tmp_path / "arrivals", access.REVOCATIONS, revocations[::2])
+    feed.deliver(follow, "library_changes", changes[1:])
+    add_rows(tmp_path / "arrivals", access.REVOCATIONS, revocations)
+    late = [changes[0], change(6, "brief", "store-7/brief.docx", b"x")]
+    feed.deliver(follow, "library_changes", late, stop_after_writing="current_documents")
+
+    chunks = [row for row in awkward.CHUNKS if '"id": "plain1"' not in row[2]]
+    final = {
+        "docs_chunks": [*chunks, chunk(900, "B", "store-7/d.pdf"), chunk(901, "gone", "store-7/Inspections/new.pdf")],
+        "docs_perms": [row for row in awkward.TABLES["docs_perms"] if row[0] != "A1"],
+        "site_groups": [row for row in awkward.TABLES["site_groups"] if row not in memberships],
+    }
+    before, after = (
+        {row[0]: set(filter(None, row[1].split(","))) for row in run_sql(folder, "document_permissions")[1]}
+        for folder in (awkward_dir, write_tables(tmp_path / "final", **awkward.TABLES | final))
+    )
+    expected = []
+    for file_id in before | after:
+        was, now = before.get(file_id, set()), after.get(file_id, set())
+        expected.append((file_id, file_id in after, ",".join(sorted(now)), len(now), len(was - now), len(now - was)))
+    assert bag(access.access_changes(spark, feed.output.folder).collect()) == bag(expected)
+    assert spark.read.parquet(feed.output.path(access.CURRENT_READERS)).count() == len(after)
+
+    add_rows(tmp_path / "arrivals", access.REVOCATIONS, [(None, None, "store-7/Inspections", "ring0", None, None)])
+    feed.catch_up(follow, "library_changes")
+    assert access.current_readers(spark, feed.output.folder).where("file_id = 'A%'").first().reader_count == 0

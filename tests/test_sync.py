@@ -1,13 +1,32 @@
-"""What a sync writes."""
+"""What a sync writes, and how its changes reach the tables that are derived from it."""
 
+import hashlib
 import json
 
 import pytest
 
 from storefolio.plans.ingest.jobs import sync_library
+from storefolio.plans.search.jobs import build_findings_index
+from storefolio.plans.structured.jobs import propagate_library_changes
+from storefolio.retail.search import FINDINGS_INDEX, FINDINGS_INDEX_FOLDER
+from storefolio.retail.tables import LAYOUTS
 from storefolio.search.embedders import model_embedder
+from storefolio.search.index import SearchIndex
+from storefolio.sources.keyed import KeyedTable
 from storefolio.sources.tables import Tables
-from tests.helpers import add_rows, bag, change, chunk, pdf, staged, write_tables
+from tests.awkward import INSPECTION, WORK_ORDER, order
+from tests.helpers import (
+    add_rows,
+    assert_matches_sql,
+    bag,
+    change,
+    chunk,
+    classified,
+    extracted,
+    pdf,
+    staged,
+    write_tables,
+)
 
 SYNCED = ("file_hashes", "staged_files", "docs_chunks")
 
@@ -47,7 +66,7 @@ def test_changed_files_are_replaced_and_others_stay(spark, folders):
     }
     chunks = sorted(written.read("docs_chunks").collect())
     assert [(row.chunk_id, row.chunk) for row in chunks] == [
-        (1, "stays"), (2, "nameless"), (3, "x" * 1000), (4, "x" * 201)
+        (1, "stays"), (2, "nameless"), (5, "x" * 1000), (6, "x" * 201)
     ]
     assert json.loads(chunks[-1].metadata) == {"id": "L_1", "fullName": "store-1/renamed.pdf"}
     assert chunks[-1].library_name == "store-1"
@@ -73,6 +92,69 @@ def test_new_chunks_can_be_embedded(spark, folders):
     assert [row.embedding for row in chunks] == [None, None, [1000, 1], [201, 1]]
 
 
-def test_the_input_folder_is_never_the_output(spark, folders):
+def contents(spark, folder, names=SYNCED):
+    return {name: bag(Tables(spark, str(folder)).read(name).collect()) for name in names}
+
+
+def test_a_sync_in_place_rewrites_only_touched_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    uploads = [change(number, f"f{number:02}", f"store-1/{number}.pdf", pdf(f"text {number}")) for number in range(80)]
+    synced, copied = tmp_path / "synced", tmp_path / "copied"
+    sync_library(spark, write_tables(tmp_path / "in", library_changes=uploads), str(synced))
+    before = {name: set(synced.glob(f"{name}.parquet/bucket=*/part-*")) for name in SYNCED}
+    add_rows(synced, "library_changes", [change(99, "f07", "store-1/7.pdf", pdf("edited"))])
+    expected = sync_library(spark, str(synced), str(copied)).collect()
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "recover", lambda _: None)
+        assert bag(sync_library(spark, str(synced), f"file:{synced}/../synced/").collect()) == bag(expected)
+    sync_library(spark, str(synced), str(synced))
+    assert contents(spark, synced) == contents(spark, copied)
+    assert all(len(files) == 8 and sum(not file.exists() for file in files) == 1 for files in before.values())
+
+
+def test_the_id_of_a_deleted_chunk_is_never_given_out_again(spark, tmp_path):
+    deletion = change(1, "old", "store-1/a.pdf", None, deleted=True)
+    start = write_tables(tmp_path / "in", library_changes=[deletion], docs_chunks=[chunk(7, "old", "store-1/a.pdf")])
+    synced = Tables(spark, str(tmp_path / "synced"))
+    sync_library(spark, start, synced.folder)
+    add_rows(synced.folder, "library_changes", [change(2, "new", "store-1/b.pdf", pdf("text"))])
+    sync_library(spark, synced.folder, synced.folder)
+    assert [row.chunk_id for row in synced.read("docs_chunks").collect()] == [8]
+
+
+def test_edits_and_deletions_reach_the_structured_tables_and_the_index(spark, tmp_path):
+    known, content = ("closed", "deleted", "same", "idle"), pdf(WORK_ORDER)
+    start = write_tables(
+        tmp_path / "in",
+        library_changes=[
+            change(1, "closed", "store-7/a.pdf", pdf(WORK_ORDER.replace("Status: OPEN", "Status: CLOSED"))),
+            change(2, "deleted", "store-7/a.pdf", None, deleted=True),
+            change(3, "same", "store-7/a.pdf", content),
+            *[change(4, "new", "store-7/visit.pdf", pdf(INSPECTION))] * 2,
+            change(5, "torn", "store-7/torn.pdf", b"not a PDF, made up for the test"),
+            change(6, "never", "store-7/never.pdf", None, deleted=True),
+        ],
+        file_hashes=[(f"{file_id}-a.pdf", hashlib.sha256(content).hexdigest()) for file_id in known],
+        doc_classify_raw=[classified(file_id, "MAINTENANCE") for file_id in (*known, "waiting")],
+        doc_extract_raw=[extracted(file_id, "MAINTENANCE", order("7", None)) for file_id in (*known, "idle", "stray")],
+    )
+    output = Tables(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        assert sorted(propagate_library_changes(spark, start, output.folder).collect()) == [
+            ("closed", "replaced", "MAINTENANCE", 1, 0),
+            ("deleted", "removed", None, 0, 0),
+            ("idle", "kept", "MAINTENANCE", 2, 2),
+            ("new", "added", "INSPECTION", 2, 0),
+            ("same", "kept", "MAINTENANCE", 1, 1),
+            ("stray", "kept", None, 1, 1),
+            ("torn", "added", "UNKNOWN", 0, 0),
+            ("waiting", "kept", "MAINTENANCE", 0, 0),
+        ]
+    for layout in LAYOUTS:
+        assert_matches_sql(output.read(layout.name), output.folder, layout.name)
+    index = SearchIndex.load(FINDINGS_INDEX, output.below(FINDINGS_INDEX_FOLDER))
+    assert bag(index.vocabulary().collect()) == bag(build_findings_index(spark, output.folder).collect())
+    sync_library(spark, start, str(tmp_path / "synced"))
+    assert contents(spark, output.folder) == contents(spark, tmp_path / "synced")
     with pytest.raises(ValueError, match="must differ"):
-        sync_library(spark, str(folders / "in"), f"file:{folders}/out/../in/")
+        propagate_library_changes(spark, start, f"file:{tmp_path}/out/../in/")
