@@ -19,6 +19,9 @@ CORPUS_SCHEMAS = {
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
+# The bitmap of ``split_by_ids`` has 2**19 words of 64 bits at most, whatever the number of ids.
+ID_BITMAP_BITS = 1 << 25
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus in ``folder``, with its declared columns."""
@@ -45,6 +48,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Tables.for_output(frame.sparkSession, None).replace("rows", frame)
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among those of ``ids``, and the others, which are sure not to be.
+
+    A broadcast bitmap of the ids' hashes tells them apart where they are read, so that an exact join has to shuffle
+    only the texts of the first. With very many ids the bitmap fills up, and spares fewer.
+    """
+
+    def bit_of(frame: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(frame["doc_id"].cast("string")), F.lit(ID_BITMAP_BITS))
+
+    bits = ids.select(bit_of(ids).alias("bit"))
+    bitmap = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(1L << int(bit % 64))").alias("mask"))
+    is_set = (F.shiftright(bit_of(docs), 6) == bitmap["word"]) & (F.getbit(bitmap["mask"], bit_of(docs) % 64) == 1)
+    return docs.join(F.broadcast(bitmap), is_set, "semi"), docs.join(F.broadcast(bitmap), is_set, "anti")
+
+
 def with_total_before(rows: DataFrame, value: str, group: Sequence[str], stripe: str, order: Sequence[str]) -> DataFrame:
     """Add ``total_before``: the sum of ``value`` over the group's earlier rows, by ``stripe`` and then ``order``.
 

@@ -21,10 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from storefolio.llm.batches import Ragged, offsets_of, text_slices
 from storefolio.llm.components import connected_components
-from storefolio.llm.corpus import ids_and_texts
+from storefolio.llm.corpus import ids_and_texts, split_by_ids
 from storefolio.llm.shingles import Similarity
 from storefolio.llm.signature_tree import link_similar_sets
-from storefolio.operators.joins import broadcast_if_small, lookup
+from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint
 
 # A block holds documents with about this many shingles together. Short ones count as this size class.
@@ -63,8 +63,8 @@ def similar_groups(
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` is null or the least of its group in ``similar_groups``."""
     later = _components(docs, _profiles(docs, similarity), similarity, BLOCK_SHINGLES).select("node")
-    later = broadcast_if_small(later).hint("shuffle_hash")
-    return docs.join(later, docs["doc_id"] == later["node"], "anti")
+    doubtful, kept = split_by_ids(docs, later.toDF("doc_id"))
+    return kept.union(doubtful.join(later, docs["doc_id"] == later["node"], "anti"))
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,17 +88,15 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     candidates = checkpoint(_with_enough_shared_keys(profiles))
-    same_set = ["set_hash", "size_class", "least_shared"]
-    sets = checkpoint(candidates.groupBy(same_set).agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys")))
-    copies = lookup(candidates.where("is_own_class"), sets.drop("keys"), same_set).select("doc_id", "first")
-    anchored = checkpoint(_with_anchors(sets.withColumnRenamed("first", "doc_id")))
-    wanted = broadcast_if_small(anchored.select("doc_id")).hint("shuffle_hash")
-    texts = checkpoint(ids_and_texts(docs).join(wanted, "doc_id", "semi").distinct())
+    sets = checkpoint(candidates.groupBy("set_hash").agg(F.min("doc_id").alias("first")))
+    wanted = sets.select(F.col("first").alias("doc_id"))
+    texts = checkpoint(split_by_ids(ids_and_texts(docs), wanted)[0].join(wanted, "doc_id", "semi").distinct())
+    anchored = checkpoint(_with_anchors(_profiles(texts, similarity)))
 
     block_size = F.greatest(block_shingles / F.pow(2, F.greatest("size_class", F.lit(LEAST_BLOCK_CLASS))), F.lit(1))
     known = connected_components(_join_tiles(_first_tiles(anchored, block_size), texts, similarity))
     further = _join_tiles(_remaining_tiles(anchored, known, block_size), texts, similarity)
-    copies = _with_component(copies, known, "first", "first")
+    copies = _with_component(lookup(candidates, sets, "set_hash"), known, "first", "first")
     return connected_components(known.union(further).union(copies.select("doc_id", "first")))
 
 
@@ -106,14 +104,15 @@ def _with_enough_shared_keys(profiles: DataFrame) -> DataFrame:
     postings = profiles.select("profile", F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(F.min("profile").alias("profile"), F.count("*").alias("n_holders"))
     unshared = holders.where("n_holders = 1").groupBy("profile").agg(F.count("*").alias("n_unshared"))
-    counted = profiles.join(unshared.hint("shuffle_hash"), "profile", "left")
-    return counted.where(F.size("keys") - F.zeroifnull("n_unshared") >= F.col("least_shared"))
+    slack = profiles.select("profile", "doc_id", "set_hash", (F.size("keys") - F.col("least_shared")).alias("slack"))
+    counted = slack.join(unshared, "profile", "left")
+    return counted.where(F.zeroifnull("n_unshared") <= F.col("slack")).select("doc_id", "set_hash")
 
 
-def _with_anchors(sets: DataFrame) -> DataFrame:
-    """Partners share ``least_shared`` keys, so the rarest of them is not among the commonest but one of either."""
-    identity = ["doc_id", "set_hash", "size_class", "least_shared"]
-    postings = sets.select(*identity, F.explode("keys").alias("key"))
+def _with_anchors(profiles: DataFrame) -> DataFrame:
+    """Partners share ``least_shared`` keys, so each may pass over its commonest keys, one fewer than that."""
+    identity = ["doc_id", "profile", "size_class", "least_shared"]
+    postings = profiles.select(*identity, F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("anchor"))
     shared = lookup(postings, holders.where("n_holders > 1"), "key", "inner")
     ranked = shared.groupBy(identity).agg(F.sort_array(F.collect_list(F.struct("n_holders", "key", "anchor"))).alias("keys"))
