@@ -28,6 +28,9 @@ NEIGHBOURS = 15
 STEM_LENGTH = 6
 # The log-likelihood ratio that chance exceeds for one term in 100,000, which is about how many are tried.
 LEAST_ASSOCIATION = 19.5
+# Among many examples the slightest leaning of a common word exceeds chance. It must also be this many times as
+# frequent in the toxic ones.
+LEAST_LIFT = 5
 # The share of toxic examples votes too, with this weight, and so decides for a text without near neighbours.
 PRIOR_WEIGHT = 0.5
 BATCH_BYTES = 4 << 20
@@ -113,7 +116,7 @@ def fit_toxicity(
     vectors = SparseRows(Ragged.from_arrow(indexed["terms"]), Ragged.from_arrow(indexed["weights"]).values)
     toxic, prior = indexed["toxic"].to_numpy(), (n_toxic + 0.5) / (n_examples + 2)
     model = ToxicityModel(space, BlockMaxIndex(vectors, len(terms)), indexed["doc_id"].to_numpy(), toxic, prior, neighbours)
-    return _calibrated(model, vectors, n_examples, n_toxic)
+    return _calibrated(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> pa.Array:
-    """The terms that toxic examples hold more often than chance explains, by Dunning's log-likelihood ratio."""
+    """The terms that toxic examples hold far more often than others, and beyond chance by Dunning's log-likelihood ratio."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BATCH_BYTES):
@@ -154,7 +157,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     hits, trials = F.col("n_toxic"), F.col("n_all")
     apart = log_likelihood(hits, trials) + log_likelihood(n_toxic - hits, n_examples - trials)
     association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_examples)))
-    telling = totals.where((hits * n_examples > trials * n_toxic) & (association >= LEAST_ASSOCIATION))
+    leans = hits * (n_examples - n_toxic) > LEAST_LIFT * (trials - hits) * n_toxic
+    telling = totals.where(leans & (association >= LEAST_ASSOCIATION))
     best = telling.orderBy(association.desc(), "term").limit(max_terms).collect()
     return pa.array(sorted(row.term for row in best), pa.string())
 
@@ -188,16 +192,19 @@ def _example_vectors(examples: DataFrame, space: TermSpace) -> dict[str, pa.Arra
     return {name: table[name].combine_chunks() for name in vectors.columns}
 
 
-def _calibrated(model: ToxicityModel, vectors: SparseRows, n_examples: int, n_toxic: int) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve by Newton's method. A penalty holds it near the plain vote while examples are few."""
-    rows, cosines = model.index.nearest(vectors, model.neighbours + 1)
-    is_self = rows == np.arange(len(rows))[:, None]
-    is_self[:, -1] |= ~is_self.any(1)
-    # The examples without a term are not indexed, and have no neighbours.
-    padding = ((0, n_examples - len(rows)), (0, 0))
-    votes = model.log_odds(np.pad(rows, padding), np.pad(cosines * ~is_self, padding))
-    toxic = np.append(model.toxic, np.arange(n_examples - len(rows)) < n_toxic - model.toxic.sum())
-    inputs, plain = np.column_stack((votes, np.ones(n_examples))), np.array([1.0, 0.0])
+
+    def vote_without_self(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BATCH_BYTES):
+            rows, cosines = model.index.nearest(model.space.vectors(batch["text"]), model.neighbours + 1)
+            is_self = np.append(model.doc_ids, 0)[rows] == batch["doc_id"].to_numpy()[:, None]
+            is_self[:, -1] |= ~is_self.any(1)
+            yield pa.record_batch({"vote": model.log_odds(rows, cosines * ~is_self), "toxic": batch["toxic"]})
+
+    voted = examples.mapInArrow(vote_without_self, "vote double, toxic int").toArrow()
+    votes, toxic = (column.to_numpy() for column in voted.sort_by([(name, "ascending") for name in voted.column_names]))
+    inputs, plain = np.column_stack((votes, np.ones(len(votes)))), np.array([1.0, 0.0])
     curve = np.zeros(2)
     for _ in range(25):
         scores = _logistic(inputs @ curve)
