@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,22 +53,26 @@ OPTION_TYPES = {
 }
 
 
-def all_jobs() -> dict[str, Callable]:
-    """Every batch and streaming job by name."""
-    batch = (
-        member
-        for module in BATCH_MODULES
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    )
-    return {job.__name__: job for job in (*batch, sql, *STREAMS)}
+    }
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every batch and streaming job by name."""
+    return jobs_of(*BATCH_MODULES) | {job.__name__: job for job in (sql, *STREAMS)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``jobs``, by default for all."""
     parser = argparse.ArgumentParser(prog="storefolio", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -87,9 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("storefolio").setLevel(logging.INFO)
