@@ -89,7 +89,12 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred before, and the numbers of the lines that went."""
     shortened = remove_repeated_lines(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return shortened.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
+    return shortened.select(
+        "doc_id",
+        "text",
+        F.array_join("removed_lines", ",").alias("removed_lines"),
+        F.size("removed_lines").cast("bigint").alias("n_removed_lines"),
+    )
 
 
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
