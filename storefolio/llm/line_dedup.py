@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import bind, once
-from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, words
+from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, split_by_ids, words
 from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint
 
@@ -70,8 +70,9 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     ``removed_lines`` is replaced, and all others stay as they are.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    # A hash join spares the texts a sort.
-    joined = keyed.join(find_repeated_lines(docs, least).hint("shuffle_hash"), DOCUMENT, "left")
+    repeated = checkpoint(find_repeated_lines(docs, least))
+    doubtful, untouched = split_by_ids(keyed, repeated)
+    joined = doubtful.join(repeated, DOCUMENT, "left").unionByName(untouched, allowMissingColumns=True)
     text, removed = F.col("row.text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:
