@@ -7,7 +7,9 @@ be full, so Spark first deals the documents into bounded tiles such that every s
 2. Each of the rest joins the neighbourhood of the least document that has one of its rarer keys, its anchor.
 3. A first pass joins each document within two random blocks of one neighbourhood. That connects most of any group of
    copies, however large, in linear work.
-4. A second pass covers every pair of every neighbourhood that is not yet connected, block against block.
+4. A second pass covers every pair of every neighbourhood that is not yet connected, block against block. Where that
+   takes several blocks, as for pages made from one template, exact counts of shared shingles first rule out the
+   documents, and the pairs of documents, that have too many shingles of their own.
 """
 
 from collections.abc import Iterator
@@ -82,12 +84,26 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
             rows = (row for document in documents for row in rows_of(*document))
             yield pa.record_batch(list(zip(*rows)), PROFILE_SCHEMA)
 
-    profiles = ids_and_texts(docs).mapInArrow(profile, from_arrow_schema(PROFILE_SCHEMA))
+    return _numbered(ids_and_texts(docs).mapInArrow(profile, from_arrow_schema(PROFILE_SCHEMA)))
+
+
+def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Profiles whose ``keys`` are the shingles themselves."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BATCH_BYTES):
+            sets = [own.view(np.int64) for own in similarity.shingle_sets(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "keys": pa.array(sets, pa.list_(pa.int64()))})
+
+    return _numbered(texts.mapInArrow(shingle, "doc_id bigint, keys array<bigint>"))
+
+
+def _numbered(profiles: DataFrame) -> DataFrame:
     return checkpoint(profiles.withColumn("profile", F.monotonically_increasing_id()))
 
 
 def _components(docs: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    candidates = checkpoint(_with_enough_shared_keys(profiles))
+    candidates = checkpoint(_count_shared(profiles).where("n_shared >= least_shared").select("doc_id", "set_hash"))
     sets = checkpoint(candidates.groupBy("set_hash").agg(F.min("doc_id").alias("first")))
     wanted = sets.select(F.col("first").alias("doc_id"))
     texts = checkpoint(split_by_ids(ids_and_texts(docs), wanted)[0].join(wanted, "doc_id", "semi").distinct())
@@ -95,18 +111,19 @@ def _components(docs: DataFrame, profiles: DataFrame, similarity: Similarity, bl
 
     block_size = F.greatest(block_shingles / F.pow(2, F.greatest("size_class", F.lit(LEAST_BLOCK_CLASS))), F.lit(1))
     known = connected_components(_join_tiles(_first_tiles(anchored, block_size), texts, similarity))
-    further = _join_tiles(_remaining_tiles(anchored, known, block_size), texts, similarity)
+    members = _thinned_out(_neighbourhoods(anchored, known), texts, similarity, block_size)
+    further = _join_tiles(_remaining_tiles(members, block_size), texts, similarity)
     copies = _with_component(lookup(candidates, sets, "set_hash"), known, "first", "first")
     return connected_components(known.union(further).union(copies.select("doc_id", "first")))
 
 
-def _with_enough_shared_keys(profiles: DataFrame) -> DataFrame:
+def _count_shared(profiles: DataFrame) -> DataFrame:
+    """Replace ``keys`` by their number ``n_keys``, of which ``n_shared`` are in another profile too."""
     postings = profiles.select("profile", F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(F.min("profile").alias("profile"), F.count("*").alias("n_holders"))
     unshared = holders.where("n_holders = 1").groupBy("profile").agg(F.count("*").alias("n_unshared"))
-    slack = profiles.select("profile", "doc_id", "set_hash", (F.size("keys") - F.col("least_shared")).alias("slack"))
-    counted = slack.join(unshared, "profile", "left")
-    return counted.where(F.zeroifnull("n_unshared") <= F.col("slack")).select("doc_id", "set_hash")
+    sized = profiles.withColumn("n_keys", F.size("keys").cast("bigint")).drop("keys")
+    return sized.join(unshared, "profile", "left").withColumn("n_shared", F.col("n_keys") - F.zeroifnull("n_unshared"))
 
 
 def _with_anchors(profiles: DataFrame) -> DataFrame:
@@ -115,7 +132,8 @@ def _with_anchors(profiles: DataFrame) -> DataFrame:
     postings = profiles.select(*identity, F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("anchor"))
     shared = lookup(postings, holders.where("n_holders > 1"), "key", "inner")
-    ranked = shared.groupBy(identity).agg(F.sort_array(F.collect_list(F.struct("n_holders", "key", "anchor"))).alias("keys"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "key", "anchor")))
+    ranked = shared.groupBy(identity).agg(rarest_first.alias("keys"))
     n_needed = F.size("keys") - F.col("least_shared") + 1
     anchors = F.array_distinct(F.slice("keys.anchor", 1, n_needed))
     return ranked.where(n_needed > 0).select("doc_id", "size_class", anchors.alias("anchors"))
@@ -129,28 +147,63 @@ def _first_tiles(anchored: DataFrame, block_size: Column) -> DataFrame:
     return dealt.select("doc_id", F.col("doc_id").alias("label"), F.xxhash64(*NEIGHBOURHOOD, "block").alias("tile"))
 
 
-def _remaining_tiles(anchored: DataFrame, known: DataFrame, block_size: Column) -> DataFrame:
-    """Tiles in which the strays of a neighbourhood, those outside its largest component, meet all its members.
+def _neighbourhoods(anchored: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of each neighbourhood with their component as ``label``, and as the first of their ``sides``.
 
-    Neighbourhoods whose anchors are connected hold much the same documents, and are merged. Blocks of strays are
-    numbered before the others, and there is a tile for every two blocks of which the first holds strays.
+    Two members on a common side need not be compared. Neighbourhoods whose anchors are connected hold much the same
+    documents, and are merged.
     """
     labelled = _with_component(anchored, known, "doc_id", "label")
     members = labelled.select("doc_id", "label", "size_class", F.explode("anchors").alias("anchor"))
-    members = checkpoint(_with_component(members, known, "anchor", "anchor").distinct())
-    counts = members.groupBy(*NEIGHBOURHOOD, "label").count()
-    layouts = counts.groupBy(NEIGHBOURHOOD).agg(
-        F.max(F.struct("count", "label"))["label"].alias("main_label"),
-        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_stray"),
-        F.ceil(F.max("count") / block_size).alias("n_main"),
+    merged = _with_component(members, known, "anchor", "anchor").distinct()
+    return checkpoint(merged.withColumn("sides", F.array(F.col("label").cast("string"))))
+
+
+def _layouts(members: DataFrame, block_size: Column) -> DataFrame:
+    """Each neighbourhood's largest side, and the numbers of blocks for its members and for the strays outside it."""
+    sides = members.select(*NEIGHBOURHOOD, F.posexplode("sides").alias("place", "side"))
+    counts = sides.groupBy(*NEIGHBOURHOOD, "side").agg(F.count("*").alias("n"), F.expr("count_if(place = 0) AS firsts"))
+    return counts.groupBy(NEIGHBOURHOOD).agg(
+        F.max(F.struct("n", "side"))["side"].alias("main_side"),
+        F.ceil(F.max("n") / block_size).alias("n_main"),
+        F.ceil((F.sum("firsts") - F.max("n")) / block_size).alias("n_stray"),
+    )
+
+
+def _thinned_out(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: Column) -> DataFrame:
+    """In neighbourhoods with several blocks of strays, judge each member by the shingles that it shares with any.
+
+    With a threshold t, one that shares less than t of its shingles has no partner. Two that each share less than
+    2t / (1 + t) cannot be partners, so they get a common side.
+    """
+    crowded = checkpoint(_layouts(members, block_size).where("n_stray > 1"))
+    if crowded.isEmpty():
+        return members
+    crowd = texts.join(members.join(crowded, NEIGHBOURHOOD, "semi"), "doc_id", "semi")
+    n_shared, n_keys, percent = F.col("n_shared"), F.col("n_keys"), similarity.percent
+    prospects = _count_shared(_whole_sets(crowd, similarity)).groupBy("doc_id").agg(
+        F.bool_and(100 * n_shared < percent * n_keys).alias("is_alone"),
+        F.bool_and((100 + percent) * n_shared < 2 * percent * n_keys).alias("is_distinct"),
     )
+    sides = F.when(F.col("is_distinct"), F.array_append("sides", "distinct")).otherwise(F.col("sides"))
+    judged = members.join(prospects, "doc_id", "left").where("is_alone IS NOT TRUE")
+    return checkpoint(judged.withColumn("sides", sides).select(members.columns))
+
+
+def _remaining_tiles(members: DataFrame, block_size: Column) -> DataFrame:
+    """Tiles in which the strays of a neighbourhood meet all its members.
+
+    Blocks of strays are numbered before the others, and there is a tile for every two blocks of which the first holds
+    strays.
+    """
     n_stray, n_main, spread = F.col("n_stray"), F.col("n_main"), F.xxhash64("doc_id")
-    is_stray = F.col("label") != F.col("main_label")
+    is_stray = ~F.array_contains("sides", F.col("main_side"))
     block = F.when(is_stray, F.pmod(spread, n_stray)).otherwise(n_stray + F.pmod(spread, n_main))
     others = F.sequence(F.lit(0), F.when(is_stray, n_stray + n_main).otherwise(n_stray) - 1)
-    met = lookup(members, layouts.where(n_stray > 0), NEIGHBOURHOOD, "inner").withColumn("other", F.explode(others))
+    laid_out = lookup(members, _layouts(members, block_size).where(n_stray > 0), NEIGHBOURHOOD, "inner")
+    met = laid_out.withColumn("other", F.explode(others)).where(F.col("other") != block)
     tile = F.xxhash64(*NEIGHBOURHOOD, F.least(block, "other"), F.greatest(block, "other"))
-    return met.where(F.col("other") != block).select("doc_id", "label", tile.alias("tile"))
+    return met.select("doc_id", "label", tile.alias("tile"))
 
 
 def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -90,21 +90,36 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, configure, similarity,
     assert bag(result.collect()) == expected_rows(rows, similarity)
 
 
-def test_a_huge_group_of_near_copies_and_a_common_passage_cost_linear_work(spark, monkeypatch):
-    original, passage, tile_sizes = prose(200, seed=0), prose(60, seed=1), []
-    join_tiles = jaccard._join_tiles
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of documents in each tile that the test's joins compare."""
+    sizes, join_tiles = [], jaccard._join_tiles
 
     def counting(tiles, *others):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return join_tiles(tiles, *others)
 
     monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    return sizes
+
+
+def test_a_huge_group_of_near_copies_and_a_common_passage_cost_linear_work(spark, tile_sizes):
+    original, passage = prose(200, seed=0), prose(60, seed=1)
     rows = [(n, f"{original} {n}" if n < 1000 else f"{passage} {prose(140, n)}") for n in range(2000)]
     groups = similar_groups(documents(spark, rows), block_shingles=50 * 256).select("doc_id", "component_id")
     assert dict(groups.collect()) == {number: 0 if number < 1000 else number for number in range(2000)}
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 3000
 
 
+def test_pages_from_one_template_cost_linear_work_and_keep_their_links(spark, tile_sizes):
+    template = prose(160, seed=0)
+    rows = [(n, f"{template} {prose(25 + n % 2 * 20, n)}") for n in range(1, 1000)] + [(1000, template)]
+    groups = similar_groups(documents(spark, rows), block_shingles=50 * 256)
+    assert bag(groups.collect()) == expected_rows(rows, Similarity())
+    assert groups.select("component_id").distinct().count() == 501
+    assert max(tile_sizes) < 200 and sum(tile_sizes) < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(100, seed=7)
     docs = documents(spark, [*odd_rows(), (60, text), (61, text.upper()), (62, f"{text} more"), (None, text), (63, "")])
