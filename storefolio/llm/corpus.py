@@ -24,8 +24,9 @@ ID_BITMAP_BITS = 1 << 25
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the corpus in ``folder``, with its declared columns."""
-    return Tables(spark, folder).read(name, CORPUS_SCHEMAS[name])
+    """One table of the corpus in ``folder``, with its declared columns. A small one is dealt out to all cores."""
+    tables = Tables(spark, folder)
+    return tables.spread(name, tables.read(name, CORPUS_SCHEMAS[name]))
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -64,7 +65,9 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return docs.join(F.broadcast(bitmap), is_set, "semi"), docs.join(F.broadcast(bitmap), is_set, "anti")
 
 
-def with_total_before(rows: DataFrame, value: str, group: Sequence[str], stripe: str, order: Sequence[str]) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, value: str, group: Sequence[str], stripe: str, order: Sequence[str]
+) -> DataFrame:
     """Add ``total_before``: the sum of ``value`` over the group's earlier rows, by ``stripe`` and then ``order``.
 
     Each stripe is summed on its own, so no task sees more of a group than one stripe, or one row per stripe.

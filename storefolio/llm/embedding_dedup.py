@@ -74,7 +74,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, search: Grap
         recall = _audit(points, counts, threshold, search.audit_size)
         if recall >= search.least_recall:
             break
-        LOG.warning("A beam of %d and a margin of %.1f found %.3f of the audited links", search.beam, search.margin, recall)
+        LOG.warning("Only %.3f of the audited links were found with %s", recall, search)
         search = replace(search, beam=2 * search.beam, margin=2 * search.margin)
 
     components = connected_components(found.select("id", "linked")).withColumnRenamed("node", "id")
@@ -122,7 +122,8 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
         )
     )
     # A shard's visitors come in blocks, and its members are repeated for each block.
-    blocks = placed.groupBy("cell").agg((F.floor(F.count_if(~is_member) / (2 * search.shard_size)) + 1).alias("n_blocks"))
+    n_blocks = F.floor(F.count_if(~is_member) / (2 * search.shard_size)) + 1
+    blocks = placed.groupBy("cell").agg(n_blocks.alias("n_blocks"))
     all_blocks, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod(F.xxhash64("id"), "n_blocks"))
     tasks = (
         lookup(placed.join(graph, "id"), blocks, "cell", "inner")
@@ -188,7 +189,8 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, audit_size: i
                     totals[part] += (links & (ids[part, None] != others["id"].to_numpy())) @ others["copies"].to_numpy()
         yield pa.record_batch({"id": ids[totals > 0], "n_true": totals[totals > 0]})
 
-    truth = points.mapInArrow(count_links, "id bigint, n_true bigint").groupBy("id").agg(F.sum("n_true").alias("n_true"))
+    per_task = points.mapInArrow(count_links, "id bigint, n_true bigint")
+    truth = per_task.groupBy("id").agg(F.sum("n_true").alias("n_true"))
     n_found = F.zeroifnull("n_links")
     recall = F.least(F.sum(n_found) / F.sum("n_true"), F.avg(n_found / F.col("n_true")), F.lit(1.0))
     return round(truth.join(counts, "id", "left").select(recall).first()[0], 6)

@@ -90,7 +90,8 @@ def mixing_schedule(docs: DataFrame, mix: Mix = Mix(), n_tokens: Column | None =
     blocked = lookup(units, sources, "source_key", "inner")
     blocked = checkpoint(blocked.withColumn("block", F.pmod(F.xxhash64("row_hash", seed), n_blocks)))
 
-    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(F.xxhash64("row_hash", "epoch", seed), "doc_id")
+    shuffled = F.xxhash64("row_hash", "epoch", seed)
+    in_block = Window.partitionBy("source_key", "block", "epoch").orderBy(shuffled, "doc_id")
     offset = F.col("block_offset") + F.sum("n_tokens").over(in_block) - F.col("n_tokens")
     return (
         blocked.join(_permuted_blocks(blocked, seed), ["source_key", "block"])

@@ -162,7 +162,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagg
             tags[inside] = 2 * kinds.index(span.kind) + 1 + (np.arange(len(inside)) > 0)
     names = sorted({name for shape in words.shapes for name in shape_features(shape)})
     vocabulary = {name: number for number, name in enumerate(names, start=2)}
-    return Tagger(kinds, vocabulary, fit_chain_model(words.chains(vocabulary), tags, len(names) + 2, 2 * len(kinds) + 1))
+    model = fit_chain_model(words.chains(vocabulary), tags, n_features=len(names) + 2, n_tags=2 * len(kinds) + 1)
+    return Tagger(kinds, vocabulary, model)
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -83,7 +83,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Step:
-    """A rule's place in a cascade: its seconds on the sample, and the share of the sample that it is first to reject."""
+    """A rule in a cascade, with its seconds on the sample and the share of that which it is the first to reject."""
 
     rule: Rule
     cost: float

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder with its production settings, as a function of a session and folder."""
+"""Each operator with its production settings, as a function of a session and the folder of a whole corpus."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

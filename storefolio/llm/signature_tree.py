@@ -92,6 +92,7 @@ def _traverse(levels: list[Level], leaves: np.ndarray, labels: np.ndarray, perce
         apart = (lowest[lefts] != highest[rights]) | (highest[lefts] != lowest[rights])
         lefts, rights = levels[height].promising(lefts[apart], rights[apart], percent)
         if height:
-            pending += ((height - 1, lefts[at : at + step], rights[at : at + step]) for at in range(0, len(lefts), step))
+            parts = (slice(start, start + step) for start in range(0, len(lefts), step))
+            pending += ((height - 1, lefts[part], rights[part]) for part in parts)
         else:
             unite(labels, leaves[lefts], leaves[rights])

@@ -66,8 +66,10 @@ def write_token_files(
             written += len(ids)
             yield pa.RecordBatch.from_pylist([shard])
 
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = ids_and_texts(docs).dropna(subset="doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows can come in any order, and their origin lets a flood of them be split between tasks.
+    rows = ids_and_texts(docs, F.spark_partition_id().alias("origin")).dropna(subset="doc_id")
+    order = ("doc_id", F.xxhash64("text"), "origin")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(compress, SHARD_SCHEMA).withColumn("part", F.spark_partition_id())
     shards.write.options(**WRITER_OPTIONS).parquet(path)
 

@@ -115,7 +115,8 @@ def fit_toxicity(
     indexed = _example_vectors(examples, space)
     vectors = SparseRows(Ragged.from_arrow(indexed["terms"]), Ragged.from_arrow(indexed["weights"]).values)
     toxic, prior = indexed["toxic"].to_numpy(), (n_toxic + 0.5) / (n_examples + 2)
-    model = ToxicityModel(space, BlockMaxIndex(vectors, len(terms)), indexed["doc_id"].to_numpy(), toxic, prior, neighbours)
+    index = BlockMaxIndex(vectors, len(terms))
+    model = ToxicityModel(space, index, indexed["doc_id"].to_numpy(), toxic, prior, neighbours)
     return _calibrated(model, examples)
 
 
@@ -141,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> pa.Array:
-    """The terms that toxic examples hold far more often than others, and beyond chance by Dunning's log-likelihood ratio."""
+    """The terms that toxic examples hold far more often than others, by Dunning's log-likelihood ratio."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BATCH_BYTES):

@@ -71,12 +71,15 @@ def _split(rows: DataFrame, margin: float) -> DataFrame:
             return block
         vectors = unit_rows(as_matrix(block["vector"]))
         centres = as_matrix(fitted["centres"]).reshape(-1, vectors.shape[1])
-        roles = _roles(vectors, block["id"].to_numpy() ^ block["cell"].to_numpy(), block["role"].to_numpy(), centres, margin)
+        seeds = block["id"].to_numpy() ^ block["cell"].to_numpy()
+        roles = _roles(vectors, seeds, block["role"].to_numpy(), centres, margin)
         sources, children = np.nonzero(roles <= VISITOR)
         dealt = block.drop_columns(["role", "block"]).take(sources)
-        return dealt.append_column("role", pa.array(roles[sources, children])).append_column("block", pa.array(children))
+        with_roles = dealt.append_column("role", pa.array(roles[sources, children]))
+        return with_roles.append_column("block", pa.array(children))
 
-    dealt = blocks.groupBy("cell", "block").cogroup(per_block.groupBy("cell", "block")).applyInArrow(assign, blocks.schema)
+    with_centres = blocks.groupBy("cell", "block").cogroup(per_block.groupBy("cell", "block"))
+    dealt = with_centres.applyInArrow(assign, blocks.schema)
     return dealt.withColumn("cell", F.xxhash64("cell", "block")).select(PLACEMENT)
 
 

@@ -74,7 +74,8 @@ def test_a_tree_links_exactly_the_similar_sets(monkeypatch, most_words):
     chance = random.Random(0)
     starts = (chance.randrange(0, 100, 10) for _ in range(130))
     sets = dict(enumerate(set(chance.sample(range(start, start + 14), chance.randint(1, 14))) for start in starts))
-    flat = Ragged(np.array([token for own in sets.values() for token in own]), offsets_of(list(map(len, sets.values()))))
+    tokens = np.array([token for own in sets.values() for token in own])
+    flat = Ragged(tokens, offsets_of(list(map(len, sets.values()))))
     labels = np.arange(len(sets))
     signature_tree.link_similar_sets(flat, labels, 70)
     assert dict(enumerate(labels)) == brute_force(sets, 70)

@@ -27,7 +27,8 @@ def entropy(weights):
 @pytest.fixture(scope="module")
 def corpus(spark):
     sources = ["web"] * 14 + ["books"] * 4 + ["", None]
-    return documents(spark, [(number, prose(5 + number % 7, number), sources[number % 20]) for number in range(2000)], SCHEMA)
+    rows = [(number, prose(5 + number % 7, number), sources[number % 20]) for number in range(2000)]
+    return documents(spark, rows, SCHEMA)
 
 
 def test_the_exponent_meets_the_target_entropy(spark):
@@ -80,7 +81,8 @@ def test_each_source_is_read_block_by_block_up_to_its_budget(spark, corpus, conf
 def test_the_mix_repeats_and_drops_whole_rows(spark):
     rows = [(*row, "large" if number % 4 else None) for number, row in enumerate(odd_rows())]
     docs, tokens = documents(spark, rows + rows[7:9], SCHEMA), F.least(F.zeroifnull(F.length("text")), F.lit(10))
-    readings = Counter((row.doc_id, row.source) for row in mixing_schedule(docs, Mix(total_tokens=400), tokens).collect())
+    schedule = mixing_schedule(docs, Mix(total_tokens=400), tokens)
+    readings = Counter((row.doc_id, row.source) for row in schedule.collect())
     mixed = mix_sources(docs, Mix(total_tokens=400), tokens)
     assert mixed.columns == docs.columns
     assert bag(mixed.collect()) == bag(row for row in docs.collect() for _ in range(readings[row.doc_id, row.source]))

@@ -3,8 +3,10 @@
 All addresses and numbers in this file are made up for the tests.
 """
 
+import hashlib
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -48,7 +50,7 @@ def tagger(spark):
 
 def test_the_patterns_match_what_their_plain_form_matches():
     chance, kinds = random.Random(0), set()
-    parts = ["a", "_", "@", "@b.c", ".", ".", "1", "25", "007", "1.2.", " ", "-", "+", "+1", "(", "4111", "4111 1111", "é"]
+    parts = [*"a_@..1 -+(é", "@b.c", "25", "007", "1.2.", "+1", "4111", "4111 1111"]
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=chance.randrange(16)))
         expected = list(plain_spans(text))
@@ -117,7 +119,10 @@ def test_the_sample_corpus_keeps_all_strict_spans_and_gains_only_card_numbers(sp
     docs, added = read_corpus_table(spark, sample_dir, "documents"), []
     for row in queries.personal_data(spark, sample_dir).join(docs, "doc_id").collect():
         strict = list(plain_spans(row.text))
-        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [[s[0] for s in strict].count(k) for k in PLAIN_PATTERNS]
+        counts = Counter(kind for kind, _, _ in strict)
+        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [counts[kind] for kind in PLAIN_PATTERNS]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in strict)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
         assert [span for span in spans if span in strict] == strict
         added += [(kind, row.text[start:end]) for kind, start, end in spans if (kind, start, end) not in strict]

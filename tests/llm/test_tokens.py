@@ -107,7 +107,7 @@ def allocate(token_spans, sections, rule):
 def test_tokens_are_allocated_by_the_library_s_own_offsets(spark, rows, encode_whole, rule):
     chance = random.Random(1)
     texts = [text for _, text in rows[:400]]
-    spans = [[("any", chance.randrange(-2, 12), chance.randrange(20)) for _ in range(number % 4)] for number in range(400)]
+    spans = [[("any", chance.randrange(-2, 12), chance.randrange(20)) for _ in range(n % 4)] for n in range(400)]
     docs = documents(spark, list(zip(range(400), texts, spans)), f"doc_id bigint, text string, parts {SPANS_TYPE}")
     result = count_tokens(docs, F.col("parts"), rule).orderBy("doc_id").collect()
     for row, text, own in zip(result, texts, spans, strict=True):
@@ -160,7 +160,7 @@ def test_repeats_become_nested_rules(unit):
     assert grammar.lengths.max() > 100 * len(unit)
 
 
-def test_files_hold_every_document_in_order_and_can_be_read_from_anywhere(spark, rows, encode_whole, tmp_path, configure):
+def test_files_hold_all_documents_in_order_and_are_read_from_anywhere(spark, rows, encode_whole, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     path = str(tmp_path / "tokens")
     write_token_files(documents(spark, rows[::-1]), path, end_id=2, shard_bytes=500)

@@ -36,7 +36,8 @@ def corpus(spark):
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     labels = [(number, int(number % 5 == 0)) for number in range(400)]
-    return fit_toxicity(corpus, spark.createDataFrame([*labels, *labels[:9], (None, 1), (401, None), (9999, 1)], LABEL_SCHEMA))
+    odd = [*labels[:9], (None, 1), (401, None), (9999, 1)]
+    return fit_toxicity(corpus, spark.createDataFrame([*labels, *odd], LABEL_SCHEMA))
 
 
 @pytest.mark.parametrize(("n_rows", "k"), [(0, 3), (2, 5), (64, 1), (3000, 7)])
@@ -57,7 +58,7 @@ def test_the_evidence_holds_the_best_true_cosines(corpus, model):
         stems = [word[:STEM_LENGTH] + "-" for word in words if len(word) > STEM_LENGTH]
         counts.append(Counter(term for term in words + stems if term in known))
     idf = {term: 1 + math.log(601 / (1 + sum(term in own for own in counts))) for term in known}
-    vectors = np.array([[(1 + math.log(own[term])) * idf[term] if own[term] else 0 for term in known] for own in counts])
+    vectors = np.array([[own[term] and (1 + math.log(own[term])) * idf[term] for term in known] for own in counts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for row in score_toxicity(corpus, model).collect():
         cosines = vectors[:400] @ vectors[row.doc_id]
