@@ -54,5 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs, results = read_corpus_table(spark, sf_dir, "documents"), Tables.for_output(spark, None)
     for name, stage in STAGES:
-        docs = results.replace(name, stage(spark, docs, sf_dir))
-    return docs
+        written = results.replace(name, stage(spark, docs, sf_dir))
+        docs = results.spread(name, written)
+    return written
