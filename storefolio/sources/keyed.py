@@ -1,5 +1,6 @@
 """Tables whose rows are replaced by key. They stay plain Parquet, and a plain read always shows the current rows."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,21 +48,22 @@ class KeyedTable:
             self._write(others.unionByName(rows), self._n_buckets(), self._staging)
             for bucket in buckets:
                 Location(self.tables.spark, f"{self._staging}/{BUCKET}={bucket}").make_folder()
-            Location(self.tables.spark, f"{self._staging}/_written").make_folder()
+            Location(self.tables.spark, f"{self._staging}/_written-{uuid.uuid4().hex}").make_folder()
             self.recover()
 
     def recover(self) -> None:
         """Put staged buckets in place unless that has been done, which also finishes an upsert that was stopped."""
         spark, schema = self.tables.spark, f"{SCHEMAS[self.name]}, {BUCKET} int"
-        is_done = Location(spark, f"{self._staging}/_done")
-        if is_done.exists() or not Location(spark, f"{self._staging}/_written").exists():
+        marks = Location(spark, self._staging).names_starting_with("_written")
+        if not marks or (receipt := Location(spark, f"{self._path}/_upsert/{marks[0]}")).exists():
             return
         staged = spark.read.schema(schema).parquet(self._staging).sortWithinPartitions(BUCKET, self.key)
         staged.write.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", BUCKET)
         for folder in Location(spark, self._staging).names_starting_with(BUCKET):
             if not Location(spark, f"{self._staging}/{folder}").names_starting_with("part-"):
                 self.tables.empty(self.name).write.parquet(f"{self._path}/{folder}", "overwrite")
-        is_done.make_folder()
+        receipt.make_folder()
+        self.tables.empty(self.name).write.parquet(self._staging, "overwrite")
 
     @property
     def _path(self) -> str:

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from storefolio.sources.folders import Location
 from storefolio.sources.tables import Tables
 
-FILE_IDENTITY = ("file_name", "file_size", "file_modification_time")
-
 
 @dataclass(frozen=True)
 class Derivation:
@@ -29,7 +27,7 @@ class Derivation:
 
     def record_build(self, read: DataFrame) -> None:
         """Note that the table has just been built from the files behind ``read``, a plain read of its origin."""
-        self._notes.replace("files", _file_of_each(read).select("file").distinct())
+        _file_of_each(read).select("file").distinct().write.text(self._list_path)
         self.target.add_mark(self.name, "built", "whole")
 
     def resume(
@@ -50,19 +48,23 @@ class Derivation:
             self.target.add_mark(self.name, "stream", generation)
         rows = arrivals or self.source.stream(self.origin)
         if self.target.mark(self.name, "built"):
-            rows = _file_of_each(rows).join(self._notes.read("files"), "file", "left_anti").drop("file")
+            rows = _file_of_each(rows).join(self._covered_files(), "file", "left_anti").drop("file")
         return rows, f"{checkpoint_dir}/{version}-{generation}"
 
     @property
-    def _notes(self) -> Tables:
-        return Tables(self.target.spark, f"{self.target.path(self.name)}/_origin")
+    def _list_path(self) -> str:
+        return f"{self.target.path(self.name)}/_origin/files"
+
+    def _covered_files(self) -> DataFrame:
+        return self.target.spark.read.text(self._list_path).toDF("file")
 
     def _is_built_from_origin(self) -> bool:
         if not self.target.mark(self.name, "built"):
             return False
         present = _file_of_each(self.source.read(self.origin)).select("file").distinct()
-        return self._notes.read("files").join(present, "file", "left_anti").isEmpty()
+        return self._covered_files().join(present, "file", "left_anti").isEmpty()
 
 
 def _file_of_each(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file", F.struct(*(F.col("_metadata")[part].alias(part) for part in FILE_IDENTITY)))
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return rows.withColumn("file", F.concat_ws(" ", "_metadata.file_name", "_metadata.file_size", modified))

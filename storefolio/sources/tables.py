@@ -16,7 +16,7 @@ from storefolio.sources.schemas import SCHEMAS
 FILES_PER_BATCH = 10_000
 
 # The column by which the files of a keyed table are put into folders. It is no part of the table's rows.
-BUCKET = "bucket"
+BUCKET = "key_bucket"
 
 # Spark makes no split smaller than the first size, but compressed text is worth a task from the second.
 SPLIT_BYTES = 4 << 20

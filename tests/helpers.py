@@ -127,7 +127,7 @@ def database_of(folder):
     """A DuckDB connection with a view of each table in a folder."""
     database = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
-        files = [*table.glob("*.parquet"), *table.glob("bucket=*/*.parquet")] if table.is_dir() else [table]
+        files = [*table.glob("*.parquet"), *table.glob("key_bucket=*/*.parquet")] if table.is_dir() else [table]
         if files:
             database.read_parquet(list(map(str, files)), hive_partitioning=False).create_view(table.stem)
     return database

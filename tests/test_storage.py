@@ -107,7 +107,7 @@ def test_an_upsert_replaces_removes_and_can_be_repeated(spark, tables):
     table.upsert(rows(), rows(("b", None)).select("doc_id"))
 
     current = [("a", "6"), ("c", "4"), ("d", "8"), (None, "7")]
-    assert bag(spark.read.parquet(tables.path("file_hashes")).drop("bucket").collect()) == bag(current)
+    assert bag(spark.read.parquet(tables.path("file_hashes")).drop("key_bucket").collect()) == bag(current)
     assert table.rows_of(rows(("c", None)).select("doc_id")).collect() == [("c", "4")]
     with pytest.raises(ValueError, match="kept by key"):
         tables.append("file_hashes", rows())

@@ -124,7 +124,7 @@ def test_store_risk_counts_a_returning_file_once(spark, awkward_dir, feed):
     files = set(feed.output.read("store_risk").inputFiles())
     feed.deliver(refresh.stream_store_risk, "doc_extract_raw", awkward.EXTRACTIONS)
     assert_matches_sql(refresh.current_store_risk(spark, feed.output.folder), awkward_dir, "store_risk_summary")
-    plainly_read = spark.read.parquet(feed.output.path("store_risk")).drop("bucket")
+    plainly_read = spark.read.parquet(feed.output.path("store_risk")).drop("key_bucket")
     assert_matches_sql(plainly_read, awkward_dir, "store_risk_summary")
     assert set(feed.output.read("store_risk").inputFiles()) == files
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections import Counter
 
 import pytest
 
@@ -24,6 +25,7 @@ from tests.helpers import (
     classified,
     extracted,
     pdf,
+    run_sql,
     staged,
     write_tables,
 )
@@ -100,7 +102,7 @@ def test_a_sync_in_place_rewrites_only_touched_files_and_survives_a_stop(spark,
     uploads = [change(number, f"f{number:02}", f"store-1/{number}.pdf", pdf(f"text {number}")) for number in range(80)]
     synced, copied = tmp_path / "synced", tmp_path / "copied"
     sync_library(spark, write_tables(tmp_path / "in", library_changes=uploads), str(synced))
-    before = {name: set(synced.glob(f"{name}.parquet/bucket=*/part-*")) for name in SYNCED}
+    before = {name: set(synced.glob(f"{name}.parquet/key_bucket=*/part-*")) for name in SYNCED}
     add_rows(synced, "library_changes", [change(99, "f07", "store-1/7.pdf", pdf("edited"))])
     expected = sync_library(spark, str(synced), str(copied)).collect()
 
@@ -158,3 +160,21 @@ def test_edits_and_deletions_reach_the_structured_tables_and_the_index(spark, tm
     assert contents(spark, output.folder) == contents(spark, tmp_path / "synced")
     with pytest.raises(ValueError, match="must differ"):
         propagate_library_changes(spark, start, f"file:{tmp_path}/out/../in/")
+
+
+def test_the_sample_changes_touch_exactly_the_files_that_differ_from_the_registry(spark, sample_dir, tmp_path):
+    rows = propagate_library_changes(spark, sample_dir, str(tmp_path)).collect()
+    source = Tables(spark, sample_dir)
+    stored, current = set(source.read("file_hashes").collect()), run_sql(sample_dir, "file_registry")[1]
+    changed, *landed = (
+        {row.file_id for row in source.read(name).collect()}
+        for name in ("library_changes", "doc_classify_raw", "doc_extract_raw")
+    )
+    touched, had_rows = changed - {row[0] for row in current if (row[3], row[5]) in stored}, set.union(*landed)
+    actions = {file_id: "removed" if file_id in touched else "kept" for file_id in had_rows}
+    actions |= {row[0]: "replaced" if row[0] in had_rows else "added" for row in current if row[0] in touched}
+    assert bag(row[:2] for row in rows) == bag(actions.items())
+    derived_rows = Counter()
+    for _, file_id, _, count in run_sql(tmp_path, "rows_per_document")[1]:
+        derived_rows[file_id] += count
+    assert derived_rows == Counter({row.file_id: row.derived_rows for row in rows})
