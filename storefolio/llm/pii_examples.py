@@ -31,15 +31,16 @@ HARMLESS_FORMATS = (
     "#", "##", "###", "####", "#####", "########", "##########", "#############", "#.#", "#.#.#", "#.##.#", "v#.#.#",
     "##.##", "#,###", "#,###,###", "# ###", "## ### ###", "$##.##", "##%", "+##%", "+#", "-#.#", "(####)", "(##)",
     "[#]", "####-##-##", "##.##.####", "##/##/####", "##:##", "##:##:##", "####-####", "###-###", "#-#", "##th",
-    "#### ####", "####, ####, ####, ####", "# # # #", "###-#-##-######-#", "WO-######", "*.com", "*.*.*", "*-*", "*_*",
-    "*##", "@*", "# @ $#.##", "[*]", "(*)", "https://*.org/*/###", "* = *", "*=" + "^" * 18, "^" * 40, "?" * 20,
+    "#### ####", "####, ####, ####, ####", "# # # #", "###-#-##-######-#", "WO-######", "*.com", "*.*", "*.*.*",
+    "*.* *.* *.* *.*", "*.com *.org *.net *.com *.org *.net *.com *.org", "*-*", "*_*", "*##", "@*", "# @ $#.##", "[*]",
+    "(*)", "https://*.org/*/###", "* = *", "*=" + "^" * 18, "^" * 40, "?" * 20,
 )
 FILLER = "a I to of at on the and for was call mail from with order paid server number yesterday information".split()
 OPENINGS = ("",) * 20 + ('"', "(", "<")
 CLOSINGS = ("",) * 20 + (",", ",", ".", ".", ":", ";", '"', ")", ">", "!!", "?", "***", " |", " -")
 
 
-def example_table(spark: SparkSession, n_rows: int = 1500, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, n_rows: int = 2000, seed: int = 0) -> DataFrame:
     """``example_rows`` as a table of ``LABELLED_SCHEMA``."""
     return literal_rows(spark, example_rows(n_rows, seed), LABELLED_SCHEMA)
 

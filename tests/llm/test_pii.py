@@ -96,6 +96,7 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_other_numbers(spark,
         "The host 192.0.2.17 answered +1 (415) 555-0100 twice": "The host <IP> answered <PHONE> twice",
     }
     clean = "Version 2.0.1 of 2024-03-05 cost $1,250.00, or 87% of 1400. See ISBN 978-3-16-148410-0 at 10:30."
+    clean += " notes.txt" * 50
     redacted = redact_personal_data(documents(spark, list(enumerate([*texts, clean]))), tagger).orderBy("doc_id")
     assert [row.text for row in redacted.collect()] == [*texts.values(), clean]
 
