@@ -1,7 +1,8 @@
-"""The queries against their SQL statements, on empty tables, and from the command line."""
+"""The queries against their SQL statements, on empty tables, with lost shuffles, and from the command line."""
 
 import runpy
 import sys
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -46,6 +47,23 @@ def test_every_query_gives_no_rows_for_an_empty_corpus(spark, tmp_path):
         assert list(pool.map(lambda query: query(spark, folder).collect(), QUERIES.values())) == [[]] * 10
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark, sample_dir):
+    def run(query):
+        return bag(query(spark, sample_dir).collect())
+
+    with ThreadPoolExecutor(len(QUERIES)) as pool:
+        started = time.perf_counter()
+        undisturbed = list(pool.map(run, QUERIES.values()))
+        pause = (time.perf_counter() - started) / 5
+        disturbed = pool.map(run, QUERIES.values())
+        for _ in range(3):
+            time.sleep(pause)
+            # This is what the scheduler does when it loses an executor; a local session has only this one.
+            environment = spark.sparkContext._jsc.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert list(disturbed) == undisturbed
+
+
 def test_the_command_line_writes_a_result(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(sys, "argv", ["llm", "token_counts", odd_dir, "--result-dir", str(tmp_path / "counts")])
     runpy.run_module("storefolio.llm", run_name="__main__")
