@@ -3,7 +3,8 @@
 1. Equal vectors become one point, and the points of each label are dealt into overlapping shards.
 2. Each shard builds a robust-pruned graph, and a point's adjacency lists from all its shards are united.
 3. Each point searches that graph in every shard in which it has a role, greedily from the shard's medoid.
-4. What it finds is verified in double precision, and reduced inside the task to counts and a spanning forest.
+4. What it finds is verified in double precision, and reduced inside the task to counts and a spanning forest. The
+   links within a core of near copies follow from the triangle inequality, and are only counted.
 5. A sample is compared with all points by brute force. If too many of its links were missed, the search is repeated
    with a wider margin and beam.
 """
@@ -23,7 +24,7 @@ from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.components import connected_components, unite
 from storefolio.llm.corpus import materialize
 from storefolio.llm.flat_graph import FlatGraph, paired_dots, robust_prune
-from storefolio.llm.vector_shards import HOME, VISITOR, as_matrix, deal_into_shards, unit_rows
+from storefolio.llm.vector_shards import HOME, VISITOR, Sharding, as_matrix, deal_into_shards, unit_rows
 from storefolio.operators.joins import lookup
 
 LOG = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ class GraphSearch:
     beam: int = 16
     margin: float = 1.0
     audit_size: int = 2000
-    least_recall: float = 0.98
+    least_recall: float = 0.95
     attempts: int = 3
 
     def __post_init__(self):
@@ -102,7 +103,7 @@ def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
 
 def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
     """Rows of ``id``, some of its ``n_links`` and the id of a point that it is ``linked`` to by a chain of them."""
-    placed = materialize(deal_into_shards(points, search.shard_size, search.margin * math.sqrt(2 - 2 * threshold)))
+    placed = materialize(deal_into_shards(points, Sharding(search.shard_size, threshold, search.margin)))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
@@ -113,12 +114,13 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
     is_member = F.col("role") != VISITOR
     built = placed.where(is_member).groupBy("cell").applyInArrow(build, "id bigint, neighbours array<bigint>")
     graph = (
-        built.unionByName(placed.select("id", "cell", "role"), allowMissingColumns=True)
+        built.unionByName(placed.select("id", "cell", "role", "core"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
             F.collect_list("cell").alias("cells"),
             F.max(F.when(F.col("role") == HOME, F.col("cell"))).alias("home"),
+            F.max(F.when(F.col("role") == HOME, F.col("core"))).alias("core"),
         )
     )
     # A shard's visitors come in blocks, and its members are repeated for each block.
@@ -126,7 +128,7 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
     blocks = placed.groupBy("cell").agg(n_blocks.alias("n_blocks"))
     all_blocks, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod(F.xxhash64("id"), "n_blocks"))
     tasks = (
-        lookup(placed.join(graph, "id"), blocks, "cell", "inner")
+        lookup(placed.drop("core").join(graph, "id"), blocks, "cell", "inner")
         .withColumns({name: F.when(is_member, F.col(name)) for name in ("neighbours", "cells")})
         .withColumn("block", F.explode(F.when(is_member, all_blocks).otherwise(own_block)))
     )
@@ -135,7 +137,10 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
         rows = rows.sort_by([("role", "ascending"), ("id", "ascending")])
         return _verified(rows, _candidates(rows, threshold, search.beam), threshold)
 
-    return tasks.groupBy("cell", "block").applyInArrow(search_shard, "id bigint, n_links bigint, linked bigint")
+    searched = tasks.groupBy("cell", "block").applyInArrow(search_shard, "id bigint, n_links bigint, linked bigint")
+    in_cores = placed.where(F.col("role") == HOME).dropna(subset="core").select("id", "copies", "core")
+    cores = in_cores.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("linked"))
+    return searched.union(lookup(in_cores, cores, "core").select("id", F.col("size") - F.col("copies"), "linked"))
 
 
 def _candidates(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
@@ -158,7 +163,8 @@ def _candidates(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
     goes_there = np.zeros((len(lesser) + 1, n_homes), bool)
     goes_there[_places(routes.values, lesser), routes.owners()] = True
     goes_there[-1] = False
-    return found & ~goes_there[_places(homes, lesser)]
+    cores = rows["core"].fill_null(0).to_numpy()
+    return found & ~goes_there[_places(homes, lesser)] & ((cores[:, None] != cores[:n_homes]) | (cores[:n_homes] == 0))
 
 
 def _verified(rows: pa.Table, candidates: np.ndarray, threshold: float) -> pa.Table:

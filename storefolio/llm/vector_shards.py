@@ -2,8 +2,13 @@
 
 A vector is at home in one shard. At each split it also becomes a guest member of the second nearest cell, so that
 graphs built on the shards overlap, and a visitor of every further cell whose border lies within a margin of it.
+
+A group of near copies that fills several shards would visit all of them. But vectors within half the linking angle of
+one centre all link with each other, so they form a *core*, whose members need not meet and visit nobody.
 """
 
+import math
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,7 +21,7 @@ from storefolio.llm.corpus import materialize
 from storefolio.operators.joins import lookup
 
 HOME, GUEST, VISITOR = 0, 1, 2
-PLACEMENT = ["id", "copies", "vector", "cell", "role"]
+PLACEMENT = ["id", "copies", "vector", "cell", "role", "core"]
 
 MOST_CHILDREN = 64
 SAMPLES_PER_CHILD = 32
@@ -37,69 +42,85 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def deal_into_shards(points: DataFrame, shard_size: int, margin: float) -> DataFrame:
-    """One row of ``PLACEMENT`` for each of the ``points`` (id, copies, vector, cell) and each shard it has a role in.
+@dataclass(frozen=True)
+class Sharding:
+    """Shards of at most ``shard_size`` members, for vectors that link at a cosine of ``threshold``.
+
+    A vector visits the cells that a random step of ``margin`` times the linking distance would typically reach.
+    """
 
-    No ``cell`` of the result has more than ``shard_size`` members, and none mixes cells of the input. A vector of
-    ``d`` dimensions visits the cells whose border is nearer than ``margin / sqrt(d)``: that is how far a step of
-    length ``margin`` in a random direction carries it towards a given border.
+    shard_size: int
+    threshold: float
+    margin: float
+
+    def fit(self, sample: pa.Table) -> pa.Table:
+        """The centres of a cell's children, and which of them have a core that is too large for one shard."""
+        vectors, first = unit_rows(as_matrix(sample.sort_by("id")["vector"])), sample.slice(0, 1).to_pylist()[0]
+        centres = np.random.default_rng(0).permutation(vectors)[: first["n_children"]]
+        for _ in range(K_MEANS_ROUNDS):
+            belongs = (vectors @ centres.T).argmax(1) == np.arange(len(centres))[:, None]
+            centres = np.where(belongs.any(1, keepdims=True), unit_rows(belongs @ vectors), centres)
+        is_core = (vectors @ centres.T >= self._cosine_at(0.5)).mean(0) * first["n_members"] > self.shard_size
+        fitted = {"cell": first["cell"], "n_blocks": first["n_blocks"], "centres": centres.ravel(), "is_core": is_core}
+        return pa.Table.from_pylist([fitted])
+
+    def assign(self, block: pa.Table, fitted: pa.Table) -> pa.Table:
+        """Each row once for every child in which it has a role."""
+        is_core, roles, rows = as_matrix(fitted["is_core"]) > 0, block["role"].to_numpy(), np.arange(len(block))
+        centres = as_matrix(fitted["centres"]).reshape(is_core.size, -1)
+        vectors = unit_rows(as_matrix(block["vector"])) if len(block) else centres[:0]
+        seeds = (block["id"].to_numpy() ^ block["cell"].to_numpy()) % 1_000_003
+        cosines = vectors @ centres.T + NUDGE * (np.sin(seeds[:, None] * np.arange(1, len(centres) + 1)) * 1e4 % 1)
+        order, in_core = np.argsort(-cosines, axis=1), is_core & (cosines >= self._cosine_at(0.5))
+
+        step = self.margin * math.sqrt((2 - 2 * self.threshold) / vectors.shape[1])
+        apart = np.linalg.norm(centres[:, None] - centres, axis=2)[order[:, 0]]
+        near_border = cosines.max(1, keepdims=True) - cosines <= apart * step + 2 * NUDGE
+        near_core = is_core & (cosines >= self._cosine_at(1.5))
+        dealt = np.where((near_border | near_core) & ~in_core.any(1, keepdims=True), VISITOR, -1).astype(np.int32)
+        dealt[rows[roles == HOME, None], order[roles == HOME, 1:2]] = GUEST
+        dealt[rows, order[:, 0]] = roles
+
+        sources, children = np.nonzero(dealt >= 0)
+        kept = {name: block[name].take(sources) for name in PLACEMENT}
+        cores = np.where(in_core.any(1), in_core.argmax(1), -1)
+        return pa.table(kept | {"role": dealt[sources, children], "child": children, "core_child": cores[sources]})
+
+    def _cosine_at(self, linking_angles: float) -> float:
+        """The cosine of that many times the linking angle, erring upwards by more than any rounding."""
+        return math.cos(min(linking_angles * math.acos(self.threshold), math.pi)) + 1e-9
+
+
+def deal_into_shards(points: DataFrame, sharding: Sharding) -> DataFrame:
+    """One row of ``PLACEMENT`` for each of the ``points`` (id, copies, vector, cell) and shard it has a role in.
+
+    No ``cell`` of the result mixes cells of the input. A point's ``core`` is that of its home row, or null.
     """
-    placed, settled = points.withColumn("role", F.lit(HOME)).select(PLACEMENT), []
+    placed = points.withColumns({"role": F.lit(HOME), "core": F.lit(None).cast("bigint")}).select(PLACEMENT)
+    n_members, settled = F.count_if(F.col("role") != VISITOR), []
     while True:
-        n_members = F.count_if(F.col("role") != VISITOR)
         sizes = placed.groupBy("cell").agg(
             n_members.alias("n_members"),
-            F.least(F.ceil(4 * n_members / shard_size), F.lit(MOST_CHILDREN)).alias("n_children"),
+            F.least(F.ceil(4 * n_members / sharding.shard_size), F.lit(MOST_CHILDREN)).alias("n_children"),
             F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks"),
         )
-        crowded = materialize(sizes.where(F.col("n_members") > shard_size))
+        crowded = materialize(sizes.where(F.col("n_members") > sharding.shard_size))
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, placed)
         settled.append(placed.join(crowded, "cell", "anti").select(PLACEMENT))
-        placed = materialize(_split(lookup(placed, crowded, "cell", "inner"), margin))
+        placed = materialize(_split(lookup(placed, crowded, "cell", "inner"), sharding))
 
 
-def _split(rows: DataFrame, margin: float) -> DataFrame:
+def _split(rows: DataFrame, sharding: Sharding) -> DataFrame:
     draw = F.pmod(F.xxhash64("id", "cell"), "n_members")
     sample = rows.where((F.col("role") != VISITOR) & (draw < F.col("n_children") * SAMPLES_PER_CHILD))
-    centres = sample.groupBy("cell").applyInArrow(_fit_centres, "cell bigint, n_blocks bigint, centres array<double>")
-    per_block = centres.select("cell", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), "centres")
+    fitted = sample.groupBy("cell").applyInArrow(
+        lambda own: sharding.fit(own), "cell bigint, n_blocks bigint, centres array<double>, is_core array<boolean>"
+    )
+    per_block = fitted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     blocks = rows.select(*PLACEMENT, F.pmod(F.xxhash64("id"), "n_blocks").alias("block"))
-
-    def assign(block: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not block.num_rows:
-            return block
-        vectors = unit_rows(as_matrix(block["vector"]))
-        centres = as_matrix(fitted["centres"]).reshape(-1, vectors.shape[1])
-        seeds = block["id"].to_numpy() ^ block["cell"].to_numpy()
-        roles = _roles(vectors, seeds, block["role"].to_numpy(), centres, margin)
-        sources, children = np.nonzero(roles <= VISITOR)
-        dealt = block.drop_columns(["role", "block"]).take(sources)
-        with_roles = dealt.append_column("role", pa.array(roles[sources, children]))
-        return with_roles.append_column("block", pa.array(children))
-
+    schema = f"{rows.select(PLACEMENT).schema.toNullable().toDDL()}, child bigint, core_child bigint"
     with_centres = blocks.groupBy("cell", "block").cogroup(per_block.groupBy("cell", "block"))
-    dealt = with_centres.applyInArrow(assign, blocks.schema)
-    return dealt.withColumn("cell", F.xxhash64("cell", "block")).select(PLACEMENT)
-
-
-def _fit_centres(sample: pa.Table) -> pa.Table:
-    vectors, first = unit_rows(as_matrix(sample.sort_by("id")["vector"])), sample.slice(0, 1)
-    centres = np.random.default_rng(0).permutation(vectors)[: first["n_children"][0].as_py()]
-    for _ in range(K_MEANS_ROUNDS):
-        belongs = (vectors @ centres.T).argmax(1) == np.arange(len(centres))[:, None]
-        centres = np.where(belongs.any(1, keepdims=True), unit_rows(belongs @ vectors), centres)
-    return first.select(["cell", "n_blocks"]).append_column("centres", pa.array([centres.ravel()]))
-
-
-def _roles(vectors: np.ndarray, seeds: np.ndarray, roles: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
-    """Each vector's role in each child; above ``VISITOR`` where it has none."""
-    nudges = NUDGE * (np.sin((seeds % 1_000_003)[:, None] * np.arange(1, len(centres) + 1)) * 1e4 % 1)
-    cosines, rows = vectors @ centres.T + nudges, np.arange(len(vectors))
-    order = np.argsort(-cosines, axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)[order[:, 0]]
-    near_border = cosines.max(1, keepdims=True) - cosines <= apart * margin / np.sqrt(vectors.shape[1]) + 2 * NUDGE
-    dealt = np.where(near_border, VISITOR, VISITOR + 1).astype(np.int32)
-    dealt[rows[roles == HOME, None], order[roles == HOME, 1:2]] = GUEST
-    dealt[rows, order[:, 0]] = roles
-    return dealt
+    dealt = with_centres.applyInArrow(lambda block, own: sharding.assign(block, own), schema)
+    core = F.coalesce("core", F.when(F.col("core_child") >= 0, F.xxhash64("cell", "core_child")))
+    return dealt.withColumns({"cell": F.xxhash64("cell", "child"), "core": core}).select(PLACEMENT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storefolio.llm.embedding_dedup import GraphSearch, near_duplicates
 from storefolio.llm.flat_graph import FlatGraph, robust_prune
-from storefolio.llm.vector_shards import HOME, VISITOR, deal_into_shards, unit_rows
+from storefolio.llm.vector_shards import HOME, VISITOR, Sharding, deal_into_shards, unit_rows
 from tests.helpers import NO_BROADCASTS
 from tests.llm.samples import documents, least_reachable
 
@@ -32,6 +32,11 @@ def brute_force(vectors, labels):
     return links.sum(1), np.array(list(least_reachable(range(len(units)), np.argwhere(links).tolist()).values()))
 
 
+def dealt(spark, vectors, shard_size):
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<float>")
+    return deal_into_shards(points.selectExpr("*", "1L AS copies", "0L AS cell"), Sharding(shard_size, 0.93, margin=1))
+
+
 def search(spark, vectors, labels, settings):
     table = documents(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), SCHEMA)
     return near_duplicates(table, search=settings).orderBy("vec_id").toPandas()
@@ -54,19 +59,26 @@ def test_a_search_from_the_medoid_finds_planted_neighbours():
 
 def test_shards_are_bounded_and_overlap_even_where_all_vectors_point_one_way(spark):
     vectors = np.concatenate((planted(300, []), np.outer(np.arange(1, 301), np.ones(32))))
-    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<float>")
-    placed = deal_into_shards(points.selectExpr("*", "1L AS copies", "0L AS cell"), shard_size=64, margin=0.37)
+    placed = dealt(spark, vectors, shard_size=64)
     members = placed.where(F.col("role") != VISITOR)
     assert max(row["count"] for row in members.groupBy("cell").count().collect()) <= 64
     assert sorted(row.id for row in placed.where(F.col("role") == HOME).collect()) == list(range(600))
     assert min(row["count"] for row in members.groupBy("id").count().collect()) >= 2
 
 
-def test_links_across_many_shards_are_true_and_nearly_complete(spark, configure):
+def test_a_huge_group_of_near_copies_visits_nobody(spark):
+    vectors = planted(0, [(4000, 0.1)])
+    placed = dealt(spark, vectors, shard_size=128)
+    assert placed.count() < 4 * 4000 and placed.where(F.col("role") == VISITOR).isEmpty()
+    assert placed.select(F.count_distinct("core")).first()[0] == 1
+
+
+@pytest.mark.parametrize("spread", [0.1, np.linspace(0.03, 0.3, 700)[:, None]], ids=["tight", "frayed"])
+def test_links_across_many_shards_are_true_and_nearly_complete(spark, configure, spread):
     configure(NO_BROADCASTS)
-    vectors = planted(800, [(700, 0.1), (60, 0.27), *[(2, 0.26)] * 150, *[(3, 0.05)] * 30, (20, 0)])
+    vectors = planted(800, [(700, spread), (60, 0.27), *[(2, 0.26)] * 150, *[(3, 0.05)] * 30, (20, 0)])
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
-    result = search(spark, vectors, labels, GraphSearch(shard_size=256))
+    result = search(spark, vectors, labels, GraphSearch(shard_size=256, least_recall=0.98))
     n_links, components = brute_force(vectors, labels)
     assert (result.n_links <= n_links).all() and (components[result.component_id] == components).all()
     recall = min(result.n_links.sum() / n_links.sum(), (result.n_links / n_links).mean())
