@@ -1,6 +1,6 @@
 """Helpers for the Python side of a task: bounded slices of text, lists as flat arrays, and state kept per worker."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import TypeVar
@@ -28,6 +28,11 @@ class Ragged:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def of(cls, lists: Sequence[np.ndarray]) -> "Ragged":
+        """One or more arrays."""
+        return cls(np.concatenate(lists), offsets_of(list(map(len, lists))))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storefolio.llm.batches import Ragged, offsets_of, text_slices
-from storefolio.llm.components import connected_components
+from storefolio.llm.batches import Ragged, text_slices
+from storefolio.llm.components import connected_components, unite
 from storefolio.llm.corpus import ids_and_texts, split_by_ids
+from storefolio.llm.link_counts import with_link_counts
 from storefolio.llm.shingles import Similarity
-from storefolio.llm.signature_tree import link_similar_sets
+from storefolio.llm.signature_tree import similar_pairs
 from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint
 
@@ -49,17 +50,24 @@ NEIGHBOURHOOD = ["size_class", "anchor"]
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links reach, its own included.
 
     No link is missed and none is made up, but for collisions of 64-bit hashes. A text that is null or has no word
     links with nothing, and neither does a row with a null id, whose component is null. Rows that share an id share
     a component, whatever their texts. Other columns are not read.
+
+    ``count_links`` adds ``n_links``, the other documents that link directly. That takes a comparison of all distinct
+    texts within each group, which the groups alone do not.
     """
     profiles = _profiles(docs, similarity)
-    sizes = profiles.where("is_own_class").select("doc_id", "n_shingles")
-    return _with_component(sizes, _components(docs, profiles, similarity, block_shingles), "doc_id", "component_id")
+    sets = profiles.where("is_own_class").select("doc_id", "n_shingles", "set_hash")
+    groups = _with_component(sets, _components(docs, profiles, similarity, block_shingles), "doc_id", "component_id")
+    return (with_link_counts(groups, docs, similarity, block_shingles) if count_links else groups).drop("set_hash")
 
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -212,7 +220,8 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     def join(tile: pa.Table) -> pa.Table:
         sets = [own for batch in text_slices(tile.to_batches()) for own in similarity.shingle_sets(batch["text"])]
         ids, firsts, labels = np.unique(tile["label"].to_numpy(), return_index=True, return_inverse=True)
-        link_similar_sets(Ragged(np.concatenate(sets), offsets_of(list(map(len, sets)))), labels, similarity.percent)
+        for lefts, rights in similar_pairs(Ragged.of(sets), labels, similarity.percent):
+            unite(labels, lefts, rights)
         linked = ids[labels[firsts]]
         return pa.table({"label": ids[linked < ids], "linked": linked[linked < ids]})
 

@@ -5,6 +5,7 @@ range of their sizes, so the bits that two nodes have in common bound the overla
 two leaves they are that overlap.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -12,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 
 from storefolio.llm.batches import Ragged
-from storefolio.llm.components import unite
 
 FAN_OUT = 4
 # The most 64-bit words in the leaves of one tree, and in the node pairs that are compared in one step.
 TREE_WORDS = 1 << 22
 STEP_WORDS = 1 << 18
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -39,7 +41,7 @@ class Level:
             np.maximum.reduceat(self.most_bits, starts),
         )
 
-    def promising(self, lefts: np.ndarray, rights: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    def promising(self, lefts: np.ndarray, rights: np.ndarray, percent: int) -> Pairs:
         """The node pairs whose greatest possible overlap is enough for their smallest sets."""
         needed = -(-percent * (self.smallest[lefts] + self.smallest[rights]) // (100 + percent))
         room = np.minimum(self.largest, self.most_bits)
@@ -49,8 +51,11 @@ class Level:
         return lefts[overlaps], rights[overlaps]
 
 
-def link_similar_sets(sets: Ragged, labels: np.ndarray, percent: int, members: np.ndarray | None = None) -> None:
-    """``unite`` the labels of all non-empty sets whose Jaccard similarity is ``percent`` or more."""
+def similar_pairs(sets: Ragged, labels: np.ndarray, percent: int, members: np.ndarray | None = None) -> Iterator[Pairs]:
+    """The pairs of non-empty sets with different ``labels`` and a Jaccard similarity of ``percent`` or more.
+
+    They come in batches, perhaps more than once. A caller that unites labels in between is spared further pairs.
+    """
     members = np.arange(len(sets)) if members is None else members
     own = sets.take(members)
     tokens = pa.array(own.values).dictionary_encode().indices.to_numpy()
@@ -59,7 +64,7 @@ def link_similar_sets(sets: Ragged, labels: np.ndarray, percent: int, members: n
     if len(members) * width > TREE_WORDS and len(members) > 2:
         # Any two sets meet in some two thirds of the tile.
         for thirds in combinations(np.array_split(members, 3), 2):
-            link_similar_sets(sets, labels, percent, np.concatenate(thirds))
+            yield from similar_pairs(sets, labels, percent, np.concatenate(thirds))
     elif width:
         shared = np.flatnonzero(is_shared[tokens])
         owners, bits = own.owners()[shared], (np.cumsum(is_shared) - 1)[tokens[shared]]
@@ -73,11 +78,11 @@ def link_similar_sets(sets: Ragged, labels: np.ndarray, percent: int, members: n
         levels = [Level(bitmaps.reshape(-1, width)[order], sizes[order], sizes[order], n_bits[order])]
         while len(levels[-1].bitmaps) > 1:
             levels.append(levels[-1].parents())
-        _traverse(levels, members[order], labels, percent)
+        yield from _traverse(levels, members[order], labels, percent)
 
 
-def _traverse(levels: list[Level], leaves: np.ndarray, labels: np.ndarray, percent: int) -> None:
-    """Descend depth first, so that links are found early and nodes within one component need not be compared."""
+def _traverse(levels: list[Level], leaves: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[Pairs]:
+    """Descend depth first, so that links are found early and nodes with one common label need not be compared."""
     step = max(STEP_WORDS // (levels[0].bitmaps.shape[1] * FAN_OUT**2), 1)
     left_children, right_children = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
     pending = [(len(levels) - 2, np.zeros(1, np.int64), np.zeros(1, np.int64))]
@@ -95,4 +100,4 @@ def _traverse(levels: list[Level], leaves: np.ndarray, labels: np.ndarray, perce
             parts = (slice(start, start + step) for start in range(0, len(lefts), step))
             pending += ((height - 1, lefts[part], rights[part]) for part in parts)
         else:
-            unite(labels, leaves[lefts], leaves[rights])
+            yield leaves[lefts], leaves[rights]

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefolio.llm import jaccard, queries, signature_tree
-from storefolio.llm.batches import Ragged, offsets_of
-from storefolio.llm.components import connected_components
+from storefolio.llm.batches import Ragged
+from storefolio.llm.components import connected_components, unite
 from storefolio.llm.corpus import WORD_PATTERN, read_corpus_table
 from storefolio.llm.jaccard import keep_one_per_group, similar_groups
 from storefolio.llm.shingles import Similarity
@@ -74,10 +74,11 @@ def test_a_tree_links_exactly_the_similar_sets(monkeypatch, most_words):
     chance = random.Random(0)
     starts = (chance.randrange(0, 100, 10) for _ in range(130))
     sets = dict(enumerate(set(chance.sample(range(start, start + 14), chance.randint(1, 14))) for start in starts))
-    tokens = np.array([token for own in sets.values() for token in own])
-    flat = Ragged(tokens, offsets_of(list(map(len, sets.values()))))
-    labels = np.arange(len(sets))
-    signature_tree.link_similar_sets(flat, labels, 70)
+    flat, labels = Ragged.of([np.array(list(own)) for own in sets.values()]), np.arange(len(sets))
+    pairs = {frozenset(pair) for batch in signature_tree.similar_pairs(flat, labels, 70) for pair in zip(*batch)}
+    assert pairs == {frozenset((a, b)) for a, b in combinations(sets, 2) if are_similar(sets[a], sets[b], 70)}
+    for batch in signature_tree.similar_pairs(flat, labels, 70):
+        unite(labels, *batch)
     assert dict(enumerate(labels)) == brute_force(sets, 70)
 
 
@@ -91,6 +92,15 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, configure, similarity,
     assert bag(result.collect()) == expected_rows(rows, similarity)
 
 
+def test_direct_links_are_counted_exactly(spark):
+    rows = [*odd_rows(), *edited_families(seed=2)]
+    sets = {doc_id: shingles(text, 2) for doc_id, text in rows if doc_id is not None}
+    n_links = {key: sum(are_similar(sets[key], sets[other], 75) for other in sets if other != key) for key in sets}
+    counted = similar_groups(documents(spark, rows), Similarity(2, 75), block_shingles=5000, count_links=True)
+    assert counted.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert bag(counted.select("doc_id", "n_links").collect()) == bag((key, n_links.get(key, 0)) for key, _ in rows)
+
+
 @pytest.fixture
 def tile_sizes(monkeypatch):
     """The number of documents in each tile that the test's joins compare."""
@@ -116,8 +126,8 @@ def test_pages_from_one_template_cost_linear_work_and_keep_their_links(spark, ti
     template = prose(160, seed=0)
     rows = [(n, f"{template} {prose(25 + n % 2 * 20, n)}") for n in range(1, 1000)] + [(1000, template)]
     groups = similar_groups(documents(spark, rows), block_shingles=50 * 256)
-    assert bag(groups.collect()) == expected_rows(rows, Similarity())
-    assert groups.select("component_id").distinct().count() == 501
+    # The bare template has 86% of an even page's shingles and 78% of an odd one's; no two pages link.
+    assert dict(groups.drop("n_shingles").collect()) == {n: n if n % 2 else 2 for n in range(1, 1001)}
     assert max(tile_sizes) < 200 and sum(tile_sizes) < 5 * len(rows)
 
 
@@ -131,8 +141,8 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_two_texts_under_one_id_join_their_groups(spark):
     first, second = prose(100, seed=1), prose(100, seed=2)
-    groups = similar_groups(documents(spark, [(1, f"{first} a"), (2, first), (2, second), (3, f"{second} b")]))
-    assert [row.component_id for row in groups.collect()] == [1] * 4
+    docs = documents(spark, [(1, f"{first} a"), (2, first), (2, second), (3, f"{second} b")])
+    assert [row[2:] for row in similar_groups(docs, count_links=True).collect()] == [(1, 1)] * 4
 
 
 def test_an_empty_table_stays_empty(spark):
