@@ -191,19 +191,21 @@ class Access(_Relations):
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
         sizes = self.people.groupBy("cohort").count()
-        admitted = lookup(self._folder_cohorts(), sizes, "cohort", "inner")
+        folder_cohorts = self._folder_cohorts()
+        admitted = lookup(folder_cohorts, sizes, "cohort", "inner")
         by_folder = admitted.groupBy("governing_folder").agg(F.sum("count").alias("grouped"))
-        by_share = self._share_only_readers().groupBy("file_id").agg(F.count("*").alias("shared"))
+        by_share = self._share_only_readers(folder_cohorts).groupBy("file_id").agg(F.count("*").alias("shared"))
         reader_count = F.zeroifnull("grouped") + F.zeroifnull("shared")
         return self._per_document(by_folder, by_share).select("file_id", reader_count.alias("reader_count"))
 
     def per_user(self, users: DataFrame) -> DataFrame:
         """For each address in the directory or with access: the documents it reads, and those only through a share."""
         sizes = self.documents.groupBy("governing_folder").count()
-        opened = lookup(self._folder_cohorts(), sizes, "governing_folder", "inner")
+        folder_cohorts = self._folder_cohorts()
+        opened = lookup(folder_cohorts, sizes, "governing_folder", "inner")
         by_cohort = opened.groupBy("cohort").agg(F.sum("count").alias("grouped"))
         grouped = lookup(self.people, by_cohort, "cohort", "inner")
-        shared = self._share_only_readers().select("user_email", F.lit(True).alias("shared"))
+        shared = self._share_only_readers(folder_cohorts).select("user_email", F.lit(True).alias("shared"))
         listed = users.select(email_address("email").alias("user_email"), F.lit(True).alias("listed")).dropna()
         routes = grouped.unionByName(shared, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
         return routes.groupBy("user_email").agg(
@@ -213,7 +215,7 @@ class Access(_Relations):
         )
 
     def _folder_readers(self, group_emails: DataFrame | None) -> DataFrame:
-        admitted = self.grants.join(group_emails or self.group_emails(), "group_name")
+        admitted = many_to_many_join(self.grants, group_emails or self.group_emails(), "group_name")
         return admitted.groupBy("governing_folder").agg(F.sort_array(F.collect_set("user_email")).alias("grouped"))
 
     def _with_readers(self, rows: DataFrame, by_folder: DataFrame) -> DataFrame:
@@ -223,12 +225,12 @@ class Access(_Relations):
         return both.withColumn("user_emails", F.coalesce(merged, "grouped", "shared", nobody))
 
     def _folder_cohorts(self) -> DataFrame:
-        return self.grants.join(self.members, "group_name").select("governing_folder", "cohort").distinct()
+        return many_to_many_join(self.grants, self.members, "group_name").drop("group_name").distinct()
 
-    def _share_only_readers(self) -> DataFrame:
+    def _share_only_readers(self, folder_cohorts: DataFrame) -> DataFrame:
         """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
         shared = self.shares.join(self.documents, "file_id").join(self.people, "user_email", "left")
-        return shared.join(self._folder_cohorts(), ["governing_folder", "cohort"], "left_anti")
+        return shared.join(folder_cohorts, ["governing_folder", "cohort"], "left_anti")
 
     def _per_document(self, by_folder: DataFrame, by_file: DataFrame) -> DataFrame:
         return lookup(self.documents.join(by_file, "file_id", "left"), by_folder, "governing_folder")

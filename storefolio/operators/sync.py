@@ -54,6 +54,9 @@ class Sync:
 
         registry = source.read("file_hashes")
         old_chunks = with_chunk_metadata(source.read("docs_chunks")).join(changed_ids, "file_id", "left_semi")
+        if in_place:
+            # Of the other buckets only the metadata is read.
+            old_chunks = with_chunk_metadata(written["docs_chunks"].rows_of(old_chunks.select("metadata")))
         merged = changes.merge_registry(registry, changed_ids, self.decoded)
         steps = [partial(checkpoint, old_chunks), partial(checkpoint, merged), partial(next_chunk_id, source)]
         old_chunks, merged, first_id = run_together(source.spark, steps)

@@ -6,7 +6,7 @@ from storefolio.operators.reshape import structured_records
 from storefolio.retail.assistant import PASSAGES_PER_QUESTION, Assistant
 from storefolio.retail.landing import EXTRACTED
 from storefolio.retail.search import CHUNK_INDEX_FOLDER, SecureChunkIndex
-from storefolio.retail.tables import LAYOUTS
+from storefolio.retail.tables import LAYOUTS, read_records
 from storefolio.sources.tables import Tables
 
 
@@ -53,4 +53,8 @@ def agent_answers(
 def _assistant(spark: SparkSession, input_dir: str, questions: DataFrame | None) -> Assistant:
     source = Tables(spark, input_dir)
     asked = source.empty("questions").unionByName(questions, True) if questions else source.read("questions")
-    return Assistant.of(asked, structured_records(source.read_spread(EXTRACTED), LAYOUTS))
+    if not source.exists(EXTRACTED):
+        return Assistant.of(asked, read_records(source))
+    # Payloads are parsed once, into a table of which each later pass reads only its own columns.
+    records = structured_records(source.read_spread(EXTRACTED), LAYOUTS)
+    return Assistant.of(asked, Tables.for_output(spark, None).replace("records", records))

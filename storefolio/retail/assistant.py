@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefolio.functions.columns import once
 from storefolio.functions.text import empty_to_null, tokens
 from storefolio.operators.joins import broadcast_if_small
 from storefolio.operators.reshape import by_doc_type
@@ -40,9 +39,8 @@ class Assistant:
 
     @classmethod
     def of(cls, questions: DataFrame, records: DataFrame) -> "Assistant":
-        """Read questions that have a unique ``question_id`` and a ``question``."""
-        asked = checkpoint_spread(questions).withColumn("words", once(wording.question_words("question")))
-        asked, records = run_together(records.sparkSession, [partial(checkpoint, asked), partial(checkpoint, records)])
+        """Read questions that have a unique ``question_id`` and a ``question``. The records are read several times."""
+        asked = checkpoint(checkpoint_spread(questions).withColumn("words", wording.question_words("question")))
         read = interpret_questions(asked, records, MODELS).withColumns(
             {
                 "report_name": report_asked_by(F.col("words"), VERIFIED_QUESTIONS),

@@ -27,6 +27,7 @@ class KeyedTable:
         """Write ``rows`` in place of an earlier table."""
         n_buckets = int(self.tables.spark.conf.get("spark.sql.shuffle.partitions"))
         self._write(rows, n_buckets, self._path)
+        self.tables.add_mark(self.name, "version", uuid.uuid4().hex)
         self.tables.add_mark(self.name, "buckets", n_buckets)
 
     def is_written(self) -> bool:
@@ -80,7 +81,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, n_buckets: int, path: str) -> None:
         dealt = rows.withColumn(BUCKET, _bucket_of(self.key, n_buckets)).hint("rebalance", BUCKET)
-        dealt.sortWithinPartitions(BUCKET, self.key).write.parquet(path, "overwrite", BUCKET)
+        writer = dealt.sortWithinPartitions(BUCKET, self.key).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, "overwrite", BUCKET)
 
     def _in_buckets_of(self, keys: DataFrame, how: str) -> tuple[DataFrame, list[int]]:
         wanted = broadcast_if_small(keys.toDF("wanted").distinct())

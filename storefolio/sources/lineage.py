@@ -35,12 +35,15 @@ class Derivation:
     ) -> tuple[DataFrame, str]:
         """The stream of the origin's rows that the table lacks, and the checkpoint folder to run it with.
 
-        ``arrivals`` stands in for the origin, and ``empty`` is called if the table has to start again.
+        ``arrivals`` stands in for the origin, and ``empty`` is called if the table has to start again. A table
+        that neither a build nor such a stream wrote is refused and left as it is.
         """
         version = "given" if arrivals else self.source.mark(self.origin, "version") or "first"
         generation = self.target.mark(self.name, "stream")
         is_current = generation and Location(self.target.spark, f"{checkpoint_dir}/{version}-{generation}").exists()
         if not is_current:
+            if self.target.size(self.name) and not self.target.mark(self.name, "version"):
+                raise ValueError(f"Table {self.name} in {self.target.folder} has another writer; build it anew first")
             if generation or arrivals or not self._is_built_from_origin():
                 empty()
             generation = uuid.uuid4().hex

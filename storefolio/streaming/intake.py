@@ -155,9 +155,15 @@ def _land(
 ) -> None:
     """Append a batch of decoded and classified files to every table of the last of ``folders``, once per batch.
 
-    Chunks are numbered above those of all the folders.
+    Chunks are numbered above those of all the folders. A table that exists and gets no rows is left alone.
     """
-    spark, append = documents.sparkSession, partial(folders[-1].append, once_for=batch_id)
+    spark, target = documents.sparkSession, folders[-1]
+    doc_types, n_failed = documents.select(F.collect_set("doc_type"), F.count("decode_error")).first()
+    has_rows = {layout.name: layout.doc_type in doc_types for layout in LAYOUTS} | {"decode_failures": n_failed > 0}
+
+    def append(name: str, rows: DataFrame) -> None:
+        if has_rows.get(name, bool(doc_types)) or not target.exists(name):
+            target.append(name, rows, once_for=batch_id)
 
     def land_extractions() -> None:
         extracted = extract()

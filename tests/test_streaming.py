@@ -265,3 +265,10 @@ def test_readers_follow_revocations_moves_and_deletions(spark, awkward_dir, feed
     add_rows(tmp_path / "arrivals", access.REVOCATIONS, [(None, None, "store-7/Inspections", "ring0", None, None)])
     feed.catch_up(follow, "library_changes")
     assert access.current_readers(spark, feed.output.folder).where("file_id = 'A%'").first().reader_count == 0
+
+
+def test_a_stream_leaves_a_table_of_unknown_origin_alone(spark, awkward_dir, tmp_path):
+    add_rows(tmp_path / "out", "store_risk", [("7", 1, 1)])
+    with pytest.raises(ValueError, match="another writer"):
+        refresh.stream_store_risk(spark, awkward_dir, str(tmp_path / "out"), str(tmp_path / "state"), None)
+    assert refresh.current_store_risk(spark, str(tmp_path / "out")).collect() == [("7", 1, 1)]
