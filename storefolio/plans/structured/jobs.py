@@ -4,7 +4,6 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefolio.operators import changes, reshape
 from storefolio.operators.classify import classification_rows
@@ -110,7 +109,7 @@ def propagate_library_changes(
         return target.replace(name, rows.unionByName(source.read(name).join(touched, "file_id", "left_anti")))
 
     def derive() -> None:
-        land(EXTRACTED, reader.extract(documents.withColumn("file_found", F.lit(True))))
+        land(EXTRACTED, reader.extract(documents))
         derived.build_all(target)
 
     classify = partial(land, CLASSIFIED, classification_rows(documents))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storefolio.operators import classify, extract, identity
 from storefolio.retail.documents import FORMS, LABELS
@@ -29,8 +30,8 @@ class DocumentReader:
         return classify.classify_documents(documents, self.labels, self.classifier)
 
     def extract(self, documents: DataFrame) -> DataFrame:
-        """The extraction rows of classified documents that have their file attached."""
-        return extract.extraction_rows(documents, self.forms, self.extractor)
+        """The extraction rows of classified documents that bring their own ``text``."""
+        return extract.extraction_rows(documents.withColumn("file_found", F.lit(True)), self.forms, self.extractor)
 
     def new_classifications(
         self, chunks: DataFrame, registry: DataFrame, staged: DataFrame, classified: DataFrame

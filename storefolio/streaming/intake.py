@@ -28,6 +28,42 @@ from storefolio.streaming.sinks import landed_ids, start_appending, start_batche
 LIBRARY_FILES = "library_files"
 
 
+class _Landing:
+    """Appends batches of decoded and classified files to every table of ``target``, each table once per batch."""
+
+    def __init__(self, target: Tables, embedder: Embedder | None, first_chunk_id: int):
+        self._target, self._embedder, self._next_id = target, embedder, first_chunk_id
+
+    def add(self, documents: DataFrame, extract: Callable[[], DataFrame], batch_id: int) -> None:
+        """Land a batch, whose extraction rows ``extract`` gives. A table that exists and gets no rows is left alone."""
+        spark = documents.sparkSession
+        doc_types, n_failed = documents.select(F.collect_set("doc_type"), F.count("decode_error")).first()
+        has_rows = {layout.name: layout.doc_type in doc_types for layout in LAYOUTS} | {"decode_failures": n_failed > 0}
+
+        def append(name: str, rows: DataFrame) -> None:
+            if has_rows.get(name, bool(doc_types)) or not self._target.exists(name):
+                self._target.append(name, rows, once_for=batch_id)
+
+        def land_extractions() -> None:
+            extracted = extract()
+            derived = (partial(append, layout.name, structured_table(extracted, layout)) for layout in LAYOUTS)
+            run_together(spark, [partial(append, EXTRACTED, extracted), *derived])
+
+        def land_chunks() -> None:
+            rows = chunk_rows(documents, self._next_id, self._embedder)
+            added = self._target.append("docs_chunks", rows, once_for=batch_id)
+            self._next_id = added.select(F.greatest(F.max("chunk_id") + 1, F.lit(self._next_id))).first()[0]
+
+        plain = {
+            "staged_files": changes.stage_rows(documents),
+            "file_hashes": documents.select("doc_id", "sha256").sortWithinPartitions("doc_id"),
+            "decode_failures": changes.failure_rows(documents),
+        }
+        run_together(spark, [land_extractions, land_chunks, *(partial(append, *table) for table in plain.items())])
+        # Classification makes a file known, so it lands last: until then a replay finds the same new files.
+        append(CLASSIFIED, classification_rows(documents))
+
+
 def stream_documents(
     spark: SparkSession,
     input_dir: str,
@@ -56,16 +92,18 @@ def live_add(
 
     A file is new if neither folder has classified it. Only its first usable version counts, so the feed must arrive in
     the order of ``change_id``. The output holds the new files' registry, stage, chunk, landing and structured rows. An
-    undecodable file lands as ``UNKNOWN``, with its reason in ``decode_failures``.
+    undecodable file lands as ``UNKNOWN``, with its reason in ``decode_failures``. Chunks are numbered above all that
+    either folder holds when the stream starts.
     """
     source, target = Tables(spark, input_dir), Tables(spark, output_dir)
     target.require_apart_from(source)
+    landing = _Landing(target, embedder, next_chunk_id(source, target))
 
     def process(feed: DataFrame, batch_id: int) -> None:
         known = landed_ids(source, CLASSIFIED, feed).union(landed_ids(target, CLASSIFIED, feed)).distinct()
         new_files = changes.first_versions(feed).join(known, "file_id", "left_anti")
         documents = checkpoint(reader.classify(decode_files(new_files, decoders)))
-        _land(documents, partial(_extractions, documents, reader), embedder, [source, target], batch_id)
+        landing.add(documents, lambda: checkpoint(reader.extract(documents)), batch_id)
 
     return [start_batches(arrivals or source.stream("library_changes"), process, checkpoint_dir, interval)]
 
@@ -91,6 +129,7 @@ def folder_to_search(
     """
     target, granted = Tables(spark, output_dir), Tables(spark, access_dir or output_dir)
     findings, chunks = target.below(search.FINDINGS_INDEX_FOLDER), target.below(search.CHUNK_INDEX_FOLDER)
+    landing = _Landing(target, None, next_chunk_id(target))
 
     def index(documents: DataFrame, extracted: DataFrame, segment: int) -> None:
         passages = search.indexable_chunks(passage_rows(documents))
@@ -115,8 +154,8 @@ def folder_to_search(
     def process(files: DataFrame, batch_id: int) -> None:
         decoded = checkpoint(decode_files(files, decoders))
         documents = checkpoint(reader.classify(changes.as_documents(decoded, file_ids)))
-        extracted = _extractions(documents, reader)
-        land = partial(_land, documents, lambda: extracted, None, [target], batch_id)
+        extracted = checkpoint(reader.extract(documents))
+        land = partial(landing.add, documents, lambda: extracted, batch_id)
         run_together(spark, [land, partial(index, documents, extracted, batch_id), partial(admit, documents, batch_id)])
 
     # An empty first segment lets both indexes be searched before any file has come.
@@ -142,47 +181,6 @@ def answers_from_indexes(spark: SparkSession, output_dir: str, requests: DataFra
     return DataFrame.union(*run_together(spark, [findings, chunks])).toDF(*columns, "source_name", "hit_text")
 
 
-def _extractions(documents: DataFrame, reader: DocumentReader) -> DataFrame:
-    return checkpoint(reader.extract(documents.withColumn("file_found", F.lit(True))))
-
-
-def _land(
-    documents: DataFrame,
-    extract: Callable[[], DataFrame],
-    embedder: Embedder | None,
-    folders: Sequence[Tables],
-    batch_id: int,
-) -> None:
-    """Append a batch of decoded and classified files to every table of the last of ``folders``, once per batch.
-
-    Chunks are numbered above those of all the folders. A table that exists and gets no rows is left alone.
-    """
-    spark, target = documents.sparkSession, folders[-1]
-    doc_types, n_failed = documents.select(F.collect_set("doc_type"), F.count("decode_error")).first()
-    has_rows = {layout.name: layout.doc_type in doc_types for layout in LAYOUTS} | {"decode_failures": n_failed > 0}
-
-    def append(name: str, rows: DataFrame) -> None:
-        if has_rows.get(name, bool(doc_types)) or not target.exists(name):
-            target.append(name, rows, once_for=batch_id)
-
-    def land_extractions() -> None:
-        extracted = extract()
-        derived = (partial(append, layout.name, structured_table(extracted, layout)) for layout in LAYOUTS)
-        run_together(spark, [partial(append, EXTRACTED, extracted), *derived])
-
-    def land_chunks() -> None:
-        append("docs_chunks", chunk_rows(documents, next_chunk_id(*folders), embedder))
-
-    plain = {
-        "staged_files": changes.stage_rows(documents),
-        "file_hashes": documents.select("doc_id", "sha256").sortWithinPartitions("doc_id"),
-        "decode_failures": changes.failure_rows(documents),
-    }
-    run_together(spark, [land_extractions, land_chunks, *(partial(append, *table) for table in plain.items())])
-    # Classification makes a file known, so it lands last: until then a replay finds the same new files.
-    append(CLASSIFIED, classification_rows(documents))
-
-
 def added_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """What became of each file that ``live_add`` took in."""
     target = Tables(spark, output_dir)

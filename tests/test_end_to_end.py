@@ -1,5 +1,8 @@
 """From an empty start to reports and search hits, the way a team would chain the jobs."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from storefolio.plans.ingest.jobs import sync_library
 from storefolio.plans.landing.jobs import run_task_cycle
 from storefolio.plans.monitoring.jobs import latest_runs
@@ -65,7 +68,7 @@ def test_batch_jobs_and_streams_take_turns_in_one_folder(spark, tmp_path):
     assert tables.read("docs_chunks").select("chunk_id").distinct().count() == 4
 
 
-def test_a_dropped_file_is_found_by_those_who_may_read_it_until_they_may_not(spark, tmp_path):
+def test_a_dropped_file_is_found_by_those_who_may_read_it_until_they_may_not(spark, tmp_path, monkeypatch):
     # The people are made up for the test.
     rights = {
         "library_folders": [("store-7", ["team"]), ("store-8", [])],
@@ -86,15 +89,18 @@ def test_a_dropped_file_is_found_by_those_who_may_read_it_until_they_may_not(spa
         await_all(intake.folder_to_search(spark, str(library), output.folder, str(tmp_path / "state"), None, granted))
 
     def found(job, column):
-        return {(row.request_id, row[column]) for row in job(spark, granted, output.folder).collect()}
+        return sorted((row.request_id, row[column]) for row in job(spark, granted, output.folder).collect())
 
     drop({"store-8/shelf.pdf": pdf(AUDIT), "store-7/torn.pdf": b"not a PDF, made up for the test"})
-    assert found(hybrid_search, "file_name") == found(secure_chunk_search, "full_name") == set()
-    drop({"store-7/Repairs/ours.pdf": pdf(WORK_ORDER), "store-8/theirs.pdf": pdf(WORK_ORDER)})
-    assert found(hybrid_search, "file_name") == {(1, "ours.pdf"), (1, "theirs.pdf")}
-    assert found(secure_chunk_search, "full_name") == {(2, "store-7/Repairs/ours.pdf")}
+    assert found(hybrid_search, "file_name") == found(secure_chunk_search, "full_name") == []
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="division"):
+        stopped.setattr(intake, "classification_rows", lambda _: 1 / 0)
+        drop({"store-7/Repairs/ours.pdf": pdf(WORK_ORDER), "store-8/theirs.pdf": pdf(WORK_ORDER)})
+    drop({})
+    assert found(hybrid_search, "file_name") == [(1, "ours.pdf"), (1, "theirs.pdf")]
+    assert found(secure_chunk_search, "full_name") == [(2, "store-7/Repairs/ours.pdf")]
     assert sorted(len(row.user_emails) for row in output.read("document_readers").collect()) == [0, 0, 1, 1]
     assert [output.read(name).count() for name in ("decode_failures", "maintenance_orders")] == [1, 2]
 
     update_chunk_access(spark, write_tables(tmp_path / "revoked", **rights), output.folder, chunks_dir=output.folder)
-    assert found(secure_chunk_search, "full_name") == set()
+    assert found(secure_chunk_search, "full_name") == []
