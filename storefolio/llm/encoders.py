@@ -28,11 +28,11 @@ SPACE, LINE_FEED = 0x20, 0x0A
 # The first bytes, in UTF-8, of the control characters and of all white space.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# The more text is encoded together, the fewer of its words are distinct.
-BATCH_BYTES = 8 << 20
+# The more text is encoded together, the fewer of its words are distinct, but it takes some 15 times its size.
+BATCH_BYTES = 2 << 20
 WORDS_PER_TEXT = 256
 # A worker remembers the words that it meets first, which are mostly the common ones, up to this size with their ids.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 16 << 20
 
 
 def byte_alphabet() -> str:
@@ -74,6 +74,7 @@ class Encoder:
             for part in text_slices([batch], limit):
                 yield part, ids.slice(done, done + part.num_rows)
                 done += part.num_rows
+            pa.default_memory_pool().release_unused()
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each list of ids."""

@@ -111,7 +111,7 @@ def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
     """Write the corpus as compressed token ids, and read back each document's place, length and checksum."""
     path = output_dir or work_folder(spark)
     write_token_files(read_corpus_table(spark, sf_dir, "documents"), path, END_ID)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
+    return read_token_files(spark, path, with_ids=False)
 
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:

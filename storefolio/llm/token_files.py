@@ -10,6 +10,7 @@ all second bytes and so on:
   compressed ids, as in ``Grammar``.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +19,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefolio.llm.batches import cut_bytes, offsets_of
+from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.corpus import ids_and_texts
-from storefolio.llm.encoders import ID_TYPE, tokenizers_encoder
+from storefolio.llm.encoders import tokenizers_encoder
 from storefolio.llm.grammar import Grammar, re_pair
 
 SHARD_TEXT_BYTES = 1 << 20
@@ -74,27 +75,26 @@ def write_token_files(
     shards.write.options(**WRITER_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``packed_ids``.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Each stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids_crc32`` and ``packed_ids``.
 
-    The ids are little-endian unsigned 32-bit integers, and include the end id.
+    The ids are little-endian unsigned 32-bit integers, and include the end id. Unless ``with_ids``, they are expanded
+    for their checksum alone and do not leave the task.
     """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
-            offsets = offsets_of(_unpack(shard["doc_lengths"]))
-            ids = _grammar(shard).expand(0, shard["n_tokens"])
-            yield pa.record_batch(
-                {
-                    "doc_id": _unpack(shard["doc_ids"], "<i8"),
-                    "start": shard["start"] + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "packed_ids": cut_bytes(ids.view(np.uint8), offsets * ID_TYPE.itemsize).cast(pa.binary()),
-                }
-            )
-
-    schema = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
-    return _placed_shards(spark, path).mapInArrow(expand, schema)
+            ids = Ragged(_grammar(shard).expand(0, shard["n_tokens"]), offsets_of(_unpack(shard["doc_lengths"])))
+            columns = {
+                "doc_id": _unpack(shard["doc_ids"], "<i8"),
+                "start": shard["start"] + ids.offsets[:-1],
+                "n_tokens": np.diff(ids.offsets),
+                "ids_crc32": list(map(zlib.crc32, ids)),
+            }
+            yield pa.record_batch(columns | {"packed_ids": [own.tobytes() for own in ids]} if with_ids else columns)
+
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return _placed_shards(spark, path).mapInArrow(expand, f"{schema}, packed_ids binary" if with_ids else schema)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:

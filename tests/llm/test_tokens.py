@@ -166,7 +166,9 @@ def test_files_hold_all_documents_in_order_and_are_read_from_anywhere(spark, row
     write_token_files(documents(spark, rows[::-1]), path, end_id=2, shard_bytes=500)
     stored = sorted((doc_id, [*encode_whole(text).ids, 2]) for doc_id, text in rows if doc_id is not None)
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
-    expected = [(doc_id, start, len(ids), packed(ids)) for (doc_id, ids), start in zip(stored, starts)]
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(packed(ids)), packed(ids)) for (doc_id, ids), start in zip(stored, starts)
+    ]
     assert bag(read_token_files(spark, path).collect()) == bag(expected)
 
     stream = [token for _, ids in stored for token in ids]
