@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storefolio.functions.values import store_number
 from storefolio.operators.reshape import Layout
+from storefolio.sources.tables import literal_rows
 
 
 @dataclass(frozen=True)
@@ -96,21 +97,49 @@ def _resolve(name: str, synonyms: Mapping[str, Sequence[str]], kind: str) -> str
     return matches[0]
 
 
-def metric_query(table: DataFrame, model: TableModel, request: MetricRequest) -> DataFrame:
-    """One row per occurring combination of the request's dimensions, with one column per measure."""
-    for name, wanted in request.where.items():
-        column, values = model.dimension(name), map(F.lit, [wanted] if isinstance(wanted, str) else wanted)
-        table = table.where(F.col(column).isin(*(map(store_number, values) if column == "store_number" else values)))
-    measures = dict.fromkeys(model.measure(name) for name in request.measures)
-    dimensions = [model.dimension(name) for name in request.dimensions]
-    return table.groupBy(*dimensions).agg(*(measure.aggregate().alias(measure.name) for measure in measures))
+def metric_query(records: DataFrame, models: Sequence[TableModel], requests: Sequence[MetricRequest]) -> DataFrame:
+    """One row per request, occurring combination of its dimensions, and measure, from the stacked ``records``.
 
+    A record is repeated for the requests that it counts for, so one scan and one aggregation answer them all. Requests
+    are numbered from 1. One without dimensions gets its rows even if no record passes its filter.
+    """
+    if not requests or not all(request.measures for request in requests):
+        raise ValueError("There must be a request, and each must name a measure")
+    asked = {number: (request, find_table(request.table, models)) for number, request in enumerate(requests, start=1)}
+    width = max(len(request.dimensions) for request in requests)
+    keys = ["request_number", *(f"dimension_{place}" for place in range(1, width + 1))]
+
+    def group(number: int, request: MetricRequest, model: TableModel) -> Column:
+        values = [F.lit(number), *(F.col(model.dimension(name)) for name in request.dimensions)]
+        values += [F.lit(None).cast("string")] * (len(keys) - len(values))
+        return F.when(_counts_for(request, model), F.struct(*(value.alias(key) for value, key in zip(values, keys))))
+
+    def figure(number: int, measure: Measure) -> Column:
+        is_own = F.col("request_number") == number
+        value = measure.aggregate(is_own & F.isnotnull("doc_type"))
+        return F.when(is_own, F.struct(F.lit(measure.name).alias("measure_name"), value.alias("measure_value")))
+
+    groups = F.array(*(group(number, request, model) for number, (request, model) in asked.items()))
+    grouped = records.select("*", F.inline(groups)).dropna(subset="request_number")
+    if totals := [{"request_number": number} for number, (request, _) in asked.items() if not request.dimensions]:
+        blanks = literal_rows(records.sparkSession, totals, "request_number int")
+        grouped = grouped.unionByName(blanks, allowMissingColumns=True)
+    figures = (
+        figure(number, measure)
+        for number, (request, model) in asked.items()
+        for measure in dict.fromkeys(map(model.measure, request.measures))
+    )
+    measured = grouped.groupBy(keys).agg(F.array_compact(F.array(*figures)).alias("figures"))
+    return measured.select(*keys, F.inline("figures"))
 
-def one_row_per_measure(result: DataFrame, dimension_count: int) -> DataFrame:
-    """A ``metric_query`` result in long form, so that the results of different requests can be stacked."""
-    dimensions = [f"dimension_{number}" for number in range(1, dimension_count + 1)]
-    measures = result.columns[dimension_count:]
-    return result.toDF(*dimensions, *measures).unpivot(dimensions, measures, "measure_name", "measure_value")
+
+def _counts_for(request: MetricRequest, model: TableModel) -> Column:
+    """Whether a stacked record is of the request's table and passes its filter."""
+    passes = F.col("doc_type") == model.layout.doc_type
+    for name, wanted in request.where.items():
+        column, values = model.dimension(name), map(F.lit, [wanted] if isinstance(wanted, str) else wanted)
+        passes &= F.col(column).isin(*(map(store_number, values) if column == "store_number" else values))
+    return passes
 
 
 def store_measures(records: DataFrame, models: Sequence[TableModel]) -> DataFrame:

@@ -6,7 +6,6 @@ tables also runs on a folder that holds only those, such as the one that ``refre
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,16 +110,9 @@ def metric_query(
     spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest] = OVERVIEW_REQUESTS
 ) -> DataFrame:
     """Compute measures by dimensions, named directly or by synonym, with one row per request, group and measure."""
-
-    def answer(number: int, request: MetricRequest) -> DataFrame:
-        model = metrics.find_table(request.table, MODELS)
-        result = metrics.metric_query(_records(spark, input_dir, model), model, request)
-        return metrics.one_row_per_measure(result, len(request.dimensions)).select(
-            F.lit(number).alias("request_number"), "*"
-        )
-
-    answers = (answer(number, request) for number, request in enumerate(requests, start=1))
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), answers)
+    named = [metrics.find_table(request.table, MODELS) for request in requests]
+    models = [model for model in MODELS if model in named] or MODELS
+    return metrics.metric_query(_records(spark, input_dir, *models), models, requests)
 
 
 def store_measures(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def read_records(tables: Tables, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     """Stacked structured rows from a folder's extraction table or, if it holds only those, from the written tables."""
     if not tables.exists(EXTRACTED) and all(tables.exists(layout.name) for layout in layouts):
         return stored_records(tables, layouts)
-    return structured_records(tables.read(EXTRACTED), layouts)
+    read = tables.read_spread if len(layouts) == len(LAYOUTS) else tables.read
+    return structured_records(read(EXTRACTED), layouts)
 
 
 def document_outcomes(classified: DataFrame, extracted: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from storefolio.operators.metrics import MetricRequest
 from storefolio.operators.quality import approx_document_counts
 from storefolio.plans.monitoring import jobs as monitoring
-from storefolio.plans.reports.jobs import metric_query
+from storefolio.plans.reports.jobs import OVERVIEW_REQUESTS, metric_query
 from storefolio.plans.structured.jobs import preview_table
 from storefolio.retail.model import INCIDENTS, INSPECTIONS, MODELS
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, final_plan, run_sql
 
 
 def test_every_dimension_is_a_column_and_every_synonym_resolves():
@@ -49,6 +49,26 @@ def test_a_filter_can_list_several_values(spark, awkward_dir):
     assert expected and bag(result.select("dimension_1", "measure_value").collect()) == bag(expected)
 
 
+def test_all_requests_share_one_scan_and_do_not_affect_each_other(spark, awkward_dir):
+    result = metric_query(spark, awkward_dir, OVERVIEW_REQUESTS * 3)
+    alone = run_sql(awkward_dir, "metric_query")[1]
+    expected = [(number + turn * len(OVERVIEW_REQUESTS), *rest) for turn in range(3) for number, *rest in alone]
+    assert bag(result.collect()) == bag(expected)
+    assert final_plan(result).count("FileScan") == 1
+
+
+def test_a_total_over_no_records_is_zero(spark, empty_dir):
+    requests = [MetricRequest("inspection_findings", ["finding_count", "inspection_count"]), *OVERVIEW_REQUESTS]
+    result = metric_query(spark, empty_dir, requests).select("request_number", "measure_name", "measure_value")
+    assert sorted(result.collect()) == [(1, "finding_count", 0), (1, "inspection_count", 0)]
+
+
+@pytest.mark.parametrize("requests", [[], [MetricRequest("incident_reports", [])]])
+def test_asking_for_no_measure_is_refused(spark, empty_dir, requests):
+    with pytest.raises(ValueError, match="must name a measure"):
+        metric_query(spark, empty_dir, requests)
+
+
 def test_a_preview_shows_rows_of_its_table(spark, sample_dir):
     shown = preview_table(spark, sample_dir, "incident_reports", 7).collect()
     assert len(shown) == 7 and bag(shown) <= bag(run_sql(sample_dir, "incident_reports")[1])
