@@ -1,7 +1,7 @@
 """Writing a change feed into the registry, the stage and the chunk table."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +20,28 @@ from storefolio.sources.tables import Tables, literal_rows
 
 @dataclass(frozen=True)
 class Sync:
-    """The change feed of ``source``: the ids that it names, and the ``decoded`` files that it leaves current."""
+    """The change feed of ``source``, whose files are read by the built-in decoders and by ``decoders``."""
 
     source: Tables
-    changed_ids: DataFrame
-    decoded: DataFrame
+    decoders: Decoders | None = None
 
-    @classmethod
-    def of(cls, source: Tables, decoders: Decoders | None) -> "Sync":
-        """Read the feed and decode each current file once."""
-        ids = source.read("library_changes").select("file_id").distinct()
-        decoded = decode_files(changes.current_documents(source.read_spread("library_changes", "file_id")), decoders)
-        steps = [partial(broadcast_if_small, ids), partial(checkpoint, decoded)]
-        return cls(source, *run_together(source.spark, steps))
+    @cached_property
+    def changed_ids(self) -> DataFrame:
+        """Each ``file_id`` that the feed names."""
+        return broadcast_if_small(self.source.read("library_changes").select("file_id").distinct())
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """The files that the feed leaves current, each decoded once."""
+        current = changes.current_documents(self.source.read_spread("library_changes", "file_id"))
+        return checkpoint(decode_files(current, self.decoders))
 
     def write(self, target: Tables, embedder: Embedder | None) -> DataFrame:
         """Write the three tables and ``decode_failures``, and return the registry with each row's ``sync_action``.
 
         Another folder gets whole copies in buckets. In the source folder itself, only touched buckets are rewritten.
         """
-        source, changed_ids, in_place = self.source, self.changed_ids, target.is_same_as(self.source)
+        source, in_place = self.source, target.is_same_as(self.source)
         keys = {"file_hashes": "doc_id", "staged_files": "relative_path", "docs_chunks": "metadata"}
         written = {name: KeyedTable(target, name, F.col(key)) for name, key in keys.items()}
         if in_place:
@@ -52,35 +54,41 @@ class Sync:
                 others = source.read(name).join(broadcast_if_small(outdated.distinct()), keys[name], "left_anti")
                 written[name].replace(rows.unionByName(others))
 
-        registry = source.read("file_hashes")
-        old_chunks = with_chunk_metadata(source.read("docs_chunks")).join(changed_ids, "file_id", "left_semi")
-        if in_place:
-            # Of the other buckets only the metadata is read.
-            old_chunks = with_chunk_metadata(written["docs_chunks"].rows_of(old_chunks.select("metadata")))
-        merged = changes.merge_registry(registry, changed_ids, self.decoded)
-        steps = [partial(checkpoint, old_chunks), partial(checkpoint, merged), partial(next_chunk_id, source)]
-        old_chunks, merged, first_id = run_together(source.spark, steps)
+        def stored_chunks() -> DataFrame:
+            chunks = with_chunk_metadata(source.read("docs_chunks")).join(self.changed_ids, "file_id", "left_semi")
+            if in_place:
+                # Of the other buckets only the metadata is read.
+                chunks = with_chunk_metadata(written["docs_chunks"].rows_of(chunks.select("metadata")))
+            return checkpoint(chunks)
+
+        def first_free_id() -> int:
+            free = next_chunk_id(source)
+            target.append(USED_IDS, literal_rows(source.spark, [{"chunk_id": free - 1}], "chunk_id bigint"))
+            return free
+
+        decoded, old_chunks, first_id = run_together(source.spark, [lambda: self.decoded, stored_chunks, first_free_id])
+        changed_ids, registry = self.changed_ids, source.read("file_hashes")
 
         def sync_stage() -> None:
             paths = changes.staged_paths_of(source.read("library_changes"), changed_ids, registry, old_chunks)
-            merge("staged_files", paths, changes.stage_rows(self.decoded))
+            merge("staged_files", paths, changes.stage_rows(decoded))
 
         def sync_chunks() -> None:
-            target.append(USED_IDS, literal_rows(source.spark, [{"chunk_id": first_id - 1}], "chunk_id bigint"))
-            rows = changes.renewed_chunks(old_chunks, self.decoded, first_id, embedder)
+            rows = changes.renewed_chunks(old_chunks, decoded, first_id, embedder)
             merge("docs_chunks", old_chunks.select("metadata"), rows)
 
-        def sync_registry() -> None:
+        def sync_registry() -> DataFrame:
+            merged = checkpoint(changes.merge_registry(registry, changed_ids, decoded))
             if in_place:
                 owned = registry.join(changed_ids, registry_owner("doc_id") == F.col("file_id"), "left_semi")
-                doc_ids = owned.select("doc_id").union(self.decoded.select("doc_id"))
+                doc_ids = owned.select("doc_id").union(decoded.select("doc_id"))
                 merge("file_hashes", doc_ids, merged.join(doc_ids, "doc_id", "left_semi").drop("sync_action"))
             else:
                 written["file_hashes"].replace(merged.drop("sync_action"))
+            return merged
 
-        record_failures = partial(target.replace, "decode_failures", changes.failure_rows(self.decoded))
+        steps = [sync_registry, sync_chunks, partial(target.replace, "decode_failures", changes.failure_rows(decoded))]
         if in_place:
             # The old chunks and registry rows name the outdated paths, so they must outlast a stop in this step.
             sync_stage()
-        run_together(source.spark, [sync_chunks, sync_registry, record_failures, *([] if in_place else [sync_stage])])
-        return merged
+        return run_together(source.spark, steps if in_place else [*steps, sync_stage])[0]

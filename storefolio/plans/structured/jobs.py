@@ -101,7 +101,7 @@ def propagate_library_changes(
     """
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     target.require_apart_from(source)
-    sync = Sync.of(source, decoders)
+    sync = Sync(source, decoders)
     touched = broadcast_if_small(changes.touched_files(sync.changed_ids, source.read("file_hashes"), sync.decoded))
     documents = checkpoint(reader.classify(sync.decoded.join(touched, "file_id", "left_semi")))
 
