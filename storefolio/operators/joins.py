@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import sql_string
-from storefolio.session import checkpoint, run_together
+from storefolio.session import MAX_TESTED_VALUES, checkpoint, run_together
 
 PAIR_BLOCK_ROWS = 1000
 MAX_PUSHED_VALUES = 5000
@@ -50,12 +50,14 @@ def narrowed_to(table: DataFrame, column: str, wanted: DataFrame, as_prefixes: b
     """``table`` with at least the rows whose ``column`` is, or starts with, one of the strings in ``wanted``.
 
     A short list becomes a filter that reaches the scan, which then skips the files and pages that hold none of them.
-    A long one would spare few, and leaves the table as it is.
+    Of a long list Parquet's statistics would test only the least and the greatest value, so only those are passed.
+    Many prefixes leave the table as it is.
     """
-    most = MAX_PUSHED_PREFIXES if as_prefixes else MAX_PUSHED_VALUES
+    most = MAX_PUSHED_PREFIXES if as_prefixes else MAX_TESTED_VALUES
     values = [sql_string(value) for (value,) in wanted.dropna().limit(most + 1).collect()]
     if len(values) > most:
-        return table
+        span = wanted.select(F.min(wanted[0]), F.max(wanted[0]))
+        return table if as_prefixes else table.where(F.col(column).between(*span.first()))
     if as_prefixes:
         return table.where(" OR ".join([*(f"startswith({column}, {value})" for value in values), "false"]))
     return table.where(f"{column} IN ({', '.join(values) or 'NULL'})")

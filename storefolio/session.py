@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FOLDER_LOCK = threading.Lock()
 
+# Parquet tests a list of up to this many values one by one against its statistics, and a longer one by its range.
+MAX_TESTED_VALUES = 256
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,6 +35,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text is costly per byte, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Paths and search words are scattered, so their range would skip no page. Spark's own limit is ten values.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_TESTED_VALUES),
+    # Spark describes a plan anew after each of its stages, whether or not anything shows the text.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -161,3 +161,19 @@ def final_plan(frame):
     """Run a frame and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def rows_scanned(frame, column):
+    """How many rows a frame that has been run took from Parquet files, in the scans that read ``column``."""
+
+    def below(plan):
+        leaves = plan.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "AdaptiveSparkPlan":
+                yield from below(leaf.executedPlan())
+            elif leaf.nodeName().endswith("QueryStage"):
+                yield from below(leaf.plan())
+            elif "parquet" in leaf.nodeName() and column in leaf.schema().fieldNames():
+                yield leaf.metrics().apply("numOutputRows").value()
+
+    return sum(below(frame._jdf.queryExecution().executedPlan()))

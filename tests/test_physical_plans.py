@@ -20,6 +20,7 @@ from tests.helpers import (
     extracted,
     final_plan,
     request,
+    rows_scanned,
     staged,
     write_tables,
 )
@@ -85,9 +86,18 @@ def test_a_short_work_list_reads_a_small_share_of_the_stage(spark, tmp_path, con
     waiting = spark.createDataFrame([("0707_a.pdf",)], "staged_file_path string")
     attached = attach_waiting_files(waiting, Tables(spark, str(tmp_path)).read("staged_files"))
     assert [row.text for row in attached.collect()] == ["text"]
-    leaves = attached._jdf.queryExecution().executedPlan().collectLeaves()
-    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
-    assert scan.metrics().apply("numOutputRows").value() == 50
+    assert rows_scanned(attached, "text") == 50
+
+
+@pytest.mark.parametrize(("numbers", "n_files"), [([*range(20), *range(9980, 10_000)], 2), (range(3000, 3700), 1)])
+def test_scattered_and_long_work_lists_skip_the_files_without_their_paths(spark, tmp_path, numbers, n_files):
+    rows = spark.range(10_000, numPartitions=10).selectExpr(
+        "format_string('%05d_a.pdf', id) AS relative_path", "localtimestamp() AS last_modified", "string(id) AS text"
+    )
+    waiting = spark.createDataFrame([(f"{number:05}_a.pdf",) for number in numbers], "staged_file_path string")
+    attached = attach_waiting_files(waiting, Tables(spark, str(tmp_path)).replace("staged_files", rows))
+    assert sorted(int(row.text) for row in attached.collect()) == list(numbers)
+    assert rows_scanned(attached, "text") == 1000 * n_files
 
 
 def test_embeddings_are_not_shuffled_for_a_user_who_may_read_everything(spark, tmp_path, configure, monkeypatch):
