@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefolio.llm.batches import Ragged, offsets_of
@@ -98,7 +98,11 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids from position ``start`` up to ``stop`` of the whole corpus, as one (``start``, ``ids``) per shard."""
+    """The ids from position ``start`` up to ``stop`` of the whole corpus, as one (``start``, ``ids``) per shard.
+
+    The shards are first located by their counts alone. Their places then reach the scan as a filter, so grammars are
+    read only from the row groups that hold the range. Positions outside the corpus give no ids.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
@@ -107,7 +111,19 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield pa.record_batch({"start": [shard["start"] + first], "ids": ids})
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _placed_shards(spark, path).where(overlaps).mapInArrow(expand, "start bigint, ids array<int>")
+    shards = _placed_shards(spark, path).where(overlaps)
+    return shards.where(_among_places_of(shards)).mapInArrow(expand, "start bigint, ids array<int>")
+
+
+def _among_places_of(shards: DataFrame) -> Column:
+    """Whether a shard lies between the first and the last of ``shards``, in terms that Parquet statistics answer."""
+    part, offset = F.col("part"), F.col("part_offset")
+    first, last = shards.select(F.min(F.struct(part, offset)), F.max(F.struct(part, offset))).first()
+    if first is None:
+        return F.lit(False)
+    from_first = (part > first.part) | (offset >= first.part_offset)
+    up_to_last = (part < last.part) | (offset <= last.part_offset)
+    return part.between(first.part, last.part) & from_first & up_to_last
 
 
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:

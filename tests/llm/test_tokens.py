@@ -23,7 +23,7 @@ from storefolio.llm.encoders import SPLIT_PATTERN
 from storefolio.llm.grammar import re_pair
 from storefolio.llm.token_counts import SENTENCE_END, SPANS_TYPE, BorderRule, count_tokens, join_fields
 from storefolio.llm.token_files import read_token_files, read_token_range, write_token_files
-from tests.helpers import bag
+from tests.helpers import bag, rows_scanned
 from tests.llm.samples import documents, odd_rows, prose
 
 
@@ -177,6 +177,18 @@ def test_files_hold_all_documents_in_order_and_are_read_from_anywhere(spark, row
         assert [token for part in parts for token in part.ids] == stream[start:stop]
 
 
+def test_a_short_range_reads_the_grammars_of_its_own_file_alone(spark, encode_whole, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    path, texts = str(tmp_path / "tokens"), [prose(100, seed) for seed in range(80)]
+    write_token_files(documents(spark, list(enumerate(texts))), path, end_id=2, shard_bytes=1)
+    stream = [token for text in texts for token in (*encode_whole(text).ids, 2)]
+    middle = len(stream) * 9 // 16
+    found = read_token_range(spark, path, middle, middle + 5)
+    assert [token for part in sorted(found.collect()) for token in part.ids] == stream[middle : middle + 5]
+    assert 0 < rows_scanned(found, "sequence") <= len(texts) / 5
+    assert read_token_range(spark, path, len(stream), len(stream) + 5).collect() == []
+
+
 def test_copies_take_almost_no_room(spark, encode_whole, tmp_path):
     text = prose(2000, seed=3)
     write_token_files(documents(spark, [(number, text) for number in range(64)]), str(tmp_path / "tokens"), end_id=2)
