@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of ids: each ``node`` that reaches a smaller one, and the least ``component``.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star, which takes
-    logarithmically many rounds. A hub costs one pre-aggregated row, and its links are spread over tasks.
+    logarithmically many passes. A hub costs one pre-aggregated row, and its links are spread over tasks.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where("high > low").distinct())

@@ -24,8 +24,10 @@ MAX_EXAMPLES = 30_000
 MAX_TERMS = 5000
 NEIGHBOURS = 15
 
-# Besides itself, a longer word counts as its stem of this many characters, which carries a label over to other forms.
-STEM_LENGTH = 6
+# Besides itself, a word counts as each of its shorter starts of these lengths. Such a stem carries a label over to
+# other forms of the word, and the labels decide where it ends.
+STEM_LENGTHS = range(3, 10)
+STEM_MARK = "-"
 # The log-likelihood ratio that chance exceeds for one term in 100,000, which is about how many are tried.
 LEAST_ASSOCIATION = 19.5
 # Among many examples the slightest leaning of a common word exceeds chance. It must also be this many times as
@@ -77,17 +79,19 @@ class ToxicityModel:
 def count_terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """A list of terms (``known``, if given) and, in ascending order, each (text, term in the list) with its count.
 
-    Terms are the lower-cased runs of letters and digits, and the stems of the longer ones, marked by a final dash.
+    Terms are the lower-cased runs of letters and digits, and their stems, which end in ``STEM_MARK``.
     """
     words, in_texts = split_words(texts)
     runs, in_words = split_words(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+", " "))
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(runs, 0, STEM_LENGTH), "", "-")
-    both = pa.concat_arrays([runs, pc.if_else(pc.greater(pc.utf8_length(runs), STEM_LENGTH), stems, None)])
-    known = both.drop_null().unique() if known is None else known
-    numbers = pc.index_in(both, known).fill_null(-1).to_numpy().reshape(2, -1).T[in_words.values].ravel()
-    per_word = offsets_of(numbers >= 0)[2 * in_words.offsets]
+    forms, sources = _with_stems(runs)
+    known = forms.unique() if known is None else known
+    numbers = pc.index_in(forms, known).fill_null(-1).to_numpy()
+    found = np.flatnonzero(numbers >= 0)
+    found = found[np.argsort(sources[found], kind="stable")]
+    by_run = Ragged(numbers[found], offsets_of(np.bincount(sources[found], minlength=len(runs)))).take(in_words.values)
+    numbers, per_word = by_run.values, by_run.offsets[in_words.offsets]
     lengths = np.diff(per_word)[in_texts.values]
-    numbers = numbers[numbers >= 0][ranges(per_word[in_texts.values], lengths)]
+    numbers = numbers[ranges(per_word[in_texts.values], lengths)]
     keys, counts = np.unique(np.repeat(in_texts.owners(), lengths) << 32 | numbers, return_counts=True)
     return known, *np.divmod(keys, 1 << 32), counts
 
@@ -141,6 +145,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(score, SCORES_SCHEMA)
 
 
+def _with_stems(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs followed by all their stems, and for each the place of the run that it comes from."""
+    lengths, forms, sources = pc.utf8_length(runs).to_numpy(), [runs], [np.arange(len(runs))]
+    for length in STEM_LENGTHS:
+        sources.append(np.flatnonzero(lengths > length))
+        starts = pc.utf8_slice_codeunits(runs.take(sources[-1]), 0, length)
+        forms.append(pc.binary_join_element_wise(starts, "", STEM_MARK))
+    return pa.concat_arrays(forms), np.concatenate(sources)
+
+
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> pa.Array:
     """The terms that toxic examples hold far more often than others, by Dunning's log-likelihood ratio."""
 

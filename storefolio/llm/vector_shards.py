@@ -25,7 +25,7 @@ PLACEMENT = ["id", "copies", "vector", "cell", "role", "core"]
 
 MOST_CHILDREN = 64
 SAMPLES_PER_CHILD = 32
-K_MEANS_ROUNDS = 4
+K_MEANS_PASSES = 4
 ROWS_PER_BLOCK = 8192
 
 # Vectors that no centre tells apart are dealt out by a nudge of this size.
@@ -57,7 +57,7 @@ class Sharding:
         """The centres of a cell's children, and which of them have a core that is too large for one shard."""
         vectors, first = unit_rows(as_matrix(sample.sort_by("id")["vector"])), sample.slice(0, 1).to_pylist()[0]
         centres = np.random.default_rng(0).permutation(vectors)[: first["n_children"]]
-        for _ in range(K_MEANS_ROUNDS):
+        for _ in range(K_MEANS_PASSES):
             belongs = (vectors @ centres.T).argmax(1) == np.arange(len(centres))[:, None]
             centres = np.where(belongs.any(1, keepdims=True), unit_rows(belongs @ vectors), centres)
         is_core = (vectors @ centres.T >= self._cosine_at(0.5)).mean(0) * first["n_members"] > self.shard_size

@@ -11,7 +11,7 @@ from storefolio.llm import queries
 from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.block_max import BlockMaxIndex, SparseRows
 from storefolio.llm.corpus import read_corpus_table
-from storefolio.llm.toxicity import STEM_LENGTH, fit_toxicity, score_toxicity
+from storefolio.llm.toxicity import STEM_LENGTHS, fit_toxicity, score_toxicity
 from tests.llm.samples import documents, odd_rows, prose
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
@@ -55,7 +55,7 @@ def test_the_evidence_holds_the_best_true_cosines(corpus, model):
     known, counts = set(model.space.terms.to_pylist()), []
     for number in range(600):
         words = re.findall(r"\w+", text_of(number).lower())
-        stems = [word[:STEM_LENGTH] + "-" for word in words if len(word) > STEM_LENGTH]
+        stems = [word[:length] + "-" for word in words for length in STEM_LENGTHS if len(word) > length]
         counts.append(Counter(term for term in words + stems if term in known))
     idf = {term: 1 + math.log(601 / (1 + sum(term in own for own in counts))) for term in known}
     vectors = np.array([[own[term] and (1 + math.log(own[term])) * idf[term] for term in known] for own in counts])
@@ -69,6 +69,15 @@ def test_the_evidence_holds_the_best_true_cosines(corpus, model):
         assert (row.score >= 0.5) == (row.doc_id % 5 == 0)
 
 
+def test_short_and_long_stems_carry_a_label_over_to_endings_that_were_never_seen(spark):
+    # Two made-up insults, and a harmless word that starts like the second. No two texts share an ending.
+    stems = ["zib", "grumblew", *["grumblet"] * 8]
+    docs = documents(spark, [(number, f"{prose(20, number)} {stems[number % 10]}{number}") for number in range(900)])
+    labels = docs.where("doc_id % 3 > 0").selectExpr("doc_id", "int(doc_id % 10 < 2) AS toxic")
+    scored = score_toxicity(docs.where("doc_id % 3 = 0"), fit_toxicity(docs, labels)).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.5} == {n for n in range(0, 900, 3) if n % 10 < 2}
+
+
 def test_odd_rows_get_a_low_score_that_depends_on_the_text_alone(spark, model):
     rows = [*odd_rows(), (500, text_of(5)), (5, text_of(5))]
     *harmless, renamed, labelled = score_toxicity(documents(spark, rows), model).collect()
