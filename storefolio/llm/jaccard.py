@@ -181,8 +181,9 @@ def _layouts(members: DataFrame, block_size: Column) -> DataFrame:
 def _thinned_out(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: Column) -> DataFrame:
     """In neighbourhoods with several blocks of strays, judge each member by the shingles that it shares with any.
 
-    With a threshold t, one that shares less than t of its shingles has no partner. Two that each share less than
-    2t / (1 + t) cannot be partners, so they get a common side.
+    With a threshold t, one that shares less than t of its shingles has no partner in this crowd. It leaves the
+    crowded neighbourhoods but stays in its others, whose members were not counted. Two that each share less than
+    2t / (1 + t) cannot be partners anywhere, so they get a common side.
     """
     crowded = checkpoint(_layouts(members, block_size).where("n_stray > 1"))
     if crowded.isEmpty():
@@ -194,7 +195,8 @@ def _thinned_out(members: DataFrame, texts: DataFrame, similarity: Similarity, b
         F.bool_and((100 + percent) * n_shared < 2 * percent * n_keys).alias("is_distinct"),
     )
     sides = F.when(F.col("is_distinct"), F.array_append("sides", "distinct")).otherwise(F.col("sides"))
-    judged = members.join(prospects, "doc_id", "left").where("is_alone IS NOT TRUE")
+    marked = members.join(crowded.select(*NEIGHBOURHOOD, F.lit(True).alias("is_crowded")), NEIGHBOURHOOD, "left")
+    judged = marked.join(prospects, "doc_id", "left").where("(is_alone AND is_crowded) IS NOT TRUE")
     return checkpoint(judged.withColumn("sides", sides).select(members.columns))
 
 

@@ -131,6 +131,18 @@ def test_pages_from_one_template_cost_linear_work_and_keep_their_links(spark, ti
     assert max(tile_sizes) < 200 and sum(tile_sizes) < 5 * len(rows)
 
 
+def test_an_edited_copy_of_one_template_page_keeps_its_link(spark):
+    chance, template, similarity = random.Random(0), prose(172, seed=0), Similarity(3, 90)
+    rows = [(n, f"{template} {prose(30, n)}") for n in range(1, 401)]
+    for doc_id, text in rows[100:180]:
+        words = text.split()
+        for place in chance.sample(range(172), 3):
+            words[place] = f"edit{doc_id}"
+        rows.append((1000 + doc_id, " ".join(words)))
+    result = similar_groups(documents(spark, rows), similarity, block_shingles=50 * 256)
+    assert bag(result.collect()) == expected_rows(rows, similarity)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(100, seed=7)
     docs = documents(spark, [*odd_rows(), (60, text), (61, text.upper()), (62, f"{text} more"), (None, text), (63, "")])
