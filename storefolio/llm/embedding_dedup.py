@@ -3,10 +3,11 @@
 1. Equal vectors become one point, and the points of each label are dealt into overlapping shards.
 2. Each shard builds a robust-pruned graph, and a point's adjacency lists from all its shards are united.
 3. Each point searches that graph in every shard in which it has a role, greedily from the shard's medoid.
-4. What it finds is verified in double precision, and reduced inside the task to counts and a spanning forest. The
-   links within a core of near copies follow from the triangle inequality, and are only counted.
+4. What it finds is verified in double precision, and reduced inside the task to counts and a spanning forest. Cores
+   of near copies stay out of the graph: their inner links follow from the triangle inequality, and their links to
+   other cores and points are found exactly.
 5. A sample is compared with all points by brute force. If too many of its links were missed, the search is repeated
-   with a wider margin and beam.
+   with a wider margin and beam, and in the end replaced by a comparison of all pairs.
 """
 
 import logging
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.components import connected_components, unite
 from storefolio.llm.corpus import materialize
+from storefolio.llm.exact_links import LINKS_SCHEMA, ROWS_PER_PASS, all_links, core_links
 from storefolio.llm.flat_graph import FlatGraph, paired_dots, robust_prune
 from storefolio.llm.vector_shards import HOME, VISITOR, Sharding, as_matrix, deal_into_shards, unit_rows
 from storefolio.operators.joins import lookup
@@ -31,7 +33,6 @@ LOG = logging.getLogger(__name__)
 
 # The search passes through nodes up to this much further away than a link, so that it gets around gaps.
 REACH_FACTOR = 1.2
-ROWS_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class GraphSearch:
     """How the graph is built and searched.
 
     ``margin`` is in units of the distance at which two vectors still link. The audit takes ``audit_size`` points,
-    and the search is widened until it shows ``least_recall`` or has run ``attempts`` times.
+    and the search is widened until it shows ``least_recall`` or has run ``attempts`` times. If it then shows less than
+    ``exact_below``, all pairs are compared instead.
     """
 
     shard_size: int = 2048
@@ -50,6 +52,7 @@ class GraphSearch:
     audit_size: int = 2000
     least_recall: float = 0.95
     attempts: int = 3
+    exact_below: float = 0.9
 
     def __post_init__(self):
         if self.shard_size < 8 or min(self.degree, self.beam, self.attempts, self.alpha) < 1:
@@ -70,16 +73,24 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, search: Grap
     same = ["cell", "vector"]
     points = materialize(rows.dropna().groupBy(same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     for _ in range(search.attempts):
-        found = materialize(_find_links(points, threshold, search))
-        counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        recall = _audit(points, counts, threshold, search.audit_size)
+        placed = materialize(deal_into_shards(points, Sharding(search.shard_size, threshold, search.margin)))
+        cores = materialize(_cores(placed))
+        found = _find_links(placed.join(cores, "id", "anti").drop("core"), threshold, search)
+        if not cores.isEmpty():
+            found = found.union(core_links(materialize(points.join(cores, "id", "left")), threshold))
+        found = materialize(found)
+        recall = _audit(points, _counts(found), threshold, search.audit_size)
         if recall >= search.least_recall:
             break
         LOG.warning("Only %.3f of the audited links were found with %s", recall, search)
         search = replace(search, beam=2 * search.beam, margin=2 * search.margin)
+    else:
+        if recall < search.exact_below:
+            found = materialize(all_links(points, threshold))
+            recall = _audit(points, _counts(found), threshold, search.audit_size)
 
     components = connected_components(found.select("id", "linked")).withColumnRenamed("node", "id")
-    described = points.join(counts, "id", "left").join(components, "id", "left")
+    described = points.join(_counts(found), "id", "left").join(components, "id", "left")
     component = F.coalesce("component", "id", "vec_id")
     return lookup(rows, described, same).select(
         "vec_id",
@@ -101,9 +112,17 @@ def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
     return rows.select("vec_id", F.when(can_link, vector).alias("vector"), F.when(can_link, cell).alias("cell"))
 
 
-def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
+def _cores(placed: DataFrame) -> DataFrame:
+    """``id`` and one ``core`` of each point that lies in any, that of its home first. Such a point skips visits."""
+    return placed.dropna(subset="core").groupBy("id").agg(F.min(F.struct("role", "core"))["core"].alias("core"))
+
+
+def _counts(found: DataFrame) -> DataFrame:
+    return found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _find_links(placed: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
     """Rows of ``id``, some of its ``n_links`` and the id of a point that it is ``linked`` to by a chain of them."""
-    placed = materialize(deal_into_shards(points, Sharding(search.shard_size, threshold, search.margin)))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
@@ -114,13 +133,12 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
     is_member = F.col("role") != VISITOR
     built = placed.where(is_member).groupBy("cell").applyInArrow(build, "id bigint, neighbours array<bigint>")
     graph = (
-        built.unionByName(placed.select("id", "cell", "role", "core"), allowMissingColumns=True)
+        built.unionByName(placed.select("id", "cell", "role"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
             F.collect_list("cell").alias("cells"),
             F.max(F.when(F.col("role") == HOME, F.col("cell"))).alias("home"),
-            F.max(F.when(F.col("role") == HOME, F.col("core"))).alias("core"),
         )
     )
     # A shard's visitors come in blocks, and its members are repeated for each block.
@@ -128,7 +146,7 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
     blocks = placed.groupBy("cell").agg(n_blocks.alias("n_blocks"))
     all_blocks, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod(F.xxhash64("id"), "n_blocks"))
     tasks = (
-        lookup(placed.drop("core").join(graph, "id"), blocks, "cell", "inner")
+        lookup(placed.join(graph, "id"), blocks, "cell", "inner")
         .withColumns({name: F.when(is_member, F.col(name)) for name in ("neighbours", "cells")})
         .withColumn("block", F.explode(F.when(is_member, all_blocks).otherwise(own_block)))
     )
@@ -137,10 +155,7 @@ def _find_links(points: DataFrame, threshold: float, search: GraphSearch) -> Dat
         rows = rows.sort_by([("role", "ascending"), ("id", "ascending")])
         return _verified(rows, _candidates(rows, threshold, search.beam), threshold)
 
-    searched = tasks.groupBy("cell", "block").applyInArrow(search_shard, "id bigint, n_links bigint, linked bigint")
-    in_cores = placed.where(F.col("role") == HOME).dropna(subset="core").select("id", "copies", "core")
-    cores = in_cores.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("linked"))
-    return searched.union(lookup(in_cores, cores, "core").select("id", F.col("size") - F.col("copies"), "linked"))
+    return tasks.groupBy("cell", "block").applyInArrow(search_shard, LINKS_SCHEMA)
 
 
 def _candidates(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
@@ -163,8 +178,7 @@ def _candidates(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
     goes_there = np.zeros((len(lesser) + 1, n_homes), bool)
     goes_there[_places(routes.values, lesser), routes.owners()] = True
     goes_there[-1] = False
-    cores = rows["core"].fill_null(0).to_numpy()
-    return found & ~goes_there[_places(homes, lesser)] & ((cores[:, None] != cores[:n_homes]) | (cores[:n_homes] == 0))
+    return found & ~goes_there[_places(homes, lesser)]
 
 
 def _verified(rows: pa.Table, candidates: np.ndarray, threshold: float) -> pa.Table:

@@ -4,7 +4,8 @@ A vector is at home in one shard. At each split it also becomes a guest member o
 graphs built on the shards overlap, and a visitor of every further cell whose border lies within a margin of it.
 
 A group of near copies that fills several shards would visit all of them. But vectors within half the linking angle of
-one centre all link with each other, so they form a *core*, whose members need not meet and visit nobody.
+one centre all link with each other, so they form a *core*, whose members need not meet and visit nobody. The
+shards therefore do not cover the links that leave a core; ``exact_links`` finds those.
 """
 
 import math
@@ -94,7 +95,7 @@ class Sharding:
 def deal_into_shards(points: DataFrame, sharding: Sharding) -> DataFrame:
     """One row of ``PLACEMENT`` for each of the ``points`` (id, copies, vector, cell) and shard it has a role in.
 
-    No ``cell`` of the result mixes cells of the input. A point's ``core`` is that of its home row, or null.
+    No ``cell`` of the result mixes cells of the input. A row's ``core`` is the first that it fell into, or null.
     """
     placed = points.withColumns({"role": F.lit(HOME), "core": F.lit(None).cast("bigint")}).select(PLACEMENT)
     n_members, settled = F.count_if(F.col("role") != VISITOR), []

@@ -87,6 +87,20 @@ def test_links_across_many_shards_are_true_and_nearly_complete(spark, configure,
     assert (result.kept == (result.vec_id == result.component_id)).all()
 
 
+def test_two_adjacent_groups_larger_than_a_shard_keep_all_their_links(spark):
+    centres = np.pad([[1, 0], [0.95, math.sqrt(1 - 0.95**2)]], ((0, 0), (0, 30)))
+    vectors = (np.repeat(centres, 300, axis=0) + 0.02 * planted(600, [])).astype(np.float32)
+    result = search(spark, vectors, np.zeros(600, int), GraphSearch(shard_size=128, attempts=1, exact_below=0))
+    assert set(result.n_links) == {599} and set(result.component_id) == {0}
+
+
+def test_a_search_that_stays_poor_gives_way_to_a_comparison_of_all_pairs(spark):
+    vectors, labels = planted(100, [(8, 0.26)] * 50), np.zeros(500, int)
+    result = search(spark, vectors, labels, GraphSearch(degree=1, beam=1, attempts=1))
+    n_links, components = brute_force(vectors, labels)
+    assert (result.n_links == n_links).all() and (result.component_id == components).all()
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = planted(200, [(2, 0.25)] * 200)
     narrow = {"shard_size": 128, "degree": 3, "beam": 1, "margin": 0.5, "least_recall": 1}
