@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storefolio.llm.byte_bpe import encode_documents
 from storefolio.llm.corpus import read_corpus_table
 from storefolio.llm.jaccard import keep_one_per_group
-from storefolio.llm.line_dedup import keep_first_runs
+from storefolio.llm.line_dedup import WITH_BOILERPLATE, keep_first_runs
 from storefolio.llm.mixing import mix_sources
 from storefolio.llm.quality import keep_good_documents
 from storefolio.llm.shingles import Similarity
@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred before, and drop the documents of which nothing is left."""
-    return keep_first_runs(docs, length_column="n_chars")
+    """Delete the lines and passages that occurred before, and drop the documents of which nothing is left."""
+    return keep_first_runs(docs, WITH_BOILERPLATE, length_column="n_chars")
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

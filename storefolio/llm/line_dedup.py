@@ -6,6 +6,8 @@
 3. Each match is extended both ways, over every long enough run around it. Positions that still agree are compared
    with the earliest of them rather than with each other, so a line that a third of the corpus shares makes no pairs.
 4. The later runs are deleted. They overlap wherever a match goes on, and so cover all of it.
+
+A long passage may start and end inside lines, so the same is done with sentences in place of lines.
 """
 
 from dataclasses import dataclass
@@ -14,22 +16,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import bind, once
-from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, split_by_ids, words
+from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, materialize, split_by_ids, words
 from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint
 
 DOCUMENT = ["doc_id", "text_hash"]
+SENTENCE_END = r"([.!?][\x20\x09-\x0D]++)(?!\z)"
 
 
 @dataclass(frozen=True)
 class RunLength:
-    """A repeated run is deleted if it has at least ``lines`` lines or at least ``words`` words."""
+    """A repeated run of lines is deleted if it has at least ``lines`` lines or at least ``words`` words.
+
+    A shorter line may repeat by chance, and is deleted only if the corpus holds it ``occurrences`` times or more. A
+    repeated run of sentences is deleted if it has ``passage_words`` words, wherever the lines break.
+    """
 
     lines: int = 3
-    words: int = 50
+    words: int = 4
+    occurrences: int | None = None
+    passage_words: int = 50
 
     def __post_init__(self):
-        if min(self.lines, self.words) < 1:
+        if min(self.lines, self.words, self.passage_words) < 1:
             raise ValueError("A run must have at least one line and one word")
 
     def reached_by(self, run: Column) -> Column:
@@ -38,12 +47,20 @@ class RunLength:
         return (F.size(run) >= self.lines) | (n_words >= self.words)
 
 
+WITH_BOILERPLATE = RunLength(occurrences=5)
+
+
 def find_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the sorted ``removed_lines`` of each document that repeats an earlier run."""
+    """``doc_id``, ``text_hash``, the sorted ``removed_lines`` and the ``removed_sentences`` of each shortened document.
+
+    Sentences are listed by their ``_key``, and only for lines of which the passages leave a part.
+    """
     lines = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), once(_hashed_lines(F.col("text"))).alias("lines")
     )
-    winnowed = checkpoint(lines.withColumn("chosen", _window_minima(F.col("lines"), least)))
+    bare = F.transform("lines", lambda line: line.dropFields("sentences"))
+    split = lines.select(*DOCUMENT, _flat_sentences(F.col("lines")).alias("sentences"), once(bare).alias("lines"))
+    winnowed = materialize(split.withColumn("chosen", _window_minima(F.col("lines"), least)))
 
     hashes = F.transform("chosen", lambda place: F.col("lines")[place]["hash"])
     shared = winnowed.select(F.explode(hashes).alias("fingerprint")).groupBy("fingerprint").count().where("count > 1")
@@ -51,20 +68,30 @@ def find_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Data
     matches = lookup(positions, shared.select("fingerprint"), "fingerprint", "inner")
 
     runs = checkpoint(matches.select(*DOCUMENT, F.inline(_extensions(least))))
-    position = F.struct(*DOCUMENT, "first_line")
-    earliest = runs.groupBy("run_hash").agg(F.min(position).alias("earliest"))
-    later = lookup(runs, earliest, "run_hash", "inner").where(position > F.col("earliest"))
-    numbers = later.select(*DOCUMENT, F.explode(F.sequence("first_line", "last_line")).alias("number"))
-    return numbers.groupBy(DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    passages = materialize(_repeated_sentences(winnowed.select(*DOCUMENT, "sentences"), least.passage_words))
+    span = [*DOCUMENT, "first", "last"]
+    later = _later(runs).select(span).union(passages.where("is_whole").select(span))
+    if least.occurrences:
+        short = winnowed.select(*DOCUMENT, F.inline("lines")).where(F.col("n_words") < least.words)
+        singles = short.withColumnsRenamed({"hash": "run_hash", "number": "first"})
+        later = later.union(_later(singles, least.occurrences).select(span))
+    numbers = later.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("number"))
+    parts = passages.where("NOT is_whole").select(*DOCUMENT, "keys")
+    removed = F.sort_array(F.collect_set("number")), F.flatten(F.collect_list("keys"))
+    per_document = numbers.unionByName(parts, allowMissingColumns=True).groupBy(DOCUMENT).agg(*removed)
+    return per_document.toDF(*DOCUMENT, "removed_lines", "removed_sentences")
 
 
 def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     """Delete from ``text`` every long enough run of lines that occurred before; add their numbers as ``removed_lines``.
 
-    "Before" means in a smaller ``doc_id`` or higher up in the same text, so the first occurrence of a line always
+    "Before" means in a smaller ``doc_id`` or higher up in the same text, so the first occurrence of a sentence always
     stays. Lines end at LF, count from 0 and compare by a 64-bit hash, without white space at their ends. Blank lines
     neither count towards a run nor break it; they go with the line before them.
 
+    Sentences end with their line, or with white space after ``.``, ``!`` or ``?``. A line that loses only some of its
+    sentences to a repeated passage is shortened, and is not among the ``removed_lines``.
+
     Null texts, and rows with a null ``doc_id``, pass unchanged and match nothing. Rows equal in id and text are one
     document and get the same result; different texts under one id are ordered by their hash. An input column
     ``removed_lines`` is replaced, and all others stay as they are.
@@ -77,7 +104,9 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
 
     def without_removed(lines: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+        whole = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+        keys = F.col("removed_sentences")
+        return F.when(F.size(keys) == 0, whole).otherwise(_without_sentences(lines, remaining, keys))
 
     shortened = F.when(removed.isNull(), text).otherwise(bind(F.split(text, "\n"), without_removed))
     row = F.col("row").withField("text", shortened).withField("removed_lines", F.coalesce(removed, F.array()))
@@ -90,19 +119,154 @@ def keep_first_runs(docs: DataFrame, least: RunLength = RunLength(), length_colu
     In a document that was shortened, ``length_column`` is set to its new number of characters.
     """
     packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
-    is_shortened, row = F.size("removed_lines") > 0, F.col("others").withField("text", F.col("text"))
+    packed = packed.withColumn("n_bytes", F.octet_length("text"))
+    is_shortened = ~F.octet_length("text").eqNullSafe(F.col("n_bytes"))
+    row = F.col("others").withField("text", F.col("text"))
     if length_column:
         row = row.withField(length_column, F.when(is_shortened, F.length("text")).otherwise(row[length_column]))
     remaining = remove_repeated_lines(packed, least).where(~is_shortened | F.col("text").rlike(WORD_PATTERN))
     return remaining.select(row.alias("row")).select("row.*")
 
 
+def _later(runs: DataFrame, occurrences: int = 2) -> DataFrame:
+    """Of the runs whose ``run_hash`` occurs that often, all but the earliest."""
+    position = F.struct(*DOCUMENT, "first")
+    earliest = runs.groupBy("run_hash").agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
+    repeated = lookup(runs, earliest.where(F.col("n") >= occurrences), "run_hash", "inner")
+    return repeated.where(position > F.col("earliest"))
+
+
+def _repeated_sentences(docs: DataFrame, n_words: int) -> DataFrame:
+    """For each line that a repeated passage touches, the ``keys`` of those sentences and whether it ``is_whole``."""
+    sentences, windows = F.col("sentences"), _passage_windows(F.col("counts"), n_words)
+    slim = docs.select(*DOCUMENT, sentences["hash"].alias("hashes"), sentences["n_words"].alias("counts"))
+
+    def fingerprints(hashes: Column) -> Column:
+        places = F.array_distinct(windows["place"])
+        return F.transform(places, lambda place: F.named_struct(F.lit("hash"), hashes[place], F.lit("place"), place))
+
+    positions = materialize(slim.select(*DOCUMENT, F.inline(bind(F.col("hashes"), fingerprints))))
+    shared = positions.groupBy("hash").count().where("count > 1").select("hash")
+    places = F.collect_set("place").alias("places")
+    matches = materialize(lookup(positions, shared, "hash", "inner").groupBy(DOCUMENT).agg(places))
+
+    def described(window: Column) -> Column:
+        run_hash = F.xxhash64(F.slice("hashes", window["first"] + 1, window["last"] - window["first"] + 1))
+        return window.dropFields("place").withField("run_hash", run_hash)
+
+    # Windows take more room than the sentences, so they are made again after the join instead of being shuffled.
+    candidates = split_by_ids(slim, matches)[0].join(matches, DOCUMENT)
+    flagged = candidates.withColumn("is_matched", once(_flags(F.col("places"), F.size("hashes"))))
+    matched = F.filter(windows, lambda window: F.col("is_matched")[window["place"]])
+    runs = materialize(flagged.select(*DOCUMENT, F.inline(F.transform(matched, described))))
+    covered = _later(runs).select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("place"))
+    removed = materialize(covered.groupBy(DOCUMENT).agg(F.collect_set("place").alias("removed")))
+    touched = split_by_ids(docs, removed)[0].join(removed, DOCUMENT)
+    singly = touched.select(*DOCUMENT, F.inline(F.transform("removed", lambda place: sentences[place])))
+    keys = F.collect_set(_key(F.col("first"), F.col("place"))).alias("keys")
+    by_line = singly.groupBy(*DOCUMENT, "first", "last", "in_line").agg(keys)
+    return by_line.withColumn("is_whole", F.size("keys") == F.col("in_line"))
+
+
+def _passage_windows(word_counts: Column, n_words: int) -> Column:
+    """The ``first`` and ``last`` sentence of every ``n_words`` words in a row, and the ``place`` of their fingerprint.
+
+    That is their longest sentence, the leftmost on a tie, as it is the least likely to repeat by chance.
+    """
+
+    def windows(counts: Column) -> Column:
+        def spans(owners: Column) -> Column:
+            lasts = F.slice(owners, n_words, F.size(owners))
+            return F.transform(lasts, lambda last, word: _key(owners[word], last))
+
+        def described(span: Column) -> Column:
+            first, last = _halves(span)
+            inside = F.slice(counts, first + 1, last - first + 1)
+            place = first + F.array_position(inside, F.array_max(inside)).cast("int") - 1
+            return F.struct(first.alias("first"), last.alias("last"), place.alias("place"))
+
+        sentence_of_word = F.flatten(F.transform(counts, lambda count, place: F.array_repeat(place, count)))
+        return F.transform(F.array_distinct(bind(sentence_of_word, spans)), described)
+
+    return bind(word_counts, windows)
+
+
+def _flags(places: Column, size: Column) -> Column:
+    """An array that covers ``size`` places and is true at the given distinct ones."""
+
+    def filled(stops: Column) -> Column:
+        def up_to(stop: Column, rank: Column) -> Column:
+            gap = stop - F.coalesce(F.get(stops, rank - 1), F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
+
+        return F.flatten(F.transform(stops, up_to))
+
+    return bind(F.concat(F.sort_array(places), F.array(size)), filled)
+
+
+def _key(high: Column, low: Column) -> Column:
+    """Two numbers in one, such as that of a line and the place of a sentence in it."""
+    return F.shiftleft(high.cast("bigint"), 32) + low
+
+
+def _halves(key: Column) -> tuple[Column, Column]:
+    return F.shiftright(key, 32).cast("int"), key.bitwiseAND((1 << 32) - 1).cast("int")
+
+
+def _sentences(line: Column) -> Column:
+    """The line cut after each sentence; joined, the pieces give it back."""
+    return F.split(F.regexp_replace(line, SENTENCE_END, "$1\n"), "\n")
+
+
+def _flat_sentences(lines: Column) -> Column:
+    """All sentences, each with its ``place`` among those ``in_line`` and the line numbers that go with the line."""
+
+    def of_line(line: Column) -> Column:
+        def described(sentence: Column, place: Column) -> Column:
+            fields = {"hash": sentence["hash"], "n_words": sentence["n_words"], "place": place}
+            fields |= {"in_line": F.size(line["sentences"]), "first": line["number"], "last": line["last"]}
+            return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+        return F.transform(line["sentences"], described)
+
+    return F.flatten(F.transform(lines, of_line))
+
+
+def _without_sentences(lines: Column, numbers: Column, removed: Column) -> Column:
+    """The text of the lines with these ``numbers``, without the sentences whose keys are ``removed``."""
+
+    def joined(pieces: Column) -> Column:
+        def keys_of(number: Column) -> Column:
+            return F.transform(pieces[number], lambda piece, place: _key(number, place))
+
+        def text_of(kept: Column) -> Column:
+            def piece_at(key: Column, rank: Column) -> Column:
+                number, place = _halves(key)
+                line_break = F.when(_halves(F.get(kept, rank - 1))[0] != number, "\n").otherwise("")
+                return F.concat(line_break, pieces[number][place])
+
+            return F.array_join(F.transform(kept, piece_at), "")
+
+        return bind(F.array_except(F.flatten(F.transform(numbers, keys_of)), removed), text_of)
+
+    return bind(F.transform(lines, _sentences), joined)
+
+
 def _hashed_lines(text: Column) -> Column:
-    """The lines that hold a word: their hash, count of words and number, and that of the ``last`` blank line after."""
+    """The lines that hold a word: their hash, words, number, sentences, and the ``last`` blank line after them."""
+
+    def hash_of(piece: Column) -> Column:
+        return F.xxhash64(F.btrim(piece, F.lit(WHITE_SPACE))).alias("hash")
 
     def described(line: Column, number: Column) -> Column:
-        line_hash = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.struct(line_hash.alias("hash"), F.size(words(line)).alias("n_words"), number.alias("number"))
+        def summed(sentences: Column) -> Column:
+            n_words = F.aggregate(sentences["n_words"], F.lit(0), lambda total, count: total + count).alias("n_words")
+            return F.struct(hash_of(line), n_words, number.alias("number"), sentences.alias("sentences"))
+
+        def counted(sentence: Column) -> Column:
+            return F.struct(hash_of(sentence), F.size(words(sentence)).alias("n_words"))
+
+        return bind(F.transform(_sentences(line), counted), summed)
 
     def filled(all_lines: Column) -> Column:
         def with_blanks(lines: Column) -> Column:
@@ -147,6 +311,6 @@ def _extensions(least: RunLength) -> Column:
 
     def described(run: Column) -> Column:
         first, last = F.array_min(run["number"]), F.array_max(run["last"])
-        return F.struct(F.xxhash64(run["hash"]).alias("run_hash"), first.alias("first_line"), last.alias("last_line"))
+        return F.struct(F.xxhash64(run["hash"]).alias("run_hash"), first.alias("first"), last.alias("last"))
 
     return F.transform(F.filter(runs, least.reached_by), described)

@@ -8,7 +8,7 @@ from storefolio.llm.corpus import read_corpus_table
 from storefolio.llm.embedding_dedup import near_duplicates
 from storefolio.llm.encoders import ID_TYPE
 from storefolio.llm.jaccard import similar_groups
-from storefolio.llm.line_dedup import remove_repeated_lines
+from storefolio.llm.line_dedup import WITH_BOILERPLATE, remove_repeated_lines
 from storefolio.llm.mixing import mixing_schedule
 from storefolio.llm.pii import KINDS, find_personal_data
 from storefolio.llm.quality import REPEATED_PHRASES, TOO_SHORT, apply_cascade, plan_cascade
@@ -87,8 +87,9 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred before, and the numbers of the lines that went."""
-    shortened = remove_repeated_lines(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the lines and passages that occurred before, and the lines that went whole."""
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    shortened = remove_repeated_lines(docs, WITH_BOILERPLATE)
     return shortened.select(
         "doc_id",
         "text",

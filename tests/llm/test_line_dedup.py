@@ -6,7 +6,7 @@ import re
 import pytest
 
 from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN
-from storefolio.llm.line_dedup import RunLength, keep_first_runs, remove_repeated_lines
+from storefolio.llm.line_dedup import WITH_BOILERPLATE, RunLength, keep_first_runs, remove_repeated_lines
 from tests.helpers import NO_BROADCASTS, bag, final_plan
 from tests.llm.samples import documents, odd_rows, prose
 
@@ -52,6 +52,23 @@ def test_a_long_passage_goes_and_a_common_short_line_stays(spark):
     assert texts == {number: text if number == 1 else text.removesuffix(f"\n{passage}") for number, text in rows}
 
 
+def test_single_repeated_lines_go_unless_they_are_short_and_rare(spark):
+    footers = ["All rights are reserved."] * 2 + ["Yes."] * 2 + ["Read more"] * 5
+    rows = [(number, f"{prose(20, number)}\n{footer}") for number, footer in enumerate(footers)]
+    texts = dict(remove_repeated_lines(documents(spark, rows), WITH_BOILERPLATE).select("doc_id", "text").collect())
+    assert texts == {number: text if number in (0, 2, 3, 4) else prose(20, number) for number, text in rows}
+
+
+def test_a_passage_that_starts_and_ends_inside_lines_goes(spark):
+    a, b, c = (f"{prose(20, seed)}." for seed in range(3))
+    texts = [f"One. {a} {b} {c} Two.", f"Three! {a} {b} {c} Four.", f"Five. {a}\n{b}\n\n{c} Six.", f"Seven. {a} {b}"]
+    rows = [(number, text, len(text)) for number, text in enumerate(texts)]
+    docs = documents(spark, [*rows, rows[1]], "doc_id bigint, text string, n_chars bigint")
+    kept = [*enumerate([texts[0], "Three! Four.", "Five. \nSix.", texts[3]]), (1, "Three! Four.")]
+    result = keep_first_runs(docs, length_column="n_chars").select("doc_id", "text", "n_chars")
+    assert bag(result.collect()) == bag((number, text, len(text)) for number, text in kept)
+
+
 def test_odd_rows_pass_unchanged_and_emptied_copies_go(spark):
     rows = odd_rows()
     copies = [(100, prose(50, seed=1)), (None, prose(50, seed=1))]
