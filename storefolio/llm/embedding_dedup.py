@@ -12,19 +12,18 @@
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.components import connected_components, unite
 from storefolio.llm.corpus import materialize
-from storefolio.llm.exact_links import LINKS_SCHEMA, ROWS_PER_PASS, all_links, core_links
+from storefolio.llm.exact_links import LINKS_SCHEMA, ROWS_PER_PASS, all_links, core_links, true_counts
 from storefolio.llm.flat_graph import FlatGraph, paired_dots, robust_prune
 from storefolio.llm.vector_shards import HOME, VISITOR, Sharding, as_matrix, deal_into_shards, unit_rows
 from storefolio.operators.joins import lookup
@@ -33,15 +32,17 @@ LOG = logging.getLogger(__name__)
 
 # The search passes through nodes up to this much further away than a link, so that it gets around gaps.
 REACH_FACTOR = 1.2
+AUDIT_ONE_IN = 100
 
 
 @dataclass(frozen=True)
 class GraphSearch:
     """How the graph is built and searched.
 
-    ``margin`` is in units of the distance at which two vectors still link. The audit takes ``audit_size`` points,
-    and the search is widened until it shows ``least_recall`` or has run ``attempts`` times. If it then shows less than
-    ``exact_below``, all pairs are compared instead.
+    ``margin`` is in units of the distance at which two vectors still link. The audit takes one point in a hundred
+    and ``audit_size`` more, those outside the cores first. The search is widened until it shows ``least_recall``,
+    overall and outside the cores, or has run ``attempts`` times. If it then shows less than ``exact_below``, all pairs
+    are compared instead.
     """
 
     shard_size: int = 2048
@@ -63,9 +64,10 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, search: Grap
     """Link vectors of one ``label`` whose cosine is ``threshold`` or more; no link is false, and a few may be missed.
 
     Gives per ``vec_id``: ``n_links``, ``component_id`` (the least id that links reach), ``kept`` (it is that id) and
-    the search's ``audited_recall``. A vector links with nothing if it or its label is null, if it is empty or zero,
-    or if it holds a null or non-finite value; nor do vectors of different lengths link. Rows with a null id are left
-    out, and of rows that share an id the least by label and vector counts. Other columns are not read.
+    the search's ``audited_recall``, which is null if no audited point has a link. A vector links with nothing if it or
+    its label is null, if it is empty or zero, or if it holds a null or non-finite value; nor do vectors of different
+    lengths link. Rows with a null id are left out, and of rows that share an id the least by label and vector counts.
+    Other columns are not read.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie between -1 and 1")
@@ -79,15 +81,16 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, search: Grap
         if not cores.isEmpty():
             found = found.union(core_links(materialize(points.join(cores, "id", "left")), threshold))
         found = materialize(found)
-        recall = _audit(points, _counts(found), threshold, search.audit_size)
-        if recall >= search.least_recall:
+        truth = materialize(_audited(points, cores, threshold, search.audit_size))
+        recall, worst = _recalls(truth, found)
+        if worst is None or worst >= search.least_recall:
             break
-        LOG.warning("Only %.3f of the audited links were found with %s", recall, search)
+        LOG.warning("Only %.3f of the audited links were found with %s", worst, search)
         search = replace(search, beam=2 * search.beam, margin=2 * search.margin)
     else:
-        if recall < search.exact_below:
+        if worst < search.exact_below:
             found = materialize(all_links(points, threshold))
-            recall = _audit(points, _counts(found), threshold, search.audit_size)
+            recall, _ = _recalls(truth, found)
 
     components = connected_components(found.select("id", "linked")).withColumnRenamed("node", "id")
     described = points.join(_counts(found), "id", "left").join(components, "id", "left")
@@ -97,7 +100,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, search: Grap
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -194,26 +197,27 @@ def _verified(rows: pa.Table, candidates: np.ndarray, threshold: float) -> pa.Ta
     return pa.table({"id": ids, "n_links": n_links, "linked": ids[labels]}).filter(n_links > 0)
 
 
-def _audit(points: DataFrame, counts: DataFrame, threshold: float, audit_size: int) -> float:
-    """The share of the sample's true links that were found, by link or by point, whichever is less; 1 without any."""
-    sample = points.orderBy(F.xxhash64("id")).limit(audit_size).select("id", "cell", "vector").toArrow()
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, cells, totals = sample["id"].to_numpy(), sample["cell"].to_numpy(), np.zeros(len(sample), np.int64)
-        for batch in batches:
-            for cell in np.intersect1d(cells, batch["cell"]):
-                others, probes = batch.filter(pc.field("cell") == cell), np.flatnonzero(cells == cell)
-                vectors = unit_rows(as_matrix(others["vector"]))
-                for part in np.array_split(probes, -(-len(probes) // ROWS_PER_PASS)):
-                    links = unit_rows(as_matrix(sample["vector"].take(part))) @ vectors.T >= threshold
-                    totals[part] += (links & (ids[part, None] != others["id"].to_numpy())) @ others["copies"].to_numpy()
-        yield pa.record_batch({"id": ids[totals > 0], "n_true": totals[totals > 0]})
-
-    per_task = points.mapInArrow(count_links, "id bigint, n_true bigint")
-    truth = per_task.groupBy("id").agg(F.sum("n_true").alias("n_true"))
-    n_found = F.zeroifnull("n_links")
-    recall = F.least(F.sum(n_found) / F.sum("n_true"), F.avg(n_found / F.col("n_true")), F.lit(1.0))
-    return round(truth.join(counts, "id", "left").select(recall).first()[0], 6)
+def _audited(points: DataFrame, cores: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """``id``, ``core`` and the number ``n_true`` of links of each point that is in the sample and has a link."""
+    draw = F.xxhash64("id")
+    is_drawn = F.pmod(draw, F.lit(AUDIT_ONE_IN)) == 0
+    ranked = points.where(~is_drawn).join(cores, "id", "left").orderBy(F.isnotnull("core"), draw)
+    sample = materialize(points.where(is_drawn).unionByName(ranked.limit(audit_size).drop("core")))
+    return true_counts(sample, points, threshold).join(cores, "id", "left")
+
+
+def _recalls(truth: DataFrame, found: DataFrame) -> tuple[float | None, float | None]:
+    """The share of the true links that were found, and the lesser of that and the share outside the cores.
+
+    A share is taken by link or by point, whichever is less. Without a true link there is none.
+    """
+
+    def share(n_true: Column) -> Column:
+        n_found = F.when(n_true.isNotNull(), F.zeroifnull("n_links"))
+        return F.round(F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true)), 6)
+
+    overall, outside = share(F.col("n_true")), share(F.when(F.isnull("core"), F.col("n_true")))
+    return tuple(truth.join(_counts(found), "id", "left").select(overall, F.least(overall, outside)).first())
 
 
 def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:

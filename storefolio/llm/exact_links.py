@@ -24,6 +24,18 @@ def all_links(points: DataFrame, threshold: float) -> DataFrame:
     return _in_tiles(points, points, lambda left, right: _links(left, right, threshold, np.less), LINKS_SCHEMA)
 
 
+def true_counts(probes: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``n_true``, its number of links among all ``points``, for each of the ``probes`` that has one."""
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        copies = right["copies"].to_numpy()
+        totals = np.concatenate([links @ copies for _, links in _compared(left, right, threshold, np.not_equal)])
+        return pa.table({"id": left["id"], "n_true": totals}).filter(totals > 0)
+
+    per_tile = _in_tiles(probes, points, count, "id bigint, n_true bigint")
+    return per_tile.groupBy("id").agg(F.sum("n_true").alias("n_true"))
+
+
 def core_links(points: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``LINKS_SCHEMA`` for every link of the points that have a ``core``.
 

@@ -108,6 +108,21 @@ def test_a_failed_audit_widens_the_search(spark):
     assert once.audited_recall[0] < again.audited_recall[0]
 
 
+def test_an_audit_without_a_true_link_claims_no_recall(spark):
+    assert search(spark, np.eye(32), np.zeros(32, int), GraphSearch()).audited_recall.isna().all()
+
+
+def test_the_audit_grows_with_the_table(spark):
+    result = search(spark, planted(0, [(2, 0.1)] * 500), np.zeros(1000, int), GraphSearch(audit_size=0))
+    assert result.audited_recall.notna().all()
+
+
+def test_a_core_does_not_hide_missed_links_outside_it(spark):
+    vectors, labels = planted(0, [(1500, 0.02), *[(8, 0.26)] * 8]), np.zeros(1564, int)
+    result = search(spark, vectors, labels, GraphSearch(shard_size=1024, degree=1, beam=1, attempts=1))
+    assert (result.n_links == brute_force(vectors, labels)[0]).all()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [
