@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.llm.corpus import materialize
 from storefolio.operators.joins import lookup
+from storefolio.sources.tables import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -44,11 +44,6 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"), *others)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back. Unlike a checkpoint, the table tells Spark its size."""
-    return Tables.for_output(frame.sparkSession, None).replace("rows", frame)
-
-
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` may be among those of ``ids``, and the others, which are sure not to be.
 

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from storefolio.llm.batches import Ragged, offsets_of
 from storefolio.llm.components import connected_components, unite
-from storefolio.llm.corpus import materialize
 from storefolio.llm.exact_links import LINKS_SCHEMA, ROWS_PER_PASS, all_links, core_links, true_counts
 from storefolio.llm.flat_graph import FlatGraph, paired_dots, robust_prune
 from storefolio.llm.vector_shards import HOME, VISITOR, Sharding, as_matrix, deal_into_shards, unit_rows
 from storefolio.operators.joins import lookup
+from storefolio.sources.tables import materialize
 
 LOG = logging.getLogger(__name__)
 

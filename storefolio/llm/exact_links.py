@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.llm.components import unite
-from storefolio.llm.corpus import materialize
 from storefolio.llm.vector_shards import as_matrix, unit_rows
 from storefolio.operators.joins import lookup
+from storefolio.sources.tables import materialize
 
 ROWS_PER_BLOCK = 4096
 ROWS_PER_PASS = 256

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import bind, once
-from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, materialize, split_by_ids, words
+from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN, split_by_ids, words
 from storefolio.operators.joins import lookup
 from storefolio.session import checkpoint
+from storefolio.sources.tables import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
 SENTENCE_END = r"([.!?][\x20\x09-\x0D]++)(?!\z)"

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.llm.corpus import materialize
 from storefolio.operators.joins import lookup
+from storefolio.sources.tables import materialize
 
 HOME, GUEST, VISITOR = 0, 1, 2
 PLACEMENT = ["id", "copies", "vector", "cell", "role", "core"]

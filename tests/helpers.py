@@ -6,6 +6,7 @@ import uuid
 import zipfile
 import zlib
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -163,6 +164,21 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action):
+    """What ``action`` returns, and the size of the shuffle files that it leaves."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before, result = sizes(), action()
+    return result, sum(size for path, size in sizes().items() if path not in before)
+
+
 def rows_scanned(frame, column):
     """How many rows a frame that has been run took from Parquet files, in the scans that read ``column``."""
 
