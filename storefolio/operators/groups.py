@@ -16,7 +16,8 @@ def direct_users(memberships: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct ``group_name`` and ``login_name``, with the ``user_email`` that the directory has, if any."""
     directory = users.select("login_name", email_address("email").alias("user_email"))
     logins = _members(memberships, "user", "login_name")
-    return logins.join(directory, "login_name", "left").select("group_name", "login_name", "user_email")
+    # The directory grows with the memberships, so a broadcast of it would save little.
+    return logins.join(directory.hint("merge"), "login_name", "left").select("group_name", "login_name", "user_email")
 
 
 def group_members(memberships: DataFrame, users: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def _granting_folders(folders: DataFrame) -> DataFrame:
 def _with_granting_ancestors(rows: DataFrame, path: Column, folders: DataFrame) -> DataFrame:
     """Each row once per folder around ``path``. Their paths start one another, so the greatest is the nearest."""
     ancestors = rows.withColumn("ancestor", F.explode_outer(enclosing_folders(path)))
-    return ancestors.join(_granting_folders(folders), F.col("ancestor") == F.col("governing_folder"), "left")
+    # Paths compress so well that Spark would take a table of a million folders to be small, and broadcast it.
+    granting = _granting_folders(folders).hint("merge")
+    return ancestors.join(granting, F.col("ancestor") == F.col("governing_folder"), "left")
 
 
 def permission_audit(folders: DataFrame) -> DataFrame:

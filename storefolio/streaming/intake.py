@@ -23,6 +23,7 @@ from storefolio.search.requests import valid_requests
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.files import DOCUMENT_EXTENSIONS, watch_files
 from storefolio.sources.tables import Tables
+from storefolio.streaming.folders import WatchedFolder
 from storefolio.streaming.sinks import landed_ids, start_appending, start_batches
 
 LIBRARY_FILES = "library_files"
@@ -162,7 +163,7 @@ def folder_to_search(
     no_files = target.empty("documents", "file_id string, full_name string, modified_at timestamp_ntz, text string")
     resolve_access = partial(search.save_chunk_access, granted, target.read_or_empty("docs_chunks"), chunks)
     run_together(spark, [resolve_access, partial(index, no_files, target.empty(EXTRACTED), -1)])
-    return [start_batches(watch_files(spark, input_dir), process, checkpoint_dir, interval)]
+    return [WatchedFolder(spark, input_dir, checkpoint_dir).start(process, interval)]
 
 
 def answers_from_indexes(spark: SparkSession, output_dir: str, requests: DataFrame) -> DataFrame:
