@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
-from storefolio.operators.joins import broadcast_if_small
+from storefolio.operators.joins import held_by_tasks, possible_matches
 from storefolio.operators.metrics import TableModel
 from storefolio.questions import wording
 from storefolio.questions.vocabulary import DIMENSION, MANNER, MEASURE, MONTH, TABLE, TOPIC, VALUE, vocabulary
+from storefolio.session import checkpoint
 
 SHAPING_WORDS = [*wording.FILLER_WORDS, *wording.GROUPING_WORDS, *wording.LISTING_WORDS, *wording.FIGURE_WORDS]
 
@@ -26,12 +27,15 @@ def interpret_questions(asked: DataFrame, records: DataFrame, models: Sequence[T
     ``table_name``, ``measure_name``, ``dimensions``, ``conditions`` (name, values, is_negated) that must all hold, and
     the ``topic`` words that a row's text must all hold.
     """
-    phrases = vocabulary(records, models).withColumns({"word": F.col("phrase")[0], "length": F.size("phrase")})
+    opening = {"word": F.col("phrase")[0], "length": F.size("phrase")}
+    phrases = checkpoint(vocabulary(records, models).withColumns(opening))
+    words = asked.select("question_id", "words", F.posexplode("words").alias("start", "word"))
     match = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "role", "name", "value", "evidence")
     precedence = F.array_position(F.lit([model.layout.name for model in models]), F.col("table_name"))
+    # Spark takes the exploded words to be as small as the stored questions, and left to itself would broadcast them.
     readings = (
-        asked.select("question_id", "words", F.posexplode("words").alias("start", "word"))
-        .join(broadcast_if_small(phrases), "word")
+        possible_matches(words, phrases, ["word"])
+        .join(held_by_tasks(phrases), "word")
         .where(F.slice("words", F.col("start") + 1, F.col("length")) == F.col("phrase"))
         .groupBy("question_id", "words", "table_name")
         .agg(F.collect_set(match).alias("matches"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefolio.functions.columns import once
-from storefolio.operators.joins import broadcast_if_small, lookup
+from storefolio.operators.joins import fits_broadcast, held_by_tasks, lookup, possible_matches, with_matches
 from storefolio.operators.metrics import TableModel
 from storefolio.operators.reshape import table_name
 from storefolio.questions.vocabulary import MONTH, TOWN, column_named
@@ -19,7 +19,11 @@ from storefolio.questions.wording import singular_words
 from storefolio.session import checkpoint
 
 REQUEST_PARTS = ("table_name", "measure_name", "dimensions", "conditions", "topic")
-CUT = ["table_name", "anchor", "topic", "columns"]
+ANCHOR = ["table_name", "anchor"]
+CUT = [*ANCHOR, "topic", "columns"]
+
+# An anchor with more rows than this is crowded: its rows are never brought together.
+CROWD_ROWS = 2000
 
 
 def measure_requests(requests: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
@@ -34,7 +38,7 @@ def measure_requests(requests: DataFrame, records: DataFrame, text: Column, mode
     rows = _rows_under(distinct.select(CUT).distinct(), records, text, models)
     cells = rows.groupBy(*CUT, F.transform("columns", _value_of).alias("values")).count()
     results = (
-        lookup(distinct, cells, CUT, "inner")
+        lookup(held_by_tasks(distinct), cells, CUT, "inner")
         .withColumn("values", F.map_from_arrays("columns", "values"))
         .where(_meets_conditions())
         .groupBy("request_key", F.transform("dimensions", _value_of).alias("dimension_values"))
@@ -42,7 +46,7 @@ def measure_requests(requests: DataFrame, records: DataFrame, text: Column, mode
     )
     means = [amount.name for model in models for amount in model.amounts if amount.is_mean]
     is_mean = F.col("measure_name").isin(means)
-    measured = lookup(keyed, results, "request_key").drop("request_key")
+    measured = with_matches(keyed, results, "request_key").drop("request_key")
     return measured.withColumn("measure_value", F.coalesce("measure_value", F.when(~is_mean, 0.0)))
 
 
@@ -60,7 +64,7 @@ def matching_rows(
     keyed = checkpoint(_keyed(requests.withColumn("conditions", F.concat("conditions", conditions))))
     distinct = _anchored(keyed).withColumn("columns", F.col("conditions.name"))
     rows = _rows_under(distinct, records, text, models).where(_meets_conditions()).select("request_key", *kept)
-    return rows.join(keyed, "request_key").drop("request_key")
+    return rows.join(held_by_tasks(keyed), "request_key").drop("request_key")
 
 
 def condition_text() -> Column:
@@ -88,18 +92,38 @@ def _anchored(keyed: DataFrame) -> DataFrame:
 
 def _rows_under(cuts: DataFrame, records: DataFrame, text: Column, models: Sequence[TableModel]) -> DataFrame:
     """Each cut beside the rows that have its table, anchor and topic, with the map ``values`` of their columns."""
-    cuts = broadcast_if_small(cuts)
+    cuts = checkpoint(cuts)
     used = cuts.select("topic", F.explode_outer("columns").alias("name"))
     names, has_topics = used.select(F.collect_set("name"), F.bool_or(F.size("topic") > 0)).first()
     names = sorted({"store_number", *names})
     values = F.create_map(*(part for name in names for part in (F.lit(name), column_named(name, models))))
-    tags = F.array_compact(F.array(F.lit(""), *(_tag(F.lit(name), _value_of(F.lit(name))) for name in names)))
-    rows = records.select("*", table_name([model.layout for model in models]), once(values).alias("values"))
-    joined = rows.withColumn("anchor", F.explode(tags)).join(cuts, ["table_name", "anchor"])
+    tags = (_tag(F.lit(name), column_named(name, models)) for name in names if name != MONTH)
+    anchors = table_name([model.layout for model in models]), F.explode(F.array(F.lit(""), *tags)).alias("anchor")
+    rows = records.withColumn("values", once(values)).select("*", *anchors)
+    joined = _join_on_anchor(rows, records.select(*anchors), cuts)
     lacks = F.size(F.array_except("topic", singular_words(F.coalesce(text, F.lit("")))))
     return joined.where(F.when(F.size("topic") > 0, lacks == 0).otherwise(True)) if has_topics else joined
 
 
+def _join_on_anchor(rows: DataFrame, anchors: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Join ``rows``, whose keys alone are ``anchors``, to the checkpointed ``cuts``.
+
+    An anchor such as a severity holds a large share of a table, but has few cuts, which are broadcast. If they are too
+    many even so, its rows are dealt out evenly and its cuts repeated. Only the other rows are shuffled by their anchor.
+    """
+    if fits_broadcast(cuts):
+        return rows.join(F.broadcast(cuts), ANCHOR)
+    crowded = checkpoint(anchors.groupBy(ANCHOR).count().where(F.col("count") > CROWD_ROWS))
+    wide, narrow = (checkpoint(cuts.join(crowded, ANCHOR, how)) for how in ("left_semi", "left_anti"))
+    scattered = possible_matches(rows, narrow, ANCHOR).join(held_by_tasks(narrow), ANCHOR)
+    if fits_broadcast(wide):
+        return scattered.unionByName(rows.join(F.broadcast(wide), ANCHOR))
+    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = possible_matches(rows, wide, ANCHOR).withColumn("lot", F.pmod(F.hash("file_id"), F.lit(lots)))
+    repeated = wide.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    return scattered.unionByName(dealt.join(repeated.hint("shuffle_hash"), [*ANCHOR, "lot"]).drop("lot"))
+
+
 def _measure_parts(model: TableModel) -> list[tuple[Column, Column]]:
     """For each measure, the columns that it needs and its aggregate over cells; both are null for other requests."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefolio.functions.text import empty_to_null, tokens
-from storefolio.operators.joins import broadcast_if_small
+from storefolio.operators.joins import broadcast_if_small, with_matches
 from storefolio.operators.reshape import by_doc_type
 from storefolio.questions import measure, statements, wording
 from storefolio.questions.interpret import SHAPING_WORDS, interpret_questions
@@ -107,10 +107,13 @@ class Assistant:
         said = _stacked(*run_together(self.read.sparkSession, [figures, records, quotes]))
         puzzled = F.concat_ws(": ", F.lit("Not understood"), empty_to_null(F.array_join("unread", " ")))
         answer = F.coalesce("answer", F.when(F.col("kind") == UNCLEAR, puzzled).otherwise("Nothing found"))
-        return self.read.join(said, "question_id", "left").select(
+        return self._beside_questions(said).select(
             "question_id", "question", "tool", "source_name", "store_number", answer.alias("answer")
         )
 
+    def _beside_questions(self, rows: DataFrame) -> DataFrame:
+        return with_matches(self.read.select("question_id", "question", "kind", "unread"), rows, "question_id")
+
     def _of_kind(self, *kinds: str) -> DataFrame:
         return self.read.where(F.col("kind").isin(*kinds))
 
