@@ -21,12 +21,13 @@ from storefolio.search.index import SearchIndex, add_segment
 from storefolio.search.ranking import hybrid_search
 from storefolio.search.requests import valid_requests
 from storefolio.session import checkpoint, run_together
-from storefolio.sources.files import DOCUMENT_EXTENSIONS, watch_files
+from storefolio.sources.files import DOCUMENT_EXTENSIONS
 from storefolio.sources.tables import Tables
 from storefolio.streaming.folders import WatchedFolder
 from storefolio.streaming.sinks import landed_ids, start_appending, start_batches
 
 LIBRARY_FILES = "library_files"
+LIBRARY_SCHEMA = "full_name string, folder string, file_name string, size_bytes bigint, sha256 string, content binary"
 
 
 class _Landing:
@@ -74,8 +75,16 @@ def stream_documents(
     extensions: Sequence[str] = DOCUMENT_EXTENSIONS,
 ) -> list[StreamingQuery]:
     """Watch the folder tree ``input_dir`` and append each added document, with its bytes, to ``library_files``."""
-    path = Tables(spark, output_dir).path(LIBRARY_FILES)
-    return [start_appending(watch_files(spark, input_dir, extensions), path, checkpoint_dir, interval)]
+    target, watched = Tables(spark, output_dir), WatchedFolder(spark, input_dir, checkpoint_dir, extensions)
+    if watched.needs_file_source():
+        return [start_appending(watched.file_source(), target.path(LIBRARY_FILES), checkpoint_dir, interval)]
+
+    def process(files: DataFrame, batch_id: int) -> None:
+        target.append(LIBRARY_FILES, files, once_for=batch_id)
+
+    if not target.exists(LIBRARY_FILES):
+        target.append(LIBRARY_FILES, target.empty(LIBRARY_FILES, LIBRARY_SCHEMA))
+    return [watched.start(process, interval)]
 
 
 def live_add(

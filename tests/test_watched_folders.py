@@ -66,3 +66,10 @@ def test_files_become_searchable_without_a_central_listing(spark, empty_dir, tmp
     queries = intake.folder_to_search(spark, root, output.folder, str(tmp_path / "state"), None, empty_dir)
     assert catches_up_without_a_central_listing(queries)
     assert [row.chunk for row in output.below("chunk_index").read("entries").collect()] == ["A note"]
+
+
+def test_files_land_without_a_central_listing(spark, tmp_path):
+    root, output = add_files(tmp_path / "in", "a.pdf"), Tables(spark, str(tmp_path / "out"))
+    queries = intake.stream_documents(spark, root, output.folder, str(tmp_path / "state"), None)
+    assert catches_up_without_a_central_listing(queries)
+    assert output.read(intake.LIBRARY_FILES).select("full_name", "content").collect() == [("a.pdf", b"bytes")]
