@@ -57,18 +57,16 @@ class Assistant:
         """
         results = _stacked(*run_together(self.read.sparkSession, [self._report_figures, partial(self._measured, ROWS)]))
         unread = F.when(F.col("kind") == UNCLEAR, F.array_join("unread", " ")).alias("unread_words")
-        return self.read.join(results, "question_id", "left").select(
+        figures = results.select(
             "question_id",
-            "question",
-            "kind",
             "source_name",
             "measure_name",
             "conditions",
             F.array_join("dimensions", " | ").alias("dimensions"),
             F.array_join("dimension_values", " | ", "(none)").alias("dimension_values"),
             "measure_value",
-            unread,
         )
+        return self._beside_questions(figures).select("question_id", "question", "kind", *figures.columns[1:], unread)
 
     def listed_records(self) -> DataFrame:
         """For each verified question all rows of its report, and for each question for rows all that pass."""

@@ -37,3 +37,8 @@ def test_with_matches_is_a_left_join(spark, configure):
 def test_the_lines_of_an_answer_are_not_sorted_by_question(spark, configure, awkward_dir):
     configure(NO_BROADCASTS)
     assert not sorts_by_question(spark, jobs.agent_answers, awkward_dir)
+
+
+def test_figures_are_not_sorted_by_question(spark, configure, awkward_dir):
+    configure(NO_BROADCASTS)
+    assert not sorts_by_question(spark, jobs.question_to_metrics, awkward_dir)
