@@ -4,11 +4,12 @@
 ``postings``    one row per entry and token, with the filter attributes; each file is sorted by ``token_key``
 ``statistics``  entries and occurrences per token
 
-Postings are partitioned by entry and not by token, so a common word is no hot key and building them needs no shuffle.
+Postings are partitioned by entry and not by token, so a common word is no hot key and they are never shuffled.
 Rows are added in segments. Within one, ``entry_id`` rises in the order that breaks ties between hits, so candidates
 can be cut down on their ids alone, before any text is fetched.
 """
 
+import math
 import secrets
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -28,6 +29,9 @@ ANY_TOKEN = ""
 
 LOOK_BACK_STEPS = (1, 8, 128, 4096)
 
+# Sorting postings takes some thirty times the memory of their text, so a task gets about this much text at most.
+TEXT_BYTES_PER_TASK = 6 << 20
+
 
 @dataclass(frozen=True)
 class IndexSpec:
@@ -142,7 +146,8 @@ def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None =
     frequency = """CASE WHEN place = 0 THEN size(tokens) - 1 WHEN reach = 1 THEN 1
         ELSE int(reach + 1 - array_position(slice(tokens, place + 2 - reach, reach), token)) END"""
     postings = (
-        entries.select(*shared, once(F.sort_array(_indexed_tokens(spec.text))).alias("tokens"))
+        _in_portions(entries, spec.text)
+        .select(*shared, once(F.sort_array(_indexed_tokens(spec.text))).alias("tokens"))
         .selectExpr("*", "posexplode(tokens) AS (place, token)")
         .where("NOT token <=> get(tokens, place + 1)")
         .selectExpr("*", f"least(CASE {' '.join(steps)} END, place + 1) AS reach")
@@ -154,6 +159,16 @@ def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None =
     return postings.withColumn("token_key", token_key(F.col("token"))).sortWithinPartitions("token_key")
 
 
+def _in_portions(entries: DataFrame, text: str) -> DataFrame:
+    """The written ``entries``, dealt out to more tasks if one would get more than ``TEXT_BYTES_PER_TASK``."""
+    sizes = entries.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    total, largest = sizes.select(F.sum("size"), F.zeroifnull(F.max("size"))).first()
+    if largest <= TEXT_BYTES_PER_TASK:
+        return entries
+    tasks = max(math.ceil(total / TEXT_BYTES_PER_TASK), entries.sparkSession.sparkContext.defaultParallelism)
+    return entries.repartition(tasks, "entry_id")
+
+
 def _indexed_tokens(text: str) -> Column:
     return F.array_append(tokens(text), ANY_TOKEN)
 
