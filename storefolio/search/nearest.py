@@ -90,7 +90,8 @@ def _batch(requests: DataFrame, scopes: Column) -> RequestBatch:
 
 
 def _scores(vectors: DataFrame, scopes: Column, batch: RequestBatch) -> DataFrame:
-    return vector_scores(vectors.withColumns({"segment": F.lit(0), "scopes": scopes}), batch)
+    distinct = vectors if batch.is_small else vectors.dropDuplicates(["entry_id"])
+    return vector_scores(distinct.withColumns({"segment": F.lit(0), "scopes": scopes}), batch)
 
 
 def _hits(best: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefolio.operators.joins import TILE, tiles
+from storefolio.operators.joins import TILE, possible_matches, tiles
 from storefolio.search.requests import RequestBatch
 from storefolio.search.scores import score_levels
 
@@ -29,6 +29,8 @@ SCORES_ARROW_SCHEMA = pa.schema(
 # One product covers at most this many requests and entries, which bounds a task's memory.
 REQUEST_BLOCK_ROWS = 256
 ENTRY_BLOCK_ROWS = 20_000
+# Entries are shuffled once for each tile of their scope's requests, so a tile takes several blocks of them.
+REQUEST_BLOCKS_PER_TILE = 8
 
 UNUSABLE, COUNTS = -1, 0
 
@@ -74,7 +76,8 @@ class UnitVectors:
 def vector_scores(entries: DataFrame, batch: RequestBatch) -> DataFrame:
     """Cosines that include, for each request and segment, the ``depth`` best entries that share a scope with it.
 
-    A small batch is broadcast and the entries stay where they are read. A large one is cut into tiles with them.
+    A small batch is broadcast and the entries stay where they are read. A large one is cut into tiles with them,
+    in just the scopes that it asks for. Repeats of an entry would all go to one tile, so there should be few.
     """
     entries = entries.select("segment", "entry_id", "embedding", "scopes")
     requests = batch.rows.select("request_id", "depth", "embedding", "scopes")
@@ -91,9 +94,9 @@ def vector_scores(entries: DataFrame, batch: RequestBatch) -> DataFrame:
     def per_scope(rows: DataFrame) -> DataFrame:
         return rows.withColumn("scope", F.explode("scopes")).withColumn("scopes", F.array("scope"))
 
-    # Repeats of an entry would all hash into one tile.
-    distinct = entries.dropDuplicates(["segment", "entry_id"])
-    asked, held = tiles(per_scope(requests), per_scope(distinct), "scope", REQUEST_BLOCK_ROWS, ENTRY_BLOCK_ROWS)
+    asked = per_scope(requests)
+    held = possible_matches(per_scope(entries), asked, ["scope"])
+    asked, held = tiles(asked, held, "scope", REQUEST_BLOCKS_PER_TILE * REQUEST_BLOCK_ROWS, ENTRY_BLOCK_ROWS)
     tile_pairs = asked.groupBy("scope", *TILE).cogroup(held.groupBy("scope", *TILE))
     return tile_pairs.applyInArrow(lambda left, right: _Probe(left).best_of(right), SCORES_SCHEMA)
 
