@@ -27,3 +27,10 @@ def assert_whole_and_in_portions(spark, spec, folder):
 def test_a_segment_with_a_key_is_sorted_in_portions(spark, rows, tmp_path):
     index.add_segment(rows, KEYED, Tables(spark, str(tmp_path)), 0)
     assert_whole_and_in_portions(spark, KEYED, tmp_path)
+
+
+def test_a_repeated_segment_without_a_key_is_sorted_in_portions_once(spark, rows, tmp_path):
+    spec = index.IndexSpec("text", ("text",))
+    for _ in range(2):
+        index.add_segment(rows, spec, Tables(spark, str(tmp_path)), 0)
+    assert_whole_and_in_portions(spark, spec, tmp_path)
