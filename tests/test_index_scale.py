@@ -34,3 +34,8 @@ def test_a_repeated_segment_without_a_key_is_sorted_in_portions_once(spark, rows
     for _ in range(2):
         index.add_segment(rows, spec, Tables(spark, str(tmp_path)), 0)
     assert_whole_and_in_portions(spark, spec, tmp_path)
+
+
+def test_a_build_is_sorted_in_portions(spark, rows, tmp_path):
+    index.SearchIndex.build(rows, KEYED, Tables(spark, str(tmp_path)))
+    assert_whole_and_in_portions(spark, KEYED, tmp_path)
