@@ -10,7 +10,10 @@
 A long passage may start and end inside lines, so the same is done with sentences in place of lines.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,10 @@ from storefolio.session import checkpoint
 from storefolio.sources.tables import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
-SENTENCE_END = r"([.!?][\x20\x09-\x0D]++)(?!\z)"
+STOPS = ".!?"
+SENTENCE_END = rf"([{STOPS}][\x20\x09-\x0D]++)(?!\z)"
+# A line without any of these has just one space between two words.
+ODD_SPACES = ("  ", "\t", "\v", "\f", "\r")
 
 
 @dataclass(frozen=True)
@@ -59,8 +65,10 @@ def find_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Data
     lines = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), once(_hashed_lines(F.col("text"))).alias("lines")
     )
-    bare = F.transform("lines", lambda line: line.dropFields("sentences"))
-    split = lines.select(*DOCUMENT, _flat_sentences(F.col("lines")).alias("sentences"), once(bare).alias("lines"))
+    bare = F.transform("lines", lambda line: line.dropFields("hashes", "counts"))
+    sentences = [F.flatten(f"lines.{name}").alias(name) for name in ("hashes", "counts")]
+    per_line = F.transform("lines.counts", lambda counts: F.size(counts)).alias("per_line")
+    split = lines.select(*DOCUMENT, *sentences, per_line, bare.alias("lines"))
     winnowed = materialize(split.withColumn("chosen", _window_minima(F.col("lines"), least)))
 
     hashes = F.transform("chosen", lambda place: F.col("lines")[place]["hash"])
@@ -69,15 +77,15 @@ def find_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Data
     matches = lookup(positions, shared.select("fingerprint"), "fingerprint", "inner")
 
     runs = checkpoint(matches.select(*DOCUMENT, F.inline(_extensions(least))))
-    passages = materialize(_repeated_sentences(winnowed.select(*DOCUMENT, "sentences"), least.passage_words))
+    passages = materialize(_repeated_sentences(winnowed, least.passage_words))
     span = [*DOCUMENT, "first", "last"]
-    later = _later(runs).select(span).union(passages.where("is_whole").select(span))
+    later = _later(runs).select(span).union(passages.select(*DOCUMENT, F.inline("whole")))
     if least.occurrences:
         short = winnowed.select(*DOCUMENT, F.inline("lines")).where(F.col("n_words") < least.words)
         singles = short.withColumnsRenamed({"hash": "run_hash", "number": "first"})
         later = later.union(_later(singles, least.occurrences).select(span))
     numbers = later.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("number"))
-    parts = passages.where("NOT is_whole").select(*DOCUMENT, "keys")
+    parts = passages.where("size(keys) > 0").select(*DOCUMENT, "keys")
     removed = F.sort_array(F.collect_set("number")), F.flatten(F.collect_list("keys"))
     per_document = numbers.unionByName(parts, allowMissingColumns=True).groupBy(DOCUMENT).agg(*removed)
     return per_document.toDF(*DOCUMENT, "removed_lines", "removed_sentences")
@@ -138,58 +146,96 @@ def _later(runs: DataFrame, occurrences: int = 2) -> DataFrame:
 
 
 def _repeated_sentences(docs: DataFrame, n_words: int) -> DataFrame:
-    """For each line that a repeated passage touches, the ``keys`` of those sentences and whether it ``is_whole``."""
-    sentences, windows = F.col("sentences"), _passage_windows(F.col("counts"), n_words)
-    slim = docs.select(*DOCUMENT, sentences["hash"].alias("hashes"), sentences["n_words"].alias("counts"))
+    """For each document with a repeated passage, the lines that go ``whole`` and the ``keys`` of other sentences.
 
-    def fingerprints(hashes: Column) -> Column:
-        places = F.array_distinct(windows["place"])
-        return F.transform(places, lambda place: F.named_struct(F.lit("hash"), hashes[place], F.lit("place"), place))
+    ``docs`` have their ``lines``, the number of sentences ``per_line``, and the sentences' ``hashes`` and ``counts``.
+    """
+    slim = docs.select(*DOCUMENT, "hashes", "counts")
+    first, last, place = F.col("first"), F.col("last"), F.col("place")
 
-    positions = materialize(slim.select(*DOCUMENT, F.inline(bind(F.col("hashes"), fingerprints))))
+    has_moved = ~first.eqNullSafe(_owner(-1)) | ~last.eqNullSafe(_owner(n_words - 2))
+    is_new = F.when(F.col("word") > 0, place != _longest(_owner(-1), _owner(n_words - 2))).otherwise(True)
+    chosen = _passage_windows(slim, n_words, has_moved).where(is_new)
+    positions = materialize(chosen.select(*DOCUMENT, F.col("hashes")[place].alias("hash"), "place"))
     shared = positions.groupBy("hash").count().where("count > 1").select("hash")
-    places = F.collect_set("place").alias("places")
+    places = F.collect_list("place").alias("places")
     matches = materialize(lookup(positions, shared, "hash", "inner").groupBy(DOCUMENT).agg(places))
 
-    def described(window: Column) -> Column:
-        run_hash = F.xxhash64(F.slice("hashes", window["first"] + 1, window["last"] - window["first"] + 1))
-        return window.dropFields("place").withField("run_hash", run_hash)
-
-    # Windows take more room than the sentences, so they are made again after the join instead of being shuffled.
-    candidates = split_by_ids(slim, matches)[0].join(matches, DOCUMENT)
-    flagged = candidates.withColumn("is_matched", once(_flags(F.col("places"), F.size("hashes"))))
-    matched = F.filter(windows, lambda window: F.col("is_matched")[window["place"]])
-    runs = materialize(flagged.select(*DOCUMENT, F.inline(F.transform(matched, described))))
-    covered = _later(runs).select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("place"))
-    removed = materialize(covered.groupBy(DOCUMENT).agg(F.collect_set("place").alias("removed")))
-    touched = split_by_ids(docs, removed)[0].join(removed, DOCUMENT)
-    singly = touched.select(*DOCUMENT, F.inline(F.transform("removed", lambda place: sentences[place])))
-    keys = F.collect_set(_key(F.col("first"), F.col("place"))).alias("keys")
-    by_line = singly.groupBy(*DOCUMENT, "first", "last", "in_line").agg(keys)
-    return by_line.withColumn("is_whole", F.size("keys") == F.col("in_line"))
+    # The shortest window from each sentence and the shortest one up to each cover all that the others do.
+    is_shortest_up_to = ~last.eqNullSafe(_owner(n_words)) & (first == _owner(-F.get("counts", last)))
+    candidates = split_by_ids(slim, matches)[0].join(matches.hint("shuffle_hash"), DOCUMENT)
+    flagged = candidates.withColumn("is_matched", _flags(F.col("places"), F.size("hashes")))
+    shortest = _passage_windows(flagged, n_words, ~first.eqNullSafe(_owner(-1)) | is_shortest_up_to)
+    run_hash = F.xxhash64(F.slice("hashes", first + 1, last - first + 1)).alias("run_hash")
+    runs = materialize(shortest.where(F.col("is_matched")[place]).select(*DOCUMENT, "first", "last", run_hash))
+    removed = materialize(_later(runs).groupBy(DOCUMENT).agg(F.collect_list(_key(first, last)).alias("spans")))
+    touched = split_by_ids(docs.select(*DOCUMENT, "lines", "per_line"), removed)[0].join(removed, DOCUMENT)
+    return _by_line(touched.withColumn("removed", once(_covered(F.col("spans")))))
 
 
-def _passage_windows(word_counts: Column, n_words: int) -> Column:
-    """The ``first`` and ``last`` sentence of every ``n_words`` words in a row, and the ``place`` of their fingerprint.
+def _passage_windows(docs: DataFrame, n_words: int, is_wanted: Column) -> DataFrame:
+    """A row for each wanted ``word`` that starts a window of ``n_words``, with its ``first`` and ``last`` sentence.
 
-    That is their longest sentence, the leftmost on a tie, as it is the least likely to repeat by chance.
+    Their fingerprint is at ``place``. These rows are made and filtered in generated code, which is many times faster
+    than a lambda over the words and copies none of the arrays.
     """
+    owners = F.flatten(F.transform("counts", lambda count, place: F.array_repeat(place, count)))
+    return (
+        docs.withColumn("owners", once(owners))
+        .select("*", F.posexplode_outer("owners").alias("word", "first"))
+        .withColumn("last", _owner(n_words - 1))
+        .where(F.isnotnull("last") & is_wanted)
+        .withColumn("place", once(_longest(F.col("first"), F.col("last"))))
+    )
+
+
+def _owner(offset: Column | int) -> Column:
+    """The sentence of the word that stands so far after a window's first; null outside the text."""
+    return F.get("owners", F.col("word") + offset)
+
+
+def _longest(first: Column, last: Column) -> Column:
+    """The longest of these sentences, the leftmost on a tie, as it is the least likely to repeat by chance."""
+    inside = F.slice("counts", first + 1, last - first + 1)
+    return first + F.array_position(inside, F.array_max(inside)).cast("int") - 1
 
-    def windows(counts: Column) -> Column:
-        def spans(owners: Column) -> Column:
-            lasts = F.slice(owners, n_words, F.size(owners))
-            return F.transform(lasts, lambda last, word: _key(owners[word], last))
 
-        def described(span: Column) -> Column:
+def _covered(spans: Column) -> Column:
+    """The distinct sentences in the windows whose first and last are given as a ``_key``."""
+
+    def in_turn(ordered: Column) -> Column:
+        def added(span: Column, rank: Column) -> Column:
             first, last = _halves(span)
-            inside = F.slice(counts, first + 1, last - first + 1)
-            place = first + F.array_position(inside, F.array_max(inside)).cast("int") - 1
-            return F.struct(first.alias("first"), last.alias("last"), place.alias("place"))
+            start = F.greatest(first, _halves(F.get(ordered, rank - 1))[1] + 1)
+            return F.when(start <= last, F.sequence(start, last)).otherwise(F.array())
+
+        return F.flatten(F.transform(ordered, added))
+
+    return bind(F.sort_array(spans), in_turn)
+
+
+def _by_line(docs: DataFrame) -> DataFrame:
+    """Tell the ``removed`` sentences of each document apart into ``whole`` lines and the ``keys`` of the rest."""
+    lines, per_line = F.col("lines"), F.col("per_line")
+
+    def keys_of(rank: Column) -> Column:
+        return F.sequence(_key(lines[rank]["number"], F.lit(0)), _key(lines[rank]["number"], per_line[rank] - 1))
 
-        sentence_of_word = F.flatten(F.transform(counts, lambda count, place: F.array_repeat(place, count)))
-        return F.transform(F.array_distinct(bind(sentence_of_word, spans)), described)
+    def at(values: Column, places: Column) -> Column:
+        return bind(values, lambda found: F.transform(places, lambda place: found[place]))
 
-    return bind(word_counts, windows)
+    def emptied(owners: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(owners) - 1), "removed")
+        return F.array_except(owners, at(owners, kept))
+
+    def span_of(rank: Column) -> Column:
+        return F.named_struct(F.lit("first"), lines[rank]["number"], F.lit("last"), lines[rank]["last"])
+
+    line_of_sentence = F.flatten(F.transform(per_line, lambda count, rank: F.array_repeat(rank, count)))
+    removed = at(F.flatten(F.transform(per_line, lambda _, rank: keys_of(rank))), F.col("removed"))
+    keys = F.array_except(removed, F.flatten(F.transform("emptied", keys_of))).alias("keys")
+    marked = docs.withColumn("emptied", once(bind(line_of_sentence, emptied)))
+    return marked.select(*DOCUMENT, F.transform("emptied", span_of).alias("whole"), keys)
 
 
 def _flags(places: Column, size: Column) -> Column:
@@ -219,20 +265,6 @@ def _sentences(line: Column) -> Column:
     return F.split(F.regexp_replace(line, SENTENCE_END, "$1\n"), "\n")
 
 
-def _flat_sentences(lines: Column) -> Column:
-    """All sentences, each with its ``place`` among those ``in_line`` and the line numbers that go with the line."""
-
-    def of_line(line: Column) -> Column:
-        def described(sentence: Column, place: Column) -> Column:
-            fields = {"hash": sentence["hash"], "n_words": sentence["n_words"], "place": place}
-            fields |= {"in_line": F.size(line["sentences"]), "first": line["number"], "last": line["last"]}
-            return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
-
-        return F.transform(line["sentences"], described)
-
-    return F.flatten(F.transform(lines, of_line))
-
-
 def _without_sentences(lines: Column, numbers: Column, removed: Column) -> Column:
     """The text of the lines with these ``numbers``, without the sentences whose keys are ``removed``."""
 
@@ -254,20 +286,36 @@ def _without_sentences(lines: Column, numbers: Column, removed: Column) -> Colum
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The lines that hold a word: their hash, words, number, sentences, and the ``last`` blank line after them."""
+    """The lines that hold a word: their hash, words, number, and the ``last`` blank line after them.
 
-    def hash_of(piece: Column) -> Column:
-        return F.xxhash64(F.btrim(piece, F.lit(WHITE_SPACE))).alias("hash")
+    Each also has the ``hashes`` and word ``counts`` of its sentences. A line whose words stand one space apart gets
+    the same values without regular expressions, which would take most of the time.
+    """
 
-    def described(line: Column, number: Column) -> Column:
-        def summed(sentences: Column) -> Column:
-            n_words = F.aggregate(sentences["n_words"], F.lit(0), lambda total, count: total + count).alias("n_words")
-            return F.struct(hash_of(line), n_words, number.alias("number"), sentences.alias("sentences"))
+    def summary(line: Column, sentences: Column, count: Callable[[Column], Column], number: Column) -> Column:
+        def of_pieces(pieces: Column) -> Column:
+            def summed(counts: Column) -> Column:
+                n_words = F.aggregate(counts, F.lit(0), lambda total, part: total + part)
+                fields = {"hash": F.xxhash64(line), "n_words": n_words, "number": number}
+                fields |= {"hashes": F.transform(pieces, lambda piece: F.xxhash64(piece)), "counts": counts}
+                return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+            return bind(F.transform(pieces, count), summed)
 
-        def counted(sentence: Column) -> Column:
-            return F.struct(hash_of(sentence), F.size(words(sentence)).alias("n_words"))
+        return F.when(line != "", bind(sentences, of_pieces))
 
-        return bind(F.transform(_sentences(line), counted), summed)
+    def trimmed(piece: Column) -> Column:
+        return F.btrim(piece, F.lit(WHITE_SPACE))
+
+    def by_spaces(piece: Column) -> Column:
+        return F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit(" "))) + 1
+
+    def described(line: Column, number: Column) -> Column:
+        inner = F.trim(line)
+        broken = reduce(lambda rest, stop: F.replace(rest, F.lit(f"{stop} "), F.lit(f"{stop}\n")), STOPS, inner)
+        plain = summary(inner, F.split(broken, "\n"), by_spaces, number)
+        odd = summary(trimmed(line), F.transform(_sentences(line), trimmed), lambda piece: F.size(words(piece)), number)
+        return F.when(reduce(or_, (line.contains(space) for space in ODD_SPACES)), odd).otherwise(plain)
 
     def filled(all_lines: Column) -> Column:
         def with_blanks(lines: Column) -> Column:
@@ -276,7 +324,7 @@ def _hashed_lines(text: Column) -> Column:
 
             return F.transform(lines, extended)
 
-        return bind(F.filter(all_lines, lambda line: line["n_words"] > 0), with_blanks)
+        return bind(F.filter(all_lines, lambda line: line.isNotNull()), with_blanks)
 
     return bind(F.transform(F.split(text, "\n"), described), filled)
 

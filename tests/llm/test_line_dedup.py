@@ -86,3 +86,10 @@ def test_two_texts_under_one_id_keep_one_copy_of_a_run(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert keep_first_runs(documents(spark, [])).collect() == []
+
+
+def test_a_passage_goes_whatever_white_space_is_around_its_sentences(spark):
+    a, b, c = (f"{prose(17, seed)}." for seed in range(3))
+    texts = [f"One. {a} {b} {c} Two.", f"Three!\t{a}  {b}\f{c} \tFour.\r", f"  {a} {b} \n\t\n{c}\r\nFive"]
+    result = remove_repeated_lines(documents(spark, list(enumerate(texts)))).select("doc_id", "text", "removed_lines")
+    assert sorted(result.collect()) == [(0, texts[0], []), (1, "Three!\tFour.\r", []), (2, "Five", [0, 1, 2])]
