@@ -16,7 +16,7 @@ def entries_of(spark, count):
 
 def nearest_to_the_first(entries, count, scope):
     parts = "entry_id AS request_id", "1 AS depth", "embedding", f"array(scopes[{scope}]) AS scopes"
-    batch = RequestBatch(entries.where(F.col("entry_id") < count).selectExpr(*parts), False, 1)
+    batch = RequestBatch(entries_of(entries.sparkSession, count).selectExpr(*parts), False, 1)
     best = shortlist(vectors.vector_scores(entries, batch), 1, "request_id")
     return sorted(best.select("request_id", "entry_id").collect())
 
