@@ -32,6 +32,10 @@ LOOK_BACK_STEPS = (1, 8, 128, 4096)
 # Sorting postings takes some thirty times the memory of their text, so a task gets about this much text at most.
 TEXT_BYTES_PER_TASK = 6 << 20
 
+# About how much text makes one posting, and what that takes in a sort without the values of its attributes.
+TEXT_BYTES_PER_POSTING = 6
+POSTING_BYTES = 128
+
 
 @dataclass(frozen=True)
 class IndexSpec:
@@ -146,7 +150,7 @@ def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None =
     frequency = """CASE WHEN place = 0 THEN size(tokens) - 1 WHEN reach = 1 THEN 1
         ELSE int(reach + 1 - array_position(slice(tokens, place + 2 - reach, reach), token)) END"""
     postings = (
-        _in_portions(entries, spec.text)
+        _in_portions(entries, spec)
         .select(*shared, once(F.sort_array(_indexed_tokens(spec.text))).alias("tokens"))
         .selectExpr("*", "posexplode(tokens) AS (place, token)")
         .where("NOT token <=> get(tokens, place + 1)")
@@ -159,9 +163,9 @@ def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None =
     return postings.withColumn("token_key", token_key(F.col("token"))).sortWithinPartitions("token_key")
 
 
-def _in_portions(entries: DataFrame, text: str) -> DataFrame:
+def _in_portions(entries: DataFrame, spec: IndexSpec) -> DataFrame:
     """The written ``entries``, dealt out to more tasks if one would get more than ``TEXT_BYTES_PER_TASK``."""
-    sizes = entries.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    sizes = entries.groupBy(F.spark_partition_id()).agg(F.sum(_weighted_text_bytes(spec)).alias("size"))
     total, largest = sizes.select(F.sum("size"), F.zeroifnull(F.max("size"))).first()
     if largest <= TEXT_BYTES_PER_TASK:
         return entries
@@ -169,6 +173,12 @@ def _in_portions(entries: DataFrame, text: str) -> DataFrame:
     return entries.repartition(tasks, "entry_id")
 
 
+def _weighted_text_bytes(spec: IndexSpec) -> Column:
+    """The size of an entry's text and its ``ANY_TOKEN``, scaled up for the attributes that every posting repeats."""
+    attributes = F.concat_ws("", *(F.col(name).cast("string") for name in spec.attributes))
+    return (F.octet_length(spec.text) + TEXT_BYTES_PER_POSTING) * (1 + F.octet_length(attributes) / POSTING_BYTES)
+
+
 def _indexed_tokens(text: str) -> Column:
     return F.array_append(tokens(text), ANY_TOKEN)
 

@@ -39,3 +39,17 @@ def test_a_repeated_segment_without_a_key_is_sorted_in_portions_once(spark, rows
 def test_a_build_is_sorted_in_portions(spark, rows, tmp_path):
     index.SearchIndex.build(rows, KEYED, Tables(spark, str(tmp_path)))
     assert_whole_and_in_portions(spark, KEYED, tmp_path)
+
+
+@pytest.mark.parametrize(("length", "is_dealt_out"), [(1, False), (2000, True)])
+def test_portions_allow_for_the_attributes_that_postings_repeat(
+    spark, rows, tmp_path, monkeypatch, length, is_dealt_out
+):
+    monkeypatch.setattr(index, "TEXT_BYTES_PER_TASK", 30_000)
+    attributes = {"severity": F.lit("x" * length), "floor": F.lit(1), "aisle": F.lit(None).cast("string")}
+    spec = index.IndexSpec("text", ("text",), tuple(attributes), embedder=None)
+    index.add_segment(rows.withColumns(attributes), spec, Tables(spark, str(tmp_path)), 0)
+    if is_dealt_out:
+        assert_whole_and_in_portions(spark, spec, tmp_path)
+    else:
+        assert [pq.read_metadata(path).num_rows for path in tmp_path.glob("postings.parquet/part-*")] == [4000]
