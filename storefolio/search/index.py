@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storefolio.functions.columns import once
 from storefolio.functions.text import tokens
 from storefolio.operators.inference import Embedder
-from storefolio.operators.joins import broadcast_if_small
+from storefolio.operators.joins import broadcast_if_small, split_by_possible_match
 from storefolio.search.embedders import hashed_counts
 from storefolio.sources.tables import Tables
 
@@ -45,6 +45,7 @@ class IndexSpec:
     and ``columns`` break ties. Without an ``embedder``, vector search needs an ``embedding`` on rows and requests.
     ``embed_requests`` adds the ``embedding`` to requests where that is not the ``embedder``'s of their text.
     Without ``keywords``, the index serves vector search alone and has no postings.
+    Rows with a ``key`` are read more than once, so checkpoint them first if they could differ between reads.
     """
 
     text: str
@@ -128,7 +129,7 @@ def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
     stored = list(dict.fromkeys((*spec.tie_breakers, *spec.columns, *spec.attributes, spec.text)))
     rows = rows.where(F.isnotnull(spec.text)).select(*stored, *({"embedding"} & set(rows.columns)))
     if spec.key:
-        entries = rows.dropDuplicates([spec.key]).withColumns(
+        entries = _each_key_once(rows, spec.key).withColumns(
             {"copies": F.lit(1).cast("bigint"), "entry_id": F.col(spec.key)}
         )
     else:
@@ -142,6 +143,16 @@ def _entries(rows: DataFrame, spec: IndexSpec, segment: int) -> DataFrame:
     return entries.withColumn("segment", F.lit(segment))
 
 
+def _each_key_once(rows: DataFrame, key: str) -> DataFrame:
+    """One row of each ``key``. The keys are counted first, so only rows that may repeat are sorted and shuffled.
+
+    Dropping duplicates from all rows would sort every split, texts and embeddings included, and spill a large one.
+    """
+    repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    doubtful, single = split_by_possible_match(rows, repeated, [key])
+    return single.unionByName(doubtful.dropDuplicates([key]))
+
+
 def _postings(entries: DataFrame, spec: IndexSpec, only_for: DataFrame | None = None) -> DataFrame:
     shared = ["segment", "entry_id", "copies", *spec.attributes]
     # Sorted, an entry's equal tokens form a run. The last of a run stands for it and measures it, without a shuffle.

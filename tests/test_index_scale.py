@@ -1,11 +1,15 @@
-"""The postings that one task sorts stay bounded, however the entries are stored."""
+"""What an index sorts in one task and what it shuffles stay bounded, however the entries are stored."""
+
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from storefolio.operators import joins
 from storefolio.search import index
 from storefolio.sources.tables import Tables
+from tests.helpers import NO_BROADCASTS, shuffled_bytes
 
 KEYED = index.IndexSpec("text", ("id", "text"), key="id", embedder=None)
 
@@ -53,3 +57,26 @@ def test_portions_allow_for_the_attributes_that_postings_repeat(
         assert_whole_and_in_portions(spark, spec, tmp_path)
     else:
         assert [pq.read_metadata(path).num_rows for path in tmp_path.glob("postings.parquet/part-*")] == [4000]
+
+
+def test_only_the_embeddings_of_repeated_keys_are_shuffled(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    tables = Tables(spark, str(tmp_path))
+    keys = spark.range(2020, numPartitions=4).selectExpr("id % 2000 AS id")
+    embedding = "transform(sequence(1, 500), axis -> float(hash(id, axis))) AS embedding"
+    chunks = tables.replace("chunks", keys.selectExpr("id", "'cold shelf' AS text", embedding))
+    # Spark keeps the shuffle files only for as long as the frame is held.
+    entries = index._entries(chunks, KEYED, segment=0).select(chunks.columns)
+    found, shuffled = shuffled_bytes(spark, entries.collect)
+    assert shuffled < 2000 * 500 * 4 / 10
+    assert sorted(found) == sorted(chunks.distinct().collect())
+
+
+@pytest.mark.parametrize("bitmap_bits", [64, joins.KEY_BITMAP_BITS])
+def test_each_key_with_a_text_is_indexed_once(spark, tmp_path, monkeypatch, bitmap_bits):
+    monkeypatch.setattr(joins, "KEY_BITMAP_BITS", bitmap_bits)
+    distinct = [(None, "no key"), *((number, f"shelf {number}") for number in range(200))]
+    chunks = spark.createDataFrame([(150, None), (500, None), *distinct, *distinct[:30] * 2], "id bigint, text string")
+    built = index.SearchIndex.build(chunks, KEYED, Tables(spark, str(tmp_path)))
+    assert Counter(built.entries.select("id", "text").collect()) == Counter(distinct)
+    assert built.totals().first() == (201, 402)
