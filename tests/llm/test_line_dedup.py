@@ -7,7 +7,7 @@ import pytest
 
 from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN
 from storefolio.llm.line_dedup import WITH_BOILERPLATE, RunLength, keep_first_runs, remove_repeated_lines
-from tests.helpers import NO_BROADCASTS, bag, final_plan
+from tests.helpers import NO_BROADCASTS, bag, final_plan, shuffled_bytes
 from tests.llm.samples import documents, odd_rows, prose
 
 
@@ -93,3 +93,52 @@ def test_a_passage_goes_whatever_white_space_is_around_its_sentences(spark):
     texts = [f"One. {a} {b} {c} Two.", f"Three!\t{a}  {b}\f{c} \tFour.\r", f"  {a} {b} \n\t\n{c}\r\nFive"]
     result = remove_repeated_lines(documents(spark, list(enumerate(texts)))).select("doc_id", "text", "removed_lines")
     assert sorted(result.collect()) == [(0, texts[0], []), (1, "Three!\tFour.\r", []), (2, "Five", [0, 1, 2])]
+
+
+def without_later_passages(texts, n_words):
+    """Each text, given as (line, sentence) pairs, without any run of sentences with ``n_words`` that came before."""
+    seen, results = set(), []
+    for text in texts:
+        sentences, removed, lines = tuple(sentence for _, sentence in text), set(), {}
+        for first in range(len(text)):
+            total = 0
+            for last in range(first, len(text)):
+                total += len(sentences[last].split())
+                if total >= n_words and sentences[first : last + 1] in seen:
+                    removed.update(range(first, last + 1))
+                seen.add(sentences[first : last + 1])
+        for place, (line, sentence) in enumerate(text):
+            if place not in removed:
+                lines[line] = f"{lines.get(line, '')}{sentence} "
+        results.append("\n".join(lines.values()))
+    return results
+
+
+@pytest.mark.parametrize("n_words, lengths", [(1, [1, 3]), (50, [1, 2, 5, 5, 9, 24, 49, 50]), (200, [1, 1, 1, 2])])
+def test_exactly_the_later_passages_go(spark, n_words, lengths):
+    chance, texts = random.Random(n_words), []
+    source = [prose(chance.choice(lengths), seed) + chance.choice("...!?") for seed in range(500)]
+    for number in range(12):
+        text, line = [(0, f"Opening{number}.")], 0
+        for start in chance.sample(range(400), 2):
+            for sentence in source[start : start + chance.randrange(220)]:
+                if chance.random() < 0.005:
+                    line += 1
+                    text.append((line, f"Opening{number}x{line}."))
+                text.append((line, sentence))
+        texts.append(text)
+    rows, expected = without_later_passages(texts, 10**6), without_later_passages(texts, n_words)
+    ids = [*range(12), 5, 8, 11]
+    docs = documents(spark, [(number, rows[number]) for number in ids])
+    result = remove_repeated_lines(docs, RunLength(passage_words=n_words)).select("doc_id", "text")
+    assert expected != rows
+    assert bag(result.collect()) == bag((number, expected[number]) for number in ids)
+
+
+def test_long_lines_are_shuffled_without_their_neighbours(spark, configure):
+    configure(NO_BROADCASTS)
+    texts = ["\n".join(f"line {line} of text {number}" for line in range(200)) for number in range(100)]
+    docs = documents(spark, list(enumerate(texts * 2))).select("doc_id", "text")
+    rows, size = shuffled_bytes(spark, lambda: keep_first_runs(docs).collect())
+    assert sorted(rows) == list(enumerate(texts))
+    assert size < 170 * 200 * docs.count()
