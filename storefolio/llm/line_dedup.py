@@ -7,7 +7,8 @@
    with the earliest of them rather than with each other, so a line that a third of the corpus shares makes no pairs.
 4. The later runs are deleted. They overlap wherever a match goes on, and so cover all of it.
 
-A long passage may start and end inside lines, so the same is done with sentences in place of lines.
+A long passage may start and end inside lines, so the same is done with sentences in place of lines. Where a text
+repeats a long run of its own sentences, that is found within its row, and the windows of that run are never made.
 """
 
 from collections.abc import Callable, Iterable
@@ -31,6 +32,8 @@ SENTENCE_END = rf"([{STOPS}][\x20\x09-\x0D]++)(?!\z)"
 ODD_SPACES = ("  ", "\t", "\v", "\f", "\r")
 # So many sentences on each side are looked at to rule a fingerprint out. This changes the work, never the result.
 NEIGHBOURS = 5
+# A text is compared with itself at one of so many sentences. This too changes only the work.
+ANCHOR_SPACING = 32
 
 
 @dataclass(frozen=True)
@@ -67,14 +70,14 @@ def find_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Data
     lines = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), once(_hashed_lines(F.col("text"))).alias("lines")
     )
-    sentences = [F.flatten(f"lines.{name}").alias(name) for name in ("hashes", "counts")]
+    stretches = _stretches(F.flatten("lines.hashes"), F.flatten("lines.counts"), least.passage_words).alias("stretches")
     per_line = F.array_remove(F.transform("lines.counts", lambda counts: F.size(counts)), 0).alias("per_line")
-    split = lines.select(*DOCUMENT, *sentences, per_line, _filled_lines(F.col("lines"), least.words).alias("lines"))
+    split = lines.select(*DOCUMENT, stretches, per_line, _filled_lines(F.col("lines"), least.words).alias("lines"))
     winnowed = materialize(split.withColumn("chosen", _window_minima(F.col("lines"), least)))
 
     positions = winnowed.withColumn("place", F.explode("chosen")).select(*DOCUMENT, *_surrounded(F.col("place"), least))
     shared = positions.groupBy("fingerprint").count().where("count > 1")
-    matches = lookup(positions, shared.select("fingerprint"), "fingerprint", "inner")
+    matches = _matched(positions, shared.select("fingerprint"), "fingerprint")
 
     runs = checkpoint(matches.select(*DOCUMENT, F.inline(_extensions(least))))
     passages = materialize(_repeated_sentences(winnowed, least.passage_words))
@@ -108,7 +111,8 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     repeated = checkpoint(find_repeated_lines(docs, least))
     doubtful, untouched = split_by_ids(keyed, repeated)
-    joined = doubtful.join(repeated, DOCUMENT, "left").unionByName(untouched, allowMissingColumns=True)
+    matched = doubtful.join(repeated.hint("shuffle_hash"), DOCUMENT, "left")
+    joined = matched.unionByName(untouched, allowMissingColumns=True)
     text, removed = F.col("row.text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:
@@ -137,34 +141,107 @@ def keep_first_runs(docs: DataFrame, least: RunLength = RunLength(), length_colu
     return remaining.select(row.alias("row")).select("row.*")
 
 
+def _matched(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup`` that sorts neither side. Only the ``summary``, one short row per key, is held in memory."""
+    return lookup(rows, summary.hint("shuffle_hash"), key, "inner")
+
+
 def _later(runs: DataFrame, occurrences: int = 2) -> DataFrame:
     """Of the runs whose ``run_hash`` occurs that often, all but the earliest."""
     position = F.struct(*DOCUMENT, "first")
     earliest = runs.groupBy("run_hash").agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
-    repeated = lookup(runs, earliest.where(F.col("n") >= occurrences), "run_hash", "inner")
+    repeated = _matched(runs, earliest.where(F.col("n") >= occurrences), "run_hash")
     return repeated.where(position > F.col("earliest"))
 
 
 def _repeated_sentences(docs: DataFrame, n_words: int) -> DataFrame:
     """For each document with a repeated passage, the lines that go ``whole`` and the ``keys`` of other sentences.
 
-    ``docs`` have their ``lines``, the number of sentences ``per_line``, and the sentences' ``hashes`` and ``counts``.
+    ``docs`` have their ``lines``, the number of sentences ``per_line``, and the ``stretches`` to compare.
     """
-    slim = docs.select(*DOCUMENT, "hashes", "counts")
-    first, last, place = F.col("first"), F.col("last"), F.col("place")
+    slim = docs.select(*DOCUMENT, F.inline("stretches")).drop("echo")
+    echoes = docs.select(*DOCUMENT, F.inline("stretches.echo")).where("first IS NOT NULL")
+    start, first, last, place = map(F.col, ("start", "first", "last", "place"))
 
     sentences = slim.select("*", F.posexplode("counts").alias("place", "count"))
     chosen = sentences.where(_may_be_longest(place, F.col("count"), n_words))
-    positions = chosen.select(*DOCUMENT, F.col("hashes")[place].alias("hash"), "place")
+    positions = chosen.select(*DOCUMENT, F.col("hashes")[place].alias("hash"), (start + place).alias("place"))
     shared = positions.groupBy("hash").count().where("count > 1").select("hash")
-    matches = materialize(_covered(lookup(positions, shared, "hash", "inner"), place, place))
+    matches = materialize(_covered(_matched(positions, shared, "hash"), place, place))
 
     candidates = split_by_ids(slim, matches)[0].join(matches.hint("shuffle_hash"), DOCUMENT)
-    windows = _passage_windows(candidates, n_words).where(_may_hold_covered(first, last))
+    windows = _passage_windows(candidates, n_words).where(_may_hold_covered(start + first, start + last))
     run_hash = F.xxhash64(F.slice("hashes", first + 1, last - first + 1)).alias("run_hash")
-    runs = materialize(windows.select(*DOCUMENT, "first", "last", run_hash))
-    removed = materialize(_covered(_later(runs), first, last))
-    return _by_line(split_by_ids(docs.select(*DOCUMENT, "lines", "per_line"), removed)[0].join(removed, DOCUMENT))
+    span = (start + first).alias("first"), (start + last).alias("last")
+    runs = materialize(windows.select(*DOCUMENT, *span, run_hash))
+    removed = materialize(_covered(_later(runs).select(echoes.columns).union(echoes), first, last))
+    touched = split_by_ids(docs.select(*DOCUMENT, "lines", "per_line"), removed)[0]
+    return _by_line(touched.join(removed.hint("shuffle_hash"), DOCUMENT))
+
+
+def _stretches(hashes: Column, counts: Column, n_words: int) -> Column:
+    """A text's sentences as stretches with a ``start``, ``hashes``, ``counts`` and the ``echo`` that follows, if any.
+
+    The context of an anchor holds every window that opens between it and the next. If that context stands higher up in
+    the text, so do all these windows. Such contexts make an echo, whose sentences from ``first`` to ``last`` go.
+    """
+    context = 2 * ANCHOR_SPACING + n_words
+
+    def stretch(start: Column, own_hashes: Column, own_counts: Column, echo: Column) -> Column:
+        return _record(start=start, hashes=own_hashes, counts=own_counts, echo=echo)
+
+    def of_text(text: Column) -> Column:
+        def between_echoes(anchors: Column) -> Column:
+            def of_run(run: Column, following: Column) -> Column:
+                start, paused = anchors[run["first"]], F.get(anchors, run["last"] + 1)
+                length = F.coalesce(paused + n_words, F.size(text["hashes"])) - start
+                parts = (F.slice(text[name], start + 1, length) for name in ("hashes", "counts"))
+                echo = _record(first=paused, last=anchors[following["first"] - 1] + (context - 1))
+                return stretch(start, *parts, F.when(paused.isNotNull(), echo))
+
+            contexts = F.transform(anchors, lambda anchor: F.xxhash64(F.slice(text["hashes"], anchor + 1, context)))
+            return bind(_runs_of_new(contexts), lambda runs: F.zip_with(runs, F.slice(runs, 2, F.size(runs)), of_run))
+
+        whole = F.array(stretch(F.lit(0), text["hashes"], text["counts"], F.lit(None)))
+        return F.when(F.size(text["hashes"]) > context, bind(_anchors(text["hashes"]), between_echoes)).otherwise(whole)
+
+    return bind(_record(hashes=hashes, counts=counts), of_text)
+
+
+def _anchors(hashes: Column) -> Column:
+    """The first place, and that of the least hash in each further block, which repeats of a run tend to share."""
+
+    def least_from(start: Column) -> Column:
+        block = F.slice(hashes, start + 1, ANCHOR_SPACING)
+        return F.when(start > 0, start + _place_of_least(block)).otherwise(0)
+
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(ANCHOR_SPACING)), least_from)
+
+
+def _place_of_least(values: Column) -> Column:
+    """Where the least value stands, the leftmost on a tie."""
+    return bind(values, lambda found: F.array_position(found, F.array_min(found)).cast("int") - 1)
+
+
+def _runs_of_new(values: Column) -> Column:
+    """The ``first`` and ``last`` place of each run of values that stand nowhere earlier in the array."""
+
+    def new_places(ordered: Column) -> Column:
+        new = F.filter(ordered, lambda entry, rank: ~entry["value"].eqNullSafe(F.get(ordered, rank - 1)["value"]))
+        return F.sort_array(new["place"])
+
+    def runs(places: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(places, lambda place, rank: ~F.get(places, rank + step).eqNullSafe(place + step))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _record(first=first, last=last))
+
+    entries = F.transform(values, lambda value, place: _record(value=value, place=place))
+    return bind(bind(F.sort_array(entries), new_places), runs)
+
+
+def _record(**fields: Column) -> Column:
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def _may_be_longest(place: Column, count: Column, n_words: int) -> Column:
@@ -328,8 +405,7 @@ def _hashed_lines(text: Column) -> Column:
     def summary(line: Column, sentences: Column, count: Callable[[Column], Column]) -> Column:
         def of_pieces(pieces: Column) -> Column:
             hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
-            fields = {"hash": F.xxhash64(line), "hashes": hashes, "counts": F.transform(pieces, count)}
-            return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+            return _record(hash=F.xxhash64(line), hashes=hashes, counts=F.transform(pieces, count))
 
         return bind(F.when(line != "", sentences).otherwise(F.array()), of_pieces)
 
@@ -378,7 +454,7 @@ def _window_minima(lines: Column, least: RunLength) -> Column:
     def minimum_from(start: Column) -> Column:
         runs = (F.slice(lines, start + 1, length) for length in range(1, least.lines + 1))
         window = F.coalesce(*(F.when(least.reached_by(run), run["hash"]) for run in runs))
-        return bind(window, lambda hashes: start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1)
+        return start + _place_of_least(window)
 
     def chosen(line: Column, start: Column) -> Column:
         return F.when(line["n_words"] >= least.words, start).otherwise(minimum_from(start))

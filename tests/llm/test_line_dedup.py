@@ -2,11 +2,14 @@
 
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from storefolio.llm.corpus import WHITE_SPACE, WORD_PATTERN
 from storefolio.llm.line_dedup import WITH_BOILERPLATE, RunLength, keep_first_runs, remove_repeated_lines
+from storefolio.session import shared_folder
 from tests.helpers import NO_BROADCASTS, bag, final_plan, shuffled_bytes
 from tests.llm.samples import documents, odd_rows, prose
 
@@ -142,3 +145,32 @@ def test_long_lines_are_shuffled_without_their_neighbours(spark, configure):
     rows, size = shuffled_bytes(spark, lambda: keep_first_runs(docs).collect())
     assert sorted(rows) == list(enumerate(texts))
     assert size < 170 * 200 * docs.count()
+
+
+@pytest.mark.parametrize("n_words, lengths", [(1, [1, 3]), (50, [1]), (50, [1, 1, 2, 9, 60])])
+def test_texts_that_repeat_themselves_lose_exactly_the_later_passages(spark, n_words, lengths):
+    chance, texts = random.Random(len(lengths)), []
+    # Made up for the test: refrains of several lengths, each broken by a stray sentence, some on a new line.
+    source = [f"{prose(chance.choice(lengths), seed)}{seed}!" for seed in range(80)]
+    for number, period in enumerate([1, 7, 32, 45, 7]):
+        text, line = [(0, f"Opening{number}.")], 0
+        for place in range(chance.randrange(380, 420)):
+            if place == 200 + 30 * number:
+                line += chance.randrange(2)
+                text.append((line, f"Stray{number}x{place}."))
+            text.append((line, source[(number + place) % period]))
+        texts.append(text)
+    rows, expected = without_later_passages(texts, 10**6), without_later_passages(texts, n_words)
+    result = remove_repeated_lines(documents(spark, list(enumerate(rows))), RunLength(passage_words=n_words))
+    assert sorted(result.select("doc_id", "text").collect()) == list(enumerate(expected))
+
+
+def test_what_a_text_repeats_of_itself_makes_few_rows(spark):
+    # Made up for the test: each text chants sixty one-word sentences a hundred times.
+    refrains = ["".join(f"w{number}x{place}! " for place in range(60)) for number in range(20)]
+    docs = documents(spark, [(number, refrain * 100) for number, refrain in enumerate(refrains)])
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("part-*.parquet"))
+    assert sorted(keep_first_runs(docs.select("doc_id", "text")).collect()) == list(enumerate(refrains))
+    n_written = sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("part-*.parquet")) - before)
+    assert 0 < n_written < 60 * 100 * len(refrains) // 5
