@@ -30,6 +30,11 @@ class Sync:
         """Each ``file_id`` that the feed names."""
         return broadcast_if_small(self.source.read("library_changes").select("file_id").distinct())
 
+    @cached_property
+    def registered(self) -> DataFrame:
+        """The part of the registry that the feed can concern, looked up once for all steps."""
+        return checkpoint(changes.registered_rows(self.source.read("file_hashes"), self.changed_ids))
+
     @cached_property
     def decoded(self) -> DataFrame:
         """The files that the feed leaves current, each decoded once."""
@@ -41,7 +46,7 @@ class Sync:
 
         Another folder gets whole copies in buckets. In the source folder itself, only touched buckets are rewritten.
         """
-        source, in_place = self.source, target.is_same_as(self.source)
+        source, changed_ids, in_place = self.source, self.changed_ids, target.is_same_as(self.source)
         keys = {"file_hashes": "doc_id", "staged_files": "relative_path", "docs_chunks": "metadata"}
         written = {name: KeyedTable(target, name, F.col(key)) for name, key in keys.items()}
         if in_place:
@@ -55,7 +60,7 @@ class Sync:
                 written[name].replace(rows.unionByName(others))
 
         def stored_chunks() -> DataFrame:
-            chunks = with_chunk_metadata(source.read("docs_chunks")).join(self.changed_ids, "file_id", "left_semi")
+            chunks = changes.rows_of_files(with_chunk_metadata(source.read("docs_chunks")), changed_ids)
             if in_place:
                 # Of the other buckets only the metadata is read.
                 chunks = with_chunk_metadata(written["docs_chunks"].rows_of(chunks.select("metadata")))
@@ -66,11 +71,11 @@ class Sync:
             target.append(USED_IDS, literal_rows(source.spark, [{"chunk_id": free - 1}], "chunk_id bigint"))
             return free
 
-        decoded, old_chunks, first_id = run_together(source.spark, [lambda: self.decoded, stored_chunks, first_free_id])
-        changed_ids, registry = self.changed_ids, source.read("file_hashes")
+        reads = [lambda: self.decoded, lambda: self.registered, stored_chunks, first_free_id]
+        decoded, registered, old_chunks, first_id = run_together(source.spark, reads)
 
         def sync_stage() -> None:
-            paths = changes.staged_paths_of(source.read("library_changes"), changed_ids, registry, old_chunks)
+            paths = changes.staged_paths_of(source.read("library_changes"), changed_ids, registered, old_chunks)
             merge("staged_files", paths, changes.stage_rows(decoded))
 
         def sync_chunks() -> None:
@@ -78,9 +83,9 @@ class Sync:
             merge("docs_chunks", old_chunks.select("metadata"), rows)
 
         def sync_registry() -> DataFrame:
-            merged = checkpoint(changes.merge_registry(registry, changed_ids, decoded))
+            merged = checkpoint(changes.merge_registry(source.read("file_hashes"), changed_ids, decoded, registered))
             if in_place:
-                owned = registry.join(changed_ids, registry_owner("doc_id") == F.col("file_id"), "left_semi")
+                owned = registered.join(changed_ids, registry_owner("doc_id") == F.col("file_id"), "left_semi")
                 doc_ids = owned.select("doc_id").union(decoded.select("doc_id"))
                 merge("file_hashes", doc_ids, merged.join(doc_ids, "doc_id", "left_semi").drop("sync_action"))
             else:

@@ -102,7 +102,7 @@ def propagate_library_changes(
     source, target = Tables(spark, input_dir), Tables.for_output(spark, output_dir)
     target.require_apart_from(source)
     sync = Sync(source, decoders)
-    touched = broadcast_if_small(changes.touched_files(sync.changed_ids, source.read("file_hashes"), sync.decoded))
+    touched = broadcast_if_small(changes.touched_files(sync.changed_ids, sync.registered, sync.decoded))
     documents = checkpoint(reader.classify(sync.decoded.join(touched, "file_id", "left_semi")))
 
     def land(name: str, rows: DataFrame) -> DataFrame:
@@ -112,6 +112,6 @@ def propagate_library_changes(
         land(EXTRACTED, reader.extract(documents))
         derived.build_all(target)
 
-    classify = partial(land, CLASSIFIED, classification_rows(documents))
-    run_together(spark, [partial(sync.write, target, embedder), classify, derive])
-    return derived.change_outcomes(source, target, touched)
+    classified = classification_rows(documents)
+    run_together(spark, [partial(sync.write, target, embedder), partial(land, CLASSIFIED, classified), derive])
+    return derived.change_outcomes(source, target, touched, classified)

@@ -12,10 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefolio.session import checkpoint
 from storefolio.sources.folders import Location
 from storefolio.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The ``rows`` that a table held when it was opened, and the ``files`` that they lie in."""
+
+    rows: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def of(cls, read: DataFrame) -> "Snapshot":
+        """The snapshot behind a plain read of a table."""
+        return cls(read, _file_of_each(read).select("file").distinct())
+
+    def listed_once(self) -> "Snapshot":
+        """The same snapshot for several builds, each of which would otherwise scan the table to list its files."""
+        return Snapshot(self.rows, checkpoint(self.files))
+
+
 @dataclass(frozen=True)
 class Derivation:
     """Table ``name`` in ``target`` follows from the insert-only table ``origin`` in ``source``."""
@@ -25,9 +43,9 @@ class Derivation:
     target: Tables
     name: str
 
-    def record_build(self, read: DataFrame) -> None:
-        """Note that the table has just been built from the files behind ``read``, a plain read of its origin."""
-        _file_of_each(read).select("file").distinct().write.text(self._list_path)
+    def record_build(self, origin: Snapshot) -> None:
+        """Note that the table has just been built from this snapshot of its origin."""
+        origin.files.write.text(self._list_path)
         self.target.add_mark(self.name, "built", "whole")
 
     def resume(

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import uuid
 import zipfile
 import zlib
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from storefolio.plans.sqltext import sql_for
+from storefolio.session import temporary_settings
 from storefolio.sources.schemas import SCHEMAS
 
 START = datetime(2026, 1, 1)
@@ -193,3 +195,23 @@ def rows_scanned(frame, column):
                 yield leaf.metrics().apply("numOutputRows").value()
 
     return sum(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def table_scans(spark, action):
+    """How often the queries that ``action`` runs scan each Parquet table, by ``<its folder's name>/<its name>``."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def each(sequence):
+        return map(sequence.apply, range(sequence.size()))
+
+    def last_query():
+        bus.waitUntilEmpty()
+        queries = store.executionsList()
+        return -1 if queries.isEmpty() else queries.last().executionId()
+
+    before = last_query()
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        action()
+    queries = (number for number in range(before + 1, last_query() + 1) if store.execution(number).isDefined())
+    steps = "\n".join(step.desc() for number in queries for step in each(store.planGraph(number).allNodes()))
+    return Counter(re.findall(r"FileScan parquet .*?/(\w+/\w+)\.parquet", steps))

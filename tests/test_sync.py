@@ -17,6 +17,7 @@ from storefolio.sources.keyed import KeyedTable
 from storefolio.sources.tables import Tables
 from tests.awkward import INSPECTION, WORK_ORDER, order
 from tests.helpers import (
+    NO_BROADCASTS,
     add_rows,
     assert_matches_sql,
     bag,
@@ -27,6 +28,7 @@ from tests.helpers import (
     pdf,
     run_sql,
     staged,
+    table_scans,
     write_tables,
 )
 
@@ -178,3 +180,52 @@ def test_the_sample_changes_touch_exactly_the_files_that_differ_from_the_registr
     for _, file_id, _, count in run_sql(tmp_path, "rows_per_document")[1]:
         derived_rows[file_id] += count
     assert derived_rows == Counter({row.file_id: row.derived_rows for row in rows})
+
+
+@pytest.fixture
+def odd_ids_dir(tmp_path):
+    """Changed files whose ids hold a hyphen or are missing, beside repeated and incomplete stored rows."""
+    content = pdf(WORK_ORDER)
+    digest, changed = hashlib.sha256(content).hexdigest(), ("same-1", "edited-1", "edited", None)
+    return write_tables(
+        tmp_path / "in",
+        library_changes=[change(n, file_id, "store-7/a.pdf", content) for n, file_id in enumerate(changed)] * 2,
+        file_hashes=[
+            *[("same-1-a.pdf", digest), ("idle-a.pdf", None)] * 2,
+            ("edited-1-a.pdf", "earlier"),
+            ("edited-a.pdf", None),
+            (None, digest),
+        ],
+        doc_classify_raw=[classified(file_id, "INCIDENT") for file_id in (*changed, "idle", "idle", "")],
+    )
+
+
+def test_propagating_shares_its_scans_between_steps(spark, odd_ids_dir, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    scans = table_scans(spark, lambda: propagate_library_changes(spark, odd_ids_dir, str(tmp_path / "out")).collect())
+    assert scans["in/file_hashes"] == 2
+    assert scans["out/doc_classify_raw"] == 0
+    # One for each table, one for the index, and one to list the files for all of them.
+    assert scans["out/doc_extract_raw"] == len(LAYOUTS) + 2
+
+
+def test_missing_repeated_and_hyphenated_ids_are_propagated_and_registered(spark, odd_ids_dir):
+    assert bag(row[:3] for row in propagate_library_changes(spark, odd_ids_dir).collect()) == bag(
+        [
+            ("same-1", "kept", "INCIDENT"),
+            ("edited-1", "replaced", "MAINTENANCE"),
+            ("edited", "replaced", "MAINTENANCE"),
+            (None, "replaced", "INCIDENT"),
+            ("idle", "kept", "INCIDENT"),
+            ("", "kept", "INCIDENT"),
+        ]
+    )
+    assert bag(sync_library(spark, odd_ids_dir).select("doc_id", "sync_action").collect()) == bag(
+        [
+            ("same-1-a.pdf", "unchanged"),
+            ("edited-1-a.pdf", "inserted"),
+            ("edited-a.pdf", "updated"),
+            (None, "unchanged"),
+            ("idle-a.pdf", "kept"),
+        ]
+    )
