document_permissions: shuffle each list of readers once

Symptom: Resolving readers shuffled 92 MB for 0.03 GB of input.
Evidence: Each folder's list of addresses was shuffled to build it (6.3 MB) and then twice more (9.7 MB each) so that a crowded folder could be split, although only 3 keys had over 1,000 documents.
Fix: Join the lists where they are aggregated. Only crowded folders, of which at most 20,000 paths are broadcast, still take the join that spreads them over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 678 -> 602 s, shuffle 0.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 185 MB; at 6 GB of input CPU 1652 -> 1553 s, shuffle 6.40 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.98 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 707 -> 635 s, shuffle 0.88 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -15,7 +15,7 @@ MAX_PUSHED_VALUES = 5000
 MAX_PUSHED_PREFIXES = 100
 TILE = ("left_block", "right_block")
 
-# What ``lookup_by_frequency`` and ``possible_matches`` broadcast at most, whatever the size of their tables.
+# What ``lookup_by_frequency``, ``crowded_keys`` and ``possible_matches`` broadcast at most, whatever their tables hold.
 COMMON_KEYS = 20_000
 KEY_BITMAP_BITS = 1 << 24
 
@@ -96,6 +96,26 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def crowded_keys(rows: DataFrame, key: str, most: int = COMMON_KEYS) -> DataFrame:
+    """The ``most`` frequent values of ``key``, null included, among those that fill more than a block of ``rows``."""
+    crowded = rows.groupBy(key).count().where(F.col("count") > PAIR_BLOCK_ROWS)
+    return checkpoint(crowded.orderBy(F.desc("count"), key).limit(most).select(key))
+
+
+def lookup_in_place(rows: DataFrame, summary: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """A left ``lookup`` for a ``summary`` of large rows, such as lists, which that would shuffle twice more.
+
+    Only the ``crowded`` keys, from ``crowded_keys``, need to be spread. The others join where they were aggregated.
+    """
+    listed = F.broadcast(crowded.toDF("crowded_key"))
+
+    def sides(how: str) -> list[DataFrame]:
+        return [side.join(listed, F.col(key).eqNullSafe(F.col("crowded_key")), how) for side in (rows, summary)]
+
+    other_rows, other_summary = sides("left_anti")
+    return other_rows.join(other_summary, key, "left").unionByName(lookup(*sides("left_semi"), key))
+
+
 def lookup_by_frequency(
     rows: DataFrame, summary: DataFrame, keys: list[str], frequency: str, common_keys: int = COMMON_KEYS
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from storefolio.functions.paths import enclosing_folders
 from storefolio.functions.values import email_address
 from storefolio.operators.groups import Cohorts
 from storefolio.operators.identity import chunked_documents
-from storefolio.operators.joins import lookup, many_to_many_join
+from storefolio.operators.joins import crowded_keys, lookup, lookup_in_place, many_to_many_join
 from storefolio.session import checkpoint, run_together
 from storefolio.sources.tables import Tables
 
@@ -177,7 +177,8 @@ class Access(_Relations):
 
     def readers(self, group_emails: DataFrame | None = None) -> DataFrame:
         """Each document's ``file_id`` and sorted, distinct ``user_emails``; ``group_emails`` may be known already."""
-        return self._with_readers(self.documents, self._folder_readers(group_emails)).select("file_id", "user_emails")
+        by_folder, crowded = self._folder_readers(group_emails), crowded_keys(self.documents, "governing_folder")
+        return self._with_readers(self.documents, by_folder, crowded).select("file_id", "user_emails")
 
     def audiences(self, places: "Places") -> DataFrame:
         """The ``user_emails`` that may read the chunks in each ``folder``, in the rows whose ``file_id`` is null.
@@ -220,10 +221,10 @@ class Access(_Relations):
         admitted = many_to_many_join(self.grants, group_emails or self.group_emails(), "group_name")
         return admitted.groupBy("governing_folder").agg(F.sort_array(F.collect_set("user_email")).alias("grouped"))
 
-    def _with_readers(self, rows: DataFrame, by_folder: DataFrame) -> DataFrame:
+    def _with_readers(self, rows: DataFrame, by_folder: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
         by_file = self.shares.groupBy("file_id").agg(F.sort_array(F.collect_set("user_email")).alias("shared"))
         merged, nobody = F.sort_array(F.array_union("grouped", "shared")), F.array().cast("array<string>")
-        both = replace(self, documents=rows)._per_document(by_folder, by_file)
+        both = replace(self, documents=rows)._per_document(by_folder, by_file, crowded)
         return both.withColumn("user_emails", F.coalesce(merged, "grouped", "shared", nobody))
 
     def _folder_cohorts(self) -> DataFrame:
@@ -234,5 +235,8 @@ class Access(_Relations):
         shared = self.shares.join(self.documents, "file_id").join(self.people, "user_email", "left")
         return shared.join(folder_cohorts, ["governing_folder", "cohort"], "left_anti")
 
-    def _per_document(self, by_folder: DataFrame, by_file: DataFrame) -> DataFrame:
-        return lookup(self.documents.join(by_file, "file_id", "left"), by_folder, "governing_folder")
+    def _per_document(self, by_folder: DataFrame, by_file: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+        documents = self.documents.join(by_file, "file_id", "left")
+        if crowded is None:
+            return lookup(documents, by_folder, "governing_folder")
+        return lookup_in_place(documents, by_folder, "governing_folder", crowded)
