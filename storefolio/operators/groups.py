@@ -11,6 +11,9 @@ from storefolio.session import checkpoint, run_together
 
 MAX_GROUPS_OF_A_COHORT = 64
 
+# The length of a SHA-256 digest in Base64.
+MAX_COHORT_NAME_BYTES = 44
+
 
 def direct_users(memberships: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct ``group_name`` and ``login_name``, with the ``user_email`` that the directory has, if any."""
@@ -120,7 +123,11 @@ class Cohorts:
 
         def bundle() -> tuple[DataFrame, DataFrame]:
             people = checkpoint(_cohort_of_each(direct))
-            return people, checkpoint(direct.join(people, "user_email").select("group_name", "cohort").distinct())
+            own = people.select(F.explode("groups").alias("group_name"), "cohort")
+            alone = people.where(F.isnull("groups"))
+            if not alone.isEmpty():
+                own = own.union(direct.join(alone, "user_email").select(own.columns))
+            return people.drop("groups"), checkpoint(own.distinct())
 
         steps = [lambda: nesting or nested_groups(memberships), bundle]
         nesting, (people, own) = run_together(users.sparkSession, steps)
@@ -131,15 +138,24 @@ class Cohorts:
 
 
 def _cohort_of_each(direct: DataFrame) -> DataFrame:
-    """Someone in very many groups is a cohort of one, so that no long list is ever built."""
+    """Each ``user_email`` with its ``cohort`` and its direct ``groups``.
+
+    Someone in very many groups is a cohort of one, whose ``groups`` are null, so that no long list is ever built.
+    Every later join carries a cohort's name, so it is the shorter of its description and the digest of that.
+    """
     place = F.row_number().over(Window.partitionBy("user_email").orderBy("group_name"))
     groups = F.sort_array(F.collect_list("group_name"))
-    alone = F.when(F.count("*") > MAX_GROUPS_OF_A_COHORT, F.col("user_email"))
+    is_alone = F.count("*") > MAX_GROUPS_OF_A_COHORT
+    # No list of groups holds a null, so a person is never described like a list.
+    description = F.to_json(F.coalesce("groups", F.array(F.lit(None), "user_email")))
+    digest = F.base64(F.unhex(F.sha2(description, 256)))
+    name = F.when(F.octet_length(description) <= MAX_COHORT_NAME_BYTES, description).otherwise(digest)
     return (
         direct.withColumn("place", place)
         .where(F.col("place") <= MAX_GROUPS_OF_A_COHORT + 1)
         .groupBy("user_email")
-        .agg(F.sha2(F.to_json(F.struct(groups, alone)), 256).alias("cohort"))
+        .agg(F.when(~is_alone, groups).alias("groups"))
+        .select("user_email", name.alias("cohort"), "groups")
     )
 
 

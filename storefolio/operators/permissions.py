@@ -50,9 +50,9 @@ def permission_audit(folders: DataFrame) -> DataFrame:
 
 def governed_documents(chunks: DataFrame, folders: DataFrame) -> DataFrame:
     """Each document's ``file_id`` and the ``governing_folder`` of its newest path, or null if there is none."""
-    newest_path = F.max_by("full_name", F.when(F.isnotnull("full_name"), F.col("chunk_id")))
-    documents = chunked_documents(chunks).groupBy("file_id").agg(newest_path.alias("full_name"))
-    return with_governing_folder(documents, "file_id", "full_name", folders)
+    newest_folder = F.max_by(chunk_folder(), F.when(F.isnotnull("full_name"), F.col("chunk_id")))
+    documents = chunked_documents(chunks).groupBy("file_id").agg(newest_folder.alias("folder"))
+    return with_governing_folder(documents, "file_id", "folder", folders)
 
 
 def with_governing_folder(rows: DataFrame, key: str, path: str, folders: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ class Access(_Relations):
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
         sizes = self.people.groupBy("cohort").count()
         folder_cohorts = self._folder_cohorts()
-        admitted = lookup(folder_cohorts, sizes, "cohort", "inner")
+        admitted = lookup(folder_cohorts.distinct(), sizes, "cohort", "inner")
         by_folder = admitted.groupBy("governing_folder").agg(F.sum("count").alias("grouped"))
         by_share = self._share_only_readers(folder_cohorts).groupBy("file_id").agg(F.count("*").alias("shared"))
         reader_count = F.zeroifnull("grouped") + F.zeroifnull("shared")
@@ -204,9 +204,9 @@ class Access(_Relations):
     def per_user(self, users: DataFrame) -> DataFrame:
         """For each address in the directory or with access: the documents it reads, and those only through a share."""
         sizes = self.documents.groupBy("governing_folder").count()
-        folder_cohorts = self._folder_cohorts()
-        opened = lookup(folder_cohorts, sizes, "governing_folder", "inner")
-        by_cohort = opened.groupBy("cohort").agg(F.sum("count").alias("grouped"))
+        # Sizes join the grants before those are multiplied by cohorts, which also drops the folders without documents.
+        folder_cohorts = replace(self, grants=lookup(self.grants, sizes, "governing_folder", "inner"))._folder_cohorts()
+        by_cohort = folder_cohorts.distinct().groupBy("cohort").agg(F.sum("count").alias("grouped"))
         grouped = lookup(self.people, by_cohort, "cohort", "inner")
         shared = self._share_only_readers(folder_cohorts).select("user_email", F.lit(True).alias("shared"))
         listed = users.select(email_address("email").alias("user_email"), F.lit(True).alias("listed")).dropna()
@@ -228,7 +228,12 @@ class Access(_Relations):
         return both.withColumn("user_emails", F.coalesce(merged, "grouped", "shared", nobody))
 
     def _folder_cohorts(self) -> DataFrame:
-        return many_to_many_join(self.grants, self.members, "group_name").drop("group_name").distinct()
+        """Each ``governing_folder`` and ``cohort`` that it admits, once for every group through which it does.
+
+        Different groups lie in different tasks, so looking for repeats ahead of the shuffle would only fill memory.
+        """
+        routes = many_to_many_join(self.grants, self.members, "group_name").drop("group_name")
+        return routes.repartition("governing_folder", "cohort")
 
     def _share_only_readers(self, folder_cohorts: DataFrame) -> DataFrame:
         """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""

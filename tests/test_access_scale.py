@@ -8,6 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from storefolio.operators.groups import MAX_COHORT_NAME_BYTES, MAX_GROUPS_OF_A_COHORT, Cohorts
 from storefolio.operators.joins import PAIR_BLOCK_ROWS, crowded_keys, lookup_in_place
 from storefolio.plans.access import jobs
 from tests.helpers import NO_BROADCASTS, assert_matches_sql, bag, chunk, final_plan, shuffled_bytes, write_tables
@@ -68,3 +69,45 @@ def test_crowded_folders_and_odd_rows_keep_their_readers(spark, tmp_path, config
         docs_perms=[(f"f{number}", address) for number in range(0, len(paths) + 9, 3) for address in shared_with] * 2,
     )
     assert_matches_sql(getattr(jobs, name)(spark, folder), folder, name)
+
+
+def test_the_summary_pairs_no_cohorts_with_folders_that_hold_no_documents(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    n_teams, paths = 200, [scrambled(number, 200) for number in range(500)]
+    folder = write_tables(
+        tmp_path,
+        docs_chunks=[chunk(1, "f", f"{paths[0]}/a.pdf")],
+        library_folders=[(path, ["everyone"]) for path in paths],
+        site_groups=[
+            row for n in range(n_teams) for row in [("everyone", "group", f"team{n}"), (f"team{n}", "user", f"u{n}")]
+        ],
+        site_users=[(f"u{n}", None, f"u{n}@stores.example") for n in range(n_teams)],
+        docs_perms=[("f", "u1@stores.example"), ("f", "guest@other.example")],
+    )
+    rows, size = shuffled_bytes(spark, lambda: jobs.user_access_summary(spark, folder).collect())
+    assert bag(row[1:] for row in rows) == {(True, 1, 0): n_teams, (False, 1, 1): 1}
+    assert size < 10 * n_teams * len(paths)
+
+
+def test_cohorts_have_short_names_that_keep_different_rights_apart(spark):
+    long_name, many = "long" * 20, [f"g{number:03}" for number in range(MAX_GROUPS_OF_A_COHORT + 2)]
+    groups_of = {
+        "ada": ["a", "b"],
+        "bo": ["b", "a", "a", None],
+        "cy": ['a","b'],
+        "di": [""],
+        "ed": [f"{long_name}1"],
+        "flo": [f"{long_name}2"],
+        "gil": many,
+        "hal": many[:-1],
+        "ike": many[:-2],
+        "jo": ["gil@stores.example"],
+    }
+    rows = [(group, "user", login) for login, groups in groups_of.items() for group in groups]
+    memberships = spark.createDataFrame(rows, "group_name string, member_kind string, member_name string")
+    users = spark.createDataFrame([(login, f"{login}@stores.example") for login in groups_of], ["login_name", "email"])
+    cohorts = Cohorts.resolve(memberships, users, memberships.select("group_name"))
+    reached = cohorts.members.join(cohorts.people, "cohort").drop("cohort").collect()
+    assert bag(reached) == bag({(group, f"{login}@stores.example") for group, _, login in rows if group is not None})
+    names = {row.cohort for row in cohorts.people.collect()}
+    assert len(names) == len(groups_of) - 1 and max(map(len, names)) <= MAX_COHORT_NAME_BYTES
