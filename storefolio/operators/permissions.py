user_access_summary: shuffle folder rights once

Symptom: Counting the documents that each person can read shuffled 56 MB for 0.03 GB of input.
Evidence: The 239,711 pairs of a folder and a cohort (people in the same groups) were joined and shuffled twice, 4.7 and 3.9 MB, because the anti join for direct shares pruned a column and so could not reuse the first shuffle.
Fix: Find the shares that no group covers with a left join on the pairs that are summed, so one shuffle serves both. Reader counts per document share that helper and now attach their sizes the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 662 -> 584 s, shuffle 1.10 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 229 -> 168 MB; at 6 GB of input CPU 1626 -> 1425 s, shuffle 7.11 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.55 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 474 -> 445 MB; with hot keys, at 1 GB of input CPU 647 -> 489 s, shuffle 0.99 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 185 -> 168 MB.

@@ -194,9 +194,8 @@ class Access(_Relations):
     def reader_counts(self) -> DataFrame:
         """Each document's ``file_id`` and ``reader_count``, without building any list."""
         sizes = self.people.groupBy("cohort").count()
-        folder_cohorts = self._folder_cohorts()
-        admitted = lookup(folder_cohorts.distinct(), sizes, "cohort", "inner")
-        by_folder = admitted.groupBy("governing_folder").agg(F.sum("count").alias("grouped"))
+        folder_cohorts = replace(self, members=lookup(self.members, sizes, "cohort", "inner"))._folder_cohorts()
+        by_folder = folder_cohorts.distinct().groupBy("governing_folder").agg(F.sum("count").alias("grouped"))
         by_share = self._share_only_readers(folder_cohorts).groupBy("file_id").agg(F.count("*").alias("shared"))
         reader_count = F.zeroifnull("grouped") + F.zeroifnull("shared")
         return self._per_document(by_folder, by_share).select("file_id", reader_count.alias("reader_count"))
@@ -236,9 +235,13 @@ class Access(_Relations):
         return routes.repartition("governing_folder", "cohort")
 
     def _share_only_readers(self, folder_cohorts: DataFrame) -> DataFrame:
-        """Each ``file_id`` and ``user_email`` that a direct share admits and no group does."""
+        """Each ``file_id`` and ``user_email`` that a direct share admits and no group does.
+
+        ``folder_cohorts`` carry the ``count`` that the caller sums, never null. An anti join would prune that column,
+        and so have the pairs built and shuffled a second time.
+        """
         shared = self.shares.join(self.documents, "file_id").join(self.people, "user_email", "left")
-        return shared.join(folder_cohorts, ["governing_folder", "cohort"], "left_anti")
+        return shared.join(folder_cohorts, ["governing_folder", "cohort"], "left").where(F.isnull("count"))
 
     def _per_document(self, by_folder: DataFrame, by_file: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
         documents = self.documents.join(by_file, "file_id", "left")

@@ -4,13 +4,16 @@ All names and addresses are made up for the tests.
 """
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from storefolio.operators.groups import MAX_COHORT_NAME_BYTES, MAX_GROUPS_OF_A_COHORT, Cohorts
 from storefolio.operators.joins import PAIR_BLOCK_ROWS, crowded_keys, lookup_in_place
+from storefolio.operators.permissions import Access
 from storefolio.plans.access import jobs
+from storefolio.sources.tables import Tables
 from tests.helpers import NO_BROADCASTS, assert_matches_sql, bag, chunk, final_plan, shuffled_bytes, write_tables
 
 
@@ -89,6 +92,32 @@ def test_the_summary_pairs_no_cohorts_with_folders_that_hold_no_documents(spark,
     assert size < 10 * n_teams * len(paths)
 
 
+def test_counts_shuffle_the_pairs_of_folders_and_cohorts_once_and_ignore_repeated_routes(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    paths = ["open/a.pdf", "open/b.pdf", "closed/a.pdf", None]
+    shared_with = ("ADA@stores.example", "ada@stores.example", "guest@other.example", "", None)
+    folder = write_tables(
+        tmp_path,
+        docs_chunks=[chunk(number, f"f{number}", path) for number, path in enumerate(paths)] * 2,
+        library_folders=[("open", ["office", "team", None]), ("closed", [])] * 2,
+        site_groups=[("office", "user", "ada"), ("team", "user", "ada"), ("team", "user", "bo")] * 2,
+        site_users=[(login, None, f"{login}@stores.example") for login in ("ada", "bo", "cy")],
+        docs_perms=[(file_id, address) for file_id in ("f0", "f2", "f3", "unknown") for address in shared_with],
+    )
+    source = Tables(spark, folder)
+    access = Access.resolve(source)
+    per_user, per_document = access.per_user(source.read("site_users")), access.reader_counts()
+    assert sorted(per_user.collect()) == [
+        ("ada@stores.example", True, 4, 2),
+        ("bo@stores.example", True, 2, 0),
+        ("cy@stores.example", True, 0, 0),
+        ("guest@other.example", False, 3, 3),
+    ]
+    assert sorted(per_document.collect()) == [("f0", 3), ("f1", 2), ("f2", 2), ("f3", 2)]
+    for counts in (per_user, per_document):
+        assert len(re.findall(r"- Exchange hashpartitioning\(governing_folder.*REPARTITION", final_plan(counts))) == 1
+
+
 def test_cohorts_have_short_names_that_keep_different_rights_apart(spark):
     long_name, many = "long" * 20, [f"g{number:03}" for number in range(MAX_GROUPS_OF_A_COHORT + 2)]
     groups_of = {
